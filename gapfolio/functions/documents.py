@@ -81,6 +81,11 @@ def is_usable_concept(concept: Column) -> Column:
     return non_empty(concept["id"]).isNotNull() & concept["level"].isNotNull()
 
 
+def top_field(concepts: Column) -> Column:
+    """A work's broad field: the least ID among its concepts of level 0."""
+    return F.array_min(F.filter(concepts, lambda concept: (concept["level"] == 0) & (concept["id"] != ""))["id"])
+
+
 def humanize_concept_id(concept_id: Column) -> Column:
     """A readable name from an ID's last path segment: "x/3d_foo-BAR" gives "3D Foo-Bar"."""
     return title_case(F.translate(F.substring_index(non_empty(concept_id), "/", -1), "_", " "))

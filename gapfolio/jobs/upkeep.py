@@ -44,8 +44,16 @@ def fact_store(spark: SparkSession, store_dir: str) -> KeyedTable:
     return KeyedTable(spark, f"{store_dir}/{FACTS}", schemas.TIMED_FACTS, upkeep.AUTHORSHIP)
 
 
-def upsert_facts(updates: DataFrame, store_dir: str) -> dict[str, int]:
-    """Merge a harvest into the stored fact table, which the first call creates.
+def store_facts(facts: DataFrame, store_dir: str) -> None:
+    """Start the stored fact table from these facts; does nothing if it has been started before."""
+    table = fact_store(facts.sparkSession, store_dir)
+    if table.next_version() == 0:
+        _set_aside_rows_without_work(facts, store_dir, version=0)
+        table.upsert(0, upkeep.newest_harvests(facts))
+
+
+def merge_updates(updates: DataFrame, store_dir: str) -> dict[str, int]:
+    """Merge later harvests into the stored fact table.
 
     Only the new and replaced authorships are written, and they appear all at once, so a stop loses
     nothing and a rerun completes the merge. Rows without a work cannot be keyed and go to
@@ -53,19 +61,19 @@ def upsert_facts(updates: DataFrame, store_dir: str) -> dict[str, int]:
     """
     table = fact_store(updates.sparkSession, store_dir)
     version = table.next_version()
-    files.write_dataset(updates.where(F.col("work_id").isNull()), f"{store_dir}/{WITHOUT_WORK}/version={version}")
-    if version == 0:
-        table.upsert(version, upkeep.newest_harvests(updates))
-        classified = table.read().withColumn("action", F.lit("inserted"))
-    else:
-        classified = materialize(upkeep.classify_updates(table.read(), updates))
-        table.upsert(version, classified.where(F.col("action") != "stale"))
+    _set_aside_rows_without_work(updates, store_dir, version)
+    classified = materialize(upkeep.classify_updates(table.read(), updates))
+    table.upsert(version, classified.where(F.col("action") != "stale"))
     actions = classified.groupBy("action").agg(F.count_distinct(*upkeep.AUTHORSHIP))
     counts = {"inserted": 0, "replaced": 0, "stale": 0, **dict(actions.collect())}
     log.info("Merged authorships into %s: %s", table.path, counts)
     return counts
 
 
+def _set_aside_rows_without_work(facts: DataFrame, store_dir: str, version: int) -> None:
+    files.write_dataset(facts.where(F.col("work_id").isNull()), f"{store_dir}/{WITHOUT_WORK}/version={version}")
+
+
 def cell_store(spark: SparkSession, store_dir: str) -> KeyedTable:
     """The stored unit, concept and year counts under this folder."""
     return KeyedTable(spark, f"{store_dir}/{CELLS}", schemas.CELLS, CELL)

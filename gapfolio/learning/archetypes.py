@@ -1,5 +1,7 @@
 """Clustering units into portfolio types, so that each is compared with its own kind."""
 
+import math
+
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.linalg import Vectors, VectorUDT
 from pyspark.sql import DataFrame
@@ -10,7 +12,7 @@ from gapfolio.operators.panel import PAIR, count_works
 from gapfolio.operators.relational import number_rows, with_total
 from gapfolio.settings import DEFAULTS, Settings
 from gapfolio.sources import files
-from gapfolio.sources.storage import in_fixed_order, materialize, materialize_counted
+from gapfolio.sources.storage import materialize, materialize_counted
 
 ARCHETYPES = 8
 MEAN_PORTFOLIOS = "mean_portfolios"
@@ -50,15 +52,20 @@ def _cluster(portfolios: DataFrame, k: int) -> DataFrame:
     concepts, width = materialize_counted(portfolios.select("concept_id").distinct())
     if not width:
         return portfolios.select("unit_id", F.lit(0).alias("cluster"))
-    entries = (
+    entries, count = materialize_counted(
         portfolios.join(number_rows(concepts, ["concept_id"], "number"), "concept_id")
         .groupBy("unit_id")
         .agg(F.map_from_entries(F.collect_list(F.struct(F.col("number") - 1, "share"))).alias("entries"))
     )
+    # K-means draws its random numbers per partition, so it is repeatable only if the partitions'
+    # content and order depend on nothing but the units.
+    ordered = entries.repartition(math.ceil(count / _UNITS_PER_TASK), "unit_id").sortWithinPartitions("unit_id")
     to_vector = F.udf(lambda shares: Vectors.sparse(width, shares), VectorUDT(), useArrow=False)
-    vectors = entries.select("unit_id", to_vector("entries").alias("features"))
-    with in_fixed_order(vectors, "unit_id", _UNITS_PER_TASK) as units:
+    units = ordered.select("unit_id", to_vector("entries").alias("features")).persist()
+    try:
         k_means = KMeans(k=k, maxIter=_MAX_ITERATIONS, tol=1e-9, predictionCol="cluster")
         models = [k_means.setSeed(seed).fit(units) for seed in _SEEDS]
         best = min(models, key=lambda model: round(model.summary.trainingCost, COMPARED_DECIMALS))
         return materialize(best.transform(units).select("unit_id", "cluster"))
+    finally:
+        units.unpersist()

@@ -33,10 +33,8 @@ def _works_between(first: int, last: int) -> Column:
 
 def _fit(examples: DataFrame) -> Column:
     """The fitted model as an expression over the lag features."""
-    # Counts vary more the larger they are, so large series are weighted down accordingly.
-    weighted = examples.withColumn("weight", 1 / (1 + F.col("last_year") + F.col("year_before")))
-    regression = LinearRegression(labelCol="actual", weightCol="weight", solver="normal", regParam=_RIDGE)
-    model = regression.fit(VectorAssembler(inputCols=list(LAGS), outputCol="features").transform(weighted))
+    regression = LinearRegression(labelCol="actual", solver="normal", regParam=_RIDGE)
+    model = regression.fit(VectorAssembler(inputCols=list(LAGS), outputCol="features").transform(examples))
     terms = [round(float(weight), _DECIMALS) * F.col(name) for name, weight in zip(LAGS, model.coefficients)]
     return sum(terms, F.lit(round(model.intercept, _DECIMALS)))
 
@@ -47,7 +45,8 @@ def forecast_output(facts: DataFrame, year: int, output_dir: str, settings: Sett
     Reports the root mean squared error of the model and of simply repeating the previous year.
     """
     is_past = F.col("target") < year
-    series, active_examples = materialize_observed(
+    past_works = F.when(is_past, F.col("actual"))
+    series, (example_count, examples_vary) = materialize_observed(
         count_works(facts, CELL, settings)
         .withColumn("target", F.explode(F.sequence(F.lit(year - TRAINING_YEARS).cast("long"), F.lit(year))))
         .groupBy(*PAIR, "target")
@@ -57,11 +56,11 @@ def forecast_output(facts: DataFrame, year: int, output_dir: str, settings: Sett
             *[_works_between(*span).alias(name) for name, span in LAGS.items()],
         )
         .where(F.col("first_year") < F.col("target")),
-        F.count_if(is_past & (F.col("actual") > 0)),
+        F.count(past_works),
+        F.max(past_works) > F.min(past_works),
     )
-    examples = series.where(is_past)
-    can_fit = active_examples >= _MIN_EXAMPLES and examples.agg(F.max("actual") > F.min("actual")).first()[0]
-    model = _fit(examples) if can_fit else (F.col("last_year") + F.col("year_before")) / 2
+    can_fit = example_count >= _MIN_EXAMPLES and examples_vary
+    model = _fit(series.where(is_past)) if can_fit else (F.col("last_year") + F.col("year_before")) / 2
     predicted = series.where(~is_past).select(
         *PAIR,
         F.col("last_year").alias("works_previous"),

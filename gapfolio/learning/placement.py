@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from gapfolio.functions.documents import top_field
 from gapfolio.learning.evaluation import MODEL, PREDICTIONS, report_scores
 from gapfolio.learning.text_classifier import TextClassifier
 from gapfolio.operators.documents import newest_records
@@ -44,8 +45,7 @@ def learn_fields(docs: DataFrame, held_out_from: int, output_dir: str) -> DataFr
 
     Saves the model and reports its accuracy beside that of always naming the commonest field.
     """
-    fields = F.filter("concepts", lambda concept: (concept["level"] == 0) & (concept["id"] != ""))
-    current = newest_records(docs.withColumn("known_field", F.array_min(fields["id"]))).where(F.col("title") != "")
+    current = newest_records(docs.withColumn("known_field", top_field(F.col("concepts")))).where(F.col("title") != "")
     trains = known("known_field", "publication_year") & (F.col("publication_year") < held_out_from)
     works = materialize(current.select(F.col("id").alias("work_id"), "title", "known_field", trains.alias("trains")))
     model = TextClassifier.train(works.where("trains"), "title", "known_field", f"{output_dir}/{MODEL}")

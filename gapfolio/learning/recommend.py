@@ -38,6 +38,29 @@ def concept_affinity(history: DataFrame) -> DataFrame:
     )
 
 
+def _score(own: DataFrame, popular: DataFrame, model: DataFrame) -> DataFrame:
+    """The ``score`` of each author's candidates: the concepts related to their own, and the popular ones.
+
+    An author has at most one row per concept. Those rows are brought together before they fan out to
+    the related concepts, so as long as the model can be broadcast the fan-out is never shuffled.
+    """
+    bonus = F.ceil(_POPULARITY_POINTS / F.col("popularity_rank")).alias("bonus")
+    seeds = spread(union_all([own, popular.select("author_id", "concept_id", bonus)]), "author_id")
+    itself = own.select("concept_id", F.col("concept_id").alias("related")).distinct()
+    is_own, is_itself = known("works"), F.col("related") == F.col("concept_id")
+    return (
+        seeds.join(materialize(union_all([model, itself])), "concept_id")
+        .where(is_own | is_itself)
+        .groupBy("author_id", "related")
+        .agg(
+            (F.sum(F.coalesce("bonus", F.col("works") * F.col("points"))) / _POINTS).alias("score"),
+            F.bool_or(is_own & is_itself).alias("has_already"),
+        )
+        .where(~F.col("has_already"))
+        .select("author_id", F.col("related").alias("concept_id"), "score")
+    )
+
+
 def recommend_concepts(
     facts: DataFrame, held_out_from: int, output_dir: str, k: int = SUGGESTIONS, settings: Settings = DEFAULTS
 ) -> DataFrame:
@@ -55,14 +78,7 @@ def recommend_concepts(
 
     by_authors = number_rows(own.groupBy("concept_id").count(), [F.desc("count"), "concept_id"], "place")
     popular = materialize(first_unclaimed(own, by_authors, *key, k, "popularity_rank"))
-    pushes = [
-        spread(own, "author_id")
-        .join(model, "concept_id")
-        .select("author_id", F.col("related").alias("concept_id"), (F.col("works") * F.col("points")).alias("points")),
-        popular.select(*key, F.ceil(_POPULARITY_POINTS / F.col("popularity_rank")).alias("points")),
-    ]
-    scored = union_all(pushes).groupBy(*key).agg((F.sum("points") / _POINTS).alias("score")).join(own, key, "left_anti")
-    best = top_per_key(scored, ["author_id"], [F.desc("score"), "concept_id"], k, "suggestion_rank")
+    best = top_per_key(_score(own, popular, model), ["author_id"], [F.desc("score"), "concept_id"], k, "suggestion_rank")
 
     later = rows.where("NOT is_past").select(*key, F.lit(True).alias("taken_up")).distinct()
 

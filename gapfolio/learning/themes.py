@@ -1,98 +1,96 @@
-"""Themes learned from work titles, to find the topics that the curated taxonomy lacks."""
+"""Themes learned from work titles, to find the topics that the curated taxonomy lacks.
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+Titles are too short for topic models to get a hold on. This is co-word analysis instead: word stems
+that keep appearing in the same titles are grouped by modularity, which also settles how many themes
+there are.
+"""
+
+from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapfolio.functions.documents import institution_ids
+from gapfolio.functions.documents import institution_ids, top_field
 from gapfolio.functions.measures import share
 from gapfolio.functions.text import words
 from gapfolio.operators.documents import newest_records
-from gapfolio.operators.relational import known, top_per_key, with_total
+from gapfolio.operators.modularity import merge_communities
+from gapfolio.operators.relational import first_per_key, known, spread, top_per_key, with_total
 from gapfolio.operators.taxonomy import tag_texts
 from gapfolio.sources import files
-from gapfolio.sources.storage import in_fixed_order, materialize, materialize_counted
+from gapfolio.sources.storage import materialize, materialize_counted
 
 THEMES = "themes"
-THEME_COUNT = 20
 THEME_TERMS = 8
 
-# The vocabulary is part of the model that every task holds, hence its fixed upper size.
-MAX_VOCABULARY = 50_000
-# A word must recur to say anything, and one that is in many titles is phrasing rather than subject.
+# A stem must recur to say anything, and one that is in many titles is phrasing rather than subject.
 MIN_TERM_WORKS = 2
-MAX_TERM_SHARE = 0.05
+MAX_TERM_SHARE = 0.03
 
-_ITERATIONS = 20
-_WORKS_PER_TASK = 2_500
-_WORKS_PER_ITERATION = 100_000
+# Common English endings, cut off where at least four letters remain.
+_ENDINGS = r"(?<=\p{L}{4})(al|ations?|ed|ical|ics?|ings?|ites?|s)\z"
 
 
 def discover_themes(
-    docs: DataFrame, nodes: DataFrame, output_dir: str, k: int = THEME_COUNT, max_term_share: float = MAX_TERM_SHARE
+    docs: DataFrame, nodes: DataFrame, output_dir: str, max_term_share: float = MAX_TERM_SHARE
 ) -> DataFrame:
-    """Each institution's works and ``share`` per theme, a work counting for its strongest theme.
+    """Each institution's works and ``share`` per theme, a work counting for the theme of most of its stems.
 
-    A theme is described by its commonest title words, ``terms``. ``untagged_share`` is the part of
-    its works that no taxonomy keyword matches and ``new_terms`` are the commonest words of those:
-    where that share is high, they are the keywords for a new node. The themes are also written
-    under ``output_dir``.
+    A ``theme`` is named after its commonest stem and described by ``terms``. ``untagged_share`` is the
+    part of its works that no taxonomy keyword matches, and ``new_terms`` are the commonest stems of
+    those, written as prefix keywords: where that share is high, they are the makings of a new node.
+    The themes are also written under ``output_dir``.
     """
-    current = newest_records(docs.withColumn("units", institution_ids(F.col("authorships"))))
-    works, count = materialize_counted(
-        current.select(F.col("id").alias("work_id"), "title", "units", F.array_distinct(words("title")).alias("words"))
-    )
-    vocabulary = materialize(_vocabulary(works, max(MIN_TERM_WORKS, count * max_term_share)))
-    tagged = tag_texts(works, "work_id", "title", nodes).select("work_id", F.lit(True).alias("tagged")).distinct()
+    described = {"units": institution_ids(F.col("authorships")), "field": top_field(F.col("concepts"))}
+    current = newest_records(docs.withColumns(described)).select(F.col("id").alias("work_id"), "title", *described)
+    works, count = materialize_counted(spread(current, "work_id"))
+    terms = _subject_terms(works, max(MIN_TERM_WORKS, count * max_term_share))
+    uses = terms.join(_group_terms(terms), "node")
+
+    votes = uses.groupBy("work_id", "theme").agg(F.count("*").alias("stems"), F.max("term_works").alias("commonest"))
     themed = materialize(
-        works.join(_strongest_themes(works, vocabulary, count, k), "work_id")
-        .join(tagged, "work_id", "left")
-        .select("theme_id", "units", "words", known("tagged").alias("tagged"))
+        first_per_key(votes, ["work_id"], [F.desc("stems"), F.desc("commonest"), "theme"])
+        .join(tag_texts(works, "work_id", "title", nodes).groupBy("work_id").count(), "work_id", "left")
+        .select("work_id", "theme", (~known("count")).alias("untagged"))
     )
-    described = (
-        themed.groupBy("theme_id")
-        .agg(F.avg((~F.col("tagged")).cast("int")).alias("untagged_share"))
-        .join(_top_terms(themed, vocabulary, "terms"), "theme_id")
-        .join(_top_terms(themed.where("NOT tagged"), vocabulary, "new_terms"), "theme_id", "left")
+    own_uses = uses.join(themed, ["work_id", "theme"])
+    themes = files.store(
+        themed.groupBy("theme")
+        .agg(F.avg(F.col("untagged").cast("int")).alias("untagged_share"))
+        .join(_top_terms(own_uses, "terms"), "theme")
+        .join(_top_terms(own_uses.where("untagged"), "new_terms"), "theme", "left"),
+        f"{output_dir}/{THEMES}",
     )
-    themes = files.store(described, f"{output_dir}/{THEMES}")
 
-    units = themed.select(F.explode("units").alias("unit_id"), "theme_id")
-    mix = with_total(units.groupBy("unit_id", "theme_id").agg(F.count("*").alias("works")), ["unit_id"], "works", "all")
-    return mix.join(themes, "theme_id").select(
-        "unit_id", "theme_id", "works", share("works", "all").alias("share"), "terms", "untagged_share", "new_terms"
+    units = works.join(themed, "work_id").select(F.explode("units").alias("unit_id"), "theme")
+    mix = with_total(units.groupBy("unit_id", "theme").agg(F.count("*").alias("works")), ["unit_id"], "works", "total")
+    return mix.join(themes, "theme").select(
+        "unit_id", "theme", "works", share("works", "total").alias("share"), "terms", "untagged_share", "new_terms"
     )
 
 
-def _vocabulary(works: DataFrame, max_works: float) -> DataFrame:
-    term = F.col("term")
+def _subject_terms(works: DataFrame, max_works: float) -> DataFrame:
+    """Each work's distinct telling stems as ``node``, with the number of works that have the stem."""
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    counts = works.select(F.explode("words").alias("term")).groupBy("term").count()
-    telling = counts.where(F.col("count").between(MIN_TERM_WORKS, max_works))
-    subject_words = telling.where(term.rlike(r"\p{L}{3}") & ~F.array_contains(stop_words, term))
-    return subject_words.orderBy(F.desc("count"), "term").limit(MAX_VOCABULARY).select("term")
-
-
-def _strongest_themes(works: DataFrame, vocabulary: DataFrame, count: int, k: int) -> DataFrame:
-    """The ``theme_id`` of every work that has a word of the vocabulary, by latent Dirichlet allocation."""
-    terms = sorted(row.term for row in vocabulary.collect())
-    if not terms:
-        return works.select("work_id", F.lit(0).alias("theme_id")).limit(0)
-    vectorizer = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="features")
-    subjects = works.select("work_id", F.explode("words").alias("term")).join(F.broadcast(vocabulary), "term")
-    vectors = vectorizer.transform(subjects.groupBy("work_id").agg(F.collect_list("term").alias("terms")))
-    with in_fixed_order(vectors.drop("terms"), "work_id", _WORKS_PER_TASK) as corpus:
-        batch_share = min(1.0, _WORKS_PER_ITERATION / count)
-        model = LDA(k=k, seed=1, maxIter=_ITERATIONS, subsamplingRate=batch_share, learningOffset=1.0).fit(corpus)
-        mixed = model.transform(corpus).select("work_id", vector_to_array("topicDistribution").alias("mix"))
-        strongest = F.array_position("mix", F.array_max("mix")).cast("int")
-        return materialize(mixed.select("work_id", strongest.alias("theme_id")))
-
-
-def _top_terms(themed: DataFrame, vocabulary: DataFrame, name: str) -> DataFrame:
-    uses = themed.select("theme_id", F.explode("words").alias("term")).join(F.broadcast(vocabulary), "term")
-    top = top_per_key(uses.groupBy("theme_id", "term").count(), ["theme_id"], [F.desc("count"), "term"], THEME_TERMS, "n")
-    listed = F.array_join(F.sort_array(F.collect_list(F.struct("n", "term")))["term"], " ")
-    return top.groupBy("theme_id").agg(listed.alias(name))
+    stems = F.transform(F.array_except(words("title"), stop_words), lambda word: F.regexp_replace(word, _ENDINGS, ""))
+    terms = works.select("work_id", "field", F.explode(F.array_distinct(stems)).alias("node"))
+    counted = with_total(materialize(terms.where(F.col("node").rlike(r"\p{L}{3}"))), ["node"], F.lit(1), "term_works")
+    return materialize(counted.where(F.col("term_works").between(MIN_TERM_WORKS, max_works)))
+
+
+def _group_terms(terms: DataFrame) -> DataFrame:
+    """The ``theme`` of every stem that shares a title with another."""
+    linked = materialize(
+        with_total(terms, ["work_id"], F.lit(1), "size")
+        .groupBy("node", "term_works")
+        .agg(F.sum(F.col("size") - 1).alias("weight"), F.mode("field", deterministic=True).alias("near"))
+        .where(F.col("weight") > 0)
+    )
+    grouped = merge_communities(linked.withColumn("community", F.col("node")), terms.select("work_id", "node"))
+    names = first_per_key(grouped, ["community"], [F.desc("term_works"), "node"])
+    return grouped.join(names.select("community", F.col("node").alias("theme")), "community").select("node", "theme")
+
+
+def _top_terms(uses: DataFrame, name: str) -> DataFrame:
+    top = top_per_key(uses.groupBy("theme", "node").count(), ["theme"], [F.desc("count"), "node"], THEME_TERMS, "place")
+    keywords = F.collect_list(F.struct("place", F.concat("node", F.lit("*")).alias("keyword")))
+    return top.groupBy("theme").agg(F.array_join(F.sort_array(keywords)["keyword"], "|").alias(name))

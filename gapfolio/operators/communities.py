@@ -1,62 +1,43 @@
-"""Working communities in the co-authorship network, by modularity (Blondel et al., 2008).
+"""Working communities in the co-authorship network, to set beside the official units."""
 
-Every author starts alone. Each level cuts the current groups into blocks of a fixed size, regroups
-each block in its own task and hands the merged groups to the next level. Blocks share no group and
-use the whole network's weights, so every gain found in a block is a true gain for the network.
-Institutions only decide who shares a block, since colleagues are the likeliest co-authors.
-"""
-
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gapfolio.operators.modularity import BLOCK_GROUPS, merge_communities, modularity
 from gapfolio.operators.network import Network, author_components, build_network, name_groups
 from gapfolio.operators.people import main_institutions
-from gapfolio.operators.relational import first_per_key, number_rows, spread
-from gapfolio.sources.storage import materialize, materialize_counted
-
-BLOCK_GROUPS = 2048
-# A level that leaves more than this share of its groups is the last.
-_STALLED = 0.98
+from gapfolio.operators.relational import first_per_key
+from gapfolio.sources.storage import materialize
 
 
 def coauthor_communities(facts: DataFrame, block_groups: int = BLOCK_GROUPS) -> DataFrame:
     """Each author's ``community_id`` and ``community_size``; the same input gives the same grouping.
 
+    Every author starts alone; institutions only hint at who should be considered together first.
     The result is never less modular than the official grouping by main institution: should the
     search fall short of that, it is run again with the connected parts of the institutions as start.
     """
     network = build_network(facts)
-    homes = materialize(main_institutions(facts, ["author_id"]).select("author_id", "institution_ror"))
-    linked = materialize(_with_neighbourhood(network, homes))
+    memberships = network.bylines.select("work_id", F.col("author_id").alias("node"))
+    linked = materialize(_linked_authors(network, materialize(main_institutions(facts, ["author_id"]))))
+    found = merge_communities(linked.withColumn("community", F.col("node")), memberships, block_groups)
 
-    found = _agglomerate(linked.withColumn("community", F.col("author_id")), network, block_groups)
-    official = F.to_json(F.array("institution_ror", F.when(F.col("institution_ror").isNull(), F.col("author_id"))))
-    if modularity(found, network) < modularity(linked.withColumn("community", official), network):
-        parts = linked.join(author_components(network), "author_id")
+    official = F.to_json(F.array("institution_ror", F.when(F.col("institution_ror").isNull(), F.col("node"))))
+    if modularity(found, memberships) < modularity(linked.withColumn("community", official), memberships):
+        parts = linked.join(author_components(network).withColumnRenamed("author_id", "node"), "node")
         start = parts.select(*linked.columns, F.concat(official, "component_id").alias("community"))
-        found = _agglomerate(materialize(start), network, block_groups)
+        found = merge_communities(materialize(start), memberships, block_groups)
 
-    named = network.authors.join(name_groups(found, "community"), "author_id", "left")
-    return named.select(
+    named = name_groups(found.withColumnRenamed("node", "author_id"), "community")
+    return network.authors.join(named, "author_id", "left").select(
         "author_id",
         F.coalesce("community_id", "author_id").alias("community_id"),
         F.coalesce("community_size", F.lit(1)).alias("community_size"),
     )
 
 
-def modularity(members: DataFrame, network: Network) -> float:
-    """The weighted modularity of linked authors (``author_id``, ``link_weight``) grouped by ``community``."""
-    together = network.bylines.join(members, "author_id").groupBy("work_id", "community").count()
-    inside = together.agg(F.sum(F.col("count") * (F.col("count") - 1))).first()[0]
-    weights = members.groupBy("community").agg(F.sum("link_weight").cast("decimal(19)").alias("weight"))
-    total, squares = weights.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("weight"))).first()
-    return (inside * int(total) - int(squares)) / int(total) ** 2 if total else 0.0
-
-
-def _with_neighbourhood(network: Network, homes: DataFrame) -> DataFrame:
-    """The linked authors, each ``near`` their own institution or else their co-authors' commonest."""
+def _linked_authors(network: Network, homes: DataFrame) -> DataFrame:
+    """The authors that have links as nodes, each ``near`` their institution or else their co-authors' commonest."""
     hosts = network.bylines.join(homes, "author_id").groupBy("work_id").agg(F.min("institution_ror").alias("host"))
     visits = network.bylines.join(homes, "author_id", "left_anti").join(hosts, "work_id")
     usual = first_per_key(visits.groupBy("author_id", "host").count(), ["author_id"], [F.desc("count"), "host"])
@@ -64,91 +45,10 @@ def _with_neighbourhood(network: Network, homes: DataFrame) -> DataFrame:
         network.authors.where(F.col("link_weight") > 0)
         .join(homes, "author_id", "left")
         .join(usual, "author_id", "left")
-        .select("author_id", "link_weight", "institution_ror", F.coalesce("institution_ror", "host").alias("near"))
-    )
-
-
-def _agglomerate(members: DataFrame, network: Network, block_groups: int) -> DataFrame:
-    """Merge the members' communities level by level until one block held them all or merging stalls."""
-    total_weight = members.agg(F.sum("link_weight")).first()[0]
-
-    def regroup(groups: pd.DataFrame, teams: pd.DataFrame) -> pd.DataFrame:
-        return _regroup_block(groups, teams, total_weight)
-
-    previous_size = float("inf")
-    while True:
-        heaviest_near = F.max(F.struct("link_weight", "near"))["near"].alias("near")
-        groups, size = materialize_counted(
-            members.groupBy("community").agg(F.sum("link_weight").alias("weight"), heaviest_near)
-        )
-        if size >= _STALLED * previous_size:
-            return members
-        seated = number_rows(groups, ["near", "community"], "number").select(
-            "community",
-            "weight",
-            F.expr(f"(number - 1) div {block_groups}").alias("block"),
-            ((F.col("number") - 1) % block_groups).alias("seat"),
+        .select(
+            F.col("author_id").alias("node"),
+            F.col("link_weight").alias("weight"),
+            "institution_ror",
+            F.coalesce("institution_ror", "host").alias("near"),
         )
-        teams = _block_teams(network.bylines.join(members.join(seated, "community"), "author_id"))
-        merges = (
-            spread(seated.toDF(*seated.columns), "block")
-            .groupBy("block")
-            .cogroup(spread(teams, "block").groupBy("block"))
-            .applyInPandas(regroup, "community STRING, merged STRING")
-        )
-        members = materialize(members.join(merges, "community").withColumn("community", F.col("merged")).drop("merged"))
-        if size <= block_groups:
-            return members
-        previous_size = size
-
-
-def _block_teams(seated_bylines: DataFrame) -> DataFrame:
-    """Per block, each distinct line-up of ``seats`` (with their ``authors``) and its number of ``works``."""
-    return (
-        seated_bylines.groupBy("block", "work_id", "seat")
-        .agg(F.count("*").alias("authors"))
-        .groupBy("block", "work_id")
-        .agg(F.sort_array(F.collect_list(F.struct("seat", "authors"))).alias("team"))
-        .where(F.size("team") > 1)
-        .groupBy("block", F.col("team.seat").alias("seats"), F.col("team.authors").alias("authors"))
-        .agg(F.count("*").alias("works"))
     )
-
-
-def _regroup_block(groups: pd.DataFrame, teams: pd.DataFrame, total_weight: int) -> pd.DataFrame:
-    """Louvain's method on one block: move groups while that gains, merge them, and repeat."""
-    groups = groups.sort_values("seat")
-    links = np.zeros((len(groups), len(groups)))
-    for seats, authors, works in zip(teams["seats"], teams["authors"], teams["works"]):
-        links[seats[:, None], seats] += works * authors[:, None] * authors
-
-    weights = groups["weight"].to_numpy(float)
-    merged = np.arange(len(groups))
-    while True:
-        kept, label = np.unique(_move_while_gaining(links, weights, total_weight), return_inverse=True)
-        if len(kept) == len(weights):
-            break
-        merged, weights = label[merged], np.bincount(label, weights)
-        cells = (label[:, None] * len(kept) + label).ravel()
-        links = np.bincount(cells, links.ravel()).reshape(len(kept), len(kept))
-    names = groups["community"]
-    return pd.DataFrame({"community": names, "merged": names.groupby(merged).transform("first")})
-
-
-def _move_while_gaining(links: np.ndarray, weights: np.ndarray, total_weight: int) -> np.ndarray:
-    np.fill_diagonal(links, 0)
-    neighbours = [np.flatnonzero(row) for row in links]
-    label, totals = np.arange(len(weights)), weights.copy()
-    moved = True
-    while moved:
-        moved = False
-        for node, others in enumerate(neighbours):
-            own = label[node]
-            totals[own] -= weights[node]
-            pull = np.bincount(label[others], links[node, others], len(weights))
-            gain = pull * total_weight - totals * weights[node]
-            best = np.where(pull > 0, gain, -np.inf).argmax()
-            if pull[best] > 0 and gain[best] > gain[own]:
-                label[node], moved = best, True
-            totals[label[node]] += weights[node]
-    return label

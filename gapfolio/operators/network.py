@@ -102,10 +102,13 @@ def influence(network: Network, damping: float = DAMPING, tolerance: float = 0.0
     for step in count(1):
         offers = state.withColumn("offer", F.col("rank") / F.col("link_weight"))
         pools = network.bylines.join(offers, "author_id").groupBy("work_id").agg(F.sum("offer").alias("pool"))
-        pooled = network.bylines.join(pools, "work_id").groupBy("author_id").agg(F.sum("pool").alias("pooled"))
-        plain_step = 1 + damping * (F.col("pooled") - F.col("offer") * F.col("joint_works"))
-        stepped = offers.join(pooled, "author_id").select(*state.columns, plain_step.alias("next"))
-        stepped, residual = materialize_observed(stepped, F.max(F.abs(F.col("next") - F.col("rank"))))
+        # The authors' own state rides along in the sum of their pools, which saves a join.
+        inboxes = union_all([offers, network.bylines.join(pools, "work_id").select("author_id", "pool")])
+        summed = inboxes.groupBy("author_id").agg(*[F.sum(name).alias(name) for name in inboxes.columns[1:]])
+        plain_step = 1 + damping * (F.col("pool") - F.col("offer") * F.col("joint_works"))
+        stepped, (residual,) = materialize_observed(
+            summed.select(*state.columns, plain_step.alias("next")), F.max(F.abs(F.col("next") - F.col("rank")))
+        )
         if (residual or 0) <= tolerance:
             break
         boosted = F.col("previous") + boost * (F.col("next") - F.col("previous"))

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapfolio.operators.panel import CELL, topic_rows, unit_cells
-from gapfolio.operators.relational import greatest_rows_per_key, known, or_zero
+from gapfolio.operators.relational import known, or_zero
 from gapfolio.settings import DEFAULTS, Settings
 from gapfolio.sources.storage import materialize
 
@@ -15,9 +15,16 @@ AUTHORSHIP = ("work_id", "author_id")
 
 
 def newest_harvests(facts: DataFrame) -> DataFrame:
-    """The distinct rows of each authorship's newest harvest; rows without a work are left out."""
-    # Copies go first, map-side: they would all tie for newest and end up in one task.
-    return greatest_rows_per_key(facts.where(known("work_id")).distinct(), AUTHORSHIP, "harvested_at")
+    """The distinct rows of each authorship's newest harvest; rows without a work are left out.
+
+    Few authorships come more than once. They are found from three columns, so that whole rows are
+    shuffled only to drop their copies.
+    """
+    rows = facts.where(known("work_id"))
+    harvests = rows.groupBy(*AUTHORSHIP).agg(F.min("harvested_at").alias("oldest"), F.max("harvested_at").alias("newest"))
+    repeated = materialize(harvests.where(F.col("oldest") < F.col("newest")))
+    is_newest = F.col("harvested_at") == F.coalesce("newest", "harvested_at")
+    return rows.join(repeated, list(AUTHORSHIP), "left").where(is_newest).select(*facts.columns).distinct()
 
 
 def classify_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:

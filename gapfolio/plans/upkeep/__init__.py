@@ -20,11 +20,9 @@ def load_fact_files(spark: SparkSession, data_dir: str, output_dir: str | None =
 def fact_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the facts unless they are stored already, merge the later harvests in and return the table."""
     store_dir = output_dir or scratch_dir(spark, "fact-store")
-    table = upkeep.fact_store(spark, store_dir)
-    if table.next_version() == 0:
-        upkeep.upsert_facts(read_table(spark, data_dir, "work_facts"), store_dir)
-    upkeep.upsert_facts(read_table(spark, data_dir, "fact_updates"), store_dir)
-    return table.read()
+    upkeep.store_facts(read_table(spark, data_dir, "work_facts"), store_dir)
+    upkeep.merge_updates(read_table(spark, data_dir, "fact_updates"), store_dir)
+    return upkeep.fact_store(spark, store_dir).read()
 
 
 def incremental_cell_refresh(

@@ -3,11 +3,8 @@
 Paths go through Hadoop's file systems, so whatever Spark can read (HDFS, object stores) works.
 """
 
-import math
 import tempfile
 import uuid
-from collections.abc import Iterator
-from contextlib import contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -16,8 +13,6 @@ from pyspark.sql import functions as F
 
 from gapfolio.errors import InputError
 
-_MAX_TRAINING_TASKS = 8192
-
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -68,28 +63,16 @@ def materialize(df: DataFrame) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
-def materialize_observed(df: DataFrame, metric: Column) -> tuple[DataFrame, Any]:
-    """``materialize``, together with one aggregate of the rows that is taken in the same pass."""
+def materialize_observed(df: DataFrame, *metrics: Column) -> tuple[DataFrame, list[Any]]:
+    """``materialize``, together with aggregates of the rows that are taken in the same pass."""
     observation = Observation()
-    table = materialize(df.observe(observation, metric.alias("value")))
-    return table, observation.get["value"]
+    names = [f"metric_{place}" for place in range(len(metrics))]
+    table = materialize(df.observe(observation, *[metric.alias(name) for metric, name in zip(metrics, names)]))
+    values = observation.get
+    return table, [values[name] for name in names]
 
 
 def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     """``materialize``, together with the number of rows."""
-    return materialize_observed(df, F.count("*"))
-
-
-@contextmanager
-def in_fixed_order(df: DataFrame, key: str, rows_per_task: int) -> Iterator[DataFrame]:
-    """Cache ``df`` in partitions whose content and order depend on nothing but its unique ``key``.
-
-    MLlib draws its random numbers per partition, so a seed alone does not make training repeatable.
-    """
-    stored, rows = materialize_counted(df)
-    tasks = min(max(1, math.ceil(rows / rows_per_task)), _MAX_TRAINING_TASKS)
-    ordered = stored.repartition(tasks, key).sortWithinPartitions(key).persist()
-    try:
-        yield ordered
-    finally:
-        ordered.unpersist()
+    table, (rows,) = materialize_observed(df, F.count("*"))
+    return table, rows

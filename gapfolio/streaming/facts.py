@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gapfolio.functions.dates import utc_year
 from gapfolio.operators.panel import CELL, PAIR, topic_rows, unit_share
-from gapfolio.operators.relational import known, or_zero, top_per_key, union_all, with_keys, with_total, without_keys
+from gapfolio.operators.relational import known, or_zero, top_per_key, union_all, with_keys, without_keys
 from gapfolio.settings import DEFAULTS, Settings
 from gapfolio.sources import schemas
 from gapfolio.sources.keyed_table import KeyedTable
@@ -24,7 +24,7 @@ RESTATEMENTS = """
     unit_id STRING, period INT, late_works BIGINT, known_works BIGINT,
     first_harvested_at TIMESTAMP, last_harvested_at TIMESTAMP
 """
-_JOINERS = "unit_id STRING, concept_id STRING, author_id STRING, joined_at TIMESTAMP"
+_FOUNDERS = "unit_id STRING, concept_id STRING, place INT, author_id STRING, joined_at TIMESTAMP, authors BIGINT"
 _UNIT_YEAR = ("unit_id", "period")
 
 
@@ -52,27 +52,42 @@ def critical_mass_alerts(facts: DataFrame, output_dir: str, settings: Settings =
     """Keep one alert per unit and concept that tells when, and with whom, it reached the threshold.
 
     Authors join at their earliest ``harvested_at``, so a late row with an earlier time corrects the
-    alert. ``fourth_author_id`` is named after the default threshold of four.
+    alert. Times only ever move earlier, so it is enough to remember each pair's first few joiners,
+    its *founders*. ``fourth_author_id`` is named after the default threshold of four.
     """
     spark = facts.sparkSession
-    joiners = KeyedTable(spark, f"{output_dir}/joiners", _JOINERS, (*PAIR, "author_id"))
+    founders = KeyedTable(spark, f"{output_dir}/founders", _FOUNDERS, PAIR)
     alerts = KeyedTable(spark, f"{output_dir}/alerts", ALERTS, PAIR)
 
-    def revise(changed: DataFrame, batch_id: int) -> None:
-        joiners.upsert(batch_id, changed)
-        teams = with_total(with_keys(joiners.read(), changed, PAIR), PAIR, F.lit(1), "authors")
-        staffed = teams.where(F.col("authors") >= settings.threshold)
-        founders = top_per_key(staffed, PAIR, ["joined_at", "author_id"], settings.threshold, "place")
-        revised = founders.groupBy(*PAIR, "authors").agg(
-            F.min("joined_at").alias("first_seen_at"),
-            F.max("joined_at").alias("reached_at"),
-            F.max_by("author_id", "place").alias("fourth_author_id"),
+    def revise(arrived: DataFrame, batch_id: int) -> None:
+        stored = with_keys(founders.read(before=batch_id), arrived, PAIR)
+        joiners = materialize(
+            union_all([arrived, stored.withColumn("authors", F.when(F.col("place") == 1, F.col("authors")))])
+            .groupBy(*PAIR, "author_id")
+            .agg(F.min("joined_at").alias("joined_at"), F.sum("authors").alias("counted"))
+        )
+        first = top_per_key(joiners, PAIR, ["joined_at", "author_id"], settings.threshold, "place")
+        revised = materialize(first.join(joiners.groupBy(*PAIR).agg(F.sum("counted").alias("authors")), list(PAIR)))
+        founders.upsert(batch_id, revised)
+        reached = revised.where(F.col("authors") >= settings.threshold).groupBy(*PAIR, "authors")
+        alerts.upsert(
+            batch_id,
+            reached.agg(
+                F.min("joined_at").alias("first_seen_at"),
+                F.max("joined_at").alias("reached_at"),
+                F.max_by("author_id", "place").alias("fourth_author_id"),
+            ),
         )
-        alerts.upsert(batch_id, revised)
 
     rows = topic_rows(facts, settings, having=["unit_id"])
-    joined = rows.groupBy(*joiners.keys).agg(F.min("harvested_at").alias("joined_at"))
-    return StreamJob(for_each_batch(joined, revise), output_dir, alerts.read)
+    newcomers = first_sightings(rows, PAIR, {"author": "author_id"})
+    arrivals = union_all(
+        [
+            rows.select(*PAIR, "author_id", F.col("harvested_at").alias("joined_at")),
+            newcomers.select(*PAIR, F.col("member").alias("author_id"), F.lit(1).alias("authors")),
+        ]
+    )
+    return StreamJob(for_each_batch(arrivals, revise), output_dir, alerts.read)
 
 
 def late_works(updates: DataFrame, published: DataFrame, output_dir: str, settings: Settings = DEFAULTS) -> StreamJob:
