@@ -48,7 +48,7 @@ def export_reports(reports: Mapping[str, DataFrame], export_dir: str) -> dict[st
 
     The part files of a sorted report follow each other in the order of their names.
     """
-    return {name: files.write_dataset(rows, f"{export_dir}/{name}", "csv") for name, rows in reports.items()}
+    return files.write_datasets(reports, export_dir, "csv")
 
 
 def run_export(
@@ -73,17 +73,24 @@ def read_gaps(spark: SparkSession, export_dir: str) -> DataFrame:
 def audit_export(spark: SparkSession, export_dir: str) -> DataFrame:
     """Control figures per report, from the files as read back: rows, units, blank LQs and a total."""
 
-    def figures(name: str, report: DataFrame) -> DataFrame:
+    def checked(name: str, report: DataFrame) -> DataFrame:
         lacks_lq = F.col("lq").isNull() if "lq" in report.columns else F.lit(False)
-        return report.select(
-            F.lit(name).alias("report"),
-            F.count("*").alias("row_count"),
+        amount = F.col(CONTROL_COLUMNS[name]).cast("long")
+        return report.select(F.lit(name).alias("report"), "unit_id", lacks_lq.alias("lacks_lq"), amount.alias("amount"))
+
+    records = [checked(name, report) for name, report in read_reports(spark, export_dir).items()]
+    # An empty report still gets its row of zeros.
+    names = spark.range(1).select(F.explode(F.lit(list(REPORTS))).alias("report"))
+    return (
+        union_all([*records, names])
+        .groupBy("report")
+        .agg(
+            F.count("lacks_lq").alias("row_count"),
             F.count_distinct("unit_id").alias("units"),
-            F.count_if(lacks_lq).alias("null_lq"),
-            or_zero(F.sum(F.col(CONTROL_COLUMNS[name]).cast("long"))).alias("total"),
+            F.count_if("lacks_lq").alias("null_lq"),
+            or_zero(F.sum("amount")).alias("total"),
         )
-
-    return union_all(figures(name, report) for name, report in read_reports(spark, export_dir).items())
+    )
 
 
 def read_dashboard(spark: SparkSession, export_dir: str, unit_id: str) -> DataFrame:

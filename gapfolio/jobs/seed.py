@@ -19,10 +19,7 @@ def build_seed(nodes: DataFrame, output_dir: str) -> dict[str, int]:
     Faulty nodes stay in the seed: they do no harm to labels, and only a curator can correct them.
     """
     seed = flatten_taxonomy(nodes)
-    counts = {
-        SEED: files.write_dataset(seed, f"{output_dir}/{SEED}", "csv"),
-        FAULTY_IDS: files.write_dataset(faulty_ids(stage_taxonomy(seed)), f"{output_dir}/{FAULTY_IDS}", "csv"),
-    }
+    counts = files.write_datasets({SEED: seed, FAULTY_IDS: faulty_ids(stage_taxonomy(seed))}, output_dir, "csv")
     if counts[FAULTY_IDS]:
         log.warning("%d taxonomy IDs are null or repeated; see %s/%s", counts[FAULTY_IDS], output_dir, FAULTY_IDS)
     return counts

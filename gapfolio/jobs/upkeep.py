@@ -33,10 +33,7 @@ def load_fact_files(fact_files: DataFrame, output_dir: str) -> dict[str, int]:
     records = materialize(parse_fact_files(fact_files).withColumn("record", rejected_text))
     sound = records.where(F.col("reason").isNull()).select("file_id", *schemas.FACT_COLUMNS)
     rejected = records.where(known("reason")).drop(*schemas.FACT_COLUMNS)
-    return {
-        FACTS: files.write_dataset(sound, f"{output_dir}/{FACTS}"),
-        REJECTED: files.write_dataset(rejected, f"{output_dir}/{REJECTED}"),
-    }
+    return files.write_datasets({FACTS: sound, REJECTED: rejected}, output_dir)
 
 
 def fact_store(spark: SparkSession, store_dir: str) -> KeyedTable:

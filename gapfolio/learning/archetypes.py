@@ -12,7 +12,7 @@ from gapfolio.operators.panel import PAIR, count_works
 from gapfolio.operators.relational import number_rows, with_total
 from gapfolio.settings import DEFAULTS, Settings
 from gapfolio.sources import files
-from gapfolio.sources.storage import materialize, materialize_counted
+from gapfolio.sources.storage import cached, materialize, materialize_counted
 
 ARCHETYPES = 8
 MEAN_PORTFOLIOS = "mean_portfolios"
@@ -61,11 +61,8 @@ def _cluster(portfolios: DataFrame, k: int) -> DataFrame:
     # content and order depend on nothing but the units.
     ordered = entries.repartition(math.ceil(count / _UNITS_PER_TASK), "unit_id").sortWithinPartitions("unit_id")
     to_vector = F.udf(lambda shares: Vectors.sparse(width, shares), VectorUDT(), useArrow=False)
-    units = ordered.select("unit_id", to_vector("entries").alias("features")).persist()
-    try:
+    with cached(ordered.select("unit_id", to_vector("entries").alias("features"))) as units:
         k_means = KMeans(k=k, maxIter=_MAX_ITERATIONS, tol=1e-9, predictionCol="cluster")
         models = [k_means.setSeed(seed).fit(units) for seed in _SEEDS]
         best = min(models, key=lambda model: round(model.summary.trainingCost, COMPARED_DECIMALS))
         return materialize(best.transform(units).select("unit_id", "cluster"))
-    finally:
-        units.unpersist()

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapfolio.functions.text import words
-from gapfolio.operators.relational import spread, with_total
+from gapfolio.operators.relational import look_up, spread, with_total
 from gapfolio.sources import files
 from gapfolio.sources.storage import materialize
 
@@ -82,7 +82,7 @@ class TextClassifier:
                 (F.max("votes") / F.sum("votes")).alias("confidence"),
             )
         )
-        return rows.join(winners, F.xxhash64(text) == F.col("text_key"), "left").select(
+        return look_up(rows.withColumn("text_key", F.xxhash64(text)), winners, ["text_key"], "left").select(
             *rows.columns,
             F.coalesce("predicted", self.commonest_label()).alias("predicted"),
             F.coalesce("confidence", F.lit(0.0)).alias("confidence"),

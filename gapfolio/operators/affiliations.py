@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gapfolio.functions.documents import is_author_bucket
 from gapfolio.functions.text import plain_text
 from gapfolio.operators.components import with_component
-from gapfolio.operators.relational import first_per_key, known, top_per_key, with_total
+from gapfolio.operators.relational import first_per_key, known, look_up, top_per_key
 from gapfolio.operators.spelling import near_spellings
 from gapfolio.sources.storage import materialize
 
@@ -57,7 +57,7 @@ def variant_clusters(facts: DataFrame) -> DataFrame:
         F.min(F.struct(-F.col("authorships"), "variant_text"))["variant_text"].alias("canonical"),
         F.count("*").alias("cluster_size"),
     )
-    return members.join(clusters, "component").select(
+    return look_up(members, clusters, ["component"]).select(
         "unit_id", "variant_text", "authorships", "canonical", "cluster_size"
     )
 
@@ -71,7 +71,7 @@ def review_sample(facts: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) -> D
     authorships = materialize(
         facts.where(known("work_id")).groupBy(*key).agg(F.max("raw_affiliation").alias("raw_affiliation"))
     )
-    counted = with_total(authorships, ["unit_id_auto"], F.lit(1), "population")
-    drawn = top_per_key(counted, ["unit_id_auto"], [F.xxhash64(F.lit(seed), *key), *key[1:]], size, "draw")
+    populations = authorships.groupBy("unit_id_auto").agg(F.count("*").alias("population"))
+    drawn = top_per_key(authorships, ["unit_id_auto"], [F.xxhash64(F.lit(seed), *key), *key[1:]], size, "draw")
     weight = F.col("population") / F.least("population", F.lit(size))
-    return drawn.select(*key, "raw_affiliation", "population", weight.alias("weight"))
+    return drawn.join(populations, "unit_id_auto").select(*key, "raw_affiliation", "population", weight.alias("weight"))

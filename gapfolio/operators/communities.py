@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gapfolio.operators.modularity import BLOCK_GROUPS, merge_communities, modularity
 from gapfolio.operators.network import Network, author_components, build_network, name_groups
 from gapfolio.operators.people import main_institutions
-from gapfolio.operators.relational import first_per_key
+from gapfolio.operators.relational import first_per_key, look_up
 from gapfolio.sources.storage import materialize
 
 
@@ -39,7 +39,7 @@ def coauthor_communities(facts: DataFrame, block_groups: int = BLOCK_GROUPS) ->
 def _linked_authors(network: Network, homes: DataFrame) -> DataFrame:
     """The authors that have links as nodes, each ``near`` their institution or else their co-authors' commonest."""
     hosts = network.bylines.join(homes, "author_id").groupBy("work_id").agg(F.min("institution_ror").alias("host"))
-    visits = network.bylines.join(homes, "author_id", "left_anti").join(hosts, "work_id")
+    visits = look_up(network.bylines.join(homes, "author_id", "left_anti"), hosts, ["work_id"])
     usual = first_per_key(visits.groupBy("author_id", "host").count(), ["author_id"], [F.desc("count"), "host"])
     return (
         network.authors.where(F.col("link_weight") > 0)

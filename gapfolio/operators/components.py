@@ -14,6 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gapfolio.operators.relational import look_up
 from gapfolio.sources.storage import materialize, materialize_counted
 
 BLOCK_EDGES = 250_000
@@ -22,7 +23,7 @@ BLOCK_EDGES = 250_000
 def star_edges(memberships: DataFrame, group: Sequence[str]) -> DataFrame:
     """Edges that connect the ``node`` values of each group through its least one, not pair by pair."""
     centres = memberships.groupBy(*group).agg(F.min("node").alias("src"))
-    return memberships.join(centres, list(group)).select("src", F.col("node").alias("dst"))
+    return look_up(memberships, centres, group).select("src", F.col("node").alias("dst"))
 
 
 def with_component(nodes: DataFrame, edges: DataFrame, block_edges: int = BLOCK_EDGES) -> DataFrame:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from gapfolio.functions.documents import own_authorship
 from gapfolio.operators.documents import explode_authors, explode_concepts, with_dates, works_since
+from gapfolio.operators.relational import look_up
 from gapfolio.operators.roster import listed_lines
 from gapfolio.operators.rules import AliasRule, apply_overrides
 from gapfolio.operators.units import resolve_unit
@@ -26,7 +27,7 @@ def harvest_list(roster: DataFrame, overrides: DataFrame) -> DataFrame:
 
 def works_for_roster(docs: DataFrame, people: DataFrame) -> DataFrame:
     """Pair each row of ``people`` with every document that lists exactly that ``author_id``."""
-    return explode_authors(docs).join(people, "author_id")
+    return look_up(explode_authors(docs), people, ["author_id"])
 
 
 def work_concept_rows(
@@ -50,7 +51,7 @@ def fetched_work_concept_rows(fetched: DataFrame, people: DataFrame, rules: Sequ
     not list the author; it then resolves like an authorship without any affiliation.
     """
     own = with_dates(fetched).withColumn("authorship", own_authorship(F.col("authorships"), F.col("author_id")))
-    return _fact_rows(own.join(people, "author_id"), rules, carry=())
+    return _fact_rows(look_up(own, people, ["author_id"]), rules, carry=())
 
 
 def _fact_rows(authorships: DataFrame, rules: Sequence[AliasRule], carry: Sequence[str]) -> DataFrame:

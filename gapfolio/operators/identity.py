@@ -7,7 +7,7 @@ from gapfolio.functions.documents import institution_id, is_usable_concept
 from gapfolio.functions.text import name_key, non_blank, strip
 from gapfolio.operators.components import star_edges, with_component
 from gapfolio.operators.documents import explode_authors, newest_records
-from gapfolio.operators.relational import known, or_zero, union_all
+from gapfolio.operators.relational import known, look_up, or_zero, union_all
 from gapfolio.operators.roster import listed_authors, listed_id, listed_lines
 from gapfolio.settings import DEFAULTS, Settings
 from gapfolio.sources.storage import materialize
@@ -114,7 +114,7 @@ def _split(people: DataFrame, works: DataFrame, reason: str) -> DataFrame:
         .agg(F.struct(F.count("*").alias("profiles"), main_id.alias("merge_into")).alias("ids"))
         .where(F.col("ids.profiles") > 1)
     )
-    largest = people.join(persons, "person").groupBy("author_id").agg(F.max("ids").alias("ids"))
+    largest = look_up(people, persons, ["person"]).groupBy("author_id").agg(F.max("ids").alias("ids"))
     return largest.select("author_id", *_finding("split", reason), "ids.*")
 
 

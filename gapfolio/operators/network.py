@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from gapfolio.operators.components import star_edges, with_component
 from gapfolio.operators.panel import PAIR, topic_rows
-from gapfolio.operators.relational import first_per_key, known, number_rows, or_zero, union_all, with_total
+from gapfolio.operators.relational import first_per_key, known, look_up, number_rows, or_zero, union_all, with_total
 from gapfolio.settings import DEFAULTS, Settings, Years
 from gapfolio.sources.storage import materialize, materialize_counted, materialize_observed
 
@@ -48,7 +48,7 @@ def build_network(facts: DataFrame) -> Network:
 def name_groups(members: DataFrame, group: str) -> DataFrame:
     """Replace an arbitrary group label by ``<group>_id``, its least author, and ``<group>_size``."""
     groups = members.groupBy(group).agg(F.min("author_id").alias(f"{group}_id"), F.count("*").alias(f"{group}_size"))
-    return members.join(groups, group).select("author_id", f"{group}_id", f"{group}_size")
+    return look_up(members, groups, [group]).select("author_id", f"{group}_id", f"{group}_size")
 
 
 def author_components(network: Network) -> DataFrame:
@@ -103,7 +103,7 @@ def influence(network: Network, damping: float = DAMPING, tolerance: float = 0.0
         offers = state.withColumn("offer", F.col("rank") / F.col("link_weight"))
         pools = network.bylines.join(offers, "author_id").groupBy("work_id").agg(F.sum("offer").alias("pool"))
         # The authors' own state rides along in the sum of their pools, which saves a join.
-        inboxes = union_all([offers, network.bylines.join(pools, "work_id").select("author_id", "pool")])
+        inboxes = union_all([offers, look_up(network.bylines, pools, ["work_id"]).select("author_id", "pool")])
         summed = inboxes.groupBy("author_id").agg(*[F.sum(name).alias(name) for name in inboxes.columns[1:]])
         plain_step = 1 + damping * (F.col("pool") - F.col("offer") * F.col("joint_works"))
         stepped, (residual,) = materialize_observed(
@@ -133,7 +133,7 @@ def collaboration_distance(facts: DataFrame, unit_id: str, settings: Settings =
     while size:
         works = network.bylines.join(frontier, "author_id").groupBy("work_id").agg(least_contact)
         # A neighbour that was seen before lies in one of the last two layers.
-        unseen = network.bylines.join(works, "work_id").join(union_all(layers[-2:]), "author_id", "left_anti")
+        unseen = look_up(network.bylines, works, ["work_id"]).join(union_all(layers[-2:]), "author_id", "left_anti")
         frontier, size = materialize_counted(
             unseen.groupBy("author_id").agg(F.lit(len(layers)).alias("hops"), least_contact)
         )

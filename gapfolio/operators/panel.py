@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gapfolio.functions.dates import full_date, start_of_previous_year
 from gapfolio.functions.measures import share
-from gapfolio.operators.relational import known
+from gapfolio.operators.relational import known, union_all
 from gapfolio.settings import DEFAULTS, Settings, Years
 from gapfolio.sources.storage import materialize
 
@@ -106,14 +106,18 @@ def join_globals(cells: DataFrame, baseline: DataFrame) -> DataFrame:
 def baseline_shares(cells: DataFrame, baseline: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """``global_works`` and ``share_global`` of each concept and year that has cells.
 
-    The share is worked out per concept and only then joined to the cells; a window over each
-    year's cells would put a whole year into one task.
+    The share is worked out per concept and only then joined to the cells, so the window over a
+    year holds one row per concept, however many units there are.
     """
-    active = join_globals(cells.groupBy("concept_id", "period").agg(F.count("*").alias("units")), baseline)
+    active = (
+        union_all([cells.select(*CELL), baseline])
+        .groupBy("concept_id", "period")
+        .agg(F.count("unit_id").alias("units"), F.sum("global_works").alias("global_works"))
+        .where(F.col("units") > 0)
+    )
     weight = F.col("units") if settings.denominator == "cells" else F.lit(1)
-    yearly = active.groupBy("period").agg(F.sum(F.col("global_works") * weight).alias("year_total"))
-    share_global = share("global_works", "year_total").alias("share_global")
-    return active.join(yearly, "period").select("concept_id", "period", "global_works", share_global)
+    year_total = F.sum(F.col("global_works") * weight).over(Window.partitionBy("period"))
+    return active.withColumn("share_global", share("global_works", year_total)).drop("units")
 
 
 def rolling_author_hits(cells: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

@@ -108,13 +108,11 @@ def citation_metrics(docs: DataFrame, roster: DataFrame) -> DataFrame:
 
     The h-index is read off a histogram of citation counts, so no author's works are sorted in one task.
     """
-    authors = listed_authors(roster)
     current = newest_records(docs.withColumn("author_ids", F.array_distinct("authorships.author.id")))
     histogram = (
         current.select(
             F.explode("author_ids").alias("author_id"), F.greatest("cited_by_count", F.lit(0)).alias("citations")
         )
-        .join(authors, "author_id", "left_semi")
         .groupBy("author_id", "citations")
         .agg(F.count("*").alias("works"))
         .withColumn("cited_as_often", F.sum("works").over(Window.partitionBy("author_id").orderBy(F.desc("citations"))))
@@ -125,4 +123,4 @@ def citation_metrics(docs: DataFrame, roster: DataFrame) -> DataFrame:
         F.max(F.least("citations", "cited_as_often")).alias("h_index"),
         F.sum(F.when(F.col("citations") >= 10, F.col("works"))).alias("i10_index"),
     )
-    return authors.join(figures, "author_id", "left").fillna(0)
+    return listed_authors(roster).join(figures, "author_id", "left").fillna(0)

@@ -7,7 +7,7 @@ from gapfolio.functions.documents import institution_id, is_usable_concept
 from gapfolio.functions.measures import share
 from gapfolio.functions.text import non_empty
 from gapfolio.operators.documents import explode_authorships, with_dates
-from gapfolio.operators.relational import known, or_zero
+from gapfolio.operators.relational import known, look_up, or_zero
 from gapfolio.operators.rules import all_aliases, compile_alias_rules, rank_alias_rules
 from gapfolio.operators.units import with_affiliation
 from gapfolio.settings import DEFAULTS, Settings
@@ -16,7 +16,7 @@ from gapfolio.settings import DEFAULTS, Settings
 def _superseded_records(docs: DataFrame) -> DataFrame:
     versions = docs.where(F.col("id") != "").select("id", F.struct("fetched_at", "record_id").alias("version"))
     repeated = versions.groupBy("id").agg(F.max("version").alias("newest"), F.count("*").alias("records"))
-    older = versions.join(repeated.where(F.col("records") > 1), "id").where(F.col("version") < F.col("newest"))
+    older = look_up(versions, repeated.where(F.col("records") > 1), ["id"]).where(F.col("version") < F.col("newest"))
     return older.select("version.record_id", F.lit(True).alias("superseded"))
 
 

@@ -63,12 +63,23 @@ def _filter_by_keys(df: DataFrame, other: DataFrame, keys: Sequence[str], how: s
     return df.join(wanted, [F.col(key).eqNullSafe(F.col(f"_{key}")) for key in keys], how)
 
 
+def look_up(df: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join rows of which one key may hold any number to a table that was just computed per key.
+
+    Adaptive execution splits a hot key over many tasks only if both sides of the join come straight
+    from a shuffle, and such a table would be joined where it lies. Passing its keys through an
+    expression that changes nothing hides that partitioning, so it is shuffled (or, if small,
+    broadcast) and the split can happen.
+    """
+    return df.join(table.withColumns({key: F.greatest(key, key) for key in keys}), list(keys), how)
+
+
 def with_total(df: DataFrame, keys: Sequence[str], value: Column | str, name: str) -> DataFrame:
     """Add the sum of ``value`` over each row's key, which must not be null.
 
     A window would bring a whole key into one task; partial sums and a join do not.
     """
-    return df.join(df.groupBy(*keys).agg(F.sum(value).alias(name)).alias("totals"), list(keys))
+    return look_up(df, df.groupBy(*keys).agg(F.sum(value).alias(name)), keys)
 
 
 def grand_total(df: DataFrame, value: Column | str) -> Column:

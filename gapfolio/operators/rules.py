@@ -18,7 +18,7 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from gapfolio.errors import InputError
 from gapfolio.functions.text import non_blank, non_empty
-from gapfolio.operators.relational import first_per_key, known, or_zero
+from gapfolio.operators.relational import first_per_key, known, look_up, or_zero
 
 log = logging.getLogger(__name__)
 
@@ -127,4 +127,4 @@ def dedupe_overrides(overrides: DataFrame) -> DataFrame:
 def apply_overrides(df: DataFrame, overrides: DataFrame) -> DataFrame:
     """Add ``override``: the ``unit_id`` and ``unit_name`` forced on the row's author, or null."""
     forced = dedupe_overrides(overrides).select("author_id", F.struct("unit_id", "unit_name").alias("override"))
-    return df.join(forced, "author_id", "left")
+    return look_up(df, forced, ["author_id"], "left")

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapfolio.operators.panel import CELL, topic_rows, unit_cells
-from gapfolio.operators.relational import known, or_zero
+from gapfolio.operators.relational import known, look_up, or_zero, with_keys
 from gapfolio.settings import DEFAULTS, Settings
 from gapfolio.sources.storage import materialize
 
@@ -33,14 +33,14 @@ def classify_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
     It is ``inserted`` for a new authorship, ``stale`` if the stored one is newer, else ``replaced``.
     """
     incoming = newest_harvests(updates)
-    touched = stored.join(updates.select(*AUTHORSHIP).distinct(), list(AUTHORSHIP), "left_semi")
+    touched = with_keys(stored, updates, AUTHORSHIP)
     stored_at = touched.groupBy(*AUTHORSHIP).agg(F.max("harvested_at").alias("stored_at"))
     action = (
         F.when(F.col("stored_at").isNull(), "inserted")
         .when(F.col("harvested_at") < F.col("stored_at"), "stale")
         .otherwise("replaced")
     )
-    return incoming.join(stored_at, list(AUTHORSHIP), "left").select(*incoming.columns, action.alias("action"))
+    return look_up(incoming, stored_at, AUTHORSHIP, "left").select(*incoming.columns, action.alias("action"))
 
 
 def recount_touched_cells(facts: DataFrame, updates: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:

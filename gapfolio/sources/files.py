@@ -3,9 +3,11 @@
 import json
 import logging
 from collections.abc import Mapping, Sequence
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass
 from typing import NamedTuple
 
+from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import IntegralType, StructField, StructType
@@ -180,6 +182,16 @@ def write_dataset(df: DataFrame, path: str, file_format: str = "parquet", partit
     return rows
 
 
+def write_datasets(datasets: Mapping[str, DataFrame], folder: str, file_format: str = "parquet") -> dict[str, int]:
+    """``write_dataset`` for independent datasets, side by side and each under its name in ``folder``."""
+    writes = {}
+    with ThreadPoolExecutor(len(datasets)) as pool:
+        for name, df in datasets.items():
+            in_this_session = inheritable_thread_target(df.sparkSession)
+            writes[name] = pool.submit(in_this_session(write_dataset), df, f"{folder}/{name}", file_format)
+    return {name: write.result() for name, write in writes.items()}
+
+
 def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet dataset at ``path`` and return it as written."""
     write_dataset(df, path, partition_by=partition_by)

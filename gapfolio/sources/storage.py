@@ -5,6 +5,8 @@ Paths go through Hadoop's file systems, so whatever Spark can read (HDFS, object
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import Any
 
 from py4j.java_gateway import JavaObject
@@ -76,3 +78,12 @@ def materialize_counted(df: DataFrame) -> tuple[DataFrame, int]:
     """``materialize``, together with the number of rows."""
     table, (rows,) = materialize_observed(df, F.count("*"))
     return table, rows
+
+
+@contextmanager
+def cached(df: DataFrame) -> Iterator[DataFrame]:
+    """Keep ``df`` on the executors for the length of a block; a lost part is computed again."""
+    try:
+        yield df.persist()
+    finally:
+        df.unpersist()

@@ -9,7 +9,7 @@ from gapfolio.operators.relational import known, or_zero, top_per_key, union_all
 from gapfolio.settings import DEFAULTS, Settings
 from gapfolio.sources import schemas
 from gapfolio.sources.keyed_table import KeyedTable
-from gapfolio.sources.storage import materialize
+from gapfolio.sources.storage import cached, materialize
 from gapfolio.streaming.runner import StreamJob, first_sightings, for_each_batch
 
 # A year's figures are published during the following year, and closed in the one after.
@@ -61,23 +61,9 @@ def critical_mass_alerts(facts: DataFrame, output_dir: str, settings: Settings =
 
     def revise(arrived: DataFrame, batch_id: int) -> None:
         stored = with_keys(founders.read(before=batch_id), arrived, PAIR)
-        joiners = materialize(
-            union_all([arrived, stored.withColumn("authors", F.when(F.col("place") == 1, F.col("authors")))])
-            .groupBy(*PAIR, "author_id")
-            .agg(F.min("joined_at").alias("joined_at"), F.sum("authors").alias("counted"))
-        )
-        first = top_per_key(joiners, PAIR, ["joined_at", "author_id"], settings.threshold, "place")
-        revised = materialize(first.join(joiners.groupBy(*PAIR).agg(F.sum("counted").alias("authors")), list(PAIR)))
-        founders.upsert(batch_id, revised)
-        reached = revised.where(F.col("authors") >= settings.threshold).groupBy(*PAIR, "authors")
-        alerts.upsert(
-            batch_id,
-            reached.agg(
-                F.min("joined_at").alias("first_seen_at"),
-                F.max("joined_at").alias("reached_at"),
-                F.max_by("author_id", "place").alias("fourth_author_id"),
-            ),
-        )
+        with cached(_revised_founders(stored, arrived, settings.threshold)) as revised:
+            founders.upsert(batch_id, revised)
+            alerts.upsert(batch_id, _alerts(revised, settings.threshold))
 
     rows = topic_rows(facts, settings, having=["unit_id"])
     newcomers = first_sightings(rows, PAIR, {"author": "author_id"})
@@ -90,6 +76,27 @@ def critical_mass_alerts(facts: DataFrame, output_dir: str, settings: Settings =
     return StreamJob(for_each_batch(arrivals, revise), output_dir, alerts.read)
 
 
+def _revised_founders(stored: DataFrame, arrived: DataFrame, threshold: int) -> DataFrame:
+    """The founders after a batch, whose rows each bring either a ``joined_at`` time or one more of ``authors``."""
+    times = union_all([arrived.where(known("joined_at")), stored])
+    joiners = times.groupBy(*PAIR, "author_id").agg(F.min("joined_at").alias("joined_at"))
+    counts = union_all([arrived.where(known("authors")), stored.where(F.col("place") == 1)])
+    authors = counts.groupBy(*PAIR).agg(F.sum("authors").alias("authors"))
+    return top_per_key(joiners, PAIR, ["joined_at", "author_id"], threshold, "place").join(authors, list(PAIR))
+
+
+def _alerts(founders: DataFrame, threshold: int) -> DataFrame:
+    return (
+        founders.where(F.col("authors") >= threshold)
+        .groupBy(*PAIR, "authors")
+        .agg(
+            F.min("joined_at").alias("first_seen_at"),
+            F.max("joined_at").alias("reached_at"),
+            F.max_by("author_id", "place").alias("fourth_author_id"),
+        )
+    )
+
+
 def late_works(updates: DataFrame, published: DataFrame, output_dir: str, settings: Settings = DEFAULTS) -> StreamJob:
     """Keep, per unit and closed year, the works that arrived late and that ``published`` facts lack.
 

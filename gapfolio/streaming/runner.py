@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from gapfolio.operators.relational import known
+from gapfolio.sources.storage import cached
 
 CHECKPOINT = "_checkpoint"
 
@@ -35,12 +36,10 @@ def for_each_batch(stream: DataFrame, apply: Callable[[DataFrame, int], None]) -
     """Hand each batch of new or changed rows, computed once, to ``apply``, which must be repeatable."""
 
     def apply_cached(batch: DataFrame, batch_id: int) -> None:
-        # Counting runs every partition, which commits its state even if a repeated batch writes nothing.
-        batch.persist().count()
-        try:
+        with cached(batch):
+            # Counting runs every partition, which commits its state even if a repeated batch writes nothing.
+            batch.count()
             apply(batch, batch_id)
-        finally:
-            batch.unpersist()
 
     return stream.writeStream.outputMode("update").foreachBatch(apply_cached)
 

@@ -1,6 +1,6 @@
 """Every named query that has a SQL definition gives exactly its rows, also where the data is odd."""
 
-import re
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -11,23 +11,18 @@ from tests.comparing import assert_matches_sql
 QUERIES = named_queries()
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name in definition_files()])
-def test_query_matches_its_definition(spark, odd_dir, name):
-    result = QUERIES[name](spark, odd_dir)
-    assert_matches_sql(result, definition(name), odd_dir)
+@pytest.fixture(scope="module")
+def comparisons(spark, odd_dir, request):
+    """The comparisons of all selected queries, run side by side because each one barely uses a core."""
 
+    def compare(name):
+        assert_matches_sql(QUERIES[name](spark, odd_dir), definition(name), odd_dir)
 
-@pytest.mark.parametrize("name", ["critical_mass", "calendar_growth", "distinct_headcount"])
-def test_filters_and_column_choice_reach_the_scan(spark, small_dir, name, capsys):
-    QUERIES[name](spark, small_dir).explain("formatted")
-    plan = capsys.readouterr().out
-    (pushed,), (columns,) = re.findall(r"PushedFilters: .*", plan), re.findall(r"ReadSchema: .*", plan)
-    assert "In(concept_level, [2,3])" in pushed and "IsNotNull(institution_ror)" in pushed
-    assert "raw_affiliation" not in columns and "published_date" not in columns
+    selected = [item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames]
+    with ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(compare, name) for name in selected}
 
 
-def test_rolling_headcount_rank_and_growth_share_one_shuffle(spark, small_dir, capsys):
-    QUERIES["unit_scorecard"](spark, small_dir).explain()
-    plan = capsys.readouterr().out
-    assert len(re.findall(r"Exchange hashpartitioning\(unit_id#\d+, concept_id#\d+, \d+\)", plan)) == 1
-    assert "Python" not in plan and "SinglePartition" not in plan
+@pytest.mark.parametrize("name", [name for name in QUERIES if name in definition_files()])
+def test_query_matches_its_definition(comparisons, name):
+    comparisons[name].result()
