@@ -45,7 +45,7 @@ def name_key(name: Column | str) -> Column:
 
 
 def _lowered_runs(text: Column | str, alphabet: str) -> Column:
-    return F.transform(F.regexp_extract_all(text, F.lit(f"[{alphabet}]+"), 0), lambda run: F.lower(run))
+    return F.array_remove(F.split(F.lower(F.regexp_replace(text, f"[^{alphabet}]+", " ")), " "), "")
 
 
 def plain_text(text: Column | str) -> Column:

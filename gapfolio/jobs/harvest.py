@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from gapfolio.operators import pages as page_operators
 from gapfolio.operators.harvest import fetched_work_concept_rows, global_concept_counts, harvest_list, work_concept_rows
-from gapfolio.operators.roster import validate_roster
+from gapfolio.operators.roster import listed_lines, validate_roster
 from gapfolio.operators.rules import compile_alias_rules
 from gapfolio.settings import DEFAULTS
 from gapfolio.sources import files, schemas
@@ -55,7 +55,7 @@ def run_page_harvest(
     skipped_count = files.write_dataset(unfinished, skipped_path)
     skipped = files.read_dataset(pages.sparkSession, skipped_path, "author_id STRING")
 
-    people = harvest_list(curation.roster, curation.overrides).join(skipped, "author_id", "left_anti")
+    people = harvest_list(listed_lines(curation.roster).join(skipped, "author_id", "left_anti"), curation.overrides)
     fetched = page_operators.unpack_result_pages(pages)
     facts = fetched_work_concept_rows(fetched, people, compile_alias_rules(curation.aliases))
     return {**write_fact_tables(facts, output_dir, file_format), SKIPPED_AUTHORS: skipped_count}

@@ -35,8 +35,8 @@ def unit_archetypes(facts: DataFrame, output_dir: str, k: int = ARCHETYPES, sett
     archetypes = clusters.groupBy("cluster").agg(F.min("unit_id").alias("archetype_id"), F.count("*").alias("units"))
     members = portfolios.join(clusters.join(archetypes, "cluster"), "unit_id")
 
-    mean_share = (F.sum("share") / F.max("units")).alias("mean_share")
-    means = files.store(members.groupBy("archetype_id", "concept_id").agg(mean_share), f"{output_dir}/{MEAN_PORTFOLIOS}")
+    averaged = members.groupBy("archetype_id", "concept_id").agg((F.sum("share") / F.max("units")).alias("mean_share"))
+    means = files.store(averaged, f"{output_dir}/{MEAN_PORTFOLIOS}")
     own, mean = F.col("share"), F.col("mean_share")
     on_other_concepts = F.greatest(F.max("mean_norm") - F.sum(mean * mean), F.lit(0.0))
     return (

@@ -78,7 +78,8 @@ def recommend_concepts(
 
     by_authors = number_rows(own.groupBy("concept_id").count(), [F.desc("count"), "concept_id"], "place")
     popular = materialize(first_unclaimed(own, by_authors, *key, k, "popularity_rank"))
-    best = top_per_key(_score(own, popular, model), ["author_id"], [F.desc("score"), "concept_id"], k, "suggestion_rank")
+    candidates = _score(own, popular, model)
+    best = top_per_key(candidates, ["author_id"], [F.desc("score"), "concept_id"], k, "suggestion_rank")
 
     later = rows.where("NOT is_past").select(*key, F.lit(True).alias("taken_up")).distinct()
 

@@ -49,10 +49,12 @@ class TextClassifier:
         counted = materialize(examples.groupBy(text, F.col(label).alias("label")).agg(F.count("*").alias("examples")))
         examples_sum = F.sum("examples").alias("examples")
         by_feature = spread(counted, text).select(F.explode(_features(text)).alias("feature"), "label", "examples")
-        seen = with_total(by_feature.groupBy("feature", "label").agg(examples_sum), ["feature"], "examples", "total")
+        seen = materialize(by_feature.groupBy("feature", "label").agg(examples_sum))
+        seen = with_total(seen, ["feature"], "examples", "total")
         # The added example keeps a feature that was seen just once from looking certain.
         purity = F.col("examples") / (F.col("total") + 1)
-        votes = seen.where(purity >= MIN_PURITY).select("feature", "label", F.ceil(purity**2 * _FULL_VOTE).alias("vote"))
+        vote = F.ceil(purity**2 * _FULL_VOTE).alias("vote")
+        votes = seen.where(purity >= MIN_PURITY).select("feature", "label", vote)
         commonest = counted.groupBy("label").agg(examples_sum).orderBy(F.desc("examples"), "label").limit(1)
         return cls(files.store(votes.unionByName(commonest.select("label"), allowMissingColumns=True), model_dir))
 

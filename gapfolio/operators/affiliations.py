@@ -6,26 +6,27 @@ from pyspark.sql import functions as F
 from gapfolio.functions.documents import is_author_bucket
 from gapfolio.functions.text import plain_text
 from gapfolio.operators.components import with_component
-from gapfolio.operators.relational import first_per_key, known, look_up, top_per_key
+from gapfolio.operators.relational import first_per_key, greatest_text, known, look_up, top_per_key
 from gapfolio.operators.spelling import near_spellings
 from gapfolio.sources.storage import materialize
 
 SAMPLE_SIZE = 20
 
 
+def _plain_affiliations(facts: DataFrame) -> DataFrame:
+    """The authorships with their plain, non-empty ``affiliation``, cleaned once each and not per concept."""
+    columns = ("work_id", "author_id", "institution_ror", is_author_bucket(F.col("unit_id_auto")).alias("unresolved"))
+    printed = facts.where(known("work_id", "raw_affiliation")).select("raw_affiliation", *columns).distinct()
+    plain = printed.withColumn("affiliation", plain_text("raw_affiliation")).drop("raw_affiliation")
+    return materialize(plain).where(F.col("affiliation") != "")
+
+
 def unresolved_affiliations(facts: DataFrame) -> DataFrame:
     """Texts that left authorships in an author's own bucket, with the institution they mostly have elsewhere."""
-    rows = materialize(
-        facts.where(known("work_id", "raw_affiliation"))
-        .withColumn("unresolved", is_author_bucket(F.col("unit_id_auto")))
-        .select("raw_affiliation", "work_id", "author_id", "institution_ror", "unresolved")
-        .distinct()
-        .withColumn("affiliation", plain_text("raw_affiliation"))
-        .drop("raw_affiliation")
-    )
+    rows = _plain_affiliations(facts)
     authorships = F.count_distinct("work_id", "author_id")
     unresolved = (
-        rows.where(F.col("unresolved") & (F.col("affiliation") != ""))
+        rows.where("unresolved")
         .groupBy("affiliation")
         .agg(authorships.alias("authorships"), F.count_distinct("author_id").alias("authors"))
     )
@@ -44,14 +45,12 @@ def variant_clusters(facts: DataFrame) -> DataFrame:
     The ``canonical`` spelling of a group is the one with most authorships.
     """
     variants = materialize(
-        facts.where(known("institution_ror", "work_id", "raw_affiliation"))
-        .select(F.col("institution_ror").alias("unit_id"), "raw_affiliation", "work_id", "author_id")
-        .distinct()
-        .groupBy("unit_id", plain_text("raw_affiliation").alias("variant_text"))
+        _plain_affiliations(facts.where(known("institution_ror")))
+        .groupBy(F.col("institution_ror").alias("unit_id"), F.col("affiliation").alias("variant_text"))
         .agg(F.count_distinct("work_id", "author_id").alias("authorships"))
         .withColumn("node", F.monotonically_increasing_id())
-    ).where(F.col("variant_text") != "")
-    links = near_spellings(variants.select("node", F.col("unit_id").alias("scope"), F.col("variant_text").alias("text")))
+    )
+    links = near_spellings(variants.select("node", "unit_id", "variant_text").toDF("node", "scope", "text"))
     members = with_component(variants, links)
     clusters = members.groupBy("component").agg(
         F.min(F.struct(-F.col("authorships"), "variant_text"))["variant_text"].alias("canonical"),
@@ -68,9 +67,7 @@ def review_sample(facts: DataFrame, size: int = SAMPLE_SIZE, seed: int = 0) -> D
     The draw goes by a seeded hash of the authorship, so it ignores row order and repeated rows.
     """
     key = ("unit_id_auto", "work_id", "author_id")
-    authorships = materialize(
-        facts.where(known("work_id")).groupBy(*key).agg(F.max("raw_affiliation").alias("raw_affiliation"))
-    )
+    authorships = materialize(greatest_text(facts.where(known("work_id")), key, "raw_affiliation", "raw_affiliation"))
     populations = authorships.groupBy("unit_id_auto").agg(F.count("*").alias("population"))
     drawn = top_per_key(authorships, ["unit_id_auto"], [F.xxhash64(F.lit(seed), *key), *key[1:]], size, "draw")
     weight = F.col("population") / F.least("population", F.lit(size))

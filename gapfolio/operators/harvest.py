@@ -18,11 +18,16 @@ from gapfolio.operators.rules import AliasRule, apply_overrides
 from gapfolio.operators.units import resolve_unit
 from gapfolio.settings import DEFAULTS
 from gapfolio.sources.schemas import FACT_COLUMNS
+from gapfolio.sources.storage import materialize
 
 
 def harvest_list(roster: DataFrame, overrides: DataFrame) -> DataFrame:
-    """The ``author_id`` and ``override`` of every usable roster line."""
-    return apply_overrides(listed_lines(roster).select("author_id"), overrides)
+    """The ``author_id`` and ``override`` of every usable roster line.
+
+    The list is stored so that the planner sees its size: if it is small enough to broadcast, the
+    documents are never shuffled.
+    """
+    return materialize(apply_overrides(listed_lines(roster).select("author_id"), overrides))
 
 
 def works_for_roster(docs: DataFrame, people: DataFrame) -> DataFrame:
@@ -51,7 +56,7 @@ def fetched_work_concept_rows(fetched: DataFrame, people: DataFrame, rules: Sequ
     not list the author; it then resolves like an authorship without any affiliation.
     """
     own = with_dates(fetched).withColumn("authorship", own_authorship(F.col("authorships"), F.col("author_id")))
-    return _fact_rows(look_up(own, people, ["author_id"]), rules, carry=())
+    return _fact_rows(own.join(people, "author_id"), rules, carry=())
 
 
 def _fact_rows(authorships: DataFrame, rules: Sequence[AliasRule], carry: Sequence[str]) -> DataFrame:

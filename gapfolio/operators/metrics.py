@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from gapfolio.functions.measures import compound_growth, gap_score, location_quotient
-from gapfolio.operators.panel import PAIR, global_totals
+from gapfolio.operators.panel import PAIR, build_panel, global_totals
 from gapfolio.operators.relational import top_per_key
 from gapfolio.operators.taxonomy import label_concepts
 from gapfolio.settings import DEFAULTS, Settings
@@ -109,6 +109,11 @@ def score_gaps(latest: DataFrame, baseline: DataFrame, settings: Settings = DEFA
     return join_momentum(latest, baseline, settings).withColumn("gap_score", gap_score("global_growth", "lq"))
 
 
+def gap_scorecard(facts: DataFrame, baseline: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The scorecard with gap scores, straight from fact rows."""
+    return score_gaps(scorecard(build_panel(facts, baseline, settings), settings), baseline, settings)
+
+
 def rank_gaps(gaps: DataFrame) -> DataFrame:
     """The gaps in report order: highest score first, ties by unit and concept."""
     return gaps.orderBy(F.desc_nulls_last("gap_score"), *PAIR)

@@ -44,9 +44,8 @@ def merge_communities(nodes: DataFrame, memberships: DataFrame, block_groups: in
     previous_size = float("inf")
     while True:
         heaviest_near = F.max(F.struct("weight", "near"))["near"].alias("near")
-        groups, (size, total_weight) = materialize_observed(
-            nodes.groupBy("community").agg(F.sum("weight").alias("weight"), heaviest_near), F.count("*"), F.sum("weight")
-        )
+        summed = nodes.groupBy("community").agg(F.sum("weight").alias("weight"), heaviest_near)
+        groups, (size, total_weight) = materialize_observed(summed, F.count("*"), F.sum("weight"))
         if size >= _STALLED * previous_size:
             return nodes
         seated = materialize(

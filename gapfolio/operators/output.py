@@ -1,11 +1,13 @@
-"""Other cuts through the output: fractional counts, research groups, subtotals and league tables."""
+"""Other cuts through the output: fractional counts, research groups, subtotals, leaders, impact."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from gapfolio.functions.documents import institution_ids, top_field
 from gapfolio.functions.measures import location_quotient, share
+from gapfolio.operators.documents import newest_records, with_dates
 from gapfolio.operators.panel import CELL, PAIR, count_works, topic_rows
 from gapfolio.operators.relational import grand_total, known, or_zero, union_all, with_total
 from gapfolio.operators.roster import group_memberships
@@ -13,6 +15,7 @@ from gapfolio.settings import DEFAULTS, Settings, Years
 from gapfolio.sources.storage import materialize
 
 TOP_LEADERS = 10
+TOP_CITED_ONE_IN = 10
 
 ROLLUP_KEYS = ("institution_ror", "unit_id_auto", "period")
 ROLLUP_GRAINS = {
@@ -61,7 +64,8 @@ def output_rollup(facts: DataFrame) -> DataFrame:
     """Exact distinct works, authors and concepts at five grains, from unit and year to grand total.
 
     Grouping sets over three distinct counts would copy every fact row fifteen times. Here the
-    members of the finest grain are found first, and only those are copied to the coarser ones.
+    members of the finest grain are found first. Brought together by member, of which each group
+    holds one row at most, they are copied to the coarser grains and counted without another shuffle.
     """
 
     def group(grain: str, keys: Sequence[str]) -> Column:
@@ -74,7 +78,7 @@ def output_rollup(facts: DataFrame) -> DataFrame:
     # The grand total has a row even if there are no facts.
     total = facts.sparkSession.range(1).select(F.lit("total").alias("grain"))
     return (
-        union_all([finest.select(groups, "kind", "member").distinct(), total])
+        union_all([finest.repartition("member").select(groups, "kind", "member").distinct(), total])
         .groupBy("grain", *ROLLUP_KEYS)
         .agg(*[F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(ROLLUP_COUNTS)])
     )
@@ -114,3 +118,38 @@ def concept_leaders(facts: DataFrame, k: int = TOP_LEADERS, settings: Settings =
         share("works", "field_works").alias("share"),
         previous_rank.alias("previous_rank"),
     ).where(F.col("unit_rank") <= k)
+
+
+def citation_impact(docs: DataFrame) -> DataFrame:
+    """Per institution and year: how its works are cited compared with others of their field and year.
+
+    ``relative_citations`` is the mean of each work's citations over its field's average, so 1 is par.
+    ``top_works`` counts the works that at most a tenth of their field equals or beats. Works need a
+    current record with a field and a year, and count in full for each of their institutions.
+    """
+    field_year = ["field", "period"]
+    described = {
+        "field": top_field(F.col("concepts")),
+        "period": F.col("year"),
+        "citations": F.greatest("cited_by_count", F.lit(0)),
+        "units": institution_ids(F.col("authorships")),
+    }
+    current = newest_records(with_dates(docs).withColumns(described))
+    works = materialize(current.where(known(*field_year)).select(*described))
+
+    field, alike = Window.partitionBy(*field_year), F.col("count")
+    average = F.sum(alike * F.col("citations")).over(field) / F.sum(alike).over(field)
+    is_top = TOP_CITED_ONE_IN * F.sum(alike).over(field.orderBy(F.desc("citations"))) <= F.sum(alike).over(field)
+    histogram = works.groupBy(*field_year, "citations").count()
+    rated = histogram.withColumns({"relative": share("citations", average), "is_top": is_top})
+    return (
+        works.join(rated, [*field_year, "citations"])
+        .withColumn("unit_id", F.explode("units"))
+        .groupBy("unit_id", "period")
+        .agg(
+            F.count("*").alias("works"),
+            F.sum("citations").alias("citations"),
+            F.avg("relative").alias("relative_citations"),
+            F.count_if("is_top").alias("top_works"),
+        )
+    )

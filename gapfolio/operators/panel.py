@@ -25,6 +25,11 @@ def filter_concept_levels(facts: DataFrame, levels: Sequence[int] = DEFAULTS.lev
     return facts.where(F.col("concept_level").isin(*levels))
 
 
+def with_unit_and_period(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Add ``unit_id``, the column that the settings treat as the unit, and ``period``, the year."""
+    return facts.withColumns({"unit_id": F.col(settings.unit_column), "period": F.col("year")})
+
+
 def topic_rows(
     facts: DataFrame, settings: Settings = DEFAULTS, having: Sequence[str] = (), years: Years | None = None
 ) -> DataFrame:
@@ -32,8 +37,7 @@ def topic_rows(
 
     ``having`` names the columns that must not be null, and ``years`` limits the span.
     """
-    names = {"unit_id": F.col(settings.unit_column), "period": F.col("year")}
-    rows = filter_concept_levels(facts, settings.levels).withColumns(names).where(known(*having))
+    rows = with_unit_and_period(filter_concept_levels(facts, settings.levels), settings).where(known(*having))
     return rows.where(F.col("period").between(*years)) if years else rows
 
 

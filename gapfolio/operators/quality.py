@@ -7,10 +7,11 @@ from gapfolio.functions.documents import institution_id, is_usable_concept
 from gapfolio.functions.measures import share
 from gapfolio.functions.text import non_empty
 from gapfolio.operators.documents import explode_authorships, with_dates
-from gapfolio.operators.relational import known, look_up, or_zero
+from gapfolio.operators.relational import greatest_text, known, look_up, or_zero
 from gapfolio.operators.rules import all_aliases, compile_alias_rules, rank_alias_rules
 from gapfolio.operators.units import with_affiliation
 from gapfolio.settings import DEFAULTS, Settings
+from gapfolio.sources.storage import materialize
 
 
 def _superseded_records(docs: DataFrame) -> DataFrame:
@@ -39,7 +40,7 @@ def flag_documents(docs: DataFrame) -> DataFrame:
         "superseded": F.col("superseded"),
     }
     problems = F.array_compact(F.array(*[F.when(fails, name) for name, fails in checks.items()]))
-    checked = with_dates(docs).join(_superseded_records(docs), "record_id", "left")
+    checked = with_dates(docs).join(materialize(_superseded_records(docs)), "record_id", "left")
     return checked.select(*docs.columns, problems.alias("problems")).where(F.size("problems") > 0)
 
 
@@ -101,20 +102,17 @@ def alias_rule_coverage(docs: DataFrame, aliases: DataFrame) -> DataFrame:
 
 def unit_crosswalk(facts: DataFrame) -> DataFrame:
     """How each resolved unit's authorships divide over the institutions that reports group by."""
-    pairs = (
-        facts.where(known("work_id"))
-        .groupBy("unit_id_auto", "institution_ror")
-        .agg(F.count_distinct("work_id", "author_id").alias("authorships"), F.max("unit_name_auto").alias("name"))
-    )
+    rows = facts.where(known("work_id"))
+    authorships = F.count_distinct("work_id", "author_id").alias("authorships")
+    pairs = materialize(rows.groupBy("unit_id_auto", "institution_ror").agg(authorships))
+    names = greatest_text(rows, ["unit_id_auto"], "unit_name_auto", "unit_name")
     standing = F.struct(
         (-F.col("authorships")).alias("most_first"),
         F.col("institution_ror").isNull().alias("null_last"),
         "institution_ror",
     )
-    units = pairs.groupBy("unit_id_auto").agg(
-        F.max("name").alias("unit_name"), F.sum("authorships").alias("total"), F.min(standing).alias("main")
-    )
-    return pairs.join(units, "unit_id_auto").select(
+    units = pairs.groupBy("unit_id_auto").agg(F.sum("authorships").alias("total"), F.min(standing).alias("main"))
+    return look_up(pairs, units.join(names, "unit_id_auto"), ["unit_id_auto"]).select(
         "unit_id_auto",
         "institution_ror",
         "unit_name",

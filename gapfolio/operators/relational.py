@@ -82,6 +82,16 @@ def with_total(df: DataFrame, keys: Sequence[str], value: Column | str, name: st
     return look_up(df, df.groupBy(*keys).agg(F.sum(value).alias(name)), keys)
 
 
+def greatest_text(df: DataFrame, keys: Sequence[str], text: Column | str, name: str) -> DataFrame:
+    """Each key's greatest text, by code point; null if it has none.
+
+    Spark sorts its input to take a text's maximum. Here the rows are only hashed and just the few
+    distinct texts are sorted; the repartition keeps the optimizer from merging the two steps again.
+    """
+    texts = df.select(*keys, text).toDF(*keys, name).distinct().repartition(*keys)
+    return texts.groupBy(*keys).agg(F.max(name).alias(name))
+
+
 def grand_total(df: DataFrame, value: Column | str) -> Column:
     """The sum of ``value`` over all of ``df``, usable as a constant in any other DataFrame."""
     return df.agg(F.sum(value)).scalar()

@@ -2,7 +2,8 @@
 
 Alias patterns are written in Python's dialect. The JVM rejects some of it (``(?P<name>...)``,
 ``{,3}``) and reads some differently (``\\w``, ``\\Z``, ``[[]``), so patterns run in Python, on Arrow
-batches. Affiliations repeat heavily, and a task searches each distinct text only once.
+batches. Affiliations repeat heavily, and a task searches each distinct text only once, with just
+the rules whose longest literal part the text contains.
 """
 
 import logging
@@ -26,6 +27,12 @@ log = logging.getLogger(__name__)
 MAX_ALIAS_RULES = 20_000
 _REMEMBERED_TEXTS = 100_000
 
+# A pattern without groups, classes, counted repeats or alternatives, and what ends a literal in one.
+_PLAIN_PATTERN = re.compile(r"(?:\(\?i\))?((?:\\[bBdDsSwW.]|[^\\|()\[\]{}])*)")
+_NOT_LITERAL = re.compile(r"\\.|.[*?]|[^A-Za-z0-9 ]")
+# The letters that match an ASCII letter when case is ignored, yet do not lower-case to just that.
+_ASCII_TWINS = str.maketrans("İıſ", "iis")
+
 
 class AliasRule(NamedTuple):
     """A usable rule. A null unit ID or name falls back to that of the authorship's institution."""
@@ -36,6 +43,23 @@ class AliasRule(NamedTuple):
     unit_name: str | None
 
 
+def required_literal(pattern: str) -> str:
+    """Lower-case ASCII text that every match of the pattern contains; empty if none is certain."""
+    plain = _PLAIN_PATTERN.fullmatch(pattern)
+    return max(_NOT_LITERAL.split(plain[1]), key=len).lower() if plain else ""
+
+
+def rule_finder(rules: Sequence[AliasRule]) -> Callable[[str], Iterator[AliasRule]]:
+    """A function from a text to the rules found in it, best first."""
+    guarded = [(required_literal(rule.pattern.pattern), rule) for rule in rules]
+
+    def find(text: str) -> Iterator[AliasRule]:
+        lowered = text.translate(_ASCII_TWINS).lower()
+        return (rule for literal, rule in guarded if literal in lowered and rule.pattern.search(text))
+
+    return find
+
+
 def _per_distinct_text(function: Callable[[str], Any], text: Column, result_type: pa.DataType) -> Column:
     """Apply a Python function to a text column, once per distinct value; null gives null."""
 
@@ -96,9 +120,10 @@ def compile_alias_rules(aliases: DataFrame) -> list[AliasRule]:
 
 def best_alias(text: Column, rules: Sequence[AliasRule]) -> Column:
     """The ``line_no``, ``unit_id`` and ``unit_name`` of the first rule found in the text, or null."""
+    find = rule_finder(rules)
 
     def search(value: str) -> tuple | None:
-        return next(((r.line_no, r.unit_id, r.unit_name) for r in rules if r.pattern.search(value)), None)
+        return next(((rule.line_no, rule.unit_id, rule.unit_name) for rule in find(value)), None)
 
     match = pa.struct([("line_no", pa.int64()), ("unit_id", pa.string()), ("unit_name", pa.string())])
     return _per_distinct_text(search, non_empty(text), match)
@@ -106,9 +131,10 @@ def best_alias(text: Column, rules: Sequence[AliasRule]) -> Column:
 
 def all_aliases(text: Column, rules: Sequence[AliasRule]) -> Column:
     """The line numbers of all rules found in the text, best first; null for an empty text."""
+    find = rule_finder(rules)
 
     def search(value: str) -> list[int]:
-        return [rule.line_no for rule in rules if rule.pattern.search(value)]
+        return [rule.line_no for rule in find(value)]
 
     return _per_distinct_text(search, non_empty(text), pa.list_(pa.int64()))
 

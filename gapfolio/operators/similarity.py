@@ -21,11 +21,11 @@ from gapfolio.sources.storage import materialize, materialize_counted
 TOP_PEERS = 10
 TOP_NEIGHBOURS = 5
 UNIT_BLOCK = 1024
-AUTHOR_BLOCK = 1024
-AUTHOR_ORDERINGS = 12
+AUTHOR_BLOCK = 512
+AUTHOR_ORDERINGS = 10
 
 _NEIGHBOURS = "id STRING, other STRING, similarity DOUBLE, shared BIGINT"
-_MIN_HASHES = 4
+_MIN_HASHES = 6
 _COLUMNS_PER_PRODUCT = 4096
 
 
@@ -81,10 +81,8 @@ def similar_authors(
         .groupBy(F.col("author_id").alias("id"))
         .agg(F.collect_set(F.xxhash64("concept_id")).alias("concepts"))
     )
-    min_hashes = F.transform(
-        F.sequence(F.lit(1), F.lit(_MIN_HASHES)),
-        lambda draw: F.array_min(F.transform("concepts", lambda concept: F.xxhash64("ordering", draw, concept))),
-    )
+    hashes = F.transform("concepts", lambda concept: F.xxhash64("ordering", concept))
+    min_hashes = F.slice(F.sort_array(hashes), 1, _MIN_HASHES)
     copies = profiles.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
     order = ["ordering", "min_hashes", F.xxhash64("ordering", "id"), "id"]
     dealt = number_rows(copies.withColumn("min_hashes", min_hashes), order, "number").select(

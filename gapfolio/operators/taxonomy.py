@@ -1,19 +1,20 @@
 """Concept labels and the curated taxonomy: its seed, its keywords and its hierarchy."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapfolio.functions.text import non_empty, strip, words
 from gapfolio.operators.documents import newest_records
-from gapfolio.operators.relational import known
+from gapfolio.operators.panel import with_unit_and_period
+from gapfolio.operators.relational import greatest_text, known
 from gapfolio.settings import DEFAULTS, Settings
-from gapfolio.sources.storage import materialize_counted
+from gapfolio.sources.storage import materialize_counted, materialize_observed
 
 # The taxonomy's list columns and the separator that each has in the flat seed.
 LIST_SEPARATORS = {"parents": ",", "synonyms": "|", "include_keywords": "|", "exclude_keywords": "|"}
 
 # A keyword is joined to text on the longest of these leading parts that it has.
-_ANCHOR_LENGTHS = (1, 3, 6)
+_ANCHOR_LENGTHS = (6, 3, 1)
 
 
 def flatten_taxonomy(nodes: DataFrame) -> DataFrame:
@@ -37,10 +38,7 @@ def faulty_ids(taxonomy: DataFrame) -> DataFrame:
 
 def concepts_dim(facts: DataFrame) -> DataFrame:
     """Each concept of the facts with its greatest non-empty name as ``harvested_label``."""
-    # Spark sorts its input to take the greatest text. The repartition keeps it from merging the
-    # two steps, so the facts are only hashed and just their few distinct names are sorted.
-    names = facts.select("concept_id", "concept_name").distinct().repartition("concept_id")
-    return names.groupBy("concept_id").agg(F.max(non_empty("concept_name")).alias("harvested_label"))
+    return greatest_text(facts, ["concept_id"], non_empty("concept_name"), "harvested_label")
 
 
 def concept_labels(facts: DataFrame, taxonomy: DataFrame) -> DataFrame:
@@ -89,21 +87,16 @@ def tag_texts(texts: DataFrame, key: str, text: str, nodes: DataFrame) -> DataFr
     Every word of the text starts a phrase as long as the longest keyword. Phrases meet keywords in
     an equi-join on their first characters, so no text is ever tried against all keywords.
     """
-    needles = keywords(nodes)
-    longest = needles.agg(F.max("word_count")).scalar()
-
-    def phrase_at(_word: Column, place: Column) -> Column:
-        return F.concat(F.array_join(F.slice("words", place + 1, F.col("longest")), " "), F.lit(" "))
-
-    def anchors(column: str) -> list[Column]:
-        return [F.when(F.length(column) >= length, F.substring(column, 1, length)) for length in _ANCHOR_LENGTHS]
-
+    needles, (longest,) = materialize_observed(keywords(nodes), F.max("word_count"))
+    phrase = F.concat(F.array_join(F.slice("words", F.col("place") + 1, longest or 1), " "), F.lit(" "))
     phrases = (
-        texts.select(key, words(text).alias("words"), longest.alias("longest"))
-        .select(key, F.explode(F.array_distinct(F.transform("words", phrase_at))).alias("phrase"))
-        .select(key, "phrase", F.explode(F.array(*anchors("phrase"))).alias("anchor"))
+        texts.select(key, words(text).alias("words"))
+        .select("*", F.posexplode_outer("words").alias("place", "word"))
+        .select(key, phrase.alias("phrase"))
+        .withColumn("anchor", F.explode(F.array(*[F.substring("phrase", 1, n) for n in _ANCHOR_LENGTHS])))
     )
-    anchored = needles.withColumn("anchor", F.coalesce(*reversed(anchors("needle"))))
+    anchor = F.coalesce(*[F.when(F.length("needle") >= n, F.substring("needle", 1, n)) for n in _ANCHOR_LENGTHS])
+    anchored = needles.withColumn("anchor", anchor)
     matches = phrases.join(anchored, "anchor").where(F.col("phrase").startswith(F.col("needle")))
     return (
         matches.select(key, "node_id", "keyword", "excludes")
@@ -141,12 +134,10 @@ def ancestry(nodes: DataFrame) -> DataFrame:
 
 def taxonomy_rollup(facts: DataFrame, nodes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each unit's yearly works and authors under every node, once however many paths lead there."""
-    rows = facts.select(
-        F.col(settings.unit_column).alias("unit_id"), F.col("year").alias("period"), "concept_id", "work_id", "author_id"
-    )
     direct_work = F.when(F.col("concept_id") == F.col("node_id"), F.col("work_id"))
     return (
-        rows.where(known("unit_id", "period", "work_id"))
+        with_unit_and_period(facts, settings)
+        .where(known("unit_id", "period", "work_id"))
         .join(ancestry(nodes), "concept_id")
         .groupBy("unit_id", "node_id", "period")
         .agg(

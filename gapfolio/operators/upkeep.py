@@ -6,13 +6,16 @@ A harvest always gives an authorship's whole concept list, so the newest one rep
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapfolio.operators.panel import CELL, topic_rows, unit_cells
+from gapfolio.functions.measures import comparable
+from gapfolio.operators.panel import CELL, PAIR, topic_rows, unit_cells
 from gapfolio.operators.relational import known, look_up, or_zero, with_keys
 from gapfolio.settings import DEFAULTS, Settings
 from gapfolio.sources.storage import materialize
 
 AUTHORSHIP = ("work_id", "author_id")
 
+_VERDICT = "STRUCT<verdict: STRING, holds: BOOLEAN, figure: DOUBLE>"
+
 
 def newest_harvests(facts: DataFrame) -> DataFrame:
     """The distinct rows of each authorship's newest harvest; rows without a work are left out.
@@ -21,8 +24,8 @@ def newest_harvests(facts: DataFrame) -> DataFrame:
     shuffled only to drop their copies.
     """
     rows = facts.where(known("work_id"))
-    harvests = rows.groupBy(*AUTHORSHIP).agg(F.min("harvested_at").alias("oldest"), F.max("harvested_at").alias("newest"))
-    repeated = materialize(harvests.where(F.col("oldest") < F.col("newest")))
+    span = F.min("harvested_at").alias("oldest"), F.max("harvested_at").alias("newest")
+    repeated = materialize(rows.groupBy(*AUTHORSHIP).agg(*span).where(F.col("oldest") < F.col("newest")))
     is_newest = F.col("harvested_at") == F.coalesce("newest", "harvested_at")
     return rows.join(repeated, list(AUTHORSHIP), "left").where(is_newest).select(*facts.columns).distinct()
 
@@ -43,8 +46,8 @@ def classify_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return look_up(incoming, stored_at, AUTHORSHIP, "left").select(*incoming.columns, action.alias("action"))
 
 
-def recount_touched_cells(facts: DataFrame, updates: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The counts, after the merge, of just the cells that gain or lose a row by it; 0 if none is left."""
+def _contest(facts: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The rows of both tables with a ``version``, and the ``winner`` of each authorship that a merge changes."""
     pooled = (
         facts.withColumn("is_update", F.lit(0))
         .unionByName(updates.withColumn("is_update", F.lit(1)))
@@ -58,13 +61,19 @@ def recount_touched_cells(facts: DataFrame, updates: DataFrame, settings: Settin
         .where((F.col("updated") == 1) | (F.col("oldest") < F.col("winner")))
         .select(*AUTHORSHIP, "winner")
     )
+    return pooled, contested
+
+
+def _winners(pooled: DataFrame, contested: DataFrame) -> DataFrame:
+    return pooled.join(contested, list(AUTHORSHIP), "left").where(F.col("version") == F.coalesce("winner", "version"))
+
+
+def recount_touched_cells(facts: DataFrame, updates: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The counts, after the merge, of just the cells that gain or lose a row by it; 0 if none is left."""
+    pooled, contested = _contest(facts, updates)
     rows = topic_rows(pooled, settings, having=CELL)
     touched = materialize(rows.join(contested, list(AUTHORSHIP), "left_semi").select(*CELL).distinct())
-    surviving = (
-        rows.join(touched, list(CELL), "left_semi")
-        .join(contested, list(AUTHORSHIP), "left")
-        .where(F.col("winner").isNull() | (F.col("version") == F.col("winner")))
-    )
+    surviving = _winners(rows.join(touched, list(CELL), "left_semi"), contested)
     return touched.join(unit_cells(surviving, settings), list(CELL), "left").fillna(0, ["works", "authors_touching"])
 
 
@@ -81,3 +90,30 @@ def cell_changes(stored_cells: DataFrame, recounted: DataFrame) -> DataFrame:
     differs = (F.col("works_before") != F.col("works_after")) | (F.col("authors_before") != F.col("authors_after"))
     change = F.when(F.col("works_before") == 0, "insert").when(F.col("works_after") == 0, "delete").otherwise("update")
     return counts.where(differs).select(*CELL, change.alias("change_type"), *counts.drop(*CELL).columns)
+
+
+def merged_facts(facts: DataFrame, updates: DataFrame) -> DataFrame:
+    """The rows that merging ``updates`` into ``facts`` leaves, without storing them or dropping copies."""
+    pooled, contested = _contest(facts, updates)
+    return _winners(pooled, contested).select(*facts.columns)
+
+
+def verdict_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """From two scorecards with gap scores: every verdict on a unit and concept that was ``gained`` or lost.
+
+    The verdicts are being ``specialised``, having ``critical_mass`` and having a ``gap``. The figure
+    behind the verdict is given for both states, null where the pair is absent or unrated.
+    """
+
+    def verdicts(scores: DataFrame, state: str) -> DataFrame:
+        figures = {
+            "specialised": (comparable("lq") >= 1, F.col("lq")),
+            "critical_mass": (F.col("has_critical_mass"), F.col("active_hits").cast("double")),
+            "gap": (comparable("gap_score") > 0, F.col("gap_score")),
+        }
+        rows = [F.struct(F.lit(name), holds, figure).cast(_VERDICT) for name, (holds, figure) in figures.items()]
+        return scores.select(*PAIR, F.inline(F.array(*rows)).alias("verdict", f"holds_{state}", f"figure_{state}"))
+
+    held, holds = F.col("holds_before").eqNullSafe(True), F.col("holds_after").eqNullSafe(True)
+    both = verdicts(before, "before").join(verdicts(after, "after"), [*PAIR, "verdict"], "full")
+    return both.where(held != holds).select(*PAIR, "verdict", holds.alias("gained"), "figure_before", "figure_after")

@@ -94,6 +94,11 @@ def concept_leaders(spark: SparkSession, data_dir: str, settings: Settings = EDI
     return output.concept_leaders(read_table(spark, data_dir, "work_facts"), settings=settings)
 
 
+def unit_citation_impact(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How well each institution's yearly output is cited for its fields, which counts of works cannot show."""
+    return output.citation_impact(read_table(spark, data_dir, "work_docs"))
+
+
 def taxonomy_rollup(spark: SparkSession, data_dir: str, settings: Settings = EDITION) -> DataFrame:
     """Each unit's yearly output under every taxonomy node, a work counting once per node."""
     return taxonomy.taxonomy_rollup(*read_tables(spark, data_dir, "work_facts", "taxonomy_nodes"), settings)

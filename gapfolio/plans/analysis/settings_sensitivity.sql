@@ -6,6 +6,7 @@ WITH pairs AS (
 SELECT unit_id, threshold, lookback, count(*) AS concepts, count(*) FILTER (active_hits >= threshold) AS staffed,
        count(*) FILTER (series[lookback] > 0) AS measurable,
        count(*) FILTER (series[lookback] > 0 AND series[1] > series[lookback]) AS growing,
-       count(*) FILTER (series[lookback] > 0 AND series[1] > series[lookback] AND active_hits >= threshold) AS staffed_growing
+       count(*) FILTER (series[lookback] > 0 AND series[1] > series[lookback]
+             AND active_hits >= threshold) AS staffed_growing
 FROM (SELECT *, unnest([2, 4, 6, 8]) AS lookback FROM (SELECT *, unnest([2, 4, 6, 8]) AS threshold FROM pairs))
 GROUP BY ALL

@@ -8,5 +8,6 @@ WITH shares AS (
     GROUP BY ALL HAVING count(earlier) > 0
 )
 SELECT unit_id, period, count(*) AS concepts, sum(share_unit * share_unit) AS concentration,
-       0 - sum(share_unit * ln(share_unit)) AS entropy, first(concept_id ORDER BY works DESC, concept_id) AS top_concept_id, shift
+       0 - sum(share_unit * ln(share_unit)) AS entropy,
+       first(concept_id ORDER BY works DESC, concept_id) AS top_concept_id, shift
 FROM shares LEFT JOIN shifts USING (unit_id, period) GROUP BY ALL

@@ -7,7 +7,8 @@ WITH keywords AS (
            CASE WHEN ends_with(trim(keyword, (FROM white_space)), '*') THEN '' ELSE ' ' END AS ending
     FROM keywords WHERE node_id IS NOT NULL AND phrase <> ''
 ), titles AS (
-    SELECT id AS work_id, ' ' || array_to_string(regexp_extract_all(lower(title), '[\p{L}\p{Nd}]+'), ' ') || ' ' AS spaced
+    SELECT id AS work_id,
+           ' ' || array_to_string(regexp_extract_all(lower(title), '[\p{L}\p{Nd}]+'), ' ') || ' ' AS spaced
     FROM current_records
 )
 SELECT work_id, node_id, count(*)::INT AS keyword_hits

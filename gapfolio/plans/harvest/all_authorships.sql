@@ -6,7 +6,8 @@ WITH entries AS (
     SELECT record_id, place, coalesce(nullif(institution.ror, ''), nullif(institution.id, '')) AS candidate_id,
            coalesce(nullif(institution.display_name, ''), candidate_id) AS candidate_name
     FROM (
-        SELECT record_id, place, unnest(entry.institutions) AS institution, generate_subscripts(entry.institutions, 1) AS n
+        SELECT record_id, place, unnest(entry.institutions) AS institution,
+               generate_subscripts(entry.institutions, 1) AS n
         FROM entries
     )
     WHERE institution IS NOT NULL

@@ -12,7 +12,8 @@ WITH missing AS (
 )
 SELECT author_id,
        CASE WHEN requests = 0 THEN 'unstarted' WHEN resume_cursor IS NULL THEN 'complete'
-            WHEN EXISTS (FROM result_pages p WHERE p.author_id = a.author_id AND page_cursor = resume_cursor) THEN 'failed'
+            WHEN EXISTS (FROM result_pages p
+                  WHERE p.author_id = a.author_id AND page_cursor = resume_cursor) THEN 'failed'
             ELSE 'interrupted' END AS state,
        resume_cursor, requests, accepted AS accepted_pages
 FROM authors a

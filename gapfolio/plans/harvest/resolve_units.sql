@@ -4,8 +4,10 @@ SELECT record_id, a.author_id,
             WHEN candidate_id IS NOT NULL THEN 'institution' ELSE 'author' END AS resolved_by,
        coalesce(CASE resolved_by WHEN 'override' THEN o.unit_id WHEN 'alias' THEN coalesce(r.unit_id, candidate_id)
                                  WHEN 'institution' THEN candidate_id END, 'author:' || a.author_id) AS unit_id_auto,
-       coalesce(CASE resolved_by WHEN 'override' THEN o.unit_name WHEN 'alias' THEN coalesce(r.unit_name, candidate_name)
-                                 WHEN 'institution' THEN candidate_name END, 'Author ' || a.author_id) AS unit_name_auto,
+       coalesce(CASE resolved_by WHEN 'override' THEN o.unit_name
+             WHEN 'alias' THEN coalesce(r.unit_name, candidate_name)
+                                 WHEN 'institution' THEN candidate_name END,
+                                 'Author ' || a.author_id) AS unit_name_auto,
        CASE WHEN resolved_by <> 'override' THEN candidate_id END AS institution_ror,
        raw_affiliation_string AS raw_affiliation
 FROM roster_authorships a

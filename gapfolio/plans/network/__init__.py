@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gapfolio.operators import communities, cooccurrence, metrics, network, panel, similarity
+from gapfolio.operators import communities, cooccurrence, metrics, network, similarity
 from gapfolio.plans.edition import EDITION, HOME_UNIT, RECENT_YEARS
 from gapfolio.settings import Settings, Years
 from gapfolio.sources.tables import read_table, read_tables
@@ -46,8 +46,7 @@ def unit_collaboration(spark: SparkSession, data_dir: str) -> DataFrame:
 def gap_partners(spark: SparkSession, data_dir: str, settings: Settings = EDITION) -> DataFrame:
     """For each positive gap, up to three collaborating units that have critical mass in the concept."""
     facts, baseline = read_tables(spark, data_dir, "work_facts", "concept_baseline")
-    scores = metrics.scorecard(panel.build_panel(facts, baseline, settings), settings)
-    return cooccurrence.gap_partners(facts, metrics.score_gaps(scores, baseline, settings), settings=settings)
+    return cooccurrence.gap_partners(facts, metrics.gap_scorecard(facts, baseline, settings), settings=settings)
 
 
 def concept_cooccurrence(spark: SparkSession, data_dir: str, settings: Settings = EDITION) -> DataFrame:

@@ -6,7 +6,10 @@ WITH units AS (
     FROM units a JOIN units b USING (work_id) WHERE a.institution_ror <> b.institution_ror GROUP BY ALL
 )
 SELECT g.unit_id, g.concept_id, partner_id,
-       row_number() OVER (PARTITION BY g.unit_id, g.concept_id ORDER BY joint_works DESC, active_hits DESC, partner_id)::INT AS partner_rank,
+       row_number() OVER (
+           PARTITION BY g.unit_id, g.concept_id ORDER BY joint_works DESC, active_hits DESC, partner_id
+       )::INT AS partner_rank,
        joint_works, active_hits AS partner_hits, gap_score
-FROM gaps_portfolio g JOIN ties USING (unit_id) JOIN critical_mass m ON m.unit_id = partner_id AND m.concept_id = g.concept_id
+FROM gaps_portfolio g JOIN ties USING (unit_id)
+JOIN critical_mass m ON m.unit_id = partner_id AND m.concept_id = g.concept_id
 WHERE round(gap_score, 9) > 0 AND has_critical_mass QUALIFY partner_rank <= 3

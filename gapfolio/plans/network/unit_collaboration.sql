@@ -1,7 +1,8 @@
 -- uses: current_records
 WITH units AS (
     SELECT DISTINCT id, coalesce(nullif(institution.ror, ''), nullif(institution.id, '')) AS unit_id
-    FROM (SELECT id, unnest(entry.institutions) AS institution FROM (SELECT id, unnest(authorships) AS entry FROM current_records))
+    FROM (SELECT id, unnest(entry.institutions) AS institution
+          FROM (SELECT id, unnest(authorships) AS entry FROM current_records))
     WHERE unit_id IS NOT NULL
 ), sized AS (
     SELECT *, count(*) OVER (PARTITION BY id) AS size FROM units

@@ -86,16 +86,14 @@ def gaps_portfolio(spark: SparkSession, data_dir: str, settings: Settings = EDIT
 def gaps_by_resolved_unit(spark: SparkSession, data_dir: str, settings: Settings = EDITION) -> DataFrame:
     """Gap scores for units as aliases and overrides resolve them, each concept counting once in the baseline."""
     settings = replace(settings, unit_column="unit_id_auto", denominator="concepts")
-    baseline = read_table(spark, data_dir, "concept_baseline")
-    gaps = metrics.score_gaps(unit_scorecard(spark, data_dir, settings), baseline, settings)
+    gaps = metrics.gap_scorecard(*read_tables(spark, data_dir, "work_facts", "concept_baseline"), settings)
     return gaps.select(*PAIR, "latest_period", "works_latest", "lq", "global_growth", "gap_score")
 
 
 def top_gaps_per_unit(spark: SparkSession, data_dir: str, settings: Settings = EDITION) -> DataFrame:
     """Every unit's fifty highest gap scores, with labels and headcounts."""
-    baseline = read_table(spark, data_dir, "concept_baseline")
-    top = dashboard.top_gaps_per_unit(metrics.score_gaps(unit_scorecard(spark, data_dir, settings), baseline, settings))
-    return taxonomy.label_concepts(top, concept_labels(spark, data_dir)).select(
+    gaps = metrics.gap_scorecard(*read_tables(spark, data_dir, "work_facts", "concept_baseline"), settings)
+    return taxonomy.label_concepts(dashboard.top_gaps_per_unit(gaps), concept_labels(spark, data_dir)).select(
         *PAIR, "gap_rank", "concept_label", "lq", F.col("active_hits").alias("headcount"), "global_growth", "gap_score"
     )
 

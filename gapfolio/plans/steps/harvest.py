@@ -79,8 +79,9 @@ def own_authorship(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def best_institution(spark: SparkSession, data_dir: str) -> DataFrame:
     """The institution that is picked from each of those authorships."""
-    picked = units.with_affiliation(_roster_authorships(spark, data_dir)).select("record_id", "author_id", "candidate.*")
-    return picked.withColumnsRenamed({"id": "candidate_id", "name": "candidate_name"})
+    picked = units.with_affiliation(_roster_authorships(spark, data_dir))
+    candidate = F.col("candidate.id").alias("candidate_id"), F.col("candidate.name").alias("candidate_name")
+    return picked.select("record_id", "author_id", *candidate)
 
 
 def affiliation_text(spark: SparkSession, data_dir: str) -> DataFrame:

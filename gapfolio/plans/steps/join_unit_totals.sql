@@ -1,2 +1,3 @@
 -- uses: cells, unit_totals
-SELECT unit_id, period, concept_id, works, authors_touching, works_all FROM cells JOIN unit_totals USING (unit_id, period)
+SELECT unit_id, period, concept_id, works, authors_touching, works_all
+FROM cells JOIN unit_totals USING (unit_id, period)

@@ -78,7 +78,8 @@ def pair_latest_prior(spark: SparkSession, data_dir: str, settings: Settings = E
 
 def compound_growth(spark: SparkSession, data_dir: str, settings: Settings = EDITION) -> DataFrame:
     """The growth of each unit's total output, against which its growth in one concept can be read."""
-    ends = metrics.pair_latest_prior(unit_totals(spark, data_dir, settings), ["unit_id"], "works_all", settings.lookback)
+    totals = unit_totals(spark, data_dir, settings)
+    ends = metrics.pair_latest_prior(totals, ["unit_id"], "works_all", settings.lookback)
     return ends.withColumn("growth_rate", measures.compound_growth("works_latest", "works_prior", settings.lookback))
 
 

@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gapfolio.jobs import upkeep
+from gapfolio.operators.metrics import gap_scorecard
+from gapfolio.operators.upkeep import merged_facts, verdict_changes
 from gapfolio.plans.edition import EDITION
 from gapfolio.settings import Settings
 from gapfolio.sources import files, schemas
@@ -33,6 +35,13 @@ def incremental_cell_refresh(
     return upkeep.refresh_cells(facts, updates, output_dir or scratch_dir(spark, "cell-store"), settings)
 
 
+def pending_verdict_changes(spark: SparkSession, data_dir: str, settings: Settings = EDITION) -> DataFrame:
+    """Which gaps, specialisations and critical masses the later harvests would add or take away once merged."""
+    facts, updates, baseline = read_tables(spark, data_dir, "work_facts", "fact_updates", "concept_baseline")
+    before, after = (gap_scorecard(rows, baseline, settings) for rows in (facts, merged_facts(facts, updates)))
+    return verdict_changes(before, after)
+
+
 def reassign_units(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the facts with today's overrides and alias rules applied, and return what moved."""
     inputs = read_tables(spark, data_dir, "work_facts", "unit_aliases", "author_overrides")

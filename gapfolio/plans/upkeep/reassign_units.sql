@@ -1,7 +1,8 @@
 -- uses: white_space, ranked_alias_rules, dedupe_overrides
 WITH best_rules AS (
     SELECT raw_affiliation, line_no, unit_id
-    FROM (SELECT DISTINCT raw_affiliation, nullif(trim(raw_affiliation, (FROM white_space)), '') AS stripped FROM work_facts)
+    FROM (SELECT DISTINCT raw_affiliation, nullif(trim(raw_affiliation, (FROM white_space)), '') AS stripped
+          FROM work_facts)
     JOIN (SELECT * FROM ranked_alias_rules WHERE usable) ON regexp_matches(stripped, CASE WHEN usable THEN pattern END)
     QUALIFY rule_rank = min(rule_rank) OVER (PARTITION BY raw_affiliation)
 ), reassigned AS (

@@ -54,12 +54,13 @@ def scratch_dir(spark: SparkSession, purpose: str) -> str:
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a scratch table and return a scan of that table.
 
-    This cuts the lineage, survives lost executors and tells the planner the true size of the
+    This cuts the lineage, survives lost executors and tells the planner the size of the
     result, on which it bases its choice of joins. The table goes when the application ends.
     """
     spark = df.sparkSession
     path = scratch_dir(spark, "step")
-    df.write.parquet(path)
+    # Dictionaries would shrink repeated IDs so much that millions of rows looked fit to broadcast.
+    df.write.option("parquet.enable.dictionary", False).parquet(path)
     file_system, location = _locate(spark, path)
     file_system.deleteOnExit(location)
     return spark.read.schema(df.schema).parquet(path)

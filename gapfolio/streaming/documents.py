@@ -15,7 +15,6 @@ from gapfolio.settings import DEFAULTS
 from gapfolio.sources import files, schemas
 from gapfolio.sources.files import Curation
 from gapfolio.sources.keyed_table import KeyedTable
-from gapfolio.sources.storage import materialize
 from gapfolio.streaming.runner import StreamJob, for_each_batch
 
 WITHOUT_ID = "without_id"
@@ -33,7 +32,7 @@ def harvest_facts(docs: DataFrame, curation: Curation, output_dir: str, start: d
     The roster and the rules are validated and fixed now; edits take effect at the next start.
     """
     validate_roster(curation.roster)
-    people = materialize(harvest_list(curation.roster, curation.overrides))
+    people = harvest_list(curation.roster, curation.overrides)
     facts = work_concept_rows(docs, people, compile_alias_rules(curation.aliases), start, carry=["record_id"])
     path = f"{output_dir}/facts"
     return StreamJob(

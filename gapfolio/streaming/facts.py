@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapfolio.functions.dates import utc_year
-from gapfolio.operators.panel import CELL, PAIR, topic_rows, unit_share
+from gapfolio.operators.panel import CELL, PAIR, topic_rows, unit_share, with_unit_and_period
 from gapfolio.operators.relational import known, or_zero, top_per_key, union_all, with_keys, without_keys
 from gapfolio.settings import DEFAULTS, Settings
 from gapfolio.sources import schemas
@@ -104,8 +104,7 @@ def late_works(updates: DataFrame, published: DataFrame, output_dir: str, settin
     """
 
     def placed(facts: DataFrame) -> DataFrame:
-        names = {"unit_id": F.col(settings.unit_column), "period": F.col("year")}
-        return facts.withColumns(names).where(known(*_UNIT_YEAR, "work_id"))
+        return with_unit_and_period(facts, settings).where(known(*_UNIT_YEAR, "work_id"))
 
     table = KeyedTable(updates.sparkSession, f"{output_dir}/restatements", RESTATEMENTS, _UNIT_YEAR)
     known_works = materialize(placed(published).select(*_UNIT_YEAR, "work_id").distinct())

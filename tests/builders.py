@@ -14,7 +14,8 @@ from gapfolio.sources.tables import TABLE_SCHEMAS
 def arrow_table(table_or_ddl: str, rows: list[dict | tuple]) -> pa.Table:
     """Rows with the schema of an input table or of a DDL text; fields left out are null."""
     schema = to_arrow_schema(StructType.fromDDL(TABLE_SCHEMAS.get(table_or_ddl, table_or_ddl)))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    records = [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows]
+    return pa.Table.from_pylist(records, schema)
 
 
 def frame(spark: SparkSession, table_or_ddl: str, rows: list[dict | tuple]) -> DataFrame:

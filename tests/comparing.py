@@ -51,5 +51,5 @@ def assert_matches_sql(actual: DataFrame, sql: str, data_dir: str) -> None:
     with connect(data_dir) as connection:
         expected = connection.sql(sql)
         types = [SPARK_TYPES.get(str(type_), str(type_).lower()) for type_ in expected.types]
-        assert actual.dtypes == list(zip(expected.columns, types)), f"{actual.dtypes} against {expected.columns} {types}"
+        assert actual.dtypes == list(zip(expected.columns, types)), f"{actual.dtypes}, not {expected.columns} {types}"
         assert_rows(actual, expected.fetchall())

@@ -1,5 +1,9 @@
 """Unit resolution, the roster, the rules and saved pages, on hand-worked cases."""
 
+import contextlib
+import random
+import re
+
 import pytest
 
 from gapfolio import InputError
@@ -72,6 +76,21 @@ def test_patterns_follow_pythons_dialect_and_unicode_rules(spark):
     assert [row[0] for row in texts.select(found).collect()] == [[1], [2], [3], [], None, None]
 
 
+def test_the_literal_shortcut_never_changes_what_matches():
+    chance = random.Random(1)
+    parts = [*"aiIsSkK é.^$|", "İ", "\N{KELVIN SIGN}", r"\b", r"\w", r"\S", r"\.", r"\x61", "[as]", "(ik)"]
+    candidates = []
+    for line_no in range(2000):
+        body = "".join(chance.choice(parts) + chance.choice(["", "", "", *"*?+", "*?", "{0}"]) for _ in range(4))
+        with contextlib.suppress(re.error):
+            candidates.append(rules.AliasRule(line_no, re.compile(chance.choice(["", "(?i)"]) + body), None, None))
+    find = rules.rule_finder(candidates)
+    for _ in range(300):
+        text = "".join(chance.choices("aAiIsSkK éİıſ\N{KELVIN SIGN}.", k=8))
+        assert list(find(text)) == [rule for rule in candidates if rule.pattern.search(text)]
+    assert rules.required_literal(r"(?i)\bOptics?\w*.*\bNorth Hill") == "north hill"
+
+
 def test_invalid_patterns_are_reported_and_ranked_but_never_used(spark, caplog):
     ranked = rules.rank_alias_rules(frame(spark, "unit_aliases", ALIASES))
     assert_rows(

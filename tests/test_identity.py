@@ -20,14 +20,14 @@ def test_planted_blends_and_splits(spark):
         ([signed("parent", "Di Lund", "east"), None, signed("child", "Di Lund", "east")], "tides"),
     ]
     docs = [doc(n, f"w{n}", byline, [concept(topic)]) for n, (byline, topic) in enumerate(bylines)]
+    docs += [doc(99, "bare", None, None)]
     # The ORCIDs are made up for the test.
     orcids = [("blend", "9-1"), ("shared", "9-2"), ("shared", "9-3"), ("mover", "x/9-4"), ("alias", " 9-4")]
     orcids += [("parent", "nan"), ("child", "nan")]
     roster = [{"line_no": n, "author_id": author, "orcid": orcid} for n, (author, orcid) in enumerate(orcids)]
 
-    audit = author_profile_audit(frame(spark, "work_docs", [*docs, doc(99, "bare", None, None)]), frame(spark, "roster", roster))
     assert_rows(
-        audit,
+        author_profile_audit(frame(spark, "work_docs", docs), frame(spark, "roster", roster)),
         [
             ("blend", "blended", "unrelated_works", 2, None, 4, True),
             ("shared", "blended", "several_orcids", 2, None, 0, True),

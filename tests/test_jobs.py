@@ -49,7 +49,8 @@ def run(spark, capsys):
 
 
 def harvest_options(inputs):
-    return f"--documents {inputs}/documents --roster {inputs}/roster.csv --rename StaffID author_id --output {inputs}/out"
+    roster = f"--roster {inputs}/roster.csv --rename StaffID author_id"
+    return f"--documents {inputs}/documents {roster} --output {inputs}/out"
 
 
 def exported(folder: Path) -> list[dict]:

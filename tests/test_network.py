@@ -109,7 +109,8 @@ def test_communities_are_connected_and_at_least_as_modular_as_institutions(spark
 
 
 def test_pairs_of_a_sliced_work_are_counted_once(spark):
-    members = {"large": [f"m{n:02}" for n in range(23)], "copy": ["m01", "m02"], "again": ["m01", "m02"], "one": ["m01"]}
+    everyone = [f"m{n:02}" for n in range(23)]
+    members = {"large": everyone, "copy": ["m01", "m02"], "again": ["m01", "m02"], "one": ["m01"]}
     memberships = [(work, member) for work, names in members.items() for member in names]
     expected = {pair: (1, 1 / 22) for pair in combinations(members["large"], 2)} | {("m01", "m02"): (3, 2 + 1 / 22)}
     pairs = shared_works(frame(spark, "work_id STRING, member STRING", memberships), slice_members=4)

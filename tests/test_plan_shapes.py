@@ -48,7 +48,8 @@ def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark,
     session.conf.set("spark.sql.autoBroadcastJoinThreshold", -1)
     session.conf.set("spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes", "20k")
     session.conf.set("spark.sql.adaptive.advisoryPartitionSizeInBytes", "20k")
-    rows = session.range(0, 60_000, 1, 8).selectExpr("if(id % 5 > 0, 'hot', string(id)) AS author_id", "md5(string(id))")
+    ids = session.range(0, 60_000, 1, 8)
+    rows = ids.selectExpr("if(id % 5 > 0, 'hot', string(id)) AS author_id", "md5(string(id))")
     if join == "total":
         joined = with_total(rows, ["author_id"], F.lit(1), "rows")
     else:

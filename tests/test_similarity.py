@@ -51,13 +51,15 @@ def test_near_spellings_of_short_long_and_templated_texts(spark):
     def misspelt(text):
         for _ in range(chance.randint(0, 3)):
             place = chance.randint(0, len(text))
-            text = text[:place] + chance.choice(["", "a", "é", "\N{DESERET SMALL LETTER BEE}"]) + text[place + chance.randint(0, 1) :]
+            inserted = chance.choice(["", "a", "é", "\N{DESERET SMALL LETTER BEE}"])
+            text = text[:place] + inserted + text[place + chance.randint(0, 1) :]
         return text
 
     bases = ["ab", "école", "lab of north hill", "lab of north hills x", "department of optics université du nord"]
     texts = {misspelt(base) for base in bases for _ in range(50)} - {""}
     texts |= {f"hall of physics {chance.randrange(10**5)}" for _ in range(400)}
-    rows = [(node, "u1", text) for node, text in enumerate(sorted(texts))] + [(-1, "u2", bases[0]), (-2, "u2", bases[-1])]
+    rows = [(node, "u1", text) for node, text in enumerate(sorted(texts))]
+    rows += [(-1, "u2", bases[0]), (-2, "u2", bases[-1])]
     assert_rows(
         near_spellings(frame(spark, "node BIGINT, scope STRING, text STRING", rows)),
         [(a[0], b[0]) for a, b in combinations(rows, 2) if a[1] == b[1] and brute_force.within_edits(a[2], b[2], 2)],

@@ -102,7 +102,8 @@ def test_keyed_table_upserts_deletes_and_compacts(spark, tmp_path):
 def test_keyed_table_ignores_unfinished_writes_and_repeated_versions(spark, tmp_path):
     table = KeyedTable(spark, str(tmp_path), PAIRS, ("key",))
     table.upsert(0, frame(spark, PAIRS, [("a", 1)]))
-    unfinished = frame(spark, PAIRS, [("half", 2)]).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
+    half = frame(spark, PAIRS, [("half", 2)])
+    unfinished = half.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
     unfinished.parquet(str(tmp_path / "000000000001.changes"))
     assert_rows(table.read(), [("a", 1)])
     table.upsert(table.next_version(), frame(spark, PAIRS, [("b", 2)]))

@@ -3,7 +3,9 @@
 import pytest
 
 from gapfolio.jobs import upkeep
+from gapfolio.operators.metrics import gap_scorecard
 from gapfolio.operators.panel import unit_cells
+from gapfolio.plans.upkeep import fact_upsert, pending_verdict_changes
 from gapfolio.sources.keyed_table import KeyedTable
 from gapfolio.sources.tables import read_tables
 from tests.builders import at, fact, frame
@@ -64,3 +66,24 @@ def test_refreshed_cells_equal_a_full_rebuild_and_stay_so(spark, odd_dir, tmp_pa
     assert_rows(upkeep.cell_store(spark, store_dir).read(), rebuilt)
     assert_rows(upkeep.refresh_cells(facts, updates, store_dir), [])
     assert_rows(upkeep.cell_store(spark, store_dir).read(), rebuilt)
+
+
+def test_previewed_verdict_changes_are_those_that_the_merge_brings(spark, odd_dir, tmp_path):
+    def verdicts(facts):
+        found = set()
+        for row in gap_scorecard(facts, baseline).collect():
+            holding = {
+                "specialised": round(row.lq or 0, 9) >= 1,
+                "critical_mass": row.active_hits >= 4,
+                "gap": round(row.gap_score, 9) > 0,
+            }
+            found |= {(row.unit_id, row.concept_id, verdict) for verdict, holds in holding.items() if holds}
+        return found
+
+    stored, baseline = read_tables(spark, odd_dir, "work_facts", "concept_baseline")
+    before, after = verdicts(stored), verdicts(fact_upsert(spark, odd_dir, str(tmp_path)))
+    assert before - after and after - before
+    assert_rows(
+        pending_verdict_changes(spark, odd_dir).drop("figure_before", "figure_after"),
+        [(*verdict, verdict in after) for verdict in before ^ after],
+    )
