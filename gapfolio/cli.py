@@ -15,7 +15,7 @@ from gapfolio.jobs import harvest, refresh, reports, seed, upkeep, warehouse
 from gapfolio.plans.catalog import named_queries
 from gapfolio.session import build_session
 from gapfolio.settings import DEFAULTS, DENOMINATORS, UNIT_COLUMNS, Settings
-from gapfolio.sources import files, schemas
+from gapfolio.sources import curated, files, schemas
 from gapfolio.sources.tables import stream_landing
 from gapfolio.streaming.documents import harvest_facts
 
@@ -64,8 +64,8 @@ def _renames(args: argparse.Namespace) -> dict[str, str]:
     return dict(args.rename or ())
 
 
-def _lists(args: argparse.Namespace) -> files.CurationFiles:
-    return files.CurationFiles(args.roster, args.aliases, args.overrides, _renames(args))
+def _lists(args: argparse.Namespace) -> curated.CurationFiles:
+    return curated.CurationFiles(args.roster, args.aliases, args.overrides, _renames(args))
 
 
 def _refresh(spark: SparkSession, args: argparse.Namespace) -> Counts:
@@ -99,7 +99,7 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> Counts:
 
 def _seed(spark: SparkSession, args: argparse.Namespace) -> Counts:
     """Flatten the curated taxonomy into a CSV seed."""
-    return seed.build_seed(files.load_taxonomy(spark, args.taxonomy), args.output)
+    return seed.build_seed(curated.load_taxonomy(spark, args.taxonomy), args.output)
 
 
 def _models(spark: SparkSession, args: argparse.Namespace) -> Counts:

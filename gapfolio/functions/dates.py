@@ -33,8 +33,10 @@ def written_year(text: Column) -> Column:
 
 def published_since(published_date: Column, year: Column, start: date) -> Column:
     """False only if the work is known to be older than ``start``, by its day or else by its year."""
-    by_day = F.when(year == start.year, written_day(published_date) >= F.lit(start))
-    return F.coalesce(by_day, year >= start.year, F.lit(True))
+    by_year = F.coalesce(year >= start.year, F.lit(True))
+    if (start.month, start.day) == (1, 1):
+        return by_year
+    return F.coalesce(written_day(published_date) >= F.lit(start), by_year)
 
 
 def start_of_previous_year(as_of: date | None) -> Column:

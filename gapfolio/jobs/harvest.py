@@ -11,7 +11,7 @@ from gapfolio.operators.roster import listed_lines, validate_roster
 from gapfolio.operators.rules import compile_alias_rules
 from gapfolio.settings import DEFAULTS
 from gapfolio.sources import files, schemas
-from gapfolio.sources.files import Curation, CurationFiles
+from gapfolio.sources.curated import Curation, CurationFiles
 
 FACTS = "facts"
 BASELINE = "baseline"

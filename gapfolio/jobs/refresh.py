@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from gapfolio.jobs import harvest, reports, seed
 from gapfolio.operators.roster import validate_roster
 from gapfolio.settings import DEFAULTS, Settings
-from gapfolio.sources import files, storage
+from gapfolio.sources import curated, storage
 
 log = logging.getLogger(__name__)
 
@@ -35,8 +35,8 @@ def refresh_portfolio(
     The reports measure against the baseline counted from the harvested facts themselves. Changing
     only the lookback or the threshold reuses the harvest.
     """
-    validate_roster(files.load_roster(spark, curation_files.roster, curation_files.renames))
-    nodes = files.load_taxonomy(spark, taxonomy_path)
+    validate_roster(curated.load_roster(spark, curation_files.roster, curation_files.renames))
+    nodes = curated.load_taxonomy(spark, taxonomy_path)
     export_dir = f"{output_dir}/{EXPORTS}"
 
     def run_harvest() -> dict[str, int]:

@@ -12,7 +12,7 @@ from gapfolio.operators.relational import union_all
 from gapfolio.operators.roster import stage_authors
 from gapfolio.operators.taxonomy import concept_labels
 from gapfolio.settings import DEFAULTS, Settings
-from gapfolio.sources import files, schemas
+from gapfolio.sources import curated, files, schemas
 from gapfolio.sources.storage import materialize
 
 MODELS = (
@@ -48,37 +48,45 @@ def build_warehouse(
 ) -> dict[str, DataFrame]:
     """Replace every model under ``warehouse_dir``, register it as a view and return them by name.
 
-    Each model is built from the stored ones before it, so the input files are parsed only once.
+    Each layer is built from the stored ones before it, so the input files are parsed only once.
     """
     facts = files.read_dataset(spark, inputs.facts, schemas.FACTS, inputs.file_format, inputs.renames)
     baseline = files.read_dataset(spark, inputs.baseline, schemas.BASELINE, inputs.file_format, inputs.renames)
-    roster = files.load_roster(spark, inputs.roster, inputs.renames)
+    roster = curated.load_roster(spark, inputs.roster, inputs.renames)
     seed = read_seed(spark, inputs.taxonomy_seed)
     models = {}
 
-    def model(name: str, rows: DataFrame, *partition_by: str) -> DataFrame:
-        models[name] = files.store(rows, f"{warehouse_dir}/{name}", partition_by)
-        models[name].createOrReplaceTempView(name)
-        return models[name]
-
-    works = model("works", facts, "year")
-    globals_ = model("globals", baseline)
-    model("authors", stage_authors(roster))
-    labels = model("concept_labels", concept_labels(works, model("taxonomy", seed)))
-    cells = panel.placed_cells(model("concept_period_facts", panel.concept_period_facts(works, settings)))
-    yearly = model("unit_concept_panel", panel.unit_concept_period(cells, globals_, settings))
-    scores = materialize(metrics.scorecard(yearly, settings))
-    model("lq_growth", metrics.lq_growth(scores))
-    model("critical_mass", scores.select(*metrics.CRITICAL_MASS_COLUMNS))
-    model("critical_mass_matrix", metrics.critical_mass_matrix(scores))
-    latest = model("unit_concept_latest", metrics.unit_concept_latest(scores, labels))
-    model("gaps_portfolio", metrics.gaps_portfolio(latest, globals_, settings))
-    return models
+    def store(name: str, rows: DataFrame) -> DataFrame:
+        return files.store(rows, f"{warehouse_dir}/{name}", partition_by=["year"] if name == "works" else [])
+
+    def build(**layer: DataFrame) -> None:
+        models.update(files.side_by_side(layer, store))
+
+    build(works=facts, globals=baseline, authors=stage_authors(roster), taxonomy=seed)
+    build(
+        concept_labels=concept_labels(models["works"], models["taxonomy"]),
+        concept_period_facts=panel.concept_period_facts(models["works"], settings),
+    )
+    cells = panel.placed_cells(models["concept_period_facts"])
+    build(unit_concept_panel=panel.unit_concept_period(cells, models["globals"], settings))
+    scores = materialize(metrics.scorecard(models["unit_concept_panel"], settings))
+    latest = metrics.unit_concept_latest(scores, models["concept_labels"])
+    build(
+        lq_growth=metrics.lq_growth(scores),
+        critical_mass=scores.select(*metrics.CRITICAL_MASS_COLUMNS),
+        critical_mass_matrix=metrics.critical_mass_matrix(scores),
+        unit_concept_latest=latest,
+        gaps_portfolio=metrics.gaps_portfolio(latest, models["globals"], settings),
+    )
+    return _register(models)
 
 
 def open_warehouse(spark: SparkSession, warehouse_dir: str) -> dict[str, DataFrame]:
     """Register the models of an earlier build as views in this session, and return them by name."""
-    models = {name: spark.read.parquet(f"{warehouse_dir}/{name}") for name in MODELS}
+    return _register({name: spark.read.parquet(f"{warehouse_dir}/{name}") for name in MODELS})
+
+
+def _register(models: dict[str, DataFrame]) -> dict[str, DataFrame]:
     for name, rows in models.items():
         rows.createOrReplaceTempView(name)
     return models

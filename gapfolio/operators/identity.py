@@ -22,7 +22,9 @@ def roster_id_candidates(roster: DataFrame, docs: DataFrame) -> DataFrame:
     authors = docs.select(F.col("id").alias("work_id"), F.explode("authorships.author").alias("author"))
     namesakes = (
         authors.where(F.col("author.id") != "")
-        .groupBy(name_key("author.display_name").alias("name_key"), F.col("author.id").alias("candidate_id"))
+        .withColumn("name_key", name_key("author.display_name"))
+        .join(wanted, "name_key", "left_semi")
+        .groupBy("name_key", F.col("author.id").alias("candidate_id"))
         .agg(F.count_distinct("work_id").alias("works"))
     )
     listed = roster.select(strip("author_id").alias("candidate_id"), F.lit(True).alias("listed")).distinct()

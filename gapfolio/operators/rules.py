@@ -1,9 +1,9 @@
 """The curators' unit rules: regular-expression aliases and per-author overrides.
 
 Alias patterns are written in Python's dialect. The JVM rejects some of it (``(?P<name>...)``,
-``{,3}``) and reads some differently (``\\w``, ``\\Z``, ``[[]``), so patterns run in Python, on Arrow
-batches. Affiliations repeat heavily, and a task searches each distinct text only once, with just
-the rules whose longest literal part the text contains.
+``{,3}``) and reads some differently (word characters, nested sets), so patterns run in Python, on
+Arrow batches. Affiliations repeat heavily, and a task searches each distinct text only once, with
+just the rules whose longest literal part the text contains.
 """
 
 import logging

@@ -1,11 +1,10 @@
-"""Readers and writers for the JSON, CSV, YAML and Parquet files that jobs take and give."""
+"""Readers and writers for the JSON, CSV and Parquet files that jobs take and give."""
 
-import json
 import logging
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
-from dataclasses import dataclass
-from typing import NamedTuple
+from typing import TypeVar
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -25,11 +24,16 @@ _CSV_READ = {**_CSV, "multiLine": True, "enforceSchema": False}
 _CSV_WRITE = {**_CSV, "emptyValue": ""}
 
 FINISHED_MARKER = "_SUCCESS"
+# Whatever the cluster's defaults, a finished write leaves its marker and no partition of an earlier one.
+COMMIT_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "partitionOverwriteMode": "static"}
+_WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_)|\w+=")
 
+Result = TypeVar("Result")
 
-def scan_works_json(spark: SparkSession, path: str | list[str]) -> DataFrame:
+
+def scan_works_json(spark: SparkSession, path: str) -> DataFrame:
     """Work documents from JSON-lines files. Absent fields are null and unknown ones are ignored."""
-    return spark.read.schema(schemas.WORK_DOCS).json(path)
+    return read_dataset(spark, path, schemas.WORK_DOCS, "json")
 
 
 def scan_csv_text(spark: SparkSession, path: str, renames: Mapping[str, str] | None = None) -> DataFrame:
@@ -47,10 +51,16 @@ def scan_csv_text(spark: SparkSession, path: str, renames: Mapping[str, str] | N
 
 def scan_csv_typed(spark: SparkSession, path: str, schema: str, renames: Mapping[str, str] | None = None) -> DataFrame:
     """CSV files as typed columns, bound by header name; Spark alone would bind them by position."""
-    return _bind(scan_csv_text(spark, path, renames), schema)
+    text = scan_csv_text(spark, path, renames)
+    typed = bind_by_name(text, schema)
+    if absent := [name for name in typed.columns if name not in text.columns]:
+        log.warning("%s lacks the columns %s, which are read as null", path, absent)
+    return typed
+
 
+def bind_by_name(text: DataFrame, schema: str) -> DataFrame:
+    """Text columns as those of ``schema``; an absent column and an unreadable value are null."""
 
-def _bind(text: DataFrame, schema: str) -> DataFrame:
     def typed(field: StructField) -> Column:
         if field.name not in text.columns:
             return F.lit(None).cast(field.dataType)
@@ -61,91 +71,6 @@ def _bind(text: DataFrame, schema: str) -> DataFrame:
     return text.select(*[typed(field).alias(field.name) for field in StructType.fromDDL(schema)])
 
 
-def load_seed(
-    spark: SparkSession,
-    path: str | None,
-    schema: str,
-    required: Sequence[str] = (),
-    renames: Mapping[str, str] | None = None,
-) -> DataFrame:
-    """An optional hand-kept CSV list with its order in ``line_no``; an absent file is an empty list."""
-    if path is None or not storage.exists(spark, path):
-        log.info("No list at %s; going on without it", path)
-        return _bind(spark.range(0), schema)
-    text = scan_csv_text(spark, path, renames)
-    return _numbered_list(text, path, schema, required if text.columns else ())
-
-
-def load_roster(spark: SparkSession, path: str, renames: Mapping[str, str] | None = None) -> DataFrame:
-    """The staff list as text. It must exist and have an ``author_id`` column."""
-    return _numbered_list(scan_csv_text(spark, path, renames), path, schemas.ROSTER, ["author_id"])
-
-
-def load_aliases(spark: SparkSession, path: str | None, renames: Mapping[str, str] | None = None) -> DataFrame:
-    """The optional rules from affiliation text to units."""
-    return load_seed(spark, path, schemas.ALIASES, ["pattern"], renames)
-
-
-def load_overrides(spark: SparkSession, path: str | None, renames: Mapping[str, str] | None = None) -> DataFrame:
-    """The optional list of units forced on authors."""
-    return load_seed(spark, path, schemas.OVERRIDES, ["author_id"], renames)
-
-
-class Curation(NamedTuple):
-    """The three hand-kept lists that decide whose works are harvested and for which unit."""
-
-    roster: DataFrame
-    aliases: DataFrame
-    overrides: DataFrame
-
-
-@dataclass(frozen=True)
-class CurationFiles:
-    """Where those lists are kept as CSV. ``renames`` maps their own headers to the expected names."""
-
-    roster: str
-    aliases: str | None = None
-    overrides: str | None = None
-    renames: Mapping[str, str] | None = None
-
-    def load(self, spark: SparkSession) -> Curation:
-        """Read the lists by header name; an absent alias or override file is an empty list."""
-        return Curation(
-            load_roster(spark, self.roster, self.renames),
-            load_aliases(spark, self.aliases, self.renames),
-            load_overrides(spark, self.overrides, self.renames),
-        )
-
-
-def _numbered_list(text: DataFrame, path: str, schema: str, required: Sequence[str]) -> DataFrame:
-    for column in required:
-        if column not in text.columns:
-            raise InputError(f"{path} has no {column} column; its columns are {text.columns}.")
-    if "line_no" not in text.columns:
-        # A multi-line CSV file is never split, so within one file these IDs count its records.
-        if len(text.inputFiles()) > 1:
-            raise InputError(f"{path} is kept in several files, so it needs a line_no column to order its lines.")
-        text = text.withColumn("line_no", (F.monotonically_increasing_id() + 1).cast("string"))
-    return _bind(text, schema)
-
-
-def load_taxonomy(spark: SparkSession, path: str) -> DataFrame:
-    """The curated taxonomy from a YAML list of nodes, a Parquet table or JSON lines, by the path's ending."""
-    if not storage.exists(spark, path):
-        raise InputError(f"There is no taxonomy at {path}.")
-    if path.endswith((".yaml", ".yml")):
-        as_json = F.udf(_yaml_to_json, "string", useArrow=True)("value")
-        nodes = F.from_json(as_json, f"ARRAY<STRUCT<{schemas.TAXONOMY_NODES}>>", {"mode": "FAILFAST"})
-        return spark.read.text(path, wholetext=True).select(F.inline(nodes))
-    return read_dataset(spark, path, schemas.TAXONOMY_NODES, "parquet" if path.endswith(".parquet") else "json")
-
-
-def _yaml_to_json(text: str) -> str:
-    import yaml
-
-    return json.dumps(yaml.safe_load(text) or [], default=str)
-
-
 def scan_whole_files(spark: SparkSession, path: str) -> DataFrame:
     """Every ``*.csv`` file under a folder as one row, for files whose layouts differ from each other."""
     files = spark.read.format("binaryFile").options(pathGlobFilter="*.csv", recursiveFileLookup=True).load(path)
@@ -163,17 +88,23 @@ def read_dataset(
     file_format: str = "parquet",
     renames: Mapping[str, str] | None = None,
 ) -> DataFrame:
-    """Parquet, JSON-lines or CSV files with the columns of ``schema``, in its order."""
+    """Parquet, JSON-lines or CSV files with the columns of ``schema``, in its order.
+
+    A malformed JSON line fails the read and names its file, so that no record is lost unnoticed.
+    """
     if file_format == "csv":
         return scan_csv_typed(spark, path, schema, renames)
-    return spark.read.schema(schema).format(file_format).load(path).select(*StructType.fromDDL(schema).names)
+    if not storage.exists(spark, path):
+        raise InputError(f"There is no {file_format} data at {path}.")
+    return spark.read.load(path, file_format, schema, mode="FAILFAST").select(*StructType.fromDDL(schema).names)
 
 
 def write_dataset(df: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> int:
     """Replace the dataset at ``path``, and log and return its row count, taken while writing."""
+    _refuse_foreign_files(df.sparkSession, path)
     observation = Observation()
-    writer = df.observe(observation, F.count("*").alias("rows")).write.mode("overwrite").format(file_format)
-    writer.options(**(_CSV_WRITE if file_format == "csv" else {})).partitionBy(*partition_by).save(path)
+    writer = df.observe(observation, F.count("*").alias("rows")).write.mode("overwrite").options(**COMMIT_OPTIONS)
+    writer.options(**(_CSV_WRITE if file_format == "csv" else {})).partitionBy(*partition_by).save(path, file_format)
     rows = observation.get["rows"]
     if partition_by and not rows:
         # A partitioned write of nothing leaves no file to carry the schema.
@@ -182,14 +113,26 @@ def write_dataset(df: DataFrame, path: str, file_format: str = "parquet", partit
     return rows
 
 
+def _refuse_foreign_files(spark: SparkSession, path: str) -> None:
+    """A mistyped output folder must not cost anyone their files: only an earlier output is replaced."""
+    for entry in storage.list_names(spark, path):
+        if not _WRITTEN_BY_SPARK.match(entry):
+            raise InputError(f"{path} holds {entry}, which is no part of an earlier output; choose another folder.")
+
+
 def write_datasets(datasets: Mapping[str, DataFrame], folder: str, file_format: str = "parquet") -> dict[str, int]:
-    """``write_dataset`` for independent datasets, side by side and each under its name in ``folder``."""
-    writes = {}
+    """``write_dataset`` for independent datasets, each under its name in ``folder``."""
+    return side_by_side(datasets, lambda name, df: write_dataset(df, f"{folder}/{name}", file_format))
+
+
+def side_by_side(datasets: Mapping[str, DataFrame], write: Callable[[str, DataFrame], Result]) -> dict[str, Result]:
+    """Write independent datasets at the same time, so that a small one leaves no cluster idle."""
     with ThreadPoolExecutor(len(datasets)) as pool:
-        for name, df in datasets.items():
-            in_this_session = inheritable_thread_target(df.sparkSession)
-            writes[name] = pool.submit(in_this_session(write_dataset), df, f"{folder}/{name}", file_format)
-    return {name: write.result() for name, write in writes.items()}
+        writes = {
+            name: pool.submit(inheritable_thread_target(df.sparkSession)(write), name, df)
+            for name, df in datasets.items()
+        }
+    return {name: finished.result() for name, finished in writes.items()}
 
 
 def store(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from gapfolio.operators.relational import greatest_rows_per_key, without_keys
 from gapfolio.sources import storage
-from gapfolio.sources.files import FINISHED_MARKER
+from gapfolio.sources.files import COMMIT_OPTIONS, FINISHED_MARKER, bind_by_name
 
 
 class _Commit(NamedTuple):
@@ -43,8 +43,7 @@ class KeyedTable:
         """The current rows, or those that the write of version ``before`` started from."""
         commits = self._live_commits(before)
         if not commits:
-            fields = StructType.fromDDL(self.schema)
-            return self.spark.range(0).select(*[F.lit(None).cast(f.dataType).alias(f.name) for f in fields]).limit(0)
+            return bind_by_name(self.spark.range(0).drop("id"), self.schema).limit(0)
         snapshot, *later = commits
         rows = self.spark.read.schema(self.schema).parquet(snapshot.folder)
         if not later:
@@ -68,8 +67,7 @@ class KeyedTable:
             self._write(untouched.unionByName(rows.where(~F.expr(delete_where)).select(*columns)), version, "snapshot")
 
     def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        writer = rows.write.mode("overwrite").option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(f"{self.path}/{version:012d}.{kind}")
+        rows.write.mode("overwrite").options(**COMMIT_OPTIONS).parquet(f"{self.path}/{version:012d}.{kind}")
 
     def _commits(self) -> list[_Commit]:
         commits = []

@@ -27,6 +27,13 @@ def glob(spark: SparkSession, pattern: str) -> list[str]:
     return sorted(status.getPath().toString() for status in file_system.globStatus(location) or ())
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """The names inside a folder, a file's own name, or nothing if the path does not exist."""
+    file_system, location = _locate(spark, path)
+    entries = file_system.listStatus(location) if file_system.exists(location) else ()
+    return [entry.getPath().getName() for entry in entries]
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether a path or glob names anything."""
     file_system, location = _locate(spark, path)

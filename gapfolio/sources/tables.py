@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gapfolio.sources import schemas
-from gapfolio.sources.files import Curation
+from gapfolio.sources.curated import Curation
 
 TABLE_SCHEMAS = {
     "work_docs": schemas.WORK_DOCS,
@@ -45,5 +45,6 @@ def stream_landing(
     spark: SparkSession, path: str, table: str, file_format: str = "parquet", files_per_batch: int = 1000
 ) -> DataFrame:
     """The Parquet or JSON-lines files that land in a folder, as a stream with the schema of ``table``."""
-    reader = spark.readStream.schema(TABLE_SCHEMAS[table]).option("maxFilesPerTrigger", files_per_batch)
-    return reader.format(file_format).load(path)
+    # By default Spark would skip a file that is moved in with a timestamp over a week old.
+    options = {"maxFilesPerTrigger": files_per_batch, "maxFileAge": "36500d", "mode": "FAILFAST"}
+    return spark.readStream.schema(TABLE_SCHEMAS[table]).options(**options).format(file_format).load(path)

@@ -13,7 +13,7 @@ from gapfolio.operators.roster import validate_roster
 from gapfolio.operators.rules import compile_alias_rules
 from gapfolio.settings import DEFAULTS
 from gapfolio.sources import files, schemas
-from gapfolio.sources.files import Curation
+from gapfolio.sources.curated import Curation
 from gapfolio.sources.keyed_table import KeyedTable
 from gapfolio.streaming.runner import StreamJob, for_each_batch
 

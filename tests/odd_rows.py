@@ -31,7 +31,7 @@ ODD_ROWS = {
             "d1",
             [authorship("a2", "Optics", None, NORTH), None, authorship("a1"), authorship("a2", None, ("I2", "", ""))],
             [concept("x/3d_foo-BAR"), concept("x/3d_foo-BAR", 0, ""), concept("x/")],
-            title="Odd-laser LENSES, a survey",
+            title="Odd-laser LENSES, an overview",
             publication_date="20200304",
             publication_year=2021,
             cited_by_count=-3,
@@ -76,7 +76,7 @@ ODD_ROWS = {
     "unit_aliases": [(9001, "(?i)optics", None, "Optics", 7), (9002, "^$", "unit:empty", None, 99)],
     "taxonomy_nodes": [
         {"id": "CB", "label": "", "parents": ["loop", None, "unknown"], "include_keywords": ["odd las* ", None, "*"]},
-        {"id": "CB", "label": None, "include_keywords": ["ODD LASER", "odd laser"], "exclude_keywords": ["surv*"]},
+        {"id": "CB", "label": None, "include_keywords": ["ODD LASER", "odd laser"], "exclude_keywords": ["overv*"]},
         {"id": "loop", "parents": ["CB"], "synonyms": ["", None, " a|b "], "include_keywords": ["o*"]},
         {"id": None, "label": "Orphan", "parents": ["CB"], "include_keywords": ["odd"]},
         {},

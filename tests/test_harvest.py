@@ -11,7 +11,7 @@ from gapfolio.jobs import harvest as jobs
 from gapfolio.operators import rules, units
 from gapfolio.operators.harvest import harvest_list, work_concept_rows, works_for_roster
 from gapfolio.operators.roster import roster_ids
-from gapfolio.sources import files
+from gapfolio.sources import curated, files
 from tests.builders import authorship, concept, doc, fact, frame, lines, page, roster_of, work
 from tests.comparing import assert_rows
 
@@ -137,7 +137,7 @@ def test_resume_plan_and_queue(spark, tmp_path):
 
 
 def test_page_harvest_skips_unfinished_authors_and_keeps_unlisted_works(spark, tmp_path):
-    lists = files.Curation(
+    lists = curated.Curation(
         frame(spark, "roster", FETCHED), frame(spark, "unit_aliases", []), frame(spark, "author_overrides", [])
     )
     counts = jobs.run_page_harvest(frame(spark, "result_pages", PAGES), lists, str(tmp_path))

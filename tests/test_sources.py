@@ -7,7 +7,7 @@ import pytest
 
 from gapfolio import InputError
 from gapfolio.operators.rules import dedupe_overrides, rank_alias_rules
-from gapfolio.sources import files, schemas, storage
+from gapfolio.sources import curated, files, schemas, storage
 from gapfolio.sources.keyed_table import KeyedTable
 from tests.builders import frame
 from tests.comparing import assert_rows
@@ -41,33 +41,48 @@ def test_csv_files_of_differing_layouts_fail_instead_of_being_misread(spark, tmp
         files.scan_csv_typed(spark, str(tmp_path), PAIRS).collect()
 
 
+def test_a_malformed_json_line_fails_the_read(spark, tmp_path):
+    # Cut short on purpose.
+    path = written(tmp_path / "works.json", '{"id": "w1", "unknown": 1}\n{"id": "w2\n')
+    with pytest.raises(Exception, match="works.json"):
+        files.scan_works_json(spark, path).collect()
+
+
+def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path):
+    path = written(tmp_path / "thesis.txt", "keep")
+    for target in (str(tmp_path), path):
+        with pytest.raises(InputError, match="thesis.txt"):
+            files.write_dataset(spark.range(1), target)
+    assert Path(path).read_text() == "keep"
+
+
 def test_lists_keep_file_order_and_may_lack_priorities(spark, tmp_path):
-    aliases = files.load_aliases(spark, written(tmp_path / "a.csv", 'PATTERN,Unit_ID\n"x{1,2}",u1\n\\by,u2\n'))
+    aliases = curated.load_aliases(spark, written(tmp_path / "a.csv", 'PATTERN,Unit_ID\n"x{1,2}",u1\n\\by,u2\n'))
     assert_rows(rank_alias_rules(aliases), [(1, 1, "x{1,2}", "u1", None, 0, True), (2, 2, "\\by", "u2", None, 0, True)])
-    overrides = files.load_overrides(spark, written(tmp_path / "o.csv", "Author_ID,UNIT_ID\na1,early\na1,late\n"))
+    overrides = curated.load_overrides(spark, written(tmp_path / "o.csv", "Author_ID,UNIT_ID\na1,early\na1,late\n"))
     assert_rows(dedupe_overrides(overrides), [("a1", 2, "late", None)])
 
 
 def test_absent_and_empty_lists_have_no_rows(spark, tmp_path):
     for path in (None, str(tmp_path / "absent.csv"), written(tmp_path / "empty.csv", "")):
-        assert_rows(rank_alias_rules(files.load_aliases(spark, path)), [])
-        assert_rows(dedupe_overrides(files.load_overrides(spark, path)), [])
+        assert_rows(rank_alias_rules(curated.load_aliases(spark, path)), [])
+        assert_rows(dedupe_overrides(curated.load_overrides(spark, path)), [])
 
 
 def test_roster_must_exist_and_have_its_id_column(spark, tmp_path):
     path = written(tmp_path / "roster.csv", "Name,CatalogueID\nAda King,007\n")
     with pytest.raises(InputError, match="no author_id column"):
-        files.load_roster(spark, path)
+        curated.load_roster(spark, path)
     with pytest.raises(InputError, match="no CSV file"):
-        files.load_roster(spark, f"{path}.absent")
-    renamed = files.load_roster(spark, path, {"CatalogueID": "author_id"})
+        curated.load_roster(spark, f"{path}.absent")
+    renamed = curated.load_roster(spark, path, {"CatalogueID": "author_id"})
     assert_rows(renamed.select("line_no", "name", "author_id"), [(1, "Ada King", "007")])
 
 
 def test_taxonomy_from_yaml(spark, tmp_path):
     pytest.importorskip("yaml")
     path = written(tmp_path / "t.yaml", "- id: T:1\n  label: Optics\n  level: 1\n  parents: []\n- id: T:2\n")
-    nodes = files.load_taxonomy(spark, path).select("id", "label", "level", "parents")
+    nodes = curated.load_taxonomy(spark, path).select("id", "label", "level", "parents")
     assert_rows(nodes, [("T:1", "Optics", 1, []), ("T:2", None, None, None)])
 
 

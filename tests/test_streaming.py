@@ -1,5 +1,6 @@
 """Streams give their batch definition's rows whatever the arrival order, the batches and the stops."""
 
+import os
 import random
 import shutil
 
@@ -15,6 +16,7 @@ from gapfolio.streaming import documents, facts
 from tests.builders import arrow_table, at, concept, doc, fact
 from tests.comparing import assert_matches_sql, assert_rows
 
+YEARS_AGO = 1_500_000_000
 STREAMED_TABLES = {
     "stream_harvest_facts": "work_docs",
     "stream_work_upsert": "work_docs",
@@ -45,6 +47,7 @@ def test_shuffled_arrival_with_a_stop_in_mid_batch(spark, odd_dir, tmp_path, mon
     pq.write_table(rows.take(order[::2]), landing / "first.parquet")
     catch_up()
     pq.write_table(rows.take(order[1::2]), landing / "second.parquet")
+    os.utime(landing / "second.parquet", (YEARS_AGO, YEARS_AGO))
     if name != "stream_harvest_facts":
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped for the test"):
             patch.setattr(KeyedTable, "upsert", stop_after_writing)
