@@ -7,7 +7,7 @@ from gapfolio.functions.documents import is_author_bucket
 from gapfolio.functions.text import plain_text
 from gapfolio.operators.components import with_component
 from gapfolio.operators.relational import first_per_key, greatest_text, known, look_up, top_per_key
-from gapfolio.operators.spelling import near_spellings
+from gapfolio.operators.spelling import spelling_links
 from gapfolio.sources.storage import materialize
 
 SAMPLE_SIZE = 20
@@ -50,7 +50,7 @@ def variant_clusters(facts: DataFrame) -> DataFrame:
         .agg(F.count_distinct("work_id", "author_id").alias("authorships"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    links = near_spellings(variants.select("node", "unit_id", "variant_text").toDF("node", "scope", "text"))
+    links = spelling_links(variants.select("node", "unit_id", "variant_text").toDF("node", "scope", "text"))
     members = with_component(variants, links)
     clusters = members.groupBy("component").agg(
         F.min(F.struct(-F.col("authorships"), "variant_text"))["variant_text"].alias("canonical"),

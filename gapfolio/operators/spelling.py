@@ -1,18 +1,22 @@
-"""An exact join of texts that are at most two edits apart, without comparing all pairs.
+"""Linking texts that are at most two edits apart, exactly and without comparing all pairs.
 
 Two edits spoil at most two of a text's non-overlapping chunks, so of any three, one is found intact
 and barely shifted in the other text (the pigeonhole filter of Li et al., "Pass-Join", 2011). Each
-text looks up the three chunks that fewest texts share.
+text looks up the three chunks that fewest texts share and is compared with what it finds.
 
-Texts that are too short for three chunks, or so templated that even their rarest ones are common,
-are *crowded*. They meet each other through the strings left by deleting up to two characters, whose
-number depends on a text's length alone and not on how many look alike.
+Texts that are too short for three chunks, or have so many look-alikes that even their rarest ones
+are common, are *crowded* and are never compared. Each is filed under patterns ``head?middle?tail``,
+where ``?`` is one character or none. All texts under one pattern are within two edits of each other,
+so one link apiece connects them, however many they are.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapfolio.operators.relational import spread, top_per_key
+from gapfolio.operators.components import star_edges
+from gapfolio.operators.relational import look_up, spread, top_per_key
 from gapfolio.sources.storage import materialize
 
 MAX_EDITS = 2
@@ -27,29 +31,28 @@ _DISPLACEMENTS = [
 ]
 
 
-def near_spellings(texts: DataFrame) -> DataFrame:
-    """The pairs ``src`` < ``dst`` of nodes in one scope whose texts are at most two edits apart.
+def spelling_links(texts: DataFrame) -> DataFrame:
+    """Edges ``src``-``dst`` that connect just those texts of a scope that chains of two edits connect.
 
-    ``texts`` has a unique ``node``, a ``scope`` and a ``text``. It is read several times, so it
-    should be a stored table.
+    ``texts`` has a unique ``node`` for each distinct ``scope`` and ``text``. It is read several
+    times, so it should be a stored table.
     """
     texts = spread(texts, "node").withColumn("length", F.length("text"))
     index = _windows(texts, step=1).select(F.col("node").alias("other"), _chunk_key().alias("key"))
     lookups = materialize(_cheapest_lookups(texts, index))
-    by_chunk = lookups.select("node", F.explode("keys").alias("key")).join(index, "key")
-
-    remnants = _remnants(texts.join(lookups, "node", "left_anti"))
-    by_remnant = remnants.join(remnants.withColumnRenamed("node", "other"), "key")
-
     candidates = (
-        by_chunk.unionByName(by_remnant)
+        lookups.select("node", F.explode("keys").alias("key"))
+        .join(index, "key")
         .where(F.col("node") != F.col("other"))
         .select(F.least("node", "other").alias("src"), F.greatest("node", "other").alias("dst"))
         .distinct()
     )
     for end in ("src", "dst"):
         candidates = candidates.join(texts.select(F.col("node").alias(end), F.col("text").alias(f"{end}_text")), end)
-    return candidates.where(F.levenshtein("src_text", "dst_text", MAX_EDITS) >= 0).select("src", "dst")
+    compared = candidates.where(F.levenshtein("src_text", "dst_text", MAX_EDITS) >= 0).select("src", "dst")
+
+    patterns = materialize(_patterns(materialize(texts.join(lookups, "node", "left_anti"))))
+    return compared.unionByName(star_edges(patterns, ["head", "middle", "tail"]))
 
 
 def _windows(texts: DataFrame, step: int) -> DataFrame:
@@ -87,14 +90,38 @@ def _cheapest_lookups(texts: DataFrame, index: DataFrame) -> DataFrame:
     )
 
 
-def _remnants(texts: DataFrame) -> DataFrame:
-    """The distinct hashes of each text with up to two characters deleted; place 0 deletes nothing."""
+def _patterns(texts: DataFrame) -> DataFrame:
+    """The hashed ``head``, ``middle`` and ``tail`` of each text's patterns.
+
+    Two texts differ first where their common start ends and last where their common end begins, so
+    wildcards are needed only at such forks. Start and end can overlap if one text merely adds to the
+    other, which two wildcards side by side cover.
+    """
+    rest = F.col("length") - F.col("head")
+    core = rest - F.col("tail")
+    middles = [F.substring("text", F.col("head") + 1 + a, core - a - b) for a in (0, 1) for b in (0, 1)]
+    return (
+        texts.join(_forks(texts, F.left, "heads"), "node")
+        .join(_forks(texts, F.right, "tails"), "node")
+        .withColumn("head", F.explode("heads"))
+        .withColumn("tail", F.explode(F.array_union("tails", F.sequence(rest - MAX_EDITS, rest))))
+        .where(F.col("tail").between(0, rest))
+        .select(
+            "node",
+            F.xxhash64("scope", F.left("text", "head")).alias("head"),
+            F.explode(F.array_distinct(F.array(*map(F.xxhash64, middles)))).alias("middle"),
+            F.xxhash64(F.right("text", "tail")).alias("tail"),
+        )
+    )
 
-    def without(text: Column, place: Column) -> Column:
-        return F.when(place == 0, text).otherwise(F.overlay(text, F.lit(""), place, 1))
 
-    places = texts.withColumn("later", F.explode(F.sequence(F.lit(0), "length"))).withColumn(
-        "earlier", F.explode(F.sequence(F.lit(0), F.greatest(F.col("later") - 1, F.lit(0))))
+def _forks(texts: DataFrame, end: Callable[..., Column], name: str) -> DataFrame:
+    """For each text, the lengths of its starts (or ends) after which another text of the scope parts from it."""
+    cuts = texts.withColumn("kept", F.explode(F.sequence(F.lit(0), "length"))).select(
+        "node",
+        "kept",
+        F.xxhash64("scope", end("text", "kept")).alias("shared"),
+        F.xxhash64(end("text", F.col("kept") + 1)).alias("continued"),
     )
-    remnant = without(without(F.col("text"), F.col("later")), F.col("earlier"))
-    return places.select("node", F.xxhash64("scope", remnant).alias("key")).distinct()
+    forks = cuts.groupBy("shared").agg((F.min("continued") != F.max("continued")).alias("forks")).where("forks")
+    return look_up(cuts, forks, ["shared"], "left_semi").groupBy("node").agg(F.collect_list("kept").alias(name))

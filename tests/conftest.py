@@ -15,7 +15,6 @@ from tests.odd_rows import ODD_ROWS
 # The tests run thousands of tiny stages, so compiling and local file handling take most of the time.
 LOW_OVERHEAD = {
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
-    "spark.sql.codegen.cache.maxEntries": "5000",
     "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.ui.explainMode": "simple",
     "spark.hadoop.fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem",

@@ -8,7 +8,7 @@ from itertools import combinations
 import pyarrow.parquet as pq
 
 from gapfolio.operators import similarity
-from gapfolio.operators.spelling import near_spellings
+from gapfolio.operators.spelling import spelling_links
 from gapfolio.plans.curation import affiliation_variant_clusters
 from gapfolio.plans.definitions import definition
 from gapfolio.sources.tables import read_table
@@ -16,6 +16,8 @@ from tests import brute_force
 from tests.builders import fact, frame
 from tests.comparing import assert_matches_sql, assert_rows
 
+SPELLINGS = ["ab", "aaaa", "école", "lab of north hill", "lab of north hills x", "school of optics université du nord"]
+
 
 def test_similar_units_are_exact_across_many_tiles(spark, odd_dir):
     peers = similarity.similar_units(read_table(spark, odd_dir, "work_facts"), block_size=5)
@@ -45,27 +47,49 @@ def test_a_crowd_of_identical_profiles_gets_full_lists_and_a_loner_none(spark):
     assert_rows(found.groupBy("similarity").count(), [(1.0, 300 * 5)])
 
 
-def test_near_spellings_of_short_long_and_templated_texts(spark):
-    chance = random.Random(3)
+def misspelt(text, chance):
+    for _ in range(chance.randint(0, 3)):
+        place = chance.randint(0, len(text))
+        inserted = chance.choice(["", "a", "é", "\N{DESERET SMALL LETTER BEE}"])
+        text = text[:place] + inserted + text[place + chance.randint(0, 1) :]
+    return text
+
+
+def links_between(spark, texts):
+    rows = [(node, *scoped) for node, scoped in enumerate(texts)]
+    links = spelling_links(frame(spark, "node BIGINT, scope STRING, text STRING", rows)).where("src <> dst").distinct()
+    return [(texts[src], texts[dst]) for src, dst in links.collect()]
 
-    def misspelt(text):
-        for _ in range(chance.randint(0, 3)):
-            place = chance.randint(0, len(text))
-            inserted = chance.choice(["", "a", "é", "\N{DESERET SMALL LETTER BEE}"])
-            text = text[:place] + inserted + text[place + chance.randint(0, 1) :]
-        return text
-
-    bases = ["ab", "école", "lab of north hill", "lab of north hills x", "department of optics université du nord"]
-    texts = {misspelt(base) for base in bases for _ in range(50)} - {""}
-    texts |= {f"hall of physics {chance.randrange(10**5)}" for _ in range(400)}
-    rows = [(node, "u1", text) for node, text in enumerate(sorted(texts))]
-    rows += [(-1, "u2", bases[0]), (-2, "u2", bases[-1])]
+
+def test_two_texts_are_linked_exactly_if_within_two_edits(spark):
+    chance = random.Random(2)
+    pairs = {(text, misspelt(text, chance)) for base in SPELLINGS * 400 for text in [misspelt(base, chance)]}
+    scoped = [((str(n), left), (str(n), right)) for n, (left, right) in enumerate(sorted(pairs)) if left != right]
     assert_rows(
-        near_spellings(frame(spark, "node BIGINT, scope STRING, text STRING", rows)),
-        [(a[0], b[0]) for a, b in combinations(rows, 2) if a[1] == b[1] and brute_force.within_edits(a[2], b[2], 2)],
+        links_between(spark, [text for pair in scoped for text in pair]),
+        [(left, right) for left, right in scoped if brute_force.within_edits(left[1], right[1], 2)],
     )
 
 
+def test_links_among_many_short_long_and_templated_texts(spark):
+    chance = random.Random(3)
+    spellings = {misspelt(base, chance) for base in SPELLINGS * 50}
+    spellings |= {f"hall of physics {chance.randrange(10**6)}" for _ in range(400)}
+    texts = [("u1", text) for text in sorted(spellings)] + [("u2", text) for text in SPELLINGS]
+    near = [(a, b) for a, b in combinations(texts, 2) if a[0] == b[0] and brute_force.within_edits(a[1], b[1], 2)]
+    links = links_between(spark, texts)
+    assert set(links) <= set(near)
+    assert brute_force.components(texts, links) == brute_force.components(texts, near)
+
+
+def test_a_crowd_of_near_copies_needs_only_a_few_links_each(spark):
+    letters = [chr(code) for code in range(0x4E00, 0x4E00 + 70)]
+    texts = [("u1", f"department of optics room {a} floor {b}") for a in letters for b in letters]
+    links = links_between(spark, texts)
+    assert len(links) <= 3 * len(texts)
+    assert len(brute_force.components(texts, links)) == 1
+
+
 def test_variant_clusters(spark, odd_dir):
     authorships = {
         (row["institution_ror"], variant, row["work_id"], row["author_id"])
