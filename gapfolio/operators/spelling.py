@@ -72,7 +72,11 @@ def _chunk_key(growth: int = 0, shift: int = 0) -> Column:
 
 
 def _cheapest_lookups(texts: DataFrame, index: DataFrame) -> DataFrame:
-    """The index ``keys`` of each text's three rarest chunks; no row for a crowded text."""
+    """The index ``keys`` of each text's three rarest chunks; no row for a crowded text.
+
+    A text of length n has at most about 2n^2 patterns, and counts as crowded once its look-ups would
+    find more texts than that. Either way its work is bounded by its own length.
+    """
     keys = F.array(*[_chunk_key(growth, shift) for growth, shift in _DISPLACEMENTS])
     chunks = (
         _windows(texts, step=CHUNK)
@@ -85,7 +89,7 @@ def _cheapest_lookups(texts: DataFrame, index: DataFrame) -> DataFrame:
     return (
         rarest.groupBy("node", "length")
         .agg(F.count("*").alias("chunks"), F.sum("cost").alias("cost"), F.flatten(F.collect_list("keys")).alias("keys"))
-        .where((F.col("chunks") > MAX_EDITS) & (F.col("cost") <= F.pow("length", F.lit(2)) / 2))
+        .where((F.col("chunks") > MAX_EDITS) & (F.col("cost") <= 2 * F.pow("length", 2)))
         .select("node", "keys")
     )
 
@@ -100,9 +104,9 @@ def _patterns(texts: DataFrame) -> DataFrame:
     rest = F.col("length") - F.col("head")
     core = rest - F.col("tail")
     middles = [F.substring("text", F.col("head") + 1 + a, core - a - b) for a in (0, 1) for b in (0, 1)]
+    forked = texts.join(_forks(texts, F.left, "heads"), "node").join(_forks(texts, F.right, "tails"), "node")
     return (
-        texts.join(_forks(texts, F.left, "heads"), "node")
-        .join(_forks(texts, F.right, "tails"), "node")
+        spread(forked, "text")
         .withColumn("head", F.explode("heads"))
         .withColumn("tail", F.explode(F.array_union("tails", F.sequence(rest - MAX_EDITS, rest))))
         .where(F.col("tail").between(0, rest))
