@@ -3,9 +3,10 @@
 import math
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.linalg import Vectors, VectorUDT
-from pyspark.sql import DataFrame
+from pyspark.ml.linalg import VectorUDT
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from gapfolio.functions.measures import COMPARED_DECIMALS, share
 from gapfolio.operators.panel import PAIR, count_works
@@ -29,8 +30,8 @@ def unit_archetypes(facts: DataFrame, output_dir: str, k: int = ARCHETYPES, sett
     A portfolio is the unit's works per concept, scaled to add up to 1. The clusters' mean
     portfolios are written under ``output_dir``.
     """
-    counts = with_total(count_works(facts, PAIR, settings), ["unit_id"], "works", "all_works")
-    portfolios = materialize(counts.select(*PAIR, share("works", "all_works").alias("share")))
+    all_works = F.sum("works").over(Window.partitionBy("unit_id"))
+    portfolios = materialize(count_works(facts, PAIR, settings).select(*PAIR, share("works", all_works).alias("share")))
     clusters = _cluster(portfolios, k)
     archetypes = clusters.groupBy("cluster").agg(F.min("unit_id").alias("archetype_id"), F.count("*").alias("units"))
     members = portfolios.join(clusters.join(archetypes, "cluster"), "unit_id")
@@ -55,14 +56,21 @@ def _cluster(portfolios: DataFrame, k: int) -> DataFrame:
     entries, count = materialize_counted(
         portfolios.join(number_rows(concepts, ["concept_id"], "number"), "concept_id")
         .groupBy("unit_id")
-        .agg(F.map_from_entries(F.collect_list(F.struct(F.col("number") - 1, "share"))).alias("entries"))
+        .agg(F.sort_array(F.collect_list(F.struct((F.col("number") - 1).alias("index"), "share"))).alias("entries"))
     )
     # K-means draws its random numbers per partition, so it is repeatable only if the partitions'
     # content and order depend on nothing but the units.
     ordered = entries.repartition(math.ceil(count / _UNITS_PER_TASK), "unit_id").sortWithinPartitions("unit_id")
-    to_vector = F.udf(lambda shares: Vectors.sparse(width, shares), VectorUDT(), useArrow=False)
-    with cached(ordered.select("unit_id", to_vector("entries").alias("features"))) as units:
+    features = _sparse_vector(width, F.col("entries.index"), F.col("entries.share"))
+    with cached(ordered.select("unit_id", features.alias("features"))) as units:
         k_means = KMeans(k=k, maxIter=_MAX_ITERATIONS, tol=1e-9, predictionCol="cluster")
         models = [k_means.setSeed(seed).fit(units) for seed in _SEEDS]
         best = min(models, key=lambda model: round(model.summary.trainingCost, COMPARED_DECIMALS))
         return materialize(best.transform(units).select("unit_id", "cluster"))
+
+
+def _sparse_vector(size: int, indices: Column, values: Column) -> Column:
+    """An MLlib vector read from its JSON form, since no built-in function makes a sparse one."""
+    parts = F.lit(0).alias("type"), F.lit(size).alias("size"), indices.alias("indices"), values.alias("values")
+    as_json = F.to_json(F.struct(F.struct(*parts).alias("vector")))
+    return F.from_json(as_json, StructType().add("vector", VectorUDT()), {"mode": "FAILFAST"})["vector"]

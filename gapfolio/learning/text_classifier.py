@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapfolio.functions.text import words
-from gapfolio.operators.relational import look_up, spread, with_total
+from gapfolio.operators.relational import join_exploded, look_up, spread, with_total
 from gapfolio.sources import files
 from gapfolio.sources.storage import materialize
 
@@ -72,10 +72,10 @@ class TextClassifier:
 
         A text without any known feature gets the commonest label with a confidence of 0.
         """
+        texts = spread(rows.select(text).distinct(), text)
+        features = texts.select(F.xxhash64(text).alias("text_key"), F.explode(_features(text)).alias("feature"))
         winners = (
-            spread(rows.select(text).distinct(), text)
-            .select(F.xxhash64(text).alias("text_key"), F.explode(_features(text)).alias("feature"))
-            .join(self.votes, "feature")
+            join_exploded(features, self.votes, "feature")
             .groupBy("text_key", "label")
             .agg(F.sum("vote").alias("votes"))
             .groupBy("text_key")

@@ -24,9 +24,9 @@ MIN_SET_SUPPORT = Fraction(1, 1000)
 def shared_works(memberships: DataFrame, slice_members: int = SLICE_MEMBERS) -> DataFrame:
     """For every two members ``a`` < ``b`` of some work: their common ``works`` and the ``strength`` of the tie.
 
-    ``memberships`` holds distinct rows of ``work_id`` and ``member``. A work of k members adds
-    1/(k-1) to the strength of each of its pairs. The pairs are the result here, so they have to be
-    produced; but works with the same members are expanded only once, and a large work is cut into
+    ``memberships`` is a stored table of distinct ``work_id`` and ``member`` rows. A work of k members
+    adds 1/(k-1) to the strength of each of its pairs. The pairs are the result here, so they have to
+    be produced; but works with the same members are expanded only once, and a large work is cut into
     slices of bounded size whose combinations go to different tasks.
     """
     sized = with_total(memberships, ["work_id"], F.lit(1), "size").where(F.col("size") > 1)
@@ -122,18 +122,18 @@ def gap_partners(facts: DataFrame, gaps: DataFrame, k: int = TOP_PARTNERS, setti
     """
     gaps = materialize(gaps)
     units = facts.select("work_id", F.col(settings.unit_column).alias("member")).where(known("work_id", "member"))
-    ties = materialize(
-        both_ways(shared_works(units.distinct())).drop("strength").toDF("unit_id", "partner_id", "joint_works")
-    )
+    pairs = both_ways(shared_works(materialize(units.distinct())))
+    ties = materialize(pairs.select("a", "b", "works").toDF("unit_id", "partner_id", "joint_works"))
     staffed = gaps.where("has_critical_mass").select(
         F.col("unit_id").alias("partner_id"), "concept_id", F.col("active_hits").alias("partner_hits")
     )
-    open_gaps = (
+    sized = (
         gaps.where(comparable("gap_score") > 0)
         .join(ties.groupBy("unit_id").agg(F.count("*").alias("ties")), "unit_id")
         .join(staffed.groupBy("concept_id").agg(F.count("*").alias("staffed")), "concept_id")
         .select(*PAIR, "gap_score", (F.col("ties") <= F.col("staffed")).alias("has_fewer_ties"))
     )
+    open_gaps = spread(sized, *PAIR)
     by_ties = open_gaps.where("has_fewer_ties").join(ties, "unit_id").join(staffed, ["partner_id", "concept_id"])
     by_staff = open_gaps.where("NOT has_fewer_ties").join(staffed, "concept_id").join(ties, ["unit_id", "partner_id"])
     closest_first = [F.desc("joint_works"), F.desc("partner_hits"), "partner_id"]

@@ -31,7 +31,7 @@ ROLLUP_COUNTS = {"works": "work_id", "authors": "author_id", "concepts": "concep
 def fractional_lq(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """Each cell's ``credit`` and location quotient when every work weighs 1, split over its rows."""
     rows = topic_rows(facts, settings, having=[*CELL, "work_id"]).select(*CELL, "work_id", "author_id").distinct()
-    parts = with_total(rows, ["work_id"], F.lit(1), "parts")
+    parts = with_total(materialize(rows), ["work_id"], F.lit(1), "parts")
     cells = materialize(parts.groupBy(*CELL).agg(F.sum(1 / F.col("parts")).alias("credit")))
 
     margins = {"of_unit": ["unit_id", "period"], "of_concept": ["concept_id", "period"], "of_year": ["period"]}

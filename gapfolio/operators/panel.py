@@ -88,8 +88,8 @@ def unit_totals(cells: DataFrame) -> DataFrame:
 
 
 def join_unit_totals(cells: DataFrame) -> DataFrame:
-    """Add ``works_all`` to each cell."""
-    return cells.join(unit_totals(cells), ["unit_id", "period"])
+    """Add ``works_all`` to each cell. The window holds one row per concept, however large the unit is."""
+    return cells.withColumn("works_all", F.sum("works").over(Window.partitionBy("unit_id", "period")))
 
 
 def unit_share(cells: DataFrame) -> DataFrame:
@@ -136,7 +136,7 @@ def rolling_author_hits(cells: DataFrame, settings: Settings = DEFAULTS) -> Data
 def unit_concept_period(cells: DataFrame, baseline: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The panel: each cell's unit share, baseline share and rolling headcount.
 
-    ``cells`` is read three times, so it should be a stored table.
+    ``cells`` is read twice, so it should be a stored table.
     """
     shares = unit_share(cells).join(baseline_shares(cells, baseline, settings), ["concept_id", "period"])
     return rolling_author_hits(shares, settings).select(*PANEL_COLUMNS)

@@ -11,6 +11,8 @@ from gapfolio.sources.storage import materialize
 
 Order = Sequence[Column | str]
 
+BROADCAST_ROWS = 500_000
+
 
 def known(*columns: str) -> Column:
     """Whether none of the columns is null. Unlike ``dropna``, this filter reaches the Parquet scan."""
@@ -74,6 +76,14 @@ def look_up(df: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "in
     return df.join(table.withColumns({key: F.greatest(key, key) for key in keys}), list(keys), how)
 
 
+def join_exploded(exploded: DataFrame, stored: DataFrame, key: str) -> DataFrame:
+    """Join exploded rows to a stored table, which is broadcast if a count shows it to be small.
+
+    The planner does not know how much an explode multiplies rows and might broadcast that side.
+    """
+    return exploded.join(F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored.hint("merge"), key)
+
+
 def with_total(df: DataFrame, keys: Sequence[str], value: Column | str, name: str) -> DataFrame:
     """Add the sum of ``value`` over each row's key, which must not be null.
 

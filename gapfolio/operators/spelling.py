@@ -12,7 +12,7 @@ so one link apiece connects them, however many they are.
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapfolio.operators.components import star_edges
@@ -38,20 +38,13 @@ def spelling_links(texts: DataFrame) -> DataFrame:
     times, so it should be a stored table.
     """
     texts = spread(texts, "node").withColumn("length", F.length("text"))
-    index = _windows(texts, step=1).select(F.col("node").alias("other"), _chunk_key().alias("key"))
-    lookups = materialize(_cheapest_lookups(texts, index))
-    candidates = (
-        lookups.select("node", F.explode("keys").alias("key"))
-        .join(index, "key")
-        .where(F.col("node") != F.col("other"))
-        .select(F.least("node", "other").alias("src"), F.greatest("node", "other").alias("dst"))
-        .distinct()
-    )
+    rarest = materialize(_rarest_chunks(texts))
+    candidates = _candidates(texts, rarest)
     for end in ("src", "dst"):
         candidates = candidates.join(texts.select(F.col("node").alias(end), F.col("text").alias(f"{end}_text")), end)
     compared = candidates.where(F.levenshtein("src_text", "dst_text", MAX_EDITS) >= 0).select("src", "dst")
 
-    patterns = materialize(_patterns(materialize(texts.join(lookups, "node", "left_anti"))))
+    patterns = materialize(_patterns(materialize(texts.join(rarest, "node", "left_anti"))))
     return compared.unionByName(star_edges(patterns, ["head", "middle", "tail"]))
 
 
@@ -67,33 +60,54 @@ def _windows(texts: DataFrame, step: int) -> DataFrame:
     )
 
 
-def _chunk_key(growth: int = 0, shift: int = 0) -> Column:
-    return F.xxhash64("chunk", F.col("length") + growth, F.col("start") + shift)
+def _rarest_chunks(texts: DataFrame) -> DataFrame:
+    """Each text's three ``chunks`` that fewest texts of about its length have; no row for a crowded text.
 
+    A text of length n has at most about 2n^2 patterns, and counts as crowded once it shares its
+    chunks with more texts than that. Either way its work is bounded by its own length.
+    """
+    about_as_long = Window.partitionBy("chunk").orderBy("length").rangeBetween(-MAX_EDITS, MAX_EDITS)
+    counts = _windows(texts, step=1).groupBy("chunk", "length").count()
+    sharers = counts.withColumn("sharers", F.sum("count").over(about_as_long))
+    chunks = _windows(texts, step=CHUNK).join(_never_broadcast(sharers), ["chunk", "length"])
+    return (
+        top_per_key(chunks, ["node"], ["sharers", "start"], MAX_EDITS + 1, "place")
+        .groupBy("node", "length")
+        .agg(F.collect_list(F.struct("start", "chunk")).alias("chunks"), F.sum("sharers").alias("sharers"))
+        .where((F.size("chunks") > MAX_EDITS) & (F.col("sharers") <= 2 * F.pow("length", 2)))
+    )
 
-def _cheapest_lookups(texts: DataFrame, index: DataFrame) -> DataFrame:
-    """The index ``keys`` of each text's three rarest chunks; no row for a crowded text.
 
-    A text of length n has at most about 2n^2 patterns, and counts as crowded once its look-ups would
-    find more texts than that. Either way its work is bounded by its own length.
-    """
-    keys = F.array(*[_chunk_key(growth, shift) for growth, shift in _DISPLACEMENTS])
-    chunks = (
-        _windows(texts, step=CHUNK)
-        .select("node", "length", "start", F.explode(keys).alias("key"))
-        .join(index.groupBy("key").agg(F.count("*").alias("sharers")), "key")
-        .groupBy("node", "length", "start")
-        .agg(F.sum("sharers").alias("cost"), F.collect_list("key").alias("keys"))
+def _candidates(texts: DataFrame, rarest: DataFrame) -> DataFrame:
+    """The pairs ``src`` < ``dst`` in which one text has a rare chunk of the other in nearly the same place."""
+
+    def key(growth: int, shift: int) -> Column:
+        return F.xxhash64("chunk", F.col("length") + growth, F.col("start") + shift)
+
+    keys = F.explode(F.array(*[key(*displacement) for displacement in _DISPLACEMENTS])).alias("key")
+    lookups = _never_broadcast(rarest.select("node", "length", F.inline("chunks")).select("node", keys))
+    # Only keys that are looked up are gathered, and those are rare by choice.
+    holders = (
+        _windows(texts, step=1)
+        .select(F.col("node").alias("other"), key(0, 0).alias("key"))
+        .join(lookups, "key", "left_semi")
+        .groupBy("key")
+        .agg(F.collect_list("other").alias("others"))
     )
-    rarest = top_per_key(chunks, ["node"], ["cost", "start"], MAX_EDITS + 1, "place")
     return (
-        rarest.groupBy("node", "length")
-        .agg(F.count("*").alias("chunks"), F.sum("cost").alias("cost"), F.flatten(F.collect_list("keys")).alias("keys"))
-        .where((F.col("chunks") > MAX_EDITS) & (F.col("cost") <= 2 * F.pow("length", 2)))
-        .select("node", "keys")
+        spread(lookups.join(holders, "key"), "node")
+        .select("node", F.explode("others").alias("other"))
+        .where(F.col("node") != F.col("other"))
+        .select(F.least("node", "other").alias("src"), F.greatest("node", "other").alias("dst"))
+        .distinct()
     )
 
 
+def _never_broadcast(exploded: DataFrame) -> DataFrame:
+    """Rows per character look as few as the texts to the planner, so it has to be told."""
+    return exploded.hint("merge")
+
+
 def _patterns(texts: DataFrame) -> DataFrame:
     """The hashed ``head``, ``middle`` and ``tail`` of each text's patterns.
 

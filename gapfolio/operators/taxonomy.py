@@ -6,9 +6,9 @@ from pyspark.sql import functions as F
 from gapfolio.functions.text import non_empty, strip, words
 from gapfolio.operators.documents import newest_records
 from gapfolio.operators.panel import with_unit_and_period
-from gapfolio.operators.relational import greatest_text, known
+from gapfolio.operators.relational import greatest_text, join_exploded, known
 from gapfolio.settings import DEFAULTS, Settings
-from gapfolio.sources.storage import materialize_counted, materialize_observed
+from gapfolio.sources.storage import materialize, materialize_counted, materialize_observed
 
 # The taxonomy's list columns and the separator that each has in the flat seed.
 LIST_SEPARATORS = {"parents": ",", "synonyms": "|", "include_keywords": "|", "exclude_keywords": "|"}
@@ -84,11 +84,24 @@ def keywords(nodes: DataFrame) -> DataFrame:
 def tag_texts(texts: DataFrame, key: str, text: str, nodes: DataFrame) -> DataFrame:
     """The nodes that each text matches by an include keyword and by no exclude keyword.
 
-    Every word of the text starts a phrase as long as the longest keyword. Phrases meet keywords in
-    an equi-join on their first characters, so no text is ever tried against all keywords.
+    Many nodes exclude the same common words, so exclusions are looked up only for the nodes that
+    a text would otherwise get.
     """
     needles, (longest,) = materialize_observed(keywords(nodes), F.max("word_count"))
-    phrase = F.concat(F.array_join(F.slice("words", F.col("place") + 1, longest or 1), " "), F.lit(" "))
+    found = materialize(_find_needles(texts, key, text, needles, longest or 1))
+    included = found.join(needles.where("NOT excludes"), "needle")
+    vetoes = included.select(key, "node_id").join(needles.where("excludes"), "node_id")
+    hits = included.groupBy(key, "node_id").agg(F.count("*").cast("int").alias("keyword_hits"))
+    return hits.join(vetoes.join(found, [key, "needle"], "left_semi"), [key, "node_id"], "left_anti")
+
+
+def _find_needles(texts: DataFrame, key: str, text: str, needles: DataFrame, longest: int) -> DataFrame:
+    """The distinct pairs of a text's key and a ``needle`` found in it.
+
+    Every word of the text starts a phrase as long as the longest keyword. Phrases meet needles in
+    an equi-join on their first characters, so no text is ever tried against all keywords.
+    """
+    phrase = F.concat(F.array_join(F.slice("words", F.col("place") + 1, longest), " "), F.lit(" "))
     phrases = (
         texts.select(key, words(text).alias("words"))
         .select("*", F.posexplode_outer("words").alias("place", "word"))
@@ -96,16 +109,8 @@ def tag_texts(texts: DataFrame, key: str, text: str, nodes: DataFrame) -> DataFr
         .withColumn("anchor", F.explode(F.array(*[F.substring("phrase", 1, n) for n in _ANCHOR_LENGTHS])))
     )
     anchor = F.coalesce(*[F.when(F.length("needle") >= n, F.substring("needle", 1, n)) for n in _ANCHOR_LENGTHS])
-    anchored = needles.withColumn("anchor", anchor)
-    matches = phrases.join(anchored, "anchor").where(F.col("phrase").startswith(F.col("needle")))
-    return (
-        matches.select(key, "node_id", "keyword", "excludes")
-        .distinct()
-        .groupBy(key, "node_id")
-        .agg(F.count("*").cast("int").alias("keyword_hits"), F.bool_or("excludes").alias("excluded"))
-        .where(~F.col("excluded"))
-        .drop("excluded")
-    )
+    met = join_exploded(phrases, needles.select("needle", anchor.alias("anchor")).distinct(), "anchor")
+    return met.where(F.col("phrase").startswith(F.col("needle"))).select(key, "needle").distinct()
 
 
 def keyword_tags(docs: DataFrame, nodes: DataFrame) -> DataFrame:

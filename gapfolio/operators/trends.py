@@ -121,7 +121,7 @@ def unit_diversity(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
     The shift, half the sum of all changes in share, equals the sum of the gains alone, so concepts
     that vanished need no rows.
     """
-    shares = unit_share(materialize(count_works(facts, CELL, settings)))
+    shares = unit_share(count_works(facts, CELL, settings))
     own = F.col("share_unit")
     gained = shares.withColumn("gain", F.greatest(own - _sum_over_years("share_unit", PAIR, -1, -1), F.lit(0.0)))
     years = gained.groupBy("unit_id", "period").agg(

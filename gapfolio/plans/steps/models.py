@@ -9,7 +9,6 @@ from gapfolio.operators.panel import CELL, PAIR
 from gapfolio.plans import portfolio
 from gapfolio.plans.edition import EDITION, HOME_UNIT
 from gapfolio.settings import Settings
-from gapfolio.sources.storage import materialize
 from gapfolio.sources.tables import read_table
 
 
@@ -30,7 +29,7 @@ def unit_totals(spark: SparkSession, data_dir: str, settings: Settings = EDITION
 
 def join_unit_totals(spark: SparkSession, data_dir: str, settings: Settings = EDITION) -> DataFrame:
     """Each cell's counts beside its unit's yearly total."""
-    return panel.join_unit_totals(materialize(_cells(spark, data_dir, settings)))
+    return panel.join_unit_totals(_cells(spark, data_dir, settings))
 
 
 def unit_share(spark: SparkSession, data_dir: str, settings: Settings = EDITION) -> DataFrame:

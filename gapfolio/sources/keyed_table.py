@@ -9,7 +9,7 @@ from pyspark.sql.types import StructType
 
 from gapfolio.operators.relational import greatest_rows_per_key, without_keys
 from gapfolio.sources import storage
-from gapfolio.sources.files import COMMIT_OPTIONS, FINISHED_MARKER, bind_by_name
+from gapfolio.sources.files import COMMIT_OPTIONS, FINISHED_MARKER
 
 
 class _Commit(NamedTuple):
@@ -41,15 +41,14 @@ class KeyedTable:
 
     def read(self, before: int | None = None) -> DataFrame:
         """The current rows, or those that the write of version ``before`` started from."""
-        commits = self._live_commits(before)
-        if not commits:
-            return bind_by_name(self.spark.range(0).drop("id"), self.schema).limit(0)
-        snapshot, *later = commits
-        rows = self.spark.read.schema(self.schema).parquet(snapshot.folder)
+        folders = [commit.folder for commit in self._live_commits(before)]
+        if not folders:
+            return self.spark.createDataFrame([], self.schema).where("false")
+        snapshot, *later = folders
+        rows = self.spark.read.schema(self.schema).parquet(snapshot)
         if not later:
             return rows
-        reader = self.spark.read.schema(f"{self.schema}, _deleted BOOLEAN, _version BIGINT")
-        changes = reader.parquet(*[commit.folder for commit in later])
+        changes = self.spark.read.schema(f"{self.schema}, _deleted BOOLEAN, _version BIGINT").parquet(*later)
         newest = greatest_rows_per_key(changes, self.keys, "_version").where(~F.col("_deleted"))
         return without_keys(rows, changes, self.keys).unionByName(newest.select(*rows.columns))
 
