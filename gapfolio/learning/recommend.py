@@ -7,29 +7,36 @@ push on the related concepts, and the strongest new ones are suggested.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gapfolio.functions.measures import comparable
 from gapfolio.learning.evaluation import MODEL, PREDICTIONS, report_scores
 from gapfolio.operators.cooccurrence import both_ways, shared_works
-from gapfolio.operators.panel import topic_rows
+from gapfolio.operators.panel import PAIR, count_works, topic_rows
 from gapfolio.operators.relational import first_unclaimed, known, number_rows, spread, top_per_key, union_all
-from gapfolio.settings import DEFAULTS, Settings
+from gapfolio.settings import DEFAULTS, Settings, Years
 from gapfolio.sources import files
 from gapfolio.sources.storage import materialize
 
 SUGGESTIONS = 10
-# Weaker relations are noise and not part of the model.
-MIN_AFFINITY = 0.02
+STAFF_CANDIDATES = 3
+# Weaker relations are noise. A concept's affinities add up to at most 1, so it has 100 at most.
+MIN_AFFINITY = 0.01
 
 # Added to a concept's works, so that a relation seen once or twice stays weak.
 _SHRINKAGE = 3
-# Scores are added up as whole numbers, so that the order of addition decides no rank.
+# Votes are rounded and scores added up as whole numbers, so that the order of addition decides no rank.
+_STRENGTH_DECIMALS = 6
 _POINTS = 10**8
 _POPULARITY_POINTS = 10**5
 
 
 def concept_affinity(history: DataFrame) -> DataFrame:
-    """For each concept, the ``points`` for every ``related`` one, by the share of its works that have both."""
+    """For each concept, the ``points`` for every ``related`` one.
+
+    Each work on the concept divides one vote among its other concepts, so a work that lists very
+    many of them says little about any.
+    """
     topics = materialize(history.select("work_id", F.col("concept_id").alias("member")).distinct())
-    affinity = F.col("works") / (F.col("count") + _SHRINKAGE)
+    affinity = F.round("strength", _STRENGTH_DECIMALS) / (F.col("count") + _SHRINKAGE)
     return (
         both_ways(shared_works(topics))
         .join(topics.groupBy(F.col("member").alias("a")).count(), "a")
@@ -92,3 +99,26 @@ def recommend_concepts(
     scores = suggestions.agg(hit_rate.alias("hit_rate"))
     report_scores(scores.withColumn("popular_hit_rate", with_outcome(popular).agg(hit_rate).scalar()), output_dir)
     return suggestions
+
+
+def gap_staff_candidates(
+    facts: DataFrame, gaps: DataFrame, years: Years, k: int = STAFF_CANDIDATES, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """For each positive gap, the unit's ``k`` researchers whose recent work there lies closest to the concept.
+
+    ``closeness`` adds up their works in related concepts, weighted by affinity. People who already
+    publish on the concept in the unit are left out, since they would not widen its base.
+    """
+    key = [*PAIR, "author_id"]
+    own = materialize(count_works(facts, key, settings, years))
+    model = materialize(concept_affinity(topic_rows(facts, settings, having=["work_id"])))
+    candidates = (
+        own.join(model, "concept_id")
+        .withColumn("concept_id", F.col("related"))
+        .join(materialize(gaps.where(comparable("gap_score") > 0).select(*PAIR, "gap_score")), list(PAIR))
+        .groupBy(*key, "gap_score")
+        .agg((F.sum(F.col("works") * F.col("points")) / _POINTS).alias("closeness"))
+        .join(own, key, "left_anti")
+    )
+    ranked = top_per_key(candidates, PAIR, [F.desc("closeness"), "author_id"], k, "candidate_rank")
+    return ranked.select(*key, "candidate_rank", "closeness", "gap_score")

@@ -1 +1,5 @@
-"""Transformations from DataFrames to DataFrames. They take no paths, so they compose freely."""
+"""Transformations from DataFrames to DataFrames. They take no paths, so they compose freely.
+
+Most are lazy. Those that iterate, or use a costly result several times, compute it when they are
+called and keep it in shared scratch storage (see ``sources.storage.materialize``).
+"""

@@ -3,10 +3,11 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gapfolio.functions.measures import share
 from gapfolio.operators.modularity import BLOCK_GROUPS, merge_communities, modularity
 from gapfolio.operators.network import Network, author_components, build_network, name_groups
 from gapfolio.operators.people import main_institutions
-from gapfolio.operators.relational import first_per_key, look_up
+from gapfolio.operators.relational import first_per_key, look_up, with_total
 from gapfolio.sources.storage import materialize
 
 
@@ -36,6 +37,24 @@ def coauthor_communities(facts: DataFrame, block_groups: int = BLOCK_GROUPS) ->
     )
 
 
+def community_unit_overlap(communities: DataFrame, facts: DataFrame) -> DataFrame:
+    """The ``authors`` that each community shares with each main institution, as a part of either.
+
+    A low ``share_of_unit`` throughout shows a unit that falls apart; a low ``share_of_community``, a
+    team that spans several. Authors without any institution are left out.
+    """
+    homes = main_institutions(facts, ["author_id"]).withColumnRenamed("institution_ror", "unit_id")
+    shared = materialize(communities.join(homes, "author_id").groupBy("community_id", "unit_id").count())
+    in_unit = shared.groupBy("unit_id").agg(F.sum("count").alias("in_unit"))
+    return look_up(with_total(shared, ["community_id"], "count", "in_community"), in_unit, ["unit_id"]).select(
+        "community_id",
+        "unit_id",
+        F.col("count").alias("authors"),
+        share("count", "in_community").alias("share_of_community"),
+        share("count", "in_unit").alias("share_of_unit"),
+    )
+
+
 def _linked_authors(network: Network, homes: DataFrame) -> DataFrame:
     """The authors that have links as nodes, each ``near`` their institution or else their co-authors' commonest."""
     hosts = network.bylines.join(homes, "author_id").groupBy("work_id").agg(F.min("institution_ror").alias("host"))

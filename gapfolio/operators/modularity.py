@@ -20,6 +20,8 @@ from gapfolio.sources.storage import materialize, materialize_observed
 BLOCK_GROUPS = 2048
 # A level that leaves more than this share of its groups is the last.
 _STALLED = 0.95
+# A gain that rounding errors could explain is none, or a node might move back and forth for ever.
+_ROUNDING = 1e-12
 
 
 def modularity(nodes: DataFrame, memberships: DataFrame) -> float:
@@ -112,7 +114,7 @@ def _move_while_gaining(links: np.ndarray, weights: np.ndarray, total_weight: in
             pull = np.bincount(label[others], links[node, others], len(weights))
             gain = pull * total_weight - totals * weights[node]
             best = np.where(pull > 0, gain, -np.inf).argmax()
-            if pull[best] > 0 and gain[best] > gain[own]:
+            if pull[best] > 0 and gain[best] - gain[own] > _ROUNDING * total_weight * weights[node]:
                 label[node], moved = best, True
             totals[label[node]] += weights[node]
     return label

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gapfolio.learning import archetypes, forecast, placement, recommend, themes
-from gapfolio.operators import panel, sketches
-from gapfolio.plans.edition import EDITION, HELD_OUT_FROM, REPORT_YEAR
-from gapfolio.settings import Settings
+from gapfolio.operators import metrics, panel, sketches
+from gapfolio.plans.edition import EDITION, HELD_OUT_FROM, RECENT_YEARS, REPORT_YEAR
+from gapfolio.settings import Settings, Years
 from gapfolio.sources import files
 from gapfolio.sources.storage import scratch_dir
 from gapfolio.sources.tables import read_table, read_tables
@@ -85,6 +85,15 @@ def recommend_concepts(
     return recommend.recommend_concepts(facts, held_out_from, output_dir, settings=settings)
 
 
+def gap_staff_candidates(
+    spark: SparkSession, data_dir: str, years: Years = RECENT_YEARS, settings: Settings = EDITION
+) -> DataFrame:
+    """For each positive gap, up to three of the unit's own researchers who could move into it."""
+    facts, baseline = read_tables(spark, data_dir, "work_facts", "concept_baseline")
+    gaps = metrics.gap_scorecard(facts, baseline, settings)
+    return recommend.gap_staff_candidates(facts, gaps, years, settings=settings)
+
+
 def discover_research_themes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each institution's mix of the themes found in titles, and how much of each the taxonomy misses."""
     docs, nodes = read_tables(spark, data_dir, "work_docs", "taxonomy_nodes")

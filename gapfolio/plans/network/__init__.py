@@ -38,6 +38,12 @@ def coauthor_communities(spark: SparkSession, data_dir: str) -> DataFrame:
     return communities.coauthor_communities(read_table(spark, data_dir, "work_facts"))
 
 
+def community_unit_overlap(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Those communities set against the institutions, to show where the two part ways."""
+    facts = read_table(spark, data_dir, "work_facts")
+    return communities.community_unit_overlap(communities.coauthor_communities(facts), facts)
+
+
 def unit_collaboration(spark: SparkSession, data_dir: str) -> DataFrame:
     """Joint works between institutions, outside co-authors included."""
     return cooccurrence.unit_collaboration(read_table(spark, data_dir, "work_docs"))

@@ -146,6 +146,21 @@ def test_suggestions_stop_when_no_concept_is_left(spark, tmp_path):
     assert_rows(found.drop("score"), [("one", 1, "CB", True)])
 
 
+def test_gaps_are_offered_to_the_units_own_people_in_related_concepts(spark):
+    rows = [
+        *[fact("both", "inside", concept=name) for name in ("gap", "related")],
+        *[fact(work, "busy", concept="related") for work in ("w1", "w2", "w2", None)],
+        fact("w3", "casual", concept="related"),
+        fact("w4", "outsider", "u2", "related"),
+        fact("w5", "former", concept="related", year=2015),
+        fact("w6", "unplaced", None, "related"),
+        fact("w7", "distant", concept="other"),
+    ]
+    gaps = frame(spark, "unit_id STRING, concept_id STRING, gap_score DOUBLE", [("u1", "gap", 0.5), ("u2", "gap", 0.0)])
+    found = recommend.gap_staff_candidates(frame(spark, "work_facts", rows), gaps, (2022, 2025))
+    assert_rows(found, [("u1", "gap", "busy", 1, 0.2, 0.5), ("u1", "gap", "casual", 2, 0.1, 0.5)])
+
+
 def test_planted_themes_are_found_and_the_uncurated_one_stands_out(spark, tmp_path):
     chance = random.Random(1)
     subjects = {"optics": ["lasers", "laser", "prism", "mirror"], "soil": ["loam", "humus", "worms", "clay"]}

@@ -108,6 +108,16 @@ def test_communities_are_connected_and_at_least_as_modular_as_institutions(spark
     assert all(found[author] in part for part in brute_force.components(found, weights) for author in part)
 
 
+def test_overlap_of_communities_and_units(spark):
+    units = {"a1": "u1", "a2": "u1", "a3": "u2", "a4": "u2", "a5": None}
+    facts = frame(spark, "work_facts", [fact("w", author, unit) for author, unit in units.items()] * 2)
+    found = frame(spark, "author_id STRING, community_id STRING", list(zip(units, ["a1", "a1", "a1", "a4", "a4"])))
+    assert_rows(
+        communities.community_unit_overlap(found, facts),
+        [("a1", "u1", 2, 2 / 3, 1.0), ("a1", "u2", 1, 1 / 3, 0.5), ("a4", "u2", 1, 1.0, 0.5)],
+    )
+
+
 def test_pairs_of_a_sliced_work_are_counted_once(spark):
     everyone = [f"m{n:02}" for n in range(23)]
     members = {"large": everyone, "copy": ["m01", "m02"], "again": ["m01", "m02"], "one": ["m01"]}
