@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gapfolio.functions.documents import is_author_bucket
 from gapfolio.functions.text import plain_text
 from gapfolio.operators.components import with_component
-from gapfolio.operators.relational import first_per_key, greatest_text, known, look_up, top_per_key
+from gapfolio.operators.relational import first_per_key, greatest_text, known, look_up, top_per_key, with_row_ids
 from gapfolio.operators.spelling import spelling_links
 from gapfolio.sources.storage import materialize
 
@@ -44,12 +44,12 @@ def variant_clusters(facts: DataFrame) -> DataFrame:
 
     The ``canonical`` spelling of a group is the one with most authorships.
     """
-    variants = materialize(
+    counted = (
         _plain_affiliations(facts.where(known("institution_ror")))
         .groupBy(F.col("institution_ror").alias("unit_id"), F.col("affiliation").alias("variant_text"))
         .agg(F.count_distinct("work_id", "author_id").alias("authorships"))
-        .withColumn("node", F.monotonically_increasing_id())
     )
+    variants = with_row_ids(counted, "node")
     links = spelling_links(variants.select("node", "unit_id", "variant_text").toDF("node", "scope", "text"))
     members = with_component(variants, links)
     clusters = members.groupBy("component").agg(

@@ -7,10 +7,9 @@ from gapfolio.functions.documents import institution_id, is_usable_concept
 from gapfolio.functions.text import name_key, non_blank, strip
 from gapfolio.operators.components import star_edges, with_component
 from gapfolio.operators.documents import explode_authors, newest_records
-from gapfolio.operators.relational import known, look_up, or_zero, union_all
+from gapfolio.operators.relational import known, look_up, or_zero, union_all, with_row_ids
 from gapfolio.operators.roster import listed_authors, listed_id, listed_lines
 from gapfolio.settings import DEFAULTS, Settings
-from gapfolio.sources.storage import materialize
 
 # Fewer works than this are a stray record, not a second person.
 MIN_STRAND_WORKS = 2
@@ -43,7 +42,7 @@ def author_profile_audit(docs: DataFrame, roster: DataFrame, settings: Settings
     ``profiles`` is the number of people in a blended ID, or of IDs of a split person. ``merge_into``
     names the ID with most works among those of a split person.
     """
-    signatures = materialize(_signatures(docs, settings))
+    signatures = with_row_ids(_signatures(docs, settings), "node")
     works = signatures.groupBy("author_id").agg(F.count("*").alias("works"))
     orcid = F.nullif(F.upper(F.substring_index(non_blank("orcid"), "/", -1)), F.lit("NAN"))
     orcids = listed_lines(roster).select("author_id", orcid.alias("person")).where(known("person")).distinct()
@@ -88,9 +87,8 @@ def _signatures(docs: DataFrame, settings: Settings) -> DataFrame:
 
 def _strands(signatures: DataFrame) -> DataFrame:
     """One row per author and sizeable group of their works that shared traits hold together."""
-    nodes = signatures.withColumn("node", F.to_json(F.array("author_id", "work_id")))
-    traits = nodes.select("author_id", "node", F.explode(F.array_union("circle", "topics")).alias("trait"))
-    strands = with_component(nodes, star_edges(traits, ["author_id", "trait"])).groupBy("author_id", "component")
+    traits = signatures.select("author_id", "node", F.explode(F.array_union("circle", "topics")).alias("trait"))
+    strands = with_component(signatures, star_edges(traits, ["author_id", "trait"])).groupBy("author_id", "component")
     return strands.count().where(F.col("count") >= MIN_STRAND_WORKS)
 
 

@@ -12,7 +12,16 @@ from pyspark.sql import functions as F
 
 from gapfolio.operators.components import star_edges, with_component
 from gapfolio.operators.panel import PAIR, topic_rows
-from gapfolio.operators.relational import first_per_key, known, look_up, number_rows, or_zero, union_all, with_total
+from gapfolio.operators.relational import (
+    first_per_key,
+    known,
+    look_up,
+    number_rows,
+    or_zero,
+    union_all,
+    with_row_ids,
+    with_total,
+)
 from gapfolio.settings import DEFAULTS, Settings, Years
 from gapfolio.sources.storage import materialize, materialize_counted, materialize_observed
 
@@ -96,15 +105,29 @@ def influence(network: Network, damping: float = DAMPING, tolerance: float = 0.0
         F.count("*"), F.count_if(is_linked), F.avg(F.when(is_linked, F.col("link_weight")))
     ).first()
     guess = 1 + damping / (1 - damping) * F.col("link_weight") / (mean_weight or 1)
-    state = network.authors.where(is_linked).withColumns({"rank": guess, "previous": guess})
+    # The iterations shuffle short numbers in place of the long IDs.
+    authors = with_row_ids(network.authors, "author")
+    works = with_row_ids(network.bylines.select("work_id").distinct(), "work")
+    bylines = materialize(network.bylines.join(authors, "author_id").join(works, "work_id").select("author", "work"))
+    start = authors.where(is_linked).select("author", "joint_works", "link_weight", guess.alias("rank"))
 
-    boost = 1.0
+    scale = (1 - damping) / (1 - damping * (everyone - linked) / max(everyone, 1))
+    ranked = authors.join(_settled_ranks(start, bylines, damping, tolerance), "author", "left")
+    return ranked.select("author_id", (F.coalesce("rank", F.lit(1.0)) * scale).alias("influence"), "link_weight")
+
+
+def _settled_ranks(start: DataFrame, bylines: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    """Iterate until no rank moves by more than the tolerance.
+
+    In each step authors pay into the pool of each of their works and draw out what the others paid.
+    """
+    state, boost = start.withColumn("previous", F.col("rank")), 1.0
     for step in count(1):
         offers = state.withColumn("offer", F.col("rank") / F.col("link_weight"))
-        pools = network.bylines.join(offers, "author_id").groupBy("work_id").agg(F.sum("offer").alias("pool"))
+        pools = bylines.join(offers, "author").groupBy("work").agg(F.sum("offer").alias("pool"))
         # The authors' own state rides along in the sum of their pools, which saves a join.
-        inboxes = union_all([offers, look_up(network.bylines, pools, ["work_id"]).select("author_id", "pool")])
-        summed = inboxes.groupBy("author_id").agg(*[F.sum(name).alias(name) for name in inboxes.columns[1:]])
+        inboxes = union_all([offers, look_up(bylines, pools, ["work"]).drop("work")])
+        summed = inboxes.groupBy("author").agg(*[F.sum(name).alias(name) for name in inboxes.drop("author").columns])
         plain_step = 1 + damping * (F.col("pool") - F.col("offer") * F.col("joint_works"))
         stepped, (residual,) = materialize_observed(
             summed.select(*state.columns, plain_step.alias("next")), F.max(F.abs(F.col("next") - F.col("rank")))
@@ -114,10 +137,7 @@ def influence(network: Network, damping: float = DAMPING, tolerance: float = 0.0
         boosted = F.col("previous") + boost * (F.col("next") - F.col("previous"))
         state = stepped.withColumns({"rank": boosted, "previous": F.col("rank")}).drop("next")
         boost = 1 / (1 - damping**2 * boost / (2 if step == 1 else 4))
-
-    scale = (1 - damping) / (1 - damping * (everyone - linked) / max(everyone, 1))
-    ranked = network.authors.join(stepped.select("author_id", "next"), "author_id", "left")
-    return ranked.select("author_id", (F.coalesce("next", F.lit(1.0)) * scale).alias("influence"), "link_weight")
+    return stepped.select("author", F.col("next").alias("rank"))
 
 
 def collaboration_distance(facts: DataFrame, unit_id: str, settings: Settings = DEFAULTS) -> DataFrame:

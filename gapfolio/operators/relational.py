@@ -115,6 +115,11 @@ def spread(df: DataFrame, *columns: Column | str) -> DataFrame:
     return df.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")), *columns)
 
 
+def with_row_ids(df: DataFrame, name: str) -> DataFrame:
+    """Add a unique but arbitrary number to each row; the result is stored, so the numbers stay put."""
+    return materialize(df.withColumn(name, F.monotonically_increasing_id()))
+
+
 def number_rows(df: DataFrame, order: Order, name: str) -> DataFrame:
     """Number all rows from 1 in the given order, by a distributed sort rather than in one task."""
     position = {"_range": F.spark_partition_id(), "_row": F.monotonically_increasing_id()}

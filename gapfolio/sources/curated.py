@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from gapfolio.errors import InputError
 from gapfolio.sources import schemas, storage
-from gapfolio.sources.files import bind_by_name, read_dataset, scan_csv_text
+from gapfolio.sources.files import bind_by_name, read_dataset, require_input, scan_csv_text
 
 log = logging.getLogger(__name__)
 
@@ -86,9 +86,8 @@ def _numbered_list(text: DataFrame, path: str, schema: str, required: Sequence[s
 
 def load_taxonomy(spark: SparkSession, path: str) -> DataFrame:
     """The curated taxonomy from a YAML list of nodes, a Parquet table or JSON lines, by the path's ending."""
-    if not storage.exists(spark, path):
-        raise InputError(f"There is no taxonomy at {path}.")
     if path.endswith((".yaml", ".yml")):
+        require_input(spark, path)
         as_json = F.udf(_yaml_to_json, "string", useArrow=True)("value")
         nodes = F.from_json(as_json, f"ARRAY<STRUCT<{schemas.TAXONOMY_NODES}>>", {"mode": "FAILFAST"})
         return spark.read.text(path, wholetext=True).select(F.inline(nodes))

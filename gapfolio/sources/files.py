@@ -24,6 +24,7 @@ _CSV_READ = {**_CSV, "multiLine": True, "enforceSchema": False}
 _CSV_WRITE = {**_CSV, "emptyValue": ""}
 
 FINISHED_MARKER = "_SUCCESS"
+_UNFINISHED_FOLDER = "_temporary"
 # Whatever the cluster's defaults, a finished write leaves its marker and no partition of an earlier one.
 COMMIT_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "partitionOverwriteMode": "static"}
 _WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_)|\w+=")
@@ -31,6 +32,14 @@ _WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_)|\w+=")
 Result = TypeVar("Result")
 
 
+def require_input(spark: SparkSession, path: str) -> None:
+    """Raise ``InputError`` if nothing is at the path, or only what a running or stopped write has left."""
+    if not storage.exists(spark, path):
+        raise InputError(f"There is no file or folder at {path}.")
+    if storage.exists(spark, f"{path}/{_UNFINISHED_FOLDER}") and not is_finished(spark, path):
+        raise InputError(f"The job that writes {path} has not finished; wait for it or run it again.")
+
+
 def scan_works_json(spark: SparkSession, path: str) -> DataFrame:
     """Work documents from JSON-lines files. Absent fields are null and unknown ones are ignored."""
     return read_dataset(spark, path, schemas.WORK_DOCS, "json")
@@ -41,8 +50,7 @@ def scan_csv_text(spark: SparkSession, path: str, renames: Mapping[str, str] | N
 
     Headers are lower-cased, and ``renames`` maps a file's own headers to the names used here.
     """
-    if not storage.exists(spark, path):
-        raise InputError(f"There is no CSV file at {path}.")
+    require_input(spark, path)
     text = spark.read.options(**_CSV_READ).csv(path)
     names = {header.lower(): name for header, name in (renames or {}).items()}
     headers = [header.strip().lower() for header in text.columns]
@@ -94,8 +102,7 @@ def read_dataset(
     """
     if file_format == "csv":
         return scan_csv_typed(spark, path, schema, renames)
-    if not storage.exists(spark, path):
-        raise InputError(f"There is no {file_format} data at {path}.")
+    require_input(spark, path)
     return spark.read.load(path, file_format, schema, mode="FAILFAST").select(*StructType.fromDDL(schema).names)
 
 

@@ -1,4 +1,4 @@
-"""Every named query that has a SQL definition gives exactly its rows, also where the data is odd."""
+"""Every named query copes with odd rows, and gives exactly the rows of its SQL definition if it has one."""
 
 from concurrent.futures import ThreadPoolExecutor
 
@@ -9,20 +9,30 @@ from gapfolio.plans.definitions import definition, definition_files
 from tests.comparing import assert_matches_sql
 
 QUERIES = named_queries()
+DEFINED = definition_files()
 
 
 @pytest.fixture(scope="module")
-def comparisons(spark, odd_dir, request):
-    """The comparisons of all selected queries, run side by side because each one barely uses a core."""
+def outcomes(spark, odd_dir, request):
+    """The checks of all selected queries, run side by side because each one barely uses a core."""
 
-    def compare(name):
-        assert_matches_sql(QUERIES[name](spark, odd_dir), definition(name), odd_dir)
+    def check(name):
+        result = QUERIES[name](spark, odd_dir)
+        if name in DEFINED:
+            assert_matches_sql(result, definition(name), odd_dir)
+        else:
+            assert result.collect()
 
-    selected = [item.callspec.params["name"] for item in request.session.items if "comparisons" in item.fixturenames]
+    selected = [item.callspec.params["name"] for item in request.session.items if "outcomes" in item.fixturenames]
     with ThreadPoolExecutor(5) as pool:
-        return {name: pool.submit(compare, name) for name in selected}
+        return {name: pool.submit(check, name) for name in selected}
 
 
-@pytest.mark.parametrize("name", [name for name in QUERIES if name in definition_files()])
-def test_query_matches_its_definition(comparisons, name):
-    comparisons[name].result()
+@pytest.mark.parametrize("name", [name for name in QUERIES if name not in DEFINED])
+def test_query_without_a_definition_gives_rows(outcomes, name):
+    outcomes[name].result()
+
+
+@pytest.mark.parametrize("name", [name for name in QUERIES if name in DEFINED])
+def test_query_matches_its_definition(outcomes, name):
+    outcomes[name].result()

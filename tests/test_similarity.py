@@ -8,6 +8,7 @@ from itertools import combinations
 import pyarrow.parquet as pq
 
 from gapfolio.operators import similarity
+from gapfolio.operators.affiliations import variant_clusters
 from gapfolio.operators.spelling import spelling_links
 from gapfolio.plans.curation import affiliation_variant_clusters
 from gapfolio.plans.definitions import definition
@@ -106,3 +107,19 @@ def test_variant_clusters(spark, odd_dir):
     ]
     assert links
     assert_rows(affiliation_variant_clusters(spark, odd_dir), expected)
+
+
+def test_variants_chain_within_a_unit_and_ignore_case_repeats_and_blanks(spark):
+    printed = ["North Hill", "NORTH, hill!", "north hillab", "north hillabcd", "nörth väll", "?!", None]
+    rows = [fact(f"w{n}", "a1", raw_affiliation=text) for n, text in enumerate(printed)]
+    rows += [fact(work, "a1", unit, raw_affiliation="north hills") for work, unit in [("w", "u2"), (None, "u1")]]
+    assert_rows(
+        variant_clusters(frame(spark, "work_facts", [*rows, *rows[2:], fact("w", "a1", None, raw_affiliation="x")])),
+        [
+            ("u1", "north hill", 2, "north hill", 3),
+            ("u1", "north hillab", 1, "north hill", 3),
+            ("u1", "north hillabcd", 1, "north hill", 3),
+            ("u1", "nörth väll", 1, "nörth väll", 1),
+            ("u2", "north hills", 1, "north hills", 1),
+        ],
+    )

@@ -48,6 +48,12 @@ def test_a_malformed_json_line_fails_the_read(spark, tmp_path):
         files.scan_works_json(spark, path).collect()
 
 
+def test_what_a_stopped_write_left_is_not_taken_for_an_empty_table(spark, tmp_path):
+    (tmp_path / "_temporary").mkdir()
+    with pytest.raises(InputError, match="has not finished"):
+        files.read_dataset(spark, str(tmp_path), schemas.FACTS)
+
+
 def test_only_an_earlier_output_is_ever_replaced(spark, tmp_path):
     path = written(tmp_path / "thesis.txt", "keep")
     for target in (str(tmp_path), path):
@@ -73,7 +79,7 @@ def test_roster_must_exist_and_have_its_id_column(spark, tmp_path):
     path = written(tmp_path / "roster.csv", "Name,CatalogueID\nAda King,007\n")
     with pytest.raises(InputError, match="no author_id column"):
         curated.load_roster(spark, path)
-    with pytest.raises(InputError, match="no CSV file"):
+    with pytest.raises(InputError, match="no file or folder"):
         curated.load_roster(spark, f"{path}.absent")
     renamed = curated.load_roster(spark, path, {"CatalogueID": "author_id"})
     assert_rows(renamed.select("line_no", "name", "author_id"), [(1, "Ada King", "007")])
