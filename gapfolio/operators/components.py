@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapfolio.operators.relational import look_up
-from gapfolio.sources.storage import materialize, materialize_counted
+from gapfolio.sources.storage import materialize, materialize_counted, release
 
 BLOCK_EDGES = 250_000
 
@@ -38,19 +38,20 @@ def _leaders(edges: DataFrame, block_edges: int, depth: int) -> DataFrame:
     edges, count = materialize_counted(edges.where(F.col("src") != F.col("dst")).select(*ends).distinct())
     blocks = max(1, math.ceil(count / block_edges))
     node_type = edges.schema["src"].dataType.simpleString()
-    proposals = (
-        edges.repartitionByRange(blocks, "src", "dst")
-        .withColumns({f"{end}_lot": F.xxhash64(F.lit(depth), end) for end in ("src", "dst")})
-        .mapInArrow(_merge_block, f"node {node_type}, leader {node_type}, lot BIGINT")
-    )
+    dealt = edges.repartitionByRange(blocks, "src", "dst") if blocks > 1 else edges.coalesce(1)
+    drawn = dealt.withColumns({f"{end}_lot": F.xxhash64(F.lit(depth), end) for end in ("src", "dst")})
+    proposals = drawn.mapInArrow(_merge_block, f"node {node_type}, leader {node_type}, lot BIGINT")
     leaders = materialize(proposals.groupBy("node").agg(F.min_by("leader", "lot").alias("leader")))
     if blocks == 1:
+        release(edges)
         return leaders
 
     contracted = edges.join(leaders.toDF("src", "new_src"), "src").join(leaders.toDF("dst", "new_dst"), "dst")
     above = _leaders(contracted.select("new_src", "new_dst").toDF("src", "dst"), block_edges, depth + 1)
     merged = leaders.join(above.toDF("leader", "final"), "leader", "left")
-    return materialize(merged.select("node", F.coalesce("final", "leader").alias("leader")))
+    final = materialize(merged.select("node", F.coalesce("final", "leader").alias("leader")))
+    release(edges, leaders, above)
+    return final
 
 
 def _merge_block(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

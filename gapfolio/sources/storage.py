@@ -3,11 +3,12 @@
 Paths go through Hadoop's file systems, so whatever Spark can read (HDFS, object stores) works.
 """
 
-import tempfile
+import os
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 from typing import Any
+from weakref import WeakKeyDictionary
 
 from py4j.java_gateway import JavaObject
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
@@ -15,6 +16,10 @@ from pyspark.sql import functions as F
 
 from gapfolio.errors import InputError
 
+LOCAL_SCRATCH_VARIABLE = "GAPFOLIO_LOCAL_SCRATCH"
+
+_scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -46,31 +51,58 @@ def touch(spark: SparkSession, path: str) -> None:
     file_system.create(location).close()
 
 
+def qualified(spark: SparkSession, path: str) -> str:
+    """The path as a full URI, which means the same on every machine."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
-    """A new path under ``spark.checkpoint.dir``, the folder that all executors share."""
-    context = spark.sparkContext
-    root = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
+    """A new path under ``spark.checkpoint.dir``, the folder that all executors share.
+
+    A cluster must name that folder. A single-machine session that does not uses the folder in
+    ``$GAPFOLIO_LOCAL_SCRATCH``, else its warehouse folder.
+    """
+    root = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not root:
-        if context.master.partition("[")[0] != "local":
+        if spark.sparkContext.master.partition("[")[0] != "local":
             raise InputError("Set spark.checkpoint.dir to a folder that every executor can reach.")
-        context.setCheckpointDir(tempfile.mkdtemp(prefix="gapfolio-"))
-        root = context.getCheckpointDir()
+        root = os.environ.get(LOCAL_SCRATCH_VARIABLE) or f"{spark.conf.get('spark.sql.warehouse.dir')}/scratch"
     return f"{root.rstrip('/')}/{purpose}-{uuid.uuid4().hex}"
 
 
+def temporary_dir(spark: SparkSession, purpose: str) -> str:
+    """A new, empty scratch folder that goes when the application ends."""
+    path = scratch_dir(spark, purpose)
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    file_system.deleteOnExit(location)
+    return path
+
+
 def materialize(df: DataFrame) -> DataFrame:
     """Compute ``df`` once into a scratch table and return a scan of that table.
 
     This cuts the lineage, survives lost executors and tells the planner the size of the
-    result, on which it bases its choice of joins. The table goes when the application ends.
+    result, on which it bases its choice of joins. The table goes when it is passed to
+    ``release`` or the application ends.
     """
     spark = df.sparkSession
-    path = scratch_dir(spark, "step")
+    path = temporary_dir(spark, "step")
     # Dictionaries would shrink repeated IDs so much that millions of rows looked fit to broadcast.
-    df.write.option("parquet.enable.dictionary", False).parquet(path)
-    file_system, location = _locate(spark, path)
-    file_system.deleteOnExit(location)
-    return spark.read.schema(df.schema).parquet(path)
+    df.write.mode("append").option("parquet.enable.dictionary", False).parquet(path)
+    table = spark.read.schema(df.schema).parquet(path)
+    _scratch_tables[table] = path
+    return table
+
+
+def release(*tables: DataFrame) -> None:
+    """Free scratch tables that ``materialize`` returned and nothing reads any more; other frames are left alone."""
+    for table in tables:
+        if path := _scratch_tables.pop(table, None):
+            file_system, location = _locate(table.sparkSession, path)
+            file_system.delete(location, True)
+            file_system.cancelDeleteOnExit(location)
 
 
 def materialize_observed(df: DataFrame, *metrics: Column) -> tuple[DataFrame, list[Any]]:
