@@ -68,7 +68,9 @@ def _read_value(text: str, position: int, assignment: Assignment, latest: dict[s
     That is inside the first string, if there is one, since strings hold assignments too.
     """
     first_string = None
-    while (term := TERM.match(text, position)) and not term["call"]:
+    while term := TERM.match(text, position):
+        if term["call"]:
+            return first_string or term.end()
         start, end = term.span(term.lastgroup)
         constant = RECEIVER.sub("", term["bare"] or "")
         if not term["bare"]:
