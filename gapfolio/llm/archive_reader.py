@@ -59,7 +59,8 @@ def read_index(spark: SparkSession, path: str) -> DataFrame:
     if has_manifest(spark, path):
         packages = read_manifest(spark, path).select("uri")
     else:
-        packages = spark.read.load(path, "binaryFile", pathGlobFilter="*.wacz").select(F.col("path").alias("uri"))
+        files = spark.read.load(path, "binaryFile", pathGlobFilter="*.wacz")
+        packages = files.select(F.col("_metadata.file_path").alias("uri"))
 
     def entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for uri in batch["uri"].to_pylist() for row in _index_entries(uri))

@@ -6,7 +6,9 @@ or a speculative copy can therefore leave a stray file, but never a missing or a
 """
 
 import os
+import string
 import uuid
+from urllib.parse import quote
 
 import pyarrow as pa
 import pyarrow.fs
@@ -36,8 +38,8 @@ def create_file(folder: str, stem: str, extension: str) -> tuple[str, pa.NativeF
 
 
 def open_file(uri: str) -> pa.NativeFile:
-    """A file for range reads."""
-    file_system, path = pyarrow.fs.FileSystem.from_uri(uri)
+    """A file for range reads. Unlike Spark, pyarrow wants the letters beyond ASCII in a URI escaped."""
+    file_system, path = pyarrow.fs.FileSystem.from_uri(quote(uri, safe=string.punctuation))
     return file_system.open_input_file(path)
 
 
