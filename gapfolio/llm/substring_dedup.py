@@ -113,7 +113,8 @@ def index_texts(texts: DataFrame, sampling: Sampling, shard_bytes: int, levels:
         for shard, parcels in groupby(rows, itemgetter("shard")):
             yield from _grow_family(shard, parcels, shared.value, batch_size, keep_levels)
 
-    dealt = texts.mapInArrow(deal, PARCELS)
+    # In a fixed order, a task that is run again settles and deals exactly what its lost attempt did.
+    dealt = texts.sortWithinPartitions("doc", "variant").mapInArrow(deal, PARCELS)
     by_shard = (dealt.unionByName(levels) if keep_levels else dealt).repartitionById(sampling.shards, "shard")
     return by_shard.sortWithinPartitions("shard", "kind", "first_batch").mapInArrow(absorb, PARCELS)
 
