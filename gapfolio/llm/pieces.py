@@ -20,7 +20,7 @@ from gapfolio.errors import InputError
 from gapfolio.llm.batches import per_text, share, slices
 from gapfolio.llm.prefix_table import PrefixTable
 from gapfolio.llm.task_files import read_model_file
-from gapfolio.llm.words import WordCache, cut_words
+from gapfolio.llm.words import ID_LISTS, WordCache, cut_words
 
 DEFAULT_MODEL = "piece_bpe_32k.model"
 SPACE = "▁"
@@ -80,7 +80,7 @@ class PieceCodec:
 
     @cached_property
     def cache(self) -> WordCache:
-        return WordCache(lambda words: [self._encode_word(word) for word in words])
+        return WordCache(lambda words: pa.array(map(self._encode_word, words), ID_LISTS))
 
     @cached_property
     def merges_across_words(self) -> bool:

@@ -7,7 +7,7 @@ one file, so the IDs themselves never pass through the JVM.
 import json
 from collections.abc import Iterator
 from functools import cached_property
-from itertools import chain
+from itertools import chain, compress
 
 import numpy as np
 import pyarrow as pa
@@ -27,10 +27,11 @@ from gapfolio.llm.task_files import (
     read_manifest,
     read_model_file,
 )
-from gapfolio.llm.words import WordCache, cut_words
+from gapfolio.llm.words import ID_LISTS, WordCache, cut_words
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
 IDS_AT_ONCE = 1 << 20
+WORDS_PER_CALL = 256
 FILES = "part INT, file STRING, n_docs BIGINT, n_tokens BIGINT"
 
 
@@ -128,12 +129,24 @@ class TextEncoder:
 
     @cached_property
     def splits_at_spaces(self) -> bool:
-        """Whether no token can reach from a visible character over a following space, as in byte-level BPE."""
+        """Whether this is plain byte-level BPE, in which no token reaches from a visible character over a space."""
         definition = json.loads(self.definition)
-        splitter, added = definition["pre_tokenizer"] or {}, definition["added_tokens"]
-        plain = not any(token["lstrip"] or token["rstrip"] or " " in token["content"] for token in added)
-        by_pattern = splitter.get("type") == "ByteLevel" and splitter.get("use_regex", True)
-        return plain and by_pattern and not splitter["add_prefix_space"] and definition["normalizer"] is None
+        splitter, model = definition["pre_tokenizer"] or {}, definition["model"]
+        return (
+            splitter.get("type") == "ByteLevel"
+            and splitter.get("use_regex", True)
+            and not (splitter["add_prefix_space"] or definition["normalizer"])
+            and not (model.get("continuing_subword_prefix") or model.get("end_of_word_suffix"))
+            and not any(t["lstrip"] or t["rstrip"] or " " in t["content"] for t in definition["added_tokens"])
+            and None not in map(self.tokenizer.token_to_id, tokenizers.pre_tokenizers.ByteLevel.alphabet())
+        )
+
+    @cached_property
+    def token_bytes(self) -> np.ndarray:
+        """The bytes of text that each ID stands for in byte-level BPE, which writes a byte as one character."""
+        sizes = {number: len(token) for token, number in self.tokenizer.get_vocab().items()}
+        sizes |= {n: len(token.content.encode()) for n, token in self.tokenizer.get_added_tokens_decoder().items()}
+        return np.array([sizes.get(number, 0) for number in range(max(sizes) + 1)])
 
     @cached_property
     def cache(self) -> WordCache:
@@ -143,9 +156,19 @@ class TextEncoder:
         """The IDs of each UTF-8 text. Where it changes no ID, the library sees each distinct word only once."""
         return self.cache.encode(cut_words(texts, self._word_starts))
 
-    def _encode_words(self, words: list[str]) -> list[list[int]]:
-        encode = self.tokenizer.encode
-        return [encode(word, add_special_tokens=False).ids for word in words]
+    def _encode_words(self, words: list[str]) -> pa.ListArray:
+        """A call per word would cost more than the encoding, so words that cannot fuse are strung together."""
+        chainable = np.array([w[0] == " " and not w[-1].isspace() for w in words], bool) & self.splits_at_spaces
+        chained = list(compress(words, chainable))
+        strings = ("".join(chained[start : start + WORDS_PER_CALL]) for start in range(0, len(chained), WORDS_PER_CALL))
+        ids = np.fromiter(chain.from_iterable(map(self._ids_of, strings)), np.int32)
+        word_ends = offsets_of(np.fromiter(map(len, map(str.encode, chained)), np.int64))
+        together = pa.ListArray.from_arrays(np.searchsorted(offsets_of(self.token_bytes[ids]), word_ends), ids)
+        alone = pa.array(map(self._ids_of, compress(words, ~chainable)), ID_LISTS)
+        return pa.concat_arrays([alone, together]).take(np.argsort(np.argsort(chainable, kind="stable")))
+
+    def _ids_of(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
 
     def _word_starts(self, data: np.ndarray) -> np.ndarray:
         """The spaces after visible ASCII or after U+00C0 to U+07FF, none of which is white space."""

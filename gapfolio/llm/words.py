@@ -1,15 +1,19 @@
 """Cutting a batch of texts into words without a Python object per word."""
 
 from collections.abc import Callable
+from itertools import repeat
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import xxhash
 
 from gapfolio.llm.batches import binary_array, flat_bytes, offsets_of
 
 ASCII_WHITE_SPACE = b" \t\n\v\f\r"
 ASCII_NON_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isalnum())
+ID_LISTS = pa.list_(pa.int32())
 
 
 class Words(NamedTuple):
@@ -54,25 +58,46 @@ def cut_words(texts: pa.Array, cuts: Callable[[np.ndarray], np.ndarray]) -> Word
     return Words(binary_array(data, edges), np.searchsorted(edges, offsets))
 
 
+def word_hashes(words: pa.Array, seed: int = 0) -> np.ndarray:
+    """A 64-bit hash of each word; meant for distinct words, as it takes a Python call each."""
+    values = words.view(pa.large_binary()).to_numpy(zero_copy_only=False)
+    return np.fromiter(map(xxhash.xxh3_64_intdigest, values, repeat(seed)), np.uint64, len(words))
+
+
 class WordCache:
     """Encodes texts word by word, and remembers the IDs of the first ``capacity`` distinct short words."""
 
     LONGEST_WORD = 48
 
-    def __init__(self, encode_words: Callable[[list[str]], list[list[int]]], capacity: int = 1 << 20):
-        self.encode_words = encode_words
-        self.capacity = capacity
-        self.words = pa.array([], pa.large_binary())
-        self.ids = pa.array([], pa.list_(pa.int32()))
+    def __init__(self, encode_words: Callable[[list[str]], pa.ListArray], capacity: int = 1 << 20):
+        self.encode_words, self.capacity = encode_words, capacity
+        # The empty word, which no text has, gives every search a place to end at.
+        self.words, self.ids = pa.array([b""], pa.large_binary()), pa.array([[]], ID_LISTS)
+        self.sorted_hashes, self.places = np.array([np.iinfo(np.uint64).max], np.uint64), np.zeros(1, np.int32)
 
     def encode(self, words: Words) -> pa.ListArray:
         """The IDs of each text."""
-        known = len(self.words)
-        coded = pa.concat_arrays([self.words, words.values]).dictionary_encode()
-        new = coded.dictionary[known:].view(pa.large_string()).to_numpy(zero_copy_only=False).tolist()
-        table = pa.concat_arrays([self.ids, pa.array(self.encode_words(new), self.ids.type)])
-        if known < self.capacity:
-            kept = np.flatnonzero(np.diff(flat_bytes(coded.dictionary)[1]) <= self.LONGEST_WORD)[: self.capacity]
-            self.words, self.ids = coded.dictionary.take(kept), table.take(kept)
-        per_word = table.take(coded.indices[known:])
+        coded = words.values.dictionary_encode()
+        hashes = word_hashes(coded.dictionary)
+        by_hash = np.argsort(hashes)
+        distinct, hashes = coded.dictionary.take(by_hash), hashes[by_hash]
+        places = self.places[np.searchsorted(self.sorted_hashes, hashes)]
+        known = pc.equal(self.words.take(places), distinct).to_numpy(zero_copy_only=False)
+
+        new_words = distinct.filter(~known)
+        new_ids = self.encode_words(new_words.view(pa.large_string()).to_numpy(zero_copy_only=False).tolist())
+        table = pa.concat_arrays([self.ids.take(places[known]), new_ids])
+        self._remember(new_words, new_ids, hashes[~known])
+
+        rows = np.argsort(np.concatenate([by_hash[known], by_hash[~known]]))
+        per_word = table.take(rows[coded.indices.to_numpy()])
         return pa.ListArray.from_arrays(per_word.offsets.take(words.bounds), per_word.values)
+
+    def _remember(self, words: pa.Array, ids: pa.ListArray, sorted_hashes: np.ndarray) -> None:
+        room = self.capacity + 1 - len(self.words)
+        if len(kept := np.flatnonzero(pc.binary_length(words).to_numpy() <= self.LONGEST_WORD)[:room]):
+            at = np.searchsorted(self.sorted_hashes, sorted_hashes[kept])
+            self.sorted_hashes = np.insert(self.sorted_hashes, at, sorted_hashes[kept])
+            self.places = np.insert(self.places, at, len(self.words) + np.arange(len(kept)))
+            self.words = pa.concat_arrays([self.words, words.take(kept)])
+            self.ids = pa.concat_arrays([self.ids, ids.take(kept)])
