@@ -45,7 +45,7 @@ def test_an_empty_directory_and_one_of_more_members_than_plain_zip_allows():
     assert located(zipped({})) == {}
 
 
-@pytest.mark.parametrize("damaged", [b"", b"plain text", zipped({"a": b"x"})[:-3], zipped({"a": b"x"})[3:]], ids=range(4))
+@pytest.mark.parametrize("damaged", [b"", b"text", zipped({"a": b"x"})[:-3], zipped({"a": b"x"})[3:]], ids=range(4))
 def test_a_damaged_file_is_refused(damaged):
     with pytest.raises(InputError):
         located(damaged)
@@ -57,8 +57,8 @@ def foreign_members(index_name, pack):
     for name, compress in (("one.warc.gz", gzip.compress), ("two.warc", bytes)):
         content = b"not indexed"
         for number in range(3):
-            head = f"WARC/1.0\r\nWARC-Type: resource\r\nwarc-target-uri:\r\n {name}/{number}\r\nContent-Length: 4\r\n\r\n"
-            record = compress(head.encode() + b"\xff\r\n%d\r\n\r\n" % number)
+            head = f"WARC/1.0\r\nWARC-Type: resource\r\nwarc-target-uri:\r\n {name}/{number}\r\nContent-Length: 4"
+            record = compress(head.encode() + b"\r\n\r\n\xff\r\n%d\r\n\r\n" % number)
             fields = {"url": f"{name}/{number}", "filename": name, "offset": str(len(content)), "length": len(record)}
             lines.append(pack(f"key 2020 {json.dumps(fields)}\n".encode()))
             content += record

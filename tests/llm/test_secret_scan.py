@@ -19,7 +19,7 @@ LITERALS = {
     },
     '#define MASTER_KEY "a\\"b-12345"': {'a\\"b-12345': "MASTER_KEY"},
     'dsn = "Server=db;Pwd=Qw3rty!x;Port=5"': {"Qw3rty!x": "Pwd"},
-    'a = "Kq7"\nb = "zz-91"\nunused = "Kq7zz-91"\nc = a + b\nself.password = c': {"Kq7": "password", "zz-91": "password"},
+    'a = "Kq7"\nb = "zz-91"\nd = "Kq7zz-91"\nc = a + b\nself.password = c': {"Kq7": "password", "zz-91": "password"},
     'x = "first-V4lue"\nx = "later-V4lue"\nx += "tail"\nsecret = x': {"later-V4lue": "secret", "tail": "secret"},
     'PART=Ab12Cd34\nDB_PASSWORD="${PART}-x9"': {"Ab12Cd34": "DB_PASSWORD", "-x9": "DB_PASSWORD"},
     "$p = 'Ab12Cd34'; $password = $p . 'end';": {"Ab12Cd34": "password", "end": "password"},

@@ -57,7 +57,9 @@ def test_held_out_labels_and_ids_reach_no_score(spark, tmp_path_factory):
     assert [row.score for row in first[:60]] == [row.score for row in first[60:]]
 
 
-@pytest.mark.parametrize(("bounds", "share"), [({}, 1 / 12), ({"examples_per_class": 2}, 1 / 4), ({"max_terms": 0}, 0.5)])
+@pytest.mark.parametrize(
+    ("bounds", "share"), [({}, 1 / 12), ({"examples_per_class": 2}, 1 / 4), ({"max_terms": 0}, 1 / 2)]
+)
 def test_the_sample_is_bounded_and_one_class_gives_its_smoothed_share(spark, bounds, share):
     docs = frame(spark, [(n, prose(n)) for n in range(10)])
     model = fit_toxicity(docs, docs.selectExpr("doc_id", "0 AS toxic"), **bounds)
