@@ -9,17 +9,15 @@ from pyspark.sql import functions as F
 
 from gapfolio.functions.measures import comparable
 from gapfolio.learning.evaluation import MODEL, PREDICTIONS, report_scores
-from gapfolio.operators.cooccurrence import both_ways, shared_works
+from gapfolio.operators.cooccurrence import shared_works_between
 from gapfolio.operators.panel import PAIR, count_works, topic_rows
-from gapfolio.operators.relational import first_unclaimed, known, number_rows, spread, top_per_key, union_all
+from gapfolio.operators.relational import first_unclaimed, known, look_up, number_rows, spread, top_per_key, union_all
 from gapfolio.settings import DEFAULTS, Settings, Years
 from gapfolio.sources import files
 from gapfolio.sources.storage import materialize
 
 SUGGESTIONS = 10
 STAFF_CANDIDATES = 3
-# Weaker relations are noise. A concept's affinities add up to at most 1, so it has 100 at most.
-MIN_AFFINITY = 0.01
 
 # Added to a concept's works, so that a relation seen once or twice stays weak.
 _SHRINKAGE = 3
@@ -29,18 +27,19 @@ _POINTS = 10**8
 _POPULARITY_POINTS = 10**5
 
 
-def concept_affinity(history: DataFrame) -> DataFrame:
-    """For each concept, the ``points`` for every ``related`` one.
+def concept_affinity(history: DataFrame, targets: DataFrame) -> DataFrame:
+    """For each concept, the ``points`` for every ``related`` one that is a ``concept_id`` of ``targets``.
 
     Each work on the concept divides one vote among its other concepts, so a work that lists very
-    many of them says little about any.
+    many of them says little about any. No relation is too weak to count: the table is bounded by the
+    vocabulary of concepts, however many works there are.
     """
     topics = materialize(history.select("work_id", F.col("concept_id").alias("member")).distinct())
+    reach = topics.groupBy(F.col("member").alias("a")).count()
     affinity = F.round("strength", _STRENGTH_DECIMALS) / (F.col("count") + _SHRINKAGE)
     return (
-        both_ways(shared_works(topics))
-        .join(topics.groupBy(F.col("member").alias("a")).count(), "a")
-        .where(affinity >= MIN_AFFINITY)
+        shared_works_between(topics, reach.select("a"), targets.select("concept_id").distinct())
+        .join(reach, "a")
         .select(F.col("a").alias("concept_id"), F.col("b").alias("related"), F.ceil(affinity * _POINTS).alias("points"))
     )
 
@@ -81,7 +80,7 @@ def recommend_concepts(
     rows = materialize(rows.select(*key, "work_id", (F.col("period") < held_out_from).alias("is_past")).distinct())
     history = rows.where("is_past")
     own = materialize(history.groupBy(*key).agg(F.count("*").alias("works")))
-    model = files.store(concept_affinity(history), f"{output_dir}/{MODEL}")
+    model = files.store(concept_affinity(history, own), f"{output_dir}/{MODEL}")
 
     by_authors = number_rows(own.groupBy("concept_id").count(), [F.desc("count"), "concept_id"], "place")
     popular = materialize(first_unclaimed(own, by_authors, *key, k, "popularity_rank"))
@@ -111,11 +110,17 @@ def gap_staff_candidates(
     """
     key = [*PAIR, "author_id"]
     own = materialize(count_works(facts, key, settings, years))
-    model = materialize(concept_affinity(topic_rows(facts, settings, having=["work_id"])))
+    positive = materialize(gaps.where(comparable("gap_score") > 0).select(*PAIR, "gap_score"))
+    model = materialize(concept_affinity(topic_rows(facts, settings, having=["work_id"]), positive))
+    # A unit has at most one row per concept on either side, so its size does not matter here.
+    leads = (
+        spread(own.select(*PAIR).distinct(), *PAIR)
+        .join(positive.withColumnRenamed("concept_id", "related"), "unit_id")
+        .join(model, ["concept_id", "related"])
+    )
     candidates = (
-        own.join(model, "concept_id")
+        look_up(own, leads, PAIR)
         .withColumn("concept_id", F.col("related"))
-        .join(materialize(gaps.where(comparable("gap_score") > 0).select(*PAIR, "gap_score")), list(PAIR))
         .groupBy(*key, "gap_score")
         .agg((F.sum(F.col("works") * F.col("points")) / _POINTS).alias("closeness"))
         .join(own, key, "left_anti")

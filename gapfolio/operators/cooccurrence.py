@@ -4,7 +4,7 @@ import math
 from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapfolio.functions.documents import institution_ids
@@ -29,15 +29,30 @@ def shared_works(memberships: DataFrame, slice_members: int = SLICE_MEMBERS) ->
     be produced; but works with the same members are expanded only once, and a large work is cut into
     slices of bounded size whose combinations go to different tasks.
     """
-    sized = with_total(memberships, ["work_id"], F.lit(1), "size").where(F.col("size") > 1)
+    slices = _slices(_with_size(memberships), slice_members)
+    return _ties(slices, slices, F.col("a") < F.col("b"))
+
+
+def shared_works_between(memberships: DataFrame, lefts: DataFrame, rights: DataFrame) -> DataFrame:
+    """``shared_works`` for just the pairs of an ``a`` listed in ``lefts`` and another ``b`` listed in ``rights``."""
+    sized = _with_size(memberships)
+    left, right = (_slices(sized.join(side.toDF("member"), "member", "left_semi")) for side in (lefts, rights))
+    return _ties(left, right, F.col("a") != F.col("b"))
+
+
+def _with_size(memberships: DataFrame) -> DataFrame:
+    return with_total(memberships, ["work_id"], F.lit(1), "size").where(F.col("size") > 1)
+
+
+def _slices(sized: DataFrame, slice_members: int = SLICE_MEMBERS) -> DataFrame:
     slice_no = F.pmod(F.xxhash64("member"), F.ceil(F.col("size") / slice_members)).alias("slice_no")
-    slices = (
-        sized.groupBy("work_id", "size", slice_no)
-        .agg(F.sort_array(F.collect_list("member")).alias("left"))
-        .drop("slice_no")
-    )
+    return sized.groupBy("work_id", "size", slice_no).agg(F.sort_array(F.collect_list("member"))).drop("slice_no")
+
+
+def _ties(left: DataFrame, right: DataFrame, wanted: Column) -> DataFrame:
     tiles = (
-        slices.join(slices.withColumnRenamed("left", "right"), ["work_id", "size"])
+        left.toDF("work_id", "size", "left")
+        .join(right.toDF("work_id", "size", "right"), ["work_id", "size"])
         .groupBy("size", "left", "right")
         .agg(F.count("*").alias("works"))
     )
@@ -45,18 +60,12 @@ def shared_works(memberships: DataFrame, slice_members: int = SLICE_MEMBERS) ->
         spread(tiles, "size", "left", "right")
         .select("size", "works", "right", F.explode("left").alias("a"))
         .select("size", "works", "a", F.explode("right").alias("b"))
-        .where(F.col("a") < F.col("b"))
+        .where(wanted)
         .groupBy("a", "b")
         .agg(F.sum("works").alias("works"), F.sum(F.col("works") / (F.col("size") - 1)).alias("strength"))
     )
 
 
-def both_ways(pairs: DataFrame) -> DataFrame:
-    """Each row of ``shared_works`` once as it is and once with ``a`` and ``b`` swapped."""
-    swapped = F.struct(F.col("b").alias("a"), F.col("a").alias("b"))
-    return pairs.select(F.inline(F.array(F.struct("a", "b"), swapped)), *pairs.drop("a", "b").columns)
-
-
 def work_topics(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
     """The distinct rows of ``work_id`` and topic, the latter as ``member``."""
     rows = topic_rows(facts, settings, having=["work_id"])
@@ -116,20 +125,24 @@ def unit_collaboration(docs: DataFrame) -> DataFrame:
 def gap_partners(facts: DataFrame, gaps: DataFrame, k: int = TOP_PARTNERS, settings: Settings = DEFAULTS) -> DataFrame:
     """For each positive gap, the ``k`` closest collaborators that have critical mass in the concept.
 
-    ``gaps`` is the scorecard with gap scores. A gap's candidates are both collaborators of its unit
-    and staffed in its concept; it walks the shorter of those two lists and looks up the other, so
+    ``gaps`` is the scorecard with gap scores. Only units with a gap are paired, and only with units
+    that are staffed in some gap's concept. A gap's candidates are both collaborators of its unit and
+    staffed in its concept; it walks the shorter of those two lists and looks up the other, so
     neither a well-connected unit nor a popular concept multiplies the rows.
     """
     gaps = materialize(gaps)
+    positive = gaps.where(comparable("gap_score") > 0)
+    staffed = (
+        gaps.where("has_critical_mass")
+        .join(positive.select("concept_id").distinct(), "concept_id", "left_semi")
+        .select(F.col("unit_id").alias("partner_id"), "concept_id", F.col("active_hits").alias("partner_hits"))
+    )
     units = facts.select("work_id", F.col(settings.unit_column).alias("member")).where(known("work_id", "member"))
-    pairs = both_ways(shared_works(materialize(units.distinct())))
+    sides = positive.select("unit_id").distinct(), staffed.select("partner_id").distinct()
+    pairs = shared_works_between(materialize(units.distinct()), *sides)
     ties = materialize(pairs.select("a", "b", "works").toDF("unit_id", "partner_id", "joint_works"))
-    staffed = gaps.where("has_critical_mass").select(
-        F.col("unit_id").alias("partner_id"), "concept_id", F.col("active_hits").alias("partner_hits")
-    )
     sized = (
-        gaps.where(comparable("gap_score") > 0)
-        .join(ties.groupBy("unit_id").agg(F.count("*").alias("ties")), "unit_id")
+        positive.join(ties.groupBy("unit_id").agg(F.count("*").alias("ties")), "unit_id")
         .join(staffed.groupBy("concept_id").agg(F.count("*").alias("staffed")), "concept_id")
         .select(*PAIR, "gap_score", (F.col("ties") <= F.col("staffed")).alias("has_fewer_ties"))
     )
