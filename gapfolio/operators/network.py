@@ -18,12 +18,13 @@ from gapfolio.operators.relational import (
     look_up,
     number_rows,
     or_zero,
+    spread,
     union_all,
     with_row_ids,
     with_total,
 )
 from gapfolio.settings import DEFAULTS, Settings, Years
-from gapfolio.sources.storage import materialize, materialize_counted, materialize_observed
+from gapfolio.sources.storage import materialize, materialize_counted, materialize_observed, release
 
 DAMPING = 0.85
 _WORD_BITS = 64
@@ -66,30 +67,48 @@ def author_components(network: Network) -> DataFrame:
     return name_groups(with_component(network.authors.withColumn("node", F.col("author_id")), edges), "component")
 
 
+def stand_ins(memberships: DataFrame) -> DataFrame:
+    """Each ``author_id`` with their number of ``works`` and a ``stand_in``: the least author on just the same works.
+
+    Most people on a huge byline are alike in this way, so what would grow with its square is done once for them all.
+    """
+    hashes = [F.bit_xor(F.xxhash64(F.lit(seed), "work_id")) for seed in (0, 1)]
+    profiles = memberships.groupBy("author_id").agg(F.count("*").alias("works"), F.struct(*hashes).alias("profile"))
+    least = profiles.groupBy("profile").agg(F.min("author_id").alias("stand_in"))
+    return look_up(profiles, least, ["profile"]).drop("profile")
+
+
 def coauthor_counts(network: Network) -> DataFrame:
     """Each author's exact number of distinct ``coauthors``.
 
-    An author's largest work counts by its size and is never expanded. The other works add whoever
-    is not on that one. Bylines are compared as bit sets, 64 authors to a row, with authors numbered
-    so that those of one large work lie side by side.
+    Only ``stand_ins`` are counted. An author's largest work counts by its size and is never expanded.
+    The other works add whoever is not on that one. Bylines are compared as bit sets, 64 authors to a
+    row, with authors numbered so that those of one large work lie side by side, and a work's visitors
+    meet its bit sets in slices that go to different tasks.
     """
     largest = first_per_key(network.bylines, ["author_id"], [F.desc("size"), "work_id"])
-    homes = number_rows(largest.withColumnRenamed("work_id", "home"), ["home", "author_id"], "number")
+    described = largest.withColumnRenamed("work_id", "home").join(stand_ins(network.bylines), "author_id")
+    homes = number_rows(described, ["home", "stand_in", "author_id"], "number")
     numbered = network.bylines.drop("size").join(homes, "author_id")
-    bit_sets = numbered.groupBy("work_id", F.expr(f"number div {_WORD_BITS}").alias("word")).agg(
-        F.bit_or(F.expr(f"shiftleft(1L, int(number % {_WORD_BITS}))")).alias("bits")
+    word = F.expr(f"number div {_WORD_BITS}")
+    bit = F.expr(f"shiftleft(1L, int(number % {_WORD_BITS}))")
+    bit_sets = materialize(numbered.groupBy("work_id", word.alias("word")).agg(F.bit_or(bit).alias("bits")))
+    visitors = (
+        numbered.where((F.col("work_id") != F.col("home")) & (F.col("author_id") == F.col("stand_in")))
+        .groupBy("work_id", "home", word.alias("slice_no"))
+        .agg(F.collect_list("stand_in").alias("visitors"))
     )
     elsewhere = (
-        numbered.where(F.col("work_id") != F.col("home"))
-        .join(bit_sets, "work_id")
-        .groupBy("author_id", "home", "word")
+        spread(look_up(visitors, bit_sets, ["work_id"]), "slice_no", "word")
+        .withColumn("stand_in", F.explode("visitors"))
+        .groupBy("slice_no", "word", "stand_in", "home")
         .agg(F.bit_or("bits").alias("bits"))
-        .join(bit_sets.toDF("home", "word", "home_bits"), ["home", "word"], "left")
-        .select("author_id", F.bit_count(F.col("bits").bitwiseAND(F.bitwise_not(or_zero("home_bits")))).alias("met"))
     )
-    at_home = homes.select("author_id", (F.col("size") - 1).alias("met"))
-    met = union_all([at_home, elsewhere, network.authors.select("author_id")])
-    return met.groupBy("author_id").agg(or_zero(F.sum("met")).alias("coauthors"))
+    strangers = F.bit_count(F.col("bits").bitwiseAND(F.bitwise_not(or_zero("home_bits"))))
+    compared = look_up(elsewhere, bit_sets.toDF("home", "word", "home_bits"), ["home", "word"], "left")
+    met = look_up(homes, compared.groupBy("stand_in").agg(F.sum(strangers).alias("strangers")), ["stand_in"], "left")
+    coauthors = or_zero(F.col("size") - 1) + or_zero("strangers")
+    return network.authors.join(met, "author_id", "left").select("author_id", coauthors.alias("coauthors"))
 
 
 def influence(network: Network, damping: float = DAMPING, tolerance: float = 0.01) -> DataFrame:
@@ -113,6 +132,7 @@ def influence(network: Network, damping: float = DAMPING, tolerance: float = 0.0
 
     scale = (1 - damping) / (1 - damping * (everyone - linked) / max(everyone, 1))
     ranked = authors.join(_settled_ranks(start, bylines, damping, tolerance), "author", "left")
+    release(works, bylines)
     return ranked.select("author_id", (F.coalesce("rank", F.lit(1.0)) * scale).alias("influence"), "link_weight")
 
 
@@ -121,7 +141,7 @@ def _settled_ranks(start: DataFrame, bylines: DataFrame, damping: float, toleran
 
     In each step authors pay into the pool of each of their works and draw out what the others paid.
     """
-    state, boost = start.withColumn("previous", F.col("rank")), 1.0
+    state, stored, boost = start.withColumn("previous", F.col("rank")), start, 1.0
     for step in count(1):
         offers = state.withColumn("offer", F.col("rank") / F.col("link_weight"))
         pools = bylines.join(offers, "author").groupBy("work").agg(F.sum("offer").alias("pool"))
@@ -132,6 +152,8 @@ def _settled_ranks(start: DataFrame, bylines: DataFrame, damping: float, toleran
         stepped, (residual,) = materialize_observed(
             summed.select(*state.columns, plain_step.alias("next")), F.max(F.abs(F.col("next") - F.col("rank")))
         )
+        release(stored)
+        stored = stepped
         if (residual or 0) <= tolerance:
             break
         boosted = F.col("previous") + boost * (F.col("next") - F.col("previous"))

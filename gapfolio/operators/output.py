@@ -64,8 +64,8 @@ def output_rollup(facts: DataFrame) -> DataFrame:
     """Exact distinct works, authors and concepts at five grains, from unit and year to grand total.
 
     Grouping sets over three distinct counts would copy every fact row fifteen times. Here the
-    members of the finest grain are found first. Brought together by member, of which each group
-    holds one row at most, they are copied to the coarser grains and counted without another shuffle.
+    members of the finest grain are found first, and only those are copied to the coarser grains.
+    Every shuffle goes by group and member together, so neither a large unit nor a popular concept is hot.
     """
 
     def group(grain: str, keys: Sequence[str]) -> Column:
@@ -78,7 +78,7 @@ def output_rollup(facts: DataFrame) -> DataFrame:
     # The grand total has a row even if there are no facts.
     total = facts.sparkSession.range(1).select(F.lit("total").alias("grain"))
     return (
-        union_all([finest.repartition("member").select(groups, "kind", "member").distinct(), total])
+        union_all([finest.select(groups, "kind", "member").distinct(), total])
         .groupBy("grain", *ROLLUP_KEYS)
         .agg(*[F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(ROLLUP_COUNTS)])
     )

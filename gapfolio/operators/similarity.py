@@ -5,28 +5,29 @@ everyone. Instead Spark deals profiles into tiles of a fixed size; a task scores
 matrix product and lets only each profile's best few neighbours out.
 """
 
-import math
-
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gapfolio.functions.measures import COMPARED_DECIMALS, comparable
 from gapfolio.operators.panel import PAIR, count_works, topic_rows
-from gapfolio.operators.relational import number_rows, spread, top_per_key
+from gapfolio.operators.relational import join_exploded, number_rows, or_zero, spread, top_per_key
 from gapfolio.settings import DEFAULTS, Settings
-from gapfolio.sources.storage import materialize, materialize_counted
+from gapfolio.sources.storage import materialize
 
 TOP_PEERS = 10
 TOP_NEIGHBOURS = 5
-UNIT_BLOCK = 1024
+UNIT_BLOCK = 256
 AUTHOR_BLOCK = 512
 AUTHOR_ORDERINGS = 10
 
 _NEIGHBOURS = "id STRING, other STRING, similarity DOUBLE, shared BIGINT"
 _MIN_HASHES = 6
 _COLUMNS_PER_PRODUCT = 4096
+_PARTY_BLOCKS = 8
+# Cosines this close may be equal once they are rounded for ranking.
+_TIE_MARGIN = 2 * 10**-COMPARED_DECIMALS
 
 
 def similar_units(
@@ -34,35 +35,54 @@ def similar_units(
 ) -> DataFrame:
     """Each unit's ``k`` closest peers by the cosine of their works per concept, exactly.
 
-    Units are hashed into blocks and a tile holds two blocks, so every two units meet exactly once.
+    Units with the same main concept are put into one block, where each finds ``k`` good peers at once.
+    A unit then visits only the blocks that could hold a better one, going by each block's greatest weight
+    per concept, and just the visitors are multiplied with the block.
     """
-    profiles, units = materialize_counted(
-        count_works(facts, PAIR, settings)
-        .groupBy(F.col("unit_id").alias("id"))
-        .agg(F.collect_list(F.struct(F.xxhash64("concept_id").alias("concept"), "works")).alias("entries"))
-        .select("id", F.col("entries.concept").alias("concepts"), F.col("entries.works").alias("works"))
-    )
-    blocks = max(1, math.ceil(units / block_size))
-    dealt = (
-        profiles.withColumn("block", F.pmod(F.xxhash64("id"), F.lit(blocks)))
-        .withColumn("met", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
-        .withColumn("tile", F.least("block", "met") * blocks + F.greatest("block", "met"))
+    cells = count_works(facts, PAIR, settings).withColumn("concept", F.xxhash64("concept_id"))
+    entries = F.sort_array(F.collect_list(F.struct("works", "concept")), asc=False).alias("entries")
+    profiles = cells.groupBy(F.col("unit_id").alias("id")).agg(entries, F.sqrt(F.sum(F.pow("works", 2))).alias("norm"))
+    numbered = number_rows(profiles, [F.slice("entries.concept", 1, 2), "id"], "number")
+    hosts = materialize(numbered.withColumn("block", F.expr(f"(number - 1) div {block_size}")))
+    at_home = materialize(_best_of_block(hosts, hosts, k, block_size))
+
+    floors = at_home.groupBy("id").agg(F.when(F.count("*") == k, F.min("similarity")).alias("floor"))
+    weights = hosts.select("id", "block", "norm", F.inline("entries")).withColumn("weight", F.expr("works / norm"))
+    peaks = materialize(weights.groupBy("concept", F.col("block").alias("visited")).agg(F.max("weight").alias("peak")))
+    visits = (
+        join_exploded(spread(weights, "id"), peaks, "concept")
+        .where(F.col("visited") != F.col("block"))
+        .groupBy("id", "visited")
+        .agg(F.least(F.sum(F.col("weight") * F.col("peak")), F.sqrt(F.sum(F.pow("weight", 2)))).alias("ceiling"))
+        .join(floors, "id", "left")
+        .where(F.col("ceiling") + _TIE_MARGIN >= or_zero("floor"))
     )
-
-    def score_tile(tile: pd.DataFrame) -> pd.DataFrame:
-        tile = tile.sort_values("id")
-        dots = _inner_products(tile["concepts"], np.concatenate(tile["works"].to_list()).astype(float))
-        norms = np.sqrt(dots.diagonal())
-        meets_here = tile["met"].to_numpy()[:, None] == tile["block"].to_numpy()
-        return _best(tile["id"], meets_here * dots / np.outer(norms, norms), _inner_products(tile["concepts"]), k)
-
-    found = spread(dealt, "tile").groupBy("tile").applyInPandas(score_tile, _NEIGHBOURS)
+    visitors = materialize(hosts.drop("block").join(visits.select("id", F.col("visited").alias("block")), "id"))
+    found = at_home.unionByName(_best_of_block(visitors, hosts, k, block_size))
     ranked = top_per_key(found, ["id"], [comparable("similarity").desc(), "other"], k, "rank")
     return ranked.select("id", "other", "rank", "similarity", "shared").toDF(
         "unit_id", "peer_id", "peer_rank", "similarity", "shared_concepts"
     )
 
 
+def _best_of_block(visitors: DataFrame, hosts: DataFrame, k: int, block_size: int) -> DataFrame:
+    """Each visitor's ``k`` best among the hosts of its ``block``; a task takes a bounded party of visitors."""
+
+    def score(party: pd.DataFrame, block: pd.DataFrame) -> pd.DataFrame:
+        block = block.sort_values("id")
+        cosines = _inner_products(party, block, "works") / np.outer(party["norm"], block["norm"])
+        return _best(party["id"], block["id"], cosines, _inner_products(party, block), k)
+
+    def grouped(rows: DataFrame) -> GroupedData:
+        named = rows.select("block", "party", "id", "norm", "entries.concept", "entries.works")
+        tiles = named.toDF("block", "party", "id", "norm", "concepts", "works")
+        return spread(tiles, "block", "party").groupBy("block", "party")
+
+    parties = visitors.withColumn("party", F.expr(f"(number - 1) div {_PARTY_BLOCKS * block_size}"))
+    hosting = hosts.join(parties.select("block", "party").distinct(), "block")
+    return grouped(parties).cogroup(grouped(hosting)).applyInPandas(score, _NEIGHBOURS)
+
+
 def similar_authors(
     facts: DataFrame,
     k: int = TOP_NEIGHBOURS,
@@ -92,9 +112,9 @@ def similar_authors(
     def score_tile(tile: pd.DataFrame) -> pd.DataFrame:
         # A tile at the end of one ordering runs on into the next and may hold an author twice.
         tile = tile.drop_duplicates("id").sort_values("id")
-        shared = _inner_products(tile["concepts"]).astype(float)
+        shared = _inner_products(tile, tile).astype(float)
         sizes = shared.diagonal()
-        return _best(tile["id"], shared / (sizes[:, None] + sizes - shared), shared, k)
+        return _best(tile["id"], tile["id"], shared / (sizes[:, None] + sizes - shared), shared, k)
 
     found = spread(dealt, "tile").groupBy("tile").applyInPandas(score_tile, _NEIGHBOURS)
     distinct = found.repartition("id").select("id", "other", "similarity").distinct()
@@ -104,26 +124,28 @@ def similar_authors(
     )
 
 
-def _inner_products(concepts: pd.Series, values: np.ndarray | None = None) -> np.ndarray:
-    """All inner products of sparse rows (ones if no values are given), a bounded band of columns at a time."""
-    rows = np.repeat(np.arange(len(concepts)), concepts.map(len))
-    columns, vocabulary = pd.factorize(np.concatenate(concepts.to_list()))
-    values = np.ones(len(rows), np.float32) if values is None else values
-    products = np.zeros((len(concepts), len(concepts)), values.dtype)
+def _inner_products(left: pd.DataFrame, right: pd.DataFrame, values: str | None = None) -> np.ndarray:
+    """The inner products of two sets of sparse rows (ones if no values are named), a band of columns at a time."""
+    both = pd.concat([left, right])
+    rows = np.repeat(np.arange(len(both)), both["concepts"].map(len))
+    columns, vocabulary = pd.factorize(np.concatenate(both["concepts"].to_list()))
+    entries = np.concatenate(both[values].to_list()).astype(float) if values else np.ones(len(rows), np.float32)
+    products = np.zeros((len(left), len(right)), entries.dtype)
     for start in range(0, len(vocabulary), _COLUMNS_PER_PRODUCT):
-        band = np.zeros((len(concepts), min(_COLUMNS_PER_PRODUCT, len(vocabulary) - start)), values.dtype)
+        band = np.zeros((len(both), min(_COLUMNS_PER_PRODUCT, len(vocabulary) - start)), entries.dtype)
         inside = (columns >= start) & (columns < start + band.shape[1])
-        band[rows[inside], columns[inside] - start] = values[inside]
-        products += band @ band.T
+        band[rows[inside], columns[inside] - start] = entries[inside]
+        products += band[: len(left)] @ band[len(left) :].T
     return products
 
 
-def _best(sorted_ids: pd.Series, similarity: np.ndarray, shared: np.ndarray, k: int) -> pd.DataFrame:
-    """Each row's ``k`` most similar other rows with a positive similarity; ties go to the least ID."""
-    ids = sorted_ids.to_numpy()
+def _best(ids: pd.Series, sorted_others: pd.Series, similarity: np.ndarray, shared: np.ndarray, k: int) -> pd.DataFrame:
+    """Each row's ``k`` most similar columns of another ID with a positive similarity; ties go to the least ID."""
+    ids, others = ids.to_numpy(), sorted_others.to_numpy()
     rows = np.arange(len(ids))
     remaining = np.where(similarity > 0, similarity.round(COMPARED_DECIMALS), -1.0)
-    remaining[rows, rows] = -1
+    itself = pd.Index(others).get_indexer(ids)
+    remaining[rows[itself >= 0], itself[itself >= 0]] = -1
     picks = []
     for _ in range(k):
         best = remaining.argmax(axis=1)
@@ -131,4 +153,4 @@ def _best(sorted_ids: pd.Series, similarity: np.ndarray, shared: np.ndarray, k:
         remaining[rows, best] = -1
     own, other = np.hstack(picks)
     figures = {"similarity": similarity[own, other], "shared": shared[own, other].astype(np.int64)}
-    return pd.DataFrame({"id": ids[own], "other": ids[other], **figures})
+    return pd.DataFrame({"id": ids[own], "other": others[other], **figures})

@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from gapfolio.operators.output import output_rollup
 from gapfolio.operators.relational import with_total
 from gapfolio.operators.rules import apply_overrides
 from gapfolio.plans.catalog import named_queries
@@ -57,3 +58,12 @@ def test_a_hot_key_is_split_when_the_other_side_is_too_large_to_broadcast(spark,
     assert len(joined.collect()) == 60_000
     joined.explain()
     assert "skew=true" in capsys.readouterr().out
+
+
+def test_a_concept_in_every_unit_is_no_hot_key_of_the_rollup(spark, capsys):
+    names = ("institution_ror", "unit_id_auto", "work_id", "author_id")
+    facts = spark.range(5000).selectExpr(*[f"string(id) AS {name}" for name in names], "2020 year", "'C' concept_id")
+    rollup = output_rollup(facts)
+    rollup.explain()
+    assert all("institution_ror" in keys for keys in re.findall(r"hashpartitioning\((.*?)\)", capsys.readouterr().out))
+    assert rollup.where("grain = 'total'").first()[-3:] == (5000, 5000, 1)
