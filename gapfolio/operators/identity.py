@@ -7,13 +7,18 @@ from gapfolio.functions.documents import institution_id, is_usable_concept
 from gapfolio.functions.text import name_key, non_blank, strip
 from gapfolio.operators.components import star_edges, with_component
 from gapfolio.operators.documents import explode_authors, newest_records
-from gapfolio.operators.relational import known, look_up, or_zero, union_all, with_row_ids
+from gapfolio.operators.network import stand_ins
+from gapfolio.operators.relational import known, look_up, or_zero, spread, union_all, with_row_ids, with_total
 from gapfolio.operators.roster import listed_authors, listed_id, listed_lines
 from gapfolio.settings import DEFAULTS, Settings
+from gapfolio.sources.storage import materialize
 
 # Fewer works than this are a stray record, not a second person.
 MIN_STRAND_WORKS = 2
 
+_BYLINE = ("work_id", "stand_in", "alike")
+_SLICE_SUSPECTS = 256
+
 
 def roster_id_candidates(roster: DataFrame, docs: DataFrame) -> DataFrame:
     """For roster lines without an ID, the catalogue authors whose name has the same words."""
@@ -35,23 +40,28 @@ def author_profile_audit(docs: DataFrame, roster: DataFrame, settings: Settings
     """Author IDs that look ``blended`` from several people or ``split`` from one, with the ``reason``.
 
     Blended: ``unrelated_works`` if the ID's works fall into strands that share no institution, topic
-    or lead author; ``several_orcids`` if roster lines give it different ORCIDs.
-    Split: ``same_name_and_circle`` if IDs with one name share an institution or a lead author but
-    never a work; ``same_orcid`` if the roster gives several IDs one ORCID.
+    or co-author; ``several_orcids`` if roster lines give it different ORCIDs.
+    Split: ``same_name_and_circle`` if IDs with one name share an institution or a co-author, leaving out
+    IDs that signed a work together with a namesake; ``same_orcid`` if the roster gives several IDs one ORCID.
 
     ``profiles`` is the number of people in a blended ID, or of IDs of a split person. ``merge_into``
     names the ID with most works among those of a split person.
     """
     signatures = with_row_ids(_signatures(docs, settings), "node")
-    works = signatures.groupBy("author_id").agg(F.count("*").alias("works"))
+    authors = materialize(stand_ins(signatures))
+    works = authors.select("author_id", "works")
+    # Only someone with two works can connect any, and one stands for all who have the same works.
+    connectors = authors.where((F.col("works") > 1) & (F.col("author_id") == F.col("stand_in")))
+    alike = authors.groupBy("stand_in").agg(F.count("*").alias("alike"))
+    bylines = materialize(signatures.join(connectors.join(alike, "stand_in"), "author_id").select(*_BYLINE))
     orcid = F.nullif(F.upper(F.substring_index(non_blank("orcid"), "/", -1)), F.lit("NAN"))
     orcids = listed_lines(roster).select("author_id", orcid.alias("person")).where(known("person")).distinct()
 
     findings = union_all(
         [
-            _blended(_strands(signatures), "unrelated_works"),
+            _blended(_strands(signatures, bylines), "unrelated_works"),
             _blended(orcids, "several_orcids"),
-            _split(_namesake_circles(signatures), works, "same_name_and_circle"),
+            _split(_namesake_circles(signatures, bylines), works, "same_name_and_circle"),
             _split(orcids, works, "same_orcid"),
         ]
     )
@@ -64,14 +74,10 @@ def author_profile_audit(docs: DataFrame, roster: DataFrame, settings: Settings
 
 
 def _signatures(docs: DataFrame, settings: Settings) -> DataFrame:
-    """Per author and current work: the name, the ``circle`` (institutions, lead authors) and the ``topics``."""
+    """Per author and current work: the name, the ``institutions`` and the ``topics``."""
     topics = F.filter("concepts", lambda concept: is_usable_concept(concept) & concept["level"].isin(*settings.levels))
-    byline = F.col("authorships.author.id")
-    leads = F.array(F.get(byline, 0), F.try_element_at(byline, F.lit(-1)))
-    works = newest_records(docs).select("id", "authorships", topics["id"].alias("topics"), leads.alias("leads"))
-
-    institutions = F.coalesce(F.transform("authorship.institutions", institution_id), F.array())
-    other_leads = F.filter("leads", lambda lead: (lead != F.col("author_id")) & (lead != ""))
+    works = newest_records(docs).select("id", "authorships", topics["id"].alias("topics"))
+    institutions = F.array_compact(F.transform("authorship.institutions", institution_id))
     return (
         explode_authors(works)
         .where(F.col("author_id") != "")
@@ -79,26 +85,51 @@ def _signatures(docs: DataFrame, settings: Settings) -> DataFrame:
             "author_id",
             F.col("id").alias("work_id"),
             name_key("authorship.author.display_name").alias("name"),
-            F.array_compact(F.array_union(institutions, other_leads)).alias("circle"),
+            F.coalesce(institutions, F.array()).alias("institutions"),
             F.coalesce("topics", F.array()).alias("topics"),
         )
     )
 
 
-def _strands(signatures: DataFrame) -> DataFrame:
-    """One row per author and sizeable group of their works that shared traits hold together."""
-    traits = signatures.select("author_id", "node", F.explode(F.array_union("circle", "topics")).alias("trait"))
-    strands = with_component(signatures, star_edges(traits, ["author_id", "trait"])).groupBy("author_id", "component")
-    return strands.count().where(F.col("count") >= MIN_STRAND_WORKS)
+def _strands(signatures: DataFrame, bylines: DataFrame) -> DataFrame:
+    """One row per author and sizeable group of their works that nothing connects with the others.
+
+    Institutions and topics already unite the works of most authors; only the rest have their bylines read.
+    """
+    traits = signatures.select("author_id", "node", F.explode(F.array_union("institutions", "topics")).alias("trait"))
+    placed = with_component(signatures, star_edges(traits, ["author_id", "trait"]))
+    placed = materialize(placed.select("author_id", "work_id", F.col("component").alias("node")))
+    strands = materialize(placed.groupBy("author_id", "node").count().where(F.col("count") >= MIN_STRAND_WORKS))
+    doubtful = strands.groupBy("author_id").count().where(F.col("count") > 1)
+    links = _coauthor_edges(look_up(placed, doubtful, ["author_id"], "left_semi"), "author_id", bylines)
+    return with_component(strands, links).select("author_id", "component").distinct()
 
 
-def _namesake_circles(signatures: DataFrame) -> DataFrame:
-    """Each author with the ``person`` shared by all IDs of the same name in the same circle."""
+def _namesake_circles(signatures: DataFrame, bylines: DataFrame) -> DataFrame:
+    """Each author that has namesakes, with the ``person`` shared by all IDs of that name in the same circle."""
     named = signatures.where(known("name")).withColumn("node", F.col("author_id"))
-    cosigned = named.groupBy("name", "work_id").count().where(F.col("count") > 1)
-    circles = named.join(cosigned, "name", "left_anti").select("name", "node", F.explode("circle").alias("trait"))
-    people = with_component(named.select("author_id", "node").distinct(), star_edges(circles, ["name", "trait"]))
-    return people.select("author_id", F.col("component").alias("person"))
+    signed = with_total(named, ["name", "work_id"], F.lit(1), "namesakes")
+    apart = signed.groupBy("name", "node").agg(F.max("namesakes").alias("most")).where(F.col("most") == 1)
+    ids = materialize(with_total(materialize(apart), ["name"], F.lit(1), "ids").where(F.col("ids") > 1))
+    suspects = look_up(named, ids, ["name", "node"], "left_semi")
+    places = star_edges(suspects.withColumn("place", F.explode("institutions")), ["name", "place"])
+    edges = places.unionByName(_coauthor_edges(suspects, "name", bylines))
+    return with_component(ids.select("node").distinct(), edges).toDF("author_id", "person")
+
+
+def _coauthor_edges(suspects: DataFrame, scope: str, bylines: DataFrame) -> DataFrame:
+    """Edges that connect the ``node`` values of one ``scope`` whose works have a co-author in common, at any position.
+
+    The suspects of a large work meet its byline in slices that go to different tasks.
+    """
+    counted = with_total(suspects, ["work_id"], F.lit(1), "suspects")
+    slice_no = F.pmod(F.xxhash64("author_id"), F.ceil(F.col("suspects") / _SLICE_SUSPECTS)).alias("slice_no")
+    suspect = F.struct(F.col(scope).alias("scope"), "node", "author_id")
+    slices = counted.groupBy("work_id", slice_no).agg(F.collect_list(suspect).alias("slice"))
+    met = spread(look_up(bylines, slices, ["work_id"]), *_BYLINE, "slice_no").select(*_BYLINE, F.inline("slice"))
+    is_someone_else = (F.col("stand_in") != F.col("author_id")) | (F.col("alike") > 1)
+    circles = materialize(met.where(is_someone_else).select("scope", "stand_in", "node").distinct())
+    return star_edges(circles, ["scope", "stand_in"])
 
 
 def _blended(people: DataFrame, reason: str) -> DataFrame:

@@ -37,3 +37,20 @@ def test_planted_blends_and_splits(spark):
             ("alias", "split", "same_orcid", 2, "mover", 0, True),
         ],
     )
+
+
+def test_whole_bylines_count_and_unrelated_namesakes_hide_no_split(spark):
+    def work_of(number, author, name, colleague, topic):
+        byline = [authorship(f"first{number}"), authorship(author, name=name), authorship(colleague)]
+        return doc(number, f"w{number}", [*byline, authorship(f"last{number}")], [concept(topic)])
+
+    works = [
+        ("main", "Cy Moor", "friend", "tides"),
+        ("duplicate", "Cy Moor", "friend", "waves"),
+        ("stranger", "Cy Moor", "nobody", "verse"),
+        *[("broad", "Al Vo", "mentor", topic) for topic in ("optics", "optics", "soil", "soil")],
+    ]
+    docs = [work_of(number, *described) for number, described in enumerate(works)]
+    docs += [doc(99, "joint", [authorship("parent", name="Cy Moor"), authorship("child", name="Cy Moor")])]
+    found = author_profile_audit(frame(spark, "work_docs", docs), frame(spark, "roster", []))
+    assert_rows(found.select("author_id", "finding"), [("main", "split"), ("duplicate", "split")])
