@@ -2,19 +2,19 @@
 
 Titles are too short for topic models to get a hold on. This is co-word analysis instead: word stems
 that keep appearing in the same titles are grouped by modularity, which also settles how many themes
-there are.
+there are. Stems are weighted, never dropped: numbers and stems in every title or just one say next to nothing.
 """
 
 from pyspark.ml.feature import StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapfolio.functions.documents import institution_ids, top_field
+from gapfolio.functions.documents import institution_ids
 from gapfolio.functions.measures import share
 from gapfolio.functions.text import words
 from gapfolio.operators.documents import newest_records
-from gapfolio.operators.modularity import merge_communities
-from gapfolio.operators.relational import first_per_key, known, spread, top_per_key, with_total
+from gapfolio.operators.modularity import Graph
+from gapfolio.operators.relational import first_per_key, known, look_up, spread, top_per_key, with_total
 from gapfolio.operators.taxonomy import tag_texts
 from gapfolio.sources import files
 from gapfolio.sources.storage import materialize, materialize_counted
@@ -22,75 +22,69 @@ from gapfolio.sources.storage import materialize, materialize_counted
 THEMES = "themes"
 THEME_TERMS = 8
 
-# A stem must recur to say anything, and one that is in many titles is phrasing rather than subject.
-MIN_TERM_WORKS = 2
-MAX_TERM_SHARE = 0.03
-
+# Weights are whole numbers, in this many steps per unit of inverse document frequency.
+_WEIGHT_STEPS = 50
 # Common English endings, cut off where at least four letters remain.
 _ENDINGS = r"(?<=\p{L}{4})(al|ations?|ed|ical|ics?|ings?|ites?|s)\z"
 
 
-def discover_themes(
-    docs: DataFrame, nodes: DataFrame, output_dir: str, max_term_share: float = MAX_TERM_SHARE
-) -> DataFrame:
-    """Each institution's works and ``share`` per theme, a work counting for the theme of most of its stems.
+def discover_themes(docs: DataFrame, nodes: DataFrame, output_dir: str) -> DataFrame:
+    """Each institution's titled works and their ``share`` per theme; a work counts where its stems weigh most.
 
-    A ``theme`` is named after its commonest stem and described by ``terms``. ``untagged_share`` is the
-    part of its works that no taxonomy keyword matches, and ``new_terms`` are the commonest stems of
-    those, written as prefix keywords: where that share is high, they are the makings of a new node.
-    The themes are also written under ``output_dir``.
+    A ``theme`` is named after its most telling stem and described by ``terms``. Works that have no stem
+    which meets another in any title are counted under a null theme, so a unit's works all add up.
+    ``untagged_share`` is the part of a theme's works that no taxonomy keyword matches, and ``new_terms``
+    are the most telling stems of those, written as prefix keywords: where that share is high, they are
+    the makings of a new node. The themes are also written under ``output_dir``.
     """
-    described = {"units": institution_ids(F.col("authorships")), "field": top_field(F.col("concepts"))}
-    current = newest_records(docs.withColumns(described)).select(F.col("id").alias("work_id"), "title", *described)
-    works, count = materialize_counted(spread(current, "work_id"))
-    terms = _subject_terms(works, max(MIN_TERM_WORKS, count * max_term_share))
-    uses = terms.join(_group_terms(terms), "node")
+    current = newest_records(docs.withColumn("units", institution_ids(F.col("authorships"))))
+    titled = current.where(F.col("title") != "").select(F.col("id").alias("work_id"), "title", "units")
+    works, count = materialize_counted(spread(titled, "work_id"))
+    terms = _weighted_terms(works, count)
+    uses = look_up(terms, materialize(Graph.of(terms).communities()), ["node"])
 
-    votes = uses.groupBy("work_id", "theme").agg(F.count("*").alias("stems"), F.max("term_works").alias("commonest"))
+    votes = uses.groupBy("work_id", "community").agg(F.sum("mass").alias("votes"))
     themed = materialize(
-        first_per_key(votes, ["work_id"], [F.desc("stems"), F.desc("commonest"), "theme"])
+        works.join(first_per_key(votes, ["work_id"], [F.desc("votes"), "community"]), "work_id", "left")
         .join(tag_texts(works, "work_id", "title", nodes).groupBy("work_id").count(), "work_id", "left")
-        .select("work_id", "theme", (~known("count")).alias("untagged"))
+        .select("work_id", "units", F.coalesce("community", F.lit(0)).alias("community"), ~known("count"))
+        .toDF("work_id", "units", "community", "untagged")
     )
-    own_uses = uses.join(themed, ["work_id", "theme"])
-    themes = files.store(
-        themed.groupBy("theme")
+    own_uses = uses.join(themed, ["work_id", "community"])
+    themes = materialize(
+        themed.groupBy("community")
         .agg(F.avg(F.col("untagged").cast("int")).alias("untagged_share"))
-        .join(_top_terms(own_uses, "terms"), "theme")
-        .join(_top_terms(own_uses.where("untagged"), "new_terms"), "theme", "left"),
-        f"{output_dir}/{THEMES}",
+        .join(_top_terms(own_uses, "terms"), "community", "left")
+        .join(_top_terms(own_uses.where("untagged"), "new_terms"), "community", "left")
+        .withColumn("theme", F.substring_index("terms", "*", 1))
     )
+    described = ("terms", "untagged_share", "new_terms")
+    files.write_dataset(themes.select("theme", *described), f"{output_dir}/{THEMES}")
 
-    units = works.join(themed, "work_id").select(F.explode("units").alias("unit_id"), "theme")
-    mix = with_total(units.groupBy("unit_id", "theme").agg(F.count("*").alias("works")), ["unit_id"], "works", "total")
-    return mix.join(themes, "theme").select(
-        "unit_id", "theme", "works", share("works", "total").alias("share"), "terms", "untagged_share", "new_terms"
+    units = themed.select(F.explode("units").alias("unit_id"), "community").groupBy("unit_id", "community")
+    mix = with_total(units.agg(F.count("*").alias("works")), ["unit_id"], "works", "total")
+    return look_up(mix, themes, ["community"]).select(
+        "unit_id", "theme", "works", share("works", "total").alias("share"), *described
     )
 
 
-def _subject_terms(works: DataFrame, max_works: float) -> DataFrame:
-    """Each work's distinct telling stems as ``node``, with the number of works that have the stem."""
+def _weighted_terms(works: DataFrame, work_count: int) -> DataFrame:
+    """Each work's distinct stems as ``node``, with the number of works that have the stem and its weight, ``mass``."""
     stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
     stems = F.transform(F.array_except(words("title"), stop_words), lambda word: F.regexp_replace(word, _ENDINGS, ""))
-    terms = works.select("work_id", "field", F.explode(F.array_distinct(stems)).alias("node"))
-    counted = with_total(materialize(terms.where(F.col("node").rlike(r"\p{L}{3}"))), ["node"], F.lit(1), "term_works")
-    return materialize(counted.where(F.col("term_works").between(MIN_TERM_WORKS, max_works)))
-
-
-def _group_terms(terms: DataFrame) -> DataFrame:
-    """The ``theme`` of every stem that shares a title with another."""
-    linked = materialize(
-        with_total(terms, ["work_id"], F.lit(1), "size")
-        .groupBy("node", "term_works")
-        .agg(F.sum(F.col("size") - 1).alias("weight"), F.mode("field", deterministic=True).alias("near"))
-        .where(F.col("weight") > 0)
-    )
-    grouped = merge_communities(linked.withColumn("community", F.col("node")), terms.select("work_id", "node"))
-    names = first_per_key(grouped, ["community"], [F.desc("term_works"), "node"])
-    return grouped.join(names.select("community", F.col("node").alias("theme")), "community").select("node", "theme")
+    listed = works.select("work_id", F.array_distinct(stems).alias("stems"))
+    terms = materialize(listed.select("work_id", F.size("stems").alias("length"), F.explode("stems").alias("node")))
+    rarity, recurrence = F.log(work_count / F.col("term_works")), 1 - 1 / F.col("term_works")
+    # All links of a title together weigh about the same, however long it is.
+    weight = F.when(F.col("node").rlike(r"\p{L}{3}"), rarity * recurrence / F.col("length"))
+    mass = F.greatest(F.round(_WEIGHT_STEPS * weight).cast("long"), F.lit(1))
+    return materialize(with_total(terms, ["node"], F.lit(1), "term_works").withColumn("mass", mass))
 
 
 def _top_terms(uses: DataFrame, name: str) -> DataFrame:
-    top = top_per_key(uses.groupBy("theme", "node").count(), ["theme"], [F.desc("count"), "node"], THEME_TERMS, "place")
+    """Per community, the stems that are frequent in its works and seldom elsewhere."""
+    counted = uses.groupBy("community", "node", "term_works").agg((F.sum("mass") * F.count("*")).alias("presence"))
+    telling = F.col("presence") / F.col("term_works")
+    top = top_per_key(counted, ["community"], [telling.desc(), "node"], THEME_TERMS, "place")
     keywords = F.collect_list(F.struct("place", F.concat("node", F.lit("*")).alias("keyword")))
-    return top.groupBy("theme").agg(F.array_join(F.sort_array(keywords)["keyword"], "|").alias(name))
+    return top.groupBy("community").agg(F.array_join(F.sort_array(keywords)["keyword"], "|").alias(name))

@@ -4,30 +4,28 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapfolio.functions.measures import share
-from gapfolio.operators.modularity import BLOCK_GROUPS, merge_communities, modularity
-from gapfolio.operators.network import Network, author_components, build_network, name_groups
+from gapfolio.operators.modularity import Graph
+from gapfolio.operators.network import author_components, build_network, name_groups
 from gapfolio.operators.people import main_institutions
-from gapfolio.operators.relational import first_per_key, look_up, with_total
+from gapfolio.operators.relational import look_up, with_total
 from gapfolio.sources.storage import materialize
 
 
-def coauthor_communities(facts: DataFrame, block_groups: int = BLOCK_GROUPS) -> DataFrame:
+def coauthor_communities(facts: DataFrame) -> DataFrame:
     """Each author's ``community_id`` and ``community_size``; the same input gives the same grouping.
 
-    Every author starts alone; institutions only hint at who should be considered together first.
     The result is never less modular than the official grouping by main institution: should the
     search fall short of that, it is run again with the connected parts of the institutions as start.
     """
     network = build_network(facts)
-    memberships = network.bylines.select("work_id", F.col("author_id").alias("node"))
-    linked = materialize(_linked_authors(network, materialize(main_institutions(facts, ["author_id"]))))
-    found = merge_communities(linked.withColumn("community", F.col("node")), memberships, block_groups)
+    graph = Graph.of(network.bylines.select("work_id", F.col("author_id").alias("node"), F.lit(1).alias("mass")))
+    found = graph.communities()
 
-    official = F.to_json(F.array("institution_ror", F.when(F.col("institution_ror").isNull(), F.col("node"))))
-    if modularity(found, memberships) < modularity(linked.withColumn("community", official), memberships):
-        parts = linked.join(author_components(network).withColumnRenamed("author_id", "node"), "node")
-        start = parts.select(*linked.columns, F.concat(official, "component_id").alias("community"))
-        found = merge_communities(materialize(start), memberships, block_groups)
+    homes = network.authors.join(main_institutions(facts, ["author_id"]), "author_id", "left")
+    official = F.to_json(F.array("institution_ror", F.when(F.col("institution_ror").isNull(), F.col("author_id"))))
+    if graph.modularity(found) < graph.modularity(homes.select("author_id", official)):
+        parts = homes.join(author_components(network), "author_id")
+        found = graph.communities(parts.select("author_id", F.concat(official, "component_id")))
 
     named = name_groups(found.withColumnRenamed("node", "author_id"), "community")
     return network.authors.join(named, "author_id", "left").select(
@@ -53,21 +51,3 @@ def community_unit_overlap(communities: DataFrame, facts: DataFrame) -> DataFram
         share("count", "in_community").alias("share_of_community"),
         share("count", "in_unit").alias("share_of_unit"),
     )
-
-
-def _linked_authors(network: Network, homes: DataFrame) -> DataFrame:
-    """The authors that have links as nodes, each ``near`` their institution or else their co-authors' commonest."""
-    hosts = network.bylines.join(homes, "author_id").groupBy("work_id").agg(F.min("institution_ror").alias("host"))
-    visits = look_up(network.bylines.join(homes, "author_id", "left_anti"), hosts, ["work_id"])
-    usual = first_per_key(visits.groupBy("author_id", "host").count(), ["author_id"], [F.desc("count"), "host"])
-    return (
-        network.authors.where(F.col("link_weight") > 0)
-        .join(homes, "author_id", "left")
-        .join(usual, "author_id", "left")
-        .select(
-            F.col("author_id").alias("node"),
-            F.col("link_weight").alias("weight"),
-            "institution_ror",
-            F.coalesce("institution_ror", "host").alias("near"),
-        )
-    )

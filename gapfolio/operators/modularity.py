@@ -1,120 +1,147 @@
 """Grouping nodes that appear on the same works, by modularity (Blondel et al., 2008).
 
-Each level cuts the current groups into blocks of a fixed size, regroups each block in its own task
-and hands the merged groups to the next level. Blocks share no group and use the whole network's
-weights, so every gain found in a block is a true gain for the network.
-
-``memberships`` holds distinct rows of ``work_id`` and ``node``; two nodes are linked once for every
-work they share. ``nodes`` holds each linked ``node`` with its total link ``weight``, its ``community``
-and a hint ``near``: nodes with the same hint are put into the same block where possible.
+Two nodes are linked by the product of their masses for every work they share. Links are never written
+out: in each round every work sums up its mass per community, and every node learns from its works what
+a move to any linked community would gain. When moves have little left to gain, the communities become the
+nodes of the next level, and the search ends at a level where no move gains at all. Every step is a join or
+an aggregate of whole numbers, so the result depends neither on the partitioning nor on the cluster.
 """
 
-import numpy as np
-import pandas as pd
-from pyspark.sql import DataFrame
+from dataclasses import dataclass
+from itertools import count
+from typing import NamedTuple
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapfolio.operators.relational import number_rows, spread
-from gapfolio.sources.storage import materialize, materialize_observed
+from gapfolio.operators.relational import look_up, number_rows, or_zero, union_all, with_total
+from gapfolio.sources.storage import materialize, materialize_observed, release
 
-BLOCK_GROUPS = 2048
-# A level that leaves more than this share of its groups is the last.
-_STALLED = 0.95
-# A gain that rounding errors could explain is none, or a node might move back and forth for ever.
-_ROUNDING = 1e-12
+# A level hands over to the next once all of its open moves together would add less modularity than this.
+_SETTLED = 0.01
 
 
-def modularity(nodes: DataFrame, memberships: DataFrame) -> float:
-    """The weighted modularity of the nodes' communities, from exact whole-number sums."""
-    together = memberships.join(nodes, "node").groupBy("work_id", "community").count()
-    links_inside = together.agg(F.sum(F.col("count") * (F.col("count") - 1))).scalar()
-    weights = nodes.groupBy("community").agg(F.sum("weight").cast("decimal(18)").alias("weight"))
-    sums = weights.agg(F.sum("weight"), F.sum(F.col("weight") * F.col("weight")))
-    total, squares, inside = sums.withColumn("inside", links_inside).first()
-    return (inside * int(total) - int(squares)) / int(total) ** 2 if total else 0.0
+class _Survey(NamedTuple):
+    """Each node's best move. Figures are modularity times the squared total weight."""
 
+    nodes: DataFrame
+    score: int
+    open_gain: int
+    best_mover: int | None
 
-def merge_communities(nodes: DataFrame, memberships: DataFrame, block_groups: int = BLOCK_GROUPS) -> DataFrame:
-    """Merge the nodes' communities level by level, until one block held them all or merging stalls.
 
-    Only linked communities merge, modularity never falls, and the same input gives the same result.
-    """
+@dataclass(frozen=True)
+class Graph:
+    """Stored tables of the linked nodes (``node``, its number ``id``, link ``weight``) and of their works."""
 
-    def regroup(groups: pd.DataFrame, teams: pd.DataFrame) -> pd.DataFrame:
-        return _regroup_block(groups, teams, total_weight)
-
-    previous_size = float("inf")
-    while True:
-        heaviest_near = F.max(F.struct("weight", "near"))["near"].alias("near")
-        summed = nodes.groupBy("community").agg(F.sum("weight").alias("weight"), heaviest_near)
-        groups, (size, total_weight) = materialize_observed(summed, F.count("*"), F.sum("weight"))
-        if size >= _STALLED * previous_size:
-            return nodes
-        seated = materialize(
-            number_rows(groups, ["near", "community"], "number").select(
-                "community",
-                "weight",
-                F.expr(f"(number - 1) div {block_groups}").alias("block"),
-                ((F.col("number") - 1) % block_groups).alias("seat"),
-            )
+    nodes: DataFrame
+    memberships: DataFrame
+    total_weight: int
+
+    @classmethod
+    def of(cls, memberships: DataFrame) -> "Graph":
+        """From a stored table of distinct ``work_id`` and ``node`` rows with a whole, positive ``mass``."""
+        rows = with_total(memberships, ["work_id"], "mass", "size").where(F.col("size") > F.col("mass"))
+        linked = rows.groupBy("node").agg(
+            F.sum(F.col("mass") * (F.col("size") - F.col("mass"))).alias("weight"),
+            F.max(F.struct("size", "work_id"))["work_id"].alias("largest_work"),
         )
-        seats = nodes.join(seated, "community").select("node", F.col("block").alias("team_block"), "seat")
-        teams = spread(_block_teams(memberships.join(seats, "node")), "team_block").groupBy("team_block")
-        blocks = spread(seated, "block").groupBy("block").cogroup(teams)
-        merged = nodes.join(blocks.applyInPandas(regroup, "community STRING, merged STRING"), "community")
-        nodes = materialize(merged.withColumn("community", F.col("merged")).drop("merged"))
-        if size <= block_groups:
-            return nodes
-        previous_size = size
-
-
-def _block_teams(seated_memberships: DataFrame) -> DataFrame:
-    """Per block, each distinct line-up of ``seats`` (with their ``nodes``) and its number of ``works``."""
-    return (
-        seated_memberships.groupBy("team_block", "work_id", "seat")
-        .agg(F.count("*").alias("nodes"))
-        .groupBy("team_block", "work_id")
-        .agg(F.sort_array(F.collect_list(F.struct("seat", "nodes"))).alias("team"))
-        .where(F.size("team") > 1)
-        .groupBy("team_block", F.col("team.seat").alias("seats"), F.col("team.nodes").alias("nodes"))
-        .agg(F.count("*").alias("works"))
+        nodes, (total_weight,) = materialize_observed(number_rows(linked, ["node"], "id"), or_zero(F.sum("weight")))
+        return cls(nodes, materialize(rows.join(nodes, "node").select("work_id", "id", "mass")), total_weight)
+
+    def modularity(self, grouping: DataFrame) -> float:
+        """The modularity of a grouping, given as rows of node and label."""
+        survey = _survey(self._seated(grouping), self.memberships, self.total_weight)
+        release(survey.nodes)
+        return survey.score / max(self.total_weight, 1) ** 2
+
+    def communities(self, start: DataFrame | None = None) -> DataFrame:
+        """Each linked ``node`` with a positive ``community`` number; never less modular than the grouping ``start``.
+
+        By default nodes start out together if their largest work is the same. Starting alone, each
+        member of a huge work would have all the others to choose from.
+        """
+        nodes = self._seated(self.nodes.select("node", "largest_work") if start is None else start)
+        found, memberships = self.nodes.select("node", "id"), self.memberships.select("*")
+        for level in count():
+            moved, has_gained = _settle(nodes, memberships, self.total_weight)
+            if level and not has_gained:
+                release(moved, nodes, memberships)
+                return found.toDF("node", "community")
+            finished = found, nodes, memberships, moved
+            found = materialize(look_up(found, moved, ["id"]).select("node", F.col("community").alias("id")))
+            nodes, memberships = _contracted(moved, memberships)
+            release(*finished)
+
+    def _seated(self, grouping: DataFrame) -> DataFrame:
+        labelled = self.nodes.join(grouping.toDF("node", "label"), "node")
+        least = labelled.groupBy("label").agg(F.min("id").alias("community"))
+        return materialize(look_up(labelled, least, ["label"]).select("id", "weight", "community"))
+
+
+def _settle(nodes: DataFrame, memberships: DataFrame, total_weight: int) -> tuple[DataFrame, bool]:
+    """The nodes after rounds of moves, and whether any move gained.
+
+    Nodes that move at the same time can spoil each other's gains. So a node that is alone only joins a
+    heavier community, and the others move one way along a shuffled order of the communities. A round that
+    does not gain is taken back and made by fewer nodes, in the end by the best mover alone, who is sure to gain.
+    """
+    state, one_in, has_gained = _survey(nodes, memberships, total_weight), 1, False
+    for turn in count():
+        if state.open_gain <= (_SETTLED * total_weight**2 if has_gained else 0):
+            return state.nodes, has_gained
+        here, there = (F.xxhash64(F.lit(turn // 2), name) for name in ("community", "target"))
+        allowed = F.when(F.col("alone"), F.col("upward")).otherwise((here < there) == (turn % 2 == 0))
+        drawn = allowed & (F.xxhash64(F.lit(turn), "id") % one_in == 0)
+        moves = (F.col("gain") > 0) & (drawn | ((F.col("id") == state.best_mover) & (one_in > 1)))
+        community = F.when(moves, F.col("target")).otherwise(F.col("community")).alias("community")
+        trial = _survey(state.nodes.select("id", "weight", community), memberships, total_weight)
+        if trial.score > state.score:
+            state, trial, one_in, has_gained = trial, state, max(1, one_in // 2), True
+        else:
+            one_in *= 4
+        release(trial.nodes)
+
+
+def _survey(nodes: DataFrame, memberships: DataFrame, total_weight: int) -> _Survey:
+    seated = memberships.join(nodes, "id")
+    teams = seated.groupBy("work_id", F.col("community").alias("target")).agg(F.sum("mass").alias("team"))
+    at_home = F.col("target") == F.col("community")
+    pull = F.col("mass") * (F.col("team") - F.when(at_home, F.col("mass")).otherwise(0))
+    offers = look_up(seated, teams, ["work_id"]).select(*nodes.columns, "target", pull.alias("pull"))
+    pulls = (
+        union_all([offers, nodes.withColumn("target", F.col("community"))])
+        .groupBy(*nodes.columns, "target")
+        .agg(or_zero(F.sum("pull")).alias("pull"))
+    )
+    sizes = nodes.groupBy(F.col("community").alias("target")).agg(F.sum("weight").alias("size"))
+
+    def excess(size: Column) -> Column:
+        """A node's links to a community of that weight, less those that chance would give it."""
+        return F.col("pull").cast("decimal(18)") * total_weight - F.col("weight").cast("decimal(18)") * size
+
+    chosen = look_up(pulls, sizes, ["target"]).groupBy(*nodes.columns).agg(
+        F.max(F.when(at_home, excess(F.col("size")))).alias("score"),
+        F.max(F.when(at_home, excess(F.col("size") - F.col("weight")))).alias("stay"),
+        F.max(F.when(~at_home, F.struct(excess(F.col("size")).alias("excess"), "size", "target"))).alias("best"),
+        F.bool_or(at_home & (F.col("size") == F.col("weight"))).alias("alone"),
+    )
+    upward = (F.array("best.size", "best.target") > F.array("weight", "community")).alias("upward")
+    gain = F.greatest(2 * (F.col("best.excess") - F.col("stay")), F.lit(0)).alias("gain")
+    surveyed, (score, open_gain, best_mover) = materialize_observed(
+        chosen.select(*nodes.columns, "score", "best.target", gain, "alone", upward),
+        or_zero(F.sum("score")),
+        or_zero(F.sum("gain")),
+        F.max(F.struct("gain", "id"))["id"],
     )
+    return _Survey(surveyed, int(score), int(open_gain), best_mover)
 
 
-def _regroup_block(groups: pd.DataFrame, teams: pd.DataFrame, total_weight: int) -> pd.DataFrame:
-    """Louvain's method on one block: move groups while that gains, merge them, and repeat."""
-    groups = groups.sort_values("seat")
-    links = np.zeros((len(groups), len(groups)))
-    for seats, nodes, works in zip(teams["seats"], teams["nodes"], teams["works"]):
-        links[seats[:, None], seats] += works * nodes[:, None] * nodes
-
-    weights = groups["weight"].to_numpy(float)
-    merged = np.arange(len(groups))
-    while True:
-        kept, label = np.unique(_move_while_gaining(links, weights, total_weight), return_inverse=True)
-        if len(kept) == len(weights):
-            break
-        merged, weights = label[merged], np.bincount(label, weights)
-        cells = (label[:, None] * len(kept) + label).ravel()
-        links = np.bincount(cells, links.ravel()).reshape(len(kept), len(kept))
-    names = groups["community"]
-    return pd.DataFrame({"community": names, "merged": names.groupby(merged).transform("first")})
-
-
-def _move_while_gaining(links: np.ndarray, weights: np.ndarray, total_weight: int) -> np.ndarray:
-    np.fill_diagonal(links, 0)
-    neighbours = [np.flatnonzero(row) for row in links]
-    label, totals = np.arange(len(weights)), weights.copy()
-    moved = True
-    while moved:
-        moved = False
-        for node, others in enumerate(neighbours):
-            own = label[node]
-            totals[own] -= weights[node]
-            pull = np.bincount(label[others], links[node, others], len(weights))
-            gain = pull * total_weight - totals * weights[node]
-            best = np.where(pull > 0, gain, -np.inf).argmax()
-            if pull[best] > 0 and gain[best] - gain[own] > _ROUNDING * total_weight * weights[node]:
-                label[node], moved = best, True
-            totals[label[node]] += weights[node]
-    return label
+def _contracted(nodes: DataFrame, memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The next level: a node for each community, and the works that still link different ones."""
+    groups = nodes.groupBy("community").agg(F.sum("weight").alias("weight"))
+    teams = memberships.join(nodes, "id").groupBy("work_id", "community").agg(F.sum("mass").alias("mass"))
+    mixed = with_total(teams, ["work_id"], F.lit(1), "teams").where(F.col("teams") > 1)
+    as_node = F.col("community").alias("id")
+    links = mixed.select("work_id", as_node, "mass")
+    return materialize(groups.select(as_node, "weight", "community")), materialize(links)

@@ -12,7 +12,8 @@ from pyspark.sql import functions as F
 from gapfolio.operators import communities, network
 from gapfolio.operators.components import with_component
 from gapfolio.operators.cooccurrence import shared_works
-from gapfolio.operators.relational import number_rows
+from gapfolio.operators.modularity import Graph
+from gapfolio.operators.relational import number_rows, union_all
 from gapfolio.sources.tables import read_table
 from tests import brute_force
 from tests.builders import fact, frame
@@ -52,6 +53,13 @@ def test_a_huge_work_is_never_expanded_into_pairs(spark):
     assert_rows(counts.groupBy("coauthors").count(), [(99_999, 100_000)])
 
 
+def test_two_huge_overlapping_works_are_never_expanded_into_pairs(spark):
+    bylines = [spark.range(0, 100_000).withColumn("work_id", F.lit("w1")), spark.range(50_000, 140_000)]
+    facts = union_all(bylines).fillna("w2").select("work_id", F.col("id").cast("string").alias("author_id"))
+    counts = network.coauthor_counts(network.build_network(facts))
+    assert_rows(counts.groupBy("coauthors").count(), [(99_999, 50_000), (139_999, 50_000), (89_999, 40_000)])
+
+
 def test_influence_is_within_one_percent_of_the_exact_solution(spark):
     rows = random_network()
     place = {author: n for n, author in enumerate(sorted({row["author_id"] for row in rows}))}
@@ -87,13 +95,12 @@ def test_communities_are_found_inside_one_institution(spark):
     bylines = [trio for team in teams for trio in combinations(team, 3)] + [("a0", "b0"), ("b1", "c1"), ("alone",)]
     rows = [fact(f"w{n}", author) for n, byline in enumerate(bylines) for author in byline]
     assert_rows(
-        communities.coauthor_communities(frame(spark, "work_facts", rows), block_groups=10),
+        communities.coauthor_communities(frame(spark, "work_facts", rows)),
         [("alone", "alone", 1), *[(author, team[0], 6) for team in teams for author in team]],
     )
 
 
-@pytest.mark.parametrize("block_groups", [200, 1], ids=["searched", "search stalls"])
-def test_communities_are_connected_and_at_least_as_modular_as_institutions(spark, medium_dir, block_groups):
+def test_communities_are_connected_and_at_least_as_modular_as_institutions(spark, medium_dir):
     rows = pq.read_table(f"{medium_dir}/work_facts.parquet").to_pylist()
     weights = brute_force.link_weights(rows)
     placed = {(row["author_id"], row["institution_ror"], row["work_id"]) for row in rows}
@@ -101,13 +108,31 @@ def test_communities_are_connected_and_at_least_as_modular_as_institutions(spark
     official = {row["author_id"]: row["author_id"] for row in rows}
     official.update(sorted(works, key=lambda pair: (-works[pair], pair[1]), reverse=True))
 
-    result = communities.coauthor_communities(read_table(spark, medium_dir, "work_facts"), block_groups).collect()
+    result = communities.coauthor_communities(read_table(spark, medium_dir, "work_facts")).collect()
     found = {row.author_id: row.community_id for row in result}
     assert len(result) == len(official) and found.keys() == official.keys()
     assert brute_force.modularity(weights, found) >= brute_force.modularity(weights, official)
     assert all(found[author] in part for part in brute_force.components(found, weights) for author in part)
 
 
+def test_communities_do_not_depend_on_partitioning_and_no_merger_would_gain(spark):
+    rows = [row for row in random_network() if row["work_id"] not in (None, "w120", "w121")]
+    memberships = list({(row["work_id"], row["author_id"], 1) for row in rows})
+    session = spark.newSession()
+    session.conf.set("spark.sql.shuffle.partitions", 3)
+    session.conf.set("spark.sql.adaptive.enabled", False)
+    graphs = [Graph.of(frame(each, "work_id STRING, node STRING, mass INT", memberships)) for each in (spark, session)]
+    grouping, again = (graph.communities() for graph in graphs)
+    assert_rows(grouping, again.collect())
+
+    found, weights = dict(grouping.collect()), brute_force.link_weights(rows)
+    score = brute_force.modularity(weights, found)
+    assert graphs[0].modularity(grouping) == pytest.approx(score)
+    for kept, absorbed in {(found[left], found[right]) for left, right in weights}:
+        merged = {node: kept if label == absorbed else label for node, label in found.items()}
+        assert brute_force.modularity(weights, merged) <= score + 1e-12
+
+
 def test_overlap_of_communities_and_units(spark):
     units = {"a1": "u1", "a2": "u1", "a3": "u2", "a4": "u2", "a5": None}
     facts = frame(spark, "work_facts", [fact("w", author, unit) for author, unit in units.items()] * 2)
