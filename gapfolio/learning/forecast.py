@@ -1,11 +1,11 @@
 """Forecasting a year's works per unit and concept.
 
 Most series are too short and sparse to fit alone, so one linear regression is fitted over all of
-them. It learns how recent years followed from the years before and repeats that step once more.
+them. It learns how recent years followed from the years before and repeats that step once more. A ridge
+penalty pulls it towards the mean of the last two years, so it is sound with few examples or none.
 """
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -20,23 +20,27 @@ TRAINING_YEARS = 3
 # Each feature sums a series' works from the first to the second number of years before the target.
 LAGS = {"last_year": (1, 1), "year_before": (2, 2), "mid_term": (3, 4), "long_term": (5, 8)}
 
-# With fewer examples than this a fit is noise, and the mean of the last two years is used instead.
-_MIN_EXAMPLES = 30
-_RIDGE = 0.01
-# Coefficients are rounded so that the order in which tasks finish changes no forecast.
-_DECIMALS = 6
+_PRIOR = {"last_year": 0.5, "year_before": 0.5, "mid_term": 0.0, "long_term": 0.0, "constant": 0.0}
+# The prior weighs as much as this many examples with one work each.
+_RIDGE = 30
 
 
 def _works_between(first: int, last: int) -> Column:
     return or_zero(F.sum(F.when((F.col("target") - F.col("period")).between(first, last), F.col("works"))))
 
 
-def _fit(examples: DataFrame) -> Column:
+def _moments(examples: Column) -> list[Column]:
+    """The sums of products that a least-squares fit needs. They are exact, so the order of tasks changes nothing."""
+    terms = [F.col(name).cast("decimal(18)") for name in (*_PRIOR, "actual")]
+    return [or_zero(F.sum(F.when(examples, left * right))) for left in terms[:-1] for right in terms]
+
+
+def _fit(moments: list) -> Column:
     """The fitted model as an expression over the lag features."""
-    regression = LinearRegression(labelCol="actual", solver="normal", regParam=_RIDGE)
-    model = regression.fit(VectorAssembler(inputCols=list(LAGS), outputCol="features").transform(examples))
-    terms = [round(float(weight), _DECIMALS) * F.col(name) for name, weight in zip(LAGS, model.coefficients)]
-    return sum(terms, F.lit(round(model.intercept, _DECIMALS)))
+    products = np.array(moments, float).reshape(len(_PRIOR), -1)
+    penalty = _RIDGE * np.eye(len(_PRIOR))
+    weights = np.linalg.solve(products[:, :-1] + penalty, products[:, -1] + penalty @ list(_PRIOR.values()))
+    return sum(float(weight) * F.col(name) for name, weight in zip(_PRIOR, weights))
 
 
 def forecast_output(facts: DataFrame, year: int, output_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
@@ -45,8 +49,7 @@ def forecast_output(facts: DataFrame, year: int, output_dir: str, settings: Sett
     Reports the root mean squared error of the model and of simply repeating the previous year.
     """
     is_past = F.col("target") < year
-    past_works = F.when(is_past, F.col("actual"))
-    series, (example_count, examples_vary) = materialize_observed(
+    series, moments = materialize_observed(
         count_works(facts, CELL, settings)
         .withColumn("target", F.explode(F.sequence(F.lit(year - TRAINING_YEARS).cast("long"), F.lit(year))))
         .groupBy(*PAIR, "target")
@@ -55,17 +58,15 @@ def forecast_output(facts: DataFrame, year: int, output_dir: str, settings: Sett
             _works_between(0, 0).alias("actual"),
             *[_works_between(*span).alias(name) for name, span in LAGS.items()],
         )
-        .where(F.col("first_year") < F.col("target")),
-        F.count(past_works),
-        F.max(past_works) > F.min(past_works),
+        .where(F.col("first_year") < F.col("target"))
+        .withColumn("constant", F.lit(1)),
+        *_moments(is_past),
     )
-    can_fit = example_count >= _MIN_EXAMPLES and examples_vary
-    model = _fit(series.where(is_past)) if can_fit else (F.col("last_year") + F.col("year_before")) / 2
     predicted = series.where(~is_past).select(
         *PAIR,
         F.col("last_year").alias("works_previous"),
         F.col("actual").alias("works_actual"),
-        F.greatest(model, F.lit(0.0)).alias("works_forecast"),
+        F.greatest(_fit(moments), F.lit(0.0)).alias("works_forecast"),
     )
     forecasts = files.store(predicted, f"{output_dir}/{PREDICTIONS}")
 

@@ -1,27 +1,27 @@
 """A text classifier whose model is a table, so it can have as many labels as there are institutions.
 
-MLlib's classifiers keep a dense label-by-feature matrix in one process. Here a feature votes only
-for the few labels that it really points to, the more strongly the more exclusively it does so.
-Training is one aggregation and prediction one join. Words that all labels share get no vote.
+MLlib's classifiers keep a dense label-by-feature matrix in one process. Here a feature votes for
+every label that it was seen with, the more strongly the more exclusively it points there. Words that
+all labels share have tiny votes, and prediction finds the exact winner without going through them all.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gapfolio.functions.text import words
-from gapfolio.operators.relational import join_exploded, look_up, spread, with_total
+from gapfolio.operators.relational import join_exploded, look_up, or_zero, spread, union_all, with_total
 from gapfolio.sources import files
 from gapfolio.sources.storage import materialize
 
 VOTES = "feature STRING, label STRING, vote BIGINT"
 
-# A feature votes for a label that has this share of its examples, hence for twenty labels at most.
-MIN_PURITY = 0.05
 # Votes are whole numbers, so their sums do not depend on the order of addition.
 _FULL_VOTE = 1_000_000
 _FRAGMENT = 5
+# The part of a winning score that a text's weak features may hold together. Any part below 1 gives the same result.
+_WEAK_SHARE = 0.25
 
 
 def _features(text: str) -> Column:
@@ -54,7 +54,7 @@ class TextClassifier:
         # The added example keeps a feature that was seen just once from looking certain.
         purity = F.col("examples") / (F.col("total") + 1)
         vote = F.ceil(purity**2 * _FULL_VOTE).alias("vote")
-        votes = seen.where(purity >= MIN_PURITY).select("feature", "label", vote)
+        votes = seen.select("feature", "label", vote)
         commonest = counted.groupBy("label").agg(examples_sum).orderBy(F.desc("examples"), "label").limit(1)
         return cls(files.store(votes.unionByName(commonest.select("label"), allowMissingColumns=True), model_dir))
 
@@ -72,20 +72,49 @@ class TextClassifier:
 
         A text without any known feature gets the commonest label with a confidence of 0.
         """
-        texts = spread(rows.select(text).distinct(), text)
-        features = texts.select(F.xxhash64(text).alias("text_key"), F.explode(_features(text)).alias("feature"))
+        features = self._rated_features(spread(rows.select(text).distinct(), text), text)
+        # Weak features alone make no winner, so only the others name candidates, and most of those are too far behind.
+        candidates = materialize(
+            join_exploded(spread(features.where(~F.col("weak")), "text_key"), self.votes, "feature")
+            .groupBy("text_key", "label", "needed", "all_votes")
+            .agg(F.sum("vote").alias("vote"))
+            .where(F.col("vote") >= F.col("needed"))
+        )
+        asked = candidates.select("text_key", "label").join(features.where("weak"), "text_key")
         winners = (
-            join_exploded(features, self.votes, "feature")
-            .groupBy("text_key", "label")
+            union_all([candidates, look_up(asked, self.votes, ["feature", "label"])])
+            .groupBy("text_key", "all_votes", "label")
             .agg(F.sum("vote").alias("votes"))
-            .groupBy("text_key")
+            .groupBy("text_key", "all_votes")
             .agg(
                 F.min(F.struct(-F.col("votes"), "label"))["label"].alias("predicted"),
-                (F.max("votes") / F.sum("votes")).alias("confidence"),
+                (F.max("votes") / F.col("all_votes")).alias("confidence"),
             )
+            .drop("all_votes")
         )
         return look_up(rows.withColumn("text_key", F.xxhash64(text)), winners, ["text_key"], "left").select(
             *rows.columns,
             F.coalesce("predicted", self.commonest_label()).alias("predicted"),
             F.coalesce("confidence", F.lit(0.0)).alias("confidence"),
         )
+
+    def _rated_features(self, texts: DataFrame, text: str) -> DataFrame:
+        """Each text's known features, whether they are ``weak``, and the votes that a winner ``needed`` from the rest.
+
+        Each feature's best label gives a score that the winner must reach, and its best vote bounds what it can add.
+        """
+        summaries = self.votes.groupBy("feature").agg(
+            F.max(F.struct("vote", "label")).alias("best"), F.sum("vote").alias("votes"), F.count("*").alias("labels")
+        )
+        features = texts.select(F.xxhash64(text).alias("text_key"), F.explode(_features(text)).alias("feature"))
+        of_text, best_vote = Window.partitionBy("text_key"), F.col("best.vote")
+        weakest_first = of_text.orderBy(best_vote / F.col("labels"), "feature")
+        rated = (
+            join_exploded(features, materialize(summaries), "feature")
+            .repartition("text_key")
+            .withColumn("reached", F.sum(best_vote).over(Window.partitionBy("text_key", "best.label")))
+            .withColumns({"reached": F.max("reached").over(of_text), "all_votes": F.sum("votes").over(of_text)})
+            .withColumn("weak", F.sum(best_vote).over(weakest_first) <= _WEAK_SHARE * F.col("reached"))
+            .withColumn("needed", F.col("reached") - or_zero(F.sum(F.when(F.col("weak"), best_vote)).over(of_text)))
+        )
+        return materialize(rated.select("text_key", "feature", "weak", "needed", "all_votes"))

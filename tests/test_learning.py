@@ -3,6 +3,7 @@
 import math
 import random
 from collections import Counter
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from gapfolio.learning import archetypes, forecast, placement, recommend, themes
 from gapfolio.learning.evaluation import MODEL, SCORES
 from gapfolio.learning.text_classifier import TextClassifier
-from gapfolio.plans import estimates
+from gapfolio.operators.panel import PAIR
+from gapfolio.plans import estimates, portfolio
 from gapfolio.sources.tables import read_table
 from tests import brute_force
 from tests.builders import authorship, concept, doc, fact, frame
@@ -61,6 +63,14 @@ def test_held_out_rows_teach_nothing_and_the_saved_model_can_be_reused(spark, tm
     assert_rows(saved.predict(frame(spark, "text STRING", [("southbay",)]), "text"), [("southbay", "south", 1.0)])
 
 
+def test_words_that_many_labels_share_still_vote(spark, tmp_path):
+    examples = [(f"lab {'odd' if n % 2 else 'even'} n{n}", f"L{n:02}") for n in range(60)]
+    examples += [("lab", "L31"), ("tie", "L10"), ("tie", "L11")]
+    model = TextClassifier.train(frame(spark, "text STRING, label STRING", examples), "text", "label", str(tmp_path))
+    expected = [("the lab", "L31"), ("tie odd", "L11"), ("tie even", "L10"), ("lab even n7", "L07")]
+    assert_rows(model.predict(frame(spark, "text STRING", expected), "text").drop("confidence"), expected)
+
+
 def test_fields_are_learned_from_titles(spark, medium_dir, tmp_path):
     found = estimates.learn_field_from_title(spark, medium_dir, output_dir=str(tmp_path)).toPandas()
     assert found.work_id.is_unique and found.predicted_field.notna().all()
@@ -90,7 +100,7 @@ def test_forecast_beats_repeating_last_year_and_cannot_see_the_future(spark, med
     assert sorted(blind.collect()) == sorted((*row[:3], 0, row.works_forecast) for row in found)
 
 
-def test_forecast_with_too_little_history_to_fit(spark, tmp_path):
+def test_without_examples_the_forecast_is_the_mean_of_two_years(spark, tmp_path):
     rows = [fact("w1", "a", year=2024), fact("w2", "a", year=2025), fact("w3", "a", "new", year=2025)]
     found = forecast.forecast_output(frame(spark, "work_facts", rows), 2025, str(tmp_path))
     assert_rows(found, [("u1", "CA", 1, 1, 0.5)])
@@ -161,6 +171,27 @@ def test_gaps_are_offered_to_the_units_own_people_in_related_concepts(spark):
     assert_rows(found, [("u1", "gap", "busy", 1, 0.2, 0.5), ("u1", "gap", "casual", 2, 0.1, 0.5)])
 
 
+def test_staff_candidates_equal_a_brute_force_ranking(spark, medium_dir, topics):
+    on_work = brute_force.grouped(topics[["work_id", "concept_id"]].to_numpy())
+    reach, votes = Counter(name for names in on_work.values() for name in names), Counter()
+    for names in on_work.values():
+        for pair in permutations(names, 2):
+            votes[pair] += 1 / (len(names) - 1)
+    recent = topics[topics.year.between(2022, 2025)]
+    works = recent.groupby(["institution_ror", "author_id", "concept_id"]).work_id.nunique()
+    staff = brute_force.grouped((unit, (author, name, count)) for (unit, author, name), count in works.items())
+
+    expected = []
+    for unit, gap in portfolio.gaps_portfolio(spark, medium_dir).where("gap_score > 1e-9").select(*PAIR).collect():
+        points = Counter()
+        for author, name, count in staff.get(unit, ()):
+            points[author] += count * math.ceil(round(votes[name, gap], 6) / (reach[name] + 3) * 10**8)
+        insiders = {author for author, name, _ in staff.get(unit, ()) if name == gap}
+        ranking = sorted((-score, author) for author, score in points.items() if score and author not in insiders)
+        expected += [(unit, gap, author, rank) for rank, (_, author) in enumerate(ranking[:3], 1)]
+    assert_rows(estimates.gap_staff_candidates(spark, medium_dir).drop("closeness", "gap_score"), expected)
+
+
 def test_planted_themes_are_found_and_the_uncurated_one_stands_out(spark, tmp_path):
     chance = random.Random(1)
     subjects = {"optics": ["lasers", "laser", "prism", "mirror"], "soil": ["loam", "humus", "worms", "clay"]}
@@ -170,9 +201,25 @@ def test_planted_themes_are_found_and_the_uncurated_one_stands_out(spark, tmp_pa
         for words in [chance.sample(subjects[unit], 3)]
     ]
     docs += [doc(100, "untitled", None), doc(101, None, title="loam clay")]
+    docs += [doc(102, title, [authorship("a", None, ("odd",))], title=title) for title in ("Of", "Erratum")]
     nodes = frame(spark, "taxonomy_nodes", [{"id": "T", "include_keywords": ["laser*"]}])
-    found = themes.discover_themes(frame(spark, "work_docs", docs), nodes, str(tmp_path), max_term_share=0.6)
+    found = themes.discover_themes(frame(spark, "work_docs", docs), nodes, str(tmp_path))
+    leading = F.sort_array(F.slice(F.split("new_terms", r"\|"), 1, 4))
     assert_rows(
-        found.select("unit_id", "works", "share", "untagged_share", F.sort_array(F.split("new_terms", r"\|"))),
-        [("optics", 20, 1.0, 0.0, None), ("soil", 20, 1.0, 1.0, ["clay*", "humu*", "loam*", "worm*"])],
+        found.select("unit_id", "works", "share", "untagged_share", leading, F.col("theme").isNull()),
+        [
+            ("optics", 20, 1.0, 0.0, None, False),
+            ("soil", 20, 1.0, 1.0, ["clay*", "humu*", "loam*", "worm*"], False),
+            ("odd", 2, 1.0, 1.0, None, True),
+        ],
     )
+
+
+def test_themes_account_for_every_titled_work(spark, small_dir, tmp_path):
+    records = pd.read_parquet(f"{small_dir}/work_docs.parquet").dropna(subset="id")
+    current = records.sort_values(["fetched_at", "record_id"]).drop_duplicates("id", keep="last")
+    titled = current[current.title.fillna("") != ""].explode("authorships").dropna(subset="authorships")
+    placed = titled.assign(place=titled.authorships.str["institutions"]).explode("place").dropna(subset="place")
+    pairs = {(place["ror"] or place["id"], work) for place, work in zip(placed.place, placed.id)}
+    found = estimates.discover_research_themes(spark, small_dir, output_dir=str(tmp_path))
+    assert_rows(found.groupBy("unit_id").sum("works"), Counter(unit for unit, _ in pairs if unit).items())
