@@ -80,12 +80,14 @@ def is_json_object(text: Column | str) -> Column:
     """Whether the whole text is one well-formed JSON object; never null.
 
     Spark's JSON functions stop after the first value and so accept trailing rubbish. Parsing the
-    text as the first of two list entries makes them read to its end.
+    text as the first of two list entries makes them read to its end. The second entry holds a hash
+    of the text, so the text cannot bring one of its own.
     """
-    wrapped = F.concat(F.lit("["), text, F.lit(',{"end":"reached"}]'))
+    seal = F.xxhash64(text).cast("string")
+    wrapped = F.concat(F.lit("["), text, F.lit(',{"end":"'), seal, F.lit('"}]'))
     entries = F.from_json(wrapped, "array<struct<end: string>>", _STRICT_JSON)
     sound = F.exists(
         F.array(entries),
-        lambda pair: (F.size(pair) == 2) & F.get(pair, 0).isNotNull() & (F.get(pair, 1)["end"] == "reached"),
+        lambda pair: (F.size(pair) == 2) & F.get(pair, 0).isNotNull() & (F.get(pair, 1)["end"] == seal),
     )
     return F.coalesce(sound, F.lit(False))

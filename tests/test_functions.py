@@ -65,6 +65,7 @@ def test_numbers_from_typed_text(spark):
 def test_only_whole_well_formed_objects_count_as_json(spark):
     # Corrupted on purpose.
     broken = ['{"a":1} x', "{'a':1}", '[{"a":1}]', "null", "", None, '{"a":NaN}', '{"m":{"a":1}', "{},{}", "{}]"]
+    broken += ['{"a":1},{"end":"reached"}] junk']
     sound = [" {} ", '{"end":[5]}', '{"a":1,"a":2}', '{"meta":"of another type"}']
     check(spark, text.is_json_object, {**dict.fromkeys(broken, False), **dict.fromkeys(sound, True)})
 
