@@ -4,6 +4,8 @@ import argparse
 import inspect
 import json
 import logging
+import os
+import tempfile
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
 from datetime import date
@@ -16,6 +18,8 @@ from gapfolio.plans.catalog import named_queries
 from gapfolio.session import build_session
 from gapfolio.settings import DEFAULTS, DENOMINATORS, UNIT_COLUMNS, Settings
 from gapfolio.sources import curated, files, schemas
+from gapfolio.sources.csv_records import scan_lines
+from gapfolio.sources.storage import LOCAL_SCRATCH_VARIABLE
 from gapfolio.sources.tables import stream_landing
 from gapfolio.streaming.documents import harvest_facts
 
@@ -94,7 +98,9 @@ def _harvest_stream(spark: SparkSession, args: argparse.Namespace) -> None:
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> Counts:
     """Load fact CSV files of differing layouts into one typed table."""
-    return upkeep.load_fact_files(files.scan_whole_files(spark, args.files), args.output)
+    files.require_input(spark, args.files)
+    lines = scan_lines(spark, args.files, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    return upkeep.load_fact_files(lines, args.output)
 
 
 def _seed(spark: SparkSession, args: argparse.Namespace) -> Counts:
@@ -177,6 +183,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         return
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("gapfolio").setLevel(logging.INFO)
+    os.environ.setdefault(LOCAL_SCRATCH_VARIABLE, os.path.join(tempfile.gettempdir(), f"gapfolio-{os.getpid()}"))
     run, _ = COMMANDS[args.command]
     try:
         counts = run(build_session(f"gapfolio {args.command}"), args)

@@ -5,12 +5,13 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gapfolio.errors import InputError
 from gapfolio.operators import units, upkeep
 from gapfolio.operators.fact_files import parse_fact_files
 from gapfolio.operators.panel import CELL, unit_cells
-from gapfolio.operators.relational import known
+from gapfolio.operators.relational import known, union_all
 from gapfolio.settings import DEFAULTS, Settings
-from gapfolio.sources import files, schemas
+from gapfolio.sources import files, schemas, storage
 from gapfolio.sources.keyed_table import KeyedTable
 from gapfolio.sources.storage import materialize
 
@@ -21,16 +22,18 @@ REJECTED = "rejected"
 WITHOUT_WORK = "without_work"
 CELLS = "cells"
 CELL_CHANGES = "cell_changes"
+REASSIGNED = "reassigned"
 MOVES = "moves"
 
 
-def load_fact_files(fact_files: DataFrame, output_dir: str) -> dict[str, int]:
+def load_fact_files(lines: DataFrame, output_dir: str) -> dict[str, int]:
     """Write the sound records of handed-in CSV files as one typed table; returns the two row counts.
 
-    The other records go to ``rejected`` with their file, number, text and the reason.
+    The files are given by their ``lines``. The other records go to ``rejected`` with their file, number,
+    text and the reason.
     """
     rejected_text = F.when(known("reason"), F.col("record"))
-    records = materialize(parse_fact_files(fact_files).withColumn("record", rejected_text))
+    records = materialize(parse_fact_files(lines).withColumn("record", rejected_text))
     sound = records.where(F.col("reason").isNull()).select("file_id", *schemas.FACT_COLUMNS)
     rejected = records.where(known("reason")).drop(*schemas.FACT_COLUMNS)
     return files.write_datasets({FACTS: sound, REJECTED: rejected}, output_dir)
@@ -45,30 +48,42 @@ def store_facts(facts: DataFrame, store_dir: str) -> None:
     """Start the stored fact table from these facts; does nothing if it has been started before."""
     table = fact_store(facts.sparkSession, store_dir)
     if table.next_version() == 0:
-        _set_aside_rows_without_work(facts, store_dir, version=0)
+        _set_aside_rows_without_work(facts, store_dir)
         table.upsert(0, upkeep.newest_harvests(facts))
 
 
 def merge_updates(updates: DataFrame, store_dir: str) -> dict[str, int]:
     """Merge later harvests into the stored fact table.
 
-    Only the new and replaced authorships are written, and they appear all at once, so a stop loses
-    nothing and a rerun completes the merge. Rows without a work cannot be keyed and go to
-    ``without_work``. Returns the numbers of inserted, replaced and stale authorships.
+    Only the buckets of the updates are read and only new and replaced authorships are written. They
+    appear all at once, so a stop loses nothing, a rerun completes the merge, and a further run writes
+    nothing. Rows without a work cannot be keyed and go to ``without_work``. Returns the numbers of
+    inserted, replaced, unchanged and stale authorships.
     """
     table = fact_store(updates.sparkSession, store_dir)
-    version = table.next_version()
-    _set_aside_rows_without_work(updates, store_dir, version)
-    classified = materialize(upkeep.classify_updates(table.read(), updates))
-    table.upsert(version, classified.where(F.col("action") != "stale"))
+    _set_aside_rows_without_work(updates, store_dir)
+    classified = materialize(upkeep.classify_updates(table.rows_for(updates), updates))
     actions = classified.groupBy("action").agg(F.count_distinct(*upkeep.AUTHORSHIP))
-    counts = {"inserted": 0, "replaced": 0, "stale": 0, **dict(actions.collect())}
+    counts = {"inserted": 0, "replaced": 0, "unchanged": 0, "stale": 0, **dict(actions.collect())}
+    if counts["inserted"] or counts["replaced"]:
+        table.upsert(table.next_version(), classified.where(F.col("action").isin("inserted", "replaced")))
     log.info("Merged authorships into %s: %s", table.path, counts)
     return counts
 
 
-def _set_aside_rows_without_work(facts: DataFrame, store_dir: str, version: int) -> None:
-    files.write_dataset(facts.where(F.col("work_id").isNull()), f"{store_dir}/{WITHOUT_WORK}/version={version}")
+def _finished_versions(spark: SparkSession, folder: str, last_output: str = "") -> list[str]:
+    """The numbered folders under ``folder`` whose write ran to its end, oldest first."""
+    ending = f"/{last_output}/{files.FINISHED_MARKER}".replace("//", "/")
+    return [marker.removesuffix(ending) for marker in storage.glob(spark, f"{folder}/version=*{ending}")]
+
+
+def _set_aside_rows_without_work(facts: DataFrame, store_dir: str) -> None:
+    """Add the rows that are not set aside yet."""
+    spark, folder = facts.sparkSession, f"{store_dir}/{WITHOUT_WORK}"
+    earlier = _finished_versions(spark, folder)
+    new = facts.where(F.col("work_id").isNull()).exceptAll(spark.read.schema(facts.schema).parquet(*earlier))
+    if not (earlier and new.isEmpty()):
+        files.write_dataset(new, f"{folder}/version={len(earlier):06d}")
 
 
 def cell_store(spark: SparkSession, store_dir: str) -> KeyedTable:
@@ -79,21 +94,45 @@ def cell_store(spark: SparkSession, store_dir: str) -> KeyedTable:
 def refresh_cells(facts: DataFrame, updates: DataFrame, store_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
     """Bring the stored cells of ``facts`` up to date with ``updates`` and return the change feed.
 
-    The first call stores the cells of ``facts``. Only the cells that the updates touch are counted
-    again and only those that differ are written, so a repeated refresh has an empty feed. The feed
-    is written before it is applied: no change is ever stored without having been published.
+    The first call stores ``facts`` and their cells; later calls go by the store alone. The updates are
+    merged in, the cells that any merge has touched since the last refresh are counted again, and only
+    those that differ are written, so a repeated refresh has an empty feed. The feed is written before it
+    is applied: no change is ever stored without having been published.
     """
-    table = cell_store(facts.sparkSession, store_dir)
-    table.upsert(0, unit_cells(facts.where(known("work_id")), settings))
-    version = table.next_version()
-    changes = upkeep.cell_changes(table.read(), upkeep.recount_touched_cells(facts, updates, settings))
+    cells, stored = cell_store(facts.sparkSession, store_dir), fact_store(facts.sparkSession, store_dir)
+    cells.upsert(0, unit_cells(facts.where(known("work_id")), settings))
+    store_facts(facts, store_dir)
+    merge_updates(updates, store_dir)
+
+    # The cells of version n count the facts as they were before version n.
+    counted, version = cells.next_version() - 1, stored.next_version()
+    arrived = materialize(stored.read(since=max(counted, 1)))
+    moved = [arrived, stored.rows_for(arrived, before=max(counted, 1))]
+    moved += [] if counted else [upkeep.superseded_harvests(facts)]
+    recounted = materialize(upkeep.recount_touched_cells(stored.read(), union_all(moved), settings))
+    changes = upkeep.cell_changes(cells.rows_for(recounted), recounted)
+    if counted == version:
+        return changes
     feed = files.store(changes, f"{store_dir}/{CELL_CHANGES}/version={version}")
-    cells = feed.withColumnsRenamed({"works_after": "works", "authors_after": "authors_touching"})
-    table.upsert(version, cells, delete_where="change_type = 'delete'")
+    after = feed.withColumnsRenamed({"works_after": "works", "authors_after": "authors_touching"})
+    cells.upsert(version, after, delete_where="change_type = 'delete'")
     return feed
 
 
 def reassign_units(facts: DataFrame, aliases: DataFrame, overrides: DataFrame, output_dir: str) -> DataFrame:
-    """Write the fact table with today's units, and store and return the list of what moved."""
-    reassigned = files.store(units.reassign_units(facts, aliases, overrides), f"{output_dir}/{FACTS}")
-    return files.store(units.unit_moves(reassigned), f"{output_dir}/{MOVES}")
+    """Write the fact table with today's units, and store and return the list of what moved.
+
+    Each run writes a new version under ``reassigned``, which counts once its list of moves is complete.
+    Nothing finished is ever replaced, so the input may be a harvest or an earlier version in the same folder.
+    """
+    finished = _finished_versions(facts.sparkSession, f"{output_dir}/{REASSIGNED}", MOVES)
+    folder = f"{output_dir}/{REASSIGNED}/version={len(finished):06d}"
+    reassigned = files.store(units.reassign_units(facts, aliases, overrides), f"{folder}/{FACTS}")
+    return files.store(units.unit_moves(reassigned), f"{folder}/{MOVES}")
+
+
+def reassigned_facts(spark: SparkSession, output_dir: str) -> DataFrame:
+    """The fact table of the latest finished ``reassign_units`` under this folder."""
+    if not (finished := _finished_versions(spark, f"{output_dir}/{REASSIGNED}", MOVES)):
+        raise InputError(f"No reassignment has finished under {output_dir}.")
+    return spark.read.parquet(f"{finished[-1]}/{FACTS}")

@@ -1,26 +1,23 @@
 """Fact tables handed in as CSV files whose layouts differ from file to file.
 
 Spark's CSV reader applies one header to all files of a read and cannot tell a short record from
-one with empty fields, so whole files are split here, by regular expressions inside the JVM.
+one with empty fields, so records are split here, by regular expressions inside the JVM.
 """
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapfolio.functions.text import non_empty, whole_number
-from gapfolio.operators.relational import known, spread
+from gapfolio.operators.relational import known, look_up, spread
+from gapfolio.sources.csv_records import QUOTED_TEXT, split_records
 from gapfolio.sources.schemas import FACT_COLUMNS
+from gapfolio.sources.storage import materialize
 
 INTEGER_COLUMNS = ("year", "concept_level")
 REQUIRED_COLUMNS = ("author_id", "concept_id", "concept_level")
 
-# A quote opens only at the start of a field and, if it never closes, takes the rest of the file.
-# Every quantifier is possessive, so matching is linear and needs no stack however long a field is.
-_QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+(?:[^,\r\n]++|\r(?!\n))*+'
-_RECORD = rf"\G(?:\r?\n)*+((?!\z){_FIELD}(?:,{_FIELD})*+)"
-_UNCLOSED_FIELD = rf'\A"{_QUOTED_TEXT}\z'
-_BYTE_ORDER_MARK = r"\A\x{FEFF}"
+_FIELD = rf'(?:"{QUOTED_TEXT}"?+)?+[^,]*+'
+_UNCLOSED_FIELD = rf'\A"{QUOTED_TEXT}\z'
 
 
 def _raw_fields(record: Column) -> Column:
@@ -28,34 +25,29 @@ def _raw_fields(record: Column) -> Column:
 
 
 def _field_value(raw: Column) -> Column:
-    unquoted = F.replace(F.regexp_replace(raw, rf'\A"({_QUOTED_TEXT})"', "$1"), F.lit('""'), F.lit('"'))
+    unquoted = F.replace(F.regexp_replace(raw, rf'\A"({QUOTED_TEXT})"', "$1"), F.lit('""'), F.lit('"'))
     return non_empty(F.when(raw.startswith('"'), unquoted).otherwise(raw))
 
 
-def split_records(files: DataFrame) -> DataFrame:
-    """One row per data ``record`` of each file, with the ``layout`` that the file's header gives.
+def _layout(header: Column) -> Column:
+    """A header's width and, for each fact column, its place from 1 (0 if absent)."""
 
-    The layout holds the header's width and, for each fact column, its place from 1 (0 if absent).
-    """
-
-    def layout(header: Column) -> Column:
-        places = [F.array_position(header, name).cast("int").alias(name) for name in FACT_COLUMNS]
-        return F.struct(F.size(header).alias("width"), *places)
+    def described(names: Column) -> Column:
+        places = [F.array_position(names, name).cast("int").alias(name) for name in FACT_COLUMNS]
+        return F.struct(F.size(names).alias("width"), *places)
 
-    text = F.regexp_replace("csv_text", _BYTE_ORDER_MARK, "")
-    split = files.withColumn("records", F.regexp_extract_all(text, F.lit(_RECORD), 1))
-    header = F.transform(_raw_fields(F.get("records", 0)), _field_value)
-    described = split.withColumn("layout", F.transform(F.array(header), layout)[0])
-    records = F.posexplode_outer("records").alias("record_no", "record")
-    return described.select("file_id", "file_name", "layout", records).where(F.col("record_no") > 0)
+    return F.transform(F.array(F.transform(_raw_fields(header), _field_value)), described)[0]
 
 
-def parse_fact_files(files: DataFrame) -> DataFrame:
+def parse_fact_files(lines: DataFrame) -> DataFrame:
     """Every data record with its typed fact columns and ``reason``, which is null if it is sound.
 
-    Records are spread out before their fields are parsed, so one huge file holds up no task.
+    ``lines`` comes from ``scan_lines`` or ``lines_of``. No step holds a whole file, so one huge file holds up no task.
     """
-    records = spread(split_records(files), "file_id", "record_no").withColumn("fields", _raw_fields(F.col("record")))
+    records = split_records(lines)
+    headers = records.where(F.col("record_no") == 0).select("file_id", _layout(F.col("record")).alias("layout"))
+    described = look_up(records.where(F.col("record_no") > 0), materialize(headers), ["file_id"])
+    records = spread(described, "file_id", "record_no").withColumn("fields", _raw_fields(F.col("record")))
     texts = {name: _field_value(F.get("fields", F.col("layout")[name] - 1)) for name in FACT_COLUMNS}
     numbers = {name: whole_number(F.col(name)) for name in INTEGER_COLUMNS}
 

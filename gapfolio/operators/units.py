@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from gapfolio.functions.documents import affiliation_text, author_bucket, best_institution
 from gapfolio.functions.text import strip
+from gapfolio.operators.relational import greatest_text, look_up
 from gapfolio.operators.rules import AliasRule, apply_overrides, best_alias, compile_alias_rules
+from gapfolio.sources.storage import materialize
 
 
 def with_affiliation(authorships: DataFrame) -> DataFrame:
@@ -59,7 +61,8 @@ def reassign_units(facts: DataFrame, aliases: DataFrame, overrides: DataFrame) -
     """Apply today's rules to stored facts, keeping every row and its old unit in ``previous_unit_id``.
 
     A row that no rule reaches keeps its unit. ``institution_ror`` is left as harvested, so that an
-    override can be lifted again later.
+    override can be lifted again later. A new unit that its rule does not name takes the name that it has
+    in other rows; as in a harvest, its ID stands in where there is none.
     """
     rule = best_alias(strip("raw_affiliation"), compile_alias_rules(aliases))
     ruled = apply_overrides(facts, overrides).withColumns({"rule": rule, "previous_unit_id": F.col("unit_id_auto")})
@@ -75,9 +78,13 @@ def reassign_units(facts: DataFrame, aliases: DataFrame, overrides: DataFrame) -
         F.when(overridden, F.col("override.unit_name")).otherwise(F.col("rule.unit_name")),
         F.when(F.col("unit_id_auto") == F.col("previous_unit_id"), F.col("unit_name_auto")),
         F.when(F.col("unit_id_auto") == bucket["unit_id"], bucket["unit_name"]),
+        "known_name",
         "unit_id_auto",
     )
-    reassigned = ruled.withColumn("unit_id_auto", unit_id).withColumn("unit_name_auto", unit_name)
+    named = facts.where(F.col("unit_name_auto") != F.col("unit_id_auto"))
+    names = materialize(greatest_text(named, ["unit_id_auto"], "unit_name_auto", "known_name"))
+    moved = look_up(ruled.withColumn("unit_id_auto", unit_id), names, ["unit_id_auto"], "left")
+    reassigned = moved.withColumn("unit_name_auto", unit_name)
     return reassigned.select(*facts.drop("previous_unit_id").columns, "previous_unit_id")
 
 

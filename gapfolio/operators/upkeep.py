@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from gapfolio.functions.measures import comparable
 from gapfolio.operators.panel import CELL, PAIR, topic_rows, unit_cells
-from gapfolio.operators.relational import known, look_up, or_zero, with_keys
+from gapfolio.operators.relational import known, look_up, or_zero, union_all
 from gapfolio.settings import DEFAULTS, Settings
 from gapfolio.sources.storage import materialize
 
@@ -17,64 +17,58 @@ AUTHORSHIP = ("work_id", "author_id")
 _VERDICT = "STRUCT<verdict: STRING, holds: BOOLEAN, figure: DOUBLE>"
 
 
-def newest_harvests(facts: DataFrame) -> DataFrame:
-    """The distinct rows of each authorship's newest harvest; rows without a work are left out.
+def _with_newest(facts: DataFrame) -> DataFrame:
+    """The rows that have a work, and whether each ``is_newest``, that is of its authorship's newest harvest.
 
-    Few authorships come more than once. They are found from three columns, so that whole rows are
-    shuffled only to drop their copies.
+    Few authorships come more than once. They are found from three columns, so whole rows are not shuffled.
     """
     rows = facts.where(known("work_id"))
     span = F.min("harvested_at").alias("oldest"), F.max("harvested_at").alias("newest")
     repeated = materialize(rows.groupBy(*AUTHORSHIP).agg(*span).where(F.col("oldest") < F.col("newest")))
     is_newest = F.col("harvested_at") == F.coalesce("newest", "harvested_at")
-    return rows.join(repeated, list(AUTHORSHIP), "left").where(is_newest).select(*facts.columns).distinct()
+    return rows.join(repeated, list(AUTHORSHIP), "left").select(*facts.columns, is_newest.alias("is_newest"))
+
+
+def newest_harvests(facts: DataFrame) -> DataFrame:
+    """The distinct rows of each authorship's newest harvest; rows without a work are left out."""
+    return _with_newest(facts).where("is_newest").drop("is_newest").distinct()
+
+
+def superseded_harvests(facts: DataFrame) -> DataFrame:
+    """The rows that a newer harvest of their authorship replaces."""
+    return _with_newest(facts).where("NOT is_newest").drop("is_newest")
 
 
 def classify_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
     """The newest harvests among ``updates``, each with the ``action`` that merging it amounts to.
 
-    It is ``inserted`` for a new authorship, ``stale`` if the stored one is newer, else ``replaced``.
+    ``stored`` needs to hold only the distinct rows of the authorships in ``updates``. The action is ``inserted``
+    for a new authorship, ``stale`` if the stored one is newer, ``unchanged`` for the same rows, else ``replaced``.
     """
-    incoming = newest_harvests(updates)
-    touched = with_keys(stored, updates, AUTHORSHIP)
-    stored_at = touched.groupBy(*AUTHORSHIP).agg(F.max("harvested_at").alias("stored_at"))
+    columns = updates.columns
+    sides = stored.withColumn("is_stored", F.lit(True)), newest_harvests(updates).withColumn("is_stored", F.lit(False))
+    presence = F.bool_or("is_stored").alias("is_stored"), F.bool_or(~F.col("is_stored")).alias("is_incoming")
+    rows = materialize(union_all(sides).groupBy(*columns).agg(*presence))
+    stored_at = F.max(F.when(F.col("is_stored"), F.col("harvested_at")))
+    incoming_at = F.max(F.when(F.col("is_incoming"), F.col("harvested_at")))
     action = (
-        F.when(F.col("stored_at").isNull(), "inserted")
-        .when(F.col("harvested_at") < F.col("stored_at"), "stale")
+        F.when(stored_at.isNull(), "inserted")
+        .when(incoming_at < stored_at, "stale")
+        .when(F.bool_and(F.col("is_stored") & F.col("is_incoming")), "unchanged")
         .otherwise("replaced")
     )
-    return look_up(incoming, stored_at, AUTHORSHIP, "left").select(*incoming.columns, action.alias("action"))
+    actions = rows.groupBy(*AUTHORSHIP).agg(action.alias("action"))
+    return look_up(rows.where("is_incoming"), actions, AUTHORSHIP).select(*columns, "action")
 
 
-def _contest(facts: DataFrame, updates: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The rows of both tables with a ``version``, and the ``winner`` of each authorship that a merge changes."""
-    pooled = (
-        facts.withColumn("is_update", F.lit(0))
-        .unionByName(updates.withColumn("is_update", F.lit(1)))
-        .where(known("work_id"))
-        # One number that orders harvests by time and lets an update win a tie.
-        .withColumn("version", F.unix_micros("harvested_at") * 2 + F.col("is_update"))
-    )
-    contested = materialize(
-        pooled.groupBy(*AUTHORSHIP)
-        .agg(F.max("version").alias("winner"), F.min("version").alias("oldest"), F.max("is_update").alias("updated"))
-        .where((F.col("updated") == 1) | (F.col("oldest") < F.col("winner")))
-        .select(*AUTHORSHIP, "winner")
-    )
-    return pooled, contested
-
-
-def _winners(pooled: DataFrame, contested: DataFrame) -> DataFrame:
-    return pooled.join(contested, list(AUTHORSHIP), "left").where(F.col("version") == F.coalesce("winner", "version"))
+def recount_touched_cells(facts: DataFrame, moved: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The counts in ``facts`` of just the cells that the ``moved`` rows left or entered; 0 if none is left.
 
-
-def recount_touched_cells(facts: DataFrame, updates: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The counts, after the merge, of just the cells that gain or lose a row by it; 0 if none is left."""
-    pooled, contested = _contest(facts, updates)
-    rows = topic_rows(pooled, settings, having=CELL)
-    touched = materialize(rows.join(contested, list(AUTHORSHIP), "left_semi").select(*CELL).distinct())
-    surviving = _winners(rows.join(touched, list(CELL), "left_semi"), contested)
-    return touched.join(unit_cells(surviving, settings), list(CELL), "left").fillna(0, ["works", "authors_touching"])
+    The facts are narrowed to those cells before they are shuffled.
+    """
+    touched = materialize(topic_rows(moved, settings, having=CELL).select(*CELL).distinct())
+    rows = topic_rows(facts, settings, having=CELL).join(touched, list(CELL), "left_semi")
+    return touched.join(unit_cells(rows, settings), list(CELL), "left").fillna(0, ["works", "authors_touching"])
 
 
 def cell_changes(stored_cells: DataFrame, recounted: DataFrame) -> DataFrame:
@@ -94,8 +88,16 @@ def cell_changes(stored_cells: DataFrame, recounted: DataFrame) -> DataFrame:
 
 def merged_facts(facts: DataFrame, updates: DataFrame) -> DataFrame:
     """The rows that merging ``updates`` into ``facts`` leaves, without storing them or dropping copies."""
-    pooled, contested = _contest(facts, updates)
-    return _winners(pooled, contested).select(*facts.columns)
+    pooled = (
+        union_all([facts.withColumn("is_update", F.lit(0)), updates.withColumn("is_update", F.lit(1))])
+        .where(known("work_id"))
+        # One number that orders harvests by time and lets an update win a tie.
+        .withColumn("version", F.unix_micros("harvested_at") * 2 + F.col("is_update"))
+    )
+    span = F.max("version").alias("winner"), F.min("version").alias("oldest")
+    contested = materialize(pooled.groupBy(*AUTHORSHIP).agg(*span).where(F.col("oldest") < F.col("winner")))
+    rows = pooled.join(contested, list(AUTHORSHIP), "left")
+    return rows.where(F.col("version") == F.coalesce("winner", "version")).select(*facts.columns)
 
 
 def verdict_changes(before: DataFrame, after: DataFrame) -> DataFrame:

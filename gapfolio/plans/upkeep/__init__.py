@@ -8,6 +8,7 @@ from gapfolio.operators.upkeep import merged_facts, verdict_changes
 from gapfolio.plans.edition import EDITION
 from gapfolio.settings import Settings
 from gapfolio.sources import files, schemas
+from gapfolio.sources.csv_records import lines_of
 from gapfolio.sources.storage import scratch_dir
 from gapfolio.sources.tables import read_table, read_tables
 
@@ -15,7 +16,7 @@ from gapfolio.sources.tables import read_table, read_tables
 def load_fact_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the handed-in CSV files into one typed table and return it; bad records are set aside."""
     output_dir = output_dir or scratch_dir(spark, "loaded")
-    upkeep.load_fact_files(read_table(spark, data_dir, "fact_files"), output_dir)
+    upkeep.load_fact_files(lines_of(read_table(spark, data_dir, "fact_files")), output_dir)
     return files.read_dataset(spark, f"{output_dir}/{upkeep.FACTS}", f"file_id BIGINT, {schemas.FACTS}")
 
 

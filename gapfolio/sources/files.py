@@ -5,15 +5,17 @@ import re
 from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
+from urllib.parse import unquote, urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegralType, StructField, StructType
+from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 
 from gapfolio.errors import InputError
-from gapfolio.functions.text import strip, whole_number
+from gapfolio.functions.text import non_blank, strip, whole_number
 from gapfolio.sources import schemas, storage
+from gapfolio.sources.csv_records import scan_lines, split_records
 
 log = logging.getLogger(__name__)
 
@@ -22,6 +24,7 @@ _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignore
 # Without enforceSchema, a file whose header differs from the others' fails instead of being misread.
 _CSV_READ = {**_CSV, "multiLine": True, "enforceSchema": False}
 _CSV_WRITE = {**_CSV, "emptyValue": ""}
+SPLIT_BYTES = 64 << 20
 
 FINISHED_MARKER = "_SUCCESS"
 _UNFINISHED_FOLDER = "_temporary"
@@ -46,7 +49,7 @@ def scan_works_json(spark: SparkSession, path: str) -> DataFrame:
 
 
 def scan_csv_text(spark: SparkSession, path: str, renames: Mapping[str, str] | None = None) -> DataFrame:
-    """CSV files of one layout with every column as text.
+    """CSV files of one layout with every column as text, each file read in order by one task.
 
     Headers are lower-cased, and ``renames`` maps a file's own headers to the names used here.
     """
@@ -58,35 +61,66 @@ def scan_csv_text(spark: SparkSession, path: str, renames: Mapping[str, str] | N
 
 
 def scan_csv_typed(spark: SparkSession, path: str, schema: str, renames: Mapping[str, str] | None = None) -> DataFrame:
-    """CSV files as typed columns, bound by header name; Spark alone would bind them by position."""
+    """The table of ``convert_csv``; unreadable values are logged."""
+    table, unreadable = convert_csv(spark, path, schema, renames)
+    if unreadable:
+        log.warning("%s has unreadable values, which are taken as null: %s", path, unreadable)
+    return table
+
+
+def convert_csv(
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    renames: Mapping[str, str] | None = None,
+    split_bytes: int = SPLIT_BYTES,
+) -> tuple[DataFrame, dict[str, int]]:
+    """CSV files parsed once into a typed scratch table, and the number of unreadable values per column that has any.
+
+    Columns are bound by header name; Spark alone would bind them by position. A missing column is an
+    error unless it is one of ``schemas.DESCRIPTIVE_COLUMNS``, on which no figure depends. If a file is
+    larger than ``split_bytes``, the files are shared among many tasks.
+    """
     text = scan_csv_text(spark, path, renames)
-    typed = bind_by_name(text, schema)
-    if absent := [name for name in typed.columns if name not in text.columns]:
-        log.warning("%s lacks the columns %s, which are read as null", path, absent)
-    return typed
+    fields = StructType.fromDDL(schema)
+    if absent := [name for name in fields.names if name not in {*text.columns, *schemas.DESCRIPTIVE_COLUMNS}]:
+        raise InputError(f"{path} lacks the columns {absent}; it has {text.columns}. Other headers can be renamed.")
+    if not spark.read.load(path, "binaryFile").where(F.col("length") > split_bytes).isEmpty():
+        text = _scan_in_splits(spark, path, text.columns)
+
+    checked = [field for field in fields if field.name in text.columns and field.dataType != StringType()]
+    faults = [F.when(non_blank(field.name).isNotNull() & _typed(field).isNull(), field.name) for field in checked]
+    table, counts = storage.materialize_observed(
+        bind_by_name(text, schema, F.array_compact(F.array(F.lit(None).cast("string"), *faults)).alias("_unreadable")),
+        F.count("*"),
+        *[F.count_if(F.array_contains("_unreadable", field.name)) for field in checked],
+    )
+    return table.drop("_unreadable"), {field.name: count for field, count in zip(checked, counts[1:]) if count}
 
 
-def bind_by_name(text: DataFrame, schema: str) -> DataFrame:
-    """Text columns as those of ``schema``; an absent column and an unreadable value are null."""
+def _scan_in_splits(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
+    """The rows of ``scan_csv_text``, whose columns are ``names``, in no particular order."""
+    layout = ", ".join(f"field{place} STRING" for place in range(len(names)))
+    options = {name: str(value).lower() for name, value in _CSV.items()}
+    records = split_records(scan_lines(spark, path)).withColumn("fields", F.from_csv("record", layout, options))
+    if records.where(F.col("record_no") == 0).select(F.lower(F.to_json("fields"))).distinct().count() > 1:
+        raise InputError(f"The files at {path} have different headers.")
+    return records.where(F.col("record_no") > 0).select("fields.*").toDF(*names)
 
-    def typed(field: StructField) -> Column:
-        if field.name not in text.columns:
-            return F.lit(None).cast(field.dataType)
-        if isinstance(field.dataType, IntegralType):
-            return whole_number(strip(field.name), field.dataType.simpleString())
-        return F.col(field.name).try_cast(field.dataType)
 
-    return text.select(*[typed(field).alias(field.name) for field in StructType.fromDDL(schema)])
+def _typed(field: StructField) -> Column:
+    if isinstance(field.dataType, IntegralType):
+        return whole_number(strip(field.name), field.dataType.simpleString())
+    return F.col(field.name).try_cast(field.dataType)
 
 
-def scan_whole_files(spark: SparkSession, path: str) -> DataFrame:
-    """Every ``*.csv`` file under a folder as one row, for files whose layouts differ from each other."""
-    files = spark.read.format("binaryFile").options(pathGlobFilter="*.csv", recursiveFileLookup=True).load(path)
-    return files.select(
-        F.xxhash64("path").alias("file_id"),
-        F.col("path").alias("file_name"),
-        F.col("content").cast("string").alias("csv_text"),
-    )
+def bind_by_name(text: DataFrame, schema: str, *more: Column) -> DataFrame:
+    """Text columns as those of ``schema``, followed by ``more``; an absent column and an unreadable value are null."""
+    bound = [
+        (_typed(field) if field.name in text.columns else F.lit(None).cast(field.dataType)).alias(field.name)
+        for field in StructType.fromDDL(schema)
+    ]
+    return text.select(*bound, *more)
 
 
 def read_dataset(
@@ -108,7 +142,7 @@ def read_dataset(
 
 def write_dataset(df: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> int:
     """Replace the dataset at ``path``, and log and return its row count, taken while writing."""
-    _refuse_foreign_files(df.sparkSession, path)
+    _refuse_to_destroy(df, path)
     observation = Observation()
     writer = df.observe(observation, F.count("*").alias("rows")).write.mode("overwrite").options(**COMMIT_OPTIONS)
     writer.options(**(_CSV_WRITE if file_format == "csv" else {})).partitionBy(*partition_by).save(path, file_format)
@@ -120,11 +154,20 @@ def write_dataset(df: DataFrame, path: str, file_format: str = "parquet", partit
     return rows
 
 
-def _refuse_foreign_files(spark: SparkSession, path: str) -> None:
-    """A mistyped output folder must not cost anyone their files: only an earlier output is replaced."""
-    for entry in storage.list_names(spark, path):
+def _refuse_to_destroy(df: DataFrame, path: str) -> None:
+    """A mistyped output folder must not cost anyone their files: only an earlier output is replaced, never an input."""
+
+    def place(uri: str) -> str:
+        return unquote("/".join(urlsplit(uri)[:3])).rstrip("/") + "/"
+
+    if not (entries := storage.list_names(df.sparkSession, path)):
+        return
+    for entry in entries:
         if not _WRITTEN_BY_SPARK.match(entry):
             raise InputError(f"{path} holds {entry}, which is no part of an earlier output; choose another folder.")
+    target = place(storage.qualified(df.sparkSession, path))
+    if any(place(file).startswith(target) for file in df.inputFiles()):
+        raise InputError(f"{path} is an input of what would replace it; choose another folder.")
 
 
 def write_datasets(datasets: Mapping[str, DataFrame], folder: str, file_format: str = "parquet") -> dict[str, int]:

@@ -1,18 +1,25 @@
-"""Upserts on plain Parquet, for merges and streams that must not rewrite a large table each time."""
+"""Upserts on plain Parquet, for merges and streams that must not read or rewrite a large table each time."""
 
+from collections.abc import Iterable
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gapfolio.operators.relational import greatest_rows_per_key, without_keys
+from gapfolio.operators.relational import greatest_rows_per_key, with_keys, without_keys
 from gapfolio.sources import storage
 from gapfolio.sources.files import COMMIT_OPTIONS, FINISHED_MARKER
 
 
 class _Commit(NamedTuple):
+    version: int
+    buckets: int
+    folder: str
+
+
+class _Part(NamedTuple):
     version: int
     is_snapshot: bool
     folder: str
@@ -20,64 +27,96 @@ class _Commit(NamedTuple):
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table kept as a snapshot folder plus numbered folders of later changes.
+    """A table in hash buckets of its keys, each kept as a snapshot plus later changes.
+
+    An upsert replaces all rows of the keys it names and writes only those, into one numbered folder.
+    Readers see a folder once its write has finished, so a stop at any moment leaves the previous state
+    intact, and repeating a version that is already there does nothing. A bucket that has had
+    ``max_changes`` upserts gets a new snapshot with its next one; its parts before the last two snapshots
+    are never read again. There must be one writer at a time.
 
-    An upsert replaces all rows of the keys it names and writes only those. Readers see a folder
-    once its write has finished, so a stop at any moment leaves the previous state intact, and
-    repeating a version that is already there does nothing. After ``max_changes`` upserts the next
-    one writes a new snapshot; folders older than the last two snapshots are never read again and
-    can be left to the storage's expiry rules. There must be one writer at a time.
+    Rows are bucketed by ``bucket_by``, by default all keys. As with the state of a stream, the number of
+    buckets is ``spark.sql.shuffle.partitions`` at the first write and stays so.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: tuple[str, ...]
+    bucket_by: tuple[str, ...] = ()
     max_changes: int = 16
 
     def next_version(self) -> int:
         """The version that the next write should carry; 0 while the table is empty."""
         return max((commit.version + 1 for commit in self._commits()), default=0)
 
-    def read(self, before: int | None = None) -> DataFrame:
-        """The current rows, or those that the write of version ``before`` started from."""
-        folders = [commit.folder for commit in self._live_commits(before)]
-        if not folders:
-            return self.spark.createDataFrame([], self.schema).where("false")
-        snapshot, *later = folders
-        rows = self.spark.read.schema(self.schema).parquet(snapshot)
-        if not later:
-            return rows
-        changes = self.spark.read.schema(f"{self.schema}, _deleted BOOLEAN, _version BIGINT").parquet(*later)
-        newest = greatest_rows_per_key(changes, self.keys, "_version").where(~F.col("_deleted"))
-        return without_keys(rows, changes, self.keys).unionByName(newest.select(*rows.columns))
+    def read(self, before: int | None = None, since: int = 0) -> DataFrame:
+        """The current rows, or those that the write of version ``before`` started from; none older than ``since``."""
+        parts = [part for parts in self._live_parts(before).values() for part in parts if part.version >= since]
+        return self._rows(parts).where(F.col("_version") >= since).drop("_deleted", "_version")
+
+    def rows_for(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
+        """Those rows of ``read`` that match a row of ``wanted`` in ``bucket_by``; other buckets are not read."""
+        live = self._live_parts(before)
+        parts = [part for bucket in (self._buckets_of(wanted) if live else ()) for part in live.get(bucket, ())]
+        return with_keys(self._rows(parts), wanted, self.bucket_by or self.keys).drop("_deleted", "_version")
 
     def upsert(self, version: int, rows: DataFrame, delete_where: str = "false") -> None:
         """Replace the keys found in ``rows``; a row that meets ``delete_where`` only removes its key."""
-        commits = self._live_commits()
-        if commits and commits[-1].version >= version:
+        if version < self.next_version():
             return
-        columns = StructType.fromDDL(self.schema).names
-        if 0 < len(commits) <= self.max_changes:
-            marks = F.expr(delete_where).alias("_deleted"), F.lit(version).cast("long").alias("_version")
-            self._write(rows.select(*columns, *marks), version, "changes")
-        else:
-            untouched = without_keys(self.read(), rows, self.keys)
-            self._write(untouched.unionByName(rows.where(~F.expr(delete_where)).select(*columns)), version, "snapshot")
+        marks = F.expr(delete_where).alias("_deleted"), F.lit(version).cast("long").alias("_version")
+        written = rows.select(*StructType.fromDDL(self.schema).names, *marks)
+        live = self._live_parts()
+        if due := {bucket for bucket, parts in live.items() if len(parts) > self.max_changes}:
+            due &= self._buckets_of(rows)
+            earlier = self._rows(part for bucket in due for part in live[bucket])
+            written = written.unionByName(without_keys(earlier, rows, self.keys))
+        kind = F.when(self._bucket().isin(sorted(live.keys() - due)), "changes").otherwise("snapshot")
+        parted = written.withColumn("part", F.concat_ws(".", self._bucket(), kind)).hint("rebalance", "part")
+        folder = f"{self.path}/{version:012d}.in{self._bucket_count()}"
+        parted.write.mode("overwrite").options(**COMMIT_OPTIONS).partitionBy("part").parquet(folder)
+
+    def _rows(self, parts: Iterable[_Part]) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, _deleted BOOLEAN, _version BIGINT")
+        folders = {True: [], False: []}
+        for part in parts:
+            folders[part.is_snapshot].append(part.folder)
+        rows = reader.option("recursiveFileLookup", True).parquet(*folders[True])
+        if folders[False]:
+            changes = reader.parquet(*folders[False])
+            newest = greatest_rows_per_key(changes, self.keys, "_version")
+            rows = without_keys(rows, changes, self.keys).unionByName(newest)
+        return rows.where(~F.col("_deleted") & F.lit(any(folders.values())))
+
+    def _bucket_count(self) -> int:
+        commits = self._commits()
+        return commits[0].buckets if commits else int(self.spark.conf.get("spark.sql.shuffle.partitions"))
+
+    def _bucket(self) -> Column:
+        # As text, a key has the same hash whichever integer type it arrives in.
+        columns = [F.col(name).cast("string") for name in self.bucket_by or self.keys]
+        return F.pmod(F.xxhash64(*columns), F.lit(self._bucket_count()))
 
-    def _write(self, rows: DataFrame, version: int, kind: str) -> None:
-        rows.write.mode("overwrite").options(**COMMIT_OPTIONS).parquet(f"{self.path}/{version:012d}.{kind}")
+    def _buckets_of(self, rows: DataFrame) -> set[int]:
+        return {bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()}
 
     def _commits(self) -> list[_Commit]:
         commits = []
-        for marker in storage.glob(self.spark, f"{self.path}/*.{{snapshot,changes}}/{FINISHED_MARKER}"):
+        for marker in storage.glob(self.spark, f"{self.path}/*.in*/{FINISHED_MARKER}"):
             folder = marker.rpartition("/")[0]
-            version, kind = folder.rpartition("/")[2].split(".")
-            commits.append(_Commit(int(version), kind == "snapshot", folder))
+            commits.append(_Commit(*map(int, folder.rpartition("/")[2].split(".in")), folder))
         return commits
 
-    def _live_commits(self, before: int | None = None) -> list[_Commit]:
-        """The newest snapshot and the changes after it, oldest first."""
-        commits = [commit for commit in self._commits() if before is None or commit.version < before]
-        start = max((place for place, commit in enumerate(commits) if commit.is_snapshot), default=0)
-        return commits[start:]
+    def _live_parts(self, before: int | None = None) -> dict[int, list[_Part]]:
+        """Each bucket's changes, newest first, down to its latest snapshot."""
+        live, complete = {}, set()
+        for commit in reversed(self._commits()):
+            if (before is None or commit.version < before) and len(complete) < commit.buckets:
+                for name in storage.list_names(self.spark, commit.folder):
+                    bucket, _, kind = name.removeprefix("part=").partition(".")
+                    if name.startswith("part=") and bucket not in complete:
+                        part = _Part(commit.version, kind == "snapshot", f"{commit.folder}/{name}")
+                        live.setdefault(int(bucket), []).append(part)
+                        complete |= {bucket} if part.is_snapshot else set()
+        return live

@@ -29,6 +29,8 @@ FACTS = """
     concept_id STRING, concept_level INT, concept_name STRING
 """
 FACT_COLUMNS = tuple(field.split()[0] for field in FACTS.split(","))
+# Columns that only help a reader; an input may lack them.
+DESCRIPTIVE_COLUMNS = ("raw_affiliation", "unit_name_auto")
 
 TIMED_FACTS = f"{FACTS}, harvested_at TIMESTAMP"
 

@@ -8,13 +8,14 @@ from pyspark.sql import functions as F
 from gapfolio.functions.documents import is_usable_concept
 from gapfolio.operators.documents import newest_records, with_dates
 from gapfolio.operators.harvest import harvest_list, work_concept_rows
-from gapfolio.operators.relational import known, union_all, with_keys
+from gapfolio.operators.relational import known, union_all
 from gapfolio.operators.roster import validate_roster
 from gapfolio.operators.rules import compile_alias_rules
 from gapfolio.settings import DEFAULTS
 from gapfolio.sources import files, schemas
 from gapfolio.sources.curated import Curation
 from gapfolio.sources.keyed_table import KeyedTable
+from gapfolio.sources.storage import cached
 from gapfolio.streaming.runner import StreamJob, for_each_batch
 
 WITHOUT_ID = "without_id"
@@ -55,7 +56,7 @@ def current_works(docs: DataFrame, output_dir: str) -> StreamJob:
         unidentified.write.mode("overwrite").parquet(f"{output_dir}/{WITHOUT_ID}/batch={batch_id}")
         arrived = batch.where(known("work_id")).drop("whole_record")
         merged = (
-            union_all([arrived, with_keys(table.read(before=batch_id), arrived, table.keys)])
+            union_all([arrived, table.rows_for(arrived, before=batch_id)])
             .groupBy("work_id")
             .agg(
                 F.max(F.struct("fetched_at", "record_id", "title", "cited_by_count")).alias("newest"),
@@ -89,17 +90,16 @@ def concept_counts(docs: DataFrame, output_dir: str) -> StreamJob:
     counts = KeyedTable(spark, f"{output_dir}/counts", schemas.BASELINE, ("concept_id", "period"))
 
     def tally(works: DataFrame, sign: int) -> DataFrame:
-        return works.select(F.explode("concept_ids").alias("concept_id"), "period", F.lit(sign).alias("change"))
+        return works.select(F.explode("concept_ids").alias("concept_id"), "period", F.lit(sign).alias("global_works"))
 
     def recount(arrived: DataFrame, batch_id: int) -> None:
-        before = with_keys(counted.read(before=batch_id), arrived, counted.keys)
+        before = counted.rows_for(arrived, before=batch_id)
         counted.upsert(batch_id, newest_records(arrived.unionByName(before)))
-        after = with_keys(counted.read(), arrived, counted.keys)
-        changes = union_all([tally(after, 1), tally(before, -1), counts.read(before=batch_id)])
-        totals = changes.groupBy(*counts.keys).agg(
-            F.sum("change").alias("change"), F.sum(F.coalesce("change", "global_works")).alias("global_works")
-        )
-        counts.upsert(batch_id, totals.where(F.col("change") != 0), delete_where="global_works = 0")
+        moves = union_all([tally(counted.read(since=batch_id), 1), tally(before, -1)])
+        total = F.sum("global_works").alias("global_works")
+        with cached(moves.groupBy(*counts.keys).agg(total).where(F.col("global_works") != 0)) as changes:
+            totals = changes.unionByName(counts.rows_for(changes, before=batch_id)).groupBy(*counts.keys).agg(total)
+            counts.upsert(batch_id, totals, delete_where="global_works = 0")
 
     concept_ids = F.array_distinct(F.filter("concepts", is_usable_concept)["id"])
     works = with_dates(docs.where(known("id"))).select(

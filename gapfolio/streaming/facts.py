@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from gapfolio.functions.dates import utc_year
 from gapfolio.operators.panel import CELL, PAIR, topic_rows, unit_share, with_unit_and_period
-from gapfolio.operators.relational import known, or_zero, top_per_key, union_all, with_keys, without_keys
+from gapfolio.operators.relational import known, or_zero, top_per_key, union_all, without_keys
 from gapfolio.settings import DEFAULTS, Settings
 from gapfolio.sources import schemas
 from gapfolio.sources.keyed_table import KeyedTable
@@ -25,6 +25,7 @@ RESTATEMENTS = """
     first_harvested_at TIMESTAMP, last_harvested_at TIMESTAMP
 """
 _FOUNDERS = "unit_id STRING, concept_id STRING, place INT, author_id STRING, joined_at TIMESTAMP, authors BIGINT"
+_PLACED_WORKS = "unit_id STRING, period INT, work_id STRING"
 _UNIT_YEAR = ("unit_id", "period")
 
 
@@ -33,7 +34,7 @@ def unit_cells(facts: DataFrame, output_dir: str, settings: Settings = DEFAULTS)
 
     A changed cell moves the shares of its whole unit and year, so those cells are upserted with it.
     """
-    table = KeyedTable(facts.sparkSession, f"{output_dir}/cells", UNIT_CELLS, CELL)
+    table = KeyedTable(facts.sparkSession, f"{output_dir}/cells", UNIT_CELLS, CELL, bucket_by=_UNIT_YEAR)
     members = {"works": "work_id", "authors_touching": "author_id"}
     counts = (
         first_sightings(topic_rows(facts, settings, having=CELL), CELL, members)
@@ -42,7 +43,7 @@ def unit_cells(facts: DataFrame, output_dir: str, settings: Settings = DEFAULTS)
     )
 
     def reshare(changed: DataFrame, batch_id: int) -> None:
-        stored = with_keys(table.read(before=batch_id).select(*changed.columns), changed, _UNIT_YEAR)
+        stored = table.rows_for(changed, before=batch_id).select(*changed.columns)
         table.upsert(batch_id, unit_share(without_keys(stored, changed, CELL).unionByName(changed)))
 
     return StreamJob(for_each_batch(counts, reshare), output_dir, table.read)
@@ -60,7 +61,7 @@ def critical_mass_alerts(facts: DataFrame, output_dir: str, settings: Settings =
     alerts = KeyedTable(spark, f"{output_dir}/alerts", ALERTS, PAIR)
 
     def revise(arrived: DataFrame, batch_id: int) -> None:
-        stored = with_keys(founders.read(before=batch_id), arrived, PAIR)
+        stored = founders.rows_for(arrived, before=batch_id)
         with cached(_revised_founders(stored, arrived, settings.threshold)) as revised:
             founders.upsert(batch_id, revised)
             alerts.upsert(batch_id, _alerts(revised, settings.threshold))
@@ -100,30 +101,31 @@ def _alerts(founders: DataFrame, threshold: int) -> DataFrame:
 def late_works(updates: DataFrame, published: DataFrame, output_dir: str, settings: Settings = DEFAULTS) -> StreamJob:
     """Keep, per unit and closed year, the works that arrived late and that ``published`` facts lack.
 
-    Beside them stands the number of works that the published figures were based on.
+    Beside them stands the number of works that the published figures were based on. The published works
+    are put into buckets at the first start, and a batch looks up just its own works there.
     """
 
     def placed(facts: DataFrame) -> DataFrame:
         return with_unit_and_period(facts, settings).where(known(*_UNIT_YEAR, "work_id"))
 
-    table = KeyedTable(updates.sparkSession, f"{output_dir}/restatements", RESTATEMENTS, _UNIT_YEAR)
-    known_works = materialize(placed(published).select(*_UNIT_YEAR, "work_id").distinct())
-    known_counts = materialize(known_works.groupBy(*_UNIT_YEAR).count())
-
-    for_closed_years = placed(updates).where(F.col("period") <= utc_year("harvested_at") - CLOSED_AFTER_YEARS)
-    late = for_closed_years.join(known_works, known_works.columns, "left_anti")
-    tallies = (
-        union_all([first_sightings(late, _UNIT_YEAR, {"work": "work_id"}), late.select(*_UNIT_YEAR, "harvested_at")])
-        .groupBy(*_UNIT_YEAR)
-        .agg(
-            F.count("member").alias("late_works"),
-            F.min("harvested_at").alias("first_harvested_at"),
-            F.max("harvested_at").alias("last_harvested_at"),
-        )
-    )
-
-    def restate(changed: DataFrame, batch_id: int) -> None:
-        rows = changed.join(known_counts, list(_UNIT_YEAR), "left")
-        table.upsert(batch_id, rows.withColumn("known_works", or_zero("count")))
-
-    return StreamJob(for_each_batch(tallies, restate), output_dir, table.read)
+    spark, work = updates.sparkSession, (*_UNIT_YEAR, "work_id")
+    table = KeyedTable(spark, f"{output_dir}/restatements", RESTATEMENTS, _UNIT_YEAR)
+    known_works = KeyedTable(spark, f"{output_dir}/published", _PLACED_WORKS, work)
+    if not known_works.next_version():
+        known_works.upsert(0, placed(published).select(*work).distinct())
+    known_counts = materialize(known_works.read().groupBy(*_UNIT_YEAR).count())
+
+    def restate(arrived: DataFrame, batch_id: int) -> None:
+        with cached(without_keys(arrived, known_works.rows_for(arrived), work)) as late:
+            tallies = union_all([late, table.rows_for(late, before=batch_id)]).groupBy(*_UNIT_YEAR).agg(
+                F.sum("late_works").alias("late_works"),
+                F.min("first_harvested_at").alias("first_harvested_at"),
+                F.max("last_harvested_at").alias("last_harvested_at"),
+            )
+            rows = tallies.join(known_counts, list(_UNIT_YEAR), "left")
+            table.upsert(batch_id, rows.withColumn("known_works", or_zero("count")))
+
+    closed = placed(updates).where(F.col("period") <= utc_year("harvested_at") - CLOSED_AFTER_YEARS)
+    times = closed.select(*work, *[F.col("harvested_at").alias(f"{end}_harvested_at") for end in ("first", "last")])
+    newcomers = closed.select(*work).dropDuplicates().withColumn("late_works", F.lit(1))
+    return StreamJob(for_each_batch(union_all([times, newcomers]), restate), output_dir, table.read)

@@ -10,6 +10,7 @@ import pyarrow.parquet as pq
 from gapfolio.jobs import upkeep
 from gapfolio.operators.fact_files import parse_fact_files
 from gapfolio.plans.upkeep import load_fact_files
+from gapfolio.sources.csv_records import lines_of
 from gapfolio.sources.schemas import FACT_COLUMNS
 from tests.builders import frame
 from tests.comparing import assert_rows
@@ -48,7 +49,7 @@ def test_random_fields_make_an_exact_round_trip(spark):
     writer = csv.writer(text)
     writer.writerow(["concept_name", "author_id", "concept_level", "concept_id"])
     writer.writerows([name, "a", 2, name] for name in names)
-    parsed = parse_fact_files(frame(spark, "fact_files", [(1, "f.csv", text.getvalue())]))
+    parsed = parse_fact_files(lines_of(frame(spark, "fact_files", [(1, "f.csv", text.getvalue())]), block_lines=7))
     assert_rows(parsed.select("reason", "concept_name", "concept_id"), [(None, name, name) for name in names])
 
 
@@ -70,7 +71,7 @@ def test_faults_cost_only_their_record_except_an_unclosed_quote(spark, tmp_path)
         (3, "header.csv", f"{HEADER}\n"),
         (4, "twice.csv", f'"author_id",{HEADER}\nfirst,second,C,0,'),
     ]
-    counts = upkeep.load_fact_files(frame(spark, "fact_files", handed_in), str(tmp_path))
+    counts = upkeep.load_fact_files(lines_of(frame(spark, "fact_files", handed_in)), str(tmp_path))
     assert counts == {"facts": 3, "rejected": 6}
     loaded = spark.read.parquet(str(tmp_path / upkeep.FACTS))
     assert_rows(loaded.select("author_id", "year"), [("a1", 2021), ('5" disk', None), ("first", None)])

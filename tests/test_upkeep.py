@@ -6,9 +6,10 @@ from gapfolio.jobs import upkeep
 from gapfolio.operators.metrics import gap_scorecard
 from gapfolio.operators.panel import unit_cells
 from gapfolio.plans.upkeep import fact_upsert, pending_verdict_changes
+from gapfolio.sources import files
 from gapfolio.sources.keyed_table import KeyedTable
 from gapfolio.sources.tables import read_tables
-from tests.builders import at, fact, frame
+from tests.builders import at, fact, frame, lines
 from tests.comparing import assert_rows
 
 STORED = [
@@ -46,12 +47,14 @@ def test_a_stopped_merge_loses_nothing_and_a_repeated_one_changes_nothing(spark,
         upkeep.merge_updates(updates, store_dir)
     assert_rows(table.read(), before)
 
-    assert upkeep.merge_updates(updates, store_dir) == {"inserted": 1, "replaced": 2, "stale": 1}
+    assert upkeep.merge_updates(updates, store_dir) == {"inserted": 1, "replaced": 2, "unchanged": 0, "stale": 1}
     merged = table.read().collect()
     assert_rows([(row.work_id, row.concept_id) for row in merged], MERGED)
     assert_rows(spark.read.parquet(str(tmp_path / upkeep.WITHOUT_WORK)).select("author_id"), [("a1",), ("a2",)])
-    upkeep.merge_updates(updates, store_dir)
+    written = set(tmp_path.rglob("*"))
+    assert upkeep.merge_updates(updates, store_dir) == {"inserted": 0, "replaced": 0, "unchanged": 3, "stale": 1}
     assert_rows(table.read(), merged)
+    assert set(tmp_path.rglob("*")) == written
 
 
 def test_refreshed_cells_equal_a_full_rebuild_and_stay_so(spark, odd_dir, tmp_path):
@@ -68,6 +71,48 @@ def test_refreshed_cells_equal_a_full_rebuild_and_stay_so(spark, odd_dir, tmp_pa
     assert_rows(upkeep.cell_store(spark, store_dir).read(), rebuilt)
 
 
+def test_each_refresh_builds_on_all_earlier_merges(spark, tmp_path):
+    store_dir, facts = str(tmp_path), frame(spark, "work_facts", [fact("w1", "a1"), fact("w9", "a1", concept="CB")])
+
+    def feed_of(*updates):
+        return upkeep.refresh_cells(facts, frame(spark, "work_facts", updates), store_dir).drop("unit_id", "period")
+
+    assert_rows(feed_of(fact("w2", "a2")), [("CA", "update", 1, 2, 1, 2)])
+    assert_rows(feed_of(fact("w3", "a2")), [("CA", "update", 2, 3, 2, 2)])
+    upkeep.merge_updates(frame(spark, "work_facts", [fact("w9", "a1", concept="CC")]), store_dir)
+    assert_rows(feed_of(), [("CB", "delete", 1, 0, 1, 0), ("CC", "insert", 0, 1, 0, 1)])
+    assert_rows(upkeep.cell_store(spark, store_dir).read(), [("u1", "CA", 2023, 3, 2), ("u1", "CC", 2023, 1, 1)])
+
+
+def test_reassigning_in_the_folder_of_the_facts_loses_nothing_even_if_stopped(spark, tmp_path, monkeypatch):
+    rows = [
+        fact("w1", "a1", unit_name_auto="North"),
+        fact("w2", "a1", unit_id_auto="unit:old", raw_affiliation="closed lab"),
+        *[fact(None, "a2")] * 2,
+    ]
+    today = frame(spark, "unit_aliases", lines(("closed",))), frame(spark, "author_overrides", lines(("a2", "x", "X")))
+    folder, store = str(tmp_path), files.store
+    harvested = store(frame(spark, "work_facts", rows), f"{folder}/{upkeep.FACTS}")
+    expected = [("u1", "North"), ("u1", "North"), ("x", "X"), ("x", "X")]
+
+    def current():
+        return upkeep.reassigned_facts(spark, folder)
+
+    def stop_after_a_part(df, path):
+        store(df.limit(1), path)
+        raise ConnectionError("stopped for the test")
+
+    moves = upkeep.reassign_units(harvested, *today, folder)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(files, "store", stop_after_a_part)
+        upkeep.reassign_units(current(), *today, folder)
+    assert_rows(current().select("unit_id_auto", "unit_name_auto"), expected)
+    assert_rows(upkeep.reassign_units(current(), *today, folder), [])
+    assert_rows(current().select("unit_id_auto", "unit_name_auto"), expected)
+    assert_rows(moves, [("a1", "unit:old", "u1", 1, 1), ("a2", "u1", "x", 2, 0)])
+    assert harvested.count() == 4
+
+
 def test_previewed_verdict_changes_are_those_that_the_merge_brings(spark, odd_dir, tmp_path):
     def verdicts(facts):
         found = set()
