@@ -1,7 +1,9 @@
 """Every corpus query equals its brute-force version on sample, odd, blank and empty tables."""
 
 import zlib
+from pathlib import Path
 
+import duckdb
 import pytest
 
 from gapfolio.llm import queries
@@ -35,6 +37,17 @@ def test_archived_pages(spark, corpus_dir):
     same_rows(queries.archived_pages(spark, corpus_dir), brute_force.archived(pages))
 
 
+@pytest.mark.parametrize("query", [queries.benchmark_contamination, queries.archived_pages])
+def test_query_matches_its_sql_definition(spark, corpus_dir, query):
+    with duckdb.connect() as connection:
+        for table in ("documents", "benchmark", "pages"):
+            connection.read_parquet(f"{corpus_dir}/{table}.parquet").create_view(table)
+        expected = connection.sql(Path(queries.__file__).with_name(f"{query.__name__}.sql").read_text())
+        result = query(spark, corpus_dir)
+        assert result.columns == expected.columns
+        same_rows(result, expected.fetchall())
+
+
 def test_every_document_gets_a_toxicity_score(spark, corpus_dir):
     scores = queries.toxicity_scores(spark, corpus_dir)
     ids = [doc_id for (doc_id,) in read_rows(corpus_dir, "documents", "doc_id")]
