@@ -25,7 +25,7 @@ from gapfolio.llm.columns import text_bytes, unused_name, with_fields
 from gapfolio.llm.suffix_levels import SPAN, IndexFamily, Level, fold_periodic, self_scan, suffix_order
 from gapfolio.llm.suffix_sampling import Sampling
 from gapfolio.operators.relational import look_up
-from gapfolio.sources.storage import freeing_shuffles, materialize, release
+from gapfolio.sources.storage import freeing_shuffles, materialize
 
 MIN_BYTES = 50
 SHARD_BYTES = 8 << 20
@@ -34,6 +34,7 @@ SLOTS_PER_SHARD = 64
 CROWDED_SLOT_FACTOR = 8
 MAX_CROWDED_SLOTS = 1 << 20
 SUFFIXES_AT_ONCE = 1 << 18
+COMPRESSION_LEVEL = 3
 
 # Arrays travel compressed in rows of this form. ``kind`` orders a shard's rows, stored levels first.
 PARCELS = "shard INT, kind INT, first_batch BIGINT, batches BIGINT, payload BINARY"
@@ -195,7 +196,7 @@ def _grow_family(
 def _parcel(shard: int, kind: int, records: np.ndarray, first_batch: int = 0, batches: int = 0) -> pa.RecordBatch:
     """A row of ``PARCELS``. Numbers are laid out byte plane by byte plane, which compresses far better."""
     fields = [records[name] if records[name].ndim > 1 else _bytes_of(records[name]).T for name in records.dtype.names]
-    payload = zstandard.compress(b"".join(field.tobytes() for field in fields), 1)
+    payload = zstandard.compress(b"".join(field.tobytes() for field in fields), COMPRESSION_LEVEL)
     shard, kind = (pa.array([number], pa.int32()) for number in (shard, kind))
     return pa.record_batch(
         {"shard": shard, "kind": kind, "first_batch": [first_batch], "batches": [batches], "payload": [payload]}

@@ -3,7 +3,7 @@
 A *window* is a string of the minimum match length. Its *anchor* is its substring of a fixed shorter length
 with the least hash, the leftmost on ties. That depends on the window's bytes alone, so equal windows have
 equal anchors at the same place: it is enough to index the suffixes that begin at anchors, and to deal them
-to shards by the anchor's hash. Neighbouring windows mostly share their anchor, about 16 of them for 50 bytes.
+to shards by the anchor's hash. Neighbouring windows mostly share their anchor, about 18 of them for 50 bytes.
 
 An anchor inside boilerplate can occur in endless surroundings and would overfill its shard. Anchors are
 therefore counted first, in slots of their hash. A window whose anchor is in a *crowded* slot is indexed at
@@ -60,7 +60,7 @@ class Sampling:
 
     @property
     def anchor_bytes(self) -> int:
-        return max(8, 2 * self.min_bytes // 5, self.min_bytes - 62)
+        return max(8, self.min_bytes // 3, self.min_bytes - 62)
 
     @property
     def lead(self) -> int:
