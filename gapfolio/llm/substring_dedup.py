@@ -85,7 +85,9 @@ def plan_sampling(texts: DataFrame, min_bytes: int, shard_bytes: int, growth: fl
         for slots, signatures in _gathered(map(sampling.signatures, sampling.pieces(batches)), SUFFIXES_AT_ONCE):
             order = np.argsort(signatures)
             slots, counts = np.unique(slots[order[run_starts(signatures[order])]], return_counts=True)
-            yield pa.record_batch({"slot": slots, "anchors": counts})
+            # Counts of up to twice the mean add up to no more than that, so they cannot hide a crowd.
+            notable = counts * sampling.slots > 2 * counts.sum()
+            yield pa.record_batch({"slot": slots[notable], "anchors": counts[notable]})
 
     partial = texts.mapInArrow(count, "slot BIGINT, anchors BIGINT")
     loads = partial.groupBy("slot").agg((F.sum("anchors") * _bytes_per_suffix(sampling)).alias("bytes"))
