@@ -14,7 +14,7 @@ from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapfolio.llm.batches import expand_ranges, per_text, share, struct_array
+from gapfolio.llm.batches import binary_array, expand_ranges, flat_bytes, per_text, share, struct_array
 from gapfolio.llm.columns import bind, unused_name, whole_text, with_fields
 from gapfolio.llm.words import ASCII_NON_ALPHANUMERIC, Words, split_words
 from gapfolio.llm.wu_manber import PatternSet
@@ -132,7 +132,9 @@ def _judged(matches: Column, min_hit_percent: float) -> Column:
 
 
 def _lower_words(texts: pa.Array) -> Words:
-    return split_words(pc.ascii_lower(texts.cast(pa.large_string())), ASCII_NON_ALPHANUMERIC)
+    # Arrow's own ascii_lower garbles a slice that has been cast to strings.
+    data, offsets = flat_bytes(texts)
+    return split_words(binary_array(np.frombuffer(data.tobytes().lower(), np.uint8), offsets), ASCII_NON_ALPHANUMERIC)
 
 
 class WindowIndex:

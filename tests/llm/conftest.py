@@ -1,8 +1,8 @@
-"""Data folders with odd and with empty corpus tables."""
+"""Data folders with odd, huge, blank and empty corpus tables."""
 
 import pytest
 
-from tests.llm.corpus import write_folder
+from tests.llm.corpus import DOCS, PAGES, prose, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -21,6 +21,14 @@ def blank_corpus(tmp_path_factory):
     return write_folder(tmp_path_factory.mktemp("blank-corpus"), nothing, nothing, [(None, None, None)], [(1, 1)])
 
 
-@pytest.fixture(params=["small_dir", "odd_corpus", "blank_corpus", "empty_corpus"])
+@pytest.fixture(scope="session")
+def sliced_corpus(tmp_path_factory):
+    """Rows on both sides of a text that is larger than any slice in which a batch is worked on."""
+    huge, short = prose(60, 600_000), [doc for doc in DOCS if len(doc[1] or "") < 10_000]
+    docs, pages = [*short[::2], (29, huge), *short[1::2]], [(0, None, huge), *PAGES[:-1]]
+    return write_folder(tmp_path_factory.mktemp("sliced-corpus"), docs, pages=pages)
+
+
+@pytest.fixture(params=["small_dir", "odd_corpus", "sliced_corpus", "blank_corpus", "empty_corpus"])
 def corpus_dir(request):
     return request.getfixturevalue(request.param)

@@ -111,7 +111,7 @@ def write_folder(folder: Path, docs=DOCS, items=ITEMS, pages=PAGES, labels=LABEL
     for name, table in tables.items():
         for extra in CLASHING:
             table = table.append_column(extra, pa.array(["extra"] * len(table), string))
-        pq.write_table(table, folder / f"{name}.parquet", row_group_size=10)
+        pq.write_table(table, folder / f"{name}.parquet")
     return str(folder)
 
 

@@ -1,4 +1,4 @@
-"""Every corpus query equals its brute-force version on sample, odd, blank and empty tables."""
+"""Every corpus query equals its brute-force version on sample, odd, huge, blank and empty tables."""
 
 import zlib
 from pathlib import Path
