@@ -7,19 +7,17 @@ and then applied to whole texts where they lie, without a shuffle.
 """
 
 from collections.abc import Iterator
-from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapfolio.llm.batches import offsets_of, per_text, share, struct_array
 from gapfolio.llm.columns import whole_text
 from gapfolio.llm.factorization import MODEL, FactorizationMachine, SparseRows, Training
-from gapfolio.llm.words import ASCII_NON_ALPHANUMERIC, split_words
+from gapfolio.llm.words import ASCII_NON_ALPHANUMERIC, split_words, word_hashes
 from gapfolio.operators.relational import first_per_key, spread, union_all
 from gapfolio.sources.storage import materialize, release
 
@@ -96,8 +94,7 @@ def hashed_terms(texts: pa.Array) -> SparseRows:
 
 
 def _hashes(terms: pa.Array, seed: int) -> np.ndarray:
-    hashes = map(xxhash.xxh32_intdigest, terms.view(pa.large_binary()).to_numpy(zero_copy_only=False), repeat(seed))
-    return np.fromiter(hashes, np.int64, len(terms)) % (1 << HASH_BITS)
+    return (word_hashes(terms, seed) % (1 << HASH_BITS)).astype(np.int64)
 
 
 def _term_lists(texts: pa.Array) -> pa.StructArray:
