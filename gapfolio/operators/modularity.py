@@ -21,7 +21,7 @@ from gapfolio.sources.storage import materialize, materialize_observed, release
 _SETTLED = 0.01
 
 
-class _Survey(NamedTuple):
+class _Assessment(NamedTuple):
     """Each node's best move. Figures are modularity times the squared total weight."""
 
     nodes: DataFrame
@@ -51,9 +51,9 @@ class Graph:
 
     def modularity(self, grouping: DataFrame) -> float:
         """The modularity of a grouping, given as rows of node and label."""
-        survey = _survey(self._seated(grouping), self.memberships, self.total_weight)
-        release(survey.nodes)
-        return survey.score / max(self.total_weight, 1) ** 2
+        assessment = _assess(self._seated(grouping), self.memberships, self.total_weight)
+        release(assessment.nodes)
+        return assessment.score / max(self.total_weight, 1) ** 2
 
     def communities(self, start: DataFrame | None = None) -> DataFrame:
         """Each linked ``node`` with a positive ``community`` number; never less modular than the grouping ``start``.
@@ -86,7 +86,7 @@ def _settle(nodes: DataFrame, memberships: DataFrame, total_weight: int) -> tupl
     heavier community, and the others move one way along a shuffled order of the communities. A round that
     does not gain is taken back and made by fewer nodes, in the end by the best mover alone, who is sure to gain.
     """
-    state, one_in, has_gained = _survey(nodes, memberships, total_weight), 1, False
+    state, one_in, has_gained = _assess(nodes, memberships, total_weight), 1, False
     for turn in count():
         if state.open_gain <= (_SETTLED * total_weight**2 if has_gained else 0):
             return state.nodes, has_gained
@@ -95,7 +95,7 @@ def _settle(nodes: DataFrame, memberships: DataFrame, total_weight: int) -> tupl
         drawn = allowed & (F.xxhash64(F.lit(turn), "id") % one_in == 0)
         moves = (F.col("gain") > 0) & (drawn | ((F.col("id") == state.best_mover) & (one_in > 1)))
         community = F.when(moves, F.col("target")).otherwise(F.col("community")).alias("community")
-        trial = _survey(state.nodes.select("id", "weight", community), memberships, total_weight)
+        trial = _assess(state.nodes.select("id", "weight", community), memberships, total_weight)
         if trial.score > state.score:
             state, trial, one_in, has_gained = trial, state, max(1, one_in // 2), True
         else:
@@ -103,7 +103,7 @@ def _settle(nodes: DataFrame, memberships: DataFrame, total_weight: int) -> tupl
         release(trial.nodes)
 
 
-def _survey(nodes: DataFrame, memberships: DataFrame, total_weight: int) -> _Survey:
+def _assess(nodes: DataFrame, memberships: DataFrame, total_weight: int) -> _Assessment:
     seated = memberships.join(nodes, "id")
     teams = seated.groupBy("work_id", F.col("community").alias("target")).agg(F.sum("mass").alias("team"))
     at_home = F.col("target") == F.col("community")
@@ -128,13 +128,13 @@ def _survey(nodes: DataFrame, memberships: DataFrame, total_weight: int) -> _Sur
     )
     upward = (F.array("best.size", "best.target") > F.array("weight", "community")).alias("upward")
     gain = F.greatest(2 * (F.col("best.excess") - F.col("stay")), F.lit(0)).alias("gain")
-    surveyed, (score, open_gain, best_mover) = materialize_observed(
+    assessed, (score, open_gain, best_mover) = materialize_observed(
         chosen.select(*nodes.columns, "score", "best.target", gain, "alone", upward),
         or_zero(F.sum("score")),
         or_zero(F.sum("gain")),
         F.max(F.struct("gain", "id"))["id"],
     )
-    return _Survey(surveyed, int(score), int(open_gain), best_mover)
+    return _Assessment(assessed, int(score), int(open_gain), best_mover)
 
 
 def _contracted(nodes: DataFrame, memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
