@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapfolio.errors import InputError
-from gapfolio.llm.batches import per_text, share, slices
+from gapfolio.llm.batches import per_text, share, slices, struct_array
+from gapfolio.llm.columns import with_fields
 from gapfolio.llm.prefix_table import PrefixTable
 from gapfolio.llm.task_files import read_model_file
 from gapfolio.llm.words import ID_LISTS, WordCache, cut_words
@@ -27,16 +28,25 @@ SPACE = "▁"
 IDS_AT_ONCE = 1 << 19
 
 
-def encode_pieces(docs: DataFrame, model_path: str | None = None, text: str = "text") -> DataFrame:
+def encode_pieces(
+    docs: DataFrame, model_path: str | None = None, text: str = "text", round_trip: bool = False
+) -> DataFrame:
     """Add ``ids``, the encoding of each whole text; null and empty texts have none.
 
+    ``round_trip`` also adds what ``decode_pieces`` would, without a second Python worker beside each task.
     The model defaults to ``DEFAULT_MODEL`` in ``$TOKENIZER_DIR``. One that does not work by merges
     alone, such as a unigram model, is refused.
     """
     model = read_model_file(docs.sparkSession, model_path, DEFAULT_MODEL)
     PieceCodec(model).check_merge_type()
     codec = share(docs.sparkSession, PieceCodec(model))
-    return docs.withColumn("ids", per_text(lambda texts: codec.value.encode(texts), text, "ARRAY<INT>", 4 << 20))
+
+    def encode(texts: pa.Array) -> pa.StructArray:
+        ids = codec.value.encode(texts)
+        return struct_array(ids=ids, decoded=codec.value.decode(ids)) if round_trip else struct_array(ids=ids)
+
+    fields = "ids ARRAY<INT>, decoded STRING" if round_trip else "ids ARRAY<INT>"
+    return with_fields(docs, per_text(encode, text, fields))
 
 
 def decode_pieces(encoded: DataFrame, model_path: str | None = None, ids: str = "ids") -> DataFrame:

@@ -11,7 +11,7 @@ from gapfolio.llm.archive_reader import read_archives, resolve_revisits
 from gapfolio.llm.archive_writer import write_archives
 from gapfolio.llm.columns import span_list, text_bytes
 from gapfolio.llm.decontamination import find_contamination
-from gapfolio.llm.pieces import decode_pieces, encode_pieces
+from gapfolio.llm.pieces import encode_pieces
 from gapfolio.llm.pii import find_pii
 from gapfolio.llm.quality import measure_quality
 from gapfolio.llm.secret_scan import find_secrets
@@ -126,7 +126,7 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def piece_round_trip(spark: SparkSession, data_dir: str) -> DataFrame:
     """Digests of each document's SentencePiece IDs and of the text that they decode to."""
-    return decode_pieces(encode_pieces(read_corpus_table(spark, data_dir))).select("doc_id", *piece_digests())
+    return encode_pieces(read_corpus_table(spark, data_dir), round_trip=True).select("doc_id", *piece_digests())
 
 
 def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
