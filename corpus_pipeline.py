@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from gapfolio.llm.columns import unused_name
 from gapfolio.llm.decontamination import drop_contaminated
-from gapfolio.llm.pieces import decode_pieces, encode_pieces
+from gapfolio.llm.pieces import encode_pieces
 from gapfolio.llm.pii import redact_pii
 from gapfolio.llm.quality import drop_low_quality
 from gapfolio.llm.queries import piece_digests, read_corpus_table
@@ -45,7 +45,7 @@ def mask_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Dat
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """``doc_id`` and SentencePiece ``ids`` of every row, with their number and digests of the round trip."""
-    return decode_pieces(encode_pieces(docs)).select("doc_id", *piece_digests(), "ids")
+    return encode_pieces(docs, round_trip=True).select("doc_id", *piece_digests(), "ids")
 
 
 STAGES = [
