@@ -11,17 +11,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gapfolio.llm.columns import text_bytes
-from gapfolio.llm.substring_dedup import (
-    LEVEL,
-    MIN_BYTES,
-    PARCELS,
-    SHARD_BYTES,
-    cut_spans,
-    index_texts,
-    plan_sampling,
-    with_text_keys,
-)
+from gapfolio.llm.parcels import LEVEL, PARCELS
+from gapfolio.llm.substring_dedup import MIN_BYTES, SHARD_BYTES, cut_spans, index_texts, plan_sampling, with_text_keys
 from gapfolio.llm.suffix_sampling import Sampling
+from gapfolio.sources.files import COMMIT_OPTIONS, FINISHED_MARKER
 from gapfolio.sources.storage import exists, freeing_shuffles, glob
 
 SAMPLING = "min_bytes INT, slots BIGINT, shards INT, crowded ARRAY<BIGINT>"
@@ -55,7 +48,7 @@ class SubstringIndex:
         parcels = index_texts(texts, self._sampling(texts), self.shard_bytes, self.levels())
         folder = self._next_folder("delivery")
         with freeing_shuffles(self.spark):
-            parcels.write.partitionBy("kind").parquet(folder)
+            parcels.write.options(**COMMIT_OPTIONS).partitionBy("kind").parquet(folder)
         return cut_spans(keyed, key, text, self.spark.read.schema(PARCELS).parquet(folder))
 
     def levels(self) -> DataFrame:
@@ -73,12 +66,13 @@ class SubstringIndex:
         if not self._finished("sampling"):
             planned = plan_sampling(texts, self.min_bytes, self.shard_bytes, self.growth)
             row = asdict(planned) | {"crowded": planned.crowded.tolist()}
-            self.spark.createDataFrame([row], SAMPLING).coalesce(1).write.parquet(self._next_folder("sampling"))
+            stored = self.spark.createDataFrame([row], SAMPLING).coalesce(1)
+            stored.write.options(**COMMIT_OPTIONS).parquet(self._next_folder("sampling"))
         row = self.spark.read.parquet(self._finished("sampling")[0]).first()
         return Sampling(row.min_bytes, row.slots, row.shards, np.array(row.crowded, np.int64))
 
     def _finished(self, stem: str) -> list[str]:
-        return [marker.removesuffix("/_SUCCESS") for marker in glob(self.spark, f"{self.path}/{stem}-*/_SUCCESS")]
+        return [marker.rpartition("/")[0] for marker in glob(self.spark, f"{self.path}/{stem}-*/{FINISHED_MARKER}")]
 
     def _next_folder(self, stem: str) -> str:
         return f"{self.path}/{stem}-{len(glob(self.spark, f'{self.path}/{stem}-*')):06d}"

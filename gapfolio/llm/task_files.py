@@ -16,16 +16,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapfolio.errors import InputError
-from gapfolio.sources.storage import exists, list_names, qualified
+from gapfolio.sources.files import COMMIT_OPTIONS, is_finished
+from gapfolio.sources.storage import exists, qualified
 
 MANIFEST = "manifest.parquet"
 MAX_MODEL_BYTES = 256 << 20
 
 
 def output_folder(spark: SparkSession, path: str) -> str:
-    """The URI of a folder to write into, which must not hold a finished output yet."""
-    if MANIFEST in list_names(spark, path) and "_SUCCESS" in list_names(spark, f"{path}/{MANIFEST}"):
-        raise InputError(f"{path} already holds a finished output.")
+    """The URI of a folder to write into, which no other job, finished or stopped, may have written to."""
+    if has_manifest(spark, path):
+        raise InputError(f"{path} already holds an output; choose another folder.")
     return qualified(spark, path)
 
 
@@ -45,7 +46,7 @@ def open_file(uri: str) -> pa.NativeFile:
 
 def commit_manifest(files: DataFrame, path: str) -> DataFrame:
     """Run the tasks that write the files, record their rows as the folder's manifest, and return that."""
-    files.write.mode("append").parquet(f"{path}/{MANIFEST}")
+    files.write.options(**COMMIT_OPTIONS).parquet(f"{path}/{MANIFEST}")
     return read_manifest(files.sparkSession, path)
 
 
@@ -56,7 +57,7 @@ def has_manifest(spark: SparkSession, path: str) -> bool:
 
 def read_manifest(spark: SparkSession, path: str) -> DataFrame:
     """The manifest of a finished output, with the ``uri`` of each ``file``."""
-    if not exists(spark, f"{path}/{MANIFEST}/_SUCCESS"):
+    if not is_finished(spark, f"{path}/{MANIFEST}"):
         raise InputError(f"{path} holds no finished output.")
     uri = F.concat(F.lit(f"{qualified(spark, path)}/"), "file")
     return spark.read.parquet(f"{path}/{MANIFEST}").withColumn("uri", uri)
