@@ -16,13 +16,14 @@ from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapfolio.llm.batches import run_starts, share, struct_array, text_slices
+from gapfolio.llm.batches import binary_array, flat_bytes, offsets_of, run_starts, share, struct_array, text_slices
 from gapfolio.llm.columns import text_bytes, unused_name, with_fields
-from gapfolio.llm.suffix_levels import SPAN, IndexFamily, Level, fold_periodic, self_scan, suffix_order
+from gapfolio.llm.suffix_levels import SPAN, IndexFamily, Level, fold_periodic, self_scan, suffix_order, united
 from gapfolio.llm.suffix_sampling import Sampling
 from gapfolio.operators.relational import look_up
 from gapfolio.sources.storage import freeing_shuffles, materialize
@@ -126,13 +127,10 @@ def cut_spans(keyed: DataFrame, key: str, text: str, parcels: DataFrame) -> Data
     """Replace the column ``key`` by ``removed`` and ``kept``, going by the parcels of spans."""
 
     def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        payloads = (payload for batch in batches for payload in batch["payload"].to_pylist())
-        for (spans,) in _gathered(((_unpack(payload, SPAN),) for payload in payloads), SUFFIXES_AT_ONCE):
-            spans = spans.take(np.lexsort((spans["variant"], spans["doc"])))
-            firsts = np.flatnonzero(run_starts(spans["doc"]) | run_starts(spans["variant"]))
+        for payload in (payload for batch in batches for payload in batch["payload"].to_pylist()):
+            spans = _unpack(payload, SPAN)
             packed = spans["start"].astype(np.int64) << 32 | spans["length"]
-            lists = pa.ListArray.from_arrays(np.append(firsts, len(spans)), packed)
-            yield pa.record_batch({"doc": spans["doc"][firsts], "variant": spans["variant"][firsts], "spans": lists})
+            yield pa.record_batch({"doc": spans["doc"], "variant": spans["variant"], "span": packed})
 
     def cut(batches: Iterator[tuple[pa.Array, pa.Array]]) -> Iterator[pa.Array]:
         for texts, spans in batches:
@@ -140,9 +138,9 @@ def cut_spans(keyed: DataFrame, key: str, text: str, parcels: DataFrame) -> Data
                 yield _cut_texts(texts[part], spans[part])
 
     found = parcels.where(F.col("kind") == SPANS).select("payload")
-    lists = found.mapInArrow(unpack, "doc BIGINT, variant BIGINT, spans ARRAY<BIGINT>")
+    spans = found.mapInArrow(unpack, "doc BIGINT, variant BIGINT, span BIGINT")
     name = unused_name(keyed, "spans")
-    per_text = lists.groupBy(F.struct("doc", "variant").alias(key)).agg(F.flatten(F.collect_set("spans")).alias(name))
+    per_text = spans.groupBy(F.struct("doc", "variant").alias(key)).agg(F.collect_set("span").alias(name))
     result = F.arrow_udf(cut, "removed ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept BINARY").asNondeterministic()
     return with_fields(look_up(keyed, per_text, [key], "left"), result(text_bytes(text), name)).drop(key, name)
 
@@ -171,7 +169,7 @@ def _deal_suffixes(batches: Iterator[pa.RecordBatch], sampling: Sampling) -> Ite
         suffixes, shards = suffixes.take(order), shards[order]
         fold_periodic(suffixes, sampling)
         # Any shard can carry spans on; that of an arbitrary suffix spreads them.
-        yield _parcel(shards[len(shards) // 2], SPANS, self_scan(suffixes, sampling))
+        yield _parcel(shards[len(shards) // 2], SPANS, united(self_scan(suffixes, sampling)))
         left = np.flatnonzero(suffixes["windows"])
         left = left[np.argsort(shards[left], kind="stable")]
         for places in np.split(left, np.flatnonzero(run_starts(shards[left]))[1:]):
@@ -219,16 +217,17 @@ def _unpack(payload: bytes, record_type: np.dtype) -> np.ndarray:
     return records
 
 
-def _cut_texts(texts: pa.Array, spans: pa.ListArray) -> pa.StructArray:
-    kept, runs = [], []
-    for text, found in zip(texts.to_pylist(), spans):
-        packed = np.sort(found.values.to_numpy()) if found.is_valid else np.zeros(0, np.int64)
-        starts = packed >> 32
-        reach = np.maximum.accumulate(starts + (packed & 0xFFFFFFFF))
-        opens = starts > np.append(-1, reach)[:-1]
-        runs.append(np.stack([starts[opens], reach[np.roll(opens, -1)]], 1))
-        edges = [0, *runs[-1].ravel().tolist(), len(text)]
-        kept.append(b"".join(text[start:end] for start, end in zip(edges[::2], edges[1::2])))
-    starts, ends = np.concatenate(runs).T
-    removed = pa.ListArray.from_arrays(np.cumsum([0, *map(len, runs)]), struct_array(start=starts, end=ends))
-    return struct_array(removed=removed, kept=pa.array(kept, pa.binary()))
+def _cut_texts(texts: pa.Array, lists: pa.ListArray) -> pa.StructArray:
+    packed = lists.flatten().to_numpy()
+    spans = np.zeros(len(packed), SPAN)
+    spans["doc"], spans["start"], spans["length"] = pc.list_parent_indices(lists), packed >> 32, packed & 0xFFFFFFFF
+    runs = united(spans)
+    text_of, starts, lengths = runs["doc"], runs["start"].astype(np.int64), runs["length"]
+    bounds = np.searchsorted(text_of, np.arange(len(texts) + 1))
+
+    data, offsets = flat_bytes(texts)
+    edges = (offsets[text_of] + [starts, starts + lengths]).T.ravel()
+    stays = np.repeat(np.arange(len(edges) + 1) % 2 == 0, np.diff(edges, prepend=0, append=len(data)))
+    kept = binary_array(data[stays], offsets - offsets_of(lengths)[bounds]).cast(pa.binary())
+    removed = pa.ListArray.from_arrays(bounds, struct_array(start=starts, end=starts + lengths))
+    return struct_array(removed=removed, kept=kept)

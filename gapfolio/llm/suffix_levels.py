@@ -45,7 +45,7 @@ class IndexFamily:
             older = self.levels.pop()
             newest = Level(older.first_batch, 2 * older.batches, merge(older.suffixes, newest.suffixes, self.sampling))
         self.levels.append(newest)
-        return np.concatenate(spans)
+        return united(np.concatenate(spans))
 
 
 def suffix_order(suffixes: np.ndarray, sampling: Sampling) -> np.ndarray:
@@ -99,6 +99,18 @@ def fold_periodic(array: np.ndarray, sampling: Sampling) -> None:
     array["windows"][follows] = 0
 
 
+def united(spans: np.ndarray) -> np.ndarray:
+    """The maximal runs of bytes that the spans cover, in order."""
+    spans = spans.take(np.lexsort((spans["start"], spans["variant"], spans["doc"])))
+    # With the text's number in the high bits, one running maximum serves all texts.
+    starts = np.cumsum(run_starts(spans["doc"]) | run_starts(spans["variant"])) << 32 | spans["start"]
+    reach = np.maximum.accumulate(starts + spans["length"])
+    opens = starts > np.append(-1, reach)[:-1]
+    runs = spans.compress(opens)
+    runs["length"] = reach[np.roll(opens, -1)] - starts[opens]
+    return runs
+
+
 def _prefixes(suffixes: np.ndarray, sampling: Sampling, length: int) -> np.ndarray:
     prefixes = np.ascontiguousarray(suffixes["context"][:, sampling.lead : sampling.lead + length])
     return prefixes.view(f"S{length}")[:, 0]
