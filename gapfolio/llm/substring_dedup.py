@@ -17,12 +17,12 @@ from operator import itemgetter
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapfolio.llm.batches import binary_array, flat_bytes, offsets_of, run_starts, share, struct_array, text_slices
 from gapfolio.llm.columns import text_bytes, unused_name, with_fields
+from gapfolio.llm.parcels import LEVEL, PARCELS, SPANS, SUFFIXES, pack, pack_by_shard, unpack
 from gapfolio.llm.suffix_levels import SPAN, IndexFamily, Level, fold_periodic, self_scan, suffix_order, united
 from gapfolio.llm.suffix_sampling import Sampling
 from gapfolio.operators.relational import look_up
@@ -35,11 +35,7 @@ SLOTS_PER_SHARD = 64
 CROWDED_SLOT_FACTOR = 8
 MAX_CROWDED_SLOTS = 1 << 20
 SUFFIXES_AT_ONCE = 1 << 18
-COMPRESSION_LEVEL = 3
-
-# Arrays travel compressed in rows of this form. ``kind`` orders a shard's rows, stored levels first.
-PARCELS = "shard INT, kind INT, first_batch BIGINT, batches BIGINT, payload BINARY"
-LEVEL, SUFFIXES, SPANS = range(3)
+MAX_TASKS = 100_000
 LAST_ID = np.iinfo(np.int64).max
 
 
@@ -53,8 +49,8 @@ def remove_repeated_passages(
     """Add ``removed``, the maximal runs of removed bytes (from 0, end exclusive), and ``kept``, the bytes left.
 
     A cut may fall inside a character, so ``kept`` is binary. Repeats within a document stay. Rows with the same
-    integer ID take nothing from each other, and a null ID is larger than any other. A task holds the index of
-    about ``shard_bytes`` of text, which takes seven times as much memory, and three times that while merging.
+    integer ID take nothing from each other, and a null ID is larger than any other. A task works on one shard
+    at a time: the index of about ``shard_bytes`` of text, which takes twenty times as much memory while merging.
     """
     keyed, key = with_text_keys(docs, doc_id, text)
     texts = keyed.select(f"{key}.*", text_bytes(text).alias("text"))
@@ -119,16 +115,17 @@ def index_texts(texts: DataFrame, sampling: Sampling, shard_bytes: int, levels:
 
     # In a fixed order, a task that is run again settles and deals exactly what its lost attempt did.
     dealt = texts.sortWithinPartitions("doc", "variant").mapInArrow(deal, PARCELS)
-    by_shard = (dealt.unionByName(levels) if keep_levels else dealt).repartitionById(sampling.shards, "shard")
+    arriving = dealt.unionByName(levels) if keep_levels else dealt
+    by_shard = arriving.repartitionById(min(sampling.shards, MAX_TASKS), "shard")
     return by_shard.sortWithinPartitions("shard", "kind", "first_batch").mapInArrow(absorb, PARCELS)
 
 
 def cut_spans(keyed: DataFrame, key: str, text: str, parcels: DataFrame) -> DataFrame:
     """Replace the column ``key`` by ``removed`` and ``kept``, going by the parcels of spans."""
 
-    def unpack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def span_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for payload in (payload for batch in batches for payload in batch["payload"].to_pylist()):
-            spans = _unpack(payload, SPAN)
+            spans = unpack(payload, SPAN)
             packed = spans["start"].astype(np.int64) << 32 | spans["length"]
             yield pa.record_batch({"doc": spans["doc"], "variant": spans["variant"], "span": packed})
 
@@ -138,7 +135,7 @@ def cut_spans(keyed: DataFrame, key: str, text: str, parcels: DataFrame) -> Data
                 yield _cut_texts(texts[part], spans[part])
 
     found = parcels.where(F.col("kind") == SPANS).select("payload")
-    spans = found.mapInArrow(unpack, "doc BIGINT, variant BIGINT, span BIGINT")
+    spans = found.mapInArrow(span_rows, "doc BIGINT, variant BIGINT, span BIGINT")
     name = unused_name(keyed, "spans")
     per_text = spans.groupBy(F.struct("doc", "variant").alias(key)).agg(F.collect_set("span").alias(name))
     result = F.arrow_udf(cut, "removed ARRAY<STRUCT<start: BIGINT, end: BIGINT>>, kept BINARY").asNondeterministic()
@@ -169,11 +166,10 @@ def _deal_suffixes(batches: Iterator[pa.RecordBatch], sampling: Sampling) -> Ite
         suffixes, shards = suffixes.take(order), shards[order]
         fold_periodic(suffixes, sampling)
         # Any shard can carry spans on; that of an arbitrary suffix spreads them.
-        yield _parcel(shards[len(shards) // 2], SPANS, united(self_scan(suffixes, sampling)))
+        yield pack(SPANS, united(self_scan(suffixes, sampling)), shards[len(shards) // 2])
         left = np.flatnonzero(suffixes["windows"])
         left = left[np.argsort(shards[left], kind="stable")]
-        for places in np.split(left, np.flatnonzero(run_starts(shards[left]))[1:]):
-            yield _parcel(shards[places[0]], SUFFIXES, suffixes.take(places))
+        yield pack_by_shard(SUFFIXES, suffixes.take(left), shards[left])
 
 
 def _grow_family(
@@ -181,40 +177,16 @@ def _grow_family(
 ) -> Iterator[pa.RecordBatch]:
     family, stored = IndexFamily(sampling), set()
     for kind, rows in groupby(parcels, itemgetter("kind")):
-        unpacked = ((row, _unpack(row["payload"], SPAN if kind == SPANS else sampling.suffix_type)) for row in rows)
+        unpacked = ((row, unpack(row["payload"], SPAN if kind == SPANS else sampling.suffix_type)) for row in rows)
         if kind == LEVEL:
             family.levels = [Level(row["first_batch"], row["batches"], suffixes) for row, suffixes in unpacked]
             stored = {level[:2] for level in family.levels}
         else:
             for (batch,) in _gathered(((records,) for _, records in unpacked), batch_size):
-                yield _parcel(shard, SPANS, batch if kind == SPANS else family.add(batch))
+                yield pack(SPANS, batch if kind == SPANS else family.add(batch), shard)
     for level in family.levels:
         if keep_levels and level[:2] not in stored:
-            yield _parcel(shard, LEVEL, level.suffixes, level.first_batch, level.batches)
-
-
-def _parcel(shard: int, kind: int, records: np.ndarray, first_batch: int = 0, batches: int = 0) -> pa.RecordBatch:
-    """A row of ``PARCELS``. Numbers are laid out byte plane by byte plane, which compresses far better."""
-    fields = [records[name] if records[name].ndim > 1 else _bytes_of(records[name]).T for name in records.dtype.names]
-    payload = zstandard.compress(b"".join(field.tobytes() for field in fields), COMPRESSION_LEVEL)
-    shard, kind = (pa.array([number], pa.int32()) for number in (shard, kind))
-    return pa.record_batch(
-        {"shard": shard, "kind": kind, "first_batch": [first_batch], "batches": [batches], "payload": [payload]}
-    )
-
-
-def _bytes_of(numbers: np.ndarray) -> np.ndarray:
-    """A view with a row of bytes for each number."""
-    return numbers[:, None].view(np.uint8)
-
-
-def _unpack(payload: bytes, record_type: np.dtype) -> np.ndarray:
-    data = np.frombuffer(zstandard.decompress(payload), np.uint8)
-    records = np.empty(len(data) // record_type.itemsize, record_type)
-    for name in record_type.names:
-        field = records[name] if records[name].ndim > 1 else _bytes_of(records[name]).T
-        field[:], data = data[: field.size].reshape(field.shape), data[field.size :]
-    return records
+            yield pack(LEVEL, level.suffixes, shard, level.first_batch, level.batches)
 
 
 def _cut_texts(texts: pa.Array, lists: pa.ListArray) -> pa.StructArray:
