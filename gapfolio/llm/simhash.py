@@ -70,11 +70,12 @@ def drop_near_duplicates(
     chosen = first_per_key(_members(keyed, max_distance), ["component"], [F.asc_nulls_last("doc_id"), "digest"])
 
     key = unused_name(docs, "key")
-    keepers = materialize(chosen.select(F.struct("doc_id", "digest").alias(key)))
-    rows = docs.withColumn(key, F.struct(F.col(doc_id).alias("doc_id"), digest.alias("digest")))
+    keepers = materialize(chosen.select(F.concat_ws(" ", "digest", "doc_id").alias(key)))
+    rows = docs.withColumn(key, F.concat_ws(" ", digest, doc_id))
     others = [F.col(f"`{name.replace('`', '``')}`").cast("string") for name in docs.columns if name != text]
     unique = first_per_key(rows, [key], [F.col(text).isNull(), F.xxhash64(*others)])
-    return unique.join(keepers, key, "left_semi").drop(key)
+    # A semi-join would be pushed below the window, and the texts shuffled twice.
+    return unique.join(keepers, key).drop(key)
 
 
 def _members(keyed: DataFrame, max_distance: int) -> DataFrame:
