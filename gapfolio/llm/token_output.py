@@ -1,7 +1,7 @@
 """Writing a corpus as one ordered stream of token IDs in plane files, and reading it back.
 
 Texts are shuffled once, into ranges of document IDs. Each task then tokenizes its range and writes
-one file, so the IDs themselves never pass through the JVM.
+files of a bounded size, so the IDs themselves never pass through the JVM.
 """
 
 import json
@@ -30,9 +30,12 @@ from gapfolio.llm.task_files import (
 from gapfolio.llm.words import ID_LISTS, WordCache, cut_words
 
 DEFAULT_TOKENIZER = "byte_bpe_50k.json"
+IDS_PER_FILE = 1 << 27
+DOCS_PER_FILE = 1 << 20
+TEXT_BYTES_AT_ONCE = 4 << 20
 IDS_AT_ONCE = 1 << 20
 WORDS_PER_CALL = 256
-FILES = "part INT, file STRING, n_docs BIGINT, n_tokens BIGINT"
+FILES = "part INT, number INT, file STRING, n_docs BIGINT, n_tokens BIGINT"
 
 
 def write_token_files(
@@ -44,6 +47,7 @@ def write_token_files(
     text: str = "text",
     plane_bits: int = PlaneLayout.plane_bits,
     block_ids: int = PlaneLayout.block_ids,
+    ids_per_file: int = IDS_PER_FILE,
 ) -> DataFrame:
     """Tokenize every text, append ``end_id``, write the IDs under ``path`` and return the manifest of files.
 
@@ -51,6 +55,9 @@ def write_token_files(
     it adds no special tokens and never truncates or pads. ``plane_bits`` is 8 for byte planes or 1 for bit
     planes. Documents are in ascending order of their integer IDs, with null IDs last and equal IDs ordered
     by a hash of the text. A null or empty text gives ``end_id`` alone, and an empty table no files.
+
+    A file holds whole documents and is closed once it has reached ``ids_per_file`` IDs or ``DOCS_PER_FILE``
+    documents. That bounds the memory of writers and readers however large a range is.
     """
     spark = docs.sparkSession
     encoder = TextEncoder(read_model_file(spark, tokenizer_path, DEFAULT_TOKENIZER))
@@ -58,22 +65,26 @@ def write_token_files(
     layout = PlaneLayout(max(end_id, *encoder.tokenizer.get_vocab().values()).bit_length(), plane_bits, block_ids)
     folder = output_folder(spark, path)
 
+    def tokenized(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.Array, np.ndarray, np.ndarray]]:
+        for batch in batches:
+            for rows in text_slices(batch["text"], min(TEXT_BYTES_AT_ONCE, ids_per_file)):
+                encoded = shared.value.encode(batch["text"][rows])
+                ends = encoded.offsets.to_numpy()
+                yield batch["doc_id"][rows], np.diff(ends) + 1, np.insert(encoded.values.to_numpy(), ends[1:], end_id)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if (first := next(batches, None)) is None:
-            return
-        part = TaskContext.get().partitionId()
-        name, sink = create_file(folder, f"tokens-{part:06d}", "planes")
-        with sink:
-            writer = PlaneWriter(sink, layout)
-            for batch in chain([first], batches):
-                for rows in text_slices(batch["text"], 4 << 20):
-                    encoded = shared.value.encode(batch["text"][rows])
-                    ends = encoded.offsets.to_numpy()
-                    ids = np.insert(encoded.values.to_numpy(), ends[1:], end_id)
-                    writer.add(batch["doc_id"][rows], np.diff(ends) + 1, ids)
-            writer.finish()
-        counts = {"n_docs": [writer.n_docs], "n_tokens": [writer.n_ids]}
-        yield pa.record_batch({"part": pa.array([part], pa.int32()), "file": [name], **counts})
+        part, pending = TaskContext.get().partitionId(), tokenized(batches)
+        for number, first in enumerate(pending):
+            name, sink = create_file(folder, f"tokens-{part:06d}-{number:04d}", "planes")
+            with sink:
+                writer = PlaneWriter(sink, layout)
+                for documents in chain([first], pending):
+                    writer.add(*documents)
+                    if writer.n_ids >= ids_per_file or writer.n_docs >= DOCS_PER_FILE:
+                        break
+                writer.finish()
+            place = {"part": pa.array([part], pa.int32()), "number": pa.array([number], pa.int32())}
+            yield pa.record_batch({**place, "file": [name], "n_docs": [writer.n_docs], "n_tokens": [writer.n_ids]})
 
     # The input partition comes last in the order so that even a mass of identical rows is cut into ranges.
     rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), text_bytes(text).alias("text"))
@@ -108,8 +119,10 @@ def read_token_files(spark: SparkSession, path: str, packed: bool = False) -> Da
 
     manifest = read_manifest(spark, path)
     # This window sees one row per file.
-    start = F.sum("n_tokens").over(Window.orderBy("part")) - F.col("n_tokens")
-    files = manifest.select("part", "uri", start.alias("start")).repartitionById(max(1, manifest.count()), "part")
+    in_order = Window.orderBy("part", "number")
+    start = F.sum("n_tokens").over(in_order) - F.col("n_tokens")
+    placed = manifest.select("uri", start.alias("start"), (F.row_number().over(in_order) - 1).alias("task"))
+    files = placed.repartitionById(max(1, manifest.count()), "task")
     ids_type = "BINARY" if packed else "ARRAY<INT>"
     return files.mapInArrow(read, f"doc_id BIGINT, start BIGINT, n_tokens BIGINT, ids {ids_type}")
 

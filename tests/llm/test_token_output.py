@@ -69,3 +69,15 @@ def test_bit_planes_in_many_files_keep_the_order_and_share_a_hot_id(spark, tmp_p
     assert all(len(row.ids) == row.n_tokens and row.ids[-1] == 70_000 for row in stored)
     with pytest.raises(InputError, match="no finished output"):
         read_token_files(session, str(tmp_path / "elsewhere"))
+
+
+def test_a_large_range_is_cut_into_bounded_files_that_are_read_side_by_side(spark, tmp_path):
+    docs = [(n, prose(n, 400 if n == 11 else n % 9)) for n in range(30)]
+    manifest = write_token_files(frame(spark, docs), str(tmp_path), 2, ids_per_file=100).collect()
+    assert len(manifest) > len({row.part for row in manifest}) + 1
+    assert len([row for row in manifest if row.n_tokens > 200]) == 1
+
+    read = read_token_files(spark, str(tmp_path), packed=True)
+    stored = read.selectExpr("doc_id", "start", "n_tokens", "crc32(ids)", "spark_partition_id() AS task").collect()
+    assert sorted(row[:4] for row in stored) == list(brute_force.stored_tokens(docs))
+    assert len({row.task for row in stored}) == len(manifest)
