@@ -9,6 +9,7 @@ import posixpath
 import zlib
 from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
+from functools import cache, partial
 from itertools import groupby, islice
 from operator import itemgetter
 
@@ -116,30 +117,51 @@ def _package(uri: str) -> Iterator[pa.NativeFile]:
 def _index_entries(uri: str) -> Iterator[dict]:
     with _package(uri) as source:
         members = list(read_members(source))
-        stored = {posixpath.basename(member.name): member for member in members if member.method == STORED}
+        warc_named = cache(partial(_stored_member, members))
         indexes = [member for member in members if member.name.endswith(INDEX_ENDINGS)]
         if not indexes:
             raise InputError("It has no CDXJ index.")
         lines = (line for member in indexes for line in _lines(_content(source, member)))
         for entry in filter(None, map(parse_index_line, lines)):
-            warc = stored.get(posixpath.basename(entry["filename"]))
+            warc = warc_named(entry["filename"])
             offset, length = int(entry["offset"]), int(entry["length"])
-            if warc is None or not 0 <= offset <= offset + length <= warc.size:
-                raise InputError(f"Its index points outside the stored members, into {entry['filename']}.")
+            if not 0 <= offset <= offset + length <= warc.size:
+                raise InputError(f"Its index points outside {warc.name}.")
             place = {"archive": uri, "offset": warc.data_offset + offset, "length": length}
             yield {"url": entry.get("url"), "mime": entry.get("mime"), **place}
 
 
+def _stored_member(members: list[Member], name: str) -> Member:
+    """The member that an index means: that of this path, else the only one of this file name."""
+    by_path = [member for member in members if member.name in (name, f"archive/{name}")]
+    found = by_path or [member for member in members if posixpath.basename(member.name) == posixpath.basename(name)]
+    if len(found) != 1:
+        raise InputError(f"Its index names {name}, which fits {len(found)} members.")
+    if found[0].method != STORED:
+        raise InputError(f"{found[0].name} has ZIP compression, so its records cannot be read by range.")
+    return found[0]
+
+
 def _content(source: pa.NativeFile, member: Member) -> Iterator[bytes]:
     """An index member's bytes, in chunks."""
     if member.method not in (STORED, DEFLATED):
         raise InputError(f"{member.name} uses the compression method {member.method}.")
     end = member.data_offset + member.stored_size
     chunks = (source.read_at(min(CHUNK_BYTES, end - at), at) for at in range(member.data_offset, end, CHUNK_BYTES))
-    chunks = _inflated(chunks, -zlib.MAX_WBITS) if member.method == DEFLATED else chunks
+    chunks = _verified(_inflated(chunks, -zlib.MAX_WBITS) if member.method == DEFLATED else chunks, member)
     return _inflated(chunks, GZIP_FORMAT) if member.name.endswith(".gz") else chunks
 
 
+def _verified(chunks: Iterable[bytes], member: Member) -> Iterator[bytes]:
+    """The chunks, and then an error if they fail the checksum: a damaged index could lose records unnoticed."""
+    crc = 0
+    for chunk in chunks:
+        crc = zlib.crc32(chunk, crc)
+        yield chunk
+    if crc != member.crc:
+        raise InputError(f"{member.name} does not match its checksum.")
+
+
 def _inflated(chunks: Iterable[bytes], stream_format: int) -> Iterator[bytes]:
     """The content of compressed streams that follow one another."""
     stream = zlib.decompressobj(stream_format)

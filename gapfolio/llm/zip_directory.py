@@ -36,20 +36,21 @@ END = Record(b"PK\x05\x06", "<12xIIH")
 ZIP64_LOCATOR = Record(b"PK\x06\x07", "<8xQ4x")
 # Size and offset of the central directory.
 ZIP64_END = Record(b"PK\x06\x06", "<40xQQ")
-# Flags, method, stored and full size, lengths of name, extra fields and comment, offset of LOCAL_HEADER.
-ENTRY = Record(b"PK\x01\x02", "<8xHH8xIIHHH8xI")
+# Flags, method, CRC-32, stored and full size, lengths of name, extra fields and comment, offset of LOCAL_HEADER.
+ENTRY = Record(b"PK\x01\x02", "<8xHH4xIIIHHH8xI")
 # Lengths of name and extra fields.
 LOCAL_HEADER = Record(b"PK\x03\x04", "<26xHH")
 
 
 class Member(NamedTuple):
-    """A member whose ``stored_size`` bytes lie at ``data_offset`` in the file."""
+    """A member whose ``stored_size`` bytes lie at ``data_offset``; ``size`` and ``crc`` are of its content."""
 
     name: str
     method: int
     data_offset: int
     stored_size: int
     size: int
+    crc: int
 
 
 def read_members(source: pa.NativeFile) -> Iterator[Member]:
@@ -57,7 +58,8 @@ def read_members(source: pa.NativeFile) -> Iterator[Member]:
     directory = source.read_at(*_locate_directory(source))
     at = 0
     while at < len(directory):
-        flags, method, stored_size, size, name_length, extra_length, comment_length, offset = ENTRY.read(directory, at)
+        flags, method, crc, stored_size, size, *lengths, offset = ENTRY.read(directory, at)
+        name_length, extra_length, comment_length = lengths
         extra_at = at + ENTRY.size + name_length
         name = directory[at + ENTRY.size : extra_at].decode("utf-8" if flags & UTF8_FLAG else "cp437")
         if flags & ENCRYPTED_FLAG:
@@ -65,7 +67,7 @@ def read_members(source: pa.NativeFile) -> Iterator[Member]:
         size, stored_size, offset = _widened((size, stored_size, offset), directory[extra_at : extra_at + extra_length])
         # The local header has extra fields of its own, so only it tells where the data begins.
         skipped = sum(LOCAL_HEADER.read(source.read_at(LOCAL_HEADER.size, offset)))
-        yield Member(name, method, offset + LOCAL_HEADER.size + skipped, stored_size, size)
+        yield Member(name, method, offset + LOCAL_HEADER.size + skipped, stored_size, size, crc)
         at = extra_at + extra_length + comment_length
 
 

@@ -82,6 +82,32 @@ def test_a_warc_file_that_cannot_be_range_read_is_reported_with_its_package(spar
         read_archives(spark, str(tmp_path)).collect()
 
 
+def namesakes(*indexed_names):
+    """Two WARC files of one name and size in different folders, indexed under the given names."""
+    record = b"WARC/1.1\r\nWARC-Type: resource\r\nContent-Length: 1\r\n\r\n%b\r\n\r\n"
+    fields = [{"filename": name, "offset": 0, "length": len(record % b"a")} for name in indexed_names]
+    index = "".join(f"key 2020 {json.dumps(entry)}\n" for entry in fields)
+    return zipped({"archive/a/x.warc": record % b"a", "archive/b/x.warc": record % b"b", "indexes/index.cdxj": index})
+
+
+def test_warc_files_of_one_name_are_told_apart_by_their_folders(spark, tmp_path):
+    (tmp_path / "twins.wacz").write_bytes(namesakes("a/x.warc", "archive/b/x.warc"))
+    same_rows(read_archives(spark, str(tmp_path)).select("payload"), [(b"a",), (b"b",)])
+
+
+def test_a_name_that_fits_two_members_is_refused(spark, tmp_path):
+    (tmp_path / "twins.wacz").write_bytes(namesakes("x.warc"))
+    with pytest.raises(PythonException, match="twins.wacz cannot be read.*fits 2 members"):
+        read_index(spark, str(tmp_path)).collect()
+
+
+def test_a_damaged_index_loses_no_record_unnoticed(spark, tmp_path):
+    # The damage is made up for the test: one changed byte turns an entry into a header line.
+    (tmp_path / "damaged.wacz").write_bytes(namesakes("a/x.warc", "b/x.warc").replace(b"key 2020", b"!ey 2020", 1))
+    with pytest.raises(PythonException, match="damaged.wacz cannot be read.*checksum"):
+        read_index(spark, str(tmp_path)).collect()
+
+
 def test_written_packages_are_sound_and_a_lost_attempt_is_ignored(spark, tmp_path):
     pages = spark.createDataFrame(PAGES, "page_id BIGINT, url STRING, html STRING").coalesce(1)
     manifest = write_archives(pages, str(tmp_path), records_per_package=4).collect()
