@@ -3,7 +3,9 @@
 A row per suffix would cost more in headers than in content, and would hardly compress.
 """
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,6 +17,8 @@ from gapfolio.llm.batches import run_starts
 PARCELS = "shard INT, kind INT, first_batch BIGINT, batches BIGINT, payload BINARY"
 LEVEL, SUFFIXES, SPANS = range(3)
 COMPRESSION_LEVEL = 3
+BUNDLES = 256
+OUTBOX_BYTES = 96 << 20
 
 
 def pack(kind: int, records: np.ndarray, shard: int, first_batch: int = 0, batches: int = 0) -> pa.RecordBatch:
@@ -37,6 +41,47 @@ def unpack(payload: bytes, record_type: np.dtype) -> np.ndarray:
     return records
 
 
+class Outbox:
+    """Saves up records, so that each of many shards gets a few large parcels instead of many that hardly compress.
+
+    Up to ``budget`` bytes wait here, compressed, in bundles of neighbouring shards. With no more shards than
+    bundles the parcels are large as they are, and nothing waits.
+    """
+
+    def __init__(
+        self, kind: int, record_type: np.dtype, shards: int, bundles: int = BUNDLES, budget: int = OUTBOX_BYTES
+    ):
+        self.kind, self.record_type, self.budget = kind, record_type, budget
+        self.shards_per_bundle = math.ceil(shards / bundles)
+        self.waiting: dict[int, list[tuple[bytes, np.ndarray]]] = defaultdict(list)
+        self.waiting_bytes = 0
+
+    def add(self, records: np.ndarray, sorted_shards: np.ndarray) -> Iterator[pa.RecordBatch]:
+        """Take the records and yield the parcels that are due."""
+        if self.shards_per_bundle == 1:
+            yield pack_by_shard(self.kind, records, sorted_shards)
+            return
+        bundles = sorted_shards // self.shards_per_bundle
+        edges = [*np.flatnonzero(run_starts(bundles)).tolist(), len(records)]
+        for start, stop, payload in zip(edges, edges[1:], _payloads(records, edges)):
+            shards = sorted_shards[start:stop].astype(np.int32)
+            # The compressor's result occupies as much memory as its input did; a copy does not.
+            self.waiting[int(bundles[start])].append((bytes(memoryview(payload)), shards))
+            self.waiting_bytes += len(payload) + shards.nbytes
+        if self.waiting_bytes >= self.budget:
+            yield from self.flush()
+
+    def flush(self) -> Iterator[pa.RecordBatch]:
+        """Yield one parcel for each shard that has records waiting."""
+        self.waiting_bytes = 0
+        for bundle in sorted(self.waiting):
+            payloads, addresses = zip(*self.waiting.pop(bundle))
+            records = np.concatenate([unpack(payload, self.record_type).view(np.uint8) for payload in payloads])
+            shards = np.concatenate(addresses)
+            order = np.argsort(shards, kind="stable")
+            yield pack_by_shard(self.kind, records.view(self.record_type).take(order), shards[order])
+
+
 def _split(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Views of the leading numbers byte plane by byte plane, which compresses far better, and of the other bytes."""
     fields = [records.dtype[name] for name in records.dtype.names]

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from gapfolio.llm.batches import binary_array, flat_bytes, offsets_of, run_starts, share, struct_array, text_slices
 from gapfolio.llm.columns import text_bytes, unused_name, with_fields
-from gapfolio.llm.parcels import LEVEL, PARCELS, SPANS, SUFFIXES, pack, pack_by_shard, unpack
+from gapfolio.llm.parcels import LEVEL, PARCELS, SPANS, SUFFIXES, Outbox, pack, unpack
 from gapfolio.llm.suffix_levels import SPAN, IndexFamily, Level, fold_periodic, self_scan, suffix_order, united
 from gapfolio.llm.suffix_sampling import Sampling
 from gapfolio.operators.relational import look_up
@@ -161,6 +161,7 @@ def _gathered(items: Iterable[tuple[np.ndarray, ...]], size: int) -> Iterator[li
 
 
 def _deal_suffixes(batches: Iterator[pa.RecordBatch], sampling: Sampling) -> Iterator[pa.RecordBatch]:
+    outbox = Outbox(SUFFIXES, sampling.suffix_type, sampling.shards)
     for suffixes, shards in _gathered(map(sampling.suffixes, sampling.pieces(batches)), SUFFIXES_AT_ONCE):
         order = suffix_order(suffixes, sampling)
         suffixes, shards = suffixes.take(order), shards[order]
@@ -169,7 +170,8 @@ def _deal_suffixes(batches: Iterator[pa.RecordBatch], sampling: Sampling) -> Ite
         yield pack(SPANS, united(self_scan(suffixes, sampling)), shards[len(shards) // 2])
         left = np.flatnonzero(suffixes["windows"])
         left = left[np.argsort(shards[left], kind="stable")]
-        yield pack_by_shard(SUFFIXES, suffixes.take(left), shards[left])
+        yield from outbox.add(suffixes.take(left), shards[left])
+    yield from outbox.flush()
 
 
 def _grow_family(

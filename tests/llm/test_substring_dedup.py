@@ -1,6 +1,7 @@
 """The family of suffix arrays, crowded anchors and the stored index."""
 
 import random
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -8,9 +9,11 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gapfolio.llm import substring_dedup
+from gapfolio.llm.parcels import SPANS, Outbox, unpack
 from gapfolio.llm.substring_dedup import plan_sampling, remove_repeated_passages
 from gapfolio.llm.substring_index import SubstringIndex
-from gapfolio.llm.suffix_levels import IndexFamily
+from gapfolio.llm.suffix_levels import SPAN, IndexFamily
 from gapfolio.llm.suffix_sampling import Sampling
 from tests.llm import brute_force
 from tests.llm.corpus import frame, prose, same_rows
@@ -46,6 +49,34 @@ def test_batches_in_any_order_give_exactly_the_repeats(docs, length, batches):
         assert texts == sorted(texts)
 
 
+@settings(deadline=None)
+@given(st.lists(st.lists(st.integers(0, 19)).map(sorted), max_size=6), st.integers(1, 20), st.integers(0, 5000))
+def test_the_outbox_delivers_every_record_once_to_its_shard(rounds, bundles, budget):
+    outbox, sent, batches = Outbox(SPANS, SPAN, 20, bundles, budget), [], []
+    for shards in rounds:
+        records = np.zeros(len(shards), SPAN)
+        records["doc"] = len(sent) + np.arange(len(shards))
+        sent += zip(shards, records["doc"])
+        batches += outbox.add(records, np.array(shards, np.int64))
+        assert outbox.waiting_bytes <= budget
+    parcels = [row for batch in [*batches, *outbox.flush()] for row in batch.to_pylist()]
+    assert sorted((row["shard"], n) for row in parcels for n in unpack(row["payload"], SPAN)["doc"]) == sorted(sent)
+
+
+def test_records_that_waited_together_share_a_parcel():
+    outbox = Outbox(SPANS, SPAN, 20, bundles=3)
+    assert not [batch for _ in range(5) for batch in outbox.add(np.zeros(20, SPAN), np.arange(20))]
+    assert pa.Table.from_batches(outbox.flush())["shard"].to_pylist() == list(range(20))
+
+
+def test_more_shards_than_bundles_or_tasks_change_no_result(spark, monkeypatch):
+    monkeypatch.setattr(substring_dedup, "MAX_TASKS", 4)
+    monkeypatch.setattr(substring_dedup, "Outbox", partial(Outbox, bundles=3))
+    docs = [(n, f"{prose(n, 60)} {prose(1000 + n % 17, 20)}") for n in range(300)]
+    assert sum(len(text) for _, text in docs) > 6 << 14
+    same_rows(remove_repeated_passages(frame(spark, docs), shard_bytes=1 << 14).select("doc_id", "kept"), kept(docs))
+
+
 def test_a_line_in_every_document_crowds_no_shard(spark):
     line = "All rights reserved by the made-up publisher."
     docs = [(n, f"{prose(n, 8)} {line} {prose(-n - 5000, 8)}") for n in range(2000)]
