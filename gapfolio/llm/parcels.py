@@ -92,7 +92,8 @@ def _split(records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 
 def _payloads(records: np.ndarray, edges: list[int]) -> list[bytes]:
     compress, (planes, texts) = zstandard.ZstdCompressor(COMPRESSION_LEVEL).compress, _split(records)
-    return [compress(planes[:, a:b].tobytes() + texts[a:b].tobytes()) for a, b in zip(edges, edges[1:])]
+    # ``tobytes`` would copy these strided views byte by byte.
+    return [compress(np.concatenate([planes[:, a:b], texts[a:b]], axis=None)) for a, b in zip(edges, edges[1:])]
 
 
 def _rows(shards: Sequence[int], kind: int, first_batch: int, batches: int, payloads: list[bytes]) -> pa.RecordBatch:
