@@ -99,10 +99,12 @@ def _strands(signatures: DataFrame, bylines: DataFrame) -> DataFrame:
     traits = signatures.select("author_id", "node", F.explode(F.array_union("institutions", "topics")).alias("trait"))
     placed = with_component(signatures, star_edges(traits, ["author_id", "trait"]))
     placed = materialize(placed.select("author_id", "work_id", F.col("component").alias("node")))
-    strands = materialize(placed.groupBy("author_id", "node").count().where(F.col("count") >= MIN_STRAND_WORKS))
-    doubtful = strands.groupBy("author_id").count().where(F.col("count") > 1)
+    groups = materialize(placed.groupBy("author_id", "node").agg(F.count("*").alias("works")))
+    doubtful = groups.groupBy("author_id").count().where(F.col("count") > 1)
     links = _coauthor_edges(look_up(placed, doubtful, ["author_id"], "left_semi"), "author_id", bylines)
-    return with_component(strands, links).select("author_id", "component").distinct()
+    # Co-authors can join single works into a strand, so its size is known only after they are linked.
+    strands = with_component(groups, links).groupBy("author_id", "component").agg(F.sum("works").alias("works"))
+    return strands.where(F.col("works") >= MIN_STRAND_WORKS)
 
 
 def _namesake_circles(signatures: DataFrame, bylines: DataFrame) -> DataFrame:

@@ -54,3 +54,24 @@ def test_whole_bylines_count_and_unrelated_namesakes_hide_no_split(spark):
     docs += [doc(99, "joint", [authorship("parent", name="Cy Moor"), authorship("child", name="Cy Moor")])]
     found = author_profile_audit(frame(spark, "work_docs", docs), frame(spark, "roster", []))
     assert_rows(found.select("author_id", "finding"), [("main", "split"), ("duplicate", "split")])
+
+
+def test_works_that_share_only_a_coauthor_make_a_strand(spark):
+    optics, soil = [("optics", None)] * 2, [("soil", None)] * 2
+    careers = {
+        "second": [*optics, ("tides", "ann"), ("verse", "ann")],
+        "third": [*optics, *soil, ("tides", "bob"), ("verse", "bob")],
+        "both": [("optics", "cat"), ("soil", "cat"), ("tides", "dan"), ("verse", "dan")],
+        "strays": [*optics, ("tides", "eve"), ("verse", "fay")],
+        "joined": [*optics, ("optics", "gus"), ("tides", "gus"), ("verse", "gus")],
+    }
+    works = [(author, *described) for author, career in careers.items() for described in career]
+    docs = [
+        doc(n, f"w{n}", [authorship(author), authorship(colleague or f"guest{n}")], [concept(topic)])
+        for n, (author, topic, colleague) in enumerate(works)
+    ]
+    found = author_profile_audit(frame(spark, "work_docs", docs), frame(spark, "roster", []))
+    assert_rows(
+        found.select("author_id", "reason", "profiles"),
+        [("second", "unrelated_works", 2), ("third", "unrelated_works", 3), ("both", "unrelated_works", 2)],
+    )
