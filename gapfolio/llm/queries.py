@@ -11,12 +11,14 @@ from gapfolio.llm.archive_reader import read_archives, resolve_revisits
 from gapfolio.llm.archive_writer import write_archives
 from gapfolio.llm.columns import span_list, text_bytes
 from gapfolio.llm.decontamination import find_contamination
+from gapfolio.llm.exact_dedup import exact_duplicate_groups
 from gapfolio.llm.pieces import encode_pieces
 from gapfolio.llm.pii import find_pii
 from gapfolio.llm.quality import measure_quality
 from gapfolio.llm.secret_scan import find_secrets
 from gapfolio.llm.simhash import near_duplicate_groups
 from gapfolio.llm.substring_dedup import remove_repeated_passages
+from gapfolio.llm.token_alignment import align_tokens, count_links, score_links
 from gapfolio.llm.token_output import read_token_files, write_token_files
 from gapfolio.llm.toxicity import fit_toxicity, score_toxicity
 from gapfolio.sources.storage import freeing_shuffles, materialize, temporary_dir
@@ -135,6 +137,20 @@ def simhash_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
 
 
+def tokenizer_alignment(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document's byte-level BPE and SentencePiece tokens line up, and how usual its links are."""
+    aligned = materialize(align_tokens(read_corpus_table(spark, data_dir).select("doc_id", "text")).drop("text"))
+    digest = F.when(F.col("n_groups") > 0, _sha256("notation")).otherwise("")
+    return score_links(aligned, count_links(aligned), notation=True).select(
+        "doc_id", "n_a", "n_b", "n_groups", "n_links", "n_best", "count_sum", digest.alias("groups_sha256")
+    )
+
+
+def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's group of identical texts, of which the one with the largest ID stays."""
+    return exact_duplicate_groups(read_corpus_table(spark, data_dir))
+
+
 def piece_digests() -> list[Column]:
     """``n_tokens``, ``ids_sha256`` and ``decoded_sha256`` of rows with ``ids`` and ``decoded``."""
     return [

@@ -1,5 +1,6 @@
 """Slow and obvious versions of the corpus queries; each returns the leading columns of one result row per input row."""
 
+import base64
 import hashlib
 import os
 import re
@@ -7,6 +8,7 @@ import struct
 import zlib
 from collections import Counter, defaultdict
 from functools import cache
+from itertools import accumulate, pairwise
 
 import sentencepiece
 import tokenizers
@@ -178,3 +180,69 @@ def simhash_groups(docs):
         group = next(group for group in groups if value in group)
         ids = [doc[0] for doc, other in zip(docs, prints) if other in group and doc[0] is not None]
         yield doc_id, f"{value:016x}", min(ids, default=None)
+
+
+def exact_duplicates(docs):
+    groups = defaultdict(list)
+    for doc_id, text in docs:
+        groups[text or ""].append(doc_id)
+    for text, ids in groups.items():
+        ids.sort(key=lambda doc_id: -LAST if doc_id is None else doc_id, reverse=True)
+        for place, doc_id in enumerate(ids):
+            yield doc_id, ids[0], len(ids), place == 0, sha256(text)
+
+
+def one_edit_apart(left: str, right: str) -> bool:
+    if len(left) < len(right):
+        left, right = right, left
+    same = len(os.path.commonprefix([left, right]))
+    return left != right and left[same + 1 :] == right[same + (len(left) == len(right)) :] and len(left) - len(right) < 2
+
+
+def spelling_variants(counts: dict[str, int], dominance=10):
+    near = {word: [other for other in counts if one_edit_apart(word, other)] for word in counts}
+    best = {word: min(others, key=lambda other: (-counts[other], other)) for word, others in near.items() if others}
+    forms = {word: other for word, other in best.items() if counts[other] >= dominance * counts[word]}
+    for word, n in counts.items():
+        root = word
+        while root in forms:
+            root = forms[root]
+        yield word, forms.get(word), root, n, len(near[word]), counts.get(forms.get(word))
+
+
+@cache
+def plain_byte_bpe() -> tuple[tokenizers.Tokenizer, dict[int, bytes]]:
+    """The tokenizer, and each ID's bytes according to the rank file of the same vocabulary."""
+    tokenizer = tokenizers.Tokenizer.from_file(tokenizer_file("byte_bpe_50k.json"))
+    tokenizer.encode_special_tokens = True
+    with open(tokenizer_file("byte_bpe_50k.tiktoken"), "rb") as ranks:
+        return tokenizer, {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, ranks)}
+
+
+def token_groups(text: str | None) -> list[tuple[int, int, list[int], list[int]]]:
+    """The start, end, A IDs and B IDs of each group, from whole-text encodings and decoded bytes alone."""
+
+    def piece_bytes(number):
+        piece = piece_model().id_to_piece(number)
+        return bytes([int(piece[3:5], 16)]) if piece_model().is_byte(number) else piece.replace("▁", " ").encode()
+
+    tokenizer, token_bytes = plain_byte_bpe()
+    ids = tokenizer.encode(f" {text or ''}", add_special_tokens=False).ids, piece_model().encode(text or "")
+    spelled = [token_bytes[number] for number in ids[0]], [piece_bytes(number) for number in ids[1]]
+    if any(b"".join(side) != f" {text or ''}".encode() for side in spelled):
+        return []
+    a, b = ({end: count for count, end in enumerate(accumulate(map(len, side), initial=0))} for side in spelled)
+    cuts = sorted(a.keys() & b.keys())
+    return [(start, end, ids[0][a[start] : a[end]], ids[1][b[start] : b[end]]) for start, end in pairwise(cuts)]
+
+
+def tokenizer_alignment(docs):
+    aligned = [[group[2:] for group in token_groups(text)] for _, text in docs]
+    counts = Counter((a[-1], b[-1]) for groups in aligned for a, b in groups)
+    highest = {b: count for (_, b), count in reversed(counts.most_common())}
+    for (doc_id, _), groups in zip(docs, aligned):
+        links = [(a[-1], b[-1]) for a, b in groups]
+        written = ";".join("|".join(",".join(map(str, side)) for side in group) for group in groups)
+        tokens = [sum(len(group[side]) for group in groups) for side in (0, 1)]
+        best, total = sum(counts[link] == highest[link[1]] for link in links), sum(map(counts.get, links))
+        yield doc_id, *tokens, len(groups), len(links), best, total, written and sha256(written)

@@ -11,7 +11,8 @@ SYLLABLES = "ka lo mi ne su ta ri vo pe dé zu ßa ño".split()
 # Names that the operators use for results and for working columns.
 CLASHING = (
     "n_words kept score ids decoded pii secrets removed fingerprint component contaminated hits digest payload "
-    "content original spans doc variant label id _key _doc _fields _measures _contamination _spans _original a.b"
+    "content original spans doc variant label id _key _doc _fields _measures _contamination _spans _original a.b "
+    "word n row shard suspect keep_id group_size alignment notation n_groups _digest _suspect _content"
 ).split()
 
 

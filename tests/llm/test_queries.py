@@ -18,6 +18,8 @@ OVER_DOCUMENTS = {
     queries.repeated_passages: brute_force.repeated_passages,
     queries.piece_round_trip: brute_force.piece_round_trip,
     queries.simhash_groups: brute_force.simhash_groups,
+    queries.tokenizer_alignment: brute_force.tokenizer_alignment,
+    queries.exact_duplicates: brute_force.exact_duplicates,
 }
 
 
@@ -37,7 +39,7 @@ def test_archived_pages(spark, corpus_dir):
     same_rows(queries.archived_pages(spark, corpus_dir), brute_force.archived(pages))
 
 
-@pytest.mark.parametrize("query", [queries.benchmark_contamination, queries.archived_pages])
+@pytest.mark.parametrize("query", [queries.benchmark_contamination, queries.archived_pages, queries.exact_duplicates])
 def test_query_matches_its_sql_definition(spark, corpus_dir, query):
     with duckdb.connect() as connection:
         for table in ("documents", "benchmark", "pages"):
