@@ -1,8 +1,11 @@
 """Lexing the assignments in source code and configuration files into names and the literals that reach them.
 
-One lexer serves Python, JavaScript, Go, Java, Ruby, PHP, shell, JSON, YAML, TOML, INI, XML and connection
-strings, because documents mix code with prose and seldom name their language. It looks for a target and
-only then reads a value, so an apostrophe in prose never opens a string.
+One lexer serves Python, JavaScript, C, Go, Java, Ruby, PHP, shell, Dockerfiles, JSON, YAML, TOML, INI, XML, HTTP
+headers and connection strings, because documents mix code with prose and seldom name their language. It looks for
+a target and only then reads a value, so an apostrophe in prose never opens a string.
+
+The cursor never goes back over a value. Strings hold assignments too, so each is lexed once more within its own
+bounds, and as there are few kinds of quotes they nest only a few deep. The time is thus linear in the text.
 """
 
 import re
@@ -10,92 +13,169 @@ from dataclasses import dataclass, field
 
 TARGET = re.compile(
     r"""
-      \b(?:name|key)=["'](?P<attribute>[\w.:-]+)["'][ \t]+value=(?=["'])
-    | <(?P<element>[A-Za-z_][\w.-]*)>(?=[^<>\s]+</)
-    | \#define[ \t]+(?P<macro>\w+)[ \t]
+      <(?P<element>[A-Za-z_][\w.-]*)>(?=[^<>\s]+</)
+    | (?:\#define|\b(?:ENV|ARG|setenv))[ \t]+(?P<macro>\w+)[ \t]+(?![ \t=])
     | (?<![\w-])--(?P<option>[A-Za-z][\w-]*)[ \t](?!-)
-    | (?<![\w.-])[.-]*(?P<name>[A-Za-z_][\w.-]*)["']?\]?
+    | \b(?:define|put|set[A-Za-z]*|getenv)\([ ]?["'](?P<argument>[\w.-]+)["'],
+    | \b(?P<scheme>Bearer)[ ]
+    | (?<![\w.-])[.-]*(?P<name>[A-Za-z_][\w.-]*)(?:\[\w*\]|["']?\]?)
       (?:[ \t]*:[ \t]*&?(?:str|string|String|bytes|Final|Optional)(?:\[\w+\])?|[ \t]+string)?
-      [ \t]*(?P<operator>:=|=>|[+.?]=|=(?!=)|:(?!:|//))
+      [ \t]*(?P<operator>:=|:-|=>|[+.?]=|=(?!=)|:(?!:|//))
     """,
     re.VERBOSE | re.ASCII,
 )
+# What may stand between a target and its value.
+NEXT_LINE = re.compile(r"""[ \t]*\r?\n[ \t]*(?=["'])(?!["'][\w.-]*["'][ \t]*:)""", re.ASCII)
+AUTH_SCHEME = re.compile(r"[ \t]*(?:Bearer|Basic|Token)[ \t]+")
+BLOCK_SCALAR = re.compile(r"[ \t]+[|>][+-]?[ \t]*\r?\n(?=([ ]+)\S)")
+LOOKUP = re.compile(
+    r"""[ \t]*(?:\w+(?:\.|::))*(?:[gG]et\w*|env|fetch|config)\(\s*["']([\w.-]+)["']\s*
+        (?:,\s*(?:default[ ]?=)?|\)[ \t]*(?:or\b|\|\||\?[?:]))""",
+    re.VERBOSE | re.ASCII,
+)
 TERM = re.compile(
-    r"""
-    [ \t]*(?:\(\s*)?
-    (?: [rRbBfFuU@]{0,2}
-        (?: "{3}(?P<long_double>[^"]*)"{3} | '{3}(?P<long_single>[^']*)'{3} | `(?P<template>[^`]*)`
-          | "(?P<double>[^"\\\n]*(?:\\.[^"\\\n]*)*)" | '(?P<single>[^'\\\n]*(?:\\.[^'\\\n]*)*)' )
-      | (?P<bare>(?:\$\{[\w.]+\}|[^\s"'`,;&?<>(){}\[\]])+)(?P<call>[(\[])? )
-    """,
+    r"""[ \t]*(?:\(\s*)?
+    (?: [rRbBfFuU@]{0,2}(?P<quote>"{3}|'{3}|["'`])
+      | (?P<bare>(?:\$\{[\w.]+\}|(?!\$\{)[^\s"'`,;&?<>(){}\[\]])+)(?P<call>[(\[])?
+      | \$\{(?P<variable>\w+):[-=]?(?P<fallback>[^\s{}]+)\} )""",
     re.VERBOSE | re.ASCII,
 )
+STRING_BODIES = {
+    **{quote: re.compile(rf"[^{quote}\\\n]*(?:\\.[^{quote}\\\n]*)*") for quote in "\"'"},
+    **{quote: re.compile(f"[^{quote[0]}]*") for quote in ('"""', "'''", "`")},
+}
 JOINER = re.compile(r"""[ \t]*(?:\+|\|\||\?\?|\.\.?(?=[ \t]*["'$]))\s*|[ \t]*(?:\\\n[ \t]*)?(?=["'])""")
 PLACEHOLDER = re.compile(r"[$#]?\{\{?[ ]?([\w.]+)[ ]?\}\}?|\$\(?([A-Za-z_]\w*)\)?|%\((\w+)\)s|^\*(\w+)$", re.ASCII)
+URL_PASSWORD = re.compile(r"""://[^\s/:@"'<>]*:([^\s/@"'<>]+)@""")
+INDENT = re.compile("[ -]*")
 MEMBER = re.compile(r"[A-Za-z_]+(?:\.[A-Za-z_]+)+")
 RECEIVER = re.compile(r"^(?:self|this|cls)\.")
 
 
 @dataclass
 class Assignment:
-    """A name, the spans of the literals written in its value, and the earlier assignments that the value uses."""
+    """The names that a value gets, the spans of the literals written in it, and the earlier assignments that it uses.
 
-    name: str
+    A value is ``quoted`` if the syntax shows it to be text, and a ``credential`` if the syntax allows nothing else.
+    """
+
+    names: list[str]
     literals: list[tuple[int, int]] = field(default_factory=list)
     sources: list[int] = field(default_factory=list)
     quoted: bool = False
+    credential: bool = False
 
 
 def lex_assignments(text: str) -> list[Assignment]:
-    """All assignments in order. A name in a value stands for the latest assignment to it before that point."""
-    assignments: list[Assignment] = []
-    latest: dict[str, int] = {}
-    position = 0
-    while target := TARGET.search(text, position):
-        name = RECEIVER.sub("", target["name"] or target[target.lastgroup])
-        assignment = Assignment(name)
-        if target["operator"] in ("+=", ".=") and name in latest:
-            assignment.sources.append(latest[name])
-        position = _read_value(text, target.end(), assignment, latest)
-        latest[name] = len(assignments)
-        assignments.append(assignment)
-    return assignments
-
-
-def _read_value(text: str, position: int, assignment: Assignment, latest: dict[str, int]) -> int:
-    """Read a chain of concatenated terms into ``assignment`` and return where the search for targets goes on.
-
-    That is inside the first string, if there is one, since strings hold assignments too.
-    """
-    first_string = None
-    while term := TERM.match(text, position):
-        if term["call"]:
-            return first_string or term.end()
-        start, end = term.span(term.lastgroup)
-        constant = RECEIVER.sub("", term["bare"] or "")
-        if not term["bare"]:
-            assignment.quoted, first_string = True, first_string or start
-        if constant in latest:
-            assignment.sources.append(latest[constant])
-        elif not (term["bare"] and MEMBER.fullmatch(term["bare"])):
-            _read_literal(text[start:end], start, assignment, latest)
-        position = term.end()
-        if not (joiner := JOINER.match(text, position)):
-            break
-        position = joiner.end()
-    return first_string or position
-
-
-def _read_literal(literal: str, offset: int, assignment: Assignment, latest: dict[str, int]) -> None:
-    """Record a literal, less the variables that are spliced into it."""
-    edges = [0]
-    for placeholder in PLACEHOLDER.finditer(literal):
-        name = RECEIVER.sub("", placeholder[placeholder.lastindex])
-        if name in latest:
-            assignment.sources.append(latest[name])
-        # An unknown $word in the middle of a literal is more likely part of a password than a variable.
-        if name in latest or "{" in placeholder[0] or placeholder[0] == literal:
-            edges += placeholder.span()
-    edges.append(len(literal))
-    parts = zip(edges[::2], edges[1::2])
-    assignment.literals += [(offset + start, offset + end) for start, end in parts if start < end]
+    """All assignments. A name in a value stands for the latest assignment to it before that point."""
+    lexer = _Lexer(text)
+    lexer.lex(0, len(text))
+    for url in URL_PASSWORD.finditer(text):
+        password = Assignment(["url.password"], credential=True)
+        lexer.read_literal(*url.span(1), password)
+        lexer.assignments.append(password)
+    return lexer.assignments
+
+
+class _Lexer:
+    def __init__(self, text: str):
+        self.text = text
+        self.assignments: list[Assignment] = []
+        self.latest: dict[str, int] = {}
+
+    def lex(self, position: int, end: int) -> None:
+        """Record the assignments in this part of the text."""
+        unclosed: dict[str, int] = {}
+        while target := TARGET.search(self.text, position, end):
+            name = RECEIVER.sub("", target["name"] or target[target.lastgroup])
+            assignment = Assignment([name, *self._paired_name(name)])
+            if target["operator"] in ("+=", ".=") and name in self.latest:
+                assignment.sources.append(self.latest[name])
+            position, strings = self._read_value(target.end(), end, assignment, unclosed)
+            self.latest[name] = len(self.assignments)
+            self.assignments.append(assignment)
+            for string in strings:
+                self.lex(*string)
+
+    def read_literal(self, start: int, end: int, assignment: Assignment) -> None:
+        """Record a literal, less the variables that are spliced into it."""
+        literal, edges = self.text[start:end], [0]
+        for placeholder in PLACEHOLDER.finditer(literal):
+            name = RECEIVER.sub("", placeholder[placeholder.lastindex])
+            if name in self.latest:
+                assignment.sources.append(self.latest[name])
+            # An unknown $word in the middle of a literal is more likely part of a password than a variable.
+            if name in self.latest or "{" in placeholder[0] or placeholder[0] == literal:
+                edges += placeholder.span()
+        edges.append(len(literal))
+        parts = zip(edges[::2], edges[1::2])
+        assignment.literals += [(start + left, start + right) for left, right in parts if left < right]
+
+    def _paired_name(self, name: str) -> list[str]:
+        """The name that an entry such as ``name: DB_PASSWORD`` gives the ``value`` that follows it."""
+        entries = [each for each in self.assignments[-1:] if each.names[0].lower() in ("name", "key")]
+        if name.lower() != "value" or not entries:
+            return []
+        return [self.text[start:end] for start, end in entries[0].literals[:1]]
+
+    def _read_value(
+        self, position: int, end: int, assignment: Assignment, unclosed: dict[str, int]
+    ) -> tuple[int, list[tuple[int, int]]]:
+        """Read a chain of concatenated terms into ``assignment``; returns its end and the spans of its strings."""
+        text, strings = self.text, []
+        if block := BLOCK_SCALAR.match(text, position, end):
+            self._read_block(block, end, assignment)
+            return block.end(), strings
+        if scheme := AUTH_SCHEME.match(text, position, end):
+            position, assignment.credential = scheme.end(), "auth" in assignment.names[0].lower()
+        elif line_break := NEXT_LINE.match(text, position, end):
+            position = line_break.end()
+        while lookup := LOOKUP.match(text, position, end):
+            position = lookup.end()
+            assignment.names.append(lookup[1])
+
+        while term := TERM.match(text, position, end):
+            if term["call"]:
+                return term.end(), strings
+            if term["quote"]:
+                if (close := self._closing_quote(term["quote"], term.end(), end, unclosed)) is None:
+                    return term.end(), strings
+                position, assignment.quoted = close + len(term["quote"]), True
+                strings.append((term.end(), close))
+                self.read_literal(term.end(), close, assignment)
+            else:
+                position = term.end()
+                self._read_unquoted(term, assignment)
+            if not (joiner := JOINER.match(text, position, end)):
+                break
+            position = joiner.end()
+        return position, strings
+
+    def _closing_quote(self, quote: str, start: int, end: int, unclosed: dict[str, int]) -> int | None:
+        """Where the string from ``start`` closes. ``unclosed`` remembers how far each quote was sought in vain."""
+        if start <= unclosed.get(quote, -1):
+            return None
+        close = STRING_BODIES[quote].match(self.text, start, end).end()
+        if not self.text.startswith(quote, close, end):
+            unclosed[quote] = close
+            return None
+        # A quote that runs into a word opens the next string, so the first one was an apostrophe.
+        return None if self.text[close + len(quote) : close + len(quote) + 1].isalnum() else close
+
+    def _read_unquoted(self, term: re.Match, assignment: Assignment) -> None:
+        if term["variable"]:
+            assignment.names.append(term["variable"])
+            self.read_literal(*term.span("fallback"), assignment)
+        elif (constant := RECEIVER.sub("", term["bare"])) in self.latest:
+            assignment.sources.append(self.latest[constant])
+        elif not MEMBER.fullmatch(term["bare"]):
+            self.read_literal(*term.span("bare"), assignment)
+
+    def _read_block(self, header: re.Match, end: int, assignment: Assignment) -> None:
+        """Read the lines of a YAML block that are indented like its first, and deeper than its key."""
+        line_start, position, indent = self.text.rfind("\n", 0, header.start()) + 1, header.end(), header[1]
+        if len(indent) > len(INDENT.match(self.text, line_start)[0]):
+            line = re.compile(rf"{indent}(\S[^\r\n]*)\r?\n?")
+            while content := line.match(self.text, position, end):
+                position, assignment.quoted = content.end(), True
+                self.read_literal(*content.span(1), assignment)

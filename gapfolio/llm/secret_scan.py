@@ -12,7 +12,7 @@ from typing import NamedTuple
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from gapfolio.llm.assignments import lex_assignments
+from gapfolio.llm.assignments import Assignment, lex_assignments
 from gapfolio.llm.batches import per_text
 
 MIN_SCORE = 0.5
@@ -36,8 +36,8 @@ DESCRIBING_WORDS = frozenset(
     "timeout ttl type uri url".split()
 )
 PUBLIC_WORDS = frozenset(("public", "primary", "foreign", "sort", "partition", "cache"))
-# Every sensitive word holds one of these stems, so a text without them needs no lexing.
-STEMS = ("pass", "secret", "key", "token", "pwd", "credential", "auth", "bearer", "session", "salt")
+# Every sensitive word or URL holds one of these stems, so a text without them needs no lexing.
+STEMS = ("pass", "secret", "key", "token", "pwd", "credential", "auth", "bearer", "session", "salt", "://")
 
 NAME_WORD = re.compile("[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 DUMMY_VALUE = re.compile(r"none|null|nil|true|false|undefined|redacted|example|todo|<.*>|your[ _-].*|[x*.#-]+", re.I)
@@ -74,7 +74,7 @@ def secret_spans(text: Column | str, min_score: float = MIN_SCORE) -> Column:
     A span has ``kind``, ``start`` and ``end`` (code points from 0, end exclusive), ``score`` and ``target``.
     The base kinds score 1: ``assign`` is a keyword with its operator and value, ``access`` a cloud access
     key and ``hex`` a long hexadecimal run. A ``literal`` reaches the name ``target`` and scores at least
-    ``min_score``. Spans of different kinds may overlap.
+    ``min_score``. Spans of different kinds may overlap. The time is linear in the text, which must fit into a task.
     """
     fields = {"kind": pa.string(), "start": pa.int64(), "end": pa.int64(), "score": pa.float64(), "target": pa.string()}
 
@@ -113,7 +113,7 @@ def _scored_literals(text: str) -> Iterator[Span]:
         quoted = assignment.quoted or any(value.quoted for value in used)
         values.append(Value(length, classes.union(*[value.classes for value in used]), quoted))
 
-    best = [(_sensitivity(each.name) * value.plausibility(), each.name) for each, value in zip(assignments, values)]
+    best = list(map(_score, assignments, values))
     literals: dict[tuple[int, int], tuple[float, str]] = {}
     for number, assignment in reversed(list(enumerate(assignments))):
         for source in assignment.sources:
@@ -123,6 +123,12 @@ def _scored_literals(text: str) -> Iterator[Span]:
     return (Span("literal", *span, round(score, 3), target) for span, (score, target) in literals.items() if score)
 
 
+def _score(assignment: Assignment, value: Value) -> tuple[float, str]:
+    """How surely the value is a secret, and its most sensitive name."""
+    sensitivity, name = max((_sensitivity(name), name) for name in assignment.names)
+    return float(value.length > 0) if assignment.credential else sensitivity * value.plausibility(), name
+
+
 def _sensitivity(name: str) -> float:
     words = [word.lower() for word in NAME_WORD.findall(name)]
     if not words or words[-1] in DESCRIBING_WORDS or PUBLIC_WORDS.intersection(words):

@@ -1,7 +1,11 @@
 """Literals that reach sensitive names. Every credential here is made up for the test."""
 
+import random
+import time
+
 import pytest
 
+from gapfolio.llm.assignments import lex_assignments
 from gapfolio.llm.secret_scan import find_secrets
 from tests.llm.corpus import frame
 
@@ -23,6 +27,23 @@ LITERALS = {
     'x = "first-V4lue"\nx = "later-V4lue"\nx += "tail"\nsecret = x': {"later-V4lue": "secret", "tail": "secret"},
     'PART=Ab12Cd34\nDB_PASSWORD="${PART}-x9"': {"Ab12Cd34": "DB_PASSWORD", "-x9": "DB_PASSWORD"},
     "$p = 'Ab12Cd34'; $password = $p . 'end';": {"Ab12Cd34": "password", "end": "password"},
+    '{"password":\n    "Nx7-line"}\ntoken:\n  "other": "Zz9-none"': {"Nx7-line": "password"},
+    "db:\n  password: |\n    Bl0ck one\n    Bl0ck two\n  user: Me-12345": {
+        "Bl0ck one": "password",
+        "Bl0ck two": "password",
+    },
+    "- name: DB_PASSWORD\n  value: Pa1r-made\n- name: HOST\n  value: Db-1.example": {"Pa1r-made": "DB_PASSWORD"},
+    '[{"name": "apiKey", "value": "Js0n-pair"}]': {"Js0n-pair": "apiKey"},
+    'char password[] = "C-arr4y"; char secret[16] = "C-s1zed";': {"C-arr4y": "password", "C-s1zed": "secret"},
+    "ENV DB_PASSWORD D0cker-file\nENV APP_HOME /Srv/app1": {"D0cker-file": "DB_PASSWORD"},
+    "Authorization: Bearer madeup.t0ken\nThe Bearer of bad news": {"madeup.t0ken": "Authorization"},
+    "url = postgres://user:pw@host/db or https://host:8080/a@b or ftp://me:${PW}@host": {"pw": "url.password"},
+    'password = os.getenv("PW", "Def4ult!")\nx = getenv("SECRET") or "0r-Else!"': {
+        "Def4ult!": "password",
+        "0r-Else!": "SECRET",
+    },
+    "x=${DB_PASSWORD:-Sh3ll-def}; define('API_KEY', 'Ph9-made');": {"Sh3ll-def": "DB_PASSWORD", "Ph9-made": "API_KEY"},
+    "note: 'tis the password = 'Ap0strophe'": {"Ap0strophe": "password"},
     'password = os.environ["PW"]\ntoken = read_token()\nsecret = settings.SECRET\npwd = new_value': {},
     'password = "${FROM_VAULT}"\ntoken = "<your token>"\nsecret = "********"\napi_key = ""': {},
     'password_file = "/etc/App1/pw"\npublic_key = "AAAAB3Nza1"\nauthor = "Ada King 2"\nmonkey = "Bobo-1234"': {},
@@ -48,7 +69,21 @@ def test_base_spans_stay_beside_the_literals(spark):
 
 def test_hostile_input_takes_linear_time(spark):
     doubling = 'a = "Ab1"\n' + "a = a + a\n" * 20_000 + "password = a"
-    runs = ["a=", '"x="+', "a.", "-", 'k="', "key ", "<a>", "a: ", "k=`", "k=a+"]
+    runs = ["a=", '"x="+', "a.", "-", 'k="', "key ", "<a>", "a: ", "k=`", "k=a+", "'+k=", 'a=\\"']
     docs = [doubling, *[f"password {run * 100_000}(" for run in runs], "key" + " " * 200_000]
     found = dict(find_secrets(frame(spark, enumerate(docs))).select("doc_id", "secrets").collect())
     assert [span[:3] for span in found[0]] == [("literal", 5, 8)]
+
+
+def test_no_repeated_unit_takes_more_than_linear_time():
+    def seconds(text):
+        begun = time.process_time()
+        lex_assignments(text)
+        return time.process_time() - begun
+
+    parts = [*"'\"`+=:|.,-\\$({[<>@ \n", "k", "k=", "k: ", "${", "://", 'get("k",', "k: |\n "]
+    parts += ["ENV ", '"""', "name=", "value="]
+    chance = random.Random(0)
+    for unit in ("".join(chance.choices(parts, k=chance.randint(1, 5))) for _ in range(400)):
+        short, long = (seconds("key=" + unit * (size // len(unit))) for size in (2_000, 32_000))
+        assert long < 0.3 + 50 * short, unit
