@@ -3,12 +3,14 @@
 A regular expression proposes spans: its leftmost matches that do not overlap. Validators such as
 the Luhn and mod-97 checksums give each a score or drop it, words nearby raise or lower the score, and
 spans under a threshold go. *Base* spans, the plain forms of e-mail, IPv4, card and international phone
-numbers, stay whatever their context. All steps take time in proportion to the text, or nearly.
+numbers, stay whatever their context. Where such a number runs on into other digits and so fails, its
+parts are proposed as well. All steps take time in proportion to the text, or nearly.
 """
 
 import operator
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -23,6 +25,28 @@ OTHER_NUMBERS = "order|invoice|serial|isbn|doi|version|build|release|tracking|sk
 SPAN = "STRUCT<kind: STRING, start: INT, end: INT, score: DOUBLE, base: BOOLEAN, byte_start: INT, byte_end: INT>"
 SPANS = f"ARRAY<{SPAN}>"
 
+# The length of an account number in each country of the ISO 13616 registry.
+IBAN_COUNTRIES = {
+    15: "NO",
+    16: "BE",
+    18: "DK FI FK FO GL NL SD",
+    19: "MK SI",
+    20: "AT BA EE KZ LT LU MN XK",
+    21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA",
+    23: "AE GI IL IQ OM SO TL",
+    24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "LY PT ST",
+    26: "IS TR",
+    27: "BI DJ FR GR IT MC MR SM",
+    28: "AL AZ BY CY DO GT HN HU LB NI PL SV",
+    29: "BR EG PS QA UA",
+    30: "JO KW MU YE",
+    31: "MT SC",
+    32: "LC",
+    33: "RU",
+}
+
 
 def passes_luhn(digits: Column) -> Column:
     """Whether a string of digits has a right Luhn check digit."""
@@ -65,6 +89,10 @@ def _judge_card(candidate: Column) -> Column:
     return bind(_digits(candidate), by_digits)
 
 
+def _judge_card_part(candidate: Column) -> Column:
+    return F.when(passes_luhn(_digits(candidate)), _accept(0.5))
+
+
 def _judge_phone(candidate: Column) -> Column:
     return F.when(F.length(_digits(candidate)).between(8, 15), _accept(0.6, True))
 
@@ -73,7 +101,7 @@ def _judge_iban(candidate: Column) -> Column:
     def by_symbols(iban: Column) -> Column:
         return F.when(F.length(iban).between(15, 34) & passes_mod97(iban), _accept(0.8))
 
-    return bind(F.replace(candidate, F.lit(" ")), by_symbols)
+    return bind(F.upper(F.translate(candidate, " -", "")), by_symbols)
 
 
 def _judge_ssn(candidate: Column) -> Column:
@@ -92,6 +120,7 @@ class Recognizer:
 
     ``judge`` maps a match of ``pattern`` to its score and whether it is a base span, or to null. Every
     match contains ``marker``, so texts without it are not searched. ``context`` lists supporting words.
+    With ``overlapping``, a match may begin inside the one before it, so a failed one hides nothing.
     """
 
     kind: str
@@ -99,8 +128,32 @@ class Recognizer:
     pattern: str
     judge: Callable[[Column], Column]
     context: str
+    overlapping: bool = False
+
+
+def _amid_digits(layout: str) -> str:
+    """A pattern for whole groups of digits in this layout that have a further group before or after them."""
+    return rf"(?=[2-6][0-9]{{3}})(?<![0-9])(?:(?<=[0-9][ -])(?:{layout})(?![0-9])|(?:{layout})(?=[ -][0-9]))"
+
+
+def _grouped(*sizes: str) -> str:
+    """A pattern for groups of so many digits, set apart by spaces, by hyphens or not at all."""
+    return "|".join(gap.join(f"[0-9]{{{size}}}" for size in sizes) for gap in (" ", "-", ""))
 
 
+_CARD_WORDS = "card|credit|debit|visa|mastercard|amex|diners|kreditkarte|carte|tarjeta"
+_PHONE_WORDS = "phone|tel|call|mobile|fax|telefon"
+# The issuers' first digits with the ways in which they print a number.
+_CARD_LAYOUTS = (
+    f"(?=2[2-7]|35|4|5[1-5]|6[0245])(?:{_grouped('4', '4', '4', '4')})|(?=3[04678])(?:{_grouped('4', '6', '4,5')})",
+    f"(?=4|6[25])(?:{_grouped('4', '4', '4', '4', '3')})",
+)
+_REGISTERED_IBAN = "|".join(
+    f"(?:{countries.replace(' ', '|')})[0-9]{{2}}(?:[ -]?[A-Z0-9]){{{length - 4}}}"
+    for length, countries in IBAN_COUNTRIES.items()
+)
+_PHONE_DIGITS = "[0-9](?:[ ().-]{0,3}+[0-9]){7,14}"
+
 # Possessive loops and look-behinds change no match here. They keep Java's matcher from
 # recursing, or from starting over at every character, inside a long run of letters or digits.
 RECOGNIZERS = (
@@ -112,21 +165,25 @@ RECOGNIZERS = (
         "e-?mail|mailto|contact|courriel|correo",
     ),
     Recognizer("ip", ".", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _judge_ip, "ip|address|host|client|server"),
+    Recognizer("card", "", r"[0-9](?:[ -]?[0-9]){12,}+", _judge_card, _CARD_WORDS),
+    *[Recognizer("card", "", _amid_digits(layout), _judge_card_part, _CARD_WORDS, True) for layout in _CARD_LAYOUTS],
+    Recognizer("phone", "+", r"\+[0-9][ ().0-9-]+[0-9]", _judge_phone, _PHONE_WORDS),
     Recognizer(
-        "card",
-        "",
-        r"[0-9](?:[ -]?[0-9]){12,}+",
-        _judge_card,
-        "card|credit|debit|visa|mastercard|amex|diners|kreditkarte|carte|tarjeta",
+        "phone",
+        "+",
+        rf"\+(?=(?:[ ().-]*+[0-9]){{16}})(?:{_PHONE_DIGITS}(?=\.?[ (])|{_PHONE_DIGITS}(?![0-9]))",
+        lambda candidate: _accept(0.5),
+        _PHONE_WORDS,
     ),
-    Recognizer("phone", "+", r"\+[0-9][ ().0-9-]+[0-9]", _judge_phone, "phone|tel|call|mobile|fax|telefon"),
     Recognizer(
         "iban",
         "",
-        r"[A-Z](?<![A-Za-z0-9]{2})[A-Z][0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2}(?: (?=[A-Z]{0,3}[0-9])"
-        r"[A-Z0-9]{4}){0,5}(?: (?=[A-Z]{0,2}[0-9])[A-Z0-9]{1,3})?)(?![A-Za-z0-9])",
+        rf"(?<![A-Za-z0-9])(?=..[0-9])(?:(?i:{_REGISTERED_IBAN})|[A-Z]{{2}}[0-9]{{2}}(?:[A-Z0-9]{{11,30}}|"
+        r"(?: [A-Z0-9]{4}){2}(?: (?=[A-Z]{0,3}[0-9])[A-Z0-9]{4}){0,5}(?: (?=[A-Z]{0,2}[0-9])[A-Z0-9]{1,3})?))"
+        r"(?![A-Za-z0-9])",
         _judge_iban,
         "iban|account|bank|transfer|konto|compte|cuenta",
+        overlapping=True,
     ),
     Recognizer(
         "ssn", "-", r"[0-9](?<![0-9-]{2})[0-9]{2}-[0-9]{2}-[0-9]{4}(?!-?[0-9])", _judge_ssn, "ssn|social security"
@@ -153,7 +210,8 @@ def pii_spans(text: Column | str, min_score: float = MIN_SCORE) -> Column:
     """The personal data in a text, ordered by kind as in ``RECOGNIZERS`` and then by position.
 
     A span has ``kind``, ``start`` and ``end`` (code points from 0, end exclusive), ``score`` (0 to 1), ``base``,
-    and ``byte_start`` and ``byte_end`` in UTF-8. Spans of different kinds may overlap. A null text has none.
+    and ``byte_start`` and ``byte_end`` in UTF-8. Spans of different kinds may overlap. A null text has none,
+    and one text at a time must fit into a task.
     """
     return bind(whole_text(text), lambda whole: _all_spans(whole, min_score))
 
@@ -199,14 +257,20 @@ def _cut(data: Column, start: Column, end: Column) -> Column:
 
 
 def _all_spans(text: Column, min_score: float) -> Column:
-    def of_kind(recognizer: Recognizer) -> Column:
+    def found_by(recognizer: Recognizer) -> Column:
         def located(matches: Column) -> Column:
             return F.when(F.size(matches) > 0, _scored(text, matches, recognizer))
 
-        proposed = F.regexp_extract_all(text, F.lit(recognizer.pattern), 0)
+        proposed = F.regexp_extract_all(text, F.lit(_search(recognizer)), int(recognizer.overlapping))
         return F.coalesce(F.when(text.contains(recognizer.marker), bind(proposed, located)), F.array().cast(SPANS))
 
-    return F.filter(F.concat(*map(of_kind, RECOGNIZERS)), lambda span: span.base | (span.score >= min_score))
+    kinds = [F.sort_array(F.concat(*map(found_by, each))) for _, each in groupby(RECOGNIZERS, lambda each: each.kind)]
+    return F.filter(F.concat(*kinds), lambda span: span.base | (span.score >= min_score))
+
+
+def _search(recognizer: Recognizer) -> str:
+    """The pattern to search for; that for overlapping matches captures each and moves on by one character."""
+    return f"(?=({recognizer.pattern}))." if recognizer.overlapping else recognizer.pattern
 
 
 def _scored(text: Column, matches: Column, recognizer: Recognizer) -> Column:
@@ -219,7 +283,11 @@ def _scored(text: Column, matches: Column, recognizer: Recognizer) -> Column:
     def both_lengths(piece: Column) -> Column:
         return F.shiftleft(F.length(piece).cast("long"), 32) + F.octet_length(piece)
 
-    def span(data: Column, match: Column, packed_end: Column) -> Column:
+    def passed(match: Column) -> Column:
+        return both_lengths(F.left(match, F.lit(1)) if recognizer.overlapping else match)
+
+    def span(data: Column, match: Column, reached: Column) -> Column:
+        packed_end = reached - passed(match) + both_lengths(match) if recognizer.overlapping else reached
         end, byte_end = F.shiftright(packed_end, 32).cast("int"), (packed_end % (1 << 32)).cast("int")
         byte_start = byte_end - F.octet_length(match)
         before = _cut(data, F.greatest(byte_start - CONTEXT_BYTES_BEFORE, F.lit(0)), byte_start)
@@ -242,6 +310,6 @@ def _scored(text: Column, matches: Column, recognizer: Recognizer) -> Column:
 
         return bind(recognizer.judge(match), accepted)
 
-    gaps = F.slice(F.split(text, recognizer.pattern), 1, F.size(matches))
-    ends = running(F.zip_with(gaps, matches, lambda gap, match: both_lengths(gap) + both_lengths(match)), operator.add)
+    gaps = F.slice(F.split(text, _search(recognizer)), 1, F.size(matches))
+    ends = running(F.zip_with(gaps, matches, lambda gap, match: both_lengths(gap) + passed(match)), operator.add)
     return bind(text.cast("binary"), lambda data: F.zip_with(matches, ends, lambda match, end: span(data, match, end)))

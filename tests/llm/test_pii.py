@@ -12,6 +12,17 @@ from tests.llm.corpus import frame, same_rows, write_folder
 MASKED = {
     "é😀 write to a.b@mail.example, or not": "é😀 write to [EMAIL], or not",
     "4111 1111 1111 1111 but 4111 1111 1111 1112": "[CARD] but 4111 1111 1111 1112",
+    "card 4111 1111 1111 1111 12/27": "card [CARD] 12/27",
+    "é card 4111111111111111 123": "é card [CARD] 123",
+    "4111111111111111 5555555555554444": "[CARD] [CARD]",
+    "4111 1111 1111 1111 5555-5555-5555-4444 3782 822463 10005": "[CARD] [CARD] [CARD]",
+    "row 4000 4111 1111 1111 1111": "row 4000 [CARD]",
+    "4111 1111 1111 1112 12/27 and 941111111111111111 12 and 2019 2020 2021 2022 2023 2024": None,
+    "call +1 202 555 0142 (2024-05-01)": "call [PHONE] (2024-05-01)",
+    "+1234567890123456": None,
+    "IBAN MT84 MALT 0110 0001 2345 MTLC AST0 01S": "IBAN [IBAN]",
+    "to de89 3704 0044 0532 0130 00 or BE68 5390 0754 7034 2024": "to [IBAN] or [IBAN] 2024",
+    "DE12 NO93 8601 1117 947 1000": "DE12 [IBAN] 1000",
     "Amex 378282246310005": "Amex [CARD]",
     "just 378282246310005": None,
     "paid by card, order no 378282246310005": None,
@@ -47,6 +58,13 @@ def test_nearby_words_move_the_score(spark):
     same_rows(scores, enumerate([0.6, 0.9, 0.9, 0.3, 0.6]))
 
 
+def test_parts_of_failed_matches_are_no_base_spans_and_come_in_order(spark):
+    text = "é 4111111111111111 123, 5555555555554444, +1 202 555 0142 (2024-05-01)"
+    (row,) = find_pii(frame(spark, [(1, text)])).collect()
+    spans = [(span.kind, span.start, span.end, span.base) for span in row.pii]
+    assert spans == [("card", 2, 18, False), ("card", 24, 40, True), ("phone", 42, 57, False)]
+
+
 def test_base_spans_in_random_texts(spark, tmp_path):
     chance = random.Random(1)
     parts = [*"01259..@@+-- ()_aé😀", "4111111111111111", "1.2.", "a.b", "+1234", "256"]
