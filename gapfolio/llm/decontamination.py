@@ -6,6 +6,7 @@ The windows go to the executors as Wu-Manber tables, and documents are searched
 """
 
 import math
+from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -15,9 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapfolio.llm.batches import binary_array, expand_ranges, flat_bytes, per_text, share, struct_array
-from gapfolio.llm.columns import bind, unused_name, whole_text, with_fields
+from gapfolio.llm.columns import bind, text_bytes, unused_name, whole_text, with_fields
 from gapfolio.llm.words import ASCII_NON_ALPHANUMERIC, Words, split_words
 from gapfolio.llm.wu_manber import PatternSet
+from gapfolio.operators.relational import first_per_key, look_up, union_all
 from gapfolio.sources.storage import materialize, materialize_observed, release
 
 WINDOW_WORDS = 13
@@ -46,7 +48,8 @@ def find_contamination(
 
     Null and empty texts have no words, on either side. An item with a null ID hits words but is not
     listed. A benchmark of more than ``block_words`` words is dealt into blocks of about that size,
-    each of which costs one pass over the documents; ``hits`` of different blocks may overlap.
+    each of which costs one pass over the documents and stores only its hits, under a digest of the text.
+    ``hits`` of different blocks may overlap. One text at a time must fit into a task.
     """
     holder = unused_name(docs, "contamination")
     searched = _search(docs, benchmark, holder, text, window_words, min_hit_percent, block_words)
@@ -81,15 +84,19 @@ def _search(
     def matches_in(index: Broadcast) -> Column:
         return per_text(lambda texts: index.value.search(texts), text, MATCHES)
 
-    index, stored = index_of(0), []
-    searched = docs.withColumn(holder, matches_in(index))
-    for block in range(1, blocks):
-        stored.append(materialize(searched))
-        release(*stored[:-1])
-        index.destroy()
-        index, latest = index_of(block), unused_name(searched, "latest")
-        both = stored[-1].withColumn(latest, matches_in(index))
-        searched = both.withColumn(holder, _together(F.col(holder), F.col(latest))).drop(latest)
+    if blocks == 1:
+        searched = docs.withColumn(holder, matches_in(index_of(0)))
+    else:
+        digest, key, earlier = F.sha2(text_bytes(text), 256), unused_name(docs, "digest"), unused_name(docs, "earlier")
+        found = []
+        for index in map(index_of, range(1, blocks)):
+            matched = docs.select(digest.alias(key), matches_in(index).alias(earlier))
+            found.append(materialize(matched.where(F.size(F.col(earlier).hits) > 0)))
+            index.destroy()
+        marked = look_up(docs.withColumn(key, digest), materialize(_all_hits(found, key, earlier)), [key], "left")
+        both = marked.withColumn(holder, matches_in(index_of(0)))
+        searched = both.withColumn(holder, _together(F.col(earlier), F.col(holder))).drop(key, earlier)
+        release(*found)
     release(passages)
     return searched.withColumn(holder, _judged(F.col(holder), percent))
 
@@ -107,9 +114,16 @@ def _passages(benchmark: DataFrame, window_words: int) -> DataFrame:
     return pieces.select("item_id", passage.alias("passage"), weight.alias("weight")).distinct()
 
 
+def _all_hits(found: Sequence[DataFrame], key: str, name: str) -> DataFrame:
+    """The hits of all blocks in one row per text. Copies are dropped first, so a list has one entry per block."""
+    rows = union_all(first_per_key(block, [key], [key]) for block in found)
+    lists = [F.flatten(F.collect_list(F.col(name)[field])).alias(field) for field in ("hits", "item_ids")]
+    return rows.groupBy(key).agg(F.struct(*lists).alias(name))
+
+
 def _together(earlier: Column, latest: Column) -> Column:
-    hits = F.array_sort(F.concat(earlier.hits, latest.hits))
-    items = F.array_union(earlier.item_ids, latest.item_ids)
+    hits = F.array_sort(F.concat(F.coalesce(earlier.hits, F.array()), latest.hits))
+    items = F.array_union(F.coalesce(earlier.item_ids, F.array()), latest.item_ids)
     return F.struct(latest.n_words.alias("n_words"), hits.alias("hits"), items.alias("item_ids"))
 
 

@@ -19,7 +19,7 @@ from gapfolio.llm.columns import text_bytes, unused_name
 from gapfolio.llm.hamming import close_pairs
 from gapfolio.operators.components import with_component
 from gapfolio.operators.relational import first_per_key, look_up
-from gapfolio.sources.storage import materialize, release
+from gapfolio.sources.storage import materialize, materialize_observed, release
 
 SHINGLE_WORDS = 3
 MAX_DISTANCE = 2
@@ -48,6 +48,7 @@ def near_duplicate_groups(
     Fingerprints are linked at ``max_distance`` or fewer differing bits, and ``component_id`` is the smallest ID
     that links lead to. Rows are grouped by their texts alone, so rows that share an ID may be in different
     groups; null IDs are skipped, and a group that has no other has a null ``component_id``.
+    One text at a time must fit into a task.
     """
     members = _members(docs.select(F.col(doc_id).alias("doc_id"), fingerprint(text, shingle_words)), max_distance)
     smallest = members.groupBy("component").agg(F.min("doc_id").alias("component_id"))
@@ -64,18 +65,32 @@ def drop_near_duplicates(
     """Exactly one row, unchanged, of each group of ``near_duplicate_groups``: that with the smallest ID.
 
     Null IDs come last. Between equal IDs a hash of the text decides, and then one of the whole row.
+    The texts stay where they lie as long as the keys of the rows that go are few enough to broadcast.
     """
     digest = F.xxhash64(text_bytes(text))
     keyed = docs.select(F.col(doc_id).alias("doc_id"), digest.alias("digest"), fingerprint(text, shingle_words))
-    chosen = first_per_key(_members(keyed, max_distance), ["component"], [F.asc_nulls_last("doc_id"), "digest"])
+    key, stays = unused_name(docs, "key"), unused_name(docs, "stays")
+    members = _members(keyed, max_distance)
+    exceptions, (repeated,) = materialize_observed(_exceptions(members).toDF(key, stays), F.count_if(stays))
+    release(members)
 
-    key = unused_name(docs, "key")
-    keepers = materialize(chosen.select(F.concat_ws(" ", "digest", "doc_id").alias(key)))
     rows = docs.withColumn(key, F.concat_ws(" ", digest, doc_id))
-    others = [F.col(f"`{name.replace('`', '``')}`").cast("string") for name in docs.columns if name != text]
-    unique = first_per_key(rows, [key], [F.col(text).isNull(), F.xxhash64(*others)])
-    # A semi-join would be pushed below the window, and the texts shuffled twice.
-    return unique.join(keepers, key).drop(key)
+    kept = rows.join(exceptions, key, "left_anti")
+    if repeated:
+        others = [F.col(f"`{name.replace('`', '``')}`").cast("string") for name in docs.columns if name != text]
+        repeats = rows.join(exceptions.where(F.col(stays)), key, "left_semi")
+        kept = kept.union(first_per_key(repeats, [key], [F.col(text).isNull(), F.xxhash64(*others)]))
+    return kept.drop(key)
+
+
+def _exceptions(members: DataFrame) -> DataFrame:
+    """The keys that do not simply stay: those that lose, and, marked true, the winners that several rows have."""
+    key = F.concat_ws(" ", "digest", "doc_id")
+    keys = members.groupBy("component", key.alias("key")).count()
+    first = first_per_key(members, ["component"], [F.asc_nulls_last("doc_id"), "digest"])
+    winners = first.select("component", key.alias("winner"))
+    wins = F.col("key") == F.col("winner")
+    return look_up(keys, winners, ["component"]).where(~wins | (F.col("count") > 1)).select("key", wins)
 
 
 def _members(keyed: DataFrame, max_distance: int) -> DataFrame:

@@ -4,8 +4,10 @@ import numpy as np
 from hypothesis import given
 from hypothesis import strategies as st
 
+from gapfolio.llm import decontamination
 from gapfolio.llm.decontamination import drop_contaminated, find_contamination
 from gapfolio.llm.wu_manber import PatternSet
+from gapfolio.sources.storage import materialize
 from tests.llm import brute_force
 from tests.llm.corpus import DOCS, ITEMS, frame, prose, same_rows
 
@@ -48,8 +50,11 @@ def test_a_twentieth_of_the_words_is_enough_and_windows_do_not_cross_documents(s
     same_rows(drop_contaminated(rows, benchmark), docs[1:4])
 
 
-def test_a_benchmark_in_several_blocks_gives_the_same_result(spark):
+def test_a_benchmark_in_several_blocks_gives_the_same_result_and_stores_no_text(spark, monkeypatch):
+    stored = []
+    monkeypatch.setattr(decontamination, "materialize", lambda df: stored.append(df.columns) or materialize(df))
     found = find_contamination(frame(spark, DOCS), frame(spark, ITEMS).toDF("item_id", "text"), block_words=700)
     digest = "sha2(array_join(item_ids, ','), 256)"
     result = found.selectExpr("doc_id", "n_words", "n_hit", "size(item_ids)", digest, "contaminated")
     same_rows(result, brute_force.contamination(DOCS, ITEMS))
+    assert len(stored) >= 4 and all(columns == ["_digest", "_earlier"] for columns in stored)

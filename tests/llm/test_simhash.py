@@ -28,3 +28,10 @@ def test_exactly_one_row_of_each_group_stays(spark):
     dropped = [(9, long), (None, long.replace("k", "K")), (4, prose(2)), (None, prose(4)), (8, None), (20, " ")]
     copies = [(100 + n, prose(3)) for n in range(300)]
     same_rows(drop_near_duplicates(frame(spark, dropped + copies + kept).repartition(4)), kept)
+
+
+def test_texts_are_not_shuffled_unless_rows_repeat(spark, capsys):
+    kept = drop_near_duplicates(frame(spark, [(n, prose(n % 5)) for n in range(8)]))
+    same_rows(kept, [(n,) for n in range(5)])
+    kept.explain()
+    assert "hashpartitioning" not in capsys.readouterr().out
