@@ -4,6 +4,10 @@ Additive weights cannot tell that a harsh word and the name of a group are harml
 together; the machine's pairwise terms can. A text's terms are its lower-case words and their stems,
 and nothing but the text enters a score. The model is fitted on a bounded sample of labelled documents
 and then applied to whole texts where they lie, without a shuffle.
+
+A text is covered by overlapping windows of words and is as toxic as its worst window, so no amount of clean text
+around a passage dilutes it. Labels belong to whole documents, so the model is fitted twice: first as if all windows
+of a toxic document were toxic, then with only those that the first model finds the worse half.
 """
 
 from collections.abc import Iterator
@@ -14,7 +18,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from gapfolio.llm.batches import offsets_of, per_text, share, struct_array
+from gapfolio.llm.batches import expand_ranges, offsets_of, per_text, share, struct_array
 from gapfolio.llm.columns import whole_text
 from gapfolio.llm.factorization import MODEL, FactorizationMachine, SparseRows, Training
 from gapfolio.llm.words import ASCII_NON_ALPHANUMERIC, split_words, word_hashes
@@ -27,6 +31,9 @@ HASH_BITS = 24
 STEM_CHARS = (4, 6)
 OTHER_SEPARATORS = r"[^\x00-\x7F\pL\pM\pN]+"
 SMOOTHING_WORDS = 50
+WINDOW_WORDS = 192
+TRAINING = Training(learning_rate=0.25)
+EXAMPLES = "features ARRAY<INT>, values ARRAY<FLOAT>, window_terms ARRAY<BIGINT>"
 
 
 def fit_toxicity(
@@ -37,7 +44,7 @@ def fit_toxicity(
     label: str = "toxic",
     examples_per_class: int = EXAMPLES_PER_CLASS,
     max_terms: int = MAX_TERMS,
-    training: Training = Training(),
+    training: Training = TRAINING,
 ) -> DataFrame:
     """Fit a model to the documents that ``labels`` marks 0 or 1, and return it as one row that can be stored.
 
@@ -53,11 +60,11 @@ def fit_toxicity(
     classes = [usable.where(F.col("label") == value) for value in (0, 1)]
     drawn = union_all(members.orderBy(F.xxhash64("id")).limit(examples_per_class) for members in classes)
     examples = spread(first_per_key(texts.join(F.broadcast(drawn), "id"), ["id"], [F.xxhash64("text")]), "id")
-    terms = per_text(_term_lists, "text", "features ARRAY<INT>, values ARRAY<FLOAT>")
+    terms = per_text(_term_lists, "text", EXAMPLES)
     rows = examples.select(F.hash("id").alias("lot"), "id", "label", terms.alias("terms"))
 
     def fit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        yield FactorizationMachine.fit(*_first_examples(batches, max_terms), training).to_arrow()
+        yield fit_to_windows(*_first_examples(batches, max_terms), training).to_arrow()
 
     # One row of nulls makes the task run even if there are no examples.
     sample = rows.unionByName(docs.sparkSession.range(1).select(), allowMissingColumns=True).repartition(1)
@@ -67,30 +74,64 @@ def fit_toxicity(
 
 
 def score_toxicity(docs: DataFrame, model: DataFrame, text: str = "text") -> DataFrame:
-    """Add ``score``, from 0 to 1, by a model of ``fit_toxicity``; a text without words gets the model's base rate."""
+    """Add ``score``, from 0 to 1, by a model of ``fit_toxicity``; a text without words gets the model's base rate.
+
+    One text at a time must fit into a task.
+    """
     machine = share(docs.sparkSession, FactorizationMachine.from_arrow(model.limit(1).toArrow()))
 
     def scores(texts: pa.Array) -> pa.Array:
-        return pa.array(machine.value.probabilities(hashed_terms(texts)))
+        return pa.array(worst_windows(machine.value, texts))
 
     return docs.withColumn("score", per_text(scores, text, "DOUBLE"))
 
 
-def hashed_terms(texts: pa.Array) -> SparseRows:
-    """Each text's terms, valued at the square root of their share of its words."""
+def worst_windows(machine: FactorizationMachine, texts: pa.Array) -> np.ndarray:
+    """The highest probability among the windows of each UTF-8 text."""
+    windows, bounds = hashed_terms(texts)
+    return np.maximum.reduceat(machine.probabilities(windows), bounds[:-1])
+
+
+def fit_to_windows(
+    windows: SparseRows, bounds: np.ndarray, labels: np.ndarray, training: Training
+) -> FactorizationMachine:
+    """A machine for windows, from the labels of the texts; text ``i`` has the windows ``bounds[i]:bounds[i + 1]``."""
+    if len(np.unique(labels)) < 2:
+        return FactorizationMachine.fit(windows.take(bounds[:-1]), labels, training)
+    text_of = np.repeat(np.arange(len(labels)), np.diff(bounds))
+    rough = FactorizationMachine.fit(windows, labels[text_of], training)
+    toxic, clean = np.flatnonzero(labels[text_of]), np.flatnonzero(labels[text_of] == 0)
+    worst_first = toxic[np.lexsort((-rough.probabilities(windows.take(toxic)), text_of[toxic]))]
+    in_first_half = 2 * (toxic - bounds[text_of[toxic]]) < np.diff(bounds)[text_of[toxic]]
+    chosen = np.concatenate([worst_first[in_first_half], clean])
+    return FactorizationMachine.fit(windows.take(chosen), labels[text_of[chosen]], training)
+
+
+def hashed_terms(texts: pa.Array, stride: int = WINDOW_WORDS // 2) -> tuple[SparseRows, np.ndarray]:
+    """Each window's terms, valued at the square root of their share of its words, and the texts' bounds.
+
+    A window begins every ``stride`` words, but the last ends with its text. A text without words has one empty window.
+    """
     plain = pc.replace_substring_regex(pc.utf8_lower(texts.cast(pa.large_string())), OTHER_SEPARATORS, " ")
     words = split_words(plain, ASCII_NON_ALPHANUMERIC)
+    last_starts = np.maximum(words.counts() - WINDOW_WORDS, 0)
+    counts = 1 + (last_starts + stride - 1) // stride
+    text_of, number = expand_ranges(np.zeros_like(counts), counts)
+    starts = words.bounds[text_of] + np.minimum(number * stride, last_starts[text_of])
+    sizes = np.minimum(words.counts(), WINDOW_WORDS)[text_of]
+    window_of, places = expand_ranges(starts, starts + sizes)
+
     coded = words.values.view(pa.large_string()).dictionary_encode()
-    codes, text_bits = coded.indices.to_numpy(), words.owners() << HASH_BITS
+    codes, window_bits = coded.indices.to_numpy()[places], window_of << HASH_BITS
     lengths = pc.utf8_length(coded.dictionary).to_numpy()[codes]
-    keys = [text_bits | _hashes(coded.dictionary, 0)[codes]]
+    keys = [window_bits | _hashes(coded.dictionary, 0)[codes]]
     for chars in STEM_CHARS:
         stems = pc.utf8_slice_codeunits(coded.dictionary, 0, chars).dictionary_encode()
-        keys.append((text_bits | _hashes(stems.dictionary, chars)[stems.indices.to_numpy()][codes])[lengths >= chars])
-    keys, counts = np.unique(np.concatenate(keys), return_counts=True)
-    text_of, features = keys >> HASH_BITS, (keys % (1 << HASH_BITS)).astype(np.int32)
-    values = np.sqrt(counts / (words.counts()[text_of] + SMOOTHING_WORDS)).astype(np.float32)
-    return SparseRows(np.searchsorted(text_of, np.arange(len(texts) + 1)), features, values)
+        keys.append((window_bits | _hashes(stems.dictionary, chars)[stems.indices.to_numpy()][codes])[lengths >= chars])
+    keys, repeats = np.unique(np.concatenate(keys), return_counts=True)
+    window_of, features = keys >> HASH_BITS, (keys % (1 << HASH_BITS)).astype(np.int32)
+    values = np.sqrt(repeats / (sizes[window_of] + SMOOTHING_WORDS)).astype(np.float32)
+    return SparseRows(np.searchsorted(window_of, np.arange(len(sizes) + 1)), features, values), offsets_of(counts)
 
 
 def _hashes(terms: pa.Array, seed: int) -> np.ndarray:
@@ -98,20 +139,23 @@ def _hashes(terms: pa.Array, seed: int) -> np.ndarray:
 
 
 def _term_lists(texts: pa.Array) -> pa.StructArray:
-    rows = hashed_terms(texts)
-    features, values = (pa.ListArray.from_arrays(rows.bounds, column) for column in (rows.features, rows.values))
-    return struct_array(features=features, values=values)
+    """A row of ``EXAMPLES`` for each text. For learning, windows need not overlap."""
+    windows, bounds = hashed_terms(texts, WINDOW_WORDS)
+    features, values = (pa.ListArray.from_arrays(windows.bounds[bounds], column) for column in windows[1:])
+    window_terms = pa.ListArray.from_arrays(bounds, np.diff(windows.bounds))
+    return struct_array(features=features, values=values, window_terms=window_terms)
 
 
-def _first_examples(batches: Iterator[pa.RecordBatch], max_terms: int) -> tuple[SparseRows, np.ndarray]:
-    """The terms and labels of as many labelled rows as fit into ``max_terms``."""
-    parts = [(np.zeros(0, np.int32), np.zeros(0, np.int32), np.zeros(0, np.float32), np.zeros(0, np.int32))]
+def _first_examples(batches: Iterator[pa.RecordBatch], max_terms: int) -> tuple[SparseRows, np.ndarray, np.ndarray]:
+    """The windows, their bounds and the labels of as many labelled rows as fit into ``max_terms``."""
+    parts = [[np.zeros(0, kind) for kind in (np.int32, np.float32, np.int64, np.int32, np.int32)]]
     for batch in map(pa.RecordBatch.drop_null, batches):
         sizes = pc.list_value_length(batch["features"]).to_numpy()
         fitting = batch[: np.searchsorted(np.cumsum(sizes), max_terms, "right")]
         max_terms -= sizes.sum()
         if len(fitting):
-            features, values = (fitting[name].flatten().to_numpy() for name in ("features", "values"))
-            parts.append((sizes[: len(fitting)], features, values, fitting["label"].to_numpy()))
-    sizes, features, values, labels = map(np.concatenate, zip(*parts))
-    return SparseRows(offsets_of(sizes), features, values), labels
+            lists = [fitting[name].flatten().to_numpy() for name in ("features", "values", "window_terms")]
+            windows = pc.list_value_length(fitting["window_terms"]).to_numpy()
+            parts.append([*lists, windows, fitting["label"].to_numpy()])
+    features, values, window_terms, window_counts, labels = map(np.concatenate, zip(*parts))
+    return SparseRows(offsets_of(window_terms), features, values), offsets_of(window_counts), labels

@@ -1,16 +1,20 @@
 """The toxicity model: held-out accuracy, pairwise terms, and what must not reach a score."""
 
+import math
 import random
+from collections import Counter
 
 import numpy as np
 import pyarrow as pa
 import pytest
+import regex
+import xxhash
 
 from gapfolio.llm.factorization import FactorizationMachine, SparseRows, Training
-from gapfolio.llm.queries import toxicity_scores
-from gapfolio.llm.toxicity import fit_toxicity, hashed_terms, score_toxicity
+from gapfolio.llm.queries import read_corpus_table, toxicity_scores
+from gapfolio.llm.toxicity import WINDOW_WORDS, fit_toxicity, hashed_terms, score_toxicity
 from tests.conftest import sample_dir
-from tests.llm.corpus import frame, prose, read_rows, same_rows, write_folder
+from tests.llm.corpus import DOCS, frame, prose, read_rows, same_rows, write_folder
 
 
 def test_held_out_accuracy(spark):
@@ -21,11 +25,48 @@ def test_held_out_accuracy(spark):
     assert np.mean([row.predicted for row in judged if not labels[row.doc_id]]) <= 0.01
 
 
+@pytest.fixture(scope="module")
+def sample_model(spark):
+    """A model of the sample's even IDs, and the labelled texts with odd ones."""
+    docs, labels = (read_corpus_table(spark, sample_dir("sf0.1"), name) for name in ("documents", "labels"))
+    unseen = docs.join(labels.where("doc_id % 2 = 1"), "doc_id").orderBy("doc_id").collect()
+    clean, toxic = ([row.text for row in unseen if row.toxic == label] for label in (0, 1))
+    return fit_toxicity(docs, labels.where("doc_id % 2 = 0")), clean, toxic
+
+
+def test_ten_clean_texts_do_not_dilute_a_toxic_one(spark, sample_model):
+    (model, clean, toxic), chance = sample_model, random.Random(0)
+    padded = [" ".join([*chance.sample(clean, 5), text, *chance.sample(clean, 5)]) for text in toxic]
+    assert score_toxicity(frame(spark, enumerate(padded)), model).where("score >= 0.7").count() >= 0.9 * len(toxic)
+
+
+def plain_score(text, model):
+    """The score word by word and pair by pair."""
+    lines = np.reshape(model.parameters, (len(model.features), -1)) * np.array(model.scales)[:, None]
+    line_of = dict(zip(model.features, lines))
+    words = regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").lower())
+    last, odds = max(len(words) - WINDOW_WORDS, 0), []
+    for window in (words[start : start + WINDOW_WORDS] for start in [*range(0, last, WINDOW_WORDS // 2), last]):
+        terms = [(word[: chars or None], chars) for word in window for chars in (0, 4, 6) if len(word) >= chars]
+        counts = Counter(xxhash.xxh3_64_intdigest(term.encode(), seed) % 2**24 for term, seed in terms)
+        shares = {feature: count / (len(window) + 50) for feature, count in counts.items() if feature in line_of}
+        weighted = np.array([0 * lines[0], *[line_of[feature] * math.sqrt(share) for feature, share in shares.items()]])
+        odds.append(model.bias + weighted[:, 0].sum() + np.triu(weighted[:, 1:] @ weighted[:, 1:].T, 1).sum())
+    return 1 / (1 + math.exp(-max(odds)))
+
+
+def test_scores_equal_a_plain_computation(spark, sample_model):
+    model, clean, toxic = sample_model
+    texts, weights = [*clean[:15], *toxic[:15], *[text for _, text in DOCS if len(text or "") < 10_000]], model.first()
+    for row in score_toxicity(frame(spark, enumerate(texts)), model).collect():
+        assert row.score == pytest.approx(plain_score(row.text, weights), abs=1e-4)
+
+
 def test_pairwise_terms_learn_what_additive_weights_cannot():
     # Invented words: each is harmless beside one group's name and an insult beside the other's.
     cases = {"grub zorks": 1, "snag quils": 1, "grub quils": 0, "snag zorks": 0, "": 0, "fine day": 0}
     chosen = random.Random(1).choices(list(cases), k=3000)
-    rows = hashed_terms(pa.array([f"{prose(n, 15)} {words}".encode() for n, words in enumerate(chosen)]))
+    rows, _ = hashed_terms(pa.array([f"{prose(n, 15)} {words}".encode() for n, words in enumerate(chosen)]))
     labels = np.array([cases[words] for words in chosen])
 
     def accuracy(training):
