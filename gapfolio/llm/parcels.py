@@ -6,12 +6,14 @@ A row per suffix would cost more in headers than in content, and would hardly co
 import math
 from collections import defaultdict
 from collections.abc import Iterator, Sequence
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 import zstandard
 
 from gapfolio.llm.batches import run_starts
+from gapfolio.llm.task_files import create_file, open_file
 
 # ``kind`` orders a shard's rows, stored levels first; only those have ``first_batch`` and ``batches``.
 PARCELS = "shard INT, kind INT, first_batch BIGINT, batches BIGINT, payload BINARY"
@@ -41,6 +43,24 @@ def unpack(payload: bytes, record_type: np.dtype) -> np.ndarray:
     return records
 
 
+class LevelFiles(NamedTuple):
+    """The URI of a folder in which tasks keep levels, whose parcels then carry just a file name."""
+
+    folder: str
+
+    def save(self, records: np.ndarray, shard: int, first_batch: int, batches: int) -> pa.RecordBatch:
+        """Write a level to a new file and return its parcel."""
+        name, stream = create_file(self.folder, f"shard-{shard}", "level")
+        with stream:
+            stream.write(_payloads(records, [0, len(records)])[0])
+        return _rows([shard], LEVEL, first_batch, batches, [name.encode()])
+
+    def load(self, name: bytes, record_type: np.dtype) -> np.ndarray:
+        """The records of the level whose parcel has this payload."""
+        with open_file(f"{self.folder}/{name.decode()}") as source:
+            return unpack(source.read(), record_type)
+
+
 class Outbox:
     """Saves up records, so that each of many shards gets a few large parcels instead of many that hardly compress.
 

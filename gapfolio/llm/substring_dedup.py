@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from gapfolio.llm.batches import binary_array, flat_bytes, offsets_of, run_starts, share, struct_array, text_slices
 from gapfolio.llm.columns import text_bytes, unused_name, with_fields
-from gapfolio.llm.parcels import LEVEL, PARCELS, SPANS, SUFFIXES, Outbox, pack, unpack
+from gapfolio.llm.parcels import LEVEL, PARCELS, SPANS, SUFFIXES, LevelFiles, Outbox, pack, unpack
 from gapfolio.llm.suffix_levels import SPAN, IndexFamily, Level, fold_periodic, self_scan, suffix_order, united
 from gapfolio.llm.suffix_sampling import Sampling
 from gapfolio.operators.relational import look_up
@@ -51,6 +51,7 @@ def remove_repeated_passages(
     A cut may fall inside a character, so ``kept`` is binary. Repeats within a document stay. Rows with the same
     integer ID take nothing from each other, and a null ID is larger than any other. A task works on one shard
     at a time: the index of about ``shard_bytes`` of text, which takes twenty times as much memory while merging.
+    One text at a time must fit into a task.
     """
     keyed, key = with_text_keys(docs, doc_id, text)
     texts = keyed.select(f"{key}.*", text_bytes(text).alias("text"))
@@ -96,14 +97,16 @@ def plan_sampling(texts: DataFrame, min_bytes: int, shard_bytes: int, growth: fl
     return replace(sampling, shards=shards, crowded=np.sort(crowded["slot"].to_numpy()))
 
 
-def index_texts(texts: DataFrame, sampling: Sampling, shard_bytes: int, levels: DataFrame | None = None) -> DataFrame:
+def index_texts(
+    texts: DataFrame, sampling: Sampling, shard_bytes: int, index: tuple[DataFrame, LevelFiles] | None = None
+) -> DataFrame:
     """Parcels of the repeated spans in rows of ``doc``, ``variant`` and ``text``.
 
-    Given the parcels of an index's ``levels``, the texts are added to those, and the new levels come back too.
+    Given the parcels and files of an ``index``, the texts are added to its levels, and the new ones come back too.
     """
     shared = share(texts.sparkSession, sampling)
     batch_size = math.ceil(shard_bytes / _bytes_per_suffix(sampling) / BATCHES_PER_SHARD)
-    keep_levels = levels is not None
+    levels, files = index or (None, None)
 
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         return _deal_suffixes(batches, shared.value)
@@ -111,11 +114,11 @@ def index_texts(texts: DataFrame, sampling: Sampling, shard_bytes: int, levels:
     def absorb(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         rows = (row for batch in batches for part in text_slices(batch["payload"]) for row in batch[part].to_pylist())
         for shard, parcels in groupby(rows, itemgetter("shard")):
-            yield from _grow_family(shard, parcels, shared.value, batch_size, keep_levels)
+            yield from _grow_family(shard, parcels, shared.value, batch_size, files)
 
     # In a fixed order, a task that is run again settles and deals exactly what its lost attempt did.
     dealt = texts.sortWithinPartitions("doc", "variant").mapInArrow(deal, PARCELS)
-    arriving = dealt.unionByName(levels) if keep_levels else dealt
+    arriving = dealt.unionByName(levels) if index else dealt
     by_shard = arriving.repartitionById(min(sampling.shards, MAX_TASKS), "shard")
     return by_shard.sortWithinPartitions("shard", "kind", "first_batch").mapInArrow(absorb, PARCELS)
 
@@ -175,20 +178,21 @@ def _deal_suffixes(batches: Iterator[pa.RecordBatch], sampling: Sampling) -> Ite
 
 
 def _grow_family(
-    shard: int, parcels: Iterable[dict], sampling: Sampling, batch_size: int, keep_levels: bool
+    shard: int, parcels: Iterable[dict], sampling: Sampling, batch_size: int, files: LevelFiles | None
 ) -> Iterator[pa.RecordBatch]:
-    family, stored = IndexFamily(sampling), set()
+    family, stored = IndexFamily(sampling), {}
     for kind, rows in groupby(parcels, itemgetter("kind")):
-        unpacked = ((row, unpack(row["payload"], SPAN if kind == SPANS else sampling.suffix_type)) for row in rows)
         if kind == LEVEL:
-            family.levels = [Level(row["first_batch"], row["batches"], suffixes) for row, suffixes in unpacked]
-            stored = {level[:2] for level in family.levels}
-        else:
-            for (batch,) in _gathered(((records,) for _, records in unpacked), batch_size):
-                yield pack(SPANS, batch if kind == SPANS else family.add(batch), shard)
+            stored = {(row["first_batch"], row["batches"]): row["payload"] for row in rows}
+            continue
+        if kind == SUFFIXES:
+            family.levels = [Level(*place, files.load(name, sampling.suffix_type)) for place, name in stored.items()]
+        unpacked = ((unpack(row["payload"], SPAN if kind == SPANS else sampling.suffix_type),) for row in rows)
+        for (batch,) in _gathered(unpacked, batch_size):
+            yield pack(SPANS, batch if kind == SPANS else family.add(batch), shard)
     for level in family.levels:
-        if keep_levels and level[:2] not in stored:
-            yield pack(LEVEL, level.suffixes, shard, level.first_batch, level.batches)
+        if files and level[:2] not in stored:
+            yield files.save(level.suffixes, shard, level.first_batch, level.batches)
 
 
 def _cut_texts(texts: pa.Array, lists: pa.ListArray) -> pa.StructArray:

@@ -1,29 +1,51 @@
 """A stored family of suffix arrays, so that each new delivery of documents is checked against all earlier ones.
 
-The folder only grows: ``delivery-N`` holds the levels that the N-th delivery created or merged. A level is
-superseded once a later one of its shard begins at the same batch or before.
+Every level is a file under ``levels``, which the task of its shard reads in place; only file names are shuffled.
+The folder only grows. ``step-N`` lists the levels that the N-th step created or merged, and counts once its
+``state`` is written. A level is superseded once a later one of its shard begins at the same batch or before.
 """
 
-from dataclasses import asdict
+import math
+from collections.abc import Iterator
+from dataclasses import asdict, replace
+from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from gapfolio.errors import InputError
+from gapfolio.llm import substring_dedup
+from gapfolio.llm.batches import share
 from gapfolio.llm.columns import text_bytes
-from gapfolio.llm.parcels import LEVEL, PARCELS
+from gapfolio.llm.parcels import LEVEL, PARCELS, LevelFiles
 from gapfolio.llm.substring_dedup import MIN_BYTES, SHARD_BYTES, cut_spans, index_texts, plan_sampling, with_text_keys
 from gapfolio.llm.suffix_sampling import Sampling
 from gapfolio.sources.files import COMMIT_OPTIONS, FINISHED_MARKER
-from gapfolio.sources.storage import exists, freeing_shuffles, glob
+from gapfolio.sources.storage import exists, freeing_shuffles, glob, qualified
 
-SAMPLING = "min_bytes INT, slots BIGINT, shards INT, crowded ARRAY<BIGINT>"
+STATE = """
+    sampling STRUCT<min_bytes: INT, slots: BIGINT, shards: INT, crowded: ARRAY<BIGINT>>,
+    first_step STRING, text_bytes BIGINT, last_id BIGINT, last_delivery STRING
+"""
+
+
+class _State(NamedTuple):
+    """How the index deals suffixes, the step since which it has, and what it has been given."""
+
+    sampling: Sampling
+    first_step: str = ""
+    text_bytes: int = 0
+    last_id: int | None = None
+    last_delivery: str | None = None
 
 
 class SubstringIndex:
     """The index in the folder ``path``; it allows one writer at a time.
 
-    The first delivery fixes ``min_bytes`` and the number of shards, which is planned for ``growth`` times its size.
+    The first delivery fixes ``min_bytes`` and which anchors count as crowded. Whenever the texts outgrow
+    ``shard_bytes`` per shard, every shard is split, so that they fit ``growth`` times over.
     """
 
     def __init__(
@@ -32,47 +54,81 @@ class SubstringIndex:
         path: str,
         min_bytes: int = MIN_BYTES,
         shard_bytes: int = SHARD_BYTES,
-        growth: float = 8,
+        growth: float = 2,
     ):
-        self.spark, self.path = spark, path
+        self.spark, self.path, self.files = spark, path, LevelFiles(qualified(spark, f"{path}/levels"))
         self.min_bytes, self.shard_bytes, self.growth = min_bytes, shard_bytes, growth
 
     def add(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
         """Index a delivery, and return it as ``remove_repeated_passages`` would among all documents so far.
 
-        Deliveries should have rising IDs, because earlier results are not revised. One that was stopped
-        leaves the index as it was, and adding the same documents again gives the same result.
+        Earlier results cannot be revised, so a delivery with an ID below an earlier one is refused. One that was
+        stopped leaves the index as it was, and adding the latest one again gives the same result.
         """
         keyed, key = with_text_keys(docs, doc_id, text)
         texts = keyed.select(f"{key}.*", text_bytes(text).alias("text"))
-        parcels = index_texts(texts, self._sampling(texts), self.shard_bytes, self.levels())
-        folder = self._next_folder("delivery")
-        with freeing_shuffles(self.spark):
-            parcels.write.options(**COMMIT_OPTIONS).partitionBy("kind").parquet(folder)
-        return cut_spans(keyed, key, text, self.spark.read.schema(PARCELS).parquet(folder))
+        state = self._state() or _State(plan_sampling(texts, self.min_bytes, self.shard_bytes, self.growth))
+        checksum = F.sum(F.xxhash64("doc", "text").cast("decimal(20)")).cast("string")
+        figures = F.min("doc"), F.max("doc"), F.sum(F.length("text")), checksum
+        least, greatest, size, delivery = texts.agg(*figures).first()
+        if delivery not in (None, state.last_delivery):
+            if state.last_id is not None and least < state.last_id:
+                raise InputError(f"The delivery has the ID {least}, but {self.path} has reached {state.last_id}.")
+            state = self._with_room(state, state.text_bytes + size)
+            state = state._replace(text_bytes=state.text_bytes + size, last_id=greatest, last_delivery=delivery)
+        parcels = index_texts(texts, state.sampling, self.shard_bytes, (self.levels(), self.files))
+        return cut_spans(keyed, key, text, self._commit(self._next_step(), parcels, state))
 
     def levels(self) -> DataFrame:
-        """The parcels of the levels that are in force."""
-        folders = [f"{folder}/kind={LEVEL}" for folder in self._finished("delivery")]
+        """The parcels of the levels that are in force, each with its file's name as ``payload``."""
+        state = self._state()
+        folders = [f"{self.path}/{step}/parcels/kind={LEVEL}" for step in self._steps() if step >= state.first_step]
         present = [folder for folder in folders if exists(self.spark, folder)]
         stored = self.spark.read.schema(PARCELS).parquet(*present).withColumn("kind", F.lit(LEVEL))
-        # A shard has a few rows per delivery here, and their payloads are not read.
+        # A shard has a few rows per delivery here.
         newest_first = Window.partitionBy("shard").orderBy(F.desc(F.col("first_batch") + F.col("batches")))
         covered = stored.select("shard", F.min("first_batch").over(newest_first).alias("first_batch"), "batches")
         current = covered.groupBy("shard", "first_batch").agg(F.max("batches").alias("batches"))
         return stored.join(current, current.columns, "left_semi")
 
-    def _sampling(self, texts: DataFrame) -> Sampling:
-        if not self._finished("sampling"):
-            planned = plan_sampling(texts, self.min_bytes, self.shard_bytes, self.growth)
-            row = asdict(planned) | {"crowded": planned.crowded.tolist()}
-            stored = self.spark.createDataFrame([row], SAMPLING).coalesce(1)
-            stored.write.options(**COMMIT_OPTIONS).parquet(self._next_folder("sampling"))
-        row = self.spark.read.parquet(self._finished("sampling")[0]).first()
-        return Sampling(row.min_bytes, row.slots, row.shards, np.array(row.crowded, np.int64))
+    def _with_room(self, state: _State, text_bytes: int) -> _State:
+        """Split the shards if they are too few. The parts of a sorted level are sorted, so nothing is merged."""
+        load = text_bytes / (state.sampling.shards * self.shard_bytes)
+        if load <= 1:
+            return state
+        finer = replace(state.sampling, shards=state.sampling.shards * math.ceil(self.growth * load))
+        files, shared = self.files, share(self.spark, finer)
+
+        def split(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            sampling = shared.value
+            for level in (row for batch in batches for row in batch.to_pylist()):
+                suffixes = files.load(level["payload"], sampling.suffix_type)
+                shards = sampling.shards_of(suffixes)
+                for shard in range(level["shard"], sampling.shards, coarse):
+                    yield files.save(suffixes.compress(shards == shard), shard, level["first_batch"], level["batches"])
+
+        coarse, step = state.sampling.shards, self._next_step()
+        dealt = self.levels().repartitionById(min(coarse, substring_dedup.MAX_TASKS), "shard")
+        state = state._replace(sampling=finer, first_step=step)
+        self._commit(step, dealt.mapInArrow(split, PARCELS), state)
+        return state
+
+    def _commit(self, step: str, parcels: DataFrame, state: _State) -> DataFrame:
+        with freeing_shuffles(self.spark):
+            parcels.write.options(**COMMIT_OPTIONS).partitionBy("kind").parquet(f"{self.path}/{step}/parcels")
+        sampling = asdict(state.sampling) | {"crowded": state.sampling.crowded.tolist()}
+        row = self.spark.createDataFrame([state._replace(sampling=sampling)], STATE).repartition(1)
+        row.write.options(**COMMIT_OPTIONS).parquet(f"{self.path}/{step}/state")
+        return self.spark.read.schema(PARCELS).parquet(f"{self.path}/{step}/parcels")
+
+    def _state(self) -> _State | None:
+        if not (steps := self._steps()):
+            return None
+        (*numbers, crowded), *others = self.spark.read.schema(STATE).parquet(f"{self.path}/{steps[-1]}/state").first()
+        return _State(Sampling(*numbers, np.array(crowded, np.int64)), *others)
 
-    def _finished(self, stem: str) -> list[str]:
-        return [marker.rpartition("/")[0] for marker in glob(self.spark, f"{self.path}/{stem}-*/{FINISHED_MARKER}")]
+    def _steps(self) -> list[str]:
+        return [marker.split("/")[-3] for marker in glob(self.spark, f"{self.path}/step-*/state/{FINISHED_MARKER}")]
 
-    def _next_folder(self, stem: str) -> str:
-        return f"{self.path}/{stem}-{len(glob(self.spark, f'{self.path}/{stem}-*')):06d}"
+    def _next_step(self) -> str:
+        return f"step-{len(glob(self.spark, f'{self.path}/step-*')):06d}"

@@ -47,7 +47,7 @@ class Runs(NamedTuple):
 
 @dataclass(frozen=True, eq=False)
 class Sampling:
-    """How an index samples and deals suffixes; fixed for its whole life."""
+    """How an index samples and deals suffixes; only ``shards`` may change, to a multiple."""
 
     min_bytes: int
     slots: int = 1
@@ -107,6 +107,15 @@ class Sampling:
         found["context"] = sliding_window_view(np.pad(piece.data, self.lead), width)[anchor] * needed
         return found, route % self.shards
 
+    def shards_of(self, suffixes: np.ndarray) -> np.ndarray:
+        """The shard of each indexed suffix, found again by sampling one of its windows as a text of its own."""
+        nearest = np.log2(suffixes["windows"] & -suffixes["windows"]).round().astype(np.int64)
+        views = sliding_window_view(suffixes["context"], self.min_bytes, axis=1)
+        windows, step = views[np.arange(len(suffixes)), self.lead - nearest], PIECE_BYTES // self.min_bytes
+        parts = (windows[start : start + step] for start in range(0, len(windows), step))
+        pieces = (Piece(part.ravel(), np.arange(len(part) + 1) * self.min_bytes, None, None) for part in parts)
+        return np.concatenate([nearest[:0], *[self._runs(piece).route for piece in pieces]]) % self.shards
+
     def _runs(self, piece: Piece) -> Runs:
         least = _hashes(piece.data, self.anchor_bytes, slice(len(piece.data) - self.anchor_bytes + 1))
         least = (least & ~POSITION_MASK) | np.arange(len(least), dtype=np.uint64)

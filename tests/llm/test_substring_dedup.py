@@ -9,6 +9,7 @@ import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
+from gapfolio.errors import InputError
 from gapfolio.llm import substring_dedup
 from gapfolio.llm.parcels import SPANS, Outbox, unpack
 from gapfolio.llm.substring_dedup import plan_sampling, remove_repeated_passages
@@ -100,8 +101,27 @@ def test_matches_at_the_minimum_length_and_in_periodic_text(spark, length):
 def test_deliveries_are_checked_against_the_stored_levels_which_merge(spark, tmp_path):
     docs = [(n, f"{prose(n, 60)} {prose(1000 + n % 17, 20)}") for n in range(50)]
     expected = list(kept(docs))
-    (tmp_path / "delivery-000000" / "_temporary").mkdir(parents=True)
+    (tmp_path / "step-000000" / "parcels" / "_temporary").mkdir(parents=True)
     for first, sizes in ((0, {1}), (10, {2}), (20, {2, 1}), (20, {4}), (30, {4, 1})):
         index = SubstringIndex(spark, str(tmp_path))
         same_rows(index.add(frame(spark, docs[first : first + 10])).select("doc_id", "kept"), expected[first:][:10])
         assert {row.batches for row in index.levels().collect()} == sizes
+
+
+def test_shards_split_as_the_index_grows_and_falling_ids_are_refused(spark, tmp_path):
+    line = "All rights reserved by the made-up publisher."
+    docs = [(n, f"{prose(n, 8)} {line} {prose(1000 + n % 700, 12)} {'=-' * (n % 90)}") for n in range(1500)]
+    expected, index, shards = list(kept(docs)), SubstringIndex(spark, str(tmp_path), shard_bytes=1 << 14, growth=1), []
+    for part in (slice(0, 30), slice(30, 900), slice(900, 1500)):
+        same_rows(index.add(frame(spark, docs[part])).select("doc_id", "kept"), expected[part])
+        shards.append(index.levels().select("shard").distinct().count())
+    assert shards == sorted(shards) and shards[-1] << 14 >= sum(len(text) for _, text in docs) > shards[0] << 14
+    assert all(row.payload.endswith(b".level") for row in index.levels().collect())
+    with pytest.raises(InputError, match="has reached 1499"):
+        index.add(frame(spark, docs[5:6]))
+
+
+def test_a_stored_suffix_finds_its_shard_again():
+    sampling = Sampling(50, slots=7, shards=1000, crowded=np.array([2, 5]))
+    suffixes, shards = sampled(sampling, [(1, prose(1, 20_000)), (2, "ab" * 300)])
+    assert (sampling.shards_of(suffixes) == shards).all() and not len(sampling.shards_of(suffixes[:0]))
