@@ -2,7 +2,8 @@
 
 A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the data folder, and works on all rows that the stage
 before it kept. All but the last return the columns that they were given. Null texts count as empty, null IDs and
-repeated rows are allowed, and an empty table stays empty. This module belongs to ``gapfolio.llm``.
+repeated rows are allowed, and an empty table stays empty. Texts are never cut, so the longest must fit into a task.
+Extra columns pass through whatever their names, and the last stage drops them. This module belongs to ``gapfolio.llm``.
 """
 
 from pyspark.sql import DataFrame, SparkSession

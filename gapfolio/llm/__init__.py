@@ -5,6 +5,7 @@ Operators take a DataFrame and the names of its ID and text columns. Unless a do
 - every input row gives one output row, repeated rows and rows with null IDs included;
 - a null text is the empty text, and bytes that are not valid UTF-8 read as U+FFFD;
 - other columns pass through, except that a result column replaces one of the same name;
+- texts of any length are worked on whole, so one text at a time must fit into a task;
 - an empty table gives an empty result with the usual columns.
 
 Nothing else in the library imports this subpackage.

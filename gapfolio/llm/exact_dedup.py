@@ -75,8 +75,8 @@ def digested_texts(docs: DataFrame, doc_id: str, text: str, digest: Digest) -> D
 
 
 def shards_for(docs: DataFrame, shard_digests: int) -> int:
-    """The number of shards among which these documents leave about ``shard_digests`` each."""
-    return max(1, math.ceil(docs.count() / shard_digests))
+    """The number of shards among which these documents leave about ``shard_digests`` each; one per core at least."""
+    return max(docs.sparkSession.sparkContext.defaultParallelism, math.ceil(docs.count() / shard_digests))
 
 
 def filter_hits(texts: DataFrame, shards: int, filters: DataFrame | None = None) -> DataFrame:

@@ -20,8 +20,9 @@ from gapfolio.sources.keyed_table import KeyedTable
 from gapfolio.sources.storage import materialize, materialize_observed, release
 
 CONTENTS = "digest BIGINT, content BINARY, keep_id BIGINT, group_size BIGINT"
-FILTERS = "shard INT, filter BINARY, buckets BIGINT, digests BIGINT"
+FILTERS = "shard INT, filter BINARY, digests BIGINT"
 STORED_ROW = -1
+TEXTS_PER_FILE = 50_000
 
 
 class ExactIndex:
@@ -39,19 +40,23 @@ class ExactIndex:
         digest: exact_dedup.Digest = F.xxhash64,
     ):
         self.shard_digests, self.digest = shard_digests, digest
-        self.contents = KeyedTable(spark, f"{path}/contents", CONTENTS, ("digest",))
-        self.filters = KeyedTable(spark, f"{path}/filters", f"{FILTERS}, shards INT", ("shard",))
+        self.contents = KeyedTable(spark, f"{path}/contents", CONTENTS, ("digest",), rows_per_file=TEXTS_PER_FILE)
+        self.filters = KeyedTable(spark, f"{path}/filters", f"{FILTERS}, shards INT", ("shard",), rows_per_file=32)
 
     def add(self, docs: DataFrame, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
         """Insert a delivery, and return it as ``exact_duplicate_groups`` would among all live documents.
 
-        The further column ``known`` tells whether the text was live before. Every delivered row counts, so
-        delivering a document again raises its ``group_size``.
+        The further column ``known`` tells whether the text was live before. Adding the latest delivery again,
+        as after a stop, completes it and gives the same result; otherwise every delivered row counts.
         """
         texts = exact_dedup.digested_texts(docs, doc_id, text, self.digest)
-        shards = self._prepare_filters(docs.count())
-        hits = materialize(exact_dedup.filter_hits(texts, shards, self.filters.read()))
-        stored = materialize(self.contents.rows_for(hits))
+        count, checksum = texts.agg(F.count("*"), F.sum(F.xxhash64("doc_id", "content").cast("decimal(20)"))).first()
+        delivery = f"{count}x{int(checksum or 0) % 2**64:x}"
+        is_repeat = delivery in self.contents.notes()
+        shards = self._prepare_filters(count, is_repeat)
+        version = self.contents.next_version() - is_repeat
+        hits = materialize(exact_dedup.filter_hits(texts, shards, self.filters.read(before=version)))
+        stored = materialize(self.contents.rows_for(hits, before=version))
         rows = exact_dedup.with_suspect_content(texts, hits, all_content=True)
 
         earlier = stored.withColumnRenamed("keep_id", "doc_id").withColumn("row", F.lit(STORED_ROW))
@@ -62,7 +67,7 @@ class ExactIndex:
 
         alone = rows.where("NOT suspect").withColumns({"keep_id": F.col("doc_id"), "group_size": F.lit(1)})
         changed = union_all([groups, alone]).withColumn("keep_id", F.col("keep_id").cast("long"))
-        self.contents.upsert(self.contents.next_version(), changed)
+        self.contents.upsert(version, changed, notes=[delivery])
         self._revise_filters(changed.select("digest").distinct().join(stored, "digest", "left_anti"), shards, True)
         release(hits, stored)
         return exact_dedup.memberships(rows, groups, F.col("known").isNotNull().alias("known"))
@@ -76,18 +81,18 @@ class ExactIndex:
         matched = self.contents.rows_for(hits).join(named, ["digest", "content"], "left")
         stored, (removed,) = materialize_observed(matched, F.count("gone"))
         if removed:
-            emptied = stored.withColumn("content", F.when(F.col("gone").isNull(), F.col("content")))
-            self.contents.upsert(self.contents.next_version(), emptied, delete_where="gone IS NOT NULL")
+            self.contents.upsert(self.contents.next_version(), stored, delete_where="gone IS NOT NULL")
             # A digest stays live as long as another text has it too.
             dead = stored.groupBy("digest").agg(F.bool_and(F.col("gone").isNotNull()).alias("dead")).where("dead")
             self._revise_filters(dead.select("digest"), shards, False)
         release(hits, stored)
         return removed
 
-    def _prepare_filters(self, arriving: int) -> int:
+    def _prepare_filters(self, arriving: int, is_repeat: bool = False) -> int:
         """The number of shards, after building all filters again if they lag behind or would grow too large."""
-        shards, live = self.filters.read().agg(F.max("shards"), F.sum("digests")).first()
-        lagging = self.filters.next_version() < self.contents.next_version()
+        version = self.contents.next_version() - is_repeat
+        shards, live = self.filters.read(before=version).agg(F.max("shards"), F.sum("digests")).first()
+        lagging = self.filters.next_version() < version
         live = self.contents.read().count() if lagging else live or 0
         needed = max(shards or 1, 1 << (max(0, live + arriving - 1) // self.shard_digests).bit_length())
         if lagging or (shards and needed > shards):
@@ -132,5 +137,5 @@ class ExactIndex:
 
 
 def _filter_row(shard: int, live: CuckooFilter, overflowed: bool = False) -> pa.RecordBatch:
-    values = {"filter": live.to_bytes(), "buckets": live.buckets, "digests": len(live), "overflowed": overflowed}
+    values = {"filter": live.to_bytes(), "digests": len(live), "overflowed": overflowed}
     return pa.record_batch({"shard": pa.array([shard], pa.int32()), **{name: [v] for name, v in values.items()}})

@@ -35,7 +35,7 @@ def encode_pieces(
 
     ``round_trip`` also adds what ``decode_pieces`` would, without a second Python worker beside each task.
     The model defaults to ``DEFAULT_MODEL`` in ``$TOKENIZER_DIR``. One that does not work by merges
-    alone, such as a unigram model, is refused.
+    alone, such as a unigram model, is refused. One text at a time must fit into a task.
     """
     model = read_model_file(docs.sparkSession, model_path, DEFAULT_MODEL)
     PieceCodec(model).check_merge_type()

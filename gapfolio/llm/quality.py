@@ -60,6 +60,7 @@ def measure_quality(docs: DataFrame, text: str = "text", rules: QualityRules = Q
     that are one of ``#*$%&|<>``; ``n_dup_lines``, the lines with a word that equal an earlier line;
     ``n_repeat_words``, the words in repeated phrases; ``passage_chars``, the code points of words in
     repeated passages; and ``longest_repeat``, in words. A null or empty text measures 0 and is not kept.
+    One text at a time must fit into a task, at about 100 bytes a word.
     """
     holder = unused_name(docs, "measures")
     measured, measures = docs.withColumn(holder, _repetition(text, rules)), F.col(holder)

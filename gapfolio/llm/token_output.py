@@ -57,7 +57,8 @@ def write_token_files(
     by a hash of the text. A null or empty text gives ``end_id`` alone, and an empty table no files.
 
     A file holds whole documents and is closed once it has reached ``ids_per_file`` IDs or ``DOCS_PER_FILE``
-    documents. That bounds the memory of writers and readers however large a range is.
+    documents. That bounds the memory of writers and readers however large a range is, but one text at a time
+    must fit into a task.
     """
     spark = docs.sparkSession
     encoder = TextEncoder(read_model_file(spark, tokenizer_path, DEFAULT_TOKENIZER))

@@ -172,7 +172,8 @@ def _refined(ids: np.ndarray, cuts: np.ndarray, token_bytes: pa.Array, word_boun
     """Tokens with exact ends, from the ``cuts`` before the characters in which they begin."""
     decoded, offsets = flat_bytes(token_bytes.take(ids))
     anchors = np.maximum.accumulate(np.arange(len(ids)) * _begins_character(decoded[offsets[:-1]]))
-    return Tokens(ids, cuts[anchors] + offsets[1:] - offsets[anchors], np.searchsorted(word_bounds[1:-1], cuts, "right"))
+    ends = cuts[anchors] + offsets[1:] - offsets[anchors]
+    return Tokens(ids, ends, np.searchsorted(word_bounds[1:-1], cuts, "right"))
 
 
 def _spells(tokens: Tokens, token_bytes: pa.Array, words: pa.Array) -> np.ndarray:

@@ -196,7 +196,7 @@ def one_edit_apart(left: str, right: str) -> bool:
     if len(left) < len(right):
         left, right = right, left
     same = len(os.path.commonprefix([left, right]))
-    return left != right and left[same + 1 :] == right[same + (len(left) == len(right)) :] and len(left) - len(right) < 2
+    return left != right and left[same + 1 :] == right[same + (len(left) == len(right)) :]
 
 
 def spelling_variants(counts: dict[str, int], dominance=10):

@@ -3,10 +3,14 @@
 import pytest
 
 from gapfolio.llm.__main__ import main
+from tests.llm.brute_force import token_groups
 from tests.llm.corpus import ITEMS, PAGES, prose, write_folder
 
 WRITTEN = {
     "quality": 2,
+    "exact-dedup": 2,
+    "exact-dedup --index {data}/index": 3,
+    "forget-texts": 0,
     "near-dedup": 2,
     "substring-dedup": 3,
     "substring-dedup --index {data}/index": 3,
@@ -14,6 +18,9 @@ WRITTEN = {
     "mask-pii": 3,
     "secrets": 3,
     "toxicity --labels {data}/labels.parquet": 3,
+    "spelling-variants": len({word for word in prose(1).split() if len(word) >= 7}),
+    "align-tokens": 3,
+    "token-links": len({(a[-1], b[-1]) for text in (prose(1), ITEMS[0][1]) for *_, a, b in token_groups(text)}),
     "pieces": 3,
     "token-files --end-id 50256": 1,
 }

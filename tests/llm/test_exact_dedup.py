@@ -98,10 +98,13 @@ def test_the_index_follows_insertions_and_deletions(spark, tmp_path, digest):
     assert shards > 1 and held == index.contents.read().select("digest").distinct().count()
 
 
-def test_the_index_repairs_filters_that_a_stop_left_behind(spark, tmp_path, monkeypatch):
+@pytest.mark.parametrize("reruns", [0, 2])
+def test_a_delivery_that_stopped_before_the_filters_counts_once(spark, tmp_path, monkeypatch, reruns):
     index = ExactIndex(spark, str(tmp_path))
     assert index.add(frame(spark, [])).isEmpty()
     with monkeypatch.context() as patch, pytest.raises(TypeError):
         patch.setattr(ExactIndex, "_revise_filters", None)
         index.add(frame(spark, [(1, "a")]))
+    for _ in range(reruns):
+        same_rows(index.add(frame(spark, [(1, "a")])).drop("text_sha256"), [(1, 1, 1, True, False)])
     same_rows(index.add(frame(spark, [(2, "a")])), [(2, 2, 2, True)])

@@ -60,10 +60,12 @@ def test_groups_equal_brute_force_at_any_cell_size(spark, cell_chars):
 
 def test_chains_ties_repeats_and_very_long_words(spark):
     chain = {"b" * step + "a" * (12 - step): 10**step for step in range(13)}
-    others = {"tiedx": 50, "tiedé": 50, "tied": 5, "tieds": 6, "xy" * 40_000: 1, "xy" * 20_000 + "y" + "xy" * 20_000: 10}
+    others = {"tiedx": 50, "tiedé": 50, "tied": 5, "tieds": 6}
+    others |= {"xy" * 40_000: 1, "xy" * 20_000 + "y" + "xy" * 20_000: 10}
     rows = [*chain.items(), *others.items(), ("tied", 0), ("tied", None), (None, 9), ("twice", 1), ("twice", 2)]
     expected = list(brute_force.spelling_variants({**chain, **others, "twice": 3}))
-    assert ("a" * 12, "b" + "a" * 11, "b" * 12, 1, 1, 10) in expected and ("tied", "tiedx", "tiedx", 5, 3, 50) in expected
+    assert ("a" * 12, "b" + "a" * 11, "b" * 12, 1, 1, 10) in expected
+    assert ("tied", "tiedx", "tiedx", 5, 3, 50) in expected
     same_rows(group_spelling_variants(vocabulary(spark, rows)), expected)
 
 

@@ -18,6 +18,7 @@ from tests.llm.corpus import frame, same_rows
 
 FILES = [brute_force.tokenizer_file(n) for n in (token_alignment.DEFAULT_BYTE_BPE, token_alignment.DEFAULT_PIECE_MODEL)]
 FRAGMENTS = [*" " * 6, *"\n\r\t\0\x1c\x85\xa0　▁�'s.;1é日本𐍈😀", "the", "ing", "<|endoftext|>", "<s>", "<0x41>"]
+TEXTS = st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=25).map("".join)
 
 
 @pytest.fixture(scope="module")
@@ -26,7 +27,7 @@ def pair():
 
 
 @settings(max_examples=300, deadline=None)
-@given(st.lists(st.lists(st.sampled_from(FRAGMENTS) | st.characters(codec="utf-8"), max_size=25).map("".join), min_size=1))
+@given(st.lists(TEXTS, min_size=1))
 def test_refined_spans_equal_the_decoded_bytes(pair, texts):
     expected = [
         [code for *_, a, b in brute_force.token_groups(text) for code in [2 * n for n in a] + [2 * n + 1 for n in b]]
