@@ -1,6 +1,6 @@
 """Working communities in the co-authorship network, to set beside the official units."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from gapfolio.functions.measures import share
@@ -16,16 +16,22 @@ def coauthor_communities(facts: DataFrame) -> DataFrame:
 
     The result is never less modular than the official grouping by main institution: should the
     search fall short of that, it is run again with the connected parts of the institutions as start.
+    Authors without one then start with the others of their largest work, unless that is less modular.
     """
     network = build_network(facts)
     graph = Graph.of(network.bylines.select("work_id", F.col("author_id").alias("node"), F.lit(1).alias("mass")))
     found = graph.communities()
 
     homes = network.authors.join(main_institutions(facts, ["author_id"]), "author_id", "left")
-    official = F.to_json(F.array("institution_ror", F.when(F.col("institution_ror").isNull(), F.col("author_id"))))
-    if graph.modularity(found) < graph.modularity(homes.select("author_id", official)):
-        parts = homes.join(author_components(network), "author_id")
-        found = graph.communities(parts.select("author_id", F.concat(official, "component_id")))
+    official = graph.modularity(homes.select("author_id", _institution_or("author_id")))
+    if graph.modularity(found) < official:
+        linked = graph.nodes.select(F.col("node").alias("author_id"), "largest_work")
+        parts = materialize(homes.join(author_components(network), "author_id").join(linked, "author_id"))
+        together, alone = (
+            parts.select("author_id", F.concat(_institution_or(column), "component_id"))
+            for column in ("largest_work", "author_id")
+        )
+        found = graph.communities(together if graph.modularity(together) >= official else alone)
 
     named = name_groups(found.withColumnRenamed("node", "author_id"), "community")
     return network.authors.join(named, "author_id", "left").select(
@@ -35,6 +41,10 @@ def coauthor_communities(facts: DataFrame) -> DataFrame:
     )
 
 
+def _institution_or(column: str) -> Column:
+    return F.to_json(F.array("institution_ror", F.when(F.col("institution_ror").isNull(), F.col(column))))
+
+
 def community_unit_overlap(communities: DataFrame, facts: DataFrame) -> DataFrame:
     """The ``authors`` that each community shares with each main institution, as a part of either.
 

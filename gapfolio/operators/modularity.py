@@ -5,6 +5,9 @@ out: in each round every work sums up its mass per community, and every node lea
 a move to any linked community would gain. When moves have little left to gain, the communities become the
 nodes of the next level, and the search ends at a level where no move gains at all. Every step is a join or
 an aggregate of whole numbers, so the result depends neither on the partitioning nor on the cluster.
+
+A grouping is scored from those sums alone. For the moves, the members of a large work are cut into slices that
+meet the work's communities in different tasks.
 """
 
 from dataclasses import dataclass
@@ -14,11 +17,12 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapfolio.operators.relational import look_up, number_rows, or_zero, union_all, with_total
+from gapfolio.operators.relational import look_up, number_rows, or_zero, spread, union_all, with_total
 from gapfolio.sources.storage import materialize, materialize_observed, release
 
 # A level hands over to the next once all of its open moves together would add less modularity than this.
 _SETTLED = 0.01
+SLICE_MEMBERS = 256
 
 
 class _Assessment(NamedTuple):
@@ -37,23 +41,38 @@ class Graph:
     nodes: DataFrame
     memberships: DataFrame
     total_weight: int
+    has_slices: bool
 
     @classmethod
-    def of(cls, memberships: DataFrame) -> "Graph":
+    def of(cls, memberships: DataFrame, slice_members: int = SLICE_MEMBERS) -> "Graph":
         """From a stored table of distinct ``work_id`` and ``node`` rows with a whole, positive ``mass``."""
-        rows = with_total(memberships, ["work_id"], "mass", "size").where(F.col("size") > F.col("mass"))
+        slices = F.ceil(F.count("*") / slice_members).alias("slices")
+        works = memberships.groupBy("work_id").agg(F.sum("mass").alias("size"), slices)
+        rows = look_up(memberships, works, ["work_id"]).where(F.col("size") > F.col("mass"))
         linked = rows.groupBy("node").agg(
             F.sum(F.col("mass") * (F.col("size") - F.col("mass"))).alias("weight"),
             F.max(F.struct("size", "work_id"))["work_id"].alias("largest_work"),
         )
         nodes, (total_weight,) = materialize_observed(number_rows(linked, ["node"], "id"), or_zero(F.sum("weight")))
-        return cls(nodes, materialize(rows.join(nodes, "node").select("work_id", "id", "mass")), total_weight)
+        numbered = rows.join(nodes, "node").select("work_id", "slices", "id", "mass")
+        links, (sliced,) = materialize_observed(numbered, F.count_if(F.col("slices") > 1))
+        return cls(nodes, links, total_weight, sliced > 0)
 
     def modularity(self, grouping: DataFrame) -> float:
-        """The modularity of a grouping, given as rows of node and label."""
-        assessment = _assess(self._seated(grouping), self.memberships, self.total_weight)
-        release(assessment.nodes)
-        return assessment.score / max(self.total_weight, 1) ** 2
+        """The modularity of a grouping, given as rows of node and label.
+
+        The links within a community's team on a work weigh the square of its mass less the squares of its members'.
+        """
+
+        def square(number: Column) -> Column:
+            return number.cast("decimal(18)") * number.cast("decimal(18)")
+
+        labelled = self.nodes.join(grouping.toDF("node", "label"), "node")
+        inside = square(F.sum("mass")) - F.sum(square(F.col("mass")))
+        teams = self.memberships.join(labelled, "id").groupBy("work_id", "label").agg(inside.alias("inside"))
+        sizes = labelled.groupBy("label").agg(square(F.sum("weight")).alias("by_chance"))
+        totals = union_all([teams, sizes]).agg(or_zero(F.sum("inside")), or_zero(F.sum("by_chance"))).first()
+        return (int(totals[0]) * self.total_weight - int(totals[1])) / max(self.total_weight, 1) ** 2
 
     def communities(self, start: DataFrame | None = None) -> DataFrame:
         """Each linked ``node`` with a positive ``community`` number; never less modular than the grouping ``start``.
@@ -64,7 +83,7 @@ class Graph:
         nodes = self._seated(self.nodes.select("node", "largest_work") if start is None else start)
         found, memberships = self.nodes.select("node", "id"), self.memberships.select("*")
         for level in count():
-            moved, has_gained = _settle(nodes, memberships, self.total_weight)
+            moved, has_gained = _settle(nodes, memberships, self)
             if level and not has_gained:
                 release(moved, nodes, memberships)
                 return found.toDF("node", "community")
@@ -79,23 +98,23 @@ class Graph:
         return materialize(look_up(labelled, least, ["label"]).select("id", "weight", "community"))
 
 
-def _settle(nodes: DataFrame, memberships: DataFrame, total_weight: int) -> tuple[DataFrame, bool]:
+def _settle(nodes: DataFrame, memberships: DataFrame, graph: Graph) -> tuple[DataFrame, bool]:
     """The nodes after rounds of moves, and whether any move gained.
 
     Nodes that move at the same time can spoil each other's gains. So a node that is alone only joins a
     heavier community, and the others move one way along a shuffled order of the communities. A round that
     does not gain is taken back and made by fewer nodes, in the end by the best mover alone, who is sure to gain.
     """
-    state, one_in, has_gained = _assess(nodes, memberships, total_weight), 1, False
+    state, one_in, has_gained = _assess(nodes, memberships, graph), 1, False
     for turn in count():
-        if state.open_gain <= (_SETTLED * total_weight**2 if has_gained else 0):
+        if state.open_gain <= (_SETTLED * graph.total_weight**2 if has_gained else 0):
             return state.nodes, has_gained
         here, there = (F.xxhash64(F.lit(turn // 2), name) for name in ("community", "target"))
         allowed = F.when(F.col("alone"), F.col("upward")).otherwise((here < there) == (turn % 2 == 0))
         drawn = allowed & (F.xxhash64(F.lit(turn), "id") % one_in == 0)
         moves = (F.col("gain") > 0) & (drawn | ((F.col("id") == state.best_mover) & (one_in > 1)))
         community = F.when(moves, F.col("target")).otherwise(F.col("community")).alias("community")
-        trial = _assess(state.nodes.select("id", "weight", community), memberships, total_weight)
+        trial = _assess(state.nodes.select("id", "weight", community), memberships, graph)
         if trial.score > state.score:
             state, trial, one_in, has_gained = trial, state, max(1, one_in // 2), True
         else:
@@ -103,12 +122,15 @@ def _settle(nodes: DataFrame, memberships: DataFrame, total_weight: int) -> tupl
         release(trial.nodes)
 
 
-def _assess(nodes: DataFrame, memberships: DataFrame, total_weight: int) -> _Assessment:
-    seated = memberships.join(nodes, "id")
-    teams = seated.groupBy("work_id", F.col("community").alias("target")).agg(F.sum("mass").alias("team"))
+def _assess(nodes: DataFrame, memberships: DataFrame, graph: Graph) -> _Assessment:
+    seated = memberships.join(nodes, "id").withColumn("slice_no", F.pmod(F.xxhash64("id"), "slices"))
+    teams = seated.groupBy("work_id", "slices", F.col("community").alias("target")).agg(F.sum("mass").alias("team"))
+    teams = teams.withColumn("slice_no", F.explode(F.sequence(F.lit(0), F.col("slices") - 1)))
+    if graph.has_slices:
+        seated, teams = (spread(side, "work_id", "slice_no").hint("merge") for side in (seated, teams))
     at_home = F.col("target") == F.col("community")
     pull = F.col("mass") * (F.col("team") - F.when(at_home, F.col("mass")).otherwise(0))
-    offers = look_up(seated, teams, ["work_id"]).select(*nodes.columns, "target", pull.alias("pull"))
+    offers = seated.join(teams, ["work_id", "slice_no"]).select(*nodes.columns, "target", pull.alias("pull"))
     pulls = (
         union_all([offers, nodes.withColumn("target", F.col("community"))])
         .groupBy(*nodes.columns, "target")
@@ -118,7 +140,7 @@ def _assess(nodes: DataFrame, memberships: DataFrame, total_weight: int) -> _Ass
 
     def excess(size: Column) -> Column:
         """A node's links to a community of that weight, less those that chance would give it."""
-        return F.col("pull").cast("decimal(18)") * total_weight - F.col("weight").cast("decimal(18)") * size
+        return F.col("pull").cast("decimal(18)") * graph.total_weight - F.col("weight").cast("decimal(18)") * size
 
     chosen = look_up(pulls, sizes, ["target"]).groupBy(*nodes.columns).agg(
         F.max(F.when(at_home, excess(F.col("size")))).alias("score"),
@@ -140,8 +162,8 @@ def _assess(nodes: DataFrame, memberships: DataFrame, total_weight: int) -> _Ass
 def _contracted(nodes: DataFrame, memberships: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The next level: a node for each community, and the works that still link different ones."""
     groups = nodes.groupBy("community").agg(F.sum("weight").alias("weight"))
-    teams = memberships.join(nodes, "id").groupBy("work_id", "community").agg(F.sum("mass").alias("mass"))
+    teams = memberships.join(nodes, "id").groupBy("work_id", "slices", "community").agg(F.sum("mass").alias("mass"))
     mixed = with_total(teams, ["work_id"], F.lit(1), "teams").where(F.col("teams") > 1)
     as_node = F.col("community").alias("id")
-    links = mixed.select("work_id", as_node, "mass")
+    links = mixed.select("work_id", "slices", as_node, "mass")
     return materialize(groups.select(as_node, "weight", "community")), materialize(links)

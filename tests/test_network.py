@@ -121,7 +121,8 @@ def test_communities_do_not_depend_on_partitioning_and_no_merger_would_gain(spar
     session = spark.newSession()
     session.conf.set("spark.sql.shuffle.partitions", 3)
     session.conf.set("spark.sql.adaptive.enabled", False)
-    graphs = [Graph.of(frame(each, "work_id STRING, node STRING, mass INT", memberships)) for each in (spark, session)]
+    tables = [frame(each, "work_id STRING, node STRING, mass INT", memberships) for each in (spark, session)]
+    graphs = Graph.of(tables[0]), Graph.of(tables[1], slice_members=2)
     grouping, again = (graph.communities() for graph in graphs)
     assert_rows(grouping, again.collect())
 
@@ -133,6 +134,26 @@ def test_communities_do_not_depend_on_partitioning_and_no_merger_would_gain(spar
         assert brute_force.modularity(weights, merged) <= score + 1e-12
 
 
+def test_a_work_of_fifty_thousand_authors_without_institutions_is_never_paired(spark):
+    # Pairing its authors would take 2.5 billion rows.
+    huge = spark.range(50_000).selectExpr("'huge' AS work_id", "concat('m', id) AS author_id")
+    small = frame(spark, "work_facts", [fact("w1", "a1"), fact("w1", "a2", "u2")])
+    found = communities.coauthor_communities(union_all([small, huge]))
+    assert_rows(found.groupBy("community_id", "community_size").count(), [("m0", 50_000, 50_000), ("a1", 2, 2)])
+
+
+def test_a_search_that_falls_short_starts_again_from_the_institutions(spark, monkeypatch):
+    search = Graph.communities
+
+    def lumping(graph, start=None):
+        return graph.nodes.select("node", F.lit(1)) if start is None else search(graph, start)
+
+    monkeypatch.setattr(Graph, "communities", lumping)
+    rows = [fact(work, f"{work}{n}", unit) for work, unit in (("a", "u1"), ("b", "u2"), ("c", None)) for n in range(3)]
+    found = communities.coauthor_communities(frame(spark, "work_facts", rows))
+    assert_rows(found, [(row["author_id"], f"{row['work_id']}0", 3) for row in rows])
+
+
 def test_overlap_of_communities_and_units(spark):
     units = {"a1": "u1", "a2": "u1", "a3": "u2", "a4": "u2", "a5": None}
     facts = frame(spark, "work_facts", [fact("w", author, unit) for author, unit in units.items()] * 2)
