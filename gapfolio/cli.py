@@ -6,14 +6,17 @@ import json
 import logging
 import os
 import tempfile
+from collections import Counter
 from collections.abc import Callable, Sequence
 from dataclasses import fields, replace
-from datetime import date
+from datetime import date, datetime, timezone
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from gapfolio.errors import InputError
-from gapfolio.jobs import harvest, refresh, reports, seed, upkeep, warehouse
+from gapfolio.jobs import fact_store, harvest, history, refresh, reports, seed, upkeep, warehouse
+from gapfolio.operators.harvest import global_concept_counts
+from gapfolio.operators.history import changes_between
 from gapfolio.plans.catalog import named_queries
 from gapfolio.session import build_session
 from gapfolio.settings import DEFAULTS, DENOMINATORS, UNIT_COLUMNS, Settings
@@ -25,6 +28,12 @@ from gapfolio.streaming.documents import harvest_facts
 
 Counts = dict[str, int]
 
+
+def _instant(text: str) -> datetime:
+    given = datetime.fromisoformat(text)
+    return given if given.tzinfo else given.replace(tzinfo=timezone.utc)
+
+
 # Each option is described once; a subcommand names those it takes.
 OPTIONS = {
     "name": {"help": "the query; 'list' shows them all"},
@@ -42,6 +51,10 @@ OPTIONS = {
     "--files": {"required": True, "help": "folder of fact CSV files of any layout"},
     "--exports": {"required": True, "help": "folder of the exported reports"},
     "--output": {"required": True, "help": "folder to write under"},
+    "--store": {"required": True, "help": "folder of the stored facts: the --output of a harvest"},
+    "--updates": {"nargs": "*", "default": [], "help": "Parquet fact tables with harvested_at, in order of delivery"},
+    "--instant": {"required": True, "type": _instant, "help": "ISO date and time, UTC unless it says otherwise"},
+    "--since": {"type": _instant, "help": "list what was added and dropped since this instant instead"},
     "--format": {"choices": ("parquet", "csv"), "default": "parquet", "help": "of facts and baseline"},
     "--unit": {"dest": "unit_id", "help": "ID of a unit"},
     "--years": {"nargs": 2, "type": int, "metavar": ("FIRST", "LAST"), "help": "span of years to look at"},
@@ -96,11 +109,72 @@ def _harvest_stream(spark: SparkSession, args: argparse.Namespace) -> None:
     job.start(args.every).awaitTermination()
 
 
+def _handed_in(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    files.require_input(spark, args.files)
+    return scan_lines(spark, args.files, pathGlobFilter="*.csv", recursiveFileLookup=True)
+
+
+def _deliveries(spark: SparkSession, args: argparse.Namespace) -> list[DataFrame]:
+    return [files.read_dataset(spark, path, schemas.TIMED_FACTS) for path in args.updates]
+
+
+def _check_files(spark: SparkSession, args: argparse.Namespace) -> Counts:
+    """Check each fact CSV file by its own header, and write its verdict."""
+    return upkeep.verdict_totals(upkeep.check_fact_files(_handed_in(spark, args), args.output))
+
+
 def _load(spark: SparkSession, args: argparse.Namespace) -> Counts:
     """Load fact CSV files of differing layouts into one typed table."""
-    files.require_input(spark, args.files)
-    lines = scan_lines(spark, args.files, pathGlobFilter="*.csv", recursiveFileLookup=True)
-    return upkeep.load_fact_files(lines, args.output)
+    return upkeep.load_fact_files(_handed_in(spark, args), args.output)
+
+
+def _upkeep(spark: SparkSession, args: argparse.Namespace) -> Counts:
+    """Harvest into the stored facts, merge the updates, reassign units and export the reports."""
+    docs, nodes = files.scan_works_json(spark, args.documents), curated.load_taxonomy(spark, args.taxonomy)
+    lists = _lists(args).load(spark)
+    return upkeep.keep_portfolio(docs, lists, _deliveries(spark, args), nodes, args.store, _settings(args))
+
+
+def _merge(spark: SparkSession, args: argparse.Namespace) -> Counts:
+    """Merge later harvests into the stored facts and count the baseline again."""
+    authorships = Counter()
+    for delivery in _deliveries(spark, args):
+        authorships.update(upkeep.merge_updates(delivery, args.store))
+    return {**authorships, fact_store.BASELINE: fact_store.write_baseline(spark, args.store)}
+
+
+def _reassign(spark: SparkSession, args: argparse.Namespace) -> Counts:
+    """Apply today's overrides and alias rules to the stored facts."""
+    aliases = curated.load_aliases(spark, args.aliases, _renames(args))
+    overrides = curated.load_overrides(spark, args.overrides, _renames(args))
+    return {upkeep.MOVES: upkeep.reassign_units(aliases, overrides, args.store).count()}
+
+
+def _sync_roster(spark: SparkSession, args: argparse.Namespace) -> Counts:
+    """Remove unlisted authors from the stored facts, and queue the listed ones who have none."""
+    return upkeep.sync_roster(curated.load_roster(spark, args.roster, _renames(args)), args.store)[1]
+
+
+def _history(spark: SparkSession, args: argparse.Namespace) -> Counts:
+    """Add the versions in the updates to the stored history of the facts."""
+    return {"intervals": sum(history.extend_history(delivery, args.store) for delivery in _deliveries(spark, args))}
+
+
+def _facts_at(spark: SparkSession, args: argparse.Namespace) -> Counts:
+    """Write the facts that were in force at an instant, going by the stored history."""
+    if args.since:
+        changes = changes_between(history.read_history(spark, args.store), args.since, args.instant)
+        return {"changes": files.write_dataset(changes, f"{args.output}/changes")}
+    facts = history.facts_as_of(spark, args.store, args.instant)
+    tables = {fact_store.FACTS: facts, fact_store.BASELINE: global_concept_counts(facts)}
+    return files.write_datasets(tables, args.output)
+
+
+def _expired(spark: SparkSession, args: argparse.Namespace) -> None:
+    """Print the folders that earlier jobs left in the store and that nothing reads any more."""
+    for table_in in (fact_store.fact_store, upkeep.cell_store, history.history_store):
+        for folder in table_in(spark, args.store).expired():
+            print(json.dumps(folder))
 
 
 def _seed(spark: SparkSession, args: argparse.Namespace) -> Counts:
@@ -116,8 +190,8 @@ def _models(spark: SparkSession, args: argparse.Namespace) -> Counts:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> Counts:
     """Write the four dashboard reports as CSV."""
-    facts = files.read_dataset(spark, args.facts, schemas.FACTS, args.format, _renames(args))
-    baseline = files.read_dataset(spark, args.baseline, schemas.BASELINE, args.format, _renames(args))
+    facts = fact_store.read_fact_table(spark, args.facts, args.format, _renames(args), _settings(args))
+    baseline = fact_store.read_baseline_table(spark, args.baseline, args.format, _renames(args))
     return reports.run_export(facts, baseline, seed.read_seed(spark, args.seed), args.exports, _settings(args))
 
 
@@ -150,6 +224,14 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], Counts |
     "harvest": (_harvest, ("--documents", *_LISTS, "--output", "--start-date", "--format")),
     "harvest-pages": (_harvest_pages, ("--pages", *_LISTS, "--output", "--format")),
     "harvest-stream": (_harvest_stream, ("--documents", *_LISTS, "--output", "--start-date", "--every")),
+    "upkeep": (_upkeep, ("--documents", *_LISTS, "--updates", "--taxonomy", "--store", "--start-date", *_MEASURES)),
+    "merge": (_merge, ("--updates", "--store")),
+    "reassign": (_reassign, ("--aliases", "--overrides", "--rename", "--store")),
+    "sync-roster": (_sync_roster, ("--roster", "--rename", "--store")),
+    "history": (_history, ("--updates", "--store")),
+    "facts-at": (_facts_at, ("--store", "--instant", "--since", "--output")),
+    "expired": (_expired, ("--store",)),
+    "check-files": (_check_files, ("--files", "--output")),
     "load": (_load, ("--files", "--output")),
     "seed": (_seed, ("--taxonomy", "--output")),
     "models": (_models, (*_TABLES, "--roster", "--output", "--as-of", *_MEASURES)),

@@ -5,21 +5,23 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gapfolio.jobs.fact_store import BASELINE, FACTS, fact_store, replace_facts, write_baseline
 from gapfolio.operators import pages as page_operators
+from gapfolio.operators import reconciliation
 from gapfolio.operators.harvest import fetched_work_concept_rows, global_concept_counts, harvest_list, work_concept_rows
 from gapfolio.operators.roster import listed_lines, validate_roster
 from gapfolio.operators.rules import compile_alias_rules
 from gapfolio.settings import DEFAULTS
 from gapfolio.sources import files, schemas
 from gapfolio.sources.curated import Curation, CurationFiles
+from gapfolio.sources.storage import materialize, release
 
-FACTS = "facts"
-BASELINE = "baseline"
 SKIPPED_AUTHORS = "skipped_authors"
 FETCH_PLAN = "fetch_plan"
 FETCH_QUEUE = "fetch_queue"
 DOCUMENTS = "documents"
 BROKEN_PAGES = "broken_pages"
+DISPUTED_WORKS = "disputed_works"
 
 
 def run_harvest(
@@ -34,13 +36,19 @@ def run_harvest(
 
     The roster is validated before anything is written. Returns the two row counts.
     """
-    roster, aliases, overrides = curation_files.load(spark)
-    validate_roster(roster)
-    docs = files.scan_works_json(spark, documents_dir)
-    facts = work_concept_rows(docs, harvest_list(roster, overrides), compile_alias_rules(aliases), start)
+    curation = curation_files.load(spark)
+    validate_roster(curation.roster)
+    facts = timed_fact_rows(files.scan_works_json(spark, documents_dir), curation, start)
     return write_fact_tables(facts, output_dir, file_format)
 
 
+def timed_fact_rows(docs: DataFrame, curation: Curation, start: date = DEFAULTS.start_date) -> DataFrame:
+    """The fact rows of work documents, each ``harvested_at`` the time when its record was fetched."""
+    people, rules = harvest_list(curation.roster, curation.overrides), compile_alias_rules(curation.aliases)
+    dated = docs.withColumnRenamed("fetched_at", "harvested_at")
+    return work_concept_rows(dated, people, rules, start, ["harvested_at"])
+
+
 def run_page_harvest(
     pages: DataFrame, curation: Curation, output_dir: str, file_format: str = "parquet"
 ) -> dict[str, int]:
@@ -56,27 +64,28 @@ def run_page_harvest(
     skipped = files.read_dataset(pages.sparkSession, skipped_path, "author_id STRING")
 
     people = harvest_list(listed_lines(curation.roster).join(skipped, "author_id", "left_anti"), curation.overrides)
-    fetched = page_operators.unpack_result_pages(pages)
-    facts = fetched_work_concept_rows(fetched, people, compile_alias_rules(curation.aliases))
+    fetched = page_operators.unpack_result_pages(pages).withColumnRenamed("fetched_at", "harvested_at")
+    facts = fetched_work_concept_rows(fetched, people, compile_alias_rules(curation.aliases), ["harvested_at"])
     return {**write_fact_tables(facts, output_dir, file_format), SKIPPED_AUTHORS: skipped_count}
 
 
 def write_fact_tables(facts: DataFrame, output_dir: str, file_format: str = "parquet") -> dict[str, int]:
-    """Replace the fact table and the baseline counted from it, as Parquet (facts by year) or CSV."""
-    partition_by = ["year"] if file_format == "parquet" else []
-    fact_rows = files.write_dataset(facts, f"{output_dir}/{FACTS}", file_format, partition_by)
-    baseline = global_concept_counts(read_facts(facts.sparkSession, output_dir, file_format))
-    return {FACTS: fact_rows, BASELINE: files.write_dataset(baseline, f"{output_dir}/{BASELINE}", file_format)}
-
-
-def read_facts(spark: SparkSession, output_dir: str, file_format: str = "parquet") -> DataFrame:
-    """The fact table that a harvest wrote under this folder."""
-    return files.read_dataset(spark, f"{output_dir}/{FACTS}", schemas.FACTS, file_format)
+    """Replace the fact table and the baseline counted from it; returns the two row counts.
 
-
-def read_baseline(spark: SparkSession, output_dir: str, file_format: str = "parquet") -> DataFrame:
-    """The yearly concept counts that a harvest wrote under this folder."""
-    return files.read_dataset(spark, f"{output_dir}/{BASELINE}", schemas.BASELINE, file_format)
+    In Parquet they are the folder's stored table, which later jobs can merge into. CSV is for handing them on.
+    """
+    spark = facts.sparkSession
+    if file_format == "parquet":
+        # Fails now, and not after the harvest, if the folder holds another layout.
+        fact_store(spark, output_dir).next_version()
+        rows = materialize(facts)
+        counts = {FACTS: replace_facts(rows, output_dir), BASELINE: write_baseline(spark, output_dir)}
+    else:
+        rows = materialize(facts.select(*schemas.FACT_COLUMNS))
+        tables = {FACTS: rows, BASELINE: global_concept_counts(rows)}
+        counts = {name: files.write_dataset(df, f"{output_dir}/{name}", file_format) for name, df in tables.items()}
+    release(rows)
+    return counts
 
 
 def plan_resumed_fetch(pages: DataFrame, roster: DataFrame, output_dir: str) -> DataFrame:
@@ -91,3 +100,11 @@ def unpack_pages(pages: DataFrame, output_dir: str) -> DataFrame:
     """Store and return the nested documents of the accepted pages, setting broken pages aside."""
     files.write_dataset(page_operators.broken_pages(pages), f"{output_dir}/{BROKEN_PAGES}")
     return files.store(page_operators.unpack_result_pages(pages), f"{output_dir}/{DOCUMENTS}")
+
+
+def reconcile_fetches(pages: DataFrame, roster: DataFrame, output_dir: str) -> DataFrame:
+    """Write every missed and every foreign pair of author and work, and return each roster author's figures."""
+    states = materialize(page_operators.resume_plan(pages, roster).select("author_id", "state"))
+    pairs = materialize(reconciliation.author_work_pairs(page_operators.unpack_result_pages(pages), states))
+    disputed = files.store(reconciliation.disputed_works(pairs), f"{output_dir}/{DISPUTED_WORKS}")
+    return reconciliation.author_figures(states, pairs, disputed)

@@ -7,20 +7,19 @@ others from the start. Rewriting a folder removes its receipt, so a half-written
 
 import hashlib
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from gapfolio.jobs import harvest, reports, seed
+from gapfolio.jobs.fact_store import BASELINE, FACTS, fact_store, read_baseline, read_facts
 from gapfolio.operators.roster import validate_roster
 from gapfolio.settings import DEFAULTS, Settings
 from gapfolio.sources import curated, storage
 
 log = logging.getLogger(__name__)
 
-EXPORTS = "exports"
-
 
 def refresh_portfolio(
     spark: SparkSession,
@@ -37,13 +36,16 @@ def refresh_portfolio(
     """
     validate_roster(curated.load_roster(spark, curation_files.roster, curation_files.renames))
     nodes = curated.load_taxonomy(spark, taxonomy_path)
-    export_dir = f"{output_dir}/{EXPORTS}"
+    export_dir = f"{output_dir}/{reports.EXPORTS}"
 
     def run_harvest() -> dict[str, int]:
         return harvest.run_harvest(spark, documents_dir, curation_files, output_dir, settings.start_date)
 
+    def harvest_folders() -> dict[str, str]:
+        return {FACTS: fact_store(spark, output_dir).latest_folder(), BASELINE: f"{output_dir}/{BASELINE}"}
+
     def run_export() -> dict[str, int]:
-        facts, baseline = harvest.read_facts(spark, output_dir), harvest.read_baseline(spark, output_dir)
+        facts, baseline = read_facts(spark, output_dir), read_baseline(spark, output_dir)
         taxonomy = seed.read_seed(spark, f"{output_dir}/{seed.SEED}")
         return reports.run_export(facts, baseline, taxonomy, export_dir, settings)
 
@@ -51,10 +53,12 @@ def refresh_portfolio(
     harvest_key = _digest(_file_states(spark, documents_dir, *lists), curation_files, settings.start_date)
     seed_key = _digest(_file_states(spark, taxonomy_path))
     export_key = _digest(harvest_key, seed_key, settings)
+    seed_folders = {seed.SEED: f"{output_dir}/{seed.SEED}"}
+    export_folders = {name: f"{export_dir}/{name}" for name in reports.REPORTS}
     return {
-        **_run_once(spark, output_dir, (harvest.FACTS, harvest.BASELINE), harvest_key, run_harvest),
-        **_run_once(spark, output_dir, (seed.SEED,), seed_key, lambda: seed.build_seed(nodes, output_dir)),
-        **_run_once(spark, export_dir, reports.REPORTS, export_key, run_export),
+        **_run_once(spark, harvest_folders, harvest_key, run_harvest),
+        **_run_once(spark, lambda: seed_folders, seed_key, lambda: seed.build_seed(nodes, output_dir)),
+        **_run_once(spark, lambda: export_folders, export_key, run_export),
     }
 
 
@@ -70,15 +74,15 @@ def _digest(*parts: object) -> str:
 
 
 def _run_once(
-    spark: SparkSession, folder: str, outputs: Sequence[str], key: str, run: Callable[[], dict[str, int]]
+    spark: SparkSession, folders: Callable[[], Mapping[str, str]], key: str, run: Callable[[], dict[str, int]]
 ) -> dict[str, int]:
-    """Run a stage unless all its outputs hold a receipt for ``key``; returns their row counts either way."""
-    prefixes = {name: f"{folder}/{name}/_RECEIPT-{key}-" for name in outputs}
-    receipts = {name: storage.glob(spark, f"{prefix}*") for name, prefix in prefixes.items()}
-    if all(receipts.values()):
-        log.info("Keeping %s from an earlier run", ", ".join(outputs))
-        return {name: int(found[0].rpartition("-")[2]) for name, found in receipts.items()}
+    """Run a stage unless the current ``folders`` of all its outputs hold a receipt for ``key``; returns their rows."""
+    receipt = f"_RECEIPT-{key}-"
+    found = {name: storage.glob(spark, f"{folder}/{receipt}*") for name, folder in folders().items()}
+    if all(found.values()):
+        log.info("Keeping %s from an earlier run", ", ".join(found))
+        return {name: int(paths[0].rpartition("-")[2]) for name, paths in found.items()}
     counts = run()
-    for name, prefix in prefixes.items():
-        storage.touch(spark, f"{prefix}{counts[name]}")
-    return {name: counts[name] for name in outputs}
+    for name, folder in folders().items():
+        storage.touch(spark, f"{folder}/{receipt}{counts[name]}")
+    return {name: counts[name] for name in found}

@@ -7,13 +7,14 @@ from pyspark.sql import functions as F
 
 from gapfolio.errors import InputError
 from gapfolio.operators import dashboard, metrics
-from gapfolio.operators.panel import build_panel
+from gapfolio.operators.panel import PAIR, build_panel
 from gapfolio.operators.relational import or_zero, union_all
 from gapfolio.operators.taxonomy import concept_labels, label_concepts
 from gapfolio.settings import DEFAULTS, Settings
 from gapfolio.sources import files
 from gapfolio.sources.storage import materialize
 
+EXPORTS = "exports"
 LATEST = "unit_concept_latest"
 MATRIX = "critical_mass_matrix"
 TREEMAP = "portfolio_treemap"
@@ -70,6 +71,17 @@ def read_gaps(spark: SparkSession, export_dir: str) -> DataFrame:
     return files.scan_csv_typed(spark, f"{export_dir}/{GAPS}", GAPS_SCHEMA)
 
 
+def read_gap_overview(spark: SparkSession, export_dir: str) -> DataFrame:
+    """``read_gaps``, with ``latest_period`` and ``headcount`` from the two exported reports that have them."""
+    gaps = read_gaps(spark, export_dir)
+    for name, column in ((LATEST, "latest_period INT"), (MATRIX, "headcount BIGINT")):
+        report = files.scan_csv_typed(spark, f"{export_dir}/{name}", f"unit_id STRING, concept_id STRING, {column}")
+        gaps = gaps.join(report, list(PAIR), "left")
+    return gaps.select(
+        *PAIR, "concept_label", "latest_period", "lq", "works_latest", "headcount", "global_growth", "gap_score"
+    )
+
+
 def audit_export(spark: SparkSession, export_dir: str) -> DataFrame:
     """Control figures per report, from the files as read back: rows, units, blank LQs and a total."""
 

@@ -1,86 +1,119 @@
 """Jobs that keep the stored facts current without harvesting everything again."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gapfolio.errors import InputError
-from gapfolio.operators import units, upkeep
-from gapfolio.operators.fact_files import parse_fact_files
+from gapfolio.jobs import harvest, reports
+from gapfolio.jobs.fact_store import (
+    BASELINE,
+    FACTS,
+    fact_store,
+    read_baseline,
+    replace_facts,
+    started_store,
+    store_facts,
+    timed,
+    write_baseline,
+)
+from gapfolio.operators import fact_files, units, upkeep
 from gapfolio.operators.panel import CELL, unit_cells
-from gapfolio.operators.relational import known, union_all
+from gapfolio.operators.relational import known, union_all, with_keys
+from gapfolio.operators.roster import listed_authors, validate_roster
 from gapfolio.settings import DEFAULTS, Settings
 from gapfolio.sources import files, schemas, storage
+from gapfolio.sources.curated import Curation
 from gapfolio.sources.keyed_table import KeyedTable
-from gapfolio.sources.storage import materialize
+from gapfolio.sources.storage import materialize, materialize_counted, release
 
 log = logging.getLogger(__name__)
 
-FACTS = "facts"
 REJECTED = "rejected"
+FILE_VERDICTS = "file_verdicts"
 WITHOUT_WORK = "without_work"
 CELLS = "cells"
 CELL_CHANGES = "cell_changes"
-REASSIGNED = "reassigned"
 MOVES = "moves"
+ROSTER_CHANGES = "roster_changes"
+AUTHORS_TO_FETCH = "authors_to_fetch"
+
+# Notes on a version of the stored facts: it has one harvest per authorship; a roster sync wrote it.
+_SETTLED, _SYNCED = "settled", "synced"
+
+
+def check_fact_files(lines: DataFrame, output_dir: str) -> DataFrame:
+    """Store and return the verdict on each handed-in CSV file, which are given by their ``lines``."""
+    parsed = fact_files.parse_fact_files(lines)
+    verdicts = files.store(fact_files.file_verdicts(parsed), f"{output_dir}/{FILE_VERDICTS}")
+    release(*parsed.scratch)
+    log.info("Checked the fact files: %s", verdict_totals(verdicts))
+    return verdicts
+
+
+def verdict_totals(verdicts: DataFrame) -> dict[str, int]:
+    """The files of each verdict, and their malformed records and unreadable numbers."""
+    counts = [F.count_if(F.col("verdict") == verdict).alias(verdict) for verdict in ("sound", "flawed", "refused")]
+    sums = [F.sum(name).alias(name) for name in ("malformed_records", "unreadable_numbers")]
+    return verdicts.agg(*counts, *sums).fillna(0).first().asDict()
 
 
 def load_fact_files(lines: DataFrame, output_dir: str) -> dict[str, int]:
     """Write the sound records of handed-in CSV files as one typed table; returns the two row counts.
 
-    The files are given by their ``lines``. The other records go to ``rejected`` with their file, number,
-    text and the reason.
+    The other records go to ``rejected`` with their file, number, text and the reason. A column that a file lacks
+    is null in its rows, with a warning if the models need it; ``check_fact_files`` lists those files.
     """
+    parsed = fact_files.parse_fact_files(lines)
+    if lacking := files.lacking_columns(parsed, schemas.MODEL_COLUMNS):
+        log.warning("Rows of some files will be missing from the reports. %s", lacking)
     rejected_text = F.when(known("reason"), F.col("record"))
-    records = materialize(parse_fact_files(lines).withColumn("record", rejected_text))
+    records = materialize(fact_files.fact_records(parsed).withColumn("record", rejected_text))
     sound = records.where(F.col("reason").isNull()).select("file_id", *schemas.FACT_COLUMNS)
     rejected = records.where(known("reason")).drop(*schemas.FACT_COLUMNS)
-    return files.write_datasets({FACTS: sound, REJECTED: rejected}, output_dir)
-
-
-def fact_store(spark: SparkSession, store_dir: str) -> KeyedTable:
-    """The stored fact table under this folder, keyed by authorship."""
-    return KeyedTable(spark, f"{store_dir}/{FACTS}", schemas.TIMED_FACTS, upkeep.AUTHORSHIP)
-
-
-def store_facts(facts: DataFrame, store_dir: str) -> None:
-    """Start the stored fact table from these facts; does nothing if it has been started before."""
-    table = fact_store(facts.sparkSession, store_dir)
-    if table.next_version() == 0:
-        _set_aside_rows_without_work(facts, store_dir)
-        table.upsert(0, upkeep.newest_harvests(facts))
+    counts = files.write_datasets({FACTS: sound, REJECTED: rejected}, output_dir)
+    release(records, *parsed.scratch)
+    return counts
 
 
 def merge_updates(updates: DataFrame, store_dir: str) -> dict[str, int]:
-    """Merge later harvests into the stored fact table.
+    """Merge later harvests into the stored fact table, leaving each authorship the distinct rows of its newest one.
 
-    Only the buckets of the updates are read and only new and replaced authorships are written. They
+    Only the stored rows of the updates are read and only new and replaced authorships are written. They
     appear all at once, so a stop loses nothing, a rerun completes the merge, and a further run writes
     nothing. Rows without a work cannot be keyed and go to ``without_work``. Returns the numbers of
     inserted, replaced, unchanged and stale authorships.
     """
-    table = fact_store(updates.sparkSession, store_dir)
+    table, updates = _settled_store(updates.sparkSession, store_dir), timed(updates)
     _set_aside_rows_without_work(updates, store_dir)
     classified = materialize(upkeep.classify_updates(table.rows_for(updates), updates))
     actions = classified.groupBy("action").agg(F.count_distinct(*upkeep.AUTHORSHIP))
     counts = {"inserted": 0, "replaced": 0, "unchanged": 0, "stale": 0, **dict(actions.collect())}
     if counts["inserted"] or counts["replaced"]:
-        table.upsert(table.next_version(), classified.where(F.col("action").isin("inserted", "replaced")))
+        changed = classified.where(F.col("action").isin("inserted", "replaced"))
+        table.upsert(table.next_version(), changed, notes=[_SETTLED])
+    release(classified)
     log.info("Merged authorships into %s: %s", table.path, counts)
     return counts
 
 
-def _finished_versions(spark: SparkSession, folder: str, last_output: str = "") -> list[str]:
-    """The numbered folders under ``folder`` whose write ran to its end, oldest first."""
-    ending = f"/{last_output}/{files.FINISHED_MARKER}".replace("//", "/")
-    return [marker.removesuffix(ending) for marker in storage.glob(spark, f"{folder}/version=*{ending}")]
+def _settled_store(spark: SparkSession, store_dir: str) -> KeyedTable:
+    """The stored table, after ridding a fresh harvest of its repeats, older records and rows without a work."""
+    table = started_store(spark, store_dir)
+    if _SETTLED not in table.notes():
+        harvested = table.read()
+        _set_aside_rows_without_work(harvested, store_dir)
+        unkeyed = harvested.where(F.col("work_id").isNull()).select(*upkeep.AUTHORSHIP).distinct()
+        settled = upkeep.newest_harvests(upkeep.repeated_authorships(harvested))
+        table.upsert(table.next_version(), union_all([settled, unkeyed]), "work_id IS NULL", [_SETTLED])
+    return table
 
 
 def _set_aside_rows_without_work(facts: DataFrame, store_dir: str) -> None:
     """Add the rows that are not set aside yet."""
     spark, folder = facts.sparkSession, f"{store_dir}/{WITHOUT_WORK}"
-    earlier = _finished_versions(spark, folder)
+    earlier = [marker.rpartition("/")[0] for marker in storage.glob(spark, f"{folder}/*/{files.FINISHED_MARKER}")]
     new = facts.where(F.col("work_id").isNull()).exceptAll(spark.read.schema(facts.schema).parquet(*earlier))
     if not (earlier and new.isEmpty()):
         files.write_dataset(new, f"{folder}/version={len(earlier):06d}")
@@ -95,21 +128,23 @@ def refresh_cells(facts: DataFrame, updates: DataFrame, store_dir: str, settings
     """Bring the stored cells of ``facts`` up to date with ``updates`` and return the change feed.
 
     The first call stores ``facts`` and their cells; later calls go by the store alone. The updates are
-    merged in, the cells that any merge has touched since the last refresh are counted again, and only
+    merged in, the cells that any job has touched since the last refresh are counted again, and only
     those that differ are written, so a repeated refresh has an empty feed. The feed is written before it
     is applied: no change is ever stored without having been published.
     """
     cells, stored = cell_store(facts.sparkSession, store_dir), fact_store(facts.sparkSession, store_dir)
-    cells.upsert(0, unit_cells(facts.where(known("work_id")), settings))
+    is_new = not stored.next_version()
     store_facts(facts, store_dir)
+    cells.upsert(0, unit_cells(facts.where(known("work_id")), settings))
     merge_updates(updates, store_dir)
 
     # The cells of version n count the facts as they were before version n.
-    counted, version = cells.next_version() - 1, stored.next_version()
-    arrived = materialize(stored.read(since=max(counted, 1)))
-    moved = [arrived, stored.rows_for(arrived, before=max(counted, 1))]
-    moved += [] if counted else [upkeep.superseded_harvests(facts)]
-    recounted = materialize(upkeep.recount_touched_cells(stored.read(), union_all(moved), settings))
+    counted, version = cells.next_version() - 1 or int(is_new), stored.next_version()
+    if (touched := stored.changed_keys(since=counted)) is None:
+        recounted = materialize(upkeep.recount_all_cells(stored.read(), cells.read(), settings))
+    else:
+        moved = union_all(stored.rows_for(touched, before) for before in (counted, version))
+        recounted = materialize(upkeep.recount_touched_cells(stored.read(), moved, settings))
     changes = upkeep.cell_changes(cells.rows_for(recounted), recounted)
     if counted == version:
         return changes
@@ -119,20 +154,74 @@ def refresh_cells(facts: DataFrame, updates: DataFrame, store_dir: str, settings
     return feed
 
 
-def reassign_units(facts: DataFrame, aliases: DataFrame, overrides: DataFrame, output_dir: str) -> DataFrame:
-    """Write the fact table with today's units, and store and return the list of what moved.
+def reassign_units(aliases: DataFrame, overrides: DataFrame, store_dir: str) -> DataFrame:
+    """Give the stored facts today's units, keeping every row, and store and return the list of what moved.
 
-    Each run writes a new version under ``reassigned``, which counts once its list of moves is complete.
-    Nothing finished is ever replaced, so the input may be a harvest or an earlier version in the same folder.
+    Only authorships that change are written, after their list of moves. A further run moves nothing.
     """
-    finished = _finished_versions(facts.sparkSession, f"{output_dir}/{REASSIGNED}", MOVES)
-    folder = f"{output_dir}/{REASSIGNED}/version={len(finished):06d}"
-    reassigned = files.store(units.reassign_units(facts, aliases, overrides), f"{folder}/{FACTS}")
-    return files.store(units.unit_moves(reassigned), f"{folder}/{MOVES}")
-
-
-def reassigned_facts(spark: SparkSession, output_dir: str) -> DataFrame:
-    """The fact table of the latest finished ``reassign_units`` under this folder."""
-    if not (finished := _finished_versions(spark, f"{output_dir}/{REASSIGNED}", MOVES)):
-        raise InputError(f"No reassignment has finished under {output_dir}.")
-    return spark.read.parquet(f"{finished[-1]}/{FACTS}")
+    table = started_store(aliases.sparkSession, store_dir)
+    version = table.next_version()
+    named = table.read().withColumn("previous_unit_name", F.col("unit_name_auto"))
+    reassigned = units.reassign_units(named, aliases, overrides)
+    same_unit, same_name = (F.col(f"{part}_auto").eqNullSafe(F.col(f"previous_{part}")) for part in units.UNIT_FIELDS)
+    touched, count = materialize_counted(reassigned.where(~(same_unit & same_name)).select(*table.keys).distinct())
+    rows = materialize(with_keys(reassigned, touched, table.keys))
+    moves = files.store(units.unit_moves(rows), f"{store_dir}/{MOVES}/version={version}")
+    if count:
+        table.upsert(version, rows, notes=table.notes() & {_SETTLED})
+    release(touched, rows)
+    return moves
+
+
+def sync_roster(roster: DataFrame, store_dir: str) -> tuple[DataFrame, dict[str, int]]:
+    """Remove the facts of everyone who is not on the roster, recount the baseline and queue the authors to fetch.
+
+    Returns ``upkeep.roster_changes`` and the row counts of the outputs. The removal appears all at once and the
+    list of changes is written last, so a rerun after a stop finishes the same sync and returns the same list.
+    """
+    validate_roster(roster)
+    spark = roster.sparkSession
+    table, listed = started_store(spark, store_dir), materialize(listed_authors(roster))
+    begun = version = table.next_version()
+    if _SYNCED in table.notes() and not files.is_finished(spark, f"{store_dir}/{ROSTER_CHANGES}/version={begun - 1}"):
+        begun -= 1
+
+    unlisted = table.read().select(*table.keys).join(listed, "author_id", "left_anti").distinct()
+    if begun == version or not unlisted.isEmpty():
+        table.delete(version, unlisted, table.notes() | {_SYNCED})
+    counts = {FACTS: table.read().count(), BASELINE: write_baseline(spark, store_dir)}
+    changes = materialize(upkeep.roster_changes(table.read(before=begun), table.read(), listed))
+    queue = changes.where("action <> 'remove' AND rows_after = 0").select("author_id").orderBy("author_id")
+    counts[AUTHORS_TO_FETCH] = files.write_dataset(queue, f"{store_dir}/{AUTHORS_TO_FETCH}", "csv")
+    stored = files.store(changes, f"{store_dir}/{ROSTER_CHANGES}/version={table.next_version() - 1}")
+    release(listed, changes)
+    log.info("Synced %s with the roster: %s", table.path, counts)
+    return stored, counts
+
+
+def keep_portfolio(
+    docs: DataFrame,
+    curation: Curation,
+    deliveries: Sequence[DataFrame],
+    taxonomy: DataFrame,
+    store_dir: str,
+    settings: Settings = DEFAULTS,
+) -> dict[str, int]:
+    """Harvest, merge the deliveries in order, apply today's units and export the reports, all on one stored table.
+
+    If the folder has facts already, the harvest is merged like a delivery, so nothing merged earlier is lost. Where
+    deliveries tie the later one wins. Returns the row counts of the facts, the baseline, the moves and the reports.
+    """
+    validate_roster(curation.roster)
+    spark = docs.sparkSession
+    is_new = not fact_store(spark, store_dir).next_version()
+    harvested = materialize(harvest.timed_fact_rows(docs, curation, settings.start_date))
+    (replace_facts if is_new else merge_updates)(harvested, store_dir)
+    release(harvested)
+    table = _settled_store(spark, store_dir)
+    for delivery in deliveries:
+        merge_updates(delivery, store_dir)
+    moves = reassign_units(curation.aliases, curation.overrides, store_dir)
+    counts = {FACTS: table.read().count(), BASELINE: write_baseline(spark, store_dir), MOVES: moves.count()}
+    baseline = read_baseline(spark, store_dir)
+    return counts | reports.run_export(table.read(), baseline, taxonomy, f"{store_dir}/{reports.EXPORTS}", settings)

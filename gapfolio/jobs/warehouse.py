@@ -6,13 +6,14 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from gapfolio.jobs.fact_store import read_baseline_table, read_fact_table
 from gapfolio.jobs.seed import read_seed
 from gapfolio.operators import metrics, panel
 from gapfolio.operators.relational import union_all
 from gapfolio.operators.roster import stage_authors
 from gapfolio.operators.taxonomy import concept_labels
 from gapfolio.settings import DEFAULTS, Settings
-from gapfolio.sources import curated, files, schemas
+from gapfolio.sources import curated, files
 from gapfolio.sources.storage import materialize
 
 MODELS = (
@@ -48,10 +49,11 @@ def build_warehouse(
 ) -> dict[str, DataFrame]:
     """Replace every model under ``warehouse_dir``, register it as a view and return them by name.
 
-    Each layer is built from the stored ones before it, so the input files are parsed only once.
+    Each layer is built from the stored ones before it, so the input files are parsed only once. A fact file
+    that lacks a column of the models stops the build before anything is written.
     """
-    facts = files.read_dataset(spark, inputs.facts, schemas.FACTS, inputs.file_format, inputs.renames)
-    baseline = files.read_dataset(spark, inputs.baseline, schemas.BASELINE, inputs.file_format, inputs.renames)
+    facts = read_fact_table(spark, inputs.facts, inputs.file_format, inputs.renames, settings)
+    baseline = read_baseline_table(spark, inputs.baseline, inputs.file_format, inputs.renames)
     roster = curated.load_roster(spark, inputs.roster, inputs.renames)
     seed = read_seed(spark, inputs.taxonomy_seed)
     models = {}

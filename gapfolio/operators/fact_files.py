@@ -1,62 +1,63 @@
-"""Fact tables handed in as CSV files whose layouts differ from file to file.
-
-Spark's CSV reader applies one header to all files of a read and cannot tell a short record from
-one with empty fields, so records are split here, by regular expressions inside the JVM.
-"""
+"""Fact tables handed in as CSV files whose layouts differ from file to file. Headers must match exactly."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapfolio.functions.text import non_empty, whole_number
-from gapfolio.operators.relational import known, look_up, spread
-from gapfolio.sources.csv_records import QUOTED_TEXT, split_records
-from gapfolio.sources.schemas import FACT_COLUMNS
-from gapfolio.sources.storage import materialize
+from gapfolio.functions.text import whole_number
+from gapfolio.operators.relational import known, look_up, or_zero, union_all
+from gapfolio.sources.csv_records import ParsedCsv, parse_csv
+from gapfolio.sources.schemas import FACT_COLUMNS, MODEL_COLUMNS
 
 INTEGER_COLUMNS = ("year", "concept_level")
-REQUIRED_COLUMNS = ("author_id", "concept_id", "concept_level")
-
-_FIELD = rf'(?:"{QUOTED_TEXT}"?+)?+[^,]*+'
-_UNCLOSED_FIELD = rf'\A"{QUOTED_TEXT}\z'
-
-
-def _raw_fields(record: Column) -> Column:
-    return F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"), 1)
-
-
-def _field_value(raw: Column) -> Column:
-    unquoted = F.replace(F.regexp_replace(raw, rf'\A"({QUOTED_TEXT})"', "$1"), F.lit('""'), F.lit('"'))
-    return non_empty(F.when(raw.startswith('"'), unquoted).otherwise(raw))
-
+REQUIRED_VALUES = ("author_id", "concept_id", "concept_level")
 
-def _layout(header: Column) -> Column:
-    """A header's width and, for each fact column, its place from 1 (0 if absent)."""
 
-    def described(names: Column) -> Column:
-        places = [F.array_position(names, name).cast("int").alias(name) for name in FACT_COLUMNS]
-        return F.struct(F.size(names).alias("width"), *places)
+def parse_fact_files(lines: DataFrame) -> ParsedCsv:
+    """The files of ``scan_lines`` or ``lines_of`` taken apart. No step holds a whole file."""
+    return parse_csv(lines, FACT_COLUMNS)
 
-    return F.transform(F.array(F.transform(_raw_fields(header), _field_value)), described)[0]
 
-
-def parse_fact_files(lines: DataFrame) -> DataFrame:
+def fact_records(parsed: ParsedCsv) -> DataFrame:
     """Every data record with its typed fact columns and ``reason``, which is null if it is sound.
 
-    ``lines`` comes from ``scan_lines`` or ``lines_of``. No step holds a whole file, so one huge file holds up no task.
+    Only LF and CRLF end a record. A file with lone CRs would pass for one long header, so that is rejected too.
     """
-    records = split_records(lines)
-    headers = records.where(F.col("record_no") == 0).select("file_id", _layout(F.col("record")).alias("layout"))
-    described = look_up(records.where(F.col("record_no") > 0), materialize(headers), ["file_id"])
-    records = spread(described, "file_id", "record_no").withColumn("fields", _raw_fields(F.col("record")))
-    texts = {name: _field_value(F.get("fields", F.col("layout")[name] - 1)) for name in FACT_COLUMNS}
+    reason = F.when(known("fault"), F.col("fault"))
+    for name in INTEGER_COLUMNS:
+        reason = reason.when(_is_unreadable(name), f"unreadable_{name}")
+    for name in REQUIRED_VALUES:
+        reason = reason.when(F.col(name).isNull(), f"missing_{name}")
     numbers = {name: whole_number(F.col(name)) for name in INTEGER_COLUMNS}
+    records = parsed.records.select("*", "text.*").withColumns({**numbers, "reason": reason})
 
-    reason = F.when(F.element_at("fields", -1).rlike(_UNCLOSED_FIELD), "unclosed_quote")
-    reason = reason.when(F.size("fields") != F.col("layout.width"), "field_count")
-    for name, number in numbers.items():
-        reason = reason.when(known(name) & number.isNull(), f"unreadable_{name}")
-    for name in REQUIRED_COLUMNS:
-        reason = reason.when(F.col(name).isNull(), f"missing_{name}")
+    run_on = parsed.files.where(F.col("header").contains("\r")).select("file_id", F.col("header").alias("record"))
+    headers = run_on.withColumns({"record_no": F.lit(0), "reason": F.lit("bare_carriage_return")})
+    named = look_up(union_all([records, headers]), parsed.files.select("file_id", "file_name"), ["file_id"])
+    return named.select("file_id", "file_name", "record_no", "record", "reason", *FACT_COLUMNS)
 
-    parsed = records.withColumns(texts).withColumns({**numbers, "reason": reason})
-    return parsed.select("file_id", "file_name", "record_no", "record", "reason", *FACT_COLUMNS)
+
+def file_verdicts(parsed: ParsedCsv) -> DataFrame:
+    """Each file's ``verdict`` with the figures behind it.
+
+    A file is ``refused`` if its header lacks a column that the models need, ``flawed`` if it has malformed
+    records or, in the other records, unreadable numbers, and else ``sound``.
+    """
+    unreadable = sum(_is_unreadable(name).cast("long") for name in INTEGER_COLUMNS)
+    figures = {
+        "records": F.count("*"),
+        "malformed_records": F.count("fault"),
+        "unreadable_numbers": F.sum(F.when(F.col("fault").isNull(), unreadable)),
+    }
+    counts = parsed.records.select("*", "text.*").groupBy("file_id").agg(*[v.alias(n) for n, v in figures.items()])
+    missing = F.array_join(F.array_except(F.lit(list(MODEL_COLUMNS)), "names"), ",")
+    faults = F.col("malformed_records") + F.col("unreadable_numbers")
+    verdict = F.when(missing != "", "refused").when(faults > 0, "flawed").otherwise("sound")
+    return (
+        parsed.files.join(counts, "file_id", "left")
+        .withColumns({name: or_zero(name) for name in figures})
+        .select("file_id", "file_name", verdict.alias("verdict"), missing.alias("missing_columns"), *figures)
+    )
+
+
+def _is_unreadable(name: str) -> Column:
+    return known(name) & whole_number(F.col(name)).isNull()

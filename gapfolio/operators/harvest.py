@@ -49,14 +49,16 @@ def work_concept_rows(
     return _fact_rows(works_for_roster(works_since(docs, start), people), rules, carry)
 
 
-def fetched_work_concept_rows(fetched: DataFrame, people: DataFrame, rules: Sequence[AliasRule]) -> DataFrame:
+def fetched_work_concept_rows(
+    fetched: DataFrame, people: DataFrame, rules: Sequence[AliasRule], carry: Sequence[str] = ()
+) -> DataFrame:
     """The fact rows of documents that were fetched for the author in their ``author_id`` column.
 
     The request has already chosen author and dates, so a document counts even if it is old or does
     not list the author; it then resolves like an authorship without any affiliation.
     """
     own = with_dates(fetched).withColumn("authorship", own_authorship(F.col("authorships"), F.col("author_id")))
-    return _fact_rows(own.join(people, "author_id"), rules, carry=())
+    return _fact_rows(own.join(people, "author_id"), rules, carry)
 
 
 def _fact_rows(authorships: DataFrame, rules: Sequence[AliasRule], carry: Sequence[str]) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from gapfolio.functions.text import non_empty, strip, words
 from gapfolio.operators.documents import newest_records
 from gapfolio.operators.panel import with_unit_and_period
-from gapfolio.operators.relational import greatest_text, join_exploded, known
+from gapfolio.operators.relational import first_per_key, greatest_text, join_exploded, known, look_up, or_zero
 from gapfolio.settings import DEFAULTS, Settings
 from gapfolio.sources.storage import materialize, materialize_counted, materialize_observed
 
@@ -118,6 +118,32 @@ def keyword_tags(docs: DataFrame, nodes: DataFrame) -> DataFrame:
     return tag_texts(newest_records(docs).withColumnRenamed("id", "work_id"), "work_id", "title", nodes)
 
 
+def concept_links(docs: DataFrame, nodes: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """For each harvested topic, the node whose keywords cover most nearly the same works, if any shares one.
+
+    ``overlap`` is the works in both over the works in either, and the least ``node_id`` wins a tie. ``is_curated``
+    tells whether the taxonomy has the concept's own ID, the only way in which its labels reach the reports so far.
+    """
+    topics = F.filter("concepts", lambda concept: concept["level"].isin(*settings.levels) & (concept["id"] != ""))
+    narrow = docs.select("id", "fetched_at", "record_id", "title", F.array_distinct(topics["id"]).alias("concept_ids"))
+    works = materialize(newest_records(narrow))
+    tags = materialize(tag_texts(works, "id", "title", nodes).select("id", "node_id"))
+    concept_id = F.explode("concept_ids").alias("concept_id")
+    concepts = materialize(works.select(concept_id).groupBy("concept_id").agg(F.count("*").alias("works")))
+
+    # A tag takes its work's concepts along as one list, and they are counted before anything else is shuffled.
+    met = tags.join(works, "id").select("node_id", concept_id)
+    shared = met.groupBy("concept_id", "node_id").agg(F.count("*").alias("shared_works"))
+    node_sizes = tags.groupBy("node_id").agg(F.count("*").alias("node_works"))
+    overlap = F.col("shared_works") / (F.col("works") + F.col("node_works") - F.col("shared_works"))
+    scored = look_up(shared, node_sizes, ["node_id"]).join(concepts, "concept_id").withColumn("overlap", overlap)
+    best = first_per_key(scored.drop("works"), ["concept_id"], [F.desc("overlap"), "node_id"])
+    curated = nodes.select(F.col("id").alias("concept_id"), F.lit(True).alias("curated")).distinct()
+    linked = concepts.join(best, "concept_id", "left").join(curated, "concept_id", "left")
+    figures = or_zero("shared_works").alias("shared_works"), "overlap", known("curated").alias("is_curated")
+    return linked.select("concept_id", "works", "node_id", *figures)
+
+
 def ancestry(nodes: DataFrame) -> DataFrame:
     """Every node (``concept_id``) paired with itself and with each node above it (``node_id``).
 

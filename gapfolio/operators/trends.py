@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gapfolio.functions.measures import compound_growth, gap_score, share, without_negative_zero
 from gapfolio.operators.metrics import concept_momentum, latest_per_key, newest_first, nth_newest, with_lq
 from gapfolio.operators.panel import CELL, PAIR, count_works, global_totals, rolling_author_hits, topic_rows, unit_share
-from gapfolio.operators.relational import first_unclaimed, known, number_rows, or_zero
+from gapfolio.operators.relational import first_unclaimed, known, look_up, number_rows, or_zero
 from gapfolio.settings import DEFAULTS, Settings, Years
 from gapfolio.sources.storage import materialize
 
@@ -169,3 +169,41 @@ def concept_bursts(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame
         share("works", expected).alias("burst_ratio"),
         "first_year",
     )
+
+
+def growth_attribution(facts: DataFrame, baseline: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """Each unit's change in works from one year to the next as a product of three factors (a shift-share analysis).
+
+    ``general_factor`` is the growth of the baseline over the concepts that it rates: those counted in both years and
+    above 0 in the first. ``works_expected`` lets each of the unit's concepts grow as it does there, an unrated one
+    like the whole. ``mix_factor`` is what that adds to general growth, and ``own_factor`` what the unit added itself.
+    """
+
+    def a_year_on(counts: DataFrame, count: str) -> DataFrame:
+        return counts.withColumn("period", F.try_add("period", F.lit(1))).withColumnRenamed(count, f"{count}_previous")
+
+    totals = materialize(global_totals(baseline).where(known("global_works")))
+    earlier = a_year_on(totals.where(F.col("global_works") > 0), "global_works")
+    rated = totals.join(earlier, ["concept_id", "period"])
+    general = (F.sum("global_works") / F.sum("global_works_previous")).alias("general_factor")
+    factors = rated.select("concept_id", "period", share("global_works", "global_works_previous").alias("factor"))
+
+    cells = materialize(count_works(facts, CELL, settings))
+    carried = look_up(a_year_on(cells, "works"), factors, ["concept_id", "period"], "left")
+    units = carried.unionByName(cells, allowMissingColumns=True).groupBy("unit_id", "period").agg(
+        F.sum("works_previous").alias("works_previous"),
+        or_zero(F.sum("works")).alias("works"),
+        or_zero(F.sum(F.col("works_previous") * F.col("factor"))).alias("from_rated"),
+        or_zero(F.sum(F.when(F.col("factor").isNull(), F.col("works_previous")))).alias("unrated"),
+    )
+    expected = F.col("from_rated") + F.col("unrated") * F.col("general_factor")
+    return look_up(units.where(F.col("works_previous") > 0), rated.groupBy("period").agg(general), ["period"]).select(
+        "unit_id",
+        "period",
+        "works_previous",
+        "works",
+        expected.alias("works_expected"),
+        "general_factor",
+        share(expected, F.col("works_previous") * F.col("general_factor")).alias("mix_factor"),
+        share("works", expected).alias("own_factor"),
+    )

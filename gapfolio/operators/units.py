@@ -11,6 +11,8 @@ from gapfolio.operators.relational import greatest_text, look_up
 from gapfolio.operators.rules import AliasRule, apply_overrides, best_alias, compile_alias_rules
 from gapfolio.sources.storage import materialize
 
+UNIT_FIELDS = ("unit_id", "unit_name")
+
 
 def with_affiliation(authorships: DataFrame) -> DataFrame:
     """Add an ``authorship``'s ``raw_affiliation``, ``candidate`` institution and ``search_text``."""
@@ -46,7 +48,7 @@ def resolve_unit(authorships: DataFrame, rules: Sequence[AliasRule]) -> DataFram
         ),
         "institution_ror": F.when(~overridden, F.col("candidate.id")),
     }
-    for field, from_candidate in (("unit_id", F.col("candidate.id")), ("unit_name", F.col("candidate.name"))):
+    for field, from_candidate in zip(UNIT_FIELDS, (F.col("candidate.id"), F.col("candidate.name"))):
         chosen = (
             F.when(overridden, F.col("override")[field])
             .when(aliased, F.coalesce(F.col("rule")[field], from_candidate))

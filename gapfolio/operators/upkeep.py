@@ -17,26 +17,24 @@ AUTHORSHIP = ("work_id", "author_id")
 _VERDICT = "STRUCT<verdict: STRING, holds: BOOLEAN, figure: DOUBLE>"
 
 
-def _with_newest(facts: DataFrame) -> DataFrame:
-    """The rows that have a work, and whether each ``is_newest``, that is of its authorship's newest harvest.
+def newest_harvests(facts: DataFrame) -> DataFrame:
+    """The distinct rows of each authorship's newest harvest; rows without a work are left out.
 
-    Few authorships come more than once. They are found from three columns, so whole rows are not shuffled.
+    Few authorships come more than once. They are found from three columns, so whole rows are shuffled just once.
     """
     rows = facts.where(known("work_id"))
     span = F.min("harvested_at").alias("oldest"), F.max("harvested_at").alias("newest")
     repeated = materialize(rows.groupBy(*AUTHORSHIP).agg(*span).where(F.col("oldest") < F.col("newest")))
     is_newest = F.col("harvested_at") == F.coalesce("newest", "harvested_at")
-    return rows.join(repeated, list(AUTHORSHIP), "left").select(*facts.columns, is_newest.alias("is_newest"))
-
+    return rows.join(repeated, list(AUTHORSHIP), "left").where(is_newest).select(*facts.columns).distinct()
 
-def newest_harvests(facts: DataFrame) -> DataFrame:
-    """The distinct rows of each authorship's newest harvest; rows without a work are left out."""
-    return _with_newest(facts).where("is_newest").drop("is_newest").distinct()
 
-
-def superseded_harvests(facts: DataFrame) -> DataFrame:
-    """The rows that a newer harvest of their authorship replaces."""
-    return _with_newest(facts).where("NOT is_newest").drop("is_newest")
+def repeated_authorships(facts: DataFrame) -> DataFrame:
+    """The stored rows of the authorships that ``newest_harvests`` may change: several harvests or a concept twice."""
+    several = F.min("harvested_at") < F.max("harvested_at")
+    is_repeated = (several | (F.count("*") > F.count_distinct("concept_id"))).alias("is_repeated")
+    repeated = facts.where(known("work_id")).groupBy(*AUTHORSHIP).agg(is_repeated).where("is_repeated")
+    return materialize(facts.join(materialize(repeated), list(AUTHORSHIP), "left_semi"))
 
 
 def classify_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
@@ -71,6 +69,12 @@ def recount_touched_cells(facts: DataFrame, moved: DataFrame, settings: Settings
     return touched.join(unit_cells(rows, settings), list(CELL), "left").fillna(0, ["works", "authors_touching"])
 
 
+def recount_all_cells(facts: DataFrame, stored_cells: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The counts in ``facts`` of all their cells and of the stored ones; 0 if none is left."""
+    both = stored_cells.select(*CELL).join(unit_cells(facts, settings), list(CELL), "full")
+    return both.fillna(0, ["works", "authors_touching"])
+
+
 def cell_changes(stored_cells: DataFrame, recounted: DataFrame) -> DataFrame:
     """The change feed: an ``insert``, ``update`` or ``delete`` for each recounted cell that differs."""
     before = stored_cells.select(*CELL, F.struct("works", "authors_touching").alias("before"))
@@ -86,6 +90,27 @@ def cell_changes(stored_cells: DataFrame, recounted: DataFrame) -> DataFrame:
     return counts.where(differs).select(*CELL, change.alias("change_type"), *counts.drop(*CELL).columns)
 
 
+def roster_changes(before: DataFrame, after: DataFrame, listed: DataFrame) -> DataFrame:
+    """What a sync with the ``listed`` authors did, for everyone who is listed or had facts.
+
+    The ``action`` is ``keep`` for both, ``fetch`` for the listed without facts and ``remove`` for the unlisted.
+    ``works_lost`` counts the author's works that no fact has afterwards, so not those shared with a listed author.
+    """
+    authorships = before.groupBy(*AUTHORSHIP).agg(F.count("*").alias("rows_before"))
+    lost = authorships.where(known("work_id")).join(after.select("work_id").distinct(), "work_id", "left_anti")
+    one = F.lit(1).cast("long")
+    tallies = [
+        authorships.drop("work_id"),
+        after.select("author_id", one.alias("rows_after")),
+        lost.select("author_id", one.alias("works_lost")),
+        listed.select("author_id", one.alias("listings")),
+    ]
+    figures = ("rows_before", "rows_after", "works_lost")
+    authors = union_all(tallies).groupBy("author_id").agg(*[or_zero(F.sum(n)).alias(n) for n in (*figures, "listings")])
+    action = F.when(F.col("listings") == 0, "remove").when(F.col("rows_before") == 0, "fetch").otherwise("keep")
+    return authors.select("author_id", action.alias("action"), *figures)
+
+
 def merged_facts(facts: DataFrame, updates: DataFrame) -> DataFrame:
     """The rows that merging ``updates`` into ``facts`` leaves, without storing them or dropping copies."""
     pooled = (

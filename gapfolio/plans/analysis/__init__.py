@@ -109,3 +109,8 @@ def peer_benchmark(
 ) -> DataFrame:
     """Each unit's recent portfolio against that of the named peer organisations."""
     return peers.peer_benchmark(*read_tables(spark, data_dir, "work_facts", "peer_units"), years, settings)
+
+
+def growth_attribution(spark: SparkSession, data_dir: str, settings: Settings = EDITION) -> DataFrame:
+    """How much of each unit's yearly change in output is general growth, its mix of concepts, and its own doing."""
+    return trends.growth_attribution(*read_tables(spark, data_dir, "work_facts", "concept_baseline"), settings)

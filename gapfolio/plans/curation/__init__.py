@@ -3,11 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gapfolio.jobs import review
-from gapfolio.operators import affiliations, identity, peers, quality, taxonomy
+from gapfolio.operators import affiliations, identity, peers, quality, reconciliation, taxonomy
 from gapfolio.plans.edition import EDITION
 from gapfolio.settings import Settings
 from gapfolio.sources.storage import scratch_dir
-from gapfolio.sources.tables import read_table, read_tables
+from gapfolio.sources.tables import read_curation, read_table, read_tables
 
 
 def work_docs_validation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -65,3 +65,14 @@ def peer_name_matches(spark: SparkSession, data_dir: str) -> DataFrame:
 def taxonomy_keyword_tags(spark: SparkSession, data_dir: str) -> DataFrame:
     """The taxonomy nodes whose keywords each work's title matches."""
     return taxonomy.keyword_tags(*read_tables(spark, data_dir, "work_docs", "taxonomy_nodes"))
+
+
+def concept_taxonomy_links(spark: SparkSession, data_dir: str, settings: Settings = EDITION) -> DataFrame:
+    """The curated topic that covers most nearly the same works as each harvested concept."""
+    return taxonomy.concept_links(*read_tables(spark, data_dir, "work_docs", "taxonomy_nodes"), settings)
+
+
+def roster_omissions(spark: SparkSession, data_dir: str, settings: Settings = EDITION) -> DataFrame:
+    """People who publish from a harvested unit but are not on the roster, and the works that it loses through them."""
+    docs, lists = read_table(spark, data_dir, "work_docs"), read_curation(spark, data_dir)
+    return reconciliation.roster_omissions(docs, lists, settings.start_date)

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from gapfolio.learning import archetypes, forecast, placement, recommend, themes
-from gapfolio.operators import metrics, panel, sketches
+from gapfolio.operators import metrics, panel, resampling, sketches
 from gapfolio.plans.edition import EDITION, HELD_OUT_FROM, RECENT_YEARS, REPORT_YEAR
 from gapfolio.settings import Settings, Years
 from gapfolio.sources import files
@@ -98,3 +98,8 @@ def discover_research_themes(spark: SparkSession, data_dir: str, output_dir: str
     """Each institution's mix of the themes found in titles, and how much of each the taxonomy misses."""
     docs, nodes = read_tables(spark, data_dir, "work_docs", "taxonomy_nodes")
     return themes.discover_themes(docs, nodes, output_dir or scratch_dir(spark, "themes"))
+
+
+def gap_stability(spark: SparkSession, data_dir: str, settings: Settings = EDITION) -> DataFrame:
+    """How likely each gap in a growing concept is to stand, and its mean score, when the works are resampled."""
+    return resampling.gap_stability(*read_tables(spark, data_dir, "work_facts", "concept_baseline"), settings)

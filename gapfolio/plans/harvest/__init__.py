@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gapfolio.jobs import harvest as jobs
+from gapfolio.jobs.fact_store import read_facts
 from gapfolio.operators import documents, harvest, roster
 from gapfolio.operators.rules import compile_alias_rules
 from gapfolio.operators.units import resolve_unit
@@ -67,4 +68,10 @@ def harvest_from_pages(spark: SparkSession, data_dir: str, output_dir: str | Non
     """Write and return the fact table of the authors whose saved pages are complete."""
     output_dir = output_dir or scratch_dir(spark, "harvest")
     jobs.run_page_harvest(read_table(spark, data_dir, "result_pages"), read_curation(spark, data_dir), output_dir)
-    return jobs.read_facts(spark, output_dir)
+    return read_facts(spark, output_dir)
+
+
+def harvest_reconciliation(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Per roster author, the works that the fetches withhold from them or credit to them without naming them."""
+    pages, staff = read_tables(spark, data_dir, "result_pages", "roster")
+    return jobs.reconcile_fetches(pages, staff, output_dir or scratch_dir(spark, "reconciliation"))

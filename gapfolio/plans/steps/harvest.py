@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from gapfolio.functions import documents as expressions
 from gapfolio.jobs import harvest as jobs
+from gapfolio.jobs.fact_store import read_baseline, read_facts
 from gapfolio.jobs.warehouse import row_counts
 from gapfolio.operators import dashboard, documents, harvest, roster, rules, units
 from gapfolio.operators.relational import union_all
@@ -105,7 +106,7 @@ def write_fact_tables(spark: SparkSession, data_dir: str, output_dir: str | None
     """Write the stored facts and their baseline as a harvest does, and count both as read back."""
     output_dir = output_dir or scratch_dir(spark, "harvest")
     jobs.write_fact_tables(read_table(spark, data_dir, "work_facts").select(*FACT_COLUMNS), output_dir)
-    return row_counts({"works": jobs.read_facts(spark, output_dir), "globals": jobs.read_baseline(spark, output_dir)})
+    return row_counts({"works": read_facts(spark, output_dir), "globals": read_baseline(spark, output_dir)})
 
 
 def _roster_authorships(spark: SparkSession, data_dir: str) -> DataFrame:

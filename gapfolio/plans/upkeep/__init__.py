@@ -2,30 +2,38 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gapfolio.jobs import upkeep
+from gapfolio.jobs import history, reports, upkeep
+from gapfolio.jobs.fact_store import FACTS, fact_store, store_facts
 from gapfolio.operators.metrics import gap_scorecard
+from gapfolio.operators.roster import validate_roster
 from gapfolio.operators.upkeep import merged_facts, verdict_changes
 from gapfolio.plans.edition import EDITION
 from gapfolio.settings import Settings
 from gapfolio.sources import files, schemas
 from gapfolio.sources.csv_records import lines_of
 from gapfolio.sources.storage import scratch_dir
-from gapfolio.sources.tables import read_table, read_tables
+from gapfolio.sources.tables import read_curation, read_table, read_tables
+
+
+def fact_file_gate(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Whether each handed-in CSV file is sound, has faulty records, or lacks a column that the models need."""
+    lines = lines_of(read_table(spark, data_dir, "fact_files"))
+    return upkeep.check_fact_files(lines, output_dir or scratch_dir(spark, "checked")).drop("file_name")
 
 
 def load_fact_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Load the handed-in CSV files into one typed table and return it; bad records are set aside."""
     output_dir = output_dir or scratch_dir(spark, "loaded")
     upkeep.load_fact_files(lines_of(read_table(spark, data_dir, "fact_files")), output_dir)
-    return files.read_dataset(spark, f"{output_dir}/{upkeep.FACTS}", f"file_id BIGINT, {schemas.FACTS}")
+    return files.read_dataset(spark, f"{output_dir}/{FACTS}", f"file_id BIGINT, {schemas.FACTS}")
 
 
 def fact_upsert(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store the facts unless they are stored already, merge the later harvests in and return the table."""
     store_dir = output_dir or scratch_dir(spark, "fact-store")
-    upkeep.store_facts(read_table(spark, data_dir, "work_facts"), store_dir)
+    store_facts(read_table(spark, data_dir, "work_facts"), store_dir)
     upkeep.merge_updates(read_table(spark, data_dir, "fact_updates"), store_dir)
-    return upkeep.fact_store(spark, store_dir).read()
+    return fact_store(spark, store_dir).read()
 
 
 def incremental_cell_refresh(
@@ -44,6 +52,34 @@ def pending_verdict_changes(spark: SparkSession, data_dir: str, settings: Settin
 
 
 def reassign_units(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Write the facts with today's overrides and alias rules applied, and return what moved."""
-    inputs = read_tables(spark, data_dir, "work_facts", "unit_aliases", "author_overrides")
-    return upkeep.reassign_units(*inputs, output_dir or scratch_dir(spark, "reassigned"))
+    """Store the facts unless they are stored already, apply today's overrides and alias rules and return what moved."""
+    store_dir = output_dir or scratch_dir(spark, "fact-store")
+    store_facts(read_table(spark, data_dir, "work_facts"), store_dir)
+    return upkeep.reassign_units(*read_tables(spark, data_dir, "unit_aliases", "author_overrides"), store_dir)
+
+
+def roster_sync(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Remove unlisted authors from the stored facts, and return who is kept, removed or still to be fetched."""
+    store_dir, staff = output_dir or scratch_dir(spark, "fact-store"), read_table(spark, data_dir, "roster")
+    validate_roster(staff)
+    store_facts(read_table(spark, data_dir, "work_facts"), store_dir)
+    return upkeep.sync_roster(staff, store_dir)[0]
+
+
+def fact_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Store the history of the facts, extend it by the later harvests and return when each fact was in force."""
+    store_dir = output_dir or scratch_dir(spark, "fact-store")
+    if not history.history_store(spark, store_dir).next_version():
+        history.extend_history(read_table(spark, data_dir, "work_facts"), store_dir)
+    history.extend_history(read_table(spark, data_dir, "fact_updates"), store_dir)
+    return history.read_history(spark, store_dir)
+
+
+def portfolio_upkeep(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = EDITION
+) -> DataFrame:
+    """Harvest, merge both fact tables, reassign units and export, on one stored table; returns the exported gaps."""
+    store_dir = output_dir or scratch_dir(spark, "portfolio")
+    docs, nodes, *deliveries = read_tables(spark, data_dir, "work_docs", "taxonomy_nodes", "work_facts", "fact_updates")
+    upkeep.keep_portfolio(docs, read_curation(spark, data_dir), deliveries, nodes, store_dir, settings)
+    return reports.read_gap_overview(spark, f"{store_dir}/{reports.EXPORTS}")

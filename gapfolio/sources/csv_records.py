@@ -1,82 +1,202 @@
-"""Cutting CSV files of any size into records, with many tasks per file.
+"""Cutting CSV files of any size into records and fields, with many tasks per file and each file's own header.
 
-A quoted field may hold line breaks, so Spark gives such a file to a single task. But a line begins in one of
-just two states, inside or outside quotes, and either keeps, flips or fixes that state. Files are therefore
-read line by line, and running sums within blocks of lines and then over the blocks tell where records begin.
+A quoted field may hold line breaks, so Spark's reader gives such a file to a single task. It also applies one header
+to all files and cannot tell a short record from one with empty fields. But a line begins in one of just two states,
+inside or outside quotes, and either keeps, flips or fixes that state. So each block of lines is traced for both
+states where it is read, the blocks' outcomes are chained per file, and only records of several lines are shuffled.
 """
 
+from collections.abc import Callable, Iterator, Sequence
+from itertools import pairwise
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gapfolio.functions.text import non_empty
+from gapfolio.operators.relational import look_up
 from gapfolio.sources.storage import materialize
 
 # A quote opens only at the start of a field and, if it never closes, takes the rest of the file.
 # Every quantifier is possessive, so matching is linear and needs no stack however long a field is.
-QUOTED_TEXT = r'(?:[^"]++|"")*+'
-_OPEN_AT_END = rf'(?:(?:"{QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{QUOTED_TEXT}\z'
+_QUOTED_TEXT = r'(?:[^"]++|"")*+'
+_OPEN_AT_END = rf'(?:(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+,)*+"{_QUOTED_TEXT}\z'
+_FIELD = rf'(?:"{_QUOTED_TEXT}"?+)?+[^,]*+'
+_UNCLOSED_FIELD = rf'\A"{_QUOTED_TEXT}\z'
 _BYTE_ORDER_MARK = r"\A\x{FEFF}"
 BLOCK_LINES = 1 << 16
 
+_STARTS = {"if_outside": False, "if_inside": True}
+_TRACE = "STRUCT<before: BOOLEAN, after: BOOLEAN, records: BIGINT>"
+
+
+class ParsedCsv(NamedTuple):
+    """CSV files taken apart.
+
+    Attributes:
+        files: ``file_id``, ``file_name``, the ``header`` line and its ``names``; no names without a sound header.
+        records: ``file_id``, ``record_no`` from 1, the ``record`` as written, the wanted columns in the struct
+            ``text``, null where empty or absent, and a ``fault``: ``unclosed_quote``, ``field_count`` or null.
+        scratch: the stored tables behind both, for ``storage.release``.
+    """
+
+    files: DataFrame
+    records: DataFrame
+    scratch: tuple[DataFrame, ...]
 
-def scan_lines(spark: SparkSession, path: str, **options: object) -> DataFrame:
-    """Each ``line`` of the files at a path, with ``file_id``, ``file_name`` and its order by ``block`` and ``at``."""
-    lines = spark.read.options(**options).text(path, lineSep="\n").withColumn("at", F.monotonically_increasing_id())
-    name = F.col("_metadata.file_path")
-    block = F.struct("_metadata.file_block_start", F.expr(f"at div {BLOCK_LINES}"))
-    placed = lines.select(F.xxhash64(name), name, block, "at", "value")
-    return placed.toDF("file_id", "file_name", "block", "at", "line")
+
+def scan_lines(spark: SparkSession, path: str, bare_cr: bool = False, **options: object) -> DataFrame:
+    """Each ``line`` of the files at a path with its ``ending``, ``file_id``, ``file_name`` and ``block``, in order.
+
+    LF and CRLF end a line, and with ``bare_cr`` a lone CR does too. Files are shared among tasks only at LF, so
+    a file that has none must fit into one task. An empty file has one empty line.
+    """
+    text = spark.read.options(**options).text(path, lineSep="\n")
+    listed = spark.createDataFrame(pa.table({"path": pa.array(text.inputFiles(), pa.string())}))
+    placed = text.select("_metadata.file_path", "_metadata.file_block_start", "value")
+    chunks = placed.union(listed.coalesce(1).select("path", F.lit(-1), F.lit(""))).toDF("path", "block", "chunk")
+    name = F.replace("path", F.lit(":///"), F.lit(":/"))
+    return _lines(chunks.withColumns({"file_id": F.xxhash64(name), "file_name": name}), bare_cr)
 
 
 def lines_of(files: DataFrame, block_lines: int = BLOCK_LINES) -> DataFrame:
     """What ``scan_lines`` gives, for files that are rows of ``file_id``, ``file_name`` and ``csv_text``."""
-    lines = files.select("file_id", "file_name", F.posexplode(F.split("csv_text", "\n")).alias("at", "line"))
-    return lines.withColumn("block", F.expr(f"at div {block_lines}"))
+    text = F.regexp_replace(F.coalesce("csv_text", F.lit("")), _BYTE_ORDER_MARK, "")
+    chunks = files.select("file_id", "file_name", F.posexplode(F.split(text, "\n")).alias("at", "chunk"))
+    return _lines(chunks.withColumn("block", F.expr(f"at div {block_lines}")), bare_cr=False)
 
 
-def split_records(lines: DataFrame) -> DataFrame:
-    """Each file's ``record`` texts with their ``record_no`` from 0; empty lines and a byte-order mark are skipped."""
-    block = ["file_id", "block"]
-    in_block, in_file = Window.partitionBy(*block).orderBy("at"), Window.partitionBy("file_id").orderBy("block")
-    line = F.col("line")
-    unmarked = F.regexp_replace(line, _BYTE_ORDER_MARK, "")
-    ends_inside = {
-        "from_outside": line.contains('"') & unmarked.rlike(rf"\A{_OPEN_AT_END}"),
-        "from_inside": ~line.contains('"') | line.rlike(rf'\A{QUOTED_TEXT}(?:\z|"[^,]*+,{_OPEN_AT_END})'),
-    }
-    # Each block is worked out for both states in which it may begin.
-    traced = lines.withColumns(ends_inside)
-    for name, start in (("if_outside", False), ("if_inside", True)):
-        traced = traced.withColumn("before", _begins_inside(in_block, start))
-        after = F.when(F.col("before"), F.col("from_inside")).otherwise(F.col("from_outside"))
-        records = F.count_if(~F.col("before") & ~unmarked.isin("", "\r")).over(in_block)
-        traced = traced.withColumn(name, F.struct("before", after.alias("after"), records.alias("records")))
-    traced = materialize(traced.drop("before", *ends_inside))
+def parse_csv(
+    lines: DataFrame, columns: Sequence[str], column_name: Callable[[Column], Column] = lambda header: header
+) -> ParsedCsv:
+    """The files' headers and records. Each of ``columns`` is bound to the first header that ``column_name`` maps to it.
 
-    state = F.when(F.col("inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
-    blocks = (
-        traced.groupBy(*block)
-        .agg(*[F.max_by(name, "at").alias(name) for name in ("if_outside", "if_inside")])
-        .withColumns({"from_outside": F.col("if_outside.after"), "from_inside": F.col("if_inside.after")})
-        .withColumn("inside", _begins_inside(in_file, False))
-        .select(*block, "inside", (F.sum(state.records).over(in_file) - state.records).alias("earlier"))
+    Empty lines and a byte-order mark are skipped, quotes inside quotes are doubled and nothing is trimmed.
+    """
+    traced = materialize(_traced(lines))
+    blocks = materialize(_chained_blocks(traced))
+    opening = blocks.where((F.col("earlier") == 0) | ((F.col("earlier") == 1) & F.col("inside")))
+    early = traced.where((F.col("if_outside.records") <= 1) | (F.col("if_inside.records") <= 1))
+    headers = _records(early, opening).where(F.col("record_no") == 0)
+    names = F.when(~_is_unclosed("fields"), F.transform("fields", lambda raw: column_name(_field_value(raw))))
+    files = materialize(
+        blocks.where("is_first")
+        .join(headers, "file_id", "left")
+        .select("file_id", "file_name", F.col("record").alias("header"), F.coalesce(names, F.array()).alias("names"))
     )
-    record_no = (F.col("earlier") + state.records - 1).alias("record_no")
-    placed = (
-        traced.join(materialize(blocks), block)
-        .where(state.before | ~unmarked.isin("", "\r"))
-        .select("file_id", "file_name", record_no, "block", "at", "line", (state.before | state.after).alias("partial"))
+
+    places = F.array(*[F.array_position("names", name).cast("int") - 1 for name in columns])
+    layouts = files.select("file_id", F.size("names").alias("width"), places.alias("places"))
+    rows = look_up(_records(traced, blocks).where(F.col("record_no") > 0), layouts, ["file_id"])
+    text = [_field_value(F.get("fields", F.col("places")[at])).alias(name) for at, name in enumerate(columns)]
+    fault = F.when(_is_unclosed("fields"), "unclosed_quote").when(F.size("fields") != F.col("width"), "field_count")
+    records = rows.select("file_id", "record_no", "record", F.struct(*text).alias("text"), fault.alias("fault"))
+    return ParsedCsv(files, records, (traced, blocks, files))
+
+
+def _lines(chunks: DataFrame, bare_cr: bool) -> DataFrame:
+    """Lines from the ``chunk`` of text before each LF."""
+    crlf = F.col("chunk").endswith("\r")
+    line = F.when(crlf, F.left("chunk", F.length("chunk") - 1)).otherwise(F.col("chunk"))
+    ending = F.when(crlf, "\r\n").otherwise("\n")
+    lines = chunks.select("file_id", "file_name", "block", line.alias("line"), ending.alias("ending"))
+    if not bare_cr:
+        return lines
+    parts = F.when(F.col("line").contains("\r"), F.split("line", "\r")).otherwise(F.array("line"))
+    cut = lines.withColumn("line", parts)
+    pieces = cut.withColumn("last", F.size("line") - 1).select("*", F.posexplode_outer("line").alias("at", "piece"))
+    ending = F.when(F.col("at") < F.col("last"), "\r").otherwise(F.col("ending"))
+    return pieces.withColumns({"line": F.col("piece"), "ending": ending}).select(*lines.columns)
+
+
+def _traced(lines: DataFrame) -> DataFrame:
+    """Add, for both states in which a block may begin: the state around each line, and the records begun so far."""
+
+    def trace(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        block, carried = None, {}
+        for batch in batches:
+            files, blocks, *flags = (column.to_numpy(zero_copy_only=False) for column in batch.flatten())
+            edges, parts = np.flatnonzero((np.diff(files) != 0) | (np.diff(blocks) != 0)) + 1, []
+            for first, stop in pairwise([0, *edges, len(batch)]):
+                if block != (files[first], blocks[first]):
+                    block, carried = (files[first], blocks[first]), {name: (_STARTS[name], 0) for name in _STARTS}
+                traces = {name: _follow(*carried[name], *(flag[first:stop] for flag in flags)) for name in _STARTS}
+                carried = {name: (after[-1], records[-1]) for name, (_, after, records) in traces.items()}
+                both = [pa.StructArray.from_arrays(each, ["before", "after", "records"]) for each in traces.values()]
+                parts.append(pa.StructArray.from_arrays(both, list(_STARTS)))
+            yield pa.concat_arrays(parts)
+
+    line = F.col("line")
+    from_outside = line.contains('"') & line.rlike(rf"\A{_OPEN_AT_END}")
+    from_inside = ~line.contains('"') | line.rlike(rf'\A{_QUOTED_TEXT}(?:\z|"[^,]*+,{_OPEN_AT_END})')
+    flags = F.struct("file_id", "block", from_outside, from_inside, line != "")
+    traces = F.arrow_udf(trace, ", ".join(f"{name} {_TRACE}" for name in _STARTS)).asNondeterministic()(flags)
+    place = F.monotonically_increasing_id().alias("at")
+    return lines.withColumn("traces", traces).select(*lines.columns, "traces.*", place)
+
+
+def _follow(
+    inside: bool, records: int, from_outside: np.ndarray, from_inside: np.ndarray, filled: np.ndarray
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Whether each line begins and ends inside quotes: the last state that a line fixed, flipped as often as since."""
+    fixes, fixed = np.append(True, from_outside == from_inside), np.append(inside, from_outside)
+    flipped = np.logical_xor.accumulate(np.append(False, from_outside & ~from_inside))
+    states = (fixed ^ flipped)[np.maximum.accumulate(np.arange(len(fixes)) * fixes)] ^ flipped
+    return states[:-1], states[1:], records + np.cumsum(~states[:-1] & filled)
+
+
+def _chained_blocks(traced: DataFrame) -> DataFrame:
+    """Whether each block begins ``inside`` quotes, and how many records of its file begin ``earlier``."""
+    ends = [F.max_by(f"{name}.after", "at").alias(f"after_{name}") for name in _STARTS]
+    counts = [F.max(f"{name}.records").alias(f"records_{name}") for name in _STARTS]
+    in_file = Window.partitionBy("file_id").orderBy("block")
+    records = F.when(F.col("inside"), F.col("records_if_inside")).otherwise(F.col("records_if_outside"))
+    return (
+        traced.groupBy("file_id", "file_name", "block")
+        .agg(*ends, *counts)
+        .withColumns({"inside": _begins_inside(in_file), "is_first": F.row_number().over(in_file) == 1})
+        .withColumn("earlier", F.sum(records).over(in_file) - records)
     )
-    key = ["file_id", "file_name", "record_no"]
-    pieces = F.sort_array(F.collect_list(F.struct("block", "at", "line")))["line"]
-    joined = placed.where("partial").groupBy(*key).agg(F.array_join(pieces, "\n").alias("line"))
-    record = F.regexp_replace(F.when(F.col("record_no") == 0, unmarked).otherwise(line), r"\r\z", "")
-    return placed.where(~F.col("partial")).select(*key, "line").unionByName(joined).select(*key, record.alias("record"))
 
 
-def _begins_inside(order: WindowSpec, start: bool) -> Column:
-    """Whether a row begins inside quotes: the last state that a row fixed, flipped as often as it was since."""
+def _begins_inside(order: WindowSpec) -> Column:
+    """``_follow`` over the blocks of a file, which begins outside quotes."""
     earlier = order.rowsBetween(Window.unboundedPreceding, -1)
-    from_outside, from_inside = F.col("from_outside"), F.col("from_inside")
+    from_outside, from_inside = F.col("after_if_outside"), F.col("after_if_inside")
     flipped = F.count_if(from_outside & ~from_inside).over(earlier) % 2 == 1
     fixed = F.last(F.when(from_outside == from_inside, from_outside != flipped), ignorenulls=True).over(earlier)
-    return F.coalesce(fixed, F.lit(start)) != flipped
+    return F.coalesce(fixed, F.lit(False)) != flipped
+
+
+def _records(traced: DataFrame, blocks: DataFrame) -> DataFrame:
+    """The ``record`` texts that these lines make, with their ``record_no`` from 0 and their raw ``fields``."""
+    state = F.when(F.col("inside"), F.col("if_inside")).otherwise(F.col("if_outside"))
+    placed = (
+        traced.join(blocks.select("file_id", "block", "inside", "earlier"), ["file_id", "block"])
+        .where(state.before | (F.col("line") != ""))
+        .withColumn("record_no", F.col("earlier") + state.records - 1)
+    )
+    key, is_partial = ["file_id", "record_no"], state.before | state.after
+    pieces = F.sort_array(F.collect_list(F.struct("block", "at", "line", "ending")))
+    parts = F.transform("pieces", lambda piece, at: F.concat_ws("", F.get("pieces", at - 1).ending, piece.line))
+    joined = placed.where(is_partial).groupBy(*key).agg(pieces.alias("pieces")).select(*key, F.array_join(parts, ""))
+    records = placed.where(~is_partial).select(*key, F.col("line").alias("record")).union(joined)
+
+    quoted = F.regexp_extract_all(F.concat(F.lit(","), "record"), F.lit(f",({_FIELD})"), 1)
+    return records.withColumn("fields", F.when(F.col("record").contains('"'), quoted).otherwise(F.split("record", ",")))
+
+
+def _is_unclosed(fields: str) -> Column:
+    return F.element_at(fields, -1).rlike(_UNCLOSED_FIELD)
+
+
+def _field_value(raw: Column) -> Column:
+    within, behind = (F.regexp_extract(raw, rf'(?s)\A"({_QUOTED_TEXT})"?+(.*+)', group) for group in (1, 2))
+    unquoted = (
+        F.when(~raw.startswith('"'), raw)
+        .when(F.locate('"', raw, 2) == F.length(raw), F.btrim(raw, F.lit('"')))
+        .otherwise(F.concat(F.replace(within, F.lit('""'), F.lit('"')), behind))
+    )
+    return non_empty(unquoted)

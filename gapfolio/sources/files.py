@@ -15,7 +15,7 @@ from pyspark.sql.types import IntegralType, StringType, StructField, StructType
 from gapfolio.errors import InputError
 from gapfolio.functions.text import non_blank, strip, whole_number
 from gapfolio.sources import schemas, storage
-from gapfolio.sources.csv_records import scan_lines, split_records
+from gapfolio.sources.csv_records import ParsedCsv, parse_csv, scan_lines
 
 log = logging.getLogger(__name__)
 
@@ -24,7 +24,8 @@ _CSV = {"header": True, "escape": '"', "ignoreLeadingWhiteSpace": False, "ignore
 # Without enforceSchema, a file whose header differs from the others' fails instead of being misread.
 _CSV_READ = {**_CSV, "multiLine": True, "enforceSchema": False}
 _CSV_WRITE = {**_CSV, "emptyValue": ""}
-SPLIT_BYTES = 64 << 20
+MALFORMED_RECORDS = "malformed records"
+_NAMED_FILES = 10
 
 FINISHED_MARKER = "_SUCCESS"
 _UNFINISHED_FOLDER = "_temporary"
@@ -60,11 +61,18 @@ def scan_csv_text(spark: SparkSession, path: str, renames: Mapping[str, str] | N
     return text.toDF(*[names.get(header, header) for header in headers])
 
 
-def scan_csv_typed(spark: SparkSession, path: str, schema: str, renames: Mapping[str, str] | None = None) -> DataFrame:
-    """The table of ``convert_csv``; unreadable values are logged."""
-    table, unreadable = convert_csv(spark, path, schema, renames)
-    if unreadable:
-        log.warning("%s has unreadable values, which are taken as null: %s", path, unreadable)
+def scan_csv_typed(
+    spark: SparkSession,
+    path: str,
+    schema: str,
+    renames: Mapping[str, str] | None = None,
+    required: Sequence[str] | None = None,
+    exact_headers: bool = False,
+) -> DataFrame:
+    """The table of ``convert_csv``; its faults are logged."""
+    table, faults = convert_csv(spark, path, schema, renames, required, exact_headers)
+    if faults:
+        log.warning("%s has malformed records or unreadable values, which are taken as null: %s", path, faults)
     return table
 
 
@@ -73,39 +81,50 @@ def convert_csv(
     path: str,
     schema: str,
     renames: Mapping[str, str] | None = None,
-    split_bytes: int = SPLIT_BYTES,
+    required: Sequence[str] | None = None,
+    exact_headers: bool = False,
 ) -> tuple[DataFrame, dict[str, int]]:
-    """CSV files parsed once into a typed scratch table, and the number of unreadable values per column that has any.
+    """CSV files parsed once into a typed scratch table, and the faults found, if any.
 
-    Columns are bound by header name; Spark alone would bind them by position. A missing column is an
-    error unless it is one of ``schemas.DESCRIPTIVE_COLUMNS``, on which no figure depends. If a file is
-    larger than ``split_bytes``, the files are shared among many tasks.
+    Files of every size go through the same parser and are shared among tasks. LF, CRLF and a lone CR end a record,
+    and inside quotes each stays as it is. Each file's columns are bound by its own header, in any case unless
+    ``exact_headers``. A file that lacks one of ``required`` is an error; by default those are all columns but
+    ``schemas.DESCRIPTIVE_COLUMNS``. Every record gives a row. The faults are the unreadable values per column,
+    which become null, and the ``MALFORMED_RECORDS``, which have an unclosed quote or the wrong number of fields.
     """
-    text = scan_csv_text(spark, path, renames)
+    require_input(spark, path)
     fields = StructType.fromDDL(schema)
-    if absent := [name for name in fields.names if name not in {*text.columns, *schemas.DESCRIPTIVE_COLUMNS}]:
-        raise InputError(f"{path} lacks the columns {absent}; it has {text.columns}. Other headers can be renamed.")
-    if not spark.read.load(path, "binaryFile").where(F.col("length") > split_bytes).isEmpty():
-        text = _scan_in_splits(spark, path, text.columns)
 
-    checked = [field for field in fields if field.name in text.columns and field.dataType != StringType()]
-    faults = [F.when(non_blank(field.name).isNotNull() & _typed(field).isNull(), field.name) for field in checked]
+    def column_name(header: Column) -> Column:
+        plain = F.lower(strip(header))
+        renamed = [F.when(plain == old.lower(), new) for old, new in (renames or {}).items()]
+        return F.coalesce(*renamed, header if exact_headers else plain)
+
+    parsed = parse_csv(scan_lines(spark, path, bare_cr=True), fields.names, column_name)
+    if required is None:
+        required = [name for name in fields.names if name not in schemas.DESCRIPTIVE_COLUMNS]
+    if lacking := lacking_columns(parsed, required):
+        raise InputError(f"{lacking} Other headers can be renamed.")
+
+    checked = [field for field in fields if field.dataType != StringType()]
+    faults = {field.name: non_blank(field.name).isNotNull() & _typed(field).isNull() for field in checked}
+    faults[MALFORMED_RECORDS] = F.col("_fault").isNotNull()
+    text = parsed.records.select("text.*", F.col("fault").alias("_fault"))
     table, counts = storage.materialize_observed(
-        bind_by_name(text, schema, F.array_compact(F.array(F.lit(None).cast("string"), *faults)).alias("_unreadable")),
-        F.count("*"),
-        *[F.count_if(F.array_contains("_unreadable", field.name)) for field in checked],
+        bind_by_name(text, schema, F.array(*faults.values()).alias("_faults")),
+        *[F.count_if(F.col("_faults")[place]) for place in range(len(faults))],
     )
-    return table.drop("_unreadable"), {field.name: count for field, count in zip(checked, counts[1:]) if count}
+    storage.release(*parsed.scratch)
+    return table.drop("_faults"), {name: count for name, count in zip(faults, counts) if count}
 
 
-def _scan_in_splits(spark: SparkSession, path: str, names: Sequence[str]) -> DataFrame:
-    """The rows of ``scan_csv_text``, whose columns are ``names``, in no particular order."""
-    layout = ", ".join(f"field{place} STRING" for place in range(len(names)))
-    options = {name: str(value).lower() for name, value in _CSV.items()}
-    records = split_records(scan_lines(spark, path)).withColumn("fields", F.from_csv("record", layout, options))
-    if records.where(F.col("record_no") == 0).select(F.lower(F.to_json("fields"))).distinct().count() > 1:
-        raise InputError(f"The files at {path} have different headers.")
-    return records.where(F.col("record_no") > 0).select("fields.*").toDF(*names)
+def lacking_columns(parsed: ParsedCsv, required: Sequence[str]) -> str:
+    """A message that names the first files whose headers lack some of these columns; empty if none does."""
+    missing = F.array_except(F.lit(list(required)).cast("array<string>"), "names").alias("missing")
+    lacking = parsed.files.select("file_name", missing).where(F.size("missing") > 0)
+    named = lacking.orderBy("file_name").take(_NAMED_FILES)
+    rest = [f"So do {lacking.count() - _NAMED_FILES} more files."] if len(named) == _NAMED_FILES else []
+    return " ".join([f"{name} lacks the columns {columns}." for name, columns in named] + rest)
 
 
 def _typed(field: StructField) -> Column:

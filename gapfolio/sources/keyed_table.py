@@ -1,122 +1,246 @@
 """Upserts on plain Parquet, for merges and streams that must not read or rewrite a large table each time."""
 
-from collections.abc import Iterable
+import logging
+from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from gapfolio.operators.relational import greatest_rows_per_key, with_keys, without_keys
+from gapfolio.errors import InputError
+from gapfolio.operators.relational import greatest_rows_per_key, union_all, with_keys, without_keys
 from gapfolio.sources import storage
-from gapfolio.sources.files import COMMIT_OPTIONS, FINISHED_MARKER
+from gapfolio.sources.files import COMMIT_OPTIONS
 
+log = logging.getLogger(__name__)
+
+RUN_PREFIX = "run-"
+SIZE_RATIO = 4
+HASH_BITS = 63
+PAGE_ROWS = 500
+# Up to so many keys of a batch become predicates, a few hundred to a scan.
+MAX_PROBED_KEYS, KEYS_PER_SCAN = 10_000, 250
+# Parquet skips pages by each value of a list this short, but only by the two ends of a longer one.
+_SHORT_LIST = 10
+_COMMIT_MARKER = "_ROWS-"
 
-class _Commit(NamedTuple):
-    version: int
-    buckets: int
-    folder: str
 
+class _Run(NamedTuple):
+    """The folder with the writes from version ``first`` to ``version``; a ``whole`` one needs no earlier run.
+
+    Versions may be skipped: ``due`` is the one that was next when this run was written.
+    """
 
-class _Part(NamedTuple):
     version: int
-    is_snapshot: bool
+    due: int
+    first: int
+    whole: int
+    range_bits: int
+    rows: int
+    notes: frozenset[str]
     folder: str
 
 
+def holds_keyed_table(spark: SparkSession, path: str) -> bool:
+    """Whether a write of a ``KeyedTable`` was ever begun in this folder."""
+    return any(name.startswith(RUN_PREFIX) for name in storage.list_names(spark, path))
+
+
 @dataclass(frozen=True)
 class KeyedTable:
-    """A table in hash buckets of its keys, each kept as a snapshot plus later changes.
+    """A table kept as a few *runs*, folders of Parquet files of which the newer ones override the older by key.
+
+    A write makes one new run, which readers see once it is complete. A stop at any moment thus leaves the previous
+    state intact, and repeating a version that is already there does nothing. The new run takes in the latest runs
+    unless they are ``SIZE_RATIO`` times larger, so both the runs and a row's rewrites are logarithmic in number.
 
-    An upsert replaces all rows of the keys it names and writes only those, into one numbered folder.
-    Readers see a folder once its write has finished, so a stop at any moment leaves the previous state
-    intact, and repeating a version that is already there does nothing. A bucket that has had
-    ``max_changes`` upserts gets a new snapshot with its next one; its parts before the last two snapshots
-    are never read again. There must be one writer at a time.
+    A run is sorted by a hash of ``located_by``, by default of all keys, and cut into hash ranges of at most about
+    ``rows_per_file`` rows. A lookup opens only the files of its keys, and a small one reads only their pages.
 
-    Rows are bucketed by ``bucket_by``, by default all keys. As with the state of a stream, the number of
-    buckets is ``spark.sql.shuffle.partitions`` at the first write and stays so.
+    The states before the last ``keep_versions`` writes stay readable. There must be one writer at a time.
     """
 
     spark: SparkSession
     path: str
     schema: str
     keys: tuple[str, ...]
-    bucket_by: tuple[str, ...] = ()
-    max_changes: int = 16
+    located_by: tuple[str, ...] = ()
+    rows_per_file: int = 1_000_000
+    keep_versions: int = 8
 
     def next_version(self) -> int:
         """The version that the next write should carry; 0 while the table is empty."""
-        return max((commit.version + 1 for commit in self._commits()), default=0)
+        return max((run.version + 1 for run in self._runs()), default=0)
+
+    def notes(self) -> frozenset[str]:
+        """The words that the latest write was marked with."""
+        return next((run.notes for run in self._runs()), frozenset())
+
+    def latest_folder(self) -> str:
+        """A folder that stands for the current state, for markers that no later write may inherit."""
+        return next((run.folder for run in self._runs()), self.path)
 
     def read(self, before: int | None = None, since: int = 0) -> DataFrame:
         """The current rows, or those that the write of version ``before`` started from; none older than ``since``."""
-        parts = [part for parts in self._live_parts(before).values() for part in parts if part.version >= since]
-        return self._rows(parts).where(F.col("_version") >= since).drop("_deleted", "_version")
+        rows = self._merged([self._scan(run.folder) for run in self._state(before) if run.version >= since])
+        return self._visible(rows.where(F.col("_version") >= since) if since else rows)
 
     def rows_for(self, wanted: DataFrame, before: int | None = None) -> DataFrame:
-        """Those rows of ``read`` that match a row of ``wanted`` in ``bucket_by``; other buckets are not read."""
-        live = self._live_parts(before)
-        parts = [part for bucket in (self._buckets_of(wanted) if live else ()) for part in live.get(bucket, ())]
-        return with_keys(self._rows(parts), wanted, self.bucket_by or self.keys).drop("_deleted", "_version")
-
-    def upsert(self, version: int, rows: DataFrame, delete_where: str = "false") -> None:
+        """Those rows of ``read`` that match a row of ``wanted`` in ``located_by``."""
+        runs, hashes = self._state(before), wanted.select(self._hash()).distinct()
+        large = [run for run in runs if run.range_bits]
+        probes = [value for (value,) in hashes.limit(MAX_PROBED_KEYS + 1).collect()] if large else []
+        if not (few := len(probes) <= MAX_PROBED_KEYS):
+            # One hash stands for each range, so the driver gets no more rows than the table has files.
+            finest = _range_of(max(run.range_bits for run in large))
+            probes = [value for _, value in hashes.groupBy(finest).agg(F.min("_hash")).collect()]
+        scans = [self._scan_for(run, sorted(probes), few) if run in large else self._scan(run.folder) for run in runs]
+        return self._visible(with_keys(self._merged(scans), wanted, self.located_by or self.keys))
+
+    def changed_keys(self, since: int) -> DataFrame | None:
+        """The keys written or deleted from that version on; None if all were, or if the earlier state has expired."""
+        runs = [run for run in self._state() if run.version >= since]
+        if any(run.whole for run in runs) or _chain(self._runs(), since) is None:
+            return None
+        return self._scan(*[run.folder for run in runs]).where(F.col("_version") >= since).select(*self.keys).distinct()
+
+    def upsert(self, version: int, rows: DataFrame, delete_where: str = "false", notes: Iterable[str] = ()) -> None:
         """Replace the keys found in ``rows``; a row that meets ``delete_where`` only removes its key."""
-        if version < self.next_version():
+        runs = self._state()
+        if runs and version <= runs[0].version:
             return
-        marks = F.expr(delete_where).alias("_deleted"), F.lit(version).cast("long").alias("_version")
-        written = rows.select(*StructType.fromDDL(self.schema).names, *marks)
-        live = self._live_parts()
-        if due := {bucket for bucket, parts in live.items() if len(parts) > self.max_changes}:
-            due &= self._buckets_of(rows)
-            earlier = self._rows(part for bucket in due for part in live[bucket])
-            written = written.unionByName(without_keys(earlier, rows, self.keys))
-        kind = F.when(self._bucket().isin(sorted(live.keys() - due)), "changes").otherwise("snapshot")
-        parted = written.withColumn("part", F.concat_ws(".", self._bucket(), kind)).hint("rebalance", "part")
-        folder = f"{self.path}/{version:012d}.in{self._bucket_count()}"
-        parted.write.mode("overwrite").options(**COMMIT_OPTIONS).partitionBy("part").parquet(folder)
-
-    def _rows(self, parts: Iterable[_Part]) -> DataFrame:
-        reader = self.spark.read.schema(f"{self.schema}, _deleted BOOLEAN, _version BIGINT")
-        folders = {True: [], False: []}
-        for part in parts:
-            folders[part.is_snapshot].append(part.folder)
-        rows = reader.option("recursiveFileLookup", True).parquet(*folders[True])
-        if folders[False]:
-            changes = reader.parquet(*folders[False])
-            newest = greatest_rows_per_key(changes, self.keys, "_version")
-            rows = without_keys(rows, changes, self.keys).unionByName(newest)
-        return rows.where(~F.col("_deleted") & F.lit(any(folders.values())))
-
-    def _bucket_count(self) -> int:
-        commits = self._commits()
-        return commits[0].buckets if commits else int(self.spark.conf.get("spark.sql.shuffle.partitions"))
-
-    def _bucket(self) -> Column:
-        # As text, a key has the same hash whichever integer type it arrives in.
-        columns = [F.col(name).cast("string") for name in self.bucket_by or self.keys]
-        return F.pmod(F.xxhash64(*columns), F.lit(self._bucket_count()))
-
-    def _buckets_of(self, rows: DataFrame) -> set[int]:
-        return {bucket for (bucket,) in rows.select(self._bucket()).distinct().collect()}
-
-    def _commits(self) -> list[_Commit]:
-        commits = []
-        for marker in storage.glob(self.spark, f"{self.path}/*.in*/{FINISHED_MARKER}"):
-            folder = marker.rpartition("/")[0]
-            commits.append(_Commit(*map(int, folder.rpartition("/")[2].split(".in")), folder))
-        return commits
-
-    def _live_parts(self, before: int | None = None) -> dict[int, list[_Part]]:
-        """Each bucket's changes, newest first, down to its latest snapshot."""
-        live, complete = {}, set()
-        for commit in reversed(self._commits()):
-            if (before is None or commit.version < before) and len(complete) < commit.buckets:
-                for name in storage.list_names(self.spark, commit.folder):
-                    bucket, _, kind = name.removeprefix("part=").partition(".")
-                    if name.startswith("part=") and bucket not in complete:
-                        part = _Part(commit.version, kind == "snapshot", f"{commit.folder}/{name}")
-                        live.setdefault(int(bucket), []).append(part)
-                        complete |= {bucket} if part.is_snapshot else set()
-        return live
+        changes, size = storage.materialize_counted(self._marked(rows, version, delete_where))
+        taken = []
+        while runs and runs[0].rows <= SIZE_RATIO * size:
+            taken.append(runs.pop(0))
+            size += taken[-1].rows
+        merged = self._merged([changes, *[self._scan(run.folder) for run in taken]])
+        self._write(merged, size, version, runs[0] if runs else None, notes)
+        storage.release(changes)
+
+    def delete(self, version: int, keys: DataFrame, notes: Iterable[str] = ()) -> None:
+        """Remove all rows of these keys."""
+        self.upsert(version, union_all([self._visible(self._scan()), keys.select(*self.keys)]), "true", notes)
+
+    def replace(self, rows: DataFrame, notes: Iterable[str] = ()) -> int:
+        """Make these rows the whole table and return their number. They are counted first, so should be stored."""
+        version = self.next_version()
+        return self._write(self._marked(rows, version, "false"), rows.count(), version, None, notes)
+
+    def expired(self) -> list[str]:
+        """The folders that no readable state needs. A writer removes its own; those of earlier jobs may be deleted."""
+        runs = self._runs()
+        states = [None, *[run.version for run in runs[: self.keep_versions]]]
+        needed = {run for before in states for run in _chain(runs, before) or ()}
+        return [run.folder for run in runs if run not in needed]
+
+    def _write(self, rows: DataFrame, size: int, version: int, below: _Run | None, notes: Iterable[str]) -> int:
+        runs = self._runs()
+        due = runs[0].version + 1 if runs else version
+        first = below.version + 1 if below else min((run.first for run in runs), default=version)
+        bits = (max(size - 1, 0) // self.rows_per_file).bit_length()
+        name = f"{RUN_PREFIX}{version:012d}-{due}-{first}-{int(not below)}-{bits}-{'_'.join(sorted(notes))}"
+        folder, observation = storage.own_folder(self.path, name), Observation()
+
+        ranged = (rows if below else rows.where("NOT _deleted")).withColumn("range", _range_of(bits))
+        # Even the one range of a small run is written by several tasks.
+        dealt = ranged.withColumn("_task", _range_of(max(bits, 3))).hint("rebalance", "_task").drop("_task")
+        ordered = dealt.observe(observation, F.count("*").alias("rows")).sortWithinPartitions("range", "_hash")
+        pages = {"parquet.page.row.count.limit": PAGE_ROWS, "parquet.dictionary.page.size": 128 << 10}
+        ordered.write.options(**COMMIT_OPTIONS, **pages).partitionBy("range").parquet(folder)
+        written = observation.get["rows"] if size else 0
+        storage.touch(self.spark, f"{folder}/{_COMMIT_MARKER}{written}")
+        if left := [folder for folder in self.expired() if not storage.discard(self.spark, folder)]:
+            log.info("%d folders that earlier jobs wrote under %s have expired", len(left), self.path)
+        return written
+
+    def _marked(self, rows: DataFrame, version: int, delete_where: str) -> DataFrame:
+        """The rows as they are stored; of one that deletes, only the key is."""
+        deletes = F.expr(delete_where)
+        columns = [
+            F.when(~deletes | (field.name in self.keys), F.col(field.name).cast(field.dataType)).alias(field.name)
+            for field in StructType.fromDDL(self.schema)
+        ]
+        marks = self._hash(), deletes.alias("_deleted"), F.lit(version).cast("long").alias("_version")
+        return rows.select(*columns, *marks)
+
+    def _hash(self) -> Column:
+        types = StructType.fromDDL(self.schema)
+        columns = [F.col(name).cast(types[name].dataType) for name in self.located_by or self.keys]
+        return F.shiftrightunsigned(F.xxhash64(*columns), 64 - HASH_BITS).alias("_hash")
+
+    def _scan(self, *folders: str) -> DataFrame:
+        reader = self.spark.read.schema(f"{self.schema}, _hash BIGINT, _deleted BOOLEAN, _version BIGINT")
+        return reader.option("recursiveFileLookup", True).parquet(*folders).where(F.lit(bool(folders)))
+
+    def _scan_for(self, run: _Run, hashes: Sequence[int], every_hash: bool) -> DataFrame:
+        """The files of a run in whose ranges the sorted hashes lie, or just their pages if that skips most rows."""
+        present = set(storage.list_names(self.spark, run.folder))
+
+        def files_of(some: Sequence[int]) -> DataFrame:
+            names = present & {f"range={value >> (HASH_BITS - run.range_bits)}" for value in some}
+            return self._scan(*[f"{run.folder}/{name}" for name in sorted(names)])
+
+        if not (every_hash and 0 < len(hashes) * PAGE_ROWS < run.rows / 2):
+            return files_of(hashes)
+        groups = [hashes[start : start + KEYS_PER_SCAN] for start in range(0, len(hashes), KEYS_PER_SCAN)]
+        return union_all(files_of(group).where(_is_among(group)) for group in groups)
+
+    def _merged(self, scans: Sequence[DataFrame]) -> DataFrame:
+        """Each key's rows from the first of the scans that has it. Only the smaller, earlier scans are sorted."""
+        if len(scans) < 2:
+            return scans[0] if scans else self._scan()
+        changes = union_all(scans[:-1])
+        newest = greatest_rows_per_key(changes, self.keys, "_version") if len(scans) > 2 else changes
+        return without_keys(scans[-1], changes, self.keys).unionByName(newest)
+
+    def _visible(self, rows: DataFrame) -> DataFrame:
+        return rows.where("NOT _deleted").drop("_hash", "_deleted", "_version")
+
+    def _runs(self) -> list[_Run]:
+        """The finished runs, newest first."""
+        names = storage.list_names(self.spark, self.path)
+        if foreign := sorted(name for name in names if not name.startswith((RUN_PREFIX, "."))):
+            raise InputError(f"{self.path} holds {foreign[-1]}, a table in another layout; choose another folder.")
+        runs = []
+        for marker in storage.glob(self.spark, f"{self.path}/{RUN_PREFIX}*/{_COMMIT_MARKER}*") if names else ():
+            folder, _, rows = marker.rpartition(f"/{_COMMIT_MARKER}")
+            _, *numbers, notes, _ = folder.rpartition("/")[2].split("-")
+            runs.append(_Run(*map(int, numbers), int(rows), frozenset(notes.split("_")) - {""}, folder))
+        return runs[::-1]
+
+    def _state(self, before: int | None = None) -> list[_Run]:
+        if (runs := _chain(self._runs(), before)) is None:
+            raise InputError(f"The state of {self.path} before version {before} has expired.")
+        return runs
+
+
+def _chain(runs: Sequence[_Run], before: int | None) -> list[_Run] | None:
+    """The runs, newest first, that make up the table as it was before a version; None if one of them is gone."""
+    later = [run for run in runs if before is not None and run.version >= before]
+    if not runs or (later and before <= min(run.first for run in runs)):
+        return []
+    if later and later[-1].due > before:
+        return None
+    by_version, chain = {run.version: run for run in runs}, []
+    wanted = later[-1].due - 1 if later else runs[0].version
+    while run := by_version.get(wanted):
+        chain.append(run)
+        if run.whole:
+            return chain
+        wanted = run.first - 1
+    return None
+
+
+def _range_of(bits: int) -> Column:
+    return F.shiftright("_hash", HASH_BITS - bits)
+
+
+def _is_among(hashes: Sequence[int]) -> str:
+    """A predicate that bisects the sorted hashes, which is cheap per row and lets Parquet skip all other pages."""
+    if len(hashes) <= _SHORT_LIST:
+        return f"_hash IN ({', '.join(f'{value}L' for value in hashes)})"
+    low, high = hashes[: len(hashes) // 2], hashes[len(hashes) // 2 :]
+    return f"(_hash <= {low[-1]}L AND {_is_among(low)} OR _hash >= {high[0]}L AND {_is_among(high)})"

@@ -29,11 +29,18 @@ FACTS = """
     concept_id STRING, concept_level INT, concept_name STRING
 """
 FACT_COLUMNS = tuple(field.split()[0] for field in FACTS.split(","))
+# The fact columns without which the models would give plausible but wrong reports.
+MODEL_COLUMNS = tuple(sorted({*FACT_COLUMNS} - {"raw_affiliation", "unit_id_auto", "unit_name_auto"}))
 # Columns that only help a reader; an input may lack them.
 DESCRIPTIVE_COLUMNS = ("raw_affiliation", "unit_name_auto")
 
 TIMED_FACTS = f"{FACTS}, harvested_at TIMESTAMP"
 
+FACT_HISTORY = """
+    work_id STRING, author_id STRING, institution_ror STRING, year INT, concept_id STRING, concept_level INT,
+    valid_from TIMESTAMP, valid_to TIMESTAMP, seen_at ARRAY<TIMESTAMP>
+"""
+
 FACT_FILES = "file_id BIGINT, file_name STRING, csv_text STRING"
 
 BASELINE = "concept_id STRING, period INT, global_works BIGINT"

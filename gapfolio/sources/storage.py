@@ -19,6 +19,7 @@ from gapfolio.errors import InputError
 LOCAL_SCRATCH_VARIABLE = "GAPFOLIO_LOCAL_SCRATCH"
 
 _scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+_own_folder_names: set[str] = set()
 
 
 def _locate(spark: SparkSession, path: str) -> tuple[JavaObject, JavaObject]:
@@ -57,6 +58,28 @@ def qualified(spark: SparkSession, path: str) -> str:
     return file_system.makeQualified(location).toUri().toASCIIString()
 
 
+def qualified_path(spark: SparkSession, path: str) -> str:
+    """The full form of a path, as Spark's readers take it."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toString()
+
+
+def own_folder(parent: str, stem: str) -> str:
+    """The path of a new folder under ``parent``, which this process may later ``discard``."""
+    name = f"{stem}-{uuid.uuid4().hex}"
+    _own_folder_names.add(name)
+    return f"{parent}/{name}"
+
+
+def discard(spark: SparkSession, path: str) -> bool:
+    """Remove a folder if this process made it by ``own_folder``, and tell whether it did."""
+    file_system, location = _locate(spark, path)
+    if (name := location.getName()) not in _own_folder_names:
+        return False
+    _own_folder_names.remove(name)
+    return file_system.delete(location, True)
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new path under ``spark.checkpoint.dir``, the folder that all executors share.
 

@@ -5,6 +5,7 @@ from datetime import date
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from gapfolio.errors import InputError
 from gapfolio.functions.documents import is_usable_concept
 from gapfolio.operators.documents import newest_records, with_dates
 from gapfolio.operators.harvest import harvest_list, work_concept_rows
@@ -14,7 +15,7 @@ from gapfolio.operators.rules import compile_alias_rules
 from gapfolio.settings import DEFAULTS
 from gapfolio.sources import files, schemas
 from gapfolio.sources.curated import Curation
-from gapfolio.sources.keyed_table import KeyedTable
+from gapfolio.sources.keyed_table import KeyedTable, holds_keyed_table
 from gapfolio.sources.storage import cached
 from gapfolio.streaming.runner import StreamJob, for_each_batch
 
@@ -33,9 +34,11 @@ def harvest_facts(docs: DataFrame, curation: Curation, output_dir: str, start: d
     The roster and the rules are validated and fixed now; edits take effect at the next start.
     """
     validate_roster(curation.roster)
+    path = f"{output_dir}/facts"
+    if holds_keyed_table(docs.sparkSession, path):
+        raise InputError(f"{path} holds a stored fact table, which a stream cannot append to; choose another folder.")
     people = harvest_list(curation.roster, curation.overrides)
     facts = work_concept_rows(docs, people, compile_alias_rules(curation.aliases), start, carry=["record_id"])
-    path = f"{output_dir}/facts"
     return StreamJob(
         facts.writeStream.format("parquet").option("path", path),
         output_dir,

@@ -34,7 +34,7 @@ def unit_cells(facts: DataFrame, output_dir: str, settings: Settings = DEFAULTS)
 
     A changed cell moves the shares of its whole unit and year, so those cells are upserted with it.
     """
-    table = KeyedTable(facts.sparkSession, f"{output_dir}/cells", UNIT_CELLS, CELL, bucket_by=_UNIT_YEAR)
+    table = KeyedTable(facts.sparkSession, f"{output_dir}/cells", UNIT_CELLS, CELL, located_by=_UNIT_YEAR)
     members = {"works": "work_id", "authors_touching": "author_id"}
     counts = (
         first_sightings(topic_rows(facts, settings, having=CELL), CELL, members)
@@ -102,7 +102,7 @@ def late_works(updates: DataFrame, published: DataFrame, output_dir: str, settin
     """Keep, per unit and closed year, the works that arrived late and that ``published`` facts lack.
 
     Beside them stands the number of works that the published figures were based on. The published works
-    are put into buckets at the first start, and a batch looks up just its own works there.
+    are stored by key at the first start, and a batch looks up just its own works there.
     """
 
     def placed(facts: DataFrame) -> DataFrame:

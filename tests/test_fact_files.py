@@ -1,4 +1,4 @@
-"""Loading handed-in CSV files, checked against Python's own CSV reader."""
+"""Checking and loading handed-in CSV files, checked against Python's own CSV reader."""
 
 import csv
 import io
@@ -8,29 +8,49 @@ import re
 import pyarrow.parquet as pq
 
 from gapfolio.jobs import upkeep
-from gapfolio.operators.fact_files import parse_fact_files
-from gapfolio.plans.upkeep import load_fact_files
-from gapfolio.sources.csv_records import lines_of
-from gapfolio.sources.schemas import FACT_COLUMNS
+from gapfolio.operators.fact_files import fact_records, parse_fact_files
+from gapfolio.plans.upkeep import fact_file_gate, load_fact_files
+from gapfolio.sources.csv_records import lines_of, scan_lines
+from gapfolio.sources.schemas import FACT_COLUMNS, MODEL_COLUMNS
 from tests.builders import frame
 from tests.comparing import assert_rows
 
 HEADER = "author_id,concept_id,concept_level,year"
+NUMBER = r"-?[0-9]{1,9}(\.0)?"
 
 
-def sound_records(file_id, text):
+def read_records(text):
+    """The whole records, and whether an unclosed quote follows them."""
     records = []
     try:
         for record in csv.reader(io.StringIO(text.removeprefix("\N{BYTE ORDER MARK}"), newline=""), strict=True):
             records += [record] if record else []
     except csv.Error as error:
         assert "unexpected end of data" in str(error)
+        return records, True
+    return records, False
+
+
+def verdict_on(file_id, text):
+    records, unclosed = read_records(text)
+    header, *body = records or [[]]
+    cut_off = bool(unclosed and records)
+    rows = [dict(reversed(list(zip(header, record)))) for record in body if len(record) == len(header)]
+    numbers = [row[name] for row in rows for name in ("year", "concept_level") if row.get(name)]
+    faults = len(body) - len(rows) + cut_off, sum(not re.fullmatch(NUMBER, number) for number in numbers)
+    missing = ",".join(name for name in MODEL_COLUMNS if name not in header)
+    verdict = "refused" if missing else "flawed" if any(faults) else "sound"
+    return file_id, verdict, missing, len(body) + cut_off, *faults
+
+
+def sound_records(file_id, text):
+    records, _ = read_records(text)
     for record in records[1:]:
         if len(record) != len(records[0]):
             continue
         row = {name: value or None for name, value in reversed(list(zip(records[0], record)))}
         numbers = {name: row[name] for name in ("year", "concept_level") if row.get(name)}
-        readable = all(re.fullmatch(r"-?[0-9]{1,9}(\.0)?", number) for number in numbers.values())
+        readable = all(re.fullmatch(NUMBER, number) for number in numbers.values())
         if readable and all(row.get(name) for name in ("author_id", "concept_id", "concept_level")):
             row.update({name: int(float(number)) for name, number in numbers.items()})
             yield file_id, *map(row.get, FACT_COLUMNS)
@@ -50,7 +70,8 @@ def test_random_fields_make_an_exact_round_trip(spark):
     writer.writerow(["concept_name", "author_id", "concept_level", "concept_id"])
     writer.writerows([name, "a", 2, name] for name in names)
     parsed = parse_fact_files(lines_of(frame(spark, "fact_files", [(1, "f.csv", text.getvalue())]), block_lines=7))
-    assert_rows(parsed.select("reason", "concept_name", "concept_id"), [(None, name, name) for name in names])
+    records = fact_records(parsed).select("reason", "concept_name", "concept_id")
+    assert_rows(records, [(None, name, name) for name in names])
 
 
 def test_faults_cost_only_their_record_except_an_unclosed_quote(spark, tmp_path):
@@ -77,3 +98,37 @@ def test_faults_cost_only_their_record_except_an_unclosed_quote(spark, tmp_path)
     assert_rows(loaded.select("author_id", "year"), [("a1", 2021), ('5" disk', None), ("first", None)])
     rejected = spark.read.parquet(str(tmp_path / upkeep.REJECTED)).select("file_name", "record", "reason")
     assert_rows(rejected, [("faulty.csv", record, reason) for record, reason in records.items() if reason])
+
+
+def test_a_file_with_lone_carriage_returns_is_rejected_and_not_taken_for_a_header(spark):
+    handed_in = frame(spark, "fact_files", [(1, "old.csv", f"{HEADER}\ra1,C,2,2021\r")])
+    records = fact_records(parse_fact_files(lines_of(handed_in)))
+    assert_rows(records.select("file_name", "reason"), [("old.csv", "bare_carriage_return")])
+
+
+def test_sample_files_get_the_verdicts_of_pythons_reader(spark, medium_dir):
+    handed_in = pq.read_table(f"{medium_dir}/fact_files.parquet").to_pylist()
+    expected = [verdict_on(file["file_id"], file["csv_text"]) for file in handed_in]
+    assert {row[1] for row in expected} == {"sound", "flawed", "refused"}
+    assert_rows(fact_file_gate(spark, medium_dir), expected)
+
+
+def test_the_files_of_a_folder_are_checked_each_by_its_own_header(spark, tmp_path):
+    needed = "author_id,concept_id,concept_level,concept_name,institution_ror,published_date,work_id,year"
+    misnamed = needed.replace("work_id", "WORK_ID").replace("_ror", "")
+    # Corrupted on purpose.
+    verdicts = {
+        f"extra,{needed},year\nx,a,C,2,,,,w,2021.0,junk\n": ("sound", "", 1, 0, 0),
+        needed: ("sound", "", 0, 0, 0),
+        f'{needed}\na,C,x,,,,w,y\na,C,x\n,,,,,,,\na,"C,2\na,C,2,,,,w,1': ("flawed", "", 4, 2, 2),
+        f"{misnamed}\na": ("refused", "institution_ror,work_id", 1, 1, 0),
+        f'{needed},"open\na': ("refused", needed, 0, 0, 0),
+        "": ("refused", needed, 0, 0, 0),
+    }
+    (tmp_path / "in").mkdir()
+    for number, text in enumerate(verdicts):
+        (tmp_path / "in" / f"{number}.csv").write_text(text)
+    found = upkeep.check_fact_files(scan_lines(spark, str(tmp_path / "in")), str(tmp_path))
+    assert [row[2:] for row in found.orderBy("file_name").collect()] == list(verdicts.values())
+    totals = {"sound": 2, "flawed": 1, "refused": 3, "malformed_records": 3, "unreadable_numbers": 2}
+    assert upkeep.verdict_totals(found) == totals

@@ -4,12 +4,14 @@ import csv
 import json
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from gapfolio import InputError, cli
-from gapfolio.jobs import harvest, reports, review, seed, warehouse
+from gapfolio.jobs import reports, review, seed, upkeep, warehouse
+from gapfolio.jobs.fact_store import read_facts
 from gapfolio.sources.schemas import FACT_COLUMNS
-from tests.builders import authorship, concept, doc, frame, work
+from tests.builders import arrow_table, at, authorship, concept, doc, fact, frame, work
 from tests.comparing import assert_rows
 
 LABEL = ' Odd, "quoted"\nlabel é '
@@ -23,14 +25,18 @@ WORKS = [
 ]
 
 
-@pytest.fixture
-def inputs(tmp_path):
+def write_documents(folder: Path, works) -> None:
     documents = [
         work(id_, [authorship(author, None, (unit, None, None))], list(map(concept, concepts)), publication_date=year)
-        for id_, year, author, unit, concepts in WORKS
+        for id_, year, author, unit, concepts in works
     ]
-    (tmp_path / "documents").mkdir()
-    (tmp_path / "documents/works.json").write_text("\n".join(map(json.dumps, documents)))
+    (folder / "documents").mkdir(exist_ok=True)
+    (folder / "documents/works.json").write_text("\n".join(map(json.dumps, documents)))
+
+
+@pytest.fixture
+def inputs(tmp_path):
+    write_documents(tmp_path, WORKS)
     (tmp_path / "roster.csv").write_text("Name,StaffID\nAda King,a1\nBo Lind,a2\nCy Moor,nan\n")
     (tmp_path / "taxonomy.json").write_text("\n".join(map(json.dumps, [{"id": "CA", "label": LABEL}, {"id": "CA"}])))
     return tmp_path
@@ -66,7 +72,7 @@ def test_refresh_resumes_after_a_stop_and_redoes_only_what_changed(inputs, run,
     export_reports = reports.export_reports
 
     def fact_files():
-        return set(inputs.glob("out/facts/*/part-*"))
+        return set(inputs.glob("out/facts/**/part-*"))
 
     def stop_midway(built, export_dir):
         export_reports({reports.LATEST: built[reports.LATEST]}, export_dir)
@@ -103,7 +109,7 @@ def test_a_bad_roster_stops_the_run_before_any_write(inputs, run):
 def test_a_harvest_of_nothing_replaces_the_outputs_and_keeps_their_schemas(spark, inputs, run):
     assert run(f"harvest {harvest_options(inputs)} --start-date 2000-01-01") == [{"facts": 8, "baseline": 5}]
     assert run(f"harvest {harvest_options(inputs)} --start-date 2040-01-01") == [{"facts": 0, "baseline": 0}]
-    facts = spark.read.parquet(str(inputs / "out" / harvest.FACTS))
+    facts = read_facts(spark, f"{inputs}/out")
     assert tuple(facts.columns) == FACT_COLUMNS and facts.isEmpty()
 
     run(f"seed --taxonomy {inputs}/taxonomy.json --output {inputs}/out")
@@ -129,10 +135,72 @@ def test_models_from_csv_can_be_queried_by_name_in_a_later_session(spark, inputs
     assert run(f"load --files {inputs}/out/facts --output {inputs}/loaded") == [{"facts": 7, "rejected": 0}]
 
 
+def test_a_refused_fact_file_stops_the_models_before_any_write(inputs, run):
+    (inputs / "facts").mkdir()
+    (inputs / "facts/whole.csv").write_text(",".join(FACT_COLUMNS))
+    (inputs / "facts/short.csv").write_text(",".join(FACT_COLUMNS).replace("institution_ror", "ror"))
+    tables = f"--facts {inputs}/facts --baseline {inputs}/none --seed {inputs}/none --format csv"
+    with pytest.raises(SystemExit, match=r"short.csv lacks the columns \['institution_ror'\]"):
+        run(f"models {tables} --roster {inputs}/roster.csv --output {inputs}/models")
+    assert not (inputs / "models").exists()
+    (totals,) = run(f"check-files --files {inputs}/facts --output {inputs}/checked")
+    assert (totals["sound"], totals["refused"]) == (1, 1)
+
+
+@pytest.fixture
+def updates(inputs):
+    """A later harvest that takes a concept off one work and brings another work."""
+    rows = [fact("w4", "a2", "u2", concept_name="Ca"), fact("w7", "a1", "u1", "CB", concept_name="Cb")]
+    pq.write_table(arrow_table("work_facts", [*rows, fact(None, "a1")]), inputs / "updates.parquet")
+    (inputs / "overrides.csv").write_text("author_id,unit_id\na2,unit:moved\n")
+    return f"--updates {inputs}/updates.parquet"
+
+
+def test_harvest_merge_reassignment_and_export_in_one_folder_equal_a_rebuild(spark, inputs, updates, run, monkeypatch):
+    def reports_in(folder):
+        return {name: sorted(map(str, exported(inputs / folder / name))) for name in reports.REPORTS}
+
+    measures, store = "--lookback 2 --unit-column unit_id_auto", f"--store {inputs}/out"
+    run(f"harvest {harvest_options(inputs)}")
+    upkeep.merge_updates(spark.read.parquet(f"{inputs}/updates.parquet"), f"{inputs}/out")
+    assert run(f"reassign --overrides {inputs}/overrides.csv {store}") == [{"moves": 1}]
+    run(f"seed --taxonomy {inputs}/taxonomy.json --output {inputs}/out")
+    tables = f"--facts {inputs}/out/facts --baseline {inputs}/out/baseline --seed {inputs}/out/taxonomy_seed"
+    run(f"export {tables} --exports {inputs}/stepwise {measures}")
+    (again,) = run(f"merge {updates} {store}")
+    assert again == {"inserted": 0, "replaced": 1, "unchanged": 1, "stale": 0, "baseline": 4}
+
+    lists = f"--overrides {inputs}/overrides.csv --taxonomy {inputs}/taxonomy.json {measures}"
+    in_one_job = f"upkeep {harvest_options(inputs).replace('--output', '--store')}-kept {updates} {lists}"
+    with monkeypatch.context() as patch, pytest.raises(TypeError):
+        patch.setattr(upkeep, "write_baseline", None)
+        run(in_one_job)
+    assert read_facts(spark, f"{inputs}/out-kept").count() == 7
+    assert run(in_one_job) == [{"facts": 7, "baseline": 4, "moves": 1, **dict.fromkeys(reports.REPORTS, 4)}]
+
+    write_documents(inputs, [*WORKS[:3], (*WORKS[3][:4], ["CA"]), WORKS[4], ("w7", "2023", "a1", "u1", ["CB"])])
+    run(f"refresh {harvest_options(inputs)}-rebuilt {lists}")
+    assert reports_in("stepwise") == reports_in("out-kept/exports") == reports_in("out-rebuilt/exports")
+
+
+def test_roster_sync_and_history_from_the_command_line(inputs, updates, run):
+    store = f"--store {inputs}/out"
+    run(f"harvest {harvest_options(inputs)}")
+    with pytest.raises(SystemExit, match="cannot append"):
+        run(f"harvest-stream {harvest_options(inputs)}")
+    (inputs / "roster.csv").write_text("author_id\na1\na3\n")
+    (counts,) = run(f"sync-roster --roster {inputs}/roster.csv {store}")
+    assert counts == {"facts": 4, "baseline": 3, "authors_to_fetch": 1}
+    assert run(f"expired {store}") == []
+    assert run(f"history {updates} {store}") == [{"intervals": 2}]
+    then = f"facts-at {store} --instant {at(0).isoformat()} --output {inputs}/then"
+    assert run(then) == [{"facts": 2, "baseline": 2}] and run(f"{then} --since 2025-12-31") == [{"changes": 2}]
+
+
 def test_streamed_harvest_takes_each_landed_file_once(spark, inputs, run):
     for _ in range(2):
         run(f"harvest-stream {harvest_options(inputs)}")
-    assert harvest.read_facts(spark, f"{inputs}/out").count() == 7
+    assert read_facts(spark, f"{inputs}/out").count() == 7
 
 
 def test_named_queries_from_the_command_line(spark, small_dir, tmp_path, run, capsys):

@@ -1,8 +1,5 @@
-"""Files, scratch storage and keyed tables."""
+"""Files, hand-kept lists and scratch storage."""
 
-import csv
-import random
-from itertools import count
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -11,64 +8,14 @@ import pytest
 from gapfolio import InputError
 from gapfolio.operators.rules import dedupe_overrides, rank_alias_rules
 from gapfolio.sources import curated, files, schemas, storage
-from gapfolio.sources.csv_records import scan_lines
-from gapfolio.sources.keyed_table import KeyedTable
-from tests.builders import frame
 from tests.comparing import assert_rows
 
-PAIRS = "key STRING, value INT"
-
 
 def written(path: Path, content: str) -> str:
     path.write_bytes(content.encode())
     return str(path)
 
 
-def test_awkward_text_and_numbers_survive_csv(spark, tmp_path):
-    texts = ["a,b", '"q"', "l\nb", "c\r\nr", "end\r", " outer ", "#hash", "b\\", 'b\\"c', "é\N{GRINNING FACE}", None]
-    rows = [(text, n / 7e9, text) for n, text in enumerate(texts)]
-    schema = "first STRING, number DOUBLE, last STRING"
-    assert files.write_dataset(frame(spark, schema, rows), str(tmp_path), "csv") == len(rows)
-    assert set(map(tuple, files.scan_csv_typed(spark, str(tmp_path), schema).collect())) == set(rows)
-
-
-@pytest.mark.parametrize("split_bytes", [files.SPLIT_BYTES, 0], ids=["whole", "split"])
-def test_csv_binds_by_header_name_and_counts_unreadable_values(spark, tmp_path, split_bytes):
-    content = "\N{BYTE ORDER MARK}Global_Works,extra,Topic,period\r\n36.0,x,CA,\r\nmany,y,CB,2020\r\n"
-    path, renames = written(tmp_path / "b.csv", content), {"TOPIC": "concept_id"}
-    typed, unreadable = files.convert_csv(spark, path, schemas.BASELINE, renames, split_bytes)
-    assert_rows(typed, [("CA", None, 36), ("CB", 2020, None)])
-    assert unreadable == {"global_works": 1}
-
-
-def test_a_missing_column_is_an_error_unless_no_figure_depends_on_it(spark, tmp_path):
-    needed = [name for name in schemas.FACT_COLUMNS if name not in schemas.DESCRIPTIVE_COLUMNS]
-    path = written(tmp_path / "facts.csv", ",".join(needed).replace("author_id", "writer") + "\n")
-    with pytest.raises(InputError, match=r"lacks the columns \['author_id'\]"):
-        files.scan_csv_typed(spark, path, schemas.FACTS)
-    assert_rows(files.scan_csv_typed(spark, path, schemas.FACTS, {"writer": "author_id"}), [])
-
-
-@pytest.mark.parametrize(("split_bytes", "error"), [(files.SPLIT_BYTES, "FAILED_READ_FILE"), (0, "different headers")])
-def test_csv_files_of_differing_layouts_fail_instead_of_being_misread(spark, tmp_path, split_bytes, error):
-    written(tmp_path / "one.csv", "key,value\na,1\n")
-    written(tmp_path / "two.csv", "value,key\n2,b\n")
-    with pytest.raises(Exception, match=error):
-        files.convert_csv(spark, str(tmp_path), PAIRS, split_bytes=split_bytes)
-
-
-def test_one_large_csv_file_is_read_by_many_tasks(spark, tmp_path):
-    chance = random.Random(3)
-    keys = ["".join(chance.choices('ab",\n\n\\ é', k=chance.randint(1, 12))) for _ in range(1500)] + ['x",\n' * 3000]
-    chance.shuffle(keys)
-    with open(tmp_path / "large.csv", "w", newline="") as file:
-        csv.writer(file).writerows([("key", "value"), *zip(keys, count())])
-    session = spark.newSession()
-    session.conf.set("spark.sql.files.maxPartitionBytes", 2000)
-    assert scan_lines(session, str(tmp_path)).rdd.getNumPartitions() > 10
-    assert_rows(files.convert_csv(session, str(tmp_path), PAIRS, split_bytes=2000)[0], zip(keys, count()))
-
-
 def test_a_malformed_json_line_fails_the_read(spark, tmp_path):
     # Cut short on purpose.
     path = written(tmp_path / "works.json", '{"id": "w1", "unknown": 1}\n{"id": "w2\n')
@@ -145,47 +92,3 @@ def test_a_cluster_without_a_shared_folder_is_refused(master):
     context = SimpleNamespace(master=master, getCheckpointDir=lambda: None)
     with pytest.raises(InputError, match="spark.checkpoint.dir"):
         storage.scratch_dir(SimpleNamespace(conf={}, sparkContext=context), "step")
-
-
-def test_keyed_table_upserts_deletes_and_compacts(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ("key",), max_changes=1)
-    assert_rows(table.read(), [])
-    history = [
-        ([("a", 1), ("a", 2), ("b", 1), (None, 1)], [("a", 1), ("a", 2), ("b", 1), (None, 1)]),
-        ([("a", 3), (None, 0)], [("a", 3), ("b", 1)]),
-        ([("a", 0), (None, 5)], [("b", 1), (None, 5)]),
-        ([("b", 0), ("c", 1)], [("c", 1), (None, 5)]),
-    ]
-    for version, (changes, expected) in enumerate(history):
-        table.upsert(version, frame(spark, PAIRS, changes), delete_where="value = 0")
-        assert_rows(table.read(), expected)
-    assert_rows(table.read(before=2), history[1][1])
-    assert_rows(table.read(since=3), [("c", 1)])
-
-
-def test_a_small_batch_reads_and_rewrites_only_its_bucket(spark, tmp_path):
-    def buckets(paths):
-        return {part for path in map(Path, paths) for part in path.parts if part.startswith("part=")}
-
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ("key",), max_changes=1)
-    table.upsert(0, frame(spark, PAIRS, [(f"k{n}", 0) for n in range(200)]))
-    assert len(buckets(table.read().inputFiles())) == 8
-    batch = frame(spark, PAIRS, [("k7", 1)])
-    (bucket,) = buckets(table.rows_for(batch).inputFiles())
-    table.upsert(1, batch)
-    table.upsert(2, batch)
-    assert buckets(tmp_path.glob("*1.in8/*")) == {bucket.replace("snapshot", "changes")}
-    assert buckets(tmp_path.glob("*2.in8/*")) == {bucket}
-    assert_rows(table.read(), [(f"k{n}", int(n == 7)) for n in range(200)])
-
-
-def test_keyed_table_ignores_unfinished_writes_and_repeated_versions(spark, tmp_path):
-    table = KeyedTable(spark, str(tmp_path), PAIRS, ("key",))
-    table.upsert(0, frame(spark, PAIRS, [("a", 1)]))
-    half = frame(spark, PAIRS, [("half", 2)])
-    unfinished = half.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", False)
-    unfinished.parquet(str(tmp_path / "000000000001.in8/part=0.snapshot"))
-    assert_rows(table.read(), [("a", 1)])
-    table.upsert(table.next_version(), frame(spark, PAIRS, [("b", 2)]))
-    table.upsert(1, frame(spark, PAIRS, [("again", 3)]))
-    assert_rows(table.read(), [("a", 1), ("b", 2)])

@@ -2,14 +2,16 @@
 
 import pytest
 
+from gapfolio import InputError
 from gapfolio.jobs import upkeep
+from gapfolio.jobs.fact_store import fact_store, read_baseline, replace_facts, store_facts
 from gapfolio.operators.metrics import gap_scorecard
 from gapfolio.operators.panel import unit_cells
 from gapfolio.plans.upkeep import fact_upsert, pending_verdict_changes
-from gapfolio.sources import files
+from gapfolio.sources import files, storage
 from gapfolio.sources.keyed_table import KeyedTable
 from gapfolio.sources.tables import read_tables
-from tests.builders import at, fact, frame, lines
+from tests.builders import at, fact, frame, lines, roster_of
 from tests.comparing import assert_rows
 
 STORED = [
@@ -32,15 +34,20 @@ UPDATES = [
 MERGED = [("kept", "CA"), ("revised", "CC"), ("tied", "CC"), ("fresh", "CA"), ("new", "CA")]
 
 
+def stop(*_):
+    raise ConnectionError("stopped for the test")
+
+
 def test_a_stopped_merge_loses_nothing_and_a_repeated_one_changes_nothing(spark, tmp_path, monkeypatch):
     store_dir, updates = str(tmp_path), frame(spark, "work_facts", UPDATES)
-    table = upkeep.fact_store(spark, store_dir)
-    upkeep.store_facts(frame(spark, "work_facts", STORED), store_dir)
-    before = table.read().collect()
+    table = fact_store(spark, store_dir)
+    store_facts(frame(spark, "work_facts", STORED), store_dir)
+    before = table.read().where("work_id IS NOT NULL").distinct().collect()
     upsert = KeyedTable.upsert
 
-    def fail_while_writing(self, version, rows):
-        upsert(self, version, rows.where("assert_true(work_id <> 'new', 'stopped for the test') IS NULL"))
+    def fail_while_writing(self, version, rows, *more, **named):
+        failing = rows.where("assert_true(NOT work_id <=> 'new', 'stopped for the test') IS NULL")
+        upsert(self, version, failing, *more, **named)
 
     with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped for the test"):
         patch.setattr(KeyedTable, "upsert", fail_while_writing)
@@ -60,9 +67,9 @@ def test_a_stopped_merge_loses_nothing_and_a_repeated_one_changes_nothing(spark,
 def test_refreshed_cells_equal_a_full_rebuild_and_stay_so(spark, odd_dir, tmp_path):
     store_dir = str(tmp_path)
     facts, updates = read_tables(spark, odd_dir, "work_facts", "fact_updates")
-    upkeep.store_facts(facts, store_dir)
+    store_facts(facts, store_dir)
     upkeep.merge_updates(updates, store_dir)
-    rebuilt = unit_cells(upkeep.fact_store(spark, store_dir).read()).collect()
+    rebuilt = unit_cells(fact_store(spark, store_dir).read()).collect()
 
     feed = upkeep.refresh_cells(facts, updates, store_dir)
     assert {row.change_type for row in feed.collect()} == {"insert", "update", "delete"}
@@ -84,33 +91,79 @@ def test_each_refresh_builds_on_all_earlier_merges(spark, tmp_path):
     assert_rows(upkeep.cell_store(spark, store_dir).read(), [("u1", "CA", 2023, 3, 2), ("u1", "CC", 2023, 1, 1)])
 
 
-def test_reassigning_in_the_folder_of_the_facts_loses_nothing_even_if_stopped(spark, tmp_path, monkeypatch):
+def test_cells_follow_a_roster_sync_and_a_new_harvest(spark, tmp_path):
+    others = [fact(f"x{n}", "a1", concept="CB") for n in range(20)]
+    store_dir, facts = str(tmp_path), frame(spark, "work_facts", [fact("w1", "a1"), fact("w2", "a2"), *others])
+
+    def feed():
+        return upkeep.refresh_cells(facts, facts.limit(0), store_dir).drop("unit_id", "period")
+
+    assert_rows(feed(), [])
+    upkeep.sync_roster(frame(spark, "roster", roster_of("a1")), store_dir)
+    assert_rows(feed(), [("CA", "update", 2, 1, 2, 1)])
+    replace_facts(frame(spark, "work_facts", others), store_dir)
+    assert_rows(feed(), [("CA", "delete", 1, 0, 1, 0)])
+
+
+def test_reassigning_the_stored_facts_loses_nothing_even_if_stopped(spark, tmp_path, monkeypatch):
     rows = [
         fact("w1", "a1", unit_name_auto="North"),
-        fact("w2", "a1", unit_id_auto="unit:old", raw_affiliation="closed lab"),
+        fact("w1", "a1", unit_id_auto="unit:old", raw_affiliation="closed lab"),
         *[fact(None, "a2")] * 2,
     ]
     today = frame(spark, "unit_aliases", lines(("closed",))), frame(spark, "author_overrides", lines(("a2", "x", "X")))
-    folder, store = str(tmp_path), files.store
-    harvested = store(frame(spark, "work_facts", rows), f"{folder}/{upkeep.FACTS}")
-    expected = [("u1", "North"), ("u1", "North"), ("x", "X"), ("x", "X")]
-
-    def current():
-        return upkeep.reassigned_facts(spark, folder)
-
-    def stop_after_a_part(df, path):
-        store(df.limit(1), path)
-        raise ConnectionError("stopped for the test")
+    folder, harvested = str(tmp_path), frame(spark, "work_facts", rows)
+    table, expected = fact_store(spark, folder), [("u1", "North"), ("u1", "North"), ("x", "X"), ("x", "X")]
 
-    moves = upkeep.reassign_units(harvested, *today, folder)
+    store_facts(harvested, folder)
     with monkeypatch.context() as patch, pytest.raises(ConnectionError):
-        patch.setattr(files, "store", stop_after_a_part)
-        upkeep.reassign_units(current(), *today, folder)
-    assert_rows(current().select("unit_id_auto", "unit_name_auto"), expected)
-    assert_rows(upkeep.reassign_units(current(), *today, folder), [])
-    assert_rows(current().select("unit_id_auto", "unit_name_auto"), expected)
+        patch.setattr(storage, "touch", stop)
+        upkeep.reassign_units(*today, folder)
+    assert_rows(table.read(), harvested.collect())
+    moves = upkeep.reassign_units(*today, folder)
+    assert_rows(table.read().select("unit_id_auto", "unit_name_auto"), expected)
+    assert_rows(upkeep.reassign_units(*today, folder), [])
+    assert_rows(table.read().select("unit_id_auto", "unit_name_auto"), expected)
     assert_rows(moves, [("a1", "unit:old", "u1", 1, 1), ("a2", "u1", "x", 2, 0)])
-    assert harvested.count() == 4
+
+
+def test_a_roster_sync_survives_stops_and_then_removes_nothing_more(spark, tmp_path, monkeypatch):
+    staying = [fact("shared", "a1"), fact("shared", "a1"), fact(None, "a1")]
+    leaving = [fact("shared", "gone"), fact("own", "gone"), fact("own", "gone", concept="CB"), fact(None, " a1")]
+    folder, roster = str(tmp_path), frame(spark, "roster", roster_of(" a1", "a1", "new", "nan"))
+    table = fact_store(spark, folder)
+    store_facts(frame(spark, "work_facts", staying + leaving), folder)
+    for unusable in (roster.drop("author_id"), roster.where("author_id = 'nan'")):
+        with pytest.raises(InputError, match="author_id"):
+            upkeep.sync_roster(unusable, folder)
+
+    for module, step, rows in ((storage, "touch", 7), (files, "write_dataset", 3)):
+        with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+            patch.setattr(module, step, stop)
+            upkeep.sync_roster(roster, folder)
+        assert table.read().count() == rows
+    assert_rows(read_baseline(spark, folder), [("CA", 2023, 1)])
+
+    listed = [("a1", "keep", 3, 3, 0), ("new", "fetch", 0, 0, 0)]
+    changes, counts = upkeep.sync_roster(roster, folder)
+    assert_rows(changes, [*listed, ("gone", "remove", 3, 0, 1), (" a1", "remove", 1, 0, 0)])
+    assert counts == {"facts": 3, "baseline": 1, "authors_to_fetch": 1}
+    assert_rows(spark.read.parquet(f"{folder}/baseline"), [("CA", 2023, 1)])
+    assert_rows(files.scan_csv_text(spark, f"{folder}/{upkeep.AUTHORS_TO_FETCH}"), [("new",)])
+    assert_rows(upkeep.sync_roster(roster, folder)[0], listed)
+    assert_rows(table.read(), frame(spark, "work_facts", staying).collect())
+
+
+def test_a_merge_refuses_an_empty_folder_or_another_layout_before_any_write(spark, tmp_path):
+    updates = frame(spark, "work_facts", UPDATES)
+    with pytest.raises(InputError, match="No facts have been stored"):
+        upkeep.merge_updates(updates, str(tmp_path))
+    files.write_dataset(updates, str(tmp_path / "facts"), partition_by=["year"])
+    before = set(tmp_path.rglob("*"))
+    for job in (upkeep.merge_updates, store_facts):
+        with pytest.raises(InputError, match="another layout"):
+            job(updates, str(tmp_path))
+    assert set(tmp_path.rglob("*")) == before
 
 
 def test_previewed_verdict_changes_are_those_that_the_merge_brings(spark, odd_dir, tmp_path):

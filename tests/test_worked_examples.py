@@ -1,13 +1,14 @@
 """Named queries on tiny data folders, against rows worked out by hand: ties, nulls and thresholds included."""
 
 import math
+from functools import partial
 
 import pyarrow.parquet as pq
 import pytest
 
-from gapfolio.plans import analysis, curation, network
+from gapfolio.plans import analysis, curation, harvest, network
 from gapfolio.sources.tables import TABLE_SCHEMAS
-from tests.builders import arrow_table, at, authorship, concept, doc, fact, lines, roster_of
+from tests.builders import arrow_table, at, authorship, concept, doc, fact, lines, page, roster_of, work
 from tests.comparing import assert_rows
 
 
@@ -300,3 +301,71 @@ def test_taxonomy_rollup_counts_a_work_once_through_diamonds_and_cycles(run):
         run(analysis.taxonomy_rollup, work_facts=facts, taxonomy_nodes=nodes).drop("unit_id", "period"),
         [("leaf", 1, 1, 1), ("left", 1, 2, 1), ("right", 2, 2, 0), ("top", 2, 2, 1)],
     )
+
+
+def test_growth_is_split_into_general_mix_and_own_factors(run):
+    before = [*works(2, year=2022), *works(1, concept="CB", year=2022), *works(1, concept="unrated", year=2022)]
+    facts = [*before, *works(6), *works(1, "u2", "CB", 2022), *works(1, "new")]
+    counts = [*baseline("CA", 10, 15), ("CA", 2023, 15), *baseline("CB", 10, 0), *baseline("unrated", 0, 99)]
+    assert_rows(
+        run(analysis.growth_attribution, work_facts=facts * 2, concept_baseline=counts),
+        [("u1", 2023, 4, 6, 7.5, 1.5, 1.25, 0.8), ("u2", 2023, 1, 0, 0.0, 1.5, 0.0, None)],
+    )
+
+
+def test_omitted_authors_count_only_in_harvested_units(run):
+    def by(*pairs):
+        return [authorship(author, None, (unit, None, None)) for author, unit in pairs]
+
+    docs = [
+        doc(1, "w1", by(("listed", "u1"), ("x", "u1"), ("x", "u2"), ("far", "u2")), publication_year=2020),
+        doc(2, "w2", by(("listed", "u1"), ("x", "u1")), publication_year=2021),
+        doc(3, "w2", by(("listed", "u3"), ("x", "u1"), ("", "u1")), publication_year=2022),
+        doc(4, "w3", by(("x", "u1")), publication_year=2001),
+        doc(5, "w4", by(("forced", "u2"))),
+        doc(6, None, by(("x", "u1"))),
+    ]
+    lists = {"roster": roster_of("listed", " listed"), "author_overrides": lines(("forced", "u3"))}
+    found = run(curation.roster_omissions, work_docs=docs, **lists)
+    assert_rows(found, [("u1", "x", 2, 1, 2020, 2022), ("u3", "forced", 1, 1, None, None)])
+
+
+def test_a_concept_links_to_the_node_of_greatest_overlap_and_the_least_on_ties(run):
+    titled = [("laser", ["CA", "CA", "CB"]), ("laser lens", ["CA"]), ("lens", [])]
+    titled += [(None, ["CA", "CC"]), ("soil", ["CD"])]
+    docs = [doc(n, f"w{n}", [], list(map(concept, ids)), title=title) for n, (title, ids) in enumerate(titled)]
+    docs.append(doc(9, "w9", [], [concept("CE", 1)]))
+    keywords = {"T:laser": "laser", "T:lens": "lens", "CD": "soil", "B:soil": "soil", "CC": "absent"}
+    nodes = [{"id": node, "include_keywords": [keyword]} for node, keyword in keywords.items()]
+    assert_rows(
+        run(curation.concept_taxonomy_links, work_docs=docs, taxonomy_nodes=nodes * 2),
+        [
+            ("CA", 3, "T:laser", 2, 2 / 3, False),
+            ("CB", 1, "T:laser", 1, 0.5, False),
+            ("CC", 1, None, 0, None, True),
+            ("CD", 1, "B:soil", 1, 1.0, True),
+        ],
+    )
+
+
+def test_fetches_are_reconciled_and_the_disputed_pairs_written(spark, run, tmp_path):
+    both, theirs = work("both", [authorship("a1"), authorship("a2"), None]), work("theirs", [authorship("a2")] * 2)
+    pages = [
+        page(1, "a1", results=[both, both, work("foreign", None), work("", [authorship("a3")])]),
+        page(2, "a2", results=[both, theirs], next_cursor="more"),
+        page(3, "unlisted", results=[work("elsewhere", [authorship("a1")])]),
+    ]
+    query = partial(harvest.harvest_reconciliation, output_dir=str(tmp_path))
+    assert_rows(
+        run(query, result_pages=pages, roster=roster_of("a1", "a1", "a2", "a3")),
+        [("a1", "complete", 2, 2, 1, 1, 1), ("a2", "interrupted", 2, 2, 0, 2, 1), ("a3", "unstarted", 0, 0, 0, 0, 0)],
+    )
+    assert_rows(
+        spark.read.parquet(str(tmp_path / "disputed_works")).select("author_id", "work_id", "problem"),
+        [
+            ("a1", "foreign", "foreign"),
+            ("a1", "elsewhere", "missed"),
+            ("a2", "both", "missed"),
+            ("a2", "theirs", "missed"),
+        ],
+    )
