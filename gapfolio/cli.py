@@ -14,7 +14,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from gapfolio.errors import InputError
-from gapfolio.jobs import fact_store, harvest, history, refresh, reports, seed, upkeep, warehouse
+from gapfolio.jobs import cells, fact_store, harvest, history, refresh, reports, seed, upkeep, warehouse
 from gapfolio.operators.harvest import global_concept_counts
 from gapfolio.operators.history import changes_between
 from gapfolio.plans.catalog import named_queries
@@ -172,7 +172,7 @@ def _facts_at(spark: SparkSession, args: argparse.Namespace) -> Counts:
 
 def _expired(spark: SparkSession, args: argparse.Namespace) -> None:
     """Print the folders that earlier jobs left in the store and that nothing reads any more."""
-    for table_in in (fact_store.fact_store, upkeep.cell_store, history.history_store):
+    for table_in in (fact_store.fact_store, cells.cell_store, cells.member_store, history.history_store):
         for folder in table_in(spark, args.store).expired():
             print(json.dumps(folder))
 

@@ -14,12 +14,10 @@ from gapfolio.jobs.fact_store import (
     read_baseline,
     replace_facts,
     started_store,
-    store_facts,
     timed,
     write_baseline,
 )
 from gapfolio.operators import fact_files, units, upkeep
-from gapfolio.operators.panel import CELL, unit_cells
 from gapfolio.operators.relational import known, union_all, with_keys
 from gapfolio.operators.roster import listed_authors, validate_roster
 from gapfolio.settings import DEFAULTS, Settings
@@ -33,8 +31,6 @@ log = logging.getLogger(__name__)
 REJECTED = "rejected"
 FILE_VERDICTS = "file_verdicts"
 WITHOUT_WORK = "without_work"
-CELLS = "cells"
-CELL_CHANGES = "cell_changes"
 MOVES = "moves"
 ROSTER_CHANGES = "roster_changes"
 AUTHORS_TO_FETCH = "authors_to_fetch"
@@ -119,41 +115,6 @@ def _set_aside_rows_without_work(facts: DataFrame, store_dir: str) -> None:
         files.write_dataset(new, f"{folder}/version={len(earlier):06d}")
 
 
-def cell_store(spark: SparkSession, store_dir: str) -> KeyedTable:
-    """The stored unit, concept and year counts under this folder."""
-    return KeyedTable(spark, f"{store_dir}/{CELLS}", schemas.CELLS, CELL)
-
-
-def refresh_cells(facts: DataFrame, updates: DataFrame, store_dir: str, settings: Settings = DEFAULTS) -> DataFrame:
-    """Bring the stored cells of ``facts`` up to date with ``updates`` and return the change feed.
-
-    The first call stores ``facts`` and their cells; later calls go by the store alone. The updates are
-    merged in, the cells that any job has touched since the last refresh are counted again, and only
-    those that differ are written, so a repeated refresh has an empty feed. The feed is written before it
-    is applied: no change is ever stored without having been published.
-    """
-    cells, stored = cell_store(facts.sparkSession, store_dir), fact_store(facts.sparkSession, store_dir)
-    is_new = not stored.next_version()
-    store_facts(facts, store_dir)
-    cells.upsert(0, unit_cells(facts.where(known("work_id")), settings))
-    merge_updates(updates, store_dir)
-
-    # The cells of version n count the facts as they were before version n.
-    counted, version = cells.next_version() - 1 or int(is_new), stored.next_version()
-    if (touched := stored.changed_keys(since=counted)) is None:
-        recounted = materialize(upkeep.recount_all_cells(stored.read(), cells.read(), settings))
-    else:
-        moved = union_all(stored.rows_for(touched, before) for before in (counted, version))
-        recounted = materialize(upkeep.recount_touched_cells(stored.read(), moved, settings))
-    changes = upkeep.cell_changes(cells.rows_for(recounted), recounted)
-    if counted == version:
-        return changes
-    feed = files.store(changes, f"{store_dir}/{CELL_CHANGES}/version={version}")
-    after = feed.withColumnsRenamed({"works_after": "works", "authors_after": "authors_touching"})
-    cells.upsert(version, after, delete_where="change_type = 'delete'")
-    return feed
-
-
 def reassign_units(aliases: DataFrame, overrides: DataFrame, store_dir: str) -> DataFrame:
     """Give the stored facts today's units, keeping every row, and store and return the list of what moved.
 

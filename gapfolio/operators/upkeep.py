@@ -7,13 +7,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from gapfolio.functions.measures import comparable
-from gapfolio.operators.panel import CELL, PAIR, topic_rows, unit_cells
+from gapfolio.operators.panel import CELL, PAIR, topic_rows
 from gapfolio.operators.relational import known, look_up, or_zero, union_all
 from gapfolio.settings import DEFAULTS, Settings
 from gapfolio.sources.storage import materialize
 
 AUTHORSHIP = ("work_id", "author_id")
+MEMBER = (*CELL, "kind", "member")
 
+# Each count of a cell, and the column whose distinct values it counts.
+_COUNTED = {"works": "work_id", "authors_touching": "author_id"}
 _VERDICT = "STRUCT<verdict: STRING, holds: BOOLEAN, figure: DOUBLE>"
 
 
@@ -59,35 +62,33 @@ def classify_updates(stored: DataFrame, updates: DataFrame) -> DataFrame:
     return look_up(rows.where("is_incoming"), actions, AUTHORSHIP).select(*columns, "action")
 
 
-def recount_touched_cells(facts: DataFrame, moved: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The counts in ``facts`` of just the cells that the ``moved`` rows left or entered; 0 if none is left.
-
-    The facts are narrowed to those cells before they are shuffled.
-    """
-    touched = materialize(topic_rows(moved, settings, having=CELL).select(*CELL).distinct())
-    rows = topic_rows(facts, settings, having=CELL).join(touched, list(CELL), "left_semi")
-    return touched.join(unit_cells(rows, settings), list(CELL), "left").fillna(0, ["works", "authors_touching"])
+def cell_members(facts: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
+    """The ``fact_rows`` of each work and each author of a cell, where a row counts as its ``sign``."""
+    members = F.create_map(*[part for kind, column in _COUNTED.items() for part in (F.lit(kind), column)])
+    rows = topic_rows(facts, settings, having=[*CELL, "work_id"])
+    met = rows.select(*CELL, "sign", F.explode(members).alias("kind", "member"))
+    return met.groupBy(*MEMBER).agg(F.sum("sign").alias("fact_rows"))
 
 
-def recount_all_cells(facts: DataFrame, stored_cells: DataFrame, settings: Settings = DEFAULTS) -> DataFrame:
-    """The counts in ``facts`` of all their cells and of the stored ones; 0 if none is left."""
-    both = stored_cells.select(*CELL).join(unit_cells(facts, settings), list(CELL), "full")
-    return both.fillna(0, ["works", "authors_touching"])
+def member_counts(members: DataFrame) -> DataFrame:
+    """Each cell's works and authors, where a member counts as its ``sign``."""
+    counts = [F.sum(F.when(F.col("kind") == kind, F.col("sign")).otherwise(0)).alias(kind) for kind in _COUNTED]
+    return members.groupBy(*CELL).agg(*counts)
 
 
-def cell_changes(stored_cells: DataFrame, recounted: DataFrame) -> DataFrame:
-    """The change feed: an ``insert``, ``update`` or ``delete`` for each recounted cell that differs."""
+def cell_changes(stored_cells: DataFrame, shifts: DataFrame) -> DataFrame:
+    """The change feed: the ``insert``, ``update`` or ``delete`` that each row of ``shifts`` amounts to when added."""
     before = stored_cells.select(*CELL, F.struct("works", "authors_touching").alias("before"))
-    counts = recounted.join(before, list(CELL), "left").select(
+    works, authors = or_zero("before.works"), or_zero("before.authors_touching")
+    counts = shifts.join(before, list(CELL), "left").select(
         *CELL,
-        or_zero("before.works").alias("works_before"),
-        F.col("works").alias("works_after"),
-        or_zero("before.authors_touching").alias("authors_before"),
-        F.col("authors_touching").alias("authors_after"),
+        works.alias("works_before"),
+        (works + F.col("works")).alias("works_after"),
+        authors.alias("authors_before"),
+        (authors + F.col("authors_touching")).alias("authors_after"),
     )
-    differs = (F.col("works_before") != F.col("works_after")) | (F.col("authors_before") != F.col("authors_after"))
     change = F.when(F.col("works_before") == 0, "insert").when(F.col("works_after") == 0, "delete").otherwise("update")
-    return counts.where(differs).select(*CELL, change.alias("change_type"), *counts.drop(*CELL).columns)
+    return counts.select(*CELL, change.alias("change_type"), *counts.drop(*CELL).columns)
 
 
 def roster_changes(before: DataFrame, after: DataFrame, listed: DataFrame) -> DataFrame:

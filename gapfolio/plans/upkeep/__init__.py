@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from gapfolio.jobs import history, reports, upkeep
+from gapfolio.jobs import cells, history, reports, upkeep
 from gapfolio.jobs.fact_store import FACTS, fact_store, store_facts
 from gapfolio.operators.metrics import gap_scorecard
 from gapfolio.operators.roster import validate_roster
@@ -41,7 +41,7 @@ def incremental_cell_refresh(
 ) -> DataFrame:
     """Bring the stored cells up to date with the later harvests and return the change feed."""
     facts, updates = read_tables(spark, data_dir, "work_facts", "fact_updates")
-    return upkeep.refresh_cells(facts, updates, output_dir or scratch_dir(spark, "cell-store"), settings)
+    return cells.refresh_cells(facts, updates, output_dir or scratch_dir(spark, "cell-store"), settings)
 
 
 def pending_verdict_changes(spark: SparkSession, data_dir: str, settings: Settings = EDITION) -> DataFrame:

@@ -46,6 +46,7 @@ FACT_FILES = "file_id BIGINT, file_name STRING, csv_text STRING"
 BASELINE = "concept_id STRING, period INT, global_works BIGINT"
 
 CELLS = "unit_id STRING, concept_id STRING, period INT, works BIGINT, authors_touching BIGINT"
+CELL_MEMBERS = "unit_id STRING, concept_id STRING, period INT, kind STRING, member STRING, fact_rows BIGINT"
 
 ROSTER = """
     line_no BIGINT, name STRING, email STRING, level STRING, rg1 STRING, rg2 STRING, rg3 STRING, rg4 STRING,

@@ -4,6 +4,7 @@ import pytest
 
 from gapfolio import InputError
 from gapfolio.jobs import upkeep
+from gapfolio.jobs.cells import cell_store, refresh_cells
 from gapfolio.jobs.fact_store import fact_store, read_baseline, replace_facts, store_facts
 from gapfolio.operators.metrics import gap_scorecard
 from gapfolio.operators.panel import unit_cells
@@ -71,24 +72,44 @@ def test_refreshed_cells_equal_a_full_rebuild_and_stay_so(spark, odd_dir, tmp_pa
     upkeep.merge_updates(updates, store_dir)
     rebuilt = unit_cells(fact_store(spark, store_dir).read()).collect()
 
-    feed = upkeep.refresh_cells(facts, updates, store_dir)
+    feed = refresh_cells(facts, updates, store_dir)
     assert {row.change_type for row in feed.collect()} == {"insert", "update", "delete"}
-    assert_rows(upkeep.cell_store(spark, store_dir).read(), rebuilt)
-    assert_rows(upkeep.refresh_cells(facts, updates, store_dir), [])
-    assert_rows(upkeep.cell_store(spark, store_dir).read(), rebuilt)
+    assert_rows(cell_store(spark, store_dir).read(), rebuilt)
+    assert_rows(refresh_cells(facts, updates, store_dir), [])
+    assert_rows(cell_store(spark, store_dir).read(), rebuilt)
 
 
 def test_each_refresh_builds_on_all_earlier_merges(spark, tmp_path):
     store_dir, facts = str(tmp_path), frame(spark, "work_facts", [fact("w1", "a1"), fact("w9", "a1", concept="CB")])
 
     def feed_of(*updates):
-        return upkeep.refresh_cells(facts, frame(spark, "work_facts", updates), store_dir).drop("unit_id", "period")
+        return refresh_cells(facts, frame(spark, "work_facts", updates), store_dir).drop("unit_id", "period")
 
     assert_rows(feed_of(fact("w2", "a2")), [("CA", "update", 1, 2, 1, 2)])
     assert_rows(feed_of(fact("w3", "a2")), [("CA", "update", 2, 3, 2, 2)])
     upkeep.merge_updates(frame(spark, "work_facts", [fact("w9", "a1", concept="CC")]), store_dir)
     assert_rows(feed_of(), [("CB", "delete", 1, 0, 1, 0), ("CC", "insert", 0, 1, 0, 1)])
-    assert_rows(upkeep.cell_store(spark, store_dir).read(), [("u1", "CA", 2023, 3, 2), ("u1", "CC", 2023, 1, 1)])
+    assert_rows(cell_store(spark, store_dir).read(), [("u1", "CA", 2023, 3, 2), ("u1", "CC", 2023, 1, 1)])
+
+
+def test_a_small_refresh_reads_no_table_whole_and_resumes_with_other_updates(spark, tmp_path, monkeypatch):
+    rows = [fact(f"w{n // 2}", f"a{n % 7}", concept=f"C{n // 100}") for n in range(400)]
+    store_dir, facts, read = str(tmp_path), frame(spark, "work_facts", rows), KeyedTable.read
+
+    def feed_of(*updates):
+        return refresh_cells(facts, frame(spark, "work_facts", updates), store_dir).drop("unit_id", "period")
+
+    def read_only_changes(self, before=None, since=0):
+        assert since
+        return read(self, before, since)
+
+    assert_rows(feed_of(), [])
+    monkeypatch.setattr(KeyedTable, "read", read_only_changes)
+    with monkeypatch.context() as patch, pytest.raises(ConnectionError):
+        patch.setattr(files, "store", stop)
+        feed_of(fact("w0", "a0", concept="C1"), fact("w1", "a2", concept="C9"))
+    # The first work stays in its cell through its other author, and the second comes back.
+    assert_rows(feed_of(fact("w1", "a2", concept="C0")), [("C1", "update", 50, 51, 7, 7)])
 
 
 def test_cells_follow_a_roster_sync_and_a_new_harvest(spark, tmp_path):
@@ -96,7 +117,7 @@ def test_cells_follow_a_roster_sync_and_a_new_harvest(spark, tmp_path):
     store_dir, facts = str(tmp_path), frame(spark, "work_facts", [fact("w1", "a1"), fact("w2", "a2"), *others])
 
     def feed():
-        return upkeep.refresh_cells(facts, facts.limit(0), store_dir).drop("unit_id", "period")
+        return refresh_cells(facts, facts.limit(0), store_dir).drop("unit_id", "period")
 
     assert_rows(feed(), [])
     upkeep.sync_roster(frame(spark, "roster", roster_of("a1")), store_dir)
