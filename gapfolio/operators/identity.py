@@ -8,16 +8,27 @@ from gapfolio.functions.text import name_key, non_blank, strip
 from gapfolio.operators.components import star_edges, with_component
 from gapfolio.operators.documents import explode_authors, newest_records
 from gapfolio.operators.network import stand_ins
-from gapfolio.operators.relational import known, look_up, or_zero, spread, union_all, with_row_ids, with_total
+from gapfolio.operators.relational import (
+    known,
+    look_up,
+    or_zero,
+    spread,
+    top_per_key,
+    union_all,
+    with_row_ids,
+    with_total,
+)
 from gapfolio.operators.roster import listed_authors, listed_id, listed_lines
 from gapfolio.settings import DEFAULTS, Settings
-from gapfolio.sources.storage import materialize
+from gapfolio.sources.storage import materialize, materialize_observed
 
 # Fewer works than this are a stray record, not a second person.
 MIN_STRAND_WORKS = 2
 
 _BYLINE = ("work_id", "stand_in", "alike")
 _SLICE_SUSPECTS = 256
+# So many of a work's co-authors are met by all of its suspects. This changes the cost, never a finding.
+LEADING_COAUTHORS = 32
 
 
 def roster_id_candidates(roster: DataFrame, docs: DataFrame) -> DataFrame:
@@ -53,7 +64,7 @@ def author_profile_audit(docs: DataFrame, roster: DataFrame, settings: Settings
     # Only someone with two works can connect any, and one stands for all who have the same works.
     connectors = authors.where((F.col("works") > 1) & (F.col("author_id") == F.col("stand_in")))
     alike = authors.groupBy("stand_in").agg(F.count("*").alias("alike"))
-    bylines = materialize(signatures.join(connectors.join(alike, "stand_in"), "author_id").select(*_BYLINE))
+    bylines = materialize(signatures.join(connectors.join(alike, "stand_in"), "author_id").select(*_BYLINE, "works"))
     orcid = F.nullif(F.upper(F.substring_index(non_blank("orcid"), "/", -1)), F.lit("NAN"))
     orcids = listed_lines(roster).select("author_id", orcid.alias("person")).where(known("person")).distinct()
 
@@ -122,16 +133,42 @@ def _namesake_circles(signatures: DataFrame, bylines: DataFrame) -> DataFrame:
 def _coauthor_edges(suspects: DataFrame, scope: str, bylines: DataFrame) -> DataFrame:
     """Edges that connect the ``node`` values of one ``scope`` whose works have a co-author in common, at any position.
 
-    The suspects of a large work meet its byline in slices that go to different tasks.
+    Suspects first meet just the most prolific co-authors of each work: all of a usual byline, and enough of a huge
+    one to link a collaboration's works. Where a scope with a longer byline still has several groups, those but the
+    heaviest are read in full. Any further link needs one of their co-authors, so only these are sought in the heaviest.
     """
+    sizes = bylines.groupBy("work_id").agg(F.count("*").alias("size"))
+    sized = look_up(suspects.select(F.col(scope).alias("scope"), "node", "author_id", "work_id"), sizes, ["work_id"])
+    is_long = F.col("size") > LEADING_COAUTHORS
+    rows, (long_bylines,) = materialize_observed(sized, F.count_if(is_long))
+    leading = top_per_key(bylines, ["work_id"], [F.desc("works"), "stand_in"], LEADING_COAUTHORS, "place")
+    circles = _circles(_meetings(rows, leading))
+    if long_bylines:
+        grouped = materialize(with_component(rows, star_edges(circles, ["scope", "stand_in"])))
+        groups = grouped.groupBy("scope", "component").agg(F.sum("size").alias("weight"), F.max("size").alias("size"))
+        heaviest = F.max(F.struct("weight", "component"))["component"].alias("heaviest")
+        scopes = groups.groupBy("scope").agg(heaviest, ((F.count("*") > 1) & F.bool_or(is_long)).alias("is_open"))
+        still_open = materialize(look_up(grouped, scopes.where("is_open"), ["scope"]))
+        in_heaviest = F.col("component") == F.col("heaviest")
+        lighter = _circles(_meetings(still_open.where(~in_heaviest), bylines))
+        wanted = spread(lighter.select("scope", "stand_in").distinct(), "scope", "stand_in")
+        sought = wanted.join(still_open.where(in_heaviest & is_long), "scope").join(bylines, ["work_id", "stand_in"])
+        circles = union_all([circles, lighter, _circles(sought)])
+    return star_edges(circles, ["scope", "stand_in"])
+
+
+def _meetings(suspects: DataFrame, bylines: DataFrame) -> DataFrame:
+    """Each suspect of a work with each row of its byline; those of a large work go to different tasks in slices."""
     counted = with_total(suspects, ["work_id"], F.lit(1), "suspects")
     slice_no = F.pmod(F.xxhash64("author_id"), F.ceil(F.col("suspects") / _SLICE_SUSPECTS)).alias("slice_no")
-    suspect = F.struct(F.col(scope).alias("scope"), "node", "author_id")
+    suspect = F.struct("scope", "node", "author_id")
     slices = counted.groupBy("work_id", slice_no).agg(F.collect_list(suspect).alias("slice"))
-    met = spread(look_up(bylines, slices, ["work_id"]), *_BYLINE, "slice_no").select(*_BYLINE, F.inline("slice"))
+    return spread(look_up(bylines, slices, ["work_id"]), *_BYLINE, "slice_no").select(*_BYLINE, F.inline("slice"))
+
+
+def _circles(meetings: DataFrame) -> DataFrame:
     is_someone_else = (F.col("stand_in") != F.col("author_id")) | (F.col("alike") > 1)
-    circles = materialize(met.where(is_someone_else).select("scope", "stand_in", "node").distinct())
-    return star_edges(circles, ["scope", "stand_in"])
+    return materialize(meetings.where(is_someone_else).select("scope", "stand_in", "node").distinct())
 
 
 def _blended(people: DataFrame, reason: str) -> DataFrame:

@@ -1,6 +1,11 @@
 """The author audit finds planted blends and splits, and leaves ordinary careers and namesakes alone."""
 
+import random
+from itertools import combinations
+
+from gapfolio.operators import identity
 from gapfolio.operators.identity import author_profile_audit
+from tests import brute_force
 from tests.builders import authorship, concept, doc, frame
 from tests.comparing import assert_rows
 
@@ -75,3 +80,19 @@ def test_works_that_share_only_a_coauthor_make_a_strand(spark):
         found.select("author_id", "reason", "profiles"),
         [("second", "unrelated_works", 2), ("third", "unrelated_works", 3), ("both", "unrelated_works", 2)],
     )
+
+
+def test_strands_equal_brute_force_when_most_bylines_count_as_long(spark, monkeypatch):
+    monkeypatch.setattr(identity, "LEADING_COAUTHORS", 1)
+    chance = random.Random(4)
+    bylines = [{f"a{n}" for n in chance.sample(range(90), chance.choice([2, 3, 3, 7]))} for _ in range(190)]
+    expected = []
+    for author in set().union(*bylines):
+        works = [number for number, byline in enumerate(bylines) if author in byline]
+        links = [(left, right) for left, right in combinations(works, 2) if len(bylines[left] & bylines[right]) > 1]
+        strands = sum(len(part) > 1 for part in brute_force.components(works, links))
+        expected += [(author, strands)] * (strands > 1)
+    docs = [doc(number, f"w{number}", list(map(authorship, byline))) for number, byline in enumerate(bylines)]
+    found = author_profile_audit(frame(spark, "work_docs", docs), frame(spark, "roster", []))
+    assert len(expected) > 10
+    assert_rows(found.select("author_id", "profiles"), expected)
