@@ -156,11 +156,12 @@ class _Lexer:
         if start <= unclosed.get(quote, -1):
             return None
         close = STRING_BODIES[quote].match(self.text, start, end).end()
-        if not self.text.startswith(quote, close, end):
-            unclosed[quote] = close
-            return None
+        after = close + len(quote)
         # A quote that runs into a word opens the next string, so the first one was an apostrophe.
-        return None if self.text[close + len(quote) : close + len(quote) + 1].isalnum() else close
+        if self.text.startswith(quote, close, end) and not self.text[after : after + 1].isalnum():
+            return close
+        unclosed[quote] = close
+        return None
 
     def _read_unquoted(self, term: re.Match, assignment: Assignment) -> None:
         if term["variable"]:

@@ -18,6 +18,8 @@ from gapfolio.llm.batches import per_text
 MIN_SCORE = 0.5
 KINDS = ("assign", "access", "hex", "literal")
 SPANS = "ARRAY<STRUCT<kind: STRING, start: BIGINT, end: BIGINT, score: DOUBLE, target: STRING>>"
+# A name is scored whole, but every span that reaches it is labelled with just its end.
+TARGET_LABEL_CHARS = 128
 
 ASSIGN = re.compile(r"""(password|passwd|secret|token|api_?key)["']? *[:=] *["']?([A-Za-z0-9+/_.=-]+)""", re.I | re.A)
 MIN_ASSIGNED_CHARS = 6
@@ -126,7 +128,8 @@ def _scored_literals(text: str) -> Iterator[Span]:
 def _score(assignment: Assignment, value: Value) -> tuple[float, str]:
     """How surely the value is a secret, and its most sensitive name."""
     sensitivity, name = max((_sensitivity(name), name) for name in assignment.names)
-    return float(value.length > 0) if assignment.credential else sensitivity * value.plausibility(), name
+    score = float(value.length > 0) if assignment.credential else sensitivity * value.plausibility()
+    return score, name[-TARGET_LABEL_CHARS:]
 
 
 def _sensitivity(name: str) -> float:

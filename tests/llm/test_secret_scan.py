@@ -71,6 +71,7 @@ def test_hostile_input_takes_linear_time(spark):
     doubling = 'a = "Ab1"\n' + "a = a + a\n" * 20_000 + "password = a"
     runs = ["a=", '"x="+', "a.", "-", 'k="', "key ", "<a>", "a: ", "k=`", "k=a+", "'+k=", 'a=\\"']
     docs = [doubling, *[f"password {run * 100_000}(" for run in runs], "key" + " " * 200_000]
+    docs += ["key " + 'a=\\"' * 100_000 + ' "x', "a_" * 200_000 + "password = " + '"Ab1"+' * 50_000]
     found = dict(find_secrets(frame(spark, enumerate(docs))).select("doc_id", "secrets").collect())
     assert [span[:3] for span in found[0]] == [("literal", 5, 8)]
 
@@ -85,5 +86,5 @@ def test_no_repeated_unit_takes_more_than_linear_time():
     parts += ["ENV ", '"""', "name=", "value="]
     chance = random.Random(0)
     for unit in ("".join(chance.choices(parts, k=chance.randint(1, 5))) for _ in range(400)):
-        short, long = (seconds("key=" + unit * (size // len(unit))) for size in (2_000, 32_000))
+        short, long = (seconds(f"key={unit * (size // len(unit))} \"a'b`c") for size in (2_000, 32_000))
         assert long < 0.3 + 50 * short, unit
