@@ -7,7 +7,7 @@ are bucketed by digest and compared byte for byte, so neither a false hit nor a
 
 import math
 from collections.abc import Callable, Iterable, Iterator
-from itertools import groupby, pairwise
+from itertools import chain, groupby, pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -83,12 +83,11 @@ def filter_hits(texts: DataFrame, shards: int, filters: DataFrame | None = None)
     """Every ``digest`` that occurs twice in ``texts`` or is in its ``shard``'s stored ``filter``, and a few others."""
 
     def collapse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        # However many copies a text has, a batch sends its shard one row for them.
+        # However many copies a text has, a batch tells its shard of two at most.
         for batch in batches:
-            digests, copies = np.unique(batch["digest"].to_numpy(), return_counts=True)
-            yield pa.record_batch({"digest": digests, "repeated": copies > 1})
+            yield pa.record_batch({"digest": np.concatenate(_two_sightings(batch))})
 
-    sightings = texts.select("digest").mapInArrow(collapse, "digest BIGINT, repeated BOOLEAN")
+    sightings = texts.select("digest").mapInArrow(collapse, "digest BIGINT")
     return per_shard(sightings, shards, filters, _screen, "digest BIGINT").distinct()
 
 
@@ -163,16 +162,20 @@ def _runs(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[tuple[int, bool],
             yield (int(shards[start]), bool(is_filter[start])), batch[start:stop]
 
 
+def _two_sightings(batch: pa.RecordBatch) -> tuple[np.ndarray, np.ndarray]:
+    """The first sighting of each digest in a batch, and the second of those that have one."""
+    digests, copies = np.unique(batch["digest"].to_numpy(), return_counts=True)
+    return digests, digests[copies > 1]
+
+
 def _screen(shard: int, stored: CuckooFilter, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Look each digest up and insert it if it is new. The keys are kept only to resize the filter from."""
+    """Look each sighting up: yield the hits and insert the others. The keys are kept only to resize the filter from."""
     seen, keys = CuckooFilter(), []
-    for batch in batches:
-        digests, first, copies = np.unique(batch["digest"].to_numpy(), return_index=True, return_counts=True)
-        found = seen.contains(digests) | stored.contains(digests)
-        keys.append(digests[~found])
+    for digests in chain.from_iterable(map(_two_sightings, batches)):
+        hit = seen.contains(digests) | stored.contains(digests)
+        keys.append(digests[~hit])
         try:
             seen.insert(keys[-1])
         except FilterOverflow:
             seen = CuckooFilter.of(np.concatenate(keys), 2 * seen.buckets)
-        repeated = (copies > 1) | batch["repeated"].to_numpy(zero_copy_only=False)[first]
-        yield pa.record_batch({"digest": digests[found | repeated]})
+        yield pa.record_batch({"digest": digests[hit]})
