@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gapfolio.llm.batches import run_starts
+from gapfolio.llm.batches import offsets_of, run_starts, slices
 from gapfolio.llm.columns import whole_text
 from gapfolio.llm.variable_grams import CODE_POINT_BITS, GramRules, Strings, near_pairs
 from gapfolio.operators.relational import known, look_up, or_zero, spread, union_all
@@ -27,6 +27,7 @@ MIN_CHARS = 7
 MIN_COUNT = 2
 DOMINANCE = 10
 CELL_CHARS = 1 << 14
+CHARS_AT_ONCE = 1 << 18
 
 # The edit lies within the ``width`` code points from ``start``; ``context`` is what stands around them.
 CELL = ("width", "start", "context")
@@ -65,7 +66,7 @@ def group_spelling_variants(
     cells, stored = _cells(words, cell_chars)
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        return (_neighbours(part, rules) for part in _whole_cells(batches))
+        return (_neighbours(part, rules) for rows in _whole_cells(batches) for part in _searches(rows))
 
     ordered = spread(cells, *CELL).sortWithinPartitions(*CELL, "short")
     edited = ordered.withColumn("part", F.substring("word", F.col("start") + 1, F.col("width") + 1))
@@ -117,17 +118,26 @@ def _cells(words: DataFrame, cell_chars: int) -> tuple[DataFrame, list[DataFrame
 
 
 def _whole_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Sorted rows regrouped into batches of whole cells of one width."""
+    """Sorted rows regrouped so that no cell is divided between two batches."""
     held = []
     for batch in batches:
         rows = pa.concat_batches([*held, batch])
         last_cell = np.flatnonzero(_cell_starts(rows))[-1]
-        edges = [*np.flatnonzero(run_starts(rows["width"].to_numpy()[:last_cell])), last_cell]
-        yield from (rows[first:stop] for first, stop in pairwise(edges))
+        yield rows[:last_cell]
         held = [rows[last_cell:]]
     yield from held
 
 
+def _searches(rows: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """The cells that hold several words, in runs of one width and of bounded size."""
+    sizes = np.diff(np.flatnonzero(_cell_starts(rows)), append=len(rows))
+    rows, edges = rows.filter(np.repeat(sizes > 1, sizes)), offsets_of(sizes[sizes > 1])
+    widths = rows["width"].to_numpy()[edges[:-1]]
+    for first, stop in pairwise([*np.flatnonzero(run_starts(widths)), len(widths)]):
+        for part in slices(np.diff(edges[first : stop + 1]) * widths[first], CHARS_AT_ONCE):
+            yield rows[edges[first + part.start] : edges[first + part.stop]]
+
+
 def _cell_starts(rows: pa.RecordBatch) -> np.ndarray:
     return np.any([run_starts(rows[name].dictionary_encode().indices.to_numpy()) for name in CELL], axis=0)
 

@@ -26,7 +26,7 @@ class GramRules:
     These settings change the cost of a search, never its result.
     """
 
-    shortest: int = 2
+    shortest: int = 1
     longest: int = 8
     frequent: int = 16
 
