@@ -126,20 +126,20 @@ class TokenizerPair:
         data, bounds = flat_bytes(text)
         calls, characters = bounds[[*leads, len(strung)]], np.flatnonzero(_begins_character(data))
 
-        a_ids, a_starts, a_calls = _coarse_tokens(self._a_spans, data, calls)
+        a_ids, a_starts, a_calls = _coarse_tokens(self.a_spans, data, calls)
         a_cuts = characters[np.searchsorted(characters, calls)[a_calls] + a_starts]
-        b_ids, b_starts, b_calls = _coarse_tokens(self._b_spans, data, calls)
+        b_ids, b_starts, b_calls = _coarse_tokens(self.b_spans, data, calls)
         a = _refined(a_ids, a_cuts, self.a_bytes, bounds)
         b = _refined(b_ids, calls[b_calls] + b_starts + (b_starts > 0), self.b_bytes, bounds)
         sound = _spells(a, self.a_bytes, text) & _spells(b, self.b_bytes, text)
         return _interleaved(a, b, sound, bounds).take(np.delete(np.arange(len(strung)), leads))
 
-    def _a_spans(self, text: bytes) -> tuple[list[int], list[tuple[int, int]]]:
+    def a_spans(self, text: bytes) -> tuple[list[int], list[tuple[int, int]]]:
         """IDs and spans in characters."""
         encoding = self.a.encode(text.decode(), add_special_tokens=False)
         return encoding.ids, encoding.offsets
 
-    def _b_spans(self, text: bytes) -> tuple[list[int], list[tuple[int, int]]]:
+    def b_spans(self, text: bytes) -> tuple[list[int], list[tuple[int, int]]]:
         """IDs and spans in bytes, counted without the first space, which the model adds itself."""
         pieces = self.b.encode(text[1:], return_type="offset_mapping")
         return pieces["ids"], pieces["offsets"]

@@ -219,13 +219,14 @@ def plain_byte_bpe() -> tuple[tokenizers.Tokenizer, dict[int, bytes]]:
         return tokenizer, {int(rank): base64.b64decode(token) for token, rank in map(bytes.split, ranks)}
 
 
-def token_groups(text: str | None) -> list[tuple[int, int, list[int], list[int]]]:
-    """The start, end, A IDs and B IDs of each group, from whole-text encodings and decoded bytes alone."""
+@cache
+def piece_bytes(number: int) -> bytes:
+    piece = piece_model().id_to_piece(number)
+    return bytes([int(piece[3:5], 16)]) if piece_model().is_byte(number) else piece.replace("▁", " ").encode()
 
-    def piece_bytes(number):
-        piece = piece_model().id_to_piece(number)
-        return bytes([int(piece[3:5], 16)]) if piece_model().is_byte(number) else piece.replace("▁", " ").encode()
 
+def token_groups(text: str | None) -> list[tuple[int, int, list[int], list[int]]]:
+    """The start, end, A IDs and B IDs of each group, from whole-text encodings and decoded bytes alone."""
     tokenizer, token_bytes = plain_byte_bpe()
     ids = tokenizer.encode(f" {text or ''}", add_special_tokens=False).ids, piece_model().encode(text or "")
     spelled = [token_bytes[number] for number in ids[0]], [piece_bytes(number) for number in ids[1]]

@@ -73,3 +73,10 @@ def test_a_post_processor_does_not_move_the_cuts(pair):
     definition = json.dumps({**json.loads(pair.byte_bpe), "post_processor": trimming}).encode()
     texts = pa.array([b"two  spaces   and more "])
     assert TokenizerPair(definition, pair.piece_model).align(texts) == pair.align(texts)
+
+
+def test_the_piece_spans_are_those_of_the_protocol_buffer(pair):
+    pytest.importorskip("google.protobuf")
+    text = "a  é 𐍈\n日本語"
+    pieces = pair.b.encode(text, return_type="proto").pieces
+    assert pair.b_spans(f" {text}".encode()) == ([each.id for each in pieces], [(p.begin, p.end) for p in pieces])
