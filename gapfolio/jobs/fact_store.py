@@ -85,9 +85,9 @@ def read_fact_table(
     """
     if holds_keyed_table(spark, path):
         return _started(_table_at(spark, path)).read().select(*schemas.FACT_COLUMNS)
-    if file_format != "csv":
-        return files.read_dataset(spark, path, schemas.FACTS, file_format)
     needed = sorted({*schemas.MODEL_COLUMNS, settings.unit_column})
+    if file_format != "csv":
+        return files.read_dataset(spark, path, schemas.FACTS, file_format, required=needed)
     return files.scan_csv_typed(spark, path, schemas.FACTS, renames, needed, exact_headers=True)
 
 

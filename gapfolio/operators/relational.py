@@ -44,12 +44,6 @@ def first_per_key(df: DataFrame, keys: Sequence[str], order: Order) -> DataFrame
     return top_per_key(df, keys, order, 1, "_place").drop("_place")
 
 
-def greatest_rows_per_key(df: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
-    """All rows that have their key's greatest value of ``column``."""
-    place = F.rank().over(Window.partitionBy(*keys).orderBy(F.desc(column)))
-    return df.withColumn("_place", place).where(F.col("_place") == 1).drop("_place")
-
-
 def with_keys(df: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows whose key occurs in ``other``; null matches null."""
     return _filter_by_keys(df, other, keys, "left_semi")

@@ -15,6 +15,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from gapfolio.errors import InputError
 from gapfolio.functions.text import non_empty
 from gapfolio.operators.relational import look_up
 from gapfolio.sources.storage import materialize
@@ -51,11 +52,13 @@ def scan_lines(spark: SparkSession, path: str, bare_cr: bool = False, **options:
     """Each ``line`` of the files at a path with its ``ending``, ``file_id``, ``file_name`` and ``block``, in order.
 
     LF and CRLF end a line, and with ``bare_cr`` a lone CR does too. Files are shared among tasks only at LF, so
-    a file that has none must fit into one task. An empty file has one empty line.
+    a file that has none must fit into one task. An empty file has one empty line, and bad UTF-8 reads as U+FFFD.
     """
     text = spark.read.options(**options).text(path, lineSep="\n")
-    listed = spark.createDataFrame(pa.table({"path": pa.array(text.inputFiles(), pa.string())}))
-    placed = text.select("_metadata.file_path", "_metadata.file_block_start", "value")
+    if not (paths := text.inputFiles()):
+        raise InputError(f"There are no CSV files at {path}.")
+    listed = spark.createDataFrame(pa.table({"path": paths}))
+    placed = text.select("_metadata.file_path", "_metadata.file_block_start", F.make_valid_utf8("value"))
     chunks = placed.union(listed.coalesce(1).select("path", F.lit(-1), F.lit(""))).toDF("path", "block", "chunk")
     name = F.replace("path", F.lit(":///"), F.lit(":/"))
     return _lines(chunks.withColumns({"file_id": F.xxhash64(name), "file_name": name}), bare_cr)

@@ -101,9 +101,7 @@ def convert_csv(
         return F.coalesce(*renamed, header if exact_headers else plain)
 
     parsed = parse_csv(scan_lines(spark, path, bare_cr=True), fields.names, column_name)
-    if required is None:
-        required = [name for name in fields.names if name not in schemas.DESCRIPTIVE_COLUMNS]
-    if lacking := lacking_columns(parsed, required):
+    if lacking := lacking_columns(parsed, _required(fields, required)):
         raise InputError(f"{lacking} Other headers can be renamed.")
 
     checked = [field for field in fields if field.dataType != StringType()]
@@ -123,7 +121,7 @@ def lacking_columns(parsed: ParsedCsv, required: Sequence[str]) -> str:
     missing = F.array_except(F.lit(list(required)).cast("array<string>"), "names").alias("missing")
     lacking = parsed.files.select("file_name", missing).where(F.size("missing") > 0)
     named = lacking.orderBy("file_name").take(_NAMED_FILES)
-    rest = [f"So do {lacking.count() - _NAMED_FILES} more files."] if len(named) == _NAMED_FILES else []
+    rest = [f"In all, {lacking.count()} files lack some."] if len(named) == _NAMED_FILES else []
     return " ".join([f"{name} lacks the columns {columns}." for name, columns in named] + rest)
 
 
@@ -148,15 +146,27 @@ def read_dataset(
     schema: str,
     file_format: str = "parquet",
     renames: Mapping[str, str] | None = None,
+    required: Sequence[str] | None = None,
 ) -> DataFrame:
     """Parquet, JSON-lines or CSV files with the columns of ``schema``, in its order.
 
-    A malformed JSON line fails the read and names its file, so that no record is lost unnoticed.
+    A malformed JSON line fails the read and names its file, so that no record is lost unnoticed. A Parquet table
+    that lacks a ``required`` column, as ``convert_csv`` has them, is an error too; Spark would read it as nulls.
     """
     if file_format == "csv":
-        return scan_csv_typed(spark, path, schema, renames)
+        return scan_csv_typed(spark, path, schema, renames, required)
     require_input(spark, path)
-    return spark.read.load(path, file_format, schema, mode="FAILFAST").select(*StructType.fromDDL(schema).names)
+    fields = StructType.fromDDL(schema)
+    rows = spark.read.load(path, file_format, fields, mode="FAILFAST").select(*fields.names)
+    if file_format == "parquet" and not rows.isEmpty():
+        present = [name.lower() for name in spark.read.parquet(path).columns]
+        if absent := [name for name in _required(fields, required) if name not in present]:
+            raise InputError(f"{path} lacks the columns {absent}.")
+    return rows
+
+
+def _required(fields: StructType, named: Sequence[str] | None) -> Sequence[str]:
+    return [name for name in fields.names if name not in schemas.DESCRIPTIVE_COLUMNS] if named is None else named
 
 
 def write_dataset(df: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> int:

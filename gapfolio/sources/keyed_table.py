@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from gapfolio.errors import InputError
-from gapfolio.operators.relational import greatest_rows_per_key, union_all, with_keys, without_keys
+from gapfolio.operators.relational import union_all, with_keys, without_keys
 from gapfolio.sources import storage
 from gapfolio.sources.files import COMMIT_OPTIONS
 
@@ -133,8 +133,11 @@ class KeyedTable:
         """The folders that no readable state needs. A writer removes its own; those of earlier jobs may be deleted."""
         runs = self._runs()
         states = [None, *[run.version for run in runs[: self.keep_versions]]]
-        needed = {run for before in states for run in _chain(runs, before) or ()}
-        return [run.folder for run in runs if run not in needed]
+        needed = {run.folder.rpartition("/")[2] for before in states for run in _chain(runs, before) or ()}
+        spare = sorted(set(storage.list_names(self.spark, self.path)) - needed) if runs else []
+        # A stopped write has left such a folder too, but one with a later version may still be in progress.
+        passed = [name for name in spare if name.startswith(RUN_PREFIX) and int(name.split("-")[1]) <= runs[0].version]
+        return [f"{self.path}/{name}" for name in passed]
 
     def _write(self, rows: DataFrame, size: int, version: int, below: _Run | None, notes: Iterable[str]) -> int:
         runs = self._runs()
@@ -177,11 +180,10 @@ class KeyedTable:
 
     def _scan_for(self, run: _Run, hashes: Sequence[int], every_hash: bool) -> DataFrame:
         """The files of a run in whose ranges the sorted hashes lie, or just their pages if that skips most rows."""
-        present = set(storage.list_names(self.spark, run.folder))
 
         def files_of(some: Sequence[int]) -> DataFrame:
-            names = present & {f"range={value >> (HASH_BITS - run.range_bits)}" for value in some}
-            return self._scan(*[f"{run.folder}/{name}" for name in sorted(names)])
+            folders = {f"{run.folder}/range={value >> (HASH_BITS - run.range_bits)}" for value in some}
+            return self._scan(*[folder for folder in sorted(folders) if storage.exists(self.spark, folder)])
 
         if not (every_hash and 0 < len(hashes) * PAGE_ROWS < run.rows / 2):
             return files_of(hashes)
@@ -189,11 +191,12 @@ class KeyedTable:
         return union_all(files_of(group).where(_is_among(group)) for group in groups)
 
     def _merged(self, scans: Sequence[DataFrame]) -> DataFrame:
-        """Each key's rows from the first of the scans that has it. Only the smaller, earlier scans are sorted."""
+        """Each key's rows from the first of the scans that has it; the last scan is the large one."""
         if len(scans) < 2:
             return scans[0] if scans else self._scan()
         changes = union_all(scans[:-1])
-        newest = greatest_rows_per_key(changes, self.keys, "_version") if len(scans) > 2 else changes
+        latest = changes.groupBy(*self.keys).agg(F.max("_version").alias("_version"))
+        newest = with_keys(changes, latest, latest.columns) if len(scans) > 2 else changes
         return without_keys(scans[-1], changes, self.keys).unionByName(newest)
 
     def _visible(self, rows: DataFrame) -> DataFrame:

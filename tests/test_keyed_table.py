@@ -75,7 +75,7 @@ def test_only_the_writers_own_expired_runs_are_removed(spark, tmp_path, table, m
     monkeypatch.setattr(storage, "_own_folder_names", set())
     for count in (2, 3):
         table.replace(numbered(spark, count))
-    assert len(list(tmp_path.iterdir())) == 2 and table.expired() == [f"file:{earlier}"]
+    assert len(list(tmp_path.iterdir())) == 2 and table.expired() == [str(earlier)]
 
 
 def test_a_lookup_reads_the_files_and_pages_of_its_keys_however_large_the_table(spark, tmp_path, monkeypatch):
@@ -103,6 +103,7 @@ def test_unfinished_writes_and_repeated_versions_are_ignored(spark, table, monke
     table.upsert(table.next_version(), frame(spark, PAIRS, [("b", 2)]))
     table.upsert(1, frame(spark, PAIRS, [("again", 3)]))
     assert_rows(table.read(), [("a", 1), ("b", 2)])
+    assert len(storage.list_names(spark, table.path)) == 2
 
 
 def test_a_folder_in_another_layout_is_neither_read_nor_written(spark, tmp_path, table):

@@ -23,6 +23,12 @@ def test_a_malformed_json_line_fails_the_read(spark, tmp_path):
         files.scan_works_json(spark, path).collect()
 
 
+def test_a_parquet_table_that_lacks_a_column_is_not_read_as_nulls(spark, tmp_path):
+    files.write_dataset(spark.range(1).selectExpr("'CA' AS concept_id", "2020 AS period"), str(tmp_path))
+    with pytest.raises(InputError, match=r"lacks the columns \['global_works'\]"):
+        files.read_dataset(spark, str(tmp_path), schemas.BASELINE)
+
+
 def test_what_a_stopped_write_left_is_not_taken_for_an_empty_table(spark, tmp_path):
     (tmp_path / "_temporary").mkdir()
     with pytest.raises(InputError, match="has not finished"):
