@@ -5,6 +5,8 @@ everyone. Instead Spark deals profiles into tiles of a fixed size; a task scores
 matrix product and lets only each profile's best few neighbours out.
 """
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, GroupedData
@@ -14,7 +16,7 @@ from gapfolio.functions.measures import COMPARED_DECIMALS, comparable
 from gapfolio.operators.panel import PAIR, count_works, topic_rows
 from gapfolio.operators.relational import join_exploded, number_rows, or_zero, spread, top_per_key
 from gapfolio.settings import DEFAULTS, Settings
-from gapfolio.sources.storage import materialize
+from gapfolio.sources.storage import materialize, materialize_counted
 
 TOP_PEERS = 10
 TOP_NEIGHBOURS = 5
@@ -37,11 +39,14 @@ def similar_units(
 
     Units with the same main concept are put into one block, where each finds ``k`` good peers at once.
     A unit then visits only the blocks that could hold a better one, going by each block's greatest weight
-    per concept, and just the visitors are multiplied with the block.
+    per concept, and just the visitors are multiplied with the block. Blocks hold at most ``block_size``
+    units, and fewer where that gives every core one.
     """
     cells = count_works(facts, PAIR, settings).withColumn("concept", F.xxhash64("concept_id"))
     entries = F.sort_array(F.collect_list(F.struct("works", "concept")), asc=False).alias("entries")
     profiles = cells.groupBy(F.col("unit_id").alias("id")).agg(entries, F.sqrt(F.sum(F.pow("works", 2))).alias("norm"))
+    profiles, units = materialize_counted(profiles)
+    block_size = min(block_size, max(k + 1, math.ceil(units / facts.sparkSession.sparkContext.defaultParallelism)))
     numbered = number_rows(profiles, [F.slice("entries.concept", 1, 2), "id"], "number")
     hosts = materialize(numbered.withColumn("block", F.expr(f"(number - 1) div {block_size}")))
     at_home = materialize(_best_of_block(hosts, hosts, k, block_size))
