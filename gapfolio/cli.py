@@ -14,7 +14,7 @@ from datetime import date, datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from gapfolio.errors import InputError
-from gapfolio.jobs import cells, fact_store, harvest, history, refresh, reports, seed, upkeep, warehouse
+from gapfolio.jobs import fact_store, harvest, history, refresh, reports, seed, upkeep, warehouse
 from gapfolio.operators.harvest import global_concept_counts
 from gapfolio.operators.history import changes_between
 from gapfolio.plans.catalog import named_queries
@@ -22,6 +22,7 @@ from gapfolio.session import build_session
 from gapfolio.settings import DEFAULTS, DENOMINATORS, UNIT_COLUMNS, Settings
 from gapfolio.sources import curated, files, schemas
 from gapfolio.sources.csv_records import scan_lines
+from gapfolio.sources.keyed_table import expired_folders
 from gapfolio.sources.storage import LOCAL_SCRATCH_VARIABLE
 from gapfolio.sources.tables import stream_landing
 from gapfolio.streaming.documents import harvest_facts
@@ -171,10 +172,9 @@ def _facts_at(spark: SparkSession, args: argparse.Namespace) -> Counts:
 
 
 def _expired(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the folders that earlier jobs left in the store and that nothing reads any more."""
-    for table_in in (fact_store.fact_store, cells.cell_store, cells.member_store, history.history_store):
-        for folder in table_in(spark, args.store).expired():
-            print(json.dumps(folder))
+    """Print the folders that earlier jobs left in a store, or in a stream's output, and that nothing reads any more."""
+    for folder in expired_folders(spark, args.store):
+        print(json.dumps(folder))
 
 
 def _seed(spark: SparkSession, args: argparse.Namespace) -> Counts:

@@ -115,4 +115,4 @@ def _started(table: KeyedTable) -> KeyedTable:
 
 
 def _baseline_marker(table: KeyedTable, store_dir: str) -> str:
-    return f"{store_dir}/{BASELINE}/_COUNTS-VERSION-{table.next_version() - 1}"
+    return f"{store_dir}/{BASELINE}/_COUNTS-{table.latest_folder().rpartition('/')[2]}"

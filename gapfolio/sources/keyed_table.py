@@ -132,8 +132,8 @@ class KeyedTable:
     def expired(self) -> list[str]:
         """The folders that no readable state needs. A writer removes its own; those of earlier jobs may be deleted."""
         runs = self._runs()
-        states = [None, *[run.version for run in runs[: self.keep_versions]]]
-        needed = {run.folder.rpartition("/")[2] for before in states for run in _chain(runs, before) or ()}
+        states = [self._state(), *[_chain(runs, run.version) or () for run in runs[: self.keep_versions]]]
+        needed = {run.folder.rpartition("/")[2] for state in states for run in state}
         spare = sorted(set(storage.list_names(self.spark, self.path)) - needed) if runs else []
         # A stopped write has left such a folder too, but one with a later version may still be in progress.
         passed = [name for name in spare if name.startswith(RUN_PREFIX) and int(name.split("-")[1]) <= runs[0].version]
@@ -154,6 +154,8 @@ class KeyedTable:
         pages = {"parquet.page.row.count.limit": PAGE_ROWS, "parquet.dictionary.page.size": 128 << 10}
         ordered.write.options(**COMMIT_OPTIONS, **pages).partitionBy("range").parquet(folder)
         written = observation.get["rows"] if size else 0
+        if self._runs()[:1] != runs[:1]:
+            raise InputError(f"Another job has written to {self.path} meanwhile; nothing was changed, so run again.")
         storage.touch(self.spark, f"{folder}/{_COMMIT_MARKER}{written}")
         if left := [folder for folder in self.expired() if not storage.discard(self.spark, folder)]:
             log.info("%d folders that earlier jobs wrote under %s have expired", len(left), self.path)
@@ -220,6 +222,13 @@ class KeyedTable:
         return runs
 
 
+def expired_folders(spark: SparkSession, parent: str) -> list[str]:
+    """``KeyedTable.expired`` of all keyed tables in a folder, whatever their columns."""
+    paths = [f"{parent}/{name}" for name in sorted(storage.list_names(spark, parent))]
+    tables = [KeyedTable(spark, path, "", ()) for path in paths if holds_keyed_table(spark, path)]
+    return [folder for table in tables for folder in table.expired()]
+
+
 def _chain(runs: Sequence[_Run], before: int | None) -> list[_Run] | None:
     """The runs, newest first, that make up the table as it was before a version; None if one of them is gone."""
     later = [run for run in runs if before is not None and run.version >= before]

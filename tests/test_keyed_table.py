@@ -106,6 +106,18 @@ def test_unfinished_writes_and_repeated_versions_are_ignored(spark, table, monke
     assert len(storage.list_names(spark, table.path)) == 2
 
 
+def test_a_write_that_another_one_overtakes_is_not_committed(spark, table, monkeypatch):
+    def overtaken(*place):
+        monkeypatch.undo()
+        table.upsert(0, frame(spark, PAIRS, [("faster", 1)]))
+        return storage.own_folder(*place)
+
+    monkeypatch.setattr(storage, "own_folder", overtaken)
+    with pytest.raises(InputError, match="Another job"):
+        table.upsert(0, frame(spark, PAIRS, [("slower", 1)]))
+    assert_rows(table.read(), [("faster", 1)])
+
+
 def test_a_folder_in_another_layout_is_neither_read_nor_written(spark, tmp_path, table):
     files.write_dataset(numbered(spark, 3), table.path)
     before = set(tmp_path.rglob("*"))
