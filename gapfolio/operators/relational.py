@@ -70,12 +70,17 @@ def look_up(df: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "in
     return df.join(table.withColumns({key: F.greatest(key, key) for key in keys}), list(keys), how)
 
 
+def broadcast_if_few(stored: DataFrame) -> DataFrame:
+    """A stored table of narrow rows as a join side: broadcast if a count shows it to be small, else shuffled."""
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored.hint("merge")
+
+
 def join_exploded(exploded: DataFrame, stored: DataFrame, key: str) -> DataFrame:
     """Join exploded rows to a stored table, which is broadcast if a count shows it to be small.
 
     The planner does not know how much an explode multiplies rows and might broadcast that side.
     """
-    return exploded.join(F.broadcast(stored) if stored.count() <= BROADCAST_ROWS else stored.hint("merge"), key)
+    return exploded.join(broadcast_if_few(stored), key)
 
 
 def with_total(df: DataFrame, keys: Sequence[str], value: Column | str, name: str) -> DataFrame:
