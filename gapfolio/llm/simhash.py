@@ -18,7 +18,7 @@ from gapfolio.llm.batches import per_text
 from gapfolio.llm.columns import text_bytes, unused_name
 from gapfolio.llm.hamming import close_pairs
 from gapfolio.operators.components import with_component
-from gapfolio.operators.relational import first_per_key, look_up
+from gapfolio.operators.relational import broadcast_if_few, first_per_key, look_up
 from gapfolio.sources.storage import materialize, materialize_observed, release
 
 SHINGLE_WORDS = 3
@@ -65,7 +65,8 @@ def drop_near_duplicates(
     """Exactly one row, unchanged, of each group of ``near_duplicate_groups``: that with the smallest ID.
 
     Null IDs come last. Between equal IDs a hash of the text decides, and then one of the whole row.
-    The texts stay where they lie as long as the keys of the rows that go are few enough to broadcast.
+    The texts stay where they lie as long as the keys of the rows that go are few enough to broadcast;
+    beyond that they are shuffled once.
     """
     digest = F.xxhash64(text_bytes(text))
     keyed = docs.select(F.col(doc_id).alias("doc_id"), digest.alias("digest"), fingerprint(text, shingle_words))
@@ -75,7 +76,7 @@ def drop_near_duplicates(
     release(members)
 
     rows = docs.withColumn(key, F.concat_ws(" ", digest, doc_id))
-    kept = rows.join(exceptions, key, "left_anti")
+    kept = rows.join(broadcast_if_few(exceptions), key, "left_anti")
     if repeated:
         others = [F.col(f"`{name.replace('`', '``')}`").cast("string") for name in docs.columns if name != text]
         repeats = rows.join(exceptions.where(F.col(stays)), key, "left_semi")
