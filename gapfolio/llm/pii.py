@@ -120,7 +120,8 @@ class Recognizer:
 
     ``judge`` maps a match of ``pattern`` to its score and whether it is a base span, or to null. Every
     match contains ``marker``, so texts without it are not searched. ``context`` lists supporting words.
-    With ``overlapping``, a match may begin inside the one before it, so a failed one hides nothing.
+    If every match is ASCII and has a digit at the place ``digit_at``, counted from 1, matches are sought from each
+    digit. They may then overlap, so that a failed one hides no other.
     """
 
     kind: str
@@ -128,7 +129,7 @@ class Recognizer:
     pattern: str
     judge: Callable[[Column], Column]
     context: str
-    overlapping: bool = False
+    digit_at: int = 0
 
 
 def _amid_digits(layout: str) -> str:
@@ -166,7 +167,7 @@ RECOGNIZERS = (
     ),
     Recognizer("ip", ".", r"[0-9](?<![0-9]{2})[0-9]*+(?:\.[0-9]++){3}", _judge_ip, "ip|address|host|client|server"),
     Recognizer("card", "", r"[0-9](?:[ -]?[0-9]){12,}+", _judge_card, _CARD_WORDS),
-    *[Recognizer("card", "", _amid_digits(layout), _judge_card_part, _CARD_WORDS, True) for layout in _CARD_LAYOUTS],
+    *[Recognizer("card", "", _amid_digits(layout), _judge_card_part, _CARD_WORDS, 1) for layout in _CARD_LAYOUTS],
     Recognizer("phone", "+", r"\+[0-9][ ().0-9-]+[0-9]", _judge_phone, _PHONE_WORDS),
     Recognizer(
         "phone",
@@ -178,12 +179,12 @@ RECOGNIZERS = (
     Recognizer(
         "iban",
         "",
-        rf"(?<![A-Za-z0-9])(?=..[0-9])(?:(?i:{_REGISTERED_IBAN})|[A-Z]{{2}}[0-9]{{2}}(?:[A-Z0-9]{{11,30}}|"
+        rf"(?<![A-Za-z0-9])(?:(?i:{_REGISTERED_IBAN})|[A-Z]{{2}}[0-9]{{2}}(?:[A-Z0-9]{{11,30}}|"
         r"(?: [A-Z0-9]{4}){2}(?: (?=[A-Z]{0,3}[0-9])[A-Z0-9]{4}){0,5}(?: (?=[A-Z]{0,2}[0-9])[A-Z0-9]{1,3})?))"
         r"(?![A-Za-z0-9])",
         _judge_iban,
         "iban|account|bank|transfer|konto|compte|cuenta",
-        overlapping=True,
+        digit_at=3,
     ),
     Recognizer(
         "ssn", "-", r"[0-9](?<![0-9-]{2})[0-9]{2}-[0-9]{2}-[0-9]{4}(?!-?[0-9])", _judge_ssn, "ssn|social security"
@@ -261,7 +262,7 @@ def _all_spans(text: Column, min_score: float) -> Column:
         def located(matches: Column) -> Column:
             return F.when(F.size(matches) > 0, _scored(text, matches, recognizer))
 
-        proposed = F.regexp_extract_all(text, F.lit(_search(recognizer)), int(recognizer.overlapping))
+        proposed = F.regexp_extract_all(text, F.lit(_search(recognizer)), int(recognizer.digit_at > 0))
         return F.coalesce(F.when(text.contains(recognizer.marker), bind(proposed, located)), F.array().cast(SPANS))
 
     kinds = [F.sort_array(F.concat(*map(found_by, each))) for _, each in groupby(RECOGNIZERS, lambda each: each.kind)]
@@ -269,8 +270,9 @@ def _all_spans(text: Column, min_score: float) -> Column:
 
 
 def _search(recognizer: Recognizer) -> str:
-    """The pattern to search for; that for overlapping matches captures each and moves on by one character."""
-    return f"(?=({recognizer.pattern}))." if recognizer.overlapping else recognizer.pattern
+    """The pattern to search for. With ``digit_at`` it passes over just that digit and captures the match around it."""
+    pattern, digit_at = recognizer.pattern, recognizer.digit_at
+    return f"[0-9](?<=(?=({pattern}))[ -~]{{{digit_at}}})" if digit_at else pattern
 
 
 def _scored(text: Column, matches: Column, recognizer: Recognizer) -> Column:
@@ -284,10 +286,11 @@ def _scored(text: Column, matches: Column, recognizer: Recognizer) -> Column:
         return F.shiftleft(F.length(piece).cast("long"), 32) + F.octet_length(piece)
 
     def passed(match: Column) -> Column:
-        return both_lengths(F.left(match, F.lit(1)) if recognizer.overlapping else match)
+        return both_lengths(F.lit("0") if recognizer.digit_at else match)
 
     def span(data: Column, match: Column, reached: Column) -> Column:
-        packed_end = reached - passed(match) + both_lengths(match) if recognizer.overlapping else reached
+        rest = F.substr(match, F.lit(recognizer.digit_at + 1))
+        packed_end = reached + both_lengths(rest) if recognizer.digit_at else reached
         end, byte_end = F.shiftright(packed_end, 32).cast("int"), (packed_end % (1 << 32)).cast("int")
         byte_start = byte_end - F.octet_length(match)
         before = _cut(data, F.greatest(byte_start - CONTEXT_BYTES_BEFORE, F.lit(0)), byte_start)
