@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from gapfolio.llm.batches import run_starts
 from gapfolio.llm.columns import unused_name
 from gapfolio.llm.cuckoo import CuckooFilter, FilterOverflow
-from gapfolio.operators.relational import first_per_key, look_up, union_all
+from gapfolio.operators.relational import broadcast_if_few, first_per_key, look_up, union_all
 from gapfolio.sources.storage import materialize, release
 
 SHARD_DIGESTS = 1 << 20
@@ -38,6 +38,7 @@ def exact_duplicate_groups(
     Texts are equal if their bytes are, valid UTF-8 or not, and null equals the empty text. Exactly one row of a
     group is ``kept``: that with the largest ID, and any one of them if it is repeated. Null is the smallest ID.
     A task holds the filter and keys of about ``shard_digests`` documents, and one text at a time must fit into it.
+    Texts without a hit stay where they lie if the hits are few enough to broadcast, and else are shuffled once.
     """
     texts = digested_texts(docs, doc_id, text, digest)
     hits = materialize(filter_hits(texts, shards_for(docs, shard_digests)))
@@ -57,7 +58,7 @@ def drop_exact_duplicates(
     key, suspect, content = (unused_name(docs, stem) for stem in ("digest", "suspect", "content"))
     hits = filter_hits(digested_texts(docs, doc_id, text, digest), shards_for(docs, shard_digests))
     marks = materialize(hits.select(F.col("digest").alias(key), F.lit(True).alias(suspect)))
-    rows = look_up(docs.withColumn(key, digest(content_of(text))), marks, [key], "left")
+    rows = docs.withColumn(key, digest(content_of(text))).join(broadcast_if_few(marks), key, "left")
     suspects = rows.where(F.col(suspect).isNotNull()).withColumn(content, content_of(text))
     keepers = first_per_key(suspects, [key, content], [F.desc_nulls_last(doc_id)]).drop(content)
     return rows.where(F.col(suspect).isNull()).union(keepers).drop(key, suspect)
@@ -122,7 +123,7 @@ def shard_of(shards: int) -> Column:
 
 def with_suspect_content(texts: DataFrame, hits: DataFrame, all_content: bool = False) -> DataFrame:
     """A stored table of the texts, each with a ``row`` number; only a ``suspect`` one keeps its ``content``."""
-    marked = look_up(texts, hits.withColumn("hit", F.lit(True)), ["digest"], "left")
+    marked = texts.join(broadcast_if_few(hits).withColumn("hit", F.lit(True)), "digest", "left")
     suspect = F.col("hit").isNotNull()
     return materialize(
         marked.select(
