@@ -8,6 +8,7 @@ import pytest
 
 from gapfolio import InputError
 from gapfolio.jobs import harvest as jobs
+from gapfolio.jobs.fact_store import read_facts
 from gapfolio.operators import rules, units
 from gapfolio.operators.harvest import harvest_list, work_concept_rows, works_for_roster
 from gapfolio.operators.roster import roster_ids
@@ -142,7 +143,7 @@ def test_page_harvest_skips_unfinished_authors_and_keeps_unlisted_works(spark, t
     )
     counts = jobs.run_page_harvest(frame(spark, "result_pages", PAGES), lists, str(tmp_path))
     assert counts == {"facts": 4, "baseline": 1, "skipped_authors": 5}
-    facts = jobs.read_facts(spark, str(tmp_path))
+    facts = read_facts(spark, str(tmp_path))
     assert_rows(facts.select("work_id", "unit_id_auto"), [("w1", "R1"), ("unlisted", "author:done")] * 2)
 
 
