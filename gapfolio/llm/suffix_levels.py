@@ -122,25 +122,48 @@ def _joined(first: np.ndarray, second: np.ndarray) -> np.ndarray:
 
 
 def _take_repeats(matched: np.ndarray, sampling: Sampling) -> np.ndarray:
-    """Compare the suffixes' windows byte for byte and leave each only with the smallest document that has it."""
-    size, lead = sampling.min_bytes, sampling.lead
-    windows, docs = matched["windows"].copy(), matched["doc"].copy()
-    nearest, farthest = np.full(len(matched), lead), np.full(len(matched), -1)
-    for back in range(lead + 1):
-        rows = np.flatnonzero(windows & (1 << back))
-        data = pa.py_buffer(matched["context"][rows, lead - back : lead - back + size].tobytes())
-        kinds = pa.Array.from_buffers(pa.binary(size), len(rows), [None, data]).dictionary_encode().indices.to_numpy()
-        smallest = np.full(len(rows), np.iinfo(np.int64).max)
-        np.minimum.at(smallest, kinds, docs[rows])
-        rows = rows[docs[rows] > smallest[kinds]]
-        windows[rows] ^= 1 << back
-        nearest[rows], farthest[rows] = np.minimum(nearest[rows], back), back
-    matched["windows"] = windows
+    """Leave each window only with the smallest document that has it, and return the spans of those taken."""
+    taken = _repeated_windows(matched, sampling)
+    matched["windows"] ^= taken
 
     # All windows of a suffix hold its anchor, so those that are taken form one span.
-    hit = np.flatnonzero(farthest >= 0)
+    hit, bits = np.flatnonzero(taken), 1 << np.arange(sampling.lead + 1)
+    nearest, farthest = (np.searchsorted(bits, mask[hit], "right") - 1 for mask in (taken & -taken, taken))
     spans = np.zeros(len(hit), SPAN)
-    spans["doc"], spans["variant"] = docs[hit], matched["variant"][hit]
-    spans["start"] = matched["at"][hit] - farthest[hit]
-    spans["length"] = farthest[hit] - nearest[hit] + size + matched["stretch"][hit]
+    spans["doc"], spans["variant"] = matched["doc"][hit], matched["variant"][hit]
+    spans["start"] = matched["at"][hit] - farthest
+    spans["length"] = farthest - nearest + sampling.min_bytes + matched["stretch"][hit]
     return spans
+
+
+def _repeated_windows(suffixes: np.ndarray, sampling: Sampling) -> np.ndarray:
+    """The bits of each suffix's windows that a smaller document has too, compared byte for byte.
+
+    A plain copy of an earlier suffix loses all its windows at once. Of the rest, the nearer and the farther half of
+    the windows each overlap in a core, and only suffixes that share a core compare those windows one by one.
+    """
+    size, lead, context = sampling.min_bytes, sampling.lead, suffixes["context"]
+    windows, docs = suffixes["windows"].copy(), suffixes["doc"].copy()
+    taken = windows * _has_earlier(np.hstack([windows.view(np.uint8).reshape(-1, 8), context]), docs)
+    for near, far in ((0, lead // 2), (lead // 2 + 1, lead))[: lead + 1]:
+        rows = np.flatnonzero(windows & ~taken & ((2 << far) - (1 << near)))
+        cores = _kinds(context[rows, lead - near : lead - far + size])
+        sharing = rows[np.bincount(cores)[cores] > 1]
+        for back in range(near, far + 1):
+            rows = sharing[windows[sharing] & (1 << back) != 0]
+            taken[rows[_has_earlier(context[rows, lead - back : lead - back + size], docs[rows])]] |= 1 << back
+    return taken
+
+
+def _kinds(strings: np.ndarray) -> np.ndarray:
+    """A number for each row of bytes, the same for equal rows."""
+    data = pa.py_buffer(strings.tobytes())
+    rows = pa.Array.from_buffers(pa.binary(strings.shape[1]), len(strings), [None, data])
+    return rows.dictionary_encode().indices.to_numpy()
+
+
+def _has_earlier(strings: np.ndarray, docs: np.ndarray) -> np.ndarray:
+    """Whether each row of bytes also stands beside a smaller document."""
+    kinds, smallest = _kinds(strings), np.full(len(docs), np.iinfo(np.int64).max)
+    np.minimum.at(smallest, kinds, docs)
+    return docs > smallest[kinds]

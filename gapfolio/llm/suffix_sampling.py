@@ -118,7 +118,8 @@ class Sampling:
 
     def _runs(self, piece: Piece) -> Runs:
         least = _hashes(piece.data, self.anchor_bytes, slice(len(piece.data) - self.anchor_bytes + 1))
-        least = (least & ~POSITION_MASK) | np.arange(len(least), dtype=np.uint64)
+        least &= ~POSITION_MASK
+        least |= np.arange(len(least), dtype=np.uint64)
         covered = 1
         while covered <= self.lead:
             step = min(covered, self.lead + 1 - covered)
@@ -147,6 +148,8 @@ def _hashes(data: np.ndarray, length: int, starts: np.ndarray | slice) -> np.nda
     eights = np.ndarray(len(data) - 7, "<u8", data, strides=1)
     state = np.uint64(length)
     for offset in [*range(0, length - 8, 8), length - 8]:
-        state = (eights[offset:][starts] ^ state) * MULTIPLIER
+        state ^= eights[offset:][starts]
+        state *= MULTIPLIER
         state ^= state >> np.uint64(32)
-    return state * MULTIPLIER
+    state *= MULTIPLIER
+    return state

@@ -20,6 +20,8 @@ from tests.llm import brute_force
 from tests.llm.corpus import frame, prose, same_rows
 
 TEXTS = st.lists(st.sampled_from(["a", "b", "\0", "é", "abababab", "a long passage "]), max_size=40).map("".join)
+# From a single window per suffix up to the most that its bits can hold.
+LENGTHS = st.integers(8, 30) | st.sampled_from([8, 9, 50, 100])
 
 
 def sampled(sampling, docs):
@@ -34,8 +36,8 @@ def kept(docs, length=50):
         yield doc_id, bytes(byte for byte, stay in zip(data, stays) if stay)
 
 
-@settings(deadline=None)
-@given(st.lists(st.tuples(st.integers(0, 4), TEXTS), min_size=1, max_size=6), st.integers(8, 30), st.integers(1, 9))
+@settings(deadline=None, max_examples=200)
+@given(st.lists(st.tuples(st.integers(0, 4), TEXTS), min_size=1, max_size=6), LENGTHS, st.integers(1, 9))
 def test_batches_in_any_order_give_exactly_the_repeats(docs, length, batches):
     sampling = Sampling(length, slots=4, crowded=np.array([1]))
     suffixes, _ = sampled(sampling, docs)
