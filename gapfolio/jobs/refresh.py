@@ -2,7 +2,7 @@
 
 A finished stage leaves a receipt inside each of its output folders that names the input files and
 settings it was made from. A restart skips the stages whose receipts still hold and redoes the
-others from the start. Rewriting a folder removes its receipt, so a half-written one never passes.
+others from the start. A folder is rewritten from empty, so a half-written one never passes.
 """
 
 import hashlib

@@ -29,8 +29,8 @@ _NAMED_FILES = 10
 
 FINISHED_MARKER = "_SUCCESS"
 _UNFINISHED_FOLDER = "_temporary"
-# Whatever the cluster's defaults, a finished write leaves its marker and no partition of an earlier one.
-COMMIT_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True, "partitionOverwriteMode": "static"}
+# Whatever the cluster's defaults, a finished write leaves its marker.
+COMMIT_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": True}
 _WRITTEN_BY_SPARK = re.compile(r"\.?(part-|_)|\w+=")
 
 Result = TypeVar("Result")
@@ -170,21 +170,25 @@ def _required(fields: StructType, named: Sequence[str] | None) -> Sequence[str]:
 
 
 def write_dataset(df: DataFrame, path: str, file_format: str = "parquet", partition_by: Sequence[str] = ()) -> int:
-    """Replace the dataset at ``path``, and log and return its row count, taken while writing."""
-    _refuse_to_destroy(df, path)
-    observation = Observation()
-    writer = df.observe(observation, F.count("*").alias("rows")).write.mode("overwrite").options(**COMMIT_OPTIONS)
-    writer.options(**(_CSV_WRITE if file_format == "csv" else {})).partitionBy(*partition_by).save(path, file_format)
+    """Replace the dataset at ``path``, and log and return its row count, taken while writing.
+
+    Nothing is deleted. An earlier output is set aside, so it can be restored if this write fails or was a mistake.
+    """
+    _require_replaceable(df, path)
+    storage.set_aside(df.sparkSession, path)
+    observation, options = Observation(), {**COMMIT_OPTIONS, **(_CSV_WRITE if file_format == "csv" else {})}
+    counted = df.observe(observation, F.count("*").alias("rows"))
+    counted.write.partitionBy(*partition_by).save(path, file_format, "append", **options)
     rows = observation.get["rows"]
     if partition_by and not rows:
         # A partitioned write of nothing leaves no file to carry the schema.
-        return write_dataset(df.limit(0), path, file_format)
+        df.limit(0).write.save(path, file_format, "append", **options)
     log.info("Wrote %d rows to %s", rows, path)
     return rows
 
 
-def _refuse_to_destroy(df: DataFrame, path: str) -> None:
-    """A mistyped output folder must not cost anyone their files: only an earlier output is replaced, never an input."""
+def _require_replaceable(df: DataFrame, path: str) -> None:
+    """A mistyped output folder must not move anyone's files: only an earlier output is replaced, never an input."""
 
     def place(uri: str) -> str:
         return unquote("/".join(urlsplit(uri)[:3])).rstrip("/") + "/"

@@ -4,6 +4,7 @@ Paths go through Hadoop's file systems, so whatever Spark can read (HDFS, object
 """
 
 import os
+import time
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
@@ -17,6 +18,8 @@ from pyspark.sql import functions as F
 from gapfolio.errors import InputError
 
 LOCAL_SCRATCH_VARIABLE = "GAPFOLIO_LOCAL_SCRATCH"
+# Spark's readers skip a folder whose name begins with an underscore.
+REPLACED = "_replaced"
 
 _scratch_tables: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
 _own_folder_names: set[str] = set()
@@ -80,6 +83,25 @@ def discard(spark: SparkSession, path: str) -> bool:
     return file_system.delete(location, True)
 
 
+def set_aside(spark: SparkSession, path: str) -> None:
+    """Make room for a new output: what the folder holds is kept, whole and dated, under ``REPLACED`` beside it."""
+    if not list_names(spark, path):
+        return
+    file_system, location = _locate(spark, qualified_path(spark, path))
+    if location.isRoot():
+        raise InputError(f"{path} is the top of its file system; choose a folder inside it.")
+    _, shelf = _locate(spark, f"{location.getParent().toString()}/{REPLACED}")
+    stamp = time.strftime("%Y%m%dT%H%M%SZ", time.gmtime())
+    kept = shelf.suffix(f"/{location.getName()}-{stamp}-{uuid.uuid4().hex[:8]}")
+    if not (file_system.mkdirs(shelf) and file_system.rename(location, kept)):
+        raise InputError(f"The earlier output at {path} could not be moved to {kept.toString()}.")
+
+
+def replaced_outputs(spark: SparkSession, folder: str) -> list[str]:
+    """What ``set_aside`` has kept under a job's output folder, oldest first for each output."""
+    return [path for within in ("", "/*", "/*/*") for path in glob(spark, f"{folder}{within}/{REPLACED}/*")]
+
+
 def scratch_dir(spark: SparkSession, purpose: str) -> str:
     """A new path under ``spark.checkpoint.dir``, the folder that all executors share.
 

@@ -16,7 +16,7 @@ from gapfolio.settings import DEFAULTS
 from gapfolio.sources import files, schemas
 from gapfolio.sources.curated import Curation
 from gapfolio.sources.keyed_table import KeyedTable, holds_keyed_table
-from gapfolio.sources.storage import cached
+from gapfolio.sources.storage import cached, set_aside
 from gapfolio.streaming.runner import StreamJob, for_each_batch
 
 WITHOUT_ID = "without_id"
@@ -55,8 +55,9 @@ def current_works(docs: DataFrame, output_dir: str) -> StreamJob:
     table = KeyedTable(docs.sparkSession, f"{output_dir}/works", CURRENT_WORKS, ("work_id",))
 
     def merge(batch: DataFrame, batch_id: int) -> None:
-        unidentified = batch.where(known("whole_record")).select("whole_record.*")
-        unidentified.write.mode("overwrite").parquet(f"{output_dir}/{WITHOUT_ID}/batch={batch_id}")
+        unidentified = f"{output_dir}/{WITHOUT_ID}/batch={batch_id}"
+        set_aside(batch.sparkSession, unidentified)
+        batch.where(known("whole_record")).select("whole_record.*").write.mode("append").parquet(unidentified)
         arrived = batch.where(known("work_id")).drop("whole_record")
         merged = (
             union_all([arrived, table.rows_for(arrived, before=batch_id)])

@@ -51,6 +51,30 @@ def test_an_input_is_never_replaced(spark, tmp_path):
     assert stored.count() == 3
 
 
+def test_a_replaced_output_is_kept_whole_even_if_the_new_write_fails(spark, tmp_path):
+    folder = tmp_path / "odd name é" / "feed"
+    path = str(folder / "version=1")
+    files.write_dataset(spark.range(3), path)
+    assert not storage.replaced_outputs(spark, str(tmp_path))
+    with pytest.raises(Exception, match="stopped"):
+        files.write_dataset(spark.range(1).selectExpr("if(id = 0, raise_error('stopped'), id) AS id"), path)
+    (earlier,) = storage.replaced_outputs(spark, str(tmp_path))
+    assert files.is_finished(spark, earlier) and not files.is_finished(spark, path)
+    assert_rows(spark.read.parquet(earlier), [(0,), (1,), (2,)])
+
+    for number in (7, 8):
+        files.write_dataset(spark.range(number, number + 1), f"{path}/")
+    assert_rows(spark.read.parquet(str(folder)), [(8, 1)])
+
+
+def test_no_partition_of_an_earlier_output_shows_through_an_empty_one(spark, tmp_path):
+    rows, path = spark.range(3).selectExpr("id", "id AS year"), str(tmp_path / "works")
+    assert files.store(rows, path, partition_by=["year"]).count() == 3
+    assert files.store(rows.where("id > 5"), path, partition_by=["year"]).count() == 0
+    assert spark.read.parquet(path).columns == ["id", "year"]
+    assert len(storage.replaced_outputs(spark, str(tmp_path))) == 1
+
+
 def test_lists_keep_file_order_and_may_lack_priorities(spark, tmp_path):
     aliases = curated.load_aliases(spark, written(tmp_path / "a.csv", 'PATTERN,Unit_ID\n"x{1,2}",u1\n\\by,u2\n'))
     assert_rows(rank_alias_rules(aliases), [(1, 1, "x{1,2}", "u1", None, 0, True), (2, 2, "\\by", "u2", None, 0, True)])
