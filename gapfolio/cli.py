@@ -23,7 +23,7 @@ from gapfolio.settings import DEFAULTS, DENOMINATORS, UNIT_COLUMNS, Settings
 from gapfolio.sources import curated, files, schemas
 from gapfolio.sources.csv_records import scan_lines
 from gapfolio.sources.keyed_table import expired_folders
-from gapfolio.sources.storage import LOCAL_SCRATCH_VARIABLE
+from gapfolio.sources.storage import LOCAL_SCRATCH_VARIABLE, replaced_outputs
 from gapfolio.sources.tables import stream_landing
 from gapfolio.streaming.documents import harvest_facts
 
@@ -171,9 +171,16 @@ def _facts_at(spark: SparkSession, args: argparse.Namespace) -> Counts:
     return files.write_datasets(tables, args.output)
 
 
+def _restate(spark: SparkSession, args: argparse.Namespace) -> Counts:
+    """Set the gap scores of an earlier instant beside today's, with the causes and the works behind each change."""
+    baseline = files.read_dataset(spark, args.baseline, schemas.BASELINE)
+    gaps = history.restate_gaps(args.store, baseline, args.instant, args.output, _settings(args))
+    return {history.RESTATED_GAPS: gaps.count()}
+
+
 def _expired(spark: SparkSession, args: argparse.Namespace) -> None:
-    """Print the folders that earlier jobs left in a store, or in a stream's output, and that nothing reads any more."""
-    for folder in expired_folders(spark, args.store):
+    """Print the folders that earlier jobs left in a store or another output folder, and that nothing reads any more."""
+    for folder in expired_folders(spark, args.store) + replaced_outputs(spark, args.store):
         print(json.dumps(folder))
 
 
@@ -230,6 +237,7 @@ COMMANDS: dict[str, tuple[Callable[[SparkSession, argparse.Namespace], Counts |
     "sync-roster": (_sync_roster, ("--roster", "--rename", "--store")),
     "history": (_history, ("--updates", "--store")),
     "facts-at": (_facts_at, ("--store", "--instant", "--since", "--output")),
+    "restate": (_restate, ("--store", "--instant", "--baseline", "--output", "--lookback", "--denominator")),
     "expired": (_expired, ("--store",)),
     "check-files": (_check_files, ("--files", "--output")),
     "load": (_load, ("--files", "--output")),

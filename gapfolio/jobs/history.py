@@ -7,15 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 
 from gapfolio.errors import InputError
 from gapfolio.jobs.fact_store import timed
-from gapfolio.operators import history
+from gapfolio.operators import history, restatement
 from gapfolio.operators.upkeep import AUTHORSHIP
-from gapfolio.sources import schemas
+from gapfolio.settings import DEFAULTS, Settings
+from gapfolio.sources import files, schemas
 from gapfolio.sources.keyed_table import KeyedTable
 from gapfolio.sources.storage import materialize, materialize_counted, release
 
 log = logging.getLogger(__name__)
 
 HISTORY = "history"
+RESTATED_GAPS = "restated_gaps"
+MOVED_WORKS = "moved_works"
 
 
 def history_store(spark: SparkSession, store_dir: str) -> KeyedTable:
@@ -57,3 +60,15 @@ def read_history(spark: SparkSession, store_dir: str) -> DataFrame:
 def facts_as_of(spark: SparkSession, store_dir: str, instant: datetime) -> DataFrame:
     """The facts in force at an instant. They have all the columns that the panel and the scores are built from."""
     return history.in_force(read_history(spark, store_dir), instant)
+
+
+def restate_gaps(
+    store_dir: str, baseline: DataFrame, published: datetime, output_dir: str, settings: Settings = DEFAULTS
+) -> DataFrame:
+    """Store and return how and why each gap score has moved since an instant; the works behind that are stored too."""
+    intervals = read_history(baseline.sparkSession, store_dir)
+    standings = materialize(restatement.work_standings(intervals, published, settings))
+    files.write_dataset(restatement.moved_works(standings), f"{output_dir}/{MOVED_WORKS}")
+    gaps = files.store(restatement.restated_gaps(standings, baseline, settings), f"{output_dir}/{RESTATED_GAPS}")
+    release(standings)
+    return gaps

@@ -7,7 +7,7 @@ arrives late can split an interval, join two, or replace the version of its inst
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapfolio.operators.relational import known, union_all, with_keys
@@ -56,10 +56,15 @@ def differing_authorships(extended: DataFrame, stored: DataFrame) -> DataFrame:
     return with_keys(extended, unmatched, AUTHORSHIP)
 
 
+def was_in_force(instant: datetime) -> Column:
+    """Whether a row's interval holds the instant."""
+    has_ended = known("valid_to") & (F.col("valid_to") <= instant)
+    return (F.col("valid_from") <= instant) & ~has_ended
+
+
 def in_force(history: DataFrame, instant: datetime) -> DataFrame:
     """The facts as they stood at an instant, each with its interval."""
-    has_ended = known("valid_to") & (F.col("valid_to") <= instant)
-    return history.where((F.col("valid_from") <= instant) & ~has_ended)
+    return history.where(was_in_force(instant))
 
 
 def changes_between(history: DataFrame, earlier: datetime, later: datetime) -> DataFrame:

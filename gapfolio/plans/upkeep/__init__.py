@@ -1,5 +1,7 @@
 """Keeping the stored facts current: loading files, merging harvests and applying new rules."""
 
+from datetime import datetime, time, timezone
+
 from pyspark.sql import DataFrame, SparkSession
 
 from gapfolio.jobs import cells, history, reports, upkeep
@@ -75,6 +77,17 @@ def fact_history(spark: SparkSession, data_dir: str, output_dir: str | None = No
     return history.read_history(spark, store_dir)
 
 
+def figures_as_published(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = EDITION
+) -> DataFrame:
+    """Each gap score as it stood when the as-of day began, beside today's, with the causes of the difference."""
+    store_dir = output_dir or scratch_dir(spark, "fact-store")
+    baseline = read_table(spark, data_dir, "concept_baseline")
+    fact_history(spark, data_dir, store_dir)
+    published = datetime.combine(settings.as_of, time(), timezone.utc)
+    return history.restate_gaps(store_dir, baseline, published, store_dir, settings)
+
+
 def portfolio_upkeep(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = EDITION
 ) -> DataFrame:

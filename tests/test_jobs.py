@@ -191,10 +191,13 @@ def test_roster_sync_and_history_from_the_command_line(inputs, updates, run):
     (inputs / "roster.csv").write_text("author_id\na1\na3\n")
     (counts,) = run(f"sync-roster --roster {inputs}/roster.csv {store}")
     assert counts == {"facts": 4, "baseline": 3, "authors_to_fetch": 1}
-    assert run(f"expired {store}") == []
+    (earlier_baseline,) = run(f"expired {store}")
+    assert "/out/_replaced/baseline-" in earlier_baseline
     assert run(f"history {updates} {store}") == [{"intervals": 2}]
     then = f"facts-at {store} --instant {at(0).isoformat()} --output {inputs}/then"
     assert run(then) == [{"facts": 2, "baseline": 2}] and run(f"{then} --since 2025-12-31") == [{"changes": 2}]
+    restate = f"restate {store} --instant 2025-12-31 --baseline {inputs}/out/baseline --output {inputs}/restated"
+    assert run(restate) == [{"restated_gaps": 2}]
 
 
 def test_streamed_harvest_takes_each_landed_file_once(spark, inputs, run):
