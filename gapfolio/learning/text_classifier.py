@@ -11,16 +11,16 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gapfolio.functions.text import words
-from gapfolio.operators.relational import join_exploded, look_up, or_zero, spread, union_all, with_total
+from gapfolio.operators.relational import join_exploded, look_up, spread, with_total
 from gapfolio.sources import files
-from gapfolio.sources.storage import materialize
+from gapfolio.sources.storage import materialize, release
 
 VOTES = "feature STRING, label STRING, vote BIGINT"
 
 # Votes are whole numbers, so their sums do not depend on the order of addition.
 _FULL_VOTE = 1_000_000
 _FRAGMENT = 5
-# The part of a winning score that a text's weak features may hold together. Any part below 1 gives the same result.
+# The part of a winning score that a text's weak votes may hold together. Any part below 1 gives the same result.
 _WEAK_SHARE = 0.25
 
 
@@ -72,17 +72,14 @@ class TextClassifier:
 
         A text without any known feature gets the commonest label with a confidence of 0.
         """
-        features = self._rated_features(spread(rows.select(text).distinct(), text), text)
-        # Weak features alone make no winner, so only the others name candidates, and most of those are too far behind.
-        candidates = materialize(
-            join_exploded(spread(features.where(~F.col("weak")), "text_key"), self.votes, "feature")
-            .groupBy("text_key", "label", "needed", "all_votes")
-            .agg(F.sum("vote").alias("vote"))
-            .where(F.col("vote") >= F.col("needed"))
-        )
-        asked = candidates.select("text_key", "label").join(features.where("weak"), "text_key")
-        winners = (
-            union_all([candidates, look_up(asked, self.votes, ["feature", "label"])])
+        distinct = spread(rows.select(text).distinct(), text)
+        texts = materialize(distinct.select(F.xxhash64(text).alias("text_key"), _features(text).alias("features")))
+        uses = _each_feature(texts).groupBy("feature").agg(F.count("*").alias("uses"))
+        votes = materialize(look_up(self.votes, uses.hint("merge"), ["feature"]))
+        rated = _rated(texts, votes)
+        candidates = _candidates(rated, votes)
+        winners = materialize(
+            _meet(candidates, votes, "label")
             .groupBy("text_key", "all_votes", "label")
             .agg(F.sum("vote").alias("votes"))
             .groupBy("text_key", "all_votes")
@@ -92,29 +89,63 @@ class TextClassifier:
             )
             .drop("all_votes")
         )
+        release(texts, votes, rated, candidates)
         return look_up(rows.withColumn("text_key", F.xxhash64(text)), winners, ["text_key"], "left").select(
             *rows.columns,
             F.coalesce("predicted", self.commonest_label()).alias("predicted"),
             F.coalesce("confidence", F.lit(0.0)).alias("confidence"),
         )
 
-    def _rated_features(self, texts: DataFrame, text: str) -> DataFrame:
-        """Each text's known features, whether they are ``weak``, and the votes that a winner ``needed`` from the rest.
 
-        Each feature's best label gives a score that the winner must reach, and its best vote bounds what it can add.
-        """
-        summaries = self.votes.groupBy("feature").agg(
-            F.max(F.struct("vote", "label")).alias("best"), F.sum("vote").alias("votes"), F.count("*").alias("labels")
-        )
-        features = texts.select(F.xxhash64(text).alias("text_key"), F.explode(_features(text)).alias("feature"))
-        of_text, best_vote = Window.partitionBy("text_key"), F.col("best.vote")
-        weakest_first = of_text.orderBy(best_vote / F.col("labels"), "feature")
-        rated = (
-            join_exploded(features, materialize(summaries), "feature")
-            .repartition("text_key")
-            .withColumn("reached", F.sum(best_vote).over(Window.partitionBy("text_key", "best.label")))
-            .withColumns({"reached": F.max("reached").over(of_text), "all_votes": F.sum("votes").over(of_text)})
-            .withColumn("weak", F.sum(best_vote).over(weakest_first) <= _WEAK_SHARE * F.col("reached"))
-            .withColumn("needed", F.col("reached") - or_zero(F.sum(F.when(F.col("weak"), best_vote)).over(of_text)))
-        )
-        return materialize(rated.select("text_key", "feature", "weak", "needed", "all_votes"))
+def _each_feature(texts: DataFrame) -> DataFrame:
+    return texts.withColumn("feature", F.explode("features")).drop("features")
+
+
+def _meet(texts: DataFrame, stored: DataFrame, *keys: str) -> DataFrame:
+    """Each feature of a text with the stored rows of that feature and these further keys."""
+    return join_exploded(_each_feature(texts), stored, "feature", *keys)
+
+
+def _rated(texts: DataFrame, votes: DataFrame) -> DataFrame:
+    """The texts with ``known`` features: a score that some label has ``reached``, and the ``floor`` of a strong vote.
+
+    Each feature's best label gives that score. The floor is so low that weak votes alone stay far behind it, and is
+    rounded down to a power of four, so that all texts share a few floors.
+    """
+    best = F.max(F.struct("vote", "label")).alias("best")
+    summaries = materialize(votes.groupBy("feature", "uses").agg(best, F.sum("vote").alias("votes")))
+    reach = (
+        _meet(texts, summaries)
+        .groupBy("text_key", "best.label")
+        .agg(F.sum("best.vote").alias("vote"), F.sum("votes").alias("votes"), F.count("*").alias("known"))
+        .groupBy("text_key")
+        .agg(F.max("vote").alias("reached"), F.sum("votes").alias("all_votes"), F.sum("known").alias("known"))
+    )
+    weak = F.greatest(_WEAK_SHARE * F.col("reached") / F.col("known"), F.lit(1.0))
+    floors = reach.withColumn("floor", F.pow(4.0, F.floor(F.log(4.0, weak))).cast("long"))
+    rated = materialize(texts.join(floors.hint("merge"), "text_key"))
+    release(summaries)
+    return rated
+
+
+def _candidates(rated: DataFrame, votes: DataFrame) -> DataFrame:
+    """Each text with every ``label`` that its strong votes bring within reach of winning.
+
+    A feature's purities add up to less than 1, so at most about sqrt(full vote / floor) of its votes are strong,
+    however many labels it was seen with.
+    """
+    asked = _each_feature(rated).select("feature", "floor").distinct()
+    strong = materialize(look_up(votes, asked.hint("merge"), ["feature"]).where(F.col("vote") >= F.col("floor")))
+    at_most = F.col("vote") + (F.col("known") - F.col("voters")) * (F.col("floor") - 1)
+    labels = (
+        _meet(rated, strong, "floor")
+        .groupBy("text_key", "label", "reached", "known", "floor")
+        .agg(F.sum("vote").alias("vote"), F.count("*").alias("voters"))
+        .where(at_most >= F.col("reached"))
+        .withColumn("lead", F.max("vote").over(Window.partitionBy("text_key")))
+        .where(at_most >= F.col("lead"))
+        .select("text_key", "label")
+    )
+    candidates = materialize(rated.select("text_key", "features", "all_votes").join(labels.hint("merge"), "text_key"))
+    release(strong)
+    return candidates
