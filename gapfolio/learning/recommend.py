@@ -2,22 +2,43 @@
 
 The model is a sparse table of how often a work on one concept is also on another. An author's works
 push on the related concepts, and the strongest new ones are suggested.
+
+Popular concepts are related to almost all others, so a join would give a row for each author, own
+concept and related concept. Instead Spark deals blocks of authors and bands of related concepts into
+tiles; a task adds up its tile's pushes as vectors and lets only the best few out.
 """
 
-from pyspark.sql import DataFrame
+import math
+from collections.abc import Callable, Iterator
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gapfolio.functions.measures import comparable
 from gapfolio.learning.evaluation import MODEL, PREDICTIONS, report_scores
 from gapfolio.operators.cooccurrence import shared_works_between
 from gapfolio.operators.panel import PAIR, count_works, topic_rows
-from gapfolio.operators.relational import first_unclaimed, known, look_up, number_rows, spread, top_per_key, union_all
+from gapfolio.operators.relational import (
+    first_unclaimed,
+    in_portions,
+    join_exploded,
+    known,
+    look_up,
+    number_rows,
+    spread,
+    top_per_key,
+    union_all,
+)
 from gapfolio.settings import DEFAULTS, Settings, Years
 from gapfolio.sources import files
-from gapfolio.sources.storage import materialize
+from gapfolio.sources.storage import materialize, materialize_counted
 
 SUGGESTIONS = 10
 STAFF_CANDIDATES = 3
+BLOCK_AUTHORS = 8192
+BAND_CONCEPTS = 2048
 
 # Added to a concept's works, so that a relation seen once or twice stays weak.
 _SHRINKAGE = 3
@@ -25,6 +46,11 @@ _SHRINKAGE = 3
 _STRENGTH_DECIMALS = 6
 _POINTS = 10**8
 _POPULARITY_POINTS = 10**5
+_PICKS = "unit_id STRING, author_id STRING, number BIGINT, points BIGINT"
+
+# For a concept's number, the related concepts' offsets in a band and their points.
+Relations = dict[int, tuple[np.ndarray, np.ndarray]]
+Picker = Callable[[dict, range, Relations], Iterator[tuple]]
 
 
 def concept_affinity(history: DataFrame, targets: DataFrame) -> DataFrame:
@@ -44,27 +70,80 @@ def concept_affinity(history: DataFrame, targets: DataFrame) -> DataFrame:
     )
 
 
-def _score(own: DataFrame, popular: DataFrame, model: DataFrame) -> DataFrame:
-    """The ``score`` of each author's candidates: the concepts related to their own, and the popular ones.
+def _numbered(*tables: DataFrame) -> DataFrame:
+    """The tables' concepts with a ``number`` from 0, in the order of their IDs."""
+    concepts = union_all(table.select("concept_id") for table in tables).where(known("concept_id")).distinct()
+    return materialize(number_rows(concepts, ["concept_id"], "number").withColumn("number", F.col("number") - 1))
+
+
+def _block(table: DataFrame, authors: int, *keys: str) -> Column:
+    """Deals the keys into blocks of about ``BLOCK_AUTHORS`` authors, or fewer where that gives every core one."""
+    blocks = max(math.ceil(authors / BLOCK_AUTHORS), table.sparkSession.sparkContext.defaultParallelism)
+    return F.pmod(F.xxhash64(*keys), F.lit(blocks))
+
 
-    An author has at most one row per concept. Those rows are brought together before they fan out to
-    the related concepts, so as long as the model can be broadcast the fan-out is never shuffled.
+def _pick_by_tile(rows: DataFrame, model: DataFrame, concepts: DataFrame, pick: Picker) -> DataFrame:
+    """What ``pick`` finds for each row of a ``block`` and ``band``, with the ``concept_id`` and its ``score``.
+
+    A tile gets only the relations that lead from the ``numbers`` of its rows into its band.
     """
+    width = BAND_CONCEPTS
+    targets = model.join(concepts, "concept_id").join(concepts.toDF("related", "target"), "related")
+    links = F.collect_list(F.struct((F.col("target") % width).alias("offset"), "points")).alias("links")
+    packed = targets.groupBy("number", F.expr(f"target div {width}").alias("band")).agg(links)
+    needed = rows.select("block", "band", F.explode("numbers").alias("number")).distinct()
+    relations = spread(needed, "number", "band").join(packed.hint("merge"), ["number", "band"])
+
+    def pick_all(key: tuple[pa.Scalar, ...], tile: pa.Table, related: pa.Table) -> pa.Table:
+        band = range(key[1].as_py() * width, (key[1].as_py() + 1) * width)
+        vectors = ([each.values.to_numpy() for each in related[name]] for name in ("offset", "points"))
+        by_number = dict(zip(related["number"].to_pylist(), zip(*vectors)))
+        records = (record for batch in tile.to_batches(1) for record in batch.to_pylist())
+        picks = [found for record in records for found in pick(record, band, by_number)]
+        types = {"unit_id": pa.string(), "author_id": pa.string(), "number": pa.int64(), "points": pa.int64()}
+        return pa.table([[found[at] for found in picks] for at in range(len(types))], pa.schema(types))
+
+    def grouped(side: DataFrame) -> GroupedData:
+        return spread(side.toDF(*side.columns), "block", "band").groupBy("block", "band")
+
+    sides = rows.drop("numbers"), relations.select("block", "band", "number", "links.offset", "links.points")
+    picks = grouped(sides[0]).cogroup(grouped(sides[1])).applyInArrow(pick_all, _PICKS)
+    return join_exploded(picks, concepts, "number").withColumn("score", F.col("points") / _POINTS)
+
+
+def _points(seeds: list[dict], band: range, relations: Relations) -> np.ndarray:
+    """An author's points for each concept of a band, 0 for their own. A seed has ``works`` or else a ``bonus``."""
+    points = np.zeros(len(band), np.int64)
+    for seed in seeds:
+        if seed["works"] and seed["number"] in relations:
+            offsets, pushes = relations[seed["number"]]
+            points[offsets] += seed["works"] * pushes
+        elif not seed["works"] and seed["number"] in band:
+            points[seed["number"] - band.start] += seed["bonus"]
+    points[[seed["number"] - band.start for seed in seeds if seed["works"] and seed["number"] in band]] = 0
+    return points
+
+
+def _score(own: DataFrame, popular: DataFrame, model: DataFrame, k: int) -> DataFrame:
+    """The ``score`` of each author's ``k`` best candidates per band: concepts related to their own or popular."""
+    concepts = _numbered(own)
     bonus = F.ceil(_POPULARITY_POINTS / F.col("popularity_rank")).alias("bonus")
-    seeds = spread(union_all([own, popular.select("author_id", "concept_id", bonus)]), "author_id")
-    itself = own.select("concept_id", F.col("concept_id").alias("related")).distinct()
-    is_own, is_itself = known("works"), F.col("related") == F.col("concept_id")
-    return (
-        seeds.join(materialize(union_all([model, itself])), "concept_id")
-        .where(is_own | is_itself)
-        .groupBy("author_id", "related")
-        .agg(
-            (F.sum(F.coalesce("bonus", F.col("works") * F.col("points"))) / _POINTS).alias("score"),
-            F.bool_or(is_own & is_itself).alias("has_already"),
-        )
-        .where(~F.col("has_already"))
-        .select("author_id", F.col("related").alias("concept_id"), "score")
-    )
+    seeds = union_all([own, popular.select("author_id", "concept_id", bonus)]).join(concepts, "concept_id")
+    listed = F.collect_list(F.struct("number", "works", "bonus")).alias("seeds")
+    by_author = in_portions(seeds, seeds.count(), "author_id").groupBy("author_id")
+    profiles, authors = materialize_counted(by_author.agg(listed))
+    bands = F.sequence(F.lit(0).cast("long"), F.lit(max(concepts.count() - 1, 0) // BAND_CONCEPTS))
+    dealt = profiles.withColumns({"block": _block(own, authors, "author_id"), "numbers": F.col("seeds.number")})
+
+    def best(profile: dict, band: range, relations: Relations) -> Iterator[tuple]:
+        points = _points(profile["seeds"], band, relations)
+        last = -min(k, len(band))
+        leading = np.flatnonzero(points >= max(np.partition(points, last)[last], 1))
+        for offset in leading[np.argsort(-points[leading], kind="stable")[:k]].tolist():
+            yield None, profile["author_id"], band[offset], int(points[offset])
+
+    picks = _pick_by_tile(dealt.withColumn("band", F.explode(bands)), model, concepts, best)
+    return picks.select("author_id", "concept_id", "score")
 
 
 def recommend_concepts(
@@ -84,7 +163,7 @@ def recommend_concepts(
 
     by_authors = number_rows(own.groupBy("concept_id").count(), [F.desc("count"), "concept_id"], "place")
     popular = materialize(first_unclaimed(own, by_authors, *key, k, "popularity_rank"))
-    candidates = _score(own, popular, model)
+    candidates = _score(own, popular, model, k)
     best = top_per_key(candidates, ["author_id"], [F.desc("score"), "concept_id"], k, "suggestion_rank")
 
     later = rows.where("NOT is_past").select(*key, F.lit(True).alias("taken_up")).distinct()

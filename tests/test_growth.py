@@ -3,8 +3,11 @@
 import pytest
 from pyspark.sql import functions as F
 
+from gapfolio.learning import recommend
 from gapfolio.learning.text_classifier import TextClassifier
 from gapfolio.operators import relational
+from gapfolio.sources.storage import materialize
+from tests.comparing import assert_rows
 from tests.metering import metered
 
 
@@ -16,6 +19,25 @@ def large(spark):
     return session
 
 
+def facts_of(spark, rows, **columns):
+    """Facts with four concepts to a work; ``columns`` are other SQL expressions over the row's ``id``."""
+    usual = {
+        "work_id": "string(id div 4)",
+        "published_date": "'2023-01-01'",
+        "year": "2023",
+        "author_id": "string(id div 8)",
+        "raw_affiliation": "'somewhere'",
+        "unit_id_auto": "'u'",
+        "unit_name_auto": "'U'",
+        "institution_ror": "'u'",
+        "concept_id": "string(id % 40)",
+        "concept_level": "2",
+        "concept_name": "'topic'",
+        "harvested_at": "timestamp_seconds(1)",
+    }
+    return materialize(spark.range(rows).select(*[F.expr(sql).alias(name) for name, sql in (usual | columns).items()]))
+
+
 def test_words_that_all_labels_share_do_not_pair_every_text_with_every_label(large, tmp_path, monkeypatch):
     monkeypatch.setattr(relational, "BROADCAST_ROWS", 0)
     label = F.least("id", F.lit(1500)).cast("string")
@@ -25,3 +47,14 @@ def test_words_that_all_labels_share_do_not_pair_every_text_with_every_label(lar
     with metered(large, tmp_path) as usage:
         assert model.predict(examples, "text").where("confidence > 0").count() == 3000
     assert usage.shuffled_rows < 1500 * 1500 / 3
+
+
+def test_suggestions_need_no_row_per_author_and_concept_and_do_not_depend_on_the_tiles(large, tmp_path, monkeypatch):
+    # One work relates all 300 concepts, and 4,000 further authors have one concept each.
+    owner = "string(greatest(id, 299))"
+    facts = facts_of(large, 4300, work_id=owner, author_id=owner, concept_id="string(id % 300)")
+    with metered(large, tmp_path) as usage:
+        found = recommend.recommend_concepts(facts, 2024, str(tmp_path / "one"), k=2).collect()
+    assert len(found) == 2 * 4000 and usage.shuffled_rows < 4000 * 300 / 2
+    monkeypatch.setattr(recommend, "BAND_CONCEPTS", 128)
+    assert_rows(recommend.recommend_concepts(facts, 2024, str(tmp_path / "several"), k=2), found)
