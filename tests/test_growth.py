@@ -5,11 +5,15 @@ from pyspark.sql import functions as F
 
 from gapfolio.learning import recommend
 from gapfolio.learning.text_classifier import TextClassifier
-from gapfolio.operators import relational
+from gapfolio.operators import relational, upkeep
+from gapfolio.sources.keyed_table import KeyedTable
 from gapfolio.sources.storage import materialize
 from tests.comparing import assert_rows
 from tests.metering import metered
 
+# A text that differs from row to row, so that no shuffle can compress it.
+LONG_TEXT, LONG_BYTES = "sha2(string(id), 512) || sha2(string(-id), 512)", 256
+
 
 @pytest.fixture
 def large(spark):
@@ -58,3 +62,23 @@ def test_suggestions_need_no_row_per_author_and_concept_and_do_not_depend_on_the
     assert len(found) == 2 * 4000 and usage.shuffled_rows < 4000 * 300 / 2
     monkeypatch.setattr(recommend, "BAND_CONCEPTS", 128)
     assert_rows(recommend.recommend_concepts(facts, 2024, str(tmp_path / "several"), k=2), found)
+
+
+def test_reading_a_changed_table_shuffles_only_the_changed_and_the_wanted_rows(large, tmp_path):
+    def pairs(step, value):
+        return large.range(0, 60_000, step).selectExpr("string(nullif(id, 0)) AS key", f"{value} AS value")
+
+    table = KeyedTable(large, str(tmp_path / "table"), "key STRING, value INT", ("key",), rows_per_file=10_000)
+    table.replace(pairs(1, 0))
+    table.upsert(1, pairs(200, 1))
+    with metered(large, tmp_path) as usage:
+        assert_rows(table.read().groupBy("value").count(), [(0, 59_700), (1, 300)])
+        assert_rows(table.rows_for(pairs(100, 0)).groupBy("value").count(), [(0, 300), (1, 300)])
+    assert usage.shuffled_rows < 10_000
+
+
+def test_repeated_authorships_are_found_without_shuffling_whole_rows(large, tmp_path):
+    facts = facts_of(large, 20_000, raw_affiliation=LONG_TEXT, concept_id="string(greatest(id, 1) % 40)")
+    with metered(large, tmp_path) as usage:
+        assert_rows(upkeep.repeated_authorships(facts).select("work_id"), [("0",)] * 4)
+    assert usage.shuffled_bytes < 20_000 * LONG_BYTES / 4
