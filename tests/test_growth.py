@@ -3,6 +3,8 @@
 import pytest
 from pyspark.sql import functions as F
 
+from gapfolio.jobs.fact_store import store_facts
+from gapfolio.jobs.upkeep import merge_updates
 from gapfolio.learning import recommend
 from gapfolio.learning.text_classifier import TextClassifier
 from gapfolio.operators import relational, upkeep
@@ -82,3 +84,15 @@ def test_repeated_authorships_are_found_without_shuffling_whole_rows(large, tmp_
     with metered(large, tmp_path) as usage:
         assert_rows(upkeep.repeated_authorships(facts).select("work_id"), [("0",)] * 4)
     assert usage.shuffled_bytes < 20_000 * LONG_BYTES / 4
+
+
+def test_a_delivery_is_compared_with_the_stored_facts_without_shuffling_their_texts(large, tmp_path, monkeypatch):
+    monkeypatch.setattr("gapfolio.jobs.fact_store.KeyedTable", lambda *table: KeyedTable(*table, rows_per_file=10_000))
+    store, texts = str(tmp_path / "store"), {"raw_affiliation": LONG_TEXT}
+    store_facts(facts_of(large, 20_000, **texts, unit_name_auto="'u'", institution_ror="string(null)"), store)
+    # One row differs only in which of two neighbouring columns is null.
+    delivery = facts_of(large, 20_000, **texts, unit_name_auto="if(id = 9, null, 'u')")
+    delivery = delivery.withColumn("institution_ror", F.when(F.isnull("unit_name_auto"), "u"))
+    with metered(large, tmp_path) as usage:
+        assert merge_updates(delivery, store) == {"inserted": 0, "replaced": 1, "unchanged": 4999, "stale": 0}
+    assert usage.shuffled_bytes < 20_000 * LONG_BYTES
