@@ -15,7 +15,7 @@ from gapfolio.jobs.fact_store import fact_store, store_facts
 from gapfolio.jobs.upkeep import merge_updates
 from gapfolio.operators import upkeep
 from gapfolio.operators.panel import CELL
-from gapfolio.operators.relational import union_all
+from gapfolio.operators.relational import in_portions, union_all
 from gapfolio.settings import DEFAULTS, Settings
 from gapfolio.sources import files, schemas
 from gapfolio.sources.keyed_table import KeyedTable
@@ -47,7 +47,9 @@ def refresh_cells(facts: DataFrame, updates: DataFrame, store_dir: str, settings
     is_new = not stored.next_version()
     store_facts(facts, store_dir)
     # Version 0 vouches for no state of the source, which is then summed up anew.
-    members.upsert(int(is_new), upkeep.cell_members(_signed(facts, 1), settings))
+    if members.next_version() <= int(is_new):
+        by_cell = in_portions(facts, facts.count(), settings.unit_column, "concept_id", "year")
+        members.upsert(int(is_new), upkeep.cell_members(_signed(by_cell, 1), settings))
     if not cells.next_version():
         cells.upsert(members.next_version(), upkeep.member_counts(_signed(members.read(), 1)))
     merge_updates(updates, store_dir)

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from gapfolio.jobs import cells
 from gapfolio.jobs.fact_store import store_facts
 from gapfolio.jobs.upkeep import merge_updates
 from gapfolio.learning import recommend
@@ -96,3 +97,14 @@ def test_a_delivery_is_compared_with_the_stored_facts_without_shuffling_their_te
     with metered(large, tmp_path) as usage:
         assert merge_updates(delivery, store) == {"inserted": 0, "replaced": 1, "unchanged": 4999, "stale": 0}
     assert usage.shuffled_bytes < 20_000 * LONG_BYTES
+
+
+def test_the_first_cells_are_built_from_one_shuffle_of_the_facts(large, tmp_path, monkeypatch):
+    facts = facts_of(large, 20_000)
+    # The job stops where it would go on to the updates.
+    monkeypatch.setattr(cells, "merge_updates", None)
+    with metered(large, tmp_path) as usage, pytest.raises(TypeError):
+        cells.refresh_cells(facts, facts.limit(0), str(tmp_path / "store"))
+    assert_rows(cells.cell_store(large, str(tmp_path / "store")).read().select("works"), [(500,)] * 40)
+    # Each fact is stored, grouped, and stored again as two members.
+    assert usage.shuffled_rows < 4.5 * 20_000
