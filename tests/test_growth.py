@@ -8,7 +8,8 @@ from gapfolio.jobs.fact_store import store_facts
 from gapfolio.jobs.upkeep import merge_updates
 from gapfolio.learning import recommend
 from gapfolio.learning.text_classifier import TextClassifier
-from gapfolio.operators import relational, upkeep
+from gapfolio.operators import panel, relational, upkeep
+from gapfolio.sources import files, schemas
 from gapfolio.sources.keyed_table import KeyedTable
 from gapfolio.sources.storage import materialize
 from tests.comparing import assert_rows
@@ -108,3 +109,17 @@ def test_the_first_cells_are_built_from_one_shuffle_of_the_facts(large, tmp_path
     assert_rows(cells.cell_store(large, str(tmp_path / "store")).read().select("works"), [(500,)] * 40)
     # Each fact is stored, grouped, and stored again as two members.
     assert usage.shuffled_rows < 4.5 * 20_000
+
+
+def test_the_three_counts_of_a_cell_share_one_shuffle_of_its_rows(large, tmp_path):
+    facts = facts_of(large, 20_000)
+    with metered(large, tmp_path) as usage:
+        assert_rows(panel.concept_period_facts(facts).select("works", "authors_touching"), [(500, 500)] * 40)
+    assert usage.shuffled_rows < 1.1 * 20_000
+
+
+def test_facts_are_written_to_and_read_from_compressed_csv_files(large, tmp_path):
+    facts = facts_of(large, 100, raw_affiliation="'a, \"b\"\\nc'").select(*schemas.FACT_COLUMNS)
+    files.write_dataset(facts, str(tmp_path), "csv", compression="gzip", maxRecordsPerFile=10)
+    assert len(list(tmp_path.glob("*.csv.gz"))) >= 10
+    assert_rows(files.scan_csv_typed(large, str(tmp_path), schemas.FACTS), facts.collect())
