@@ -2,28 +2,34 @@
 
 A resample gives every work a Poisson number of copies with mean 1. That number follows from a hash of the work and
 the resample, so any task can draw it by itself and the result depends on neither row order nor partitioning.
-Rows are not multiplied by the resamples: each carries one ``vector`` with a value per resample.
+Rows are not multiplied by the resamples: a total carries one ``vector`` with a value per resample. Most cells have far
+fewer works than there are resamples, so they carry just those works' hashes, the ``lots``, and are drawn where needed.
 """
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, GroupedData
 from pyspark.sql import functions as F
 
 from gapfolio.functions.measures import COMPARED_DECIMALS
 from gapfolio.operators.metrics import gap_scorecard
 from gapfolio.operators.panel import CELL, PAIR, join_globals, topic_rows
-from gapfolio.operators.relational import look_up, or_zero
+from gapfolio.operators.relational import broadcast_if_few, in_portions, or_zero, union_all, with_total
 from gapfolio.settings import DEFAULTS, Settings
-from gapfolio.sources.storage import materialize, release
+from gapfolio.sources.storage import materialize, materialize_counted, release
 
 RESAMPLES = 400
 ROWS_AT_ONCE = 2048
+TILE_LOTS = 50_000
 # The chances of at most 0, 1, 2, ... copies, as fractions of 2**64.
 _POISSON_STEPS = (np.cumsum([math.exp(-1) / math.factorial(n) for n in range(15)]) * 2.0**64).astype(np.uint64)
+# The copies for the first 16 bits of a draw, or -1 for the few that a step divides.
+_LEADING_COPIES = np.searchsorted(_POISSON_STEPS, np.arange(1 << 16, dtype=np.uint64) << 48).astype(np.int32)
+_LEADING_COPIES[_POISSON_STEPS >> 48] = -1
 
 Vectors = Callable[[pa.RecordBatch], np.ndarray]
 Reduction = Callable[[np.ndarray, np.ndarray], np.ndarray]
@@ -41,115 +47,190 @@ def gap_stability(
     gaps = materialize(gap_scorecard(facts, baseline, settings).where(F.col("global_growth") > 0))
     cells = materialize(_resampled_cells(facts, baseline, settings, resamples, seed))
     growing = cells.join(gaps.select(*PAIR, "global_growth"), list(PAIR))
-    rated = growing.join(materialize(_lq_scales(cells, settings)), ["unit_id", "period"])
-    # A pair has one cell per year, so it can be folded in one place.
-    by_age = rated.repartition(*PAIR).sortWithinPartitions(*PAIR, F.desc("period"))
-    scores = _fold(by_age, PAIR, _cell_scores, _first_present)
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            values = np.nan_to_num(_matrix(batch))
-            figures = (values.round(COMPARED_DECIMALS) > 0).mean(axis=1), values.mean(axis=1)
-            yield pa.record_batch([*batch.select(PAIR).columns, *figures], [*PAIR, "gap_chance", "mean_score"])
-
-    estimates = scores.mapInArrow(summarise, "unit_id STRING, concept_id STRING, gap_chance DOUBLE, mean_score DOUBLE")
+    scales = materialize(_lq_scales(cells, settings, resamples))
+    estimates = _estimates(growing, scales, resamples)
     result = materialize(gaps.select(*PAIR, "works_latest", "global_growth", "gap_score").join(estimates, list(PAIR)))
-    release(gaps, cells)
+    release(gaps, cells, scales, estimates)
     return result
 
 
 def poisson_copies(lots: np.ndarray, resamples: int) -> np.ndarray:
     """The copies in each resample of the works with these 64-bit hashes, from one SplitMix64 stream per work."""
     draws = lots.astype(np.uint64)[:, None] + np.arange(resamples, dtype=np.uint64) * np.uint64(0x9E3779B97F4A7C15)
-    draws = (draws ^ draws >> 30) * np.uint64(0xBF58476D1CE4E5B9)
-    draws = (draws ^ draws >> 27) * np.uint64(0x94D049BB133111EB)
-    return np.searchsorted(_POISSON_STEPS, draws ^ draws >> 31)
+    for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
+        draws ^= draws >> shift
+        draws *= np.uint64(factor)
+    copies = _LEADING_COPIES.take((draws >> 48).view(np.int64))
+    close = np.flatnonzero(copies < 0)
+    copies.flat[close] = np.searchsorted(_POISSON_STEPS, draws.flat[close] ^ draws.flat[close] >> 31)
+    return copies
 
 
 def _resampled_cells(facts: DataFrame, baseline: DataFrame, settings: Settings, resamples: int, seed: int) -> DataFrame:
-    """Each cell's works per resample, its ``global_works``, and whether a row without a work keeps it ``anchored``."""
+    """Each cell's works, its ``global_works``, and whether a row without a work keeps it ``anchored``.
+
+    The works come as ``lots`` or, where that is shorter, as the ``vector`` of their copies.
+    """
     rows = topic_rows(facts, settings, having=CELL)
     drawn = rows.select(*CELL, F.xxhash64(F.lit(seed), "work_id").alias("lot"), F.isnull("work_id").alias("anchored"))
-    works = materialize(drawn.distinct())
+    works, count = materialize_counted(in_portions(drawn, rows.count(), *CELL, "lot").distinct())
+    anchored = F.bool_or("anchored").alias("anchored")
+    large = materialize(works.groupBy(*CELL).agg(anchored, F.count("*").alias("size")).where(F.col("size") > resamples))
+    large_keys = broadcast_if_few(large.select(*CELL))
 
     def copies(batch: pa.RecordBatch) -> np.ndarray:
         return poisson_copies(batch["lot"].to_numpy(), resamples) * ~_per_row(batch, "anchored")
 
-    # Ranges spread a huge cell over many tasks, while the works of a small one are added up in one place.
-    nearby = works.orderBy(*CELL, "lot")
-    anchors = works.where("anchored").select(*CELL, "anchored").distinct()
-    cells = join_globals(_total(nearby, CELL, copies).join(anchors, list(CELL), "left"), baseline)
-    return cells.withColumns({"anchored": F.isnotnull("anchored"), "global_works": or_zero("global_works")})
+    # Ranges spread a huge cell over many tasks.
+    nearby = works.join(large_keys, list(CELL), "left_semi").orderBy(*CELL, "lot")
+    summed = _total(nearby, CELL, copies).join(large.drop("size"), list(CELL)).withColumn("lots", F.array())
+    small = in_portions(works.join(large_keys, list(CELL), "left_anti"), count, *CELL)
+    listed = small.groupBy(*CELL).agg(F.collect_list(F.when(~F.col("anchored"), F.col("lot"))).alias("lots"), anchored)
+    return join_globals(union_all([listed, summed]), baseline).withColumn("global_works", or_zero("global_works"))
+
 
+def _cell_works(cells: pa.RecordBatch, resamples: int) -> np.ndarray:
+    """Each cell's works per resample: the first lots of all cells are drawn together, then the second, and so on."""
+    works = np.zeros((len(cells), resamples))
+    lots, sizes = cells["lots"].flatten().to_numpy(), cells["lots"].value_lengths().to_numpy()
+    starts = np.cumsum(sizes) - sizes
+    for place in range(sizes.max()):
+        rows = np.flatnonzero(sizes > place)
+        works[rows] += poisson_copies(lots[starts[rows] + place], resamples)
+    if len(summed := pc.indices_nonzero(cells["vector"].is_valid())):
+        works[summed.to_numpy()] = _matrix(cells.take(summed))
+    return works
 
-def _lq_scales(cells: DataFrame, settings: Settings) -> DataFrame:
+
+def _lq_scales(cells: DataFrame, settings: Settings, resamples: int) -> DataFrame:
     """Per unit and year, the baseline's total over the unit's: the ``scale`` from works per baseline work to LQ."""
 
-    def baseline_works(batch: pa.RecordBatch) -> np.ndarray:
-        return _exists(batch) * _per_row(batch, "global_works")
+    def gathered(*keys: str) -> DataFrame:
+        return in_portions(cells, cells.count(), *keys).sortWithinPartitions(*keys)
+
+    def own_and_baseline_works(batch: pa.RecordBatch) -> np.ndarray:
+        works = _cell_works(batch, resamples)
+        return np.hstack([works, _exists(batch, works) * _per_row(batch, "global_works")])
+
+    def baseline_part(vectors: Vectors) -> Vectors:
+        return lambda batch: vectors(batch)[:, resamples:]
 
+    unit_year, concept_year = ["unit_id", "period"], ["period", "concept_id"]
+    unit_totals = materialize(_fold(gathered(*unit_year), unit_year, own_and_baseline_works, _sums))
     if settings.denominator == "cells":
-        year_totals = _total(cells.sortWithinPartitions("period"), ["period"], baseline_works)
+        year_totals = _total(unit_totals.sortWithinPartitions("period"), ["period"], baseline_part(_matrix))
     else:
-        concepts = _total(cells, ["period", "concept_id"], baseline_works, np.maximum.reduceat)
+        baseline_works = baseline_part(own_and_baseline_works)
+        concepts = _fold(gathered(*concept_year), concept_year, baseline_works, np.maximum.reduceat)
         year_totals = _total(concepts, ["period"], _matrix)
-    unit_totals = _total(cells.sortWithinPartitions("unit_id", "period"), ["unit_id", "period"], _matrix)
 
     def ratio(batch: pa.RecordBatch) -> np.ndarray:
-        return _matrix(batch, "year_total") / np.maximum(_matrix(batch), 1)
+        return _matrix(batch, "year_total") / np.maximum(_matrix(batch)[:, :resamples], 1)
 
-    both = look_up(unit_totals, year_totals.withColumnRenamed("vector", "year_total"), ["period"])
-    return _fold(both, ["unit_id", "period"], ratio, np.add.reduceat).withColumnRenamed("vector", "scale")
+    both = unit_totals.join(F.broadcast(year_totals.withColumnRenamed("vector", "year_total")), "period")
+    return _fold(both, unit_year, ratio, _sums).withColumnRenamed("vector", "scale")
 
 
-def _cell_scores(batch: pa.RecordBatch) -> np.ndarray:
+def _estimates(cells: DataFrame, scales: DataFrame, resamples: int) -> DataFrame:
+    """Each pair's ``gap_chance`` and ``mean_score``, from tiles of whole pairs that get each scale they need once.
+
+    A large unit is cut into slices by concept, and small units share a tile.
+    """
+    weight = F.size("lots") + 1
+    slice_no = F.pmod(F.xxhash64("concept_id"), F.ceil(F.col("unit_lots") / TILE_LOTS))
+    sized = materialize(with_total(cells, ["unit_id"], weight, "unit_lots"))
+    (lots,) = sized.agg(or_zero(F.sum(weight))).first()
+    tile = F.pmod(F.xxhash64("unit_id", slice_no), F.lit(lots // TILE_LOTS + 1))
+    unit_year = F.concat_ws(" ", "period", "unit_id")
+    dealt = sized.withColumns({"tile": tile, "unit_year": unit_year})
+    needed = dealt.select("tile", "unit_id", "period", "unit_year").distinct().join(scales, ["unit_id", "period"])
+
+    def estimate(tile: pa.Table, its_scales: pa.Table) -> pa.Table:
+        matrix, unit_years = _matrix(its_scales, "scale"), its_scales["unit_year"].combine_chunks()
+
+        def scores(batch: pa.RecordBatch) -> np.ndarray:
+            return _cell_scores(batch, matrix[pc.index_in(batch["unit_year"], unit_years).to_numpy()])
+
+        by_age, parts = tile.sort_by([(key, "descending") for key in CELL]), []
+        for pairs, newest in _runs(by_age.to_batches(), PAIR, scores, _first_present):
+            values = np.nan_to_num(newest)
+            figures = (values.round(COMPARED_DECIMALS) > 0).mean(axis=1), values.mean(axis=1)
+            parts.append(pa.record_batch([*pairs.columns, *figures], [*PAIR, "gap_chance", "mean_score"]))
+        return pa.Table.from_batches(parts)
+
+    def grouped(side: DataFrame) -> GroupedData:
+        return in_portions(side.toDF(*side.columns), lots, "tile").groupBy("tile")
+
+    schema = "unit_id STRING, concept_id STRING, gap_chance DOUBLE, mean_score DOUBLE"
+    estimates = materialize(grouped(dealt).cogroup(grouped(needed)).applyInArrow(estimate, schema))
+    release(sized)
+    return estimates
+
+
+def _cell_scores(batch: pa.RecordBatch, scales: np.ndarray) -> np.ndarray:
     """A cell's gap score in each resample, NaN where it has vanished. As in the report, an unknown LQ reads as 0."""
-    global_works = _per_row(batch, "global_works")
-    lq = _matrix(batch) * _matrix(batch, "scale") / np.where(global_works > 0, global_works, np.inf)
-    return np.where(_exists(batch), _per_row(batch, "global_growth") * (1 - np.minimum(lq, 1)), np.nan)
+    works, global_works = _cell_works(batch, scales.shape[1]), _per_row(batch, "global_works")
+    lq = works * scales / np.where(global_works > 0, global_works, np.inf)
+    return np.where(_exists(batch, works), _per_row(batch, "global_growth") * (1 - np.minimum(lq, 1)), np.nan)
 
 
-def _exists(batch: pa.RecordBatch) -> np.ndarray:
-    return (_matrix(batch) > 0) | _per_row(batch, "anchored")
+def _exists(batch: pa.RecordBatch, works: np.ndarray) -> np.ndarray:
+    return (works > 0) | _per_row(batch, "anchored")
+
+
+def _sums(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
+    """``np.add.reduceat``, which is much slower because it walks down each column."""
+    return np.array([run.sum(axis=0) for run in np.split(values, starts[1:])])
 
 
 def _first_present(values: np.ndarray, starts: np.ndarray) -> np.ndarray:
     """In each run of rows and each column, the first value that is not NaN."""
-    rows = np.minimum.reduceat(np.where(np.isnan(values), len(values), np.arange(len(values))[:, None]), starts)
-    return np.take_along_axis(np.vstack([values, np.full(values.shape[1], np.nan)]), rows, axis=0)
+    found, sizes = values[starts], np.diff(starts, append=len(values))
+    for place in range(1, sizes.max()):
+        runs = np.flatnonzero(sizes > place)
+        earlier = found[runs]
+        found[runs] = np.where(np.isnan(earlier), values[starts[runs] + place], earlier)
+    return found
 
 
-def _total(df: DataFrame, keys: Sequence[str], vectors: Vectors, reduction: Reduction = np.add.reduceat) -> DataFrame:
-    """One ``vector`` per key. Neighbouring rows are reduced before the shuffle, and no step holds a whole key."""
-    partial = _fold(df, keys, vectors, reduction)
-    return _fold(partial.repartition(*keys).sortWithinPartitions(*keys), keys, _matrix, reduction)
+def _total(df: DataFrame, keys: Sequence[str], vectors: Vectors) -> DataFrame:
+    """One ``vector`` per key. Neighbouring rows are added up before the shuffle, and no step holds a whole key."""
+    partial = _fold(df, keys, vectors, _sums)
+    return _fold(partial.repartition(*keys).sortWithinPartitions(*keys), keys, _matrix, _sums)
 
 
 def _fold(df: DataFrame, keys: Sequence[str], vectors: Vectors, reduction: Reduction) -> DataFrame:
     """The keys and the reduced ``vector`` of each run of rows that have equal keys."""
 
     def fold(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        open_key, open_values = [], []
-        for batch in (whole[at : at + ROWS_AT_ONCE] for whole in batches for at in range(0, len(whole), ROWS_AT_ONCE)):
-            rows = pa.concat_batches([*open_key, batch.select(keys)])
-            codes = np.array([column.dictionary_encode().indices for column in rows.columns])
-            starts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
-            rows, values = rows.take(starts), reduction(np.vstack([*open_values, vectors(batch)]), starts)
-            open_key, open_values = [rows[-1:]], [values[-1:]]
-            if len(rows) > 1:
-                yield _with_vectors(rows[:-1], values[:-1])
-        yield from map(_with_vectors, open_key, open_values)
+        for rows, values in _runs(batches, keys, vectors, reduction):
+            yield _with_vectors(rows, values)
 
     return df.mapInArrow(fold, df.select(*keys).schema.add("vector", "binary"))
 
 
+def _runs(
+    batches: Iterable[pa.RecordBatch], keys: Sequence[str], vectors: Vectors, reduction: Reduction
+) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
+    open_key, open_values = [], []
+    for batch in (whole[at : at + ROWS_AT_ONCE] for whole in batches for at in range(0, len(whole), ROWS_AT_ONCE)):
+        rows = pa.concat_batches([*open_key, batch.select(keys)])
+        codes = np.array([column.dictionary_encode().indices for column in rows.columns])
+        starts = np.flatnonzero(np.diff(codes, prepend=-1).any(axis=0))
+        rows, values = rows.take(starts), reduction(np.vstack([*open_values, vectors(batch)]), starts)
+        open_key, open_values = [rows[-1:]], [values[-1:]]
+        if len(rows) > 1:
+            yield rows[:-1], values[:-1]
+    yield from zip(open_key, open_values)
+
+
 def _with_vectors(rows: pa.RecordBatch, values: np.ndarray) -> pa.RecordBatch:
     data = np.ascontiguousarray(values, "<f8")
     fixed = pa.FixedSizeBinaryArray.from_buffers(pa.binary(data[0].nbytes), len(data), [None, pa.py_buffer(data)])
     return rows.append_column("vector", fixed.cast(pa.binary()))
 
 
-def _matrix(batch: pa.RecordBatch, column: str = "vector") -> np.ndarray:
+def _matrix(batch: pa.RecordBatch | pa.Table, column: str = "vector") -> np.ndarray:
     return np.frombuffer(b"".join(batch[column].to_pylist()), "<f8").reshape(len(batch), -1)
 
 

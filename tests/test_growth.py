@@ -8,7 +8,7 @@ from gapfolio.jobs.fact_store import store_facts
 from gapfolio.jobs.upkeep import merge_updates
 from gapfolio.learning import recommend
 from gapfolio.learning.text_classifier import TextClassifier
-from gapfolio.operators import panel, relational, upkeep
+from gapfolio.operators import panel, relational, resampling, upkeep
 from gapfolio.sources import files, schemas
 from gapfolio.sources.keyed_table import KeyedTable
 from gapfolio.sources.storage import materialize
@@ -123,3 +123,14 @@ def test_facts_are_written_to_and_read_from_compressed_csv_files(large, tmp_path
     files.write_dataset(facts, str(tmp_path), "csv", compression="gzip", maxRecordsPerFile=10)
     assert len(list(tmp_path.glob("*.csv.gz"))) >= 10
     assert_rows(files.scan_csv_typed(large, str(tmp_path), schemas.FACTS), facts.collect())
+
+
+def test_small_cells_are_resampled_without_shuffling_a_value_per_resample(large, tmp_path, monkeypatch):
+    facts = facts_of(large, 10_000, institution_ror="string(id div 1000)", concept_id="string(id % 1000)")
+    growing = "string(id % 1000) AS concept_id", "int(2016 + id div 1000) AS period", "1 + id AS global_works"
+    baseline = large.range(8000).selectExpr(*growing)
+    with metered(large, tmp_path) as usage:
+        found = resampling.gap_stability(facts, baseline).collect()
+    assert len(found) == 10_000 and usage.shuffled_bytes < 2 * 10_000 * resampling.RESAMPLES
+    monkeypatch.setattr(resampling, "TILE_LOTS", 700)
+    assert_rows(resampling.gap_stability(facts, baseline), found)
