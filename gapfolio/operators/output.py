@@ -9,7 +9,7 @@ from gapfolio.functions.documents import institution_ids, top_field
 from gapfolio.functions.measures import location_quotient, share
 from gapfolio.operators.documents import newest_records, with_dates
 from gapfolio.operators.panel import CELL, PAIR, count_works, topic_rows
-from gapfolio.operators.relational import grand_total, known, or_zero, union_all, with_total
+from gapfolio.operators.relational import grand_total, in_portions, known, or_zero, union_all, with_total
 from gapfolio.operators.roster import group_memberships
 from gapfolio.settings import DEFAULTS, Settings, Years
 from gapfolio.sources.storage import materialize
@@ -65,20 +65,27 @@ def output_rollup(facts: DataFrame) -> DataFrame:
 
     Grouping sets over three distinct counts would copy every fact row fifteen times. Here the
     members of the finest grain are found first, and only those are copied to the coarser grains.
-    Every shuffle goes by group and member together, so neither a large unit nor a popular concept is hot.
+    The members are dealt into portions by institution and member together, so neither a large unit
+    nor a popular concept is hot, and the grains within an institution need no further shuffle of them.
     """
 
-    def group(grain: str, keys: Sequence[str]) -> Column:
-        kept = [F.when(F.lit(key in keys), F.col(key)).alias(key) for key in ROLLUP_KEYS]
-        return F.struct(F.lit(grain).alias("grain"), *kept)
+    def copies(grains: Sequence[str], varying: Sequence[str]) -> DataFrame:
+        def group(grain: str) -> Column:
+            kept = [F.when(F.lit(key in ROLLUP_GRAINS[grain]), F.col(key)).alias(key) for key in varying]
+            return F.struct(F.lit(grain).alias("grain"), *kept)
 
-    members = F.posexplode(F.array(*ROLLUP_COUNTS.values())).alias("kind", "member")
-    finest = facts.withColumnRenamed("year", "period").select(*ROLLUP_KEYS, members).where(known("member")).distinct()
-    groups = F.inline(F.array(*[group(grain, keys) for grain, keys in ROLLUP_GRAINS.items()]))
+        return finest.select(F.inline(F.array(*map(group, grains))), *finest.drop(*varying).columns).distinct()
+
+    exploded = F.posexplode(F.array(*ROLLUP_COUNTS.values())).alias("kind", "member")
+    members = facts.withColumnRenamed("year", "period").select(*ROLLUP_KEYS, exploded).where(known("member"))
+    finest = in_portions(members, len(ROLLUP_COUNTS) * facts.count(), "institution_ror", "member").distinct()
+    within = [grain for grain, keys in ROLLUP_GRAINS.items() if "institution_ror" in keys]
+    inner = copies(within, [key for key in ROLLUP_KEYS if key != "institution_ror"])
+    outer = copies([grain for grain in ROLLUP_GRAINS if grain not in within], ROLLUP_KEYS)
     # The grand total has a row even if there are no facts.
     total = facts.sparkSession.range(1).select(F.lit("total").alias("grain"))
     return (
-        union_all([finest.select(groups, "kind", "member").distinct(), total])
+        union_all([inner, outer, total])
         .groupBy("grain", *ROLLUP_KEYS)
         .agg(*[F.count_if(F.col("kind") == kind).alias(name) for kind, name in enumerate(ROLLUP_COUNTS)])
     )

@@ -8,7 +8,7 @@ from gapfolio.jobs.fact_store import store_facts
 from gapfolio.jobs.upkeep import merge_updates
 from gapfolio.learning import recommend
 from gapfolio.learning.text_classifier import TextClassifier
-from gapfolio.operators import panel, relational, resampling, upkeep
+from gapfolio.operators import output, panel, relational, resampling, upkeep
 from gapfolio.sources import files, schemas
 from gapfolio.sources.keyed_table import KeyedTable
 from gapfolio.sources.storage import materialize
@@ -27,6 +27,11 @@ def large(spark):
     return session
 
 
+@pytest.fixture
+def small_portions(monkeypatch):
+    monkeypatch.setattr(relational, "PORTION_ROWS", 2000)
+
+
 def facts_of(spark, rows, **columns):
     """Facts with four concepts to a work; ``columns`` are other SQL expressions over the row's ``id``."""
     usual = {
@@ -134,3 +139,10 @@ def test_small_cells_are_resampled_without_shuffling_a_value_per_resample(large,
     assert len(found) == 10_000 and usage.shuffled_bytes < 2 * 10_000 * resampling.RESAMPLES
     monkeypatch.setattr(resampling, "TILE_LOTS", 700)
     assert_rows(resampling.gap_stability(facts, baseline), found)
+
+
+def test_the_rollup_holds_a_portion_of_its_members_per_task(large, tmp_path, small_portions):
+    facts = facts_of(large, 8000, institution_ror="string(id % 7)", work_id="string(id div 8)")
+    with metered(large, tmp_path) as usage:
+        totals = [row[-3:] for row in output.output_rollup(facts).collect() if row.grain == "total"]
+    assert totals == [(1000, 1000, 40)] and usage.largest_task < 25_000
