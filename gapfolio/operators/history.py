@@ -10,7 +10,7 @@ from datetime import datetime
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from gapfolio.operators.relational import known, union_all, with_keys
+from gapfolio.operators.relational import in_portions, known, union_all, with_keys
 from gapfolio.operators.upkeep import AUTHORSHIP
 
 FACT = (*AUTHORSHIP, "institution_ror", "year", "concept_id", "concept_level")
@@ -18,8 +18,12 @@ VERSION = (*AUTHORSHIP, "harvested_at")
 
 
 def sightings(facts: DataFrame) -> DataFrame:
-    """The distinct pairs of a fact and a ``harvested_at``; rows without a work have no history."""
-    return facts.where(known("work_id")).select(*FACT, "harvested_at").distinct()
+    """The distinct pairs of a fact and a ``harvested_at``; rows without a work have no history.
+
+    They lie together by authorship, so ``validity_intervals`` needs no further shuffle.
+    """
+    rows = facts.where(known("work_id")).select(*FACT, "harvested_at")
+    return in_portions(rows, facts.count(), *AUTHORSHIP).distinct()
 
 
 def validity_intervals(seen: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from gapfolio.jobs.fact_store import store_facts
 from gapfolio.jobs.upkeep import merge_updates
 from gapfolio.learning import recommend
 from gapfolio.learning.text_classifier import TextClassifier
-from gapfolio.operators import output, panel, relational, resampling, upkeep
+from gapfolio.operators import history, output, panel, relational, resampling, upkeep
 from gapfolio.sources import files, schemas
 from gapfolio.sources.keyed_table import KeyedTable
 from gapfolio.sources.storage import materialize
@@ -146,3 +146,10 @@ def test_the_rollup_holds_a_portion_of_its_members_per_task(large, tmp_path, sma
     with metered(large, tmp_path) as usage:
         totals = [row[-3:] for row in output.output_rollup(facts).collect() if row.grain == "total"]
     assert totals == [(1000, 1000, 40)] and usage.largest_task < 25_000
+
+
+def test_intervals_are_built_from_one_shuffle_of_the_facts(large, tmp_path):
+    facts = facts_of(large, 20_000)
+    with metered(large, tmp_path) as usage:
+        assert materialize(history.validity_intervals(history.sightings(facts))).count() == 20_000
+    assert usage.shuffled_rows < 1.1 * 20_000
