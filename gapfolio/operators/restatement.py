@@ -16,7 +16,7 @@ from gapfolio.functions.measures import gap_score, location_quotient, share
 from gapfolio.operators.history import was_in_force
 from gapfolio.operators.metrics import join_momentum, latest_per_key
 from gapfolio.operators.panel import CELL, PAIR, baseline_shares, join_unit_totals, topic_rows
-from gapfolio.operators.relational import known
+from gapfolio.operators.relational import in_portions, known
 from gapfolio.settings import DEFAULTS, Settings
 from gapfolio.sources.storage import materialize
 
@@ -30,8 +30,10 @@ def work_standings(history: DataFrame, published: datetime, settings: Settings =
     """
     if settings.unit_column not in history.columns:
         raise InputError(f"The history does not record {settings.unit_column}.")
-    spans = F.bool_or(was_in_force(published)).alias("counted"), F.bool_or(~known("valid_to")).alias("counts")
-    return topic_rows(history, settings, having=CELL).groupBy(*CELL, "work_id").agg(*spans).where("counted OR counts")
+    spans = {"counted": was_in_force(published), "counts": ~known("valid_to")}
+    rows = topic_rows(history, settings, having=CELL).withColumns(spans).select(*CELL, "work_id", *spans)
+    works = in_portions(rows, rows.count(), *CELL).groupBy(*CELL, "work_id")
+    return works.agg(*[F.bool_or(name).alias(name) for name in spans]).where("counted OR counts")
 
 
 def moved_works(standings: DataFrame) -> DataFrame:

@@ -8,10 +8,11 @@ from gapfolio.jobs.fact_store import store_facts
 from gapfolio.jobs.upkeep import merge_updates
 from gapfolio.learning import recommend
 from gapfolio.learning.text_classifier import TextClassifier
-from gapfolio.operators import history, output, panel, relational, resampling, upkeep
+from gapfolio.operators import history, output, panel, relational, resampling, restatement, upkeep
 from gapfolio.sources import files, schemas
 from gapfolio.sources.keyed_table import KeyedTable
 from gapfolio.sources.storage import materialize
+from tests.builders import at
 from tests.comparing import assert_rows
 from tests.metering import metered
 
@@ -153,3 +154,10 @@ def test_intervals_are_built_from_one_shuffle_of_the_facts(large, tmp_path):
     with metered(large, tmp_path) as usage:
         assert materialize(history.validity_intervals(history.sightings(facts))).count() == 20_000
     assert usage.shuffled_rows < 1.1 * 20_000
+
+
+def test_the_standings_of_a_cell_lie_together_in_portions(large, small_portions):
+    intervals = facts_of(large, 20_000, valid_from="timestamp_seconds(1)", valid_to="timestamp(null)")
+    standings = restatement.work_standings(intervals, at(0)).withColumn("task", F.spark_partition_id())
+    places = standings.groupBy("concept_id", "task").count().collect()
+    assert [place["count"] for place in places] == [500] * 40 and len({place.task for place in places}) > 4
