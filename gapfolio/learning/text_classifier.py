@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gapfolio.functions.text import words
-from gapfolio.operators.relational import join_exploded, look_up, spread, with_total
+from gapfolio.operators.relational import join_by_use, look_up, spread, with_total
 from gapfolio.sources import files
 from gapfolio.sources.storage import materialize, release
 
@@ -103,7 +103,7 @@ def _each_feature(texts: DataFrame) -> DataFrame:
 
 def _meet(texts: DataFrame, stored: DataFrame, *keys: str) -> DataFrame:
     """Each feature of a text with the stored rows of that feature and these further keys."""
-    return join_exploded(_each_feature(texts), stored, "feature", *keys)
+    return join_by_use(_each_feature(texts), stored, "feature", *keys)
 
 
 def _rated(texts: DataFrame, votes: DataFrame) -> DataFrame:

@@ -161,3 +161,14 @@ def test_the_standings_of_a_cell_lie_together_in_portions(large, small_portions)
     standings = restatement.work_standings(intervals, at(0)).withColumn("task", F.spark_partition_id())
     places = standings.groupBy("concept_id", "task").count().collect()
     assert [place["count"] for place in places] == [500] * 40 and len({place.task for place in places}) > 4
+
+
+def test_common_words_are_not_shuffled_even_if_the_model_is_too_large_to_broadcast(large, tmp_path, monkeypatch):
+    wording = "rethinking probabilistic thermodynamics throughout experimental crystallography alongside metallurgy"
+    examples = large.range(1000).selectExpr(f"'{wording} ' || id AS text", "string(id % 3 div 2) AS label")
+    model = TextClassifier.train(examples, "text", "label", str(tmp_path / "model"))
+    expected = model.predict(examples, "text").collect()
+    monkeypatch.setattr(relational, "BROADCAST_ROWS", 500)
+    with metered(large, tmp_path) as usage:
+        assert_rows(model.predict(examples, "text"), expected)
+    assert usage.shuffled_rows < 1000 * 60
