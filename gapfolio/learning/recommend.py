@@ -30,6 +30,7 @@ from gapfolio.operators.relational import (
     spread,
     top_per_key,
     union_all,
+    with_total,
 )
 from gapfolio.settings import DEFAULTS, Settings, Years
 from gapfolio.sources import files
@@ -39,6 +40,7 @@ SUGGESTIONS = 10
 STAFF_CANDIDATES = 3
 BLOCK_AUTHORS = 8192
 BAND_CONCEPTS = 2048
+TEAM_AUTHORS = 512
 
 # Added to a concept's works, so that a relation seen once or twice stays weak.
 _SHRINKAGE = 3
@@ -191,18 +193,32 @@ def gap_staff_candidates(
     own = materialize(count_works(facts, key, settings, years))
     positive = materialize(gaps.where(comparable("gap_score") > 0).select(*PAIR, "gap_score"))
     model = materialize(concept_affinity(topic_rows(facts, settings, having=["work_id"]), positive))
-    # A unit has at most one row per concept on either side, so its size does not matter here.
-    leads = (
-        spread(own.select(*PAIR).distinct(), *PAIR)
-        .join(positive.withColumnRenamed("concept_id", "related"), "unit_id")
-        .join(model, ["concept_id", "related"])
-    )
-    candidates = (
-        look_up(own, leads, PAIR)
-        .withColumn("concept_id", F.col("related"))
-        .groupBy(*key, "gap_score")
-        .agg((F.sum(F.col("works") * F.col("points")) / _POINTS).alias("closeness"))
-        .join(own, key, "left_anti")
-    )
+    candidates = _closest_staff(own, positive, model, k).select(*key, F.col("score").alias("closeness"))
     ranked = top_per_key(candidates, PAIR, [F.desc("closeness"), "author_id"], k, "candidate_rank")
-    return ranked.select(*key, "candidate_rank", "closeness", "gap_score")
+    return ranked.join(positive.hint("merge"), list(PAIR)).select(*key, "candidate_rank", "closeness", "gap_score")
+
+
+def _closest_staff(own: DataFrame, gaps: DataFrame, model: DataFrame, k: int) -> DataFrame:
+    """Each gap's ``k`` closest people from every team, a slice of about ``TEAM_AUTHORS`` of its unit's authors."""
+    concepts = _numbered(own, gaps)
+    by_author = in_portions(own.join(concepts, "concept_id"), own.count(), "unit_id", "author_id")
+    seeds = F.collect_list(F.struct("number", "works")).alias("seeds")
+    profiles, authors = materialize_counted(by_author.groupBy("unit_id", "author_id").agg(seeds))
+    team_no = F.pmod(F.xxhash64("author_id"), F.ceil(F.col("staff") / TEAM_AUTHORS)).alias("team_no")
+    members = F.sort_array(F.collect_list(F.struct("author_id", "seeds"))).alias("members")
+    teams = with_total(profiles, ["unit_id"], F.lit(1), "staff").groupBy("unit_id", team_no).agg(members)
+    bands = gaps.join(concepts, "concept_id").groupBy("unit_id", F.expr(f"number div {BAND_CONCEPTS}").alias("band"))
+    dealt = look_up(teams, bands.agg(F.collect_set("number").alias("gaps")), ["unit_id"])
+    numbers = F.array_distinct(F.flatten("members.seeds")["number"])
+    rows = materialize(dealt.withColumns({"block": _block(own, authors, "unit_id", "team_no"), "numbers": numbers}))
+
+    def closest(team: dict, band: range, relations: Relations) -> Iterator[tuple]:
+        offsets = np.array(team["gaps"]) - band.start
+        points = np.column_stack([_points(member["seeds"], band, relations)[offsets] for member in team["members"]])
+        best = np.argsort(-points, kind="stable")[:, :k]
+        for gap, places, totals in zip(team["gaps"], best.tolist(), np.take_along_axis(points, best, 1).tolist()):
+            for place, total in zip(places, totals):
+                if total:
+                    yield team["unit_id"], team["members"][place]["author_id"], gap, total
+
+    return _pick_by_tile(rows, model, concepts, closest)

@@ -172,3 +172,17 @@ def test_common_words_are_not_shuffled_even_if_the_model_is_too_large_to_broadca
     with metered(large, tmp_path) as usage:
         assert_rows(model.predict(examples, "text"), expected)
     assert usage.shuffled_rows < 1000 * 60
+
+
+def test_staff_candidates_need_no_row_per_author_and_gap_and_do_not_depend_on_the_teams(large, tmp_path, monkeypatch):
+    # One work relates all 300 concepts; 4,000 further authors each have one of the first ten, and the rest are gaps.
+    owner = "string(greatest(id, 299))"
+    facts = facts_of(large, 4300, work_id=owner, author_id=owner, concept_id="string(if(id < 300, id, id % 10))")
+    gaps = large.range(10, 300).selectExpr("'u' AS unit_id", "string(id) AS concept_id", "1d AS gap_score")
+    with metered(large, tmp_path) as usage:
+        found = recommend.gap_staff_candidates(facts, gaps, (2022, 2025)).collect()
+    assert len(found) == 3 * 290 and {row.author_id for row in found} == {"1000", "1001", "1002"}
+    assert usage.shuffled_rows < 4000 * 290 / 2
+    monkeypatch.setattr(recommend, "BAND_CONCEPTS", 128)
+    monkeypatch.setattr(recommend, "TEAM_AUTHORS", 100)
+    assert_rows(recommend.gap_staff_candidates(facts, gaps, (2022, 2025)), found)
