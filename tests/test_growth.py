@@ -1,5 +1,9 @@
 """What is shuffled, written and held by one task stays in proportion to the job. All rows here are made up."""
 
+import csv
+from itertools import product
+
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -9,7 +13,7 @@ from gapfolio.jobs.upkeep import merge_updates
 from gapfolio.learning import recommend
 from gapfolio.learning.text_classifier import TextClassifier
 from gapfolio.operators import history, output, panel, relational, resampling, restatement, upkeep
-from gapfolio.sources import files, schemas
+from gapfolio.sources import csv_records, files, schemas
 from gapfolio.sources.keyed_table import KeyedTable
 from gapfolio.sources.storage import materialize
 from tests.builders import at
@@ -186,3 +190,12 @@ def test_staff_candidates_need_no_row_per_author_and_gap_and_do_not_depend_on_th
     monkeypatch.setattr(recommend, "BAND_CONCEPTS", 128)
     monkeypatch.setattr(recommend, "TEAM_AUTHORS", 100)
     assert_rows(recommend.gap_staff_candidates(facts, gaps, (2022, 2025)), found)
+
+
+def test_a_whole_batch_of_csv_records_is_split_at_once_like_each_by_itself():
+    # Every short record of these characters, most of them deliberately malformed.
+    records = ["".join(letters) for length in range(1, 8) for letters in product('é,"', repeat=length)]
+    found = csv_records._split(pa.array(['"skipped', *records])[1:]).to_pylist()
+    for record, split in zip(records, found, strict=True):
+        assert split["fields"] == [field or None for field in next(csv.reader([record]))]
+        assert split["is_unclosed"] == (len(list(csv.reader([record, "next"]))) == 1)
