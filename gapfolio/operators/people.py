@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from gapfolio.functions.measures import share
 from gapfolio.operators.documents import newest_records
 from gapfolio.operators.panel import CELL, PAIR, topic_rows
-from gapfolio.operators.relational import first_per_key, known, top_per_key
+from gapfolio.operators.relational import first_per_key, in_portions, known, top_per_key
 from gapfolio.operators.roster import leaving_authors, listed_authors
 from gapfolio.settings import DEFAULTS, Settings, Years
 
@@ -21,7 +21,8 @@ def distinct_headcount(facts: DataFrame, settings: Settings = DEFAULTS) -> DataF
     An active year vouches for its author until their next active year or the end of the span, so
     plain counts give exact distinct ones and no cell's authors are ever gathered.
     """
-    active = topic_rows(facts, settings, having=CELL).select(*CELL, "author_id").distinct()
+    rows = topic_rows(facts, settings, having=CELL).select(*CELL, "author_id")
+    active = in_portions(rows, rows.count(), *PAIR, "author_id").distinct()
     career = Window.partitionBy(*PAIR, "author_id").orderBy("period")
     period = F.col("period").cast("long")
     vouched = active.select(

@@ -12,7 +12,7 @@ from gapfolio.jobs.fact_store import store_facts
 from gapfolio.jobs.upkeep import merge_updates
 from gapfolio.learning import recommend
 from gapfolio.learning.text_classifier import TextClassifier
-from gapfolio.operators import history, output, panel, relational, resampling, restatement, upkeep
+from gapfolio.operators import history, output, panel, people, relational, resampling, restatement, upkeep
 from gapfolio.sources import csv_records, files, schemas
 from gapfolio.sources.keyed_table import KeyedTable
 from gapfolio.sources.storage import materialize
@@ -199,3 +199,10 @@ def test_a_whole_batch_of_csv_records_is_split_at_once_like_each_by_itself():
     for record, split in zip(records, found, strict=True):
         assert split["fields"] == [field or None for field in next(csv.reader([record]))]
         assert split["is_unclosed"] == (len(list(csv.reader([record, "next"]))) == 1)
+
+
+def test_the_headcount_holds_a_portion_of_the_careers_per_task(large, tmp_path, small_portions):
+    facts = facts_of(large, 20_000)
+    with metered(large, tmp_path) as usage:
+        assert_rows(people.distinct_headcount(facts).select("headcount"), [(500,)] * 40)
+    assert usage.largest_task < 2400
