@@ -1,6 +1,6 @@
 """Author identity: finding missing IDs, and IDs that do not stand for exactly one person."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gapfolio.functions.documents import institution_id, is_usable_concept
@@ -9,6 +9,8 @@ from gapfolio.operators.components import star_edges, with_component
 from gapfolio.operators.documents import explode_authors, newest_records
 from gapfolio.operators.network import stand_ins
 from gapfolio.operators.relational import (
+    broadcast_if_few,
+    in_portions,
     known,
     look_up,
     or_zero,
@@ -22,6 +24,8 @@ from gapfolio.operators.roster import listed_authors, listed_id, listed_lines
 from gapfolio.settings import DEFAULTS, Settings
 from gapfolio.sources.storage import materialize, materialize_observed
 
+# The works of an author with more than this are never brought into one task.
+PROLIFIC_WORKS = 5000
 # Fewer works than this are a stray record, not a second person.
 MIN_STRAND_WORKS = 2
 
@@ -70,7 +74,7 @@ def author_profile_audit(docs: DataFrame, roster: DataFrame, settings: Settings
 
     findings = union_all(
         [
-            _blended(_strands(signatures, bylines), "unrelated_works"),
+            _blended(_strands(signatures, bylines, works), "unrelated_works"),
             _blended(orcids, "several_orcids"),
             _split(_namesake_circles(signatures, bylines), works, "same_name_and_circle"),
             _split(orcids, works, "same_orcid"),
@@ -85,30 +89,53 @@ def author_profile_audit(docs: DataFrame, roster: DataFrame, settings: Settings
 
 
 def _signatures(docs: DataFrame, settings: Settings) -> DataFrame:
-    """Per author and current work: the name, the ``institutions`` and the ``topics``."""
+    """Per author and current work: the name, the ``institutions`` and the ``topics``.
+
+    Records are cut down to those before they are shuffled. ``work_id`` is an arbitrary number, so store the result.
+    """
+
+    def signature(authorship: Column) -> Column:
+        institutions = F.array_compact(F.transform(authorship["institutions"], institution_id))
+        return F.struct(authorship["author"].alias("author"), institutions.alias("institutions"))
+
     topics = F.filter("concepts", lambda concept: is_usable_concept(concept) & concept["level"].isin(*settings.levels))
-    works = newest_records(docs).select("id", "authorships", topics["id"].alias("topics"))
-    institutions = F.array_compact(F.transform("authorship.institutions", institution_id))
+    slim = docs.withColumns({"authorships": F.transform("authorships", signature), "topics": topics["id"]})
+    works = newest_records(slim).select(F.monotonically_increasing_id().alias("work_id"), "authorships", "topics")
     return (
         explode_authors(works)
         .where(F.col("author_id") != "")
         .select(
             "author_id",
-            F.col("id").alias("work_id"),
+            "work_id",
             name_key("authorship.author.display_name").alias("name"),
-            F.coalesce(institutions, F.array()).alias("institutions"),
+            F.coalesce("authorship.institutions", F.array()).alias("institutions"),
             F.coalesce("topics", F.array()).alias("topics"),
         )
     )
 
 
-def _strands(signatures: DataFrame, bylines: DataFrame) -> DataFrame:
+def _trait_edges(signatures: DataFrame, works: DataFrame) -> DataFrame:
+    """Edges that connect an author's works with a common institution or topic.
+
+    All but the most prolific authors are brought together first, so their rows per trait are never shuffled.
+    """
+
+    def traits(rows: DataFrame) -> DataFrame:
+        return rows.select("author_id", "node", F.explode(F.array_union("institutions", "topics")).alias("trait"))
+
+    group = ["author_id", "trait"]
+    prolific = broadcast_if_few(works.where(F.col("works") > PROLIFIC_WORKS))
+    usual = in_portions(signatures.join(prolific, "author_id", "left_anti"), traits(signatures).count(), "author_id")
+    edges = traits(usual).select(F.min("node").over(Window.partitionBy(*group)), "node").toDF("src", "dst")
+    return edges.unionByName(star_edges(traits(signatures.join(prolific, "author_id", "left_semi")), group))
+
+
+def _strands(signatures: DataFrame, bylines: DataFrame, works: DataFrame) -> DataFrame:
     """One row per author and sizeable group of their works that nothing connects with the others.
 
     Institutions and topics already unite the works of most authors; only the rest have their bylines read.
     """
-    traits = signatures.select("author_id", "node", F.explode(F.array_union("institutions", "topics")).alias("trait"))
-    placed = with_component(signatures, star_edges(traits, ["author_id", "trait"]))
+    placed = with_component(signatures, _trait_edges(signatures, works))
     placed = materialize(placed.select("author_id", "work_id", F.col("component").alias("node")))
     groups = materialize(placed.groupBy("author_id", "node").agg(F.count("*").alias("works")))
     doubtful = groups.groupBy("author_id").count().where(F.col("count") > 1)
@@ -121,7 +148,8 @@ def _strands(signatures: DataFrame, bylines: DataFrame) -> DataFrame:
 def _namesake_circles(signatures: DataFrame, bylines: DataFrame) -> DataFrame:
     """Each author that has namesakes, with the ``person`` shared by all IDs of that name in the same circle."""
     named = signatures.where(known("name")).withColumn("node", F.col("author_id"))
-    signed = with_total(named, ["name", "work_id"], F.lit(1), "namesakes")
+    # This window holds a part of one byline.
+    signed = named.withColumn("namesakes", F.count("*").over(Window.partitionBy("name", "work_id")))
     apart = signed.groupBy("name", "node").agg(F.max("namesakes").alias("most")).where(F.col("most") == 1)
     ids = materialize(with_total(materialize(apart), ["name"], F.lit(1), "ids").where(F.col("ids") > 1))
     suspects = look_up(named, ids, ["name", "node"], "left_semi")

@@ -12,11 +12,11 @@ from gapfolio.jobs.fact_store import store_facts
 from gapfolio.jobs.upkeep import merge_updates
 from gapfolio.learning import recommend
 from gapfolio.learning.text_classifier import TextClassifier
-from gapfolio.operators import history, output, panel, people, relational, resampling, restatement, upkeep
+from gapfolio.operators import history, identity, output, panel, people, relational, resampling, restatement, upkeep
 from gapfolio.sources import csv_records, files, schemas
 from gapfolio.sources.keyed_table import KeyedTable
 from gapfolio.sources.storage import materialize
-from tests.builders import at
+from tests.builders import at, authorship, concept, doc
 from tests.comparing import assert_rows
 from tests.metering import metered
 
@@ -206,3 +206,14 @@ def test_the_headcount_holds_a_portion_of_the_careers_per_task(large, tmp_path,
     with metered(large, tmp_path) as usage:
         assert_rows(people.distinct_headcount(facts).select("headcount"), [(500,)] * 40)
     assert usage.largest_task < 2400
+
+
+def test_the_profile_audit_shuffles_no_row_per_topic_unless_an_author_is_prolific(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(identity, "PROLIFIC_WORKS", 20)
+    # Each of eleven authors has two unrelated lines of work; the last is prolific.
+    topics = [[concept(f"{line}-{n}") for n in range(200)] for line in range(2)]
+    docs = [doc(n, f"w{n}", [authorship(f"a{min(n // 20, 10)}")], topics[n % 2]) for n in range(222)]
+    with metered(spark, tmp_path) as usage:
+        found = identity.author_profile_audit(frame(spark, "work_docs", docs), frame(spark, "roster", []))
+        assert_rows(found.select("reason", "profiles"), [("unrelated_works", 2)] * 11)
+    assert usage.shuffled_rows < 222 * 200 / 2
