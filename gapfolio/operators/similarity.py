@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from gapfolio.functions.measures import COMPARED_DECIMALS, comparable
 from gapfolio.operators.panel import PAIR, count_works, topic_rows
-from gapfolio.operators.relational import join_exploded, number_rows, or_zero, spread, top_per_key
+from gapfolio.operators.relational import in_portions, join_exploded, number_rows, or_zero, spread, top_per_key
 from gapfolio.settings import DEFAULTS, Settings
 from gapfolio.sources.storage import materialize, materialize_counted
 
@@ -101,11 +101,9 @@ def similar_authors(
     cut into tiles, so the work is linear in the authors and identical profiles crowd no task. The
     choice of neighbours is approximate; the similarities are exact.
     """
-    profiles = materialize(
-        topic_rows(facts, settings)
-        .groupBy(F.col("author_id").alias("id"))
-        .agg(F.collect_set(F.xxhash64("concept_id")).alias("concepts"))
-    )
+    rows = topic_rows(facts, settings).select(F.col("author_id").alias("id"), F.xxhash64("concept_id").alias("concept"))
+    by_author = in_portions(rows, rows.count(), "id").groupBy("id")
+    profiles, authors = materialize_counted(by_author.agg(F.collect_set("concept").alias("concepts")))
     hashes = F.transform("concepts", lambda concept: F.xxhash64("ordering", concept))
     min_hashes = F.slice(F.sort_array(hashes), 1, _MIN_HASHES)
     copies = profiles.withColumn("ordering", F.explode(F.sequence(F.lit(1), F.lit(orderings))))
@@ -121,8 +119,9 @@ def similar_authors(
         sizes = shared.diagonal()
         return _best(tile["id"], tile["id"], shared / (sizes[:, None] + sizes - shared), shared, k)
 
-    found = spread(dealt, "tile").groupBy("tile").applyInPandas(score_tile, _NEIGHBOURS)
-    distinct = found.repartition("id").select("id", "other", "similarity").distinct()
+    pairs = authors * orderings * k
+    found = in_portions(dealt, pairs, "tile").groupBy("tile").applyInPandas(score_tile, _NEIGHBOURS)
+    distinct = in_portions(found, pairs, "id").select("id", "other", "similarity").distinct()
     ranked = top_per_key(distinct, ["id"], [F.desc("similarity"), "other"], k, "rank")
     return ranked.select("id", "other", "rank", "similarity").toDF(
         "author_id", "neighbour_id", "neighbour_rank", "similarity"

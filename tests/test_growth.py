@@ -12,7 +12,18 @@ from gapfolio.jobs.fact_store import store_facts
 from gapfolio.jobs.upkeep import merge_updates
 from gapfolio.learning import recommend
 from gapfolio.learning.text_classifier import TextClassifier
-from gapfolio.operators import history, identity, output, panel, people, relational, resampling, restatement, upkeep
+from gapfolio.operators import (
+    history,
+    identity,
+    output,
+    panel,
+    people,
+    relational,
+    resampling,
+    restatement,
+    similarity,
+    upkeep,
+)
 from gapfolio.sources import csv_records, files, schemas
 from gapfolio.sources.keyed_table import KeyedTable
 from gapfolio.sources.storage import materialize
@@ -217,3 +228,10 @@ def test_the_profile_audit_shuffles_no_row_per_topic_unless_an_author_is_prolifi
         found = identity.author_profile_audit(frame(spark, "work_docs", docs), frame(spark, "roster", []))
         assert_rows(found.select("reason", "profiles"), [("unrelated_works", 2)] * 11)
     assert usage.shuffled_rows < 222 * 200 / 2
+
+
+def test_similar_authors_are_ranked_a_portion_per_task(large, tmp_path, small_portions):
+    facts = facts_of(large, 4000)
+    with metered(large, tmp_path) as usage:
+        assert_rows(similarity.similar_authors(facts).select("similarity"), [(1.0,)] * 5 * 500)
+    assert usage.largest_task < 10_000
