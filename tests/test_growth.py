@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from gapfolio.jobs import cells
 from gapfolio.jobs.fact_store import store_facts
-from gapfolio.jobs.upkeep import merge_updates
+from gapfolio.jobs.upkeep import merge_updates, reassign_units
 from gapfolio.learning import recommend
 from gapfolio.learning.text_classifier import TextClassifier
 from gapfolio.operators import (
@@ -27,7 +27,7 @@ from gapfolio.operators import (
 from gapfolio.sources import csv_records, files, schemas
 from gapfolio.sources.keyed_table import KeyedTable
 from gapfolio.sources.storage import materialize
-from tests.builders import at, authorship, concept, doc
+from tests.builders import at, authorship, concept, doc, frame
 from tests.comparing import assert_rows
 from tests.metering import metered
 
@@ -235,3 +235,12 @@ def test_similar_authors_are_ranked_a_portion_per_task(large, tmp_path, small_po
     with metered(large, tmp_path) as usage:
         assert_rows(similarity.similar_authors(facts).select("similarity"), [(1.0,)] * 5 * 500)
     assert usage.largest_task < 10_000
+
+
+def test_reassigning_units_shuffles_only_the_facts_that_move(large, tmp_path):
+    store = str(tmp_path / "store")
+    store_facts(facts_of(large, 20_000), store)
+    rules = frame(large, "unit_aliases", []), frame(large, "author_overrides", [(1, "7", "v")])
+    with metered(large, tmp_path) as usage:
+        assert_rows(reassign_units(*rules, store), [("7", "u", "v", 8, 2)])
+    assert usage.shuffled_rows < 1000
