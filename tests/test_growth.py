@@ -244,3 +244,10 @@ def test_reassigning_units_shuffles_only_the_facts_that_move(large, tmp_path):
     with metered(large, tmp_path) as usage:
         assert_rows(reassign_units(*rules, store), [("7", "u", "v", 8, 2)])
     assert usage.shuffled_rows < 1000
+
+
+def test_reading_the_merged_facts_shuffles_only_the_outdated_ones(large, tmp_path):
+    merged = upkeep.merged_facts(facts_of(large, 20_000), facts_of(large, 400, year="2024"))
+    with metered(large, tmp_path) as usage:
+        assert_rows(merged.groupBy("year").count(), [(2023, 19_600), (2024, 400)])
+    assert usage.shuffled_rows < 2000
