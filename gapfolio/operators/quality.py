@@ -7,7 +7,7 @@ from gapfolio.functions.documents import institution_id, is_usable_concept
 from gapfolio.functions.measures import share
 from gapfolio.functions.text import non_empty
 from gapfolio.operators.documents import explode_authorships, with_dates
-from gapfolio.operators.relational import greatest_text, known, look_up, or_zero
+from gapfolio.operators.relational import greatest_text, in_portions, known, look_up, or_zero
 from gapfolio.operators.rules import all_aliases, compile_alias_rules, rank_alias_rules
 from gapfolio.operators.units import with_affiliation
 from gapfolio.settings import DEFAULTS, Settings
@@ -48,7 +48,9 @@ def fact_quality_report(facts: DataFrame, baseline: DataFrame, settings: Setting
     """Per year: fact rows that are repeated or lack a work, works no report shows, concepts with no baseline."""
     is_topic = F.col("concept_level").isin(*settings.levels)
     rows = facts.withColumnRenamed("year", "period")
-    per_work = rows.groupBy("period", "work_id").agg(
+    # By authorship, since the rows without a work would be one hot key.
+    dealt = in_portions(rows, facts.count(), "work_id", "author_id")
+    per_work = dealt.groupBy("period", "work_id").agg(
         F.count("*").alias("fact_rows"),
         F.count_distinct("author_id", "concept_id").alias("needed_rows"),
         F.bool_or(is_topic & known(settings.unit_column)).alias("reported"),

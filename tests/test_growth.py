@@ -18,6 +18,7 @@ from gapfolio.operators import (
     output,
     panel,
     people,
+    quality,
     relational,
     resampling,
     restatement,
@@ -251,3 +252,11 @@ def test_reading_the_merged_facts_shuffles_only_the_outdated_ones(large, tmp_pat
     with metered(large, tmp_path) as usage:
         assert_rows(merged.groupBy("year").count(), [(2023, 19_600), (2024, 400)])
     assert usage.shuffled_rows < 2000
+
+
+def test_the_quality_report_holds_a_portion_of_the_facts_per_task(large, tmp_path, small_portions):
+    facts = facts_of(large, 20_000, work_id="string(id div 50)", author_id="'a'")
+    with metered(large, tmp_path) as usage:
+        report = quality.fact_quality_report(facts, frame(large, "concept_baseline", []))
+        assert_rows(report, [(2023, 20_000, 0, 4000, 400, 0, 40)])
+    assert usage.largest_task < 4000
